@@ -1,0 +1,17 @@
+"""Joining rows to figures about their site, node or model when one such key is very busy."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to an aggregate that was grouped by the same ``keys``.
+
+    Left alone, the join would reuse the aggregate's partitioning, and in that shape adaptive
+    execution cannot split a hot key. Dealing the small side out again lets Spark split it, or
+    broadcast the summary if its measured size allows.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
