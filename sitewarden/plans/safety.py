@@ -88,7 +88,11 @@ def late_detections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         store.read(outputs.status_table(rules))
         .withColumn("partners", fusion.partner_ids(rules))
         .join(store.read(outputs.STATUS_CORRECTIONS), ["seq", "partners"], "left")
-        .select(*_STATUS_COLUMNS, F.coalesce("outcome", F.lit("unchanged")).alias("outcome"), "old_status")
+        .select(
+            *_STATUS_COLUMNS,
+            F.coalesce("outcome", F.lit("unchanged")).alias("outcome"),
+            F.nvl2("outcome", "old_status", "global_status").alias("old_status"),
+        )
     )
 
 

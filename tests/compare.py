@@ -1,0 +1,42 @@
+"""Comparing a DataFrame with expected rows, in any order and up to rounding."""
+
+import json
+import math
+
+from tests.brute_force.fleet import records
+
+# How Spark spells, in JSON, the numbers that JSON lacks.
+_SPELLED_NUMBERS = ("NaN", "Infinity", "-Infinity")
+
+
+def rows_of(frame):
+    """A DataFrame as records with timestamps in epoch microseconds."""
+    return records(frame.toArrow())
+
+
+def same(actual, expected):
+    """Deep equality. Where a dictionary is expected, JSON text that spells it is as good."""
+    if isinstance(expected, dict):
+        actual = json.loads(actual) if isinstance(actual, str) else actual
+        return bool(actual is not None and actual.keys() == expected.keys()) and all(
+            same(actual[key], value) for key, value in expected.items()
+        )
+    if isinstance(expected, list):
+        return isinstance(actual, list) and len(actual) == len(expected) and all(map(same, actual, expected))
+    if isinstance(expected, float) and actual is not None:
+        actual = float(actual) if actual in _SPELLED_NUMBERS else actual
+        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(actual) and math.isnan(expected))
+    return actual == expected
+
+
+def assert_rows(actual, expected):
+    """Both lists hold the same rows. They are lined up by their exact, plain columns."""
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    inexact = {name for row in expected for name, value in row.items() if isinstance(value, float | list | dict)}
+    names = sorted({name for row in expected[:1] for name in row} - inexact)
+
+    def position(row):
+        return [(row[name] is None, row[name]) for name in names]
+
+    for got, wanted in zip(sorted(actual, key=position), sorted(expected, key=position), strict=True):
+        assert same(got, wanted), f"got {got}\ninstead of {wanted}"
