@@ -62,11 +62,6 @@ def as_number(value: Column) -> Column:
     return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
 
 
-def is_number(value: Column, number: int) -> Column:
-    """Whether a value is this JSON number. The cheaper test comes first."""
-    return (value.try_cast("double") == number) & as_number(value).isNotNull()
-
-
 def as_count(value: Column) -> Column:
     """A JSON number written as one to nine digits."""
     number = value.try_cast("int")

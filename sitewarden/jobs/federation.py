@@ -139,7 +139,7 @@ def gate_models(
 def score_models(inputs: Inputs, store: Store) -> DataFrame:
     """Validate the models that have no stored score yet, and return all stored scores."""
     stored = store.read(outputs.MODEL_SCORES)
-    unscored = inputs.read(PREDICTIONS).join(stored, list(scoring.MODEL), "left_anti")
+    unscored = inputs.spread(PREDICTIONS).join(stored, list(scoring.MODEL), "left_anti")
     if not unscored.isEmpty():
         truth = annotations.validation_boxes(inputs.read(LABEL_FILES))
         store.append(outputs.MODEL_SCORES, scoring.mean_average_precision(unscored, truth))

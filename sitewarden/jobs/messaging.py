@@ -19,7 +19,7 @@ from sitewarden.sources.store import Store, Table
 def ingest_messages(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
     """Decode the broker log into one typed table per kind, and quarantine what is unusable."""
     store = Store(spark, output_dir)
-    store.append_all(intake_writes(Inputs(spark, input_dir).read(MESSAGES)))
+    store.append_all(intake_writes(Inputs(spark, input_dir).spread(MESSAGES)))
     return store
 
 
@@ -70,7 +70,7 @@ def fuse_datasets(
     Unusable datasets are quarantined, and so are the rows that fusion had to skip for lack of a time.
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-    log = inputs.read(MESSAGES)
+    log = inputs.spread(MESSAGES)
     headers = materialize(datasets.dataset_headers(log))
     held = datasets.held_datasets(headers, recordings.commands(log), min_devices)
     rows = materialize(datasets.ready_rows(log, held))

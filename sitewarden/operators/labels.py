@@ -50,34 +50,35 @@ def label_detections(
     return apply_rules(flatten_boxes(detections), rules, keep).distinct()
 
 
-def node_rule_outcomes(raw: DataFrame, nodes: DataFrame, keep: Sequence[str] = DETECTION_IDS) -> DataFrame:
-    """Each distinct flat detection with ``outcomes``: per rule of its node, an index into OUTCOMES."""
-    with_rules = raw.join(nodes.select(*NODE, _rules_in_effect().alias("rules")), list(NODE), "left")
-    outcomes = F.transform("rules", lambda rule: F.struct(rule["label"].alias("label"), _outcome(rule).alias("outcome")))
-    return with_rules.select(*keep, outcomes.alias("outcomes")).distinct()
+def node_rules(nodes: DataFrame) -> DataFrame:
+    """One row per node and ``label``, with its ``rule``. Of rules sharing a label, the last counts."""
+    in_effect = last_of_each(F.col("local_rules"), "label")
+    return nodes.select(*NODE, F.explode(in_effect).alias("rule")).withColumn("label", F.col("rule.label"))
+
+
+def node_rule_outcomes(raw: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One row per distinct flat detection and rule of its node, with the ``outcome``'s index in OUTCOMES."""
+    tried = raw.join(node_rules(nodes), list(NODE))
+    return tried.select("seq", "label", *NODE, _outcome(F.col("rule")).alias("outcome")).distinct()
 
 
 def node_rule_flags(raw: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One row per detection and label of its own node's rules, with a 0/1 ``flag``."""
-    return (
-        node_rule_outcomes(raw, nodes, keep=("seq", *NODE))
-        .select("seq", *NODE, F.inline(or_empty("outcomes")))
-        .select("seq", "label", *NODE, (F.col("outcome") == _FIRED).cast("int").alias("flag"))
-    )
+    """The rows of ``node_rule_outcomes`` with a 0/1 ``flag`` instead."""
+    return node_rule_outcomes(raw, nodes).withColumn("flag", (F.col("outcome") == _FIRED).cast("int")).drop("outcome")
 
 
-def node_labels_on(raw: DataFrame, nodes: DataFrame, keep: Sequence[str] = DETECTION_IDS) -> DataFrame:
+def node_labels_on(raw: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each distinct flat detection with ``labels_on``, the labels that its node's rules give it."""
-    fired = F.filter("outcomes", lambda entry: entry["outcome"] == _FIRED)["label"]
-    return node_rule_outcomes(raw, nodes, keep).select(*keep, or_empty(fired).alias("labels_on"))
+    fired = F.when(_outcome(F.col("rule")) == _FIRED, F.col("label"))
+    tried = raw.join(node_rules(nodes), list(NODE), "left").select(*DETECTION_IDS, fired.alias("label"))
+    return tried.groupBy(*DETECTION_IDS).agg(F.collect_set("label").alias("labels_on"))
 
 
 def audit_conditions(raw: DataFrame, nodes: DataFrame) -> DataFrame:
     """For every rule of every node, how many detections each of its conditions turns away."""
-    seen = node_rule_outcomes(raw, nodes, keep=("seq", *NODE)).select(*NODE, F.inline(or_empty("outcomes")))
-    configured = nodes.select(*NODE, F.explode(_rules_in_effect()["label"]).alias("label"))
     return (
-        seen.unionByName(configured, allowMissingColumns=True)
+        node_rule_outcomes(raw, nodes)
+        .unionByName(node_rules(nodes).drop("rule"), allowMissingColumns=True)
         .groupBy(*NODE, "label")
         .agg(
             F.count("outcome").alias("n_detections"),
@@ -86,10 +87,6 @@ def audit_conditions(raw: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _rules_in_effect() -> Column:
-    return last_of_each(F.col("local_rules"), "label")
-
-
 def _outcome(rule: Column) -> Column:
     tests = {
         "label_type": conditions.has_type(rule["label_type"]),

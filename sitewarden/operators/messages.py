@@ -17,6 +17,9 @@ KINDS = (*BODY_FIELDS, "control", "peers")
 DEFAULT_SAVE_INTERVAL = 5.0
 DEFAULT_MAX_SAVES = 10
 
+# How Spark writes the JSON numbers 1 and 0, however the sender wrote them.
+_FLAG_SPELLINGS = {"labels_on": ("1", "1.0"), "labels_off": ("0", "0.0", "-0.0")}
+
 
 def decode(messages: DataFrame, *kinds: str) -> DataFrame:
     """Check the messages of the given kinds, or all of them.
@@ -88,7 +91,7 @@ def body_columns(kind: str) -> dict[str, Column]:
     if kind == "peers":
         return {"n_peers": F.size("json_array"), "peers": F.array_compact(F.transform("json_array", _peer))}
     if kind == "dataset":
-        return {"rows": F.transform(dataset_elements(), _dataset_row)}
+        return {"rows": _dataset_rows()}
     return {"params": F.transform(F.map_entries(json.as_object(_body(kind))), _parameter)}
 
 
@@ -134,21 +137,21 @@ def _parameter(entry: Column) -> Column:
     )
 
 
-def _dataset_row(element: Column) -> Column:
-    """A row whose fields are ``ts`` and one ``<label>_<sender>`` per label."""
-    fields = json.as_object(element)
-    suffix = F.concat(F.lit("_"), "sender")
+def _dataset_rows() -> Column:
+    """The typed rows of a dataset, whose fields are ``ts`` and one ``<label>_<sender>`` per label."""
+
+    def spelled_out(element: Column) -> Column:
+        fields = F.transform_values(json.as_object(element), lambda _, value: F.to_json(value))
+        return F.struct(F.try_variant_get(element, "$.ts", "string").alias("ts"), fields.alias("fields"))
 
-    def labels_with(flag: int) -> Column:
-        chosen = F.map_filter(
-            fields,
-            lambda name, value: name.endswith(suffix) & (name != suffix) & json.is_number(value, flag),
-        )
-        labels = F.transform(F.map_keys(chosen), lambda name: F.left(name, F.length(name) - F.length(suffix)))
+    def labels_with(fields: Column, spellings: tuple[str, ...]) -> Column:
+        suffix = F.concat(F.lit("_"), "sender")
+        chosen = F.map_filter(fields, lambda name, text: text.isin(*spellings) & name.endswith(suffix) & (name != suffix))
+        labels = F.transform(F.map_keys(chosen), lambda name: F.left(name, F.length(name) - F.length("sender") - 1))
         return F.sort_array(or_empty(labels))
 
-    return F.struct(
-        parse_dataset_time(F.try_variant_get(element, "$.ts", "string")).alias("ts"),
-        labels_with(1).alias("labels_on"),
-        labels_with(0).alias("labels_off"),
-    )
+    def row(element: Column) -> Column:
+        labels = [labels_with(element["fields"], spellings).alias(name) for name, spellings in _FLAG_SPELLINGS.items()]
+        return F.struct(parse_dataset_time(element["ts"]).alias("ts"), *labels)
+
+    return F.transform(F.transform(dataset_elements(), spelled_out), row)

@@ -188,6 +188,12 @@ def _mean_chunks(contributions: DataFrame) -> DataFrame:
 
 
 def _sum_of_parts() -> Column:
-    """The element-wise sum of the ``values`` in ``parts``, in a fixed order so that reruns agree."""
-    zeros = F.array_repeat(F.lit(0.0), F.size(F.col("parts")[0]["values"]))
-    return F.aggregate(F.sort_array("parts"), zeros, lambda total, part: F.zip_with(total, part["values"], lambda a, b: a + b))
+    """The element-wise sum of the ``values`` in ``parts``, in a fixed order so that reruns agree.
+
+    A null element makes its sum NaN.
+    """
+
+    def add(total: Column, part: Column) -> Column:
+        return F.zip_with(total, part["values"], lambda so_far, value: so_far + F.coalesce(value, F.lit(float("nan"))))
+
+    return F.aggregate(F.sort_array("parts"), F.array_repeat(F.lit(0.0), F.size(F.col("parts")[0]["values"])), add)

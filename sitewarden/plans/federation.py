@@ -166,7 +166,7 @@ def _weight_rounds(inputs: Inputs) -> DataFrame:
 
 def _validation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     inputs = Inputs(spark, data_dir)
-    return inputs.read(PREDICTIONS), annotations.validation_boxes(inputs.read(LABEL_FILES))
+    return inputs.spread(PREDICTIONS), annotations.validation_boxes(inputs.read(LABEL_FILES))
 
 
 def _param_means(store: Store) -> DataFrame:

@@ -62,17 +62,17 @@ def publish_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all dataset messages, with real timestamps and the labels that are on and off."""
-    return datasets.dataset_rows(Inputs(spark, data_dir).read(MESSAGES))
+    return datasets.dataset_rows(Inputs(spark, data_dir).spread(MESSAGES))
 
 
 def label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All that each camera has published, as one history across its changing labels."""
-    return datasets.label_history(Inputs(spark, data_dir).read(MESSAGES))
+    return datasets.label_history(Inputs(spark, data_dir).spread(MESSAGES))
 
 
 def ready_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset that each node holds from each camera per recording, and whether it can fuse them."""
-    log = Inputs(spark, data_dir).read(MESSAGES)
+    log = Inputs(spark, data_dir).spread(MESSAGES)
     return datasets.held_datasets(materialize(datasets.dataset_headers(log)), recordings.commands(log)).drop("n_devices")
 
 
