@@ -1,4 +1,4 @@
-"""What the inference job expects of a detector, and a simple one for thermal cameras."""
+"""What the jobs expect of a detector, a simple one for thermal cameras, and an adapter for pose networks."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ import numpy as np
 from numpy.typing import ArrayLike
 
 from sitewarden.functions.conditions import POSE_POINTS
+from sitewarden.functions.pixels import resized_crop
 
 
 class Detected(NamedTuple):
@@ -25,6 +26,8 @@ class Detected(NamedTuple):
 Predictor = Callable[[np.ndarray], Detected]
 # Called once per task, so that a model is loaded there and not once per crop.
 PredictorFactory = Callable[[], Predictor]
+# Builds a predictor from a model's weights, which map each tensor's name to its array.
+Network = Callable[[dict[str, np.ndarray]], Predictor]
 
 
 @dataclass(frozen=True)
@@ -50,3 +53,50 @@ class HotSpotDetector:
             boxes.append((left, rows[0], right, rows[-1] + 1))
         poses = np.zeros((len(boxes), POSE_POINTS, 3)) if self.blank_poses else None
         return Detected([0] * len(boxes), scores, boxes, poses)
+
+
+class OnnxPoseDetector:
+    """Runs a single-class pose network from an ONNX file that every executor can read.
+
+    The network takes one ``3 x height x width`` picture of values from 0 to 1. It gives a column per
+    proposal: centre x and y, width, height, score, and then x, y and confidence for each keypoint.
+    """
+
+    # The grey with which such networks are used to having a picture padded.
+    PADDING = 114
+
+    def __init__(self, model_file: str, min_score: float = 0.25, max_overlap: float = 0.7) -> None:
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        self._session = onnxruntime.InferenceSession(model_file, options)
+        self._min_score, self._max_overlap = min_score, max_overlap
+
+    def __call__(self, crop: np.ndarray) -> Detected:
+        inlet = self._session.get_inputs()[0]
+        canvas = np.full((*inlet.shape[2:], 3), self.PADDING, np.float32)
+        zoom = min(canvas.shape[0] / crop.shape[0], canvas.shape[1] / crop.shape[1])
+        height, width = (max(1, round(size * zoom)) for size in crop.shape[:2])
+        colours = crop[:, :, :3] if crop.shape[2] >= 3 else crop[:, :, :1]
+        canvas[:height, :width] = resized_crop(colours, width, height, range(width), range(height))
+
+        proposals = self._session.run(None, {inlet.name: canvas.transpose(2, 0, 1)[None] / 255})[0][0].T
+        proposals = proposals[proposals[:, 4] >= self._min_score]
+        centres, sizes, scores = proposals[:, :2], proposals[:, 2:4], proposals[:, 4]
+        boxes = np.hstack([centres - sizes / 2, centres + sizes / 2]) / zoom
+        kept = strongest_boxes(boxes, scores, self._max_overlap)
+        keypoints = proposals[kept, 5:].reshape(-1, POSE_POINTS, 3) / (zoom, zoom, 1)
+        return Detected([0] * len(kept), scores[kept], boxes[kept], keypoints)
+
+
+def strongest_boxes(boxes: np.ndarray, scores: np.ndarray, max_overlap: float) -> list[int]:
+    """Non-maximum suppression: the boxes, best first, that overlap no better kept box by more than ``max_overlap``."""
+    areas = (boxes[:, 2:] - boxes[:, :2]).prod(axis=1)
+    kept: list[int] = []
+    for index in np.argsort(-scores, kind="stable"):
+        extent = np.minimum(boxes[kept, 2:], boxes[index, 2:]) - np.maximum(boxes[kept, :2], boxes[index, :2])
+        shared = extent.clip(0).prod(axis=1)
+        if np.all(shared <= max_overlap * (areas[kept] + areas[index] - shared)):
+            kept.append(int(index))
+    return kept

@@ -14,7 +14,7 @@ from sitewarden.functions.columns import NODE
 from sitewarden.functions.conditions import PERSON, has_type
 from sitewarden.operators.ordered import by_time, first_rows, preceding
 from sitewarden.rules import SAFE
-from sitewarden.session import materialize
+from sitewarden.session import materialize, materialize_all
 
 DEFAULT_HOLD = 10
 TICK = (*NODE, "ts")
@@ -105,15 +105,14 @@ def with_confirmations(episodes: DataFrame, statuses: DataFrame) -> DataFrame:
 
     It is the difference of a running count at the two ends, which needs no range join.
     """
+    episodes, statuses = materialize_all(episodes, statuses.select("site_id", "ts", "global_status"))
     episode = F.struct(*episodes.columns).alias("episode")
     ends = F.array(
         F.struct(F.col("on_ts").alias("ts"), F.lit(-1).alias("side")),
         F.struct(F.col("last_hit_ts").alias("ts"), F.lit(1).alias("side")),
     )
     hazards = statuses.where(F.col("global_status") != SAFE).select("site_id", "ts", F.lit(0).alias("side"))
-    timeline = materialize(
-        episodes.select("site_id", episode, F.inline(ends)).unionByName(hazards, allowMissingColumns=True)
-    )
+    timeline = episodes.select("site_id", episode, F.inline(ends)).unionByName(hazards, allowMissingColumns=True)
     counted = preceding(timeline, by_time(["site_id"], "ts", "side"), so_far=(F.sum, (F.col("side") == 0).cast("int")))
     return (
         counted.where(F.col("side") != 0)

@@ -8,7 +8,7 @@ one is grown by MLlib across the cluster. Either way a forest is a few rows of a
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,8 @@ from pyspark.sql.types import StructType
 
 from sitewarden.functions.trees import N_BINS, Grove, grow, vote
 from sitewarden.operators.grids import FOREST_PARAMS
-from sitewarden.operators.joins import join_summary
-from sitewarden.session import materialize, scratch_folder, shuffle_partitions
+from sitewarden.operators.joins import cogroup_in_shards, spread_groups
+from sitewarden.session import materialize, scratch_folder
 
 # The most rows that one task fits on (about 100 MB), and the most that it predicts.
 TASK_ROWS = 1_000_000
@@ -60,10 +60,9 @@ def fit_forests(
         .withColumn("first_tree", F.explode(F.sequence(F.lit(0), F.col("n_estimators") - 1, trees_per_task)))
         .withColumn("n_trees", F.least(trees_per_task, F.col("n_estimators") - F.col("first_tree")))
     )
-    grow_groves = partial(_grow_groves, keys=keys, seed=seed, schema=to_arrow_schema(schema))
-    grown_in_tasks = (
-        _spread(samples.join(tasks, list(keys)), *keys, "first_tree")
-        .applyInArrow(lambda rows: grow_groves(rows), schema)
+    arrow_schema = to_arrow_schema(schema)
+    grown_in_tasks = spread_groups(samples.join(tasks, list(keys)), *keys, "first_tree").applyInArrow(
+        lambda rows: _grow_groves(rows, keys, seed, arrow_schema), schema
     )
     # There is at most one large forest for every ``task_rows`` rows.
     grown_by_mllib = [
@@ -77,22 +76,11 @@ def predict(rows: DataFrame, groves: DataFrame, keys: Sequence[str]) -> DataFram
 
     There is one prediction for each entry of the groves' ``sizes``, a list of ``forest_size()``.
     """
-    shards = rows.groupBy(*keys).agg(F.ceil(F.count("*") / PREDICTION_ROWS).alias("_n_shards"))
-    sharded_rows = join_summary(rows, shards, keys).withColumn("_shard", F.pmod(F.xxhash64("row_id"), "_n_shards"))
-    sharded_groves = groves.join(shards, list(keys)).withColumn(
-        "_shard", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n_shards") - 1))
-    )
-    # Both sides usually stem from the same samples, so their keys need telling apart.
-    renamed = {key: f"_forest_{key}" for key in keys}
     kept = rows.drop("features").schema
     names = kept.names
-    return (
-        _spread(sharded_rows.drop("_n_shards"), *keys, "_shard")
-        .cogroup(_spread(sharded_groves.drop("_n_shards").withColumnsRenamed(renamed), *renamed.values(), "_shard"))
-        .applyInArrow(
-            lambda shard, forest: _predict_shard(shard, forest, names),
-            StructType([*kept, *StructType.fromDDL("predictions array<int>")]),
-        )
+    return cogroup_in_shards(rows, groves, keys, "row_id", PREDICTION_ROWS).applyInArrow(
+        lambda shard, forest: _predict_shard(shard, forest, names),
+        StructType([*kept, *StructType.fromDDL("predictions array<int>")]),
     )
 
 
@@ -133,11 +121,6 @@ def in_fixed_layout(samples: DataFrame, n_partitions: int) -> DataFrame:
     return materialize(samples.repartition(n_partitions, "row_id").sortWithinPartitions("row_id"))
 
 
-def _spread(rows: DataFrame, *keys: str):
-    """Group ``rows`` over all cores: these groups are small in bytes but long in work."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
-
-
 def _fit_large_forest(samples: DataFrame, forest: Row, keys: Sequence[str], seed: int) -> DataFrame:
     """Fit one forest with MLlib, and read its saved tree nodes back as one grove per tree."""
     own = samples.where(reduce(Column.__and__, [F.col(key) == forest[key] for key in keys]))

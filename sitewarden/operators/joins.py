@@ -1,10 +1,13 @@
-"""Joining rows to figures about their site, node or model when one such key is very busy."""
+"""Bringing rows together with the figures or model of their site or node, when one such key is very busy."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import functions as F
+
+from sitewarden.session import shuffle_partitions
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,3 +18,22 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     broadcast the summary if its measured size allows.
     """
     return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
+def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group ``rows`` over the full shuffle width, for groups that are small in bytes but long in work."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+
+
+def cogroup_in_shards(
+    rows: DataFrame, models: DataFrame, keys: Sequence[str], row_id: str, shard_rows: int
+) -> PandasCogroupedOps:
+    """Cut each key's ``rows`` into shards of about ``shard_rows``, and put the key's model beside every shard."""
+    shards = rows.groupBy(*keys).agg(F.ceil(F.count("*") / shard_rows).alias("_shard"))
+    sharded_rows = join_summary(rows, shards, keys).withColumn("_shard", F.pmod(F.xxhash64(row_id), "_shard") + 1)
+    copies = join_summary(models, shards, keys).withColumn("_shard", F.explode(F.sequence(F.lit(1), "_shard")))
+    # Both sides often stem from one table, so their keys need telling apart.
+    renamed = {key: f"_model_{key}" for key in keys}
+    return spread_groups(sharded_rows, *keys, "_shard").cogroup(
+        spread_groups(copies.withColumnsRenamed(renamed), *renamed.values(), "_shard")
+    )

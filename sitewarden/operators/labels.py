@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.functions import conditions
-from sitewarden.functions.columns import NODE, all_of, last_of_each, or_empty
+from sitewarden.functions.columns import NODE, all_of, last_of_each
 from sitewarden.rules import Area, LocalRule, Pose
 
 DETECTION_IDS = ("seq", *NODE, "ts")

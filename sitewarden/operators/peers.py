@@ -119,6 +119,15 @@ def with_quorum(updates: DataFrame, rosters: DataFrame, nodes: DataFrame) -> Dat
     )
 
 
+def target_addresses(known_peers: Column, kind: str) -> Column:
+    """The addresses behind a gossiping node's targets for ``kind``, in target order and then roster order."""
+
+    def addresses_of(target: Column) -> Column:
+        return F.filter(known_peers, lambda peer: peer["peer_node_id"] == target)["peer_ip"]
+
+    return F.when(~is_federated(), F.flatten(F.transform(f"{kind}_targets", addresses_of)))
+
+
 def route(results: DataFrame, at: str, kind: str, rosters: DataFrame, nodes: DataFrame) -> DataFrame:
     """Address what nodes publish at the time ``at`` as messages of ``kind`` agg or train.
 
@@ -127,11 +136,7 @@ def route(results: DataFrame, at: str, kind: str, rosters: DataFrame, nodes: Dat
     Adds ``copy_no``, ``target_ip``, ``topic`` and the node's own ``ip``.
     """
     known = materialize(rosters.select(*NODE, "arrival_ts", "seq", "peers"))
-
-    def addresses_of(target: Column) -> Column:
-        return F.filter("roster.peers", lambda peer: peer["peer_node_id"] == target)["peer_ip"]
-
-    addresses = F.when(~is_federated(), F.flatten(F.transform(f"{kind}_targets", addresses_of)))
+    addresses = target_addresses(F.col("roster.peers"), kind)
     return (
         in_force(results, known, at, "roster")
         .join(nodes.select(*NODE, "ip", "run_mode", f"{kind}_targets"), list(NODE))

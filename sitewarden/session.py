@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,8 @@ OPERATOR_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a busy site's side of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Many stages are small in bytes but long in work, so they are not merged into a few tasks too early.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 # Further settings of a session that this library starts itself.
@@ -81,6 +84,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialise several DataFrames side by side."""
+    return run_together(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that a small one does not leave the cluster idle.
 

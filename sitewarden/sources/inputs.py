@@ -72,6 +72,11 @@ PREDICTIONS = Table(
        cx double, cy double, w double, h double, confidence double""",
     key=("seq",),
 )
+VALIDATION_IMAGES = Table(
+    "validation_images",
+    "site_id string, image_id string, height int, width int, channels int, pixels binary",
+    key=("site_id", "image_id"),
+)
 
 
 class Inputs:

@@ -197,6 +197,13 @@ MODEL_REGISTRY = Table(
     key=NODE,
     revisable=True,
 )
+CYCLE_TENSORS = Table("cycle_tensors", inputs.TENSORS.schema, inputs.TENSORS.key)
+CYCLE_STANDINGS = Table(
+    "cycle_standings",
+    f"""{NODE_COLUMNS}, cycle_no int, n_offers int, offered_model_id string, offered_score double,
+        publishes boolean, model_id string, score double""",
+    key=(*NODE, "cycle_no"),
+)
 
 # Learning
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitewarden.functions.columns import named
-from sitewarden.session import run_together, shuffle_partitions
+from sitewarden.session import run_together
 from sitewarden.sources import folders
 
 # A merge folds the revisions into a new snapshot once a reader has this many to go through.
@@ -157,9 +157,8 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame, path: str) -> None:
         if table.partition_by:
-            # Ranges give a quiet camera one file and spread a busy one over many tasks.
-            layout = list(dict.fromkeys((*table.partition_by, *table.key)))
-            rows = rows.repartitionByRange(shuffle_partitions(self.spark), *layout).sortWithinPartitions(*layout)
+            # A quiet camera gets one file, and adaptive execution splits a busy one over many tasks.
+            rows = rows.hint("rebalance", *table.partition_by)
         # Under its own attempt number, a write does not commit what a killed one left half done.
         attempt = random.SystemRandom().randrange(1, 2**31)
         writer = rows.write.option("mapreduce.job.application.attempt.id", attempt)

@@ -82,7 +82,7 @@ class StreamJob(ABC):
         ``max_files`` bounds a micro-batch, and suits only a feed in which each file is a whole piece.
         """
         if folders.exists(self.spark, self._finished_marker):
-            raise RuntimeError(f"the stream into {self.store.root} has been finished")
+            raise ValueError(f"the stream into {self.store.root} has been finished")
         reader = self.spark.readStream.schema(self.source.schema)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
@@ -100,8 +100,10 @@ class StreamJob(ABC):
         self.start(interval=None).awaitTermination()
 
     def finish(self) -> Store:
-        """After the last ``catch_up``, declare the feed ended, which releases whatever was held back."""
-        folders.create(self.spark, self._finished_marker)
+        """Catch up one last time and declare the feed ended, which releases whatever was held back."""
+        if not folders.exists(self.spark, self._finished_marker):
+            self.catch_up()
+            folders.create(self.spark, self._finished_marker)
         steps = self.store.steps(self.held_back) if self.held_back else []
         if steps:
             self.process(self.source.empty(self.spark), Step(self.store, steps[-1] + 1, is_last=True))
