@@ -13,7 +13,7 @@ from sitewarden.operators import poses, recordings, regions
 from sitewarden.operators.arrivals import Period
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import FRAMES, MESSAGES, NODES, POSE_RESULTS, ROI_UPLOADS, Inputs
-from sitewarden.sources.store import Store, Table
+from sitewarden.sources.store import Store, Writes
 
 
 def upsert_regions(
@@ -51,7 +51,7 @@ def run_inference(
     return store
 
 
-def inference_writes(frames: DataFrame, inputs: Inputs, load_predictor: PredictorFactory) -> dict[Table, DataFrame]:
+def inference_writes(frames: DataFrame, inputs: Inputs, load_predictor: PredictorFactory) -> Writes:
     """The detector's results for ``frames``, and the frames that it cannot be run on."""
     return {
         POSE_RESULTS: frame_ops.run_detector(frames, inputs.read(ROI_UPLOADS), inputs.read(NODES), load_predictor),

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE
-from sitewarden.operators import annotations, gating, messages, params, rounds, scoring, weights
+from sitewarden.operators import annotations, gating, messages, params, peers, rounds, scoring, weights
 from sitewarden.operators.arrivals import Period
 from sitewarden.session import materialize
 from sitewarden.sources import outputs
@@ -23,7 +22,7 @@ from sitewarden.sources.inputs import (
     Inputs,
     read_label_folder,
 )
-from sitewarden.sources.store import Store, Table
+from sitewarden.sources.store import Store, Writes
 
 
 def average_weights(
@@ -36,34 +35,24 @@ def average_weights(
     """Gather model updates into rounds, combine their weights, and save and then publish each result."""
     combine = weights.weight_aggregator(aggregator)
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-    updates = inputs.read(MODEL_UPDATES).where(F.col("kind") == "agg")
-    assigned = rounds.assign_rounds(weight_updates(updates, inputs), round_length)
-    store_weight_rounds(store, assigned, inputs, combine, {outputs.quarantine_of(MODEL_UPDATES): rounds.invalid_updates(updates)})
+    updates, nodes = inputs.read(MODEL_UPDATES).where(F.col("kind") == "agg"), inputs.read(NODES)
+    received = rounds.weight_updates(updates, peers.logged_rosters(inputs.read(MESSAGES)), nodes)
+    models, announcements = weight_round_writes(rounds.assign_rounds(received, round_length), inputs, combine)
+    store.append_all({**models, outputs.quarantine_of(MODEL_UPDATES): rounds.invalid_updates(updates)})
+    store.append_all(announcements)
     return store
 
 
-def weight_updates(model_updates: DataFrame, inputs: Inputs) -> DataFrame:
-    """The valid models that reached an aggregator for averaging, ready for ``assign_rounds``."""
-    offered = rounds.valid_updates(model_updates).where(F.col("kind") == "agg").drop("kind")
-    return rounds.at_aggregators(offered, messages.read_kind(inputs.read(MESSAGES), "peers"), inputs.read(NODES))
-
-
-def store_weight_rounds(
-    store: Store,
-    assigned: DataFrame,
-    inputs: Inputs,
-    combine: Callable[[DataFrame, DataFrame], weights.Combined],
-    alongside: dict[Table, DataFrame],
-) -> None:
-    """Save the model of each round, together with any other writes, and only then announce it."""
+def weight_round_writes(assigned: DataFrame, inputs: Inputs, combine: weights.Aggregator) -> tuple[Writes, Writes]:
+    """Each round's model, and the messages that name it and so must be written after it."""
     members = materialize(rounds.round_members(assigned, "model_id"))
     chunks, problems = combine(members, inputs.read(TENSORS))
     model_id = F.concat(F.lit("round-"), F.col("round_seq").cast("string"))
-    store.append_all(
-        {outputs.AVERAGED_MODELS: chunks.withColumn("model_id", model_id), outputs.AVERAGING_PROBLEMS: problems, **alongside}
-    )
     results = members.where(F.col("node_order") == 0)
-    store.append(outputs.WEIGHTS_OUTBOX, rounds.result_messages(results, inputs.read(NODES), agg_weights=model_id))
+    return (
+        {outputs.AVERAGED_MODELS: chunks.withColumn("model_id", model_id), outputs.AVERAGING_PROBLEMS: problems},
+        {outputs.WEIGHTS_OUTBOX: rounds.result_messages(results, inputs.read(NODES), agg_weights=model_id)},
+    )
 
 
 def aggregate_params(
@@ -78,15 +67,13 @@ def aggregate_params(
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
     log, nodes = inputs.read(MESSAGES), inputs.read(NODES)
     decoded = params.decode_updates(log)
-    updates = rounds.at_aggregators(params.as_updates(decoded), messages.read_kind(log, "peers"), nodes)
+    updates = rounds.at_aggregators(params.as_updates(decoded), peers.logged_rosters(log), nodes)
     writes = param_round_writes(rounds.assign_rounds(updates, round_length), nodes, combine)
     store.append_all({**writes, outputs.REJECTED_MESSAGES: messages.rejected(decoded)})
     return store
 
 
-def param_round_writes(
-    assigned: DataFrame, nodes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> dict[Table, DataFrame]:
+def param_round_writes(assigned: DataFrame, nodes: DataFrame, combine: params.Aggregator) -> Writes:
     """The combined parameters of each round, and the messages that carry them."""
     members = materialize(rounds.round_members(assigned, "params"))
     combined = combine(members)
@@ -128,7 +115,7 @@ def gate_models(
     Successive periods go on from the stored decisions, so a node keeps its best score between runs.
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-    rosters, nodes = messages.read_kind(inputs.read(MESSAGES), "peers"), inputs.read(NODES)
+    rosters, nodes = peers.logged_rosters(inputs.read(MESSAGES)), inputs.read(NODES)
     load = Period(since, until).of(inputs.read(MODEL_UPDATES))
     earlier = gating.precedents(store.read(outputs.GATE_DECISIONS).join(load, "seq", "left_anti"))
     decisions = materialize(gating.decide(gating.offers(load, score_models(inputs, store), rosters, nodes), earlier))

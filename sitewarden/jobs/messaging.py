@@ -13,7 +13,7 @@ from sitewarden.rules import DEFAULT_TOLERANCE, load_local_rules
 from sitewarden.session import materialize
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import ANNOUNCEMENTS, DETECTIONS, MESSAGES, NODES, Inputs
-from sitewarden.sources.store import Store, Table
+from sitewarden.sources.store import Store, Writes
 
 
 def ingest_messages(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
@@ -23,7 +23,7 @@ def ingest_messages(spark: SparkSession, input_dir: str, output_dir: str) -> Sto
     return store
 
 
-def intake_writes(log: DataFrame) -> dict[Table, DataFrame]:
+def intake_writes(log: DataFrame) -> Writes:
     """Each message of ``log`` under the one table that it belongs in. Every payload is parsed once."""
     sorted_out = materialize(messages.with_bodies(messages.decode(log)))
     valid = sorted_out.where(F.isnull("reason"))

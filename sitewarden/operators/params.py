@@ -41,11 +41,12 @@ def majority(members: DataFrame) -> DataFrame:
     return first_rows(tally, ["round_seq", "param"], F.desc("n_votes"), "first_voter").drop("first_voter")
 
 
-# Each gives one row per round and parameter, with the combined value and the ``n_values`` behind it.
-PARAM_AGGREGATORS = {"mean": mean, "majority": majority}
+# Turns members into one row per round and parameter, with the combined value and the ``n_values`` behind it.
+Aggregator = Callable[[DataFrame], DataFrame]
+PARAM_AGGREGATORS: dict[str, Aggregator] = {"mean": mean, "majority": majority}
 
 
-def param_aggregator(name: str) -> Callable[[DataFrame], DataFrame]:
+def param_aggregator(name: str) -> Aggregator:
     """The function in PARAM_AGGREGATORS with this name."""
     if name not in PARAM_AGGREGATORS:
         raise ValueError(f"unknown parameter aggregator {name!r}; choose from {sorted(PARAM_AGGREGATORS)}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE, holds, length_of, or_empty
 from sitewarden.functions.topics import PEERS_TOPIC, address_id, filter_matches, topic_for
+from sitewarden.operators.messages import LOG_IDS, read_kind
 from sitewarden.operators.ordered import by_arrival, first_rows, following, in_force
 from sitewarden.session import materialize
 
@@ -62,9 +63,14 @@ def roster_messages(rosters: DataFrame) -> DataFrame:
     return rosters.select("seq", *NODE, F.lit(PEERS_TOPIC).alias("topic"), F.to_json(triples).alias("payload"))
 
 
+def logged_rosters(messages: DataFrame) -> DataFrame:
+    """The typed rosters in the broker log, materialised because every use reads them twice."""
+    return materialize(read_kind(messages, "peers"))
+
+
 def roster_history(rosters: DataFrame) -> DataFrame:
     """One row per entry of each typed roster message, valid until the node's next roster."""
-    spans = following(materialize(rosters), by_arrival(), valid_to=(F.min, F.col("arrival_ts")))
+    spans = following(rosters, by_arrival(), valid_to=(F.min, F.col("arrival_ts")))
     return spans.select("*", F.inline(or_empty("peers"))).select(
         "seq", "entry_no", *NODE, "peer_ip", "peer_node_id", "peer_device_id",
         F.col("arrival_ts").alias("valid_from"), "valid_to",
@@ -109,9 +115,8 @@ def with_quorum(updates: DataFrame, rosters: DataFrame, nodes: DataFrame) -> Dat
 
     ``roster_seq`` is the roster then in force, ``n_peers`` its length and ``min_peers`` the quorum.
     """
-    sizes = materialize(rosters.select(*NODE, "arrival_ts", "seq", "n_peers"))
     return (
-        in_force(updates, sizes, "arrival_ts", "roster")
+        in_force(updates, rosters.select(*LOG_IDS, "n_peers"), "arrival_ts", "roster")
         .join(nodes.select(*NODE, "min_peers"), list(NODE), "left")
         .select(*updates.columns, F.col("roster.seq").alias("roster_seq"), "roster.n_peers", "min_peers")
         .fillna(0, ["n_peers", "min_peers"])
@@ -135,10 +140,9 @@ def route(results: DataFrame, at: str, kind: str, rosters: DataFrame, nodes: Dat
     If it is federated or finds no such peer, it publishes once under its own address instead.
     Adds ``copy_no``, ``target_ip``, ``topic`` and the node's own ``ip``.
     """
-    known = materialize(rosters.select(*NODE, "arrival_ts", "seq", "peers"))
     addresses = target_addresses(F.col("roster.peers"), kind)
     return (
-        in_force(results, known, at, "roster")
+        in_force(results, rosters.select(*LOG_IDS, "peers"), at, "roster")
         .join(nodes.select(*NODE, "ip", "run_mode", f"{kind}_targets"), list(NODE))
         .select(*results.columns, "ip", F.posexplode_outer(addresses).alias("copy_no", "target_ip"))
         .fillna(0, ["copy_no"])

@@ -52,6 +52,11 @@ def at_aggregators(updates: DataFrame, rosters: DataFrame, nodes: DataFrame) ->
     return with_quorum(received, rosters, nodes).select(*updates.columns, "passes")
 
 
+def weight_updates(model_updates: DataFrame, rosters: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The result of ``at_aggregators`` for the valid models that were sent for averaging."""
+    return at_aggregators(valid_updates(model_updates).where(F.col("kind") == "agg").drop("kind"), rosters, nodes)
+
+
 def assign_rounds(updates: DataFrame, length: timedelta = ROUND_LENGTH, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Add ``round_seq``, ``round_no`` and ``close_ts`` to the result of ``at_aggregators``.
 

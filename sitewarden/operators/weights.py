@@ -52,10 +52,12 @@ def federated_average(members: DataFrame, tensors: DataFrame) -> Combined:
     )
 
 
-WEIGHT_AGGREGATORS = {"fedavg": federated_average}
+# Takes the members of rounds and the tensors table.
+Aggregator = Callable[[DataFrame, DataFrame], Combined]
+WEIGHT_AGGREGATORS: dict[str, Aggregator] = {"fedavg": federated_average}
 
 
-def weight_aggregator(name: str) -> Callable[[DataFrame, DataFrame], Combined]:
+def weight_aggregator(name: str) -> Aggregator:
     """The function in WEIGHT_AGGREGATORS with this name."""
     if name not in WEIGHT_AGGREGATORS:
         raise ValueError(f"unknown weight aggregator {name!r}; choose from {sorted(WEIGHT_AGGREGATORS)}")

@@ -44,7 +44,7 @@ def replay_safe_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rounds that form when replays are removed first, so that no update is averaged twice."""
     inputs = Inputs(spark, data_dir)
     fresh = materialize(rounds.drop_stale(inputs.read(MODEL_UPDATES).where(F.col("kind") == "agg")))
-    return rounds.round_sizes(rounds.assign_rounds(jobs.weight_updates(fresh, inputs)))
+    return rounds.round_sizes(_weight_rounds(inputs, fresh))
 
 
 def latest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,11 +157,12 @@ def best_model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rosters(inputs: Inputs) -> DataFrame:
-    return messages.read_kind(inputs.read(MESSAGES), "peers")
+    return peers.logged_rosters(inputs.read(MESSAGES))
 
 
-def _weight_rounds(inputs: Inputs) -> DataFrame:
-    return rounds.assign_rounds(jobs.weight_updates(inputs.read(MODEL_UPDATES), inputs))
+def _weight_rounds(inputs: Inputs, updates: DataFrame | None = None) -> DataFrame:
+    updates = inputs.read(MODEL_UPDATES) if updates is None else updates
+    return rounds.assign_rounds(rounds.weight_updates(updates, _rosters(inputs), inputs.read(NODES)))
 
 
 def _validation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

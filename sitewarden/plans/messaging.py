@@ -45,7 +45,7 @@ def stream_discover_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whom each node knew, and from when to when."""
-    return peers.roster_history(messages.read_kind(Inputs(spark, data_dir).read(MESSAGES), "peers"))
+    return peers.roster_history(peers.logged_rosters(Inputs(spark, data_dir).read(MESSAGES)))
 
 
 def node_roles(spark: SparkSession, data_dir: str) -> DataFrame:

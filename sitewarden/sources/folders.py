@@ -33,3 +33,23 @@ def create(spark: SparkSession, path: str) -> None:
     """Make the folder ``path`` and any missing parents."""
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
+
+
+class OwnFolders:
+    """Folders that this object has made itself, which are the only ones that it will remove."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: list[str] = []
+
+    def make(self, path: str) -> None:
+        """Make a folder. One that is there already stays someone else's."""
+        if not exists(self._spark, path):
+            create(self._spark, path)
+            self._made.append(path)
+
+    def keep_only_latest(self, n: int) -> None:
+        """Remove all but the ``n`` folders made last."""
+        while len(self._made) > n:
+            file_system, location = _resolve(self._spark, self._made.pop(0))
+            file_system.delete(location, True)

@@ -51,6 +51,10 @@ class Table:
         return rows.to(self.struct)
 
 
+# Rows that are to be appended, by the table that they go to.
+Writes = Mapping[Table, DataFrame]
+
+
 @dataclass(frozen=True)
 class Store:
     """The tables under one output folder. One job at a time may write to a table."""
@@ -66,10 +70,6 @@ class Store:
         """
         return replace(self, step_no=step_no)
 
-    def steps(self, table: Table) -> list[int]:
-        """The steps that have begun to append to ``table``."""
-        return folders.numbered_subfolders(self.spark, self._appended(table), "step")
-
     def is_written(self, table: Table) -> bool:
         """Whether an append to ``table`` has run to its end."""
         return folders.exists(self.spark, f"{self._appended(table)}/_SUCCESS")
@@ -93,7 +93,7 @@ class Store:
             rows = _without_keys_of(rows, self._scan(table, path), table.key)
         self._write(table, rows, path)
 
-    def append_all(self, writes: Mapping[Table, DataFrame]) -> None:
+    def append_all(self, writes: Writes) -> None:
         """Append to several tables side by side."""
         run_together(self.spark, *[partial(self.append, table, rows) for table, rows in writes.items()])
 

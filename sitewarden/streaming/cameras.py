@@ -14,7 +14,7 @@ from sitewarden.session import materialize
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import FRAMES, MESSAGES, NODE_COLUMNS, POSE_RESULTS, Inputs
 from sitewarden.sources.store import Table
-from sitewarden.streaming.job import Step, StreamJob
+from sitewarden.streaming.job import SideInput, Step, StreamJob
 
 
 class InferenceStream(StreamJob):
@@ -36,7 +36,7 @@ class InferenceStream(StreamJob):
         self.load_predictor = load_predictor
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        step.output.append_all(inference_writes(batch, self.inputs, self.load_predictor))
+        step.write(inference_writes(batch, self.inputs, self.load_predictor))
 
 
 class RecordingStream(StreamJob):
@@ -44,19 +44,19 @@ class RecordingStream(StreamJob):
 
     source = FRAMES
     clock = "ts"
-    last_saves = Table("state/last_saves", f"{NODE_COLUMNS}, run_seq bigint, batch_no int, ts timestamp", NODE)
+    last_saves = Table("last_saves", f"{NODE_COLUMNS}, run_seq bigint, batch_no int, ts timestamp", NODE)
 
     def __init__(self, spark: SparkSession, feed_dir: str, output_dir: str, input_dir: str) -> None:
         super().__init__(spark, feed_dir, output_dir)
         self.inputs = Inputs(spark, input_dir)
+        self.commands = SideInput(self.inputs, MESSAGES, recordings.commands)
 
     def process(self, batch: DataFrame, step: Step) -> None:
         earlier = step.carried(self.last_saves)
-        saved = materialize(recordings.saved_frames(batch, recordings.commands(self.inputs.read(MESSAGES)), earlier))
+        saved = materialize(recordings.saved_frames(batch, self.commands.current(), earlier))
         saves = earlier.unionByName(self.last_saves.conform(saved.where("closes")))
-        step.output.append_all(
-            {
-                outputs.RAW_RECORDINGS: poses.frame_detections(saved, self.inputs.read(POSE_RESULTS)),
-                self.last_saves: first_rows(saves, NODE, F.desc("ts")),
-            }
+        results = self.inputs.read(POSE_RESULTS).join(saved, "frame_id", "left_semi")
+        step.write(
+            {outputs.RAW_RECORDINGS: poses.frame_detections(saved, results)},
+            carry={self.last_saves: first_rows(saves, NODE, F.desc("ts"))},
         )

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE
-from sitewarden.jobs.federation import param_round_writes, score_models, store_weight_rounds, weight_updates
-from sitewarden.operators import gating, messages, params, rounds, weights
+from sitewarden.jobs.federation import param_round_writes, score_models, weight_round_writes
+from sitewarden.operators import gating, messages, params, peers, rounds, weights
 from sitewarden.operators.ordered import latest_arrivals
 from sitewarden.session import materialize
 from sitewarden.sources import outputs
-from sitewarden.sources.inputs import LOG_COLUMNS, MESSAGES, MODEL_UPDATES, NODES, Inputs
+from sitewarden.sources.inputs import LOG_COLUMNS, MESSAGES, MODEL_UPDATES, NODES, PREDICTIONS, Inputs
 from sitewarden.sources.store import Table
-from sitewarden.streaming.job import Step, StreamJob
+from sitewarden.streaming.job import SideInput, Step, StreamJob
 
 _ROUND_STATE = f"{LOG_COLUMNS}, sender string, ts double, passes boolean, is_published boolean"
 
@@ -24,13 +24,14 @@ class FreshUpdateStream(StreamJob):
     """Pass on only the model messages that are newer than all before them from the same sender."""
 
     source = MODEL_UPDATES
-    newest = Table("state/newest_updates", MODEL_UPDATES.schema, MODEL_UPDATES.key)
+    newest = Table("newest_updates", MODEL_UPDATES.schema, MODEL_UPDATES.key)
 
     def process(self, batch: DataFrame, step: Step) -> None:
         log = batch.withColumn("is_new", F.lit(True)).unionByName(step.carried(self.newest), allowMissingColumns=True)
         fresh = materialize(rounds.drop_stale(log))
-        step.output.append_all(
-            {outputs.FRESH_UPDATES: fresh.where("is_new"), self.newest: latest_arrivals(fresh, [*NODE, "kind", "sender"])}
+        step.write(
+            {outputs.FRESH_UPDATES: fresh.where("is_new")},
+            carry={self.newest: latest_arrivals(fresh, [*NODE, "kind", "sender"])},
         )
 
 
@@ -38,7 +39,8 @@ class WeightAggregatorStream(StreamJob):
     """Average, save and publish each round of model updates once arrivals have passed its closing time."""
 
     source = MODEL_UPDATES
-    held_back = Table("state/weight_rounds", f"{_ROUND_STATE}, model_id string", ("seq",))
+    holds_back = True
+    held_back = Table("weight_rounds", f"{_ROUND_STATE}, model_id string", ("seq",))
 
     def __init__(
         self,
@@ -53,24 +55,25 @@ class WeightAggregatorStream(StreamJob):
         self.inputs = Inputs(spark, input_dir)
         self.round_length = round_length
         self.combine = weights.weight_aggregator(aggregator)
+        self.rosters = SideInput(self.inputs, MESSAGES, peers.logged_rosters)
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        closed, unfinished = _advance_rounds(
-            step.carried(self.held_back), weight_updates(batch, self.inputs), step.frontier(batch), self.round_length
-        )
-        alongside = {
-            outputs.quarantine_of(MODEL_UPDATES): rounds.invalid_updates(batch.where(F.col("kind") == "agg")),
-            **step.carrying({self.held_back: unfinished}),
-        }
-        store_weight_rounds(step.output, closed, self.inputs, self.combine, alongside)
+        updates = rounds.weight_updates(batch, self.rosters.current(), self.inputs.read(NODES))
+        carried = step.carried(self.held_back)
+        closed, unfinished = _advance_rounds(carried, updates, step.frontier(batch), self.round_length)
+        models, announcements = weight_round_writes(closed, self.inputs, self.combine)
+        invalid = rounds.invalid_updates(batch.where(F.col("kind") == "agg"))
+        step.write({**models, outputs.quarantine_of(MODEL_UPDATES): invalid}, carry={self.held_back: unfinished})
+        step.write(announcements)
 
 
 class ParamAggregatorStream(StreamJob):
     """Combine and publish each round of hyperparameters, from a broker feed that also brings the rosters."""
 
     source = MESSAGES
-    held_back = Table("state/param_rounds", f"{_ROUND_STATE}, params {outputs.PARAMS_TYPE}", ("seq",))
-    last_rosters = Table("state/last_rosters", f"{LOG_COLUMNS}, n_peers int", NODE)
+    holds_back = True
+    held_back = Table("param_rounds", f"{_ROUND_STATE}, params {outputs.PARAMS_TYPE}", ("seq",))
+    last_rosters = Table("last_rosters", f"{LOG_COLUMNS}, n_peers int", NODE)
 
     def __init__(
         self,
@@ -88,15 +91,13 @@ class ParamAggregatorStream(StreamJob):
 
     def process(self, batch: DataFrame, step: Step) -> None:
         nodes, decoded = self.inputs.read(NODES), params.decode_updates(batch)
-        rosters = step.carried(self.last_rosters).union(self.last_rosters.conform(messages.read_kind(batch, "peers")))
+        rosters = step.carried(self.last_rosters).union(self.last_rosters.conform(peers.logged_rosters(batch)))
         updates = rounds.at_aggregators(params.as_updates(decoded), rosters, nodes)
-        closed, unfinished = _advance_rounds(step.carried(self.held_back), updates, step.frontier(batch), self.round_length)
-        step.output.append_all(
-            {
-                **param_round_writes(closed, nodes, self.combine),
-                outputs.REJECTED_MESSAGES: messages.rejected(decoded),
-                **step.carrying({self.held_back: unfinished, self.last_rosters: latest_arrivals(rosters)}),
-            }
+        carried = step.carried(self.held_back)
+        closed, unfinished = _advance_rounds(carried, updates, step.frontier(batch), self.round_length)
+        step.write(
+            {**param_round_writes(closed, nodes, self.combine), outputs.REJECTED_MESSAGES: messages.rejected(decoded)},
+            carry={self.held_back: unfinished, self.last_rosters: latest_arrivals(rosters)},
         )
 
 
@@ -104,23 +105,20 @@ class GateStream(StreamJob):
     """Accept or reject combined models as they reach each node, and republish those accepted."""
 
     source = MODEL_UPDATES
-    precedents = Table("state/gate_precedents", outputs.GATE_DECISIONS.schema, ("seq",))
+    precedents = Table("gate_precedents", outputs.GATE_DECISIONS.schema, ("seq",))
 
     def __init__(self, spark: SparkSession, feed_dir: str, output_dir: str, input_dir: str) -> None:
         super().__init__(spark, feed_dir, output_dir)
         self.inputs = Inputs(spark, input_dir)
+        self.rosters = SideInput(self.inputs, MESSAGES, peers.logged_rosters)
+        self.scores = SideInput(self.inputs, PREDICTIONS, lambda _: score_models(self.inputs, self.store))
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        rosters, nodes = messages.read_kind(self.inputs.read(MESSAGES), "peers"), self.inputs.read(NODES)
-        earlier = step.carried(self.precedents)
-        offers = gating.offers(batch, score_models(self.inputs, self.store), rosters, nodes)
-        decisions = materialize(gating.decide(offers, earlier))
-        step.output.append_all(
-            {
-                outputs.GATE_DECISIONS: decisions,
-                outputs.ACCEPTED_OUTBOX: gating.republish(decisions, rosters, nodes),
-                self.precedents: gating.precedents(earlier.unionByName(decisions)),
-            }
+        rosters, nodes, earlier = self.rosters.current(), self.inputs.read(NODES), step.carried(self.precedents)
+        decisions = materialize(gating.decide(gating.offers(batch, self.scores.current(), rosters, nodes), earlier))
+        step.write(
+            {outputs.GATE_DECISIONS: decisions, outputs.ACCEPTED_OUTBOX: gating.republish(decisions, rosters, nodes)},
+            carry={self.precedents: gating.precedents(earlier.unionByName(decisions))},
         )
 
 

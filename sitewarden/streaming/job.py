@@ -12,17 +12,19 @@ tasks, then give the same result as they would over the whole log.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sitewarden.session import configure
+from sitewarden.session import configure, run_together
 from sitewarden.sources import folders
-from sitewarden.sources.store import Store, Table
+from sitewarden.sources.inputs import Inputs
+from sitewarden.sources.store import Store, Table, Writes
 
 # Later than any timestamp, yet safe to calculate with.
 _END_OF_TIME_US = 2**62
@@ -33,26 +35,46 @@ class Step:
     """One micro-batch. If it is repeated after a stop, it adds only what its first attempt did not."""
 
     store: Store
+    state_dir: str
     number: int
     is_last: bool = False
 
-    @property
-    def output(self) -> Store:
-        """Where this step appends, to output and state tables alike."""
-        return self.store.step(self.number)
-
-    def carried(self, state: Table) -> DataFrame:
+    def carried(self, table: Table) -> DataFrame:
         """The rows that the previous step left in a state table."""
-        return self.store.step(self.number - 1).read(state)
+        return self._state(self.number - 1).read(table)
+
+    def write(self, results: Writes, carry: Writes | None = None) -> None:
+        """Append ``results`` to the output tables, and leave ``carry`` to the next step if there is one."""
+        writes = [partial(self.store.step(self.number).append_all, results)]
+        if carry and not self.is_last:
+            writes.append(partial(self._state(self.number).append_all, carry))
+        run_together(self.store.spark, *writes)
+
+    def frontier(self, batch: DataFrame) -> Column:
+        """A time before which nothing more will arrive: the batch's latest arrival, until the feed ends."""
+        latest = _END_OF_TIME_US if self.is_last else batch.agg(F.unix_micros(F.max("arrival_ts"))).first()[0]
+        return F.timestamp_micros(F.lit(-_END_OF_TIME_US if latest is None else latest))
 
-    def carrying(self, state: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-        """The writes that leave ``state`` to the next step, if there is one."""
-        return {} if self.is_last else dict(state)
+    def _state(self, number: int) -> Store:
+        return Store(self.store.spark, f"{self.state_dir}/step={number}")
 
-    def frontier(self, rows: DataFrame) -> Column:
-        """A time before which nothing more will arrive: the latest arrival in ``rows``, until the feed ends."""
-        latest = _END_OF_TIME_US if self.is_last else rows.agg(F.unix_micros(F.max("arrival_ts"))).first()[0]
-        return F.timestamp_micros(F.lit(-_END_OF_TIME_US if latest is None else latest))
+
+class SideInput:
+    """Something costly that is derived from a table read whole, and derived again only when its files change."""
+
+    def __init__(self, inputs: Inputs, table: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
+        self._read = partial(inputs.read, table)
+        self._derive = derive
+        self._files: frozenset[str] | None = None
+        self._derived: DataFrame | None = None
+
+    def current(self) -> DataFrame:
+        """The derived rows, as of the files that the table has now."""
+        rows = self._read()
+        files = frozenset(rows.inputFiles())
+        if files != self._files:
+            self._derived, self._files = self._derive(rows), files
+        return self._derived
 
 
 class StreamJob(ABC):
@@ -60,13 +82,15 @@ class StreamJob(ABC):
 
     source: ClassVar[Table]
     clock: ClassVar[str] = "arrival_ts"
-    # The state table of a job that holds rows back until later arrivals show them to be final.
-    held_back: Table | None = None
+    # Whether results wait until later arrivals show them to be final.
+    holds_back: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, feed_dir: str, output_dir: str) -> None:
         self.spark = configure(spark)
         self.feed_dir = feed_dir
         self.store = Store(spark, output_dir)
+        self._work_dir = f"{output_dir}/streams/{type(self).__name__}"
+        self._state_folders = folders.OwnFolders(spark)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Streaming operators to apply before ``process``."""
@@ -76,12 +100,12 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, step: Step) -> None:
         """Write all that follows from one micro-batch."""
 
-    def start(self, interval: str | None = "10 seconds", max_files: int | None = None) -> StreamingQuery:
+    def start(self, interval: str | None = "30 seconds", max_files: int | None = None) -> StreamingQuery:
         """Look for new files at every ``interval``, or with None only once.
 
         ``max_files`` bounds a micro-batch, and suits only a feed in which each file is a whole piece.
         """
-        if folders.exists(self.spark, self._finished_marker):
+        if self._is_finished():
             raise ValueError(f"the stream into {self.store.root} has been finished")
         reader = self.spark.readStream.schema(self.source.schema)
         if max_files:
@@ -89,8 +113,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(reader.parquet(self.feed_dir))
-            .writeStream.foreachBatch(lambda batch, number: self.process(batch, Step(self.store, number)))
-            .option("checkpointLocation", f"{self.store.root}/_progress/{type(self).__name__}")
+            .writeStream.foreachBatch(self._run_step)
+            .option("checkpointLocation", f"{self._work_dir}/checkpoint")
             .trigger(**trigger)
             .start()
         )
@@ -101,14 +125,19 @@ class StreamJob(ABC):
 
     def finish(self) -> Store:
         """Catch up one last time and declare the feed ended, which releases whatever was held back."""
-        if not folders.exists(self.spark, self._finished_marker):
+        if not self._is_finished():
             self.catch_up()
-            folders.create(self.spark, self._finished_marker)
-        steps = self.store.steps(self.held_back) if self.held_back else []
-        if steps:
-            self.process(self.source.empty(self.spark), Step(self.store, steps[-1] + 1, is_last=True))
+            folders.create(self.spark, f"{self._work_dir}/finished")
+        steps = folders.numbered_subfolders(self.spark, self._work_dir, "step")
+        if self.holds_back and steps:
+            self.process(self.source.empty(self.spark), Step(self.store, self._work_dir, steps[-1] + 1, is_last=True))
         return self.store
 
-    @property
-    def _finished_marker(self) -> str:
-        return f"{self.store.root}/_finished/{type(self).__name__}"
+    def _is_finished(self) -> bool:
+        return folders.exists(self.spark, f"{self._work_dir}/finished")
+
+    def _run_step(self, batch: DataFrame, number: int) -> None:
+        self._state_folders.make(f"{self._work_dir}/step={number}")
+        self.process(batch, Step(self.store, self._work_dir, number))
+        # Until Spark has committed this step, it may be repeated from the state of the one before.
+        self._state_folders.keep_only_latest(2)

@@ -33,7 +33,7 @@ class IntakeStream(StreamJob):
     source = MESSAGES
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        step.output.append_all(intake_writes(batch))
+        step.write(intake_writes(batch))
 
 
 class DiscoveryStream(StreamJob):
@@ -59,7 +59,7 @@ class DiscoveryStream(StreamJob):
 
     def process(self, batch: DataFrame, step: Step) -> None:
         rosters = materialize(batch)
-        step.output.append_all({outputs.ROSTERS: rosters, outputs.ROSTER_OUTBOX: peers.roster_messages(rosters)})
+        step.write({outputs.ROSTERS: rosters, outputs.ROSTER_OUTBOX: peers.roster_messages(rosters)})
 
 
 class DatasetFusionStream(StreamJob):
@@ -67,7 +67,7 @@ class DatasetFusionStream(StreamJob):
 
     source = MESSAGES
     # Only a node's latest recording can get more datasets: its START and the datasets held for it.
-    open_recordings = Table("state/open_recordings", MESSAGES.schema, MESSAGES.key)
+    open_recordings = Table("open_recordings", MESSAGES.schema, MESSAGES.key)
 
     def __init__(
         self,
@@ -94,14 +94,11 @@ class DatasetFusionStream(StreamJob):
 
         starts = latest_arrivals(commands.where(F.col("command") == recordings.START)).select("seq")
         still_needed = starts.union(held.join(starts.toDF("run_seq"), "run_seq").select("seq"))
-        writes = {
-            outputs.REJECTED_MESSAGES: messages.rejected(headers),
-            self.open_recordings: log.join(still_needed, "seq", "left_semi"),
-        }
+        carry = {self.open_recordings: log.join(still_needed, "seq", "left_semi")}
         run_together(
             self.spark,
             partial(self.store.merge, outputs.FUSED_DATASETS, fused, replacing=changed_runs),
-            partial(step.output.append_all, writes),
+            partial(step.write, {outputs.REJECTED_MESSAGES: messages.rejected(headers)}, carry),
         )
 
 

@@ -16,7 +16,8 @@ def replay(job: StreamJob, log: DataFrame, n_pieces: int = DEFAULT_PIECES) -> St
 
     The stream is restarted from its checkpoint for every piece, so it never sees one half written.
     """
-    for period in successive_periods(log, n_pieces, job.clock):
+    for piece_no, period in enumerate(successive_periods(log, n_pieces, job.clock)):
+        if piece_no:
+            job.catch_up()
         period.of(log, job.clock).write.parquet(job.feed_dir, mode="append")
-        job.catch_up()
     return job.finish()

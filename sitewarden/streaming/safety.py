@@ -44,7 +44,7 @@ class LabelStream(StreamJob):
 
     def process(self, batch: DataFrame, step: Step) -> None:
         raw = materialize(batch)
-        step.output.append_all(
+        step.write(
             {outputs.RAW_DETECTIONS: raw, outputs.labelled_table(self.rules): labels.apply_rules(raw, self.rules)}
         )
 
@@ -90,6 +90,7 @@ class SiteStatusStream(StreamJob):
     """
 
     source = DETECTIONS
+    holds_back = True
 
     def __init__(
         self,
@@ -106,7 +107,7 @@ class SiteStatusStream(StreamJob):
         self.rules = load_site_rules(local_rules_file, global_rules_file, anchor, tolerance)
         self.max_delay = max_delay
         labelled = outputs.labelled_table(self.rules.local_rules)
-        self.held_back = Table("state/unfused_detections", f"{labelled.schema}, arrival_ts timestamp", labelled.key)
+        self.held_back = Table("unfused_detections", f"{labelled.schema}, arrival_ts timestamp", labelled.key)
 
     def process(self, batch: DataFrame, step: Step) -> None:
         rules, late = self.rules, is_late(self.max_delay)
@@ -120,12 +121,12 @@ class SiteStatusStream(StreamJob):
         needed_from = F.when(F.col("device_id") == rules.anchor, settled_before).otherwise(
             shifted(settled_before, -rules.tolerance)
         )
-        step.output.append_all(
+        step.write(
             {
                 outputs.status_table(rules): fusion.fuse_cameras(labelled, rules).where(F.col("ts") < settled_before),
                 outputs.LATE_DETECTIONS: batch.where(late).dropDuplicates(["seq"]),
-                **step.carrying({self.held_back: labelled.where(F.col("ts") >= needed_from)}),
-            }
+            },
+            carry={self.held_back: labelled.where(F.col("ts") >= needed_from)},
         )
 
 
@@ -136,8 +137,9 @@ class AlarmStream(StreamJob):
     """
 
     source = DETECTIONS
-    held_back = Table("state/unticked_detections", DETECTIONS.schema, DETECTIONS.key)
-    recent_ticks = Table("state/recent_ticks", f"{NODE_COLUMNS}, ts timestamp, n_people int", alarms.TICK)
+    holds_back = True
+    held_back = Table("unticked_detections", DETECTIONS.schema, DETECTIONS.key)
+    recent_ticks = Table("recent_ticks", f"{NODE_COLUMNS}, ts timestamp, n_people int", alarms.TICK)
 
     def __init__(
         self,
@@ -162,14 +164,13 @@ class AlarmStream(StreamJob):
             .unionByName(step.carried(self.recent_ticks), allowMissingColumns=True)
         )
         releases = alarms.alarm_releases(ticks, self.hold).where("is_new")
-        state = {
-            self.held_back: detections.where(~is_settled).dropDuplicates(["seq"]),
-            self.recent_ticks: alarms.recent_ticks(ticks, self.hold),
-        }
-        step.output.append_all(
+        step.write(
             {
                 outputs.TELEMETRY: alarms.telemetry_records(settled, releases),
                 outputs.LATE_DETECTIONS: batch.where(late).dropDuplicates(["seq"]),
-                **step.carrying(state),
-            }
+            },
+            carry={
+                self.held_back: detections.where(~is_settled).dropDuplicates(["seq"]),
+                self.recent_ticks: alarms.recent_ticks(ticks, self.hold),
+            },
         )

@@ -1,7 +1,9 @@
-"""Comparing a DataFrame with expected rows, in any order and up to rounding."""
+"""Helpers for running queries and comparing their rows, in any order and up to rounding."""
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from tests.brute_force.fleet import records
 
@@ -40,3 +42,31 @@ def assert_rows(actual, expected):
 
     for got, wanted in zip(sorted(actual, key=position), sorted(expected, key=position), strict=True):
         assert same(got, wanted), f"got {got}\ninstead of {wanted}"
+
+
+def side_by_side(request, argument, work):
+    """For a module's fixture: futures of ``work`` for each selected value of a test argument.
+
+    Small Spark jobs mostly wait for planning, so running a few at once shortens the suite a lot.
+    """
+    calls = [item.callspec.params for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    selected = dict.fromkeys(params[argument] for params in calls if argument in params)
+    pool = ThreadPoolExecutor(4)
+    yield {value: pool.submit(work, value) for value in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def with_settings(spark, settings):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
