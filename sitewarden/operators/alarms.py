@@ -123,4 +123,5 @@ def with_confirmations(episodes: DataFrame, statuses: DataFrame) -> DataFrame:
 
 
 def _payload(*values: Column | str) -> Column:
-    return F.to_json(F.struct(F.unix_millis("ts").alias("ts"), F.struct("status", *values).alias("values")))
+    record = F.struct(F.unix_millis("ts").alias("ts"), F.struct("status", *values).alias("values"))
+    return F.to_json(record, {"ignoreNullFields": "false"})

@@ -7,6 +7,7 @@ import pytest
 from sitewarden.session import build_session
 from tests.awkward_fleet import write_awkward_fleet
 from tests.brute_force.fleet import Fleet
+from tests.faults import Faults
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +42,11 @@ def sample():
 def out(tmp_path):
     """An output folder that does not exist yet."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="module")
+def faults():
+    with pytest.MonkeyPatch.context() as patch:
+        injector = Faults()
+        injector.install(patch)
+        yield injector

@@ -17,9 +17,10 @@ def rows_of(frame):
 
 
 def same(actual, expected):
-    """Deep equality. Where a dictionary is expected, JSON text that spells it is as good."""
+    """Deep equality. Where a dictionary or list is expected, JSON text that spells it is as good."""
+    if isinstance(expected, dict | list) and isinstance(actual, str):
+        actual = json.loads(actual)
     if isinstance(expected, dict):
-        actual = json.loads(actual) if isinstance(actual, str) else actual
         return bool(actual is not None and actual.keys() == expected.keys()) and all(
             same(actual[key], value) for key, value in expected.items()
         )
@@ -44,6 +45,12 @@ def assert_rows(actual, expected):
         assert same(got, wanted), f"got {got}\ninstead of {wanted}"
 
 
+def assert_holds(frame, expected):
+    """A DataFrame has exactly the expected rows, of which there are some, in the columns that they have."""
+    assert expected
+    assert_rows(rows_of(frame.select(*expected[0])), expected)
+
+
 def side_by_side(request, argument, work):
     """For a module's fixture: futures of ``work`` for each selected value of a test argument.
 
