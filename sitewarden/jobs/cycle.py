@@ -28,7 +28,9 @@ def weight_cycle(
     return run_cycles(inputs, inputs.read(VALIDATION_IMAGES), network, Store(spark, output_dir), n_cycles)
 
 
-def run_cycles(inputs: Inputs, images: DataFrame, network: Network, store: Store, n_cycles: int = DEFAULT_CYCLES) -> Store:
+def run_cycles(
+    inputs: Inputs, images: DataFrame, network: Network, store: Store, n_cycles: int = DEFAULT_CYCLES
+) -> Store:
     """``weight_cycle`` on the given images. Cycle 0 scores the base models; a rerun skips finished cycles."""
     nodes, rosters = inputs.read(NODES), messages.read_kind(inputs.read(MESSAGES), "peers")
     truth, agg_links, train_links = materialize_all(

@@ -37,21 +37,24 @@ def average_weights(
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
     updates, nodes = inputs.read(MODEL_UPDATES).where(F.col("kind") == "agg"), inputs.read(NODES)
     received = rounds.weight_updates(updates, peers.logged_rosters(inputs.read(MESSAGES)), nodes)
-    models, announcements = weight_round_writes(rounds.assign_rounds(received, round_length), inputs, combine)
+    assigned = rounds.assign_rounds(received, round_length)
+    models, announcements = weight_round_writes(assigned, inputs.read(TENSORS), nodes, combine)
     store.append_all({**models, outputs.quarantine_of(MODEL_UPDATES): rounds.invalid_updates(updates)})
     store.append_all(announcements)
     return store
 
 
-def weight_round_writes(assigned: DataFrame, inputs: Inputs, combine: weights.Aggregator) -> tuple[Writes, Writes]:
+def weight_round_writes(
+    assigned: DataFrame, tensors: DataFrame, nodes: DataFrame, combine: weights.Aggregator
+) -> tuple[Writes, Writes]:
     """Each round's model, and the messages that name it and so must be written after it."""
     members = materialize(rounds.round_members(assigned, "model_id"))
-    chunks, problems = combine(members, inputs.read(TENSORS))
+    chunks, problems = combine(members, tensors)
     model_id = F.concat(F.lit("round-"), F.col("round_seq").cast("string"))
     results = members.where(F.col("node_order") == 0)
     return (
         {outputs.AVERAGED_MODELS: chunks.withColumn("model_id", model_id), outputs.AVERAGING_PROBLEMS: problems},
-        {outputs.WEIGHTS_OUTBOX: rounds.result_messages(results, inputs.read(NODES), agg_weights=model_id)},
+        {outputs.WEIGHTS_OUTBOX: rounds.result_messages(results, nodes, agg_weights=model_id)},
     )
 
 
@@ -77,7 +80,10 @@ def param_round_writes(assigned: DataFrame, nodes: DataFrame, combine: params.Ag
     """The combined parameters of each round, and the messages that carry them."""
     members = materialize(rounds.round_members(assigned, "params"))
     combined = combine(members)
-    return {outputs.COMBINED_PARAMS: combined, outputs.PARAMS_OUTBOX: params.combined_messages(members, combined, nodes)}
+    return {
+        outputs.COMBINED_PARAMS: combined,
+        outputs.PARAMS_OUTBOX: params.combined_messages(members, combined, nodes),
+    }
 
 
 def save_checkpoints(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
@@ -87,7 +93,9 @@ def save_checkpoints(spark: SparkSession, input_dir: str, output_dir: str) -> St
     loads = materialize(received.join(inputs.read(NODES), list(NODE)).select("seq", "model_id", "base_model_id"))
     chunks, problems = weights.overlay(loads, inputs.read(TENSORS))
     model_id = F.concat(F.lit("checkpoint-"), F.col("seq").cast("string"))
-    store.append_all({outputs.MODEL_CHECKPOINTS: chunks.withColumn("model_id", model_id), outputs.UNUSABLE_TENSORS: problems})
+    store.append_all(
+        {outputs.MODEL_CHECKPOINTS: chunks.withColumn("model_id", model_id), outputs.UNUSABLE_TENSORS: problems}
+    )
     return store
 
 
@@ -119,7 +127,9 @@ def gate_models(
     load = Period(since, until).of(inputs.read(MODEL_UPDATES))
     earlier = gating.precedents(store.read(outputs.GATE_DECISIONS).join(load, "seq", "left_anti"))
     decisions = materialize(gating.decide(gating.offers(load, score_models(inputs, store), rosters, nodes), earlier))
-    store.append_all({outputs.GATE_DECISIONS: decisions, outputs.ACCEPTED_OUTBOX: gating.republish(decisions, rosters, nodes)})
+    store.append_all(
+        {outputs.GATE_DECISIONS: decisions, outputs.ACCEPTED_OUTBOX: gating.republish(decisions, rosters, nodes)}
+    )
     return store
 
 

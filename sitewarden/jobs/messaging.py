@@ -28,7 +28,8 @@ def intake_writes(log: DataFrame) -> Writes:
     sorted_out = materialize(messages.with_bodies(messages.decode(log)))
     valid = sorted_out.where(F.isnull("reason"))
     typed = {
-        table: valid.where(F.col("kind") == kind).select("*", f"{kind}_body.*") for kind, table in outputs.TYPED_MESSAGES.items()
+        table: valid.where(F.col("kind") == kind).select("*", f"{kind}_body.*")
+        for kind, table in outputs.TYPED_MESSAGES.items()
     }
     return {**typed, outputs.REJECTED_MESSAGES: messages.rejected(sorted_out)}
 
@@ -48,7 +49,9 @@ def discover_peers(spark: SparkSession, input_dir: str, output_dir: str) -> Stor
     return store
 
 
-def publish_datasets(spark: SparkSession, input_dir: str, output_dir: str, local_rules_file: str | None = None) -> Store:
+def publish_datasets(
+    spark: SparkSession, input_dir: str, output_dir: str, local_rules_file: str | None = None
+) -> Store:
     """Put each recording's labelled rows into the outbox, once, as a dataset message for the camera's peers."""
     rules = load_local_rules(local_rules_file)
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)

@@ -52,9 +52,10 @@ def site_status(
     """
     rules = load_site_rules(local_rules_file, global_rules_file, anchor, tolerance)
     detections, store = Inputs(spark, input_dir).read(DETECTIONS), Store(spark, output_dir)
+    detections = detections.where(F.col("device_id").isin(*rules.devices))
     if max_delay is not None:
         detections = detections.where(~is_late(max_delay))
-    labelled = labels.label_detections(detections, rules.local_rules)
+    labelled = materialize(labels.label_detections(detections, rules.local_rules))
     store.append(outputs.status_table(rules), fusion.fuse_cameras(labelled, rules))
     return store
 
@@ -180,7 +181,9 @@ def alarm_telemetry(spark: SparkSession, input_dir: str, output_dir: str, hold:
 def _store_recordings(store: Store, raw: DataFrame, rules: SiteRules) -> None:
     source = outputs.RAW_RECORDINGS
     raw = materialize(raw)
-    labelled = materialize(labels.apply_rules(raw, rules.local_rules, [*source.key, "site_id", "device_id", "run_seq", "ts"]))
+    labelled = materialize(
+        labels.apply_rules(raw, rules.local_rules, [*source.key, "site_id", "device_id", "run_seq", "ts"])
+    )
     store.append_all(
         {
             source: raw,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sitewarden.functions.clock import epoch_seconds
 from sitewarden.functions.columns import NODE
 from sitewarden.functions.conditions import PERSON, has_type
-from sitewarden.operators.ordered import by_time, first_rows, preceding
+from sitewarden.operators.ordered import Ordering, by_time, first_rows, numbered, preceding
 from sitewarden.rules import SAFE
 from sitewarden.session import materialize, materialize_all
 
@@ -56,23 +56,20 @@ def recent_ticks(ticks: DataFrame, hold: int = DEFAULT_HOLD) -> DataFrame:
 
 def telemetry_records(detections: DataFrame, releases: DataFrame) -> DataFrame:
     """An ON record for each distinct person and an OFF record for each release, with its JSON ``payload``."""
-    position = F.row_number().over(Window.partitionBy(*TICK).orderBy("seq")) - 1
+    people = detections.where(has_type(PERSON)).dropDuplicates(["seq", *TICK])
+    details = (
+        F.col("polygon_id").alias("polygonID"),
+        epoch_seconds("ts").alias("ts"),
+        "roi_id",
+        "label_type",
+        "confidence",
+        F.array("bbox_coords.*").alias("bbox_coords"),
+        "keypoints",
+    )
     raised = (
-        detections.where(has_type(PERSON))
-        .dropDuplicates(["seq"])
-        .withColumns({"kind": F.lit("on"), "polygon_id": position, "status": F.lit(True)})
-        .withColumn(
-            "payload",
-            _payload(
-                F.col("polygon_id").alias("polygonID"),
-                epoch_seconds("ts").alias("ts"),
-                "roi_id",
-                "label_type",
-                "confidence",
-                F.array("bbox_coords.*").alias("bbox_coords"),
-                "keypoints",
-            ),
-        )
+        numbered(people, Ordering(TICK, ["seq"], block=F.lit(0)), "polygon_id")
+        .withColumns({"kind": F.lit("on"), "status": F.lit(True)})
+        .withColumn("payload", _payload(*details))
     )
     released = releases.withColumns({"polygon_id": F.lit(-1), "status": F.lit(False)}).withColumn("payload", _payload())
     return raised.unionByName(released, allowMissingColumns=True).select(

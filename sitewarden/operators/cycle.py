@@ -19,10 +19,11 @@ from sitewarden.functions.columns import NODE, holds, length_of, or_empty
 from sitewarden.functions.predictors import Network
 from sitewarden.operators.frames import FRAME_SIZE, frame_state
 from sitewarden.operators.gating import SCORE_TOLERANCE
-from sitewarden.operators.joins import cogroup_in_shards
 from sitewarden.operators.ordered import latest_arrivals
 from sitewarden.operators.peers import aggregates, target_addresses
 from sitewarden.operators.scoring import MODEL
+from sitewarden.operators.skew import cogroup_in_shards
+from sitewarden.operators.weights import chunks_of
 
 # A task runs one model over at most about this many images.
 IMAGES_PER_TASK = 200
@@ -74,7 +75,7 @@ def cycle_members(standings: DataFrame, agg_links: DataFrame, cycle_no: int) ->
 def run_models(models: DataFrame, tensors: DataFrame, images: DataFrame, network: Network) -> DataFrame:
     """The boxes that each model finds on its site's sound images, in the layout of ``predictions``."""
     pictures = images.where(frame_state() == "ok").join(models, "site_id")
-    weights = models.join(tensors.dropDuplicates(["model_id", "tensor", "chunk"]), "model_id")
+    weights = chunks_of(models, tensors)
     schema = to_arrow_schema(StructType.fromDDL(_FOUND_BOXES))
 
     def run(shard: pa.Table, chunks: pa.Table) -> pa.Table:
@@ -96,7 +97,9 @@ def run_models(models: DataFrame, tensors: DataFrame, images: DataFrame, network
 
 def take_best_offers(standings: DataFrame, results: DataFrame, train_links: DataFrame) -> DataFrame:
     """The next standings: each node takes the best of the scored ``results`` sent to it, unless that is worse."""
-    offered = results.select("site_id", F.col("device_id").alias("sender"), F.struct("map50", "model_id").alias("offer"))
+    offered = results.select(
+        "site_id", F.col("device_id").alias("sender"), F.struct("map50", "model_id").alias("offer")
+    )
     offers = (
         train_links.join(offered, ["site_id", "sender"])
         .groupBy(*NODE)
@@ -137,7 +140,9 @@ def _assemble(chunks: pa.Table) -> dict[str, np.ndarray]:
     weights = {}
     for name, group in groupby(ordered, key=lambda chunk: chunk["tensor"].as_py()):
         parts = list(group)
-        lists = [part[field].values for part in parts for field in ("float_values", "int_values") if part[field].is_valid]
+        lists = [
+            part[field].values for part in parts for field in ("float_values", "int_values") if part[field].is_valid
+        ]
         values, shape = [one.to_numpy(zero_copy_only=False) for one in lists], parts[0]["shape"].as_py()
         if values and None not in shape and sum(map(len, values)) == math.prod(shape):
             weights[name] = np.concatenate(values).reshape(shape)

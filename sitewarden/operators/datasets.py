@@ -8,22 +8,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitewarden.functions.clock import DATASET_FORMAT, epoch_seconds, from_epoch_seconds, time_block, utc_text
+from sitewarden.functions.clock import DATASET_FORMAT, epoch_seconds, from_epoch_seconds, utc_text
 from sitewarden.functions.columns import NODE, named, or_empty
 from sitewarden.functions.topics import envelope, topic_for
 from sitewarden.operators.fusion import MIN_DEVICES, with_node_status
-from sitewarden.operators.joins import join_summary
 from sitewarden.operators.messages import LOG_IDS, dataset_elements, decode, read_kind
 from sitewarden.operators.nearest import Alignment, nearest_of_all
-from sitewarden.operators.ordered import first_rows, in_force
+from sitewarden.operators.ordered import by_time, first_rows, in_force, numbered
 from sitewarden.operators.recordings import START, within_runs
+from sitewarden.operators.skew import join_summary
 from sitewarden.rules import DEFAULT_TOLERANCE, LocalRule
 from sitewarden.session import materialize
 
 # An MQTT packet holds 256 MiB at most. A recording whose rows pass this size goes out in parts.
-MESSAGE_BYTES = 240 << 20
-# Rows are rendered and counted in stretches of this length, and parts are made of whole stretches.
-_STRETCH = timedelta(seconds=10)
+MESSAGE_BYTES = 255 << 20
 
 
 def pack_datasets(
@@ -41,41 +39,24 @@ def pack_datasets(
     fields = [F.lit("ts"), utc_text("ts", DATASET_FORMAT).cast("variant")]
     for rule in rules:
         fields += [F.concat(F.lit(f"{rule.label}_"), "device_id"), named(rule.column).cast("variant")]
-    rendered = within_runs(labelled, commands).select(
-        "run_seq",
-        *NODE,
-        F.struct("ts", "seq", F.to_json(F.create_map(*fields)).alias("text")).alias("row"),
-        sum(named(rule.column) for rule in rules).alias("n_flags"),
-    )
-    stretches = materialize(
-        rendered.groupBy("run_seq", *NODE, time_block("row.ts", _STRETCH).alias("stretch")).agg(
-            F.count("*").alias("n_rows"),
-            F.sum("n_flags").alias("n_flags"),
-            F.min("row.ts").alias("first_ts"),
-            F.max("row.ts").alias("last_ts"),
-            F.array_join(F.sort_array(F.collect_list("row"))["text"], ",").alias("text"),
-        )
+    recorded = materialize(within_runs(labelled, commands, "seq").select("run_seq", *map(named, labelled.columns)))
+    rendered = numbered(recorded, by_time(["run_seq"], "ts", "seq"), "row_no").withColumn(
+        "text", F.to_json(F.create_map(*fields))
     )
-    bytes_before = F.sum("n_bytes").over(Window.partitionBy("run_seq").orderBy("stretch")) - F.col("n_bytes")
-    parts = stretches.select("run_seq", "stretch", F.octet_length("text").alias("n_bytes")).select(
-        "run_seq", "stretch", F.floor(bytes_before / message_bytes).cast("int").alias("part_no")
+    # All the rows of a camera are equally long, so a row's number tells where it starts.
+    part_no = F.floor(F.col("row_no") / F.floor(message_bytes / (F.octet_length("text") + 1)))
+    parts = rendered.groupBy("run_seq", *NODE, part_no.alias("part_no")).agg(
+        F.count("*").alias("n_rows"),
+        F.sum(sum(named(rule.column) for rule in rules)).alias("n_flags"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.sort_array(F.collect_list(F.struct("row_no", "text"))).alias("rows"),
     )
     # The envelope ends in an empty list, into which the rendered rows are put.
     empty = envelope(F.col("device_id"), epoch_seconds("last_ts"), labelled_df=F.array().cast("array<string>"))
-    return (
-        stretches.join(parts, ["run_seq", "stretch"])
-        .join(nodes.select(*NODE, topic_for("ip", "dataset").alias("topic")), list(NODE))
-        .groupBy("run_seq", "part_no", *NODE, "topic")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_flags").alias("n_flags"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("stretch", "text")))["text"], ",").alias("text"),
-        )
-        .withColumn("payload", F.concat(F.left(empty, F.length(empty) - 2), "text", F.lit("]}")))
-        .drop("text")
-    )
+    payload = F.concat(F.left(empty, F.length(empty) - len("]}")), F.array_join("rows.text", ","), F.lit("]}"))
+    topics = nodes.select(*NODE, topic_for("ip", "dataset").alias("topic"))
+    return parts.withColumn("payload", payload).drop("rows").join(topics, list(NODE))
 
 
 def dataset_headers(messages: DataFrame) -> DataFrame:
@@ -130,7 +111,7 @@ def held_datasets(headers: DataFrame, commands: DataFrame, min_devices: int = MI
     """
     starts = commands.where(F.col("command") == START).select(*LOG_IDS)
     valid = headers.where(F.isnull("reason")).select(*LOG_IDS, "sender", "n_rows")
-    assigned = in_force(valid, starts, "arrival_ts", "start", same_log=True)
+    assigned = in_force(valid, starts, "arrival_ts", "seq", "start", same_log=True)
     held = (
         assigned.where(F.col("start").isNotNull())
         .groupBy(F.col("start.seq").alias("run_seq"), "sender", *NODE)

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from sitewarden.functions.trees import N_BINS, Grove, grow, vote
 from sitewarden.operators.grids import FOREST_PARAMS
-from sitewarden.operators.joins import cogroup_in_shards, spread_groups
+from sitewarden.operators.skew import cogroup_in_shards, spread_groups
 from sitewarden.session import materialize, scratch_folder
 
 # The most rows that one task fits on (about 100 MB), and the most that it predicts.
@@ -66,7 +66,8 @@ def fit_forests(
     )
     # There is at most one large forest for every ``task_rows`` rows.
     grown_by_mllib = [
-        _fit_large_forest(samples, forest, keys, seed).to(schema) for forest in forests.where(is_large).toLocalIterator()
+        _fit_large_forest(samples, forest, keys, seed).to(schema)
+        for forest in forests.where(is_large).toLocalIterator()
     ]
     return reduce(DataFrame.union, grown_by_mllib, grown_in_tasks)
 
@@ -89,7 +90,9 @@ def forest_size() -> Column:
     return F.struct("n_estimators", "max_depth")
 
 
-def fit_with_mllib(samples: DataFrame, min_samples_leaf: int, n_estimators: int, max_depth: int, seed: int) -> PipelineModel:
+def fit_with_mllib(
+    samples: DataFrame, min_samples_leaf: int, n_estimators: int, max_depth: int, seed: int
+) -> PipelineModel:
     """One standardised forest over all of ``samples``, however many they are."""
     stages = [
         StringIndexer(inputCol="target_class", outputCol="class_index", stringOrderType="alphabetAsc"),
@@ -148,7 +151,9 @@ def _fit_large_forest(samples: DataFrame, forest: Row, keys: Sequence[str], seed
             F.lit(np.where(scaler.std.toArray() > 0, scaler.std.toArray(), 1.0)).alias("scale"),
             F.lit([0]).alias("roots"),
             F.transform("nodes.split.featureIndex", lambda index: F.greatest(index, F.lit(0))).alias("feature"),
-            F.transform("nodes.split.leftCategoriesOrThreshold", lambda at: F.coalesce(F.get(at, 0), F.lit(0.0))).alias("threshold"),
+            F.transform(
+                "nodes.split.leftCategoriesOrThreshold", lambda at: F.coalesce(F.get(at, 0), F.lit(0.0))
+            ).alias("threshold"),
             child("leftChild").alias("left"),
             child("rightChild").alias("right"),
             F.flatten(F.transform("nodes", shares)).alias("shares"),

@@ -25,7 +25,8 @@ from sitewarden.session import shuffle_partitions
 from sitewarden.sources.inputs import POSE_RESULTS
 
 FRAME_SIZE = ("height", "width", "channels")
-CROP_SCHEMA = "frame_id bigint, roi_id int, crop_width int, crop_height int, channels int, pixels binary, byte_sum bigint"
+CROP_SCHEMA = """frame_id bigint, roi_id int, crop_width int, crop_height int, channels int, pixels binary,
+                 byte_sum bigint"""
 
 # A task hands on its results after this many bytes of crops, however much the frames were enlarged.
 _FLUSH_BYTES = 32 << 20
@@ -72,7 +73,9 @@ def crop_frames(frames: DataFrame, uploads: DataFrame, nodes: DataFrame) -> Data
     return _map_crops(frames, uploads, nodes, lambda: describe, CROP_SCHEMA)
 
 
-def run_detector(frames: DataFrame, uploads: DataFrame, nodes: DataFrame, load_predictor: PredictorFactory) -> DataFrame:
+def run_detector(
+    frames: DataFrame, uploads: DataFrame, nodes: DataFrame, load_predictor: PredictorFactory
+) -> DataFrame:
     """A predictor's result for every crop, empty ones included, in the layout of ``pose_results``."""
 
     def start_task() -> Callable[[np.ndarray], tuple]:
@@ -98,7 +101,9 @@ def _map_crops(
     """One row per crop: its frame and region ids, then whatever the task's function makes of it."""
     sound = frames.where(F.col("pixels").isNotNull() & (frame_state() == "ok"))
     regions = with_regions(frames, uploads, nodes).select("frame_id", *PICTURE_SIZE, "regions")
-    pictures = sound.select("frame_id", *FRAME_SIZE, "pixels").repartition(shuffle_partitions(frames.sparkSession), "frame_id")
+    pictures = sound.select("frame_id", *FRAME_SIZE, "pixels").repartition(
+        shuffle_partitions(frames.sparkSession), "frame_id"
+    )
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

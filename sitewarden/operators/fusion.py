@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE, all_of, holds, named
-from sitewarden.operators.joins import join_summary
 from sitewarden.operators.nearest import Alignment, gap_us, nearest_of_all, nearest_of_peers
+from sitewarden.operators.skew import join_summary
 from sitewarden.rules import NEVER_WINS, SAFE, GlobalRule, SiteRules
 from sitewarden.session import materialize
 
@@ -59,7 +59,7 @@ def fuse_around(labelled: DataFrame, changed: DataFrame, rules: SiteRules) -> Da
     affected = materialize(changed.select("site_id", F.explode(alignment.blocks_in_reach()).alias("block")).distinct())
     needed = affected.select("site_id", F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)).alias("block"))
     nearby = labelled.withColumn("block", alignment.block()).join(needed, block, "left_semi")
-    return fuse_cameras(nearby, rules).join(affected, block, "left_semi").drop("block")
+    return fuse_cameras(materialize(nearby), rules).join(affected, block, "left_semi").drop("block")
 
 
 def fuse_all_devices(rows: DataFrame, carry: Sequence[str] = (), identity: Sequence[str] = ("seq",),

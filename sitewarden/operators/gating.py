@@ -75,7 +75,7 @@ def republish(decisions: DataFrame, rosters: DataFrame, nodes: DataFrame) -> Dat
     """The addressed agg messages that send each accepted model back to the aggregators."""
     accepted = decisions.where(F.col("decision") == ACCEPTED).select(*LOG_IDS, "model_id")
     payload = envelope(address_id("ip"), epoch_seconds("arrival_ts"), weights=F.col("model_id"))
-    return route(accepted, "arrival_ts", "agg", rosters, nodes).select(
+    return route(accepted, "arrival_ts", "seq", "agg", rosters, nodes).select(
         "seq", "copy_no", *NODE, "model_id", "target_ip", "topic", payload.alias("payload")
     )
 

@@ -33,7 +33,10 @@ def candidates(grids: DataFrame, keys: Sequence[str] = NODE) -> DataFrame:
     one digit per name, gives its choices.
     """
     shipped = F.array(
-        *[F.struct(F.lit(name).alias("param"), F.lit(choices).alias("choices")) for name, choices in SHIPPED_GRID.items()]
+        *[
+            F.struct(F.lit(name).alias("param"), F.lit(choices).alias("choices"))
+            for name, choices in SHIPPED_GRID.items()
+        ]
     )
 
     def n_combinations(entries: Column) -> Column:
@@ -48,7 +51,9 @@ def candidates(grids: DataFrame, keys: Sequence[str] = NODE) -> DataFrame:
     return (
         grids.select(*keys, F.sort_array(last_of_each(F.coalesce("param_grid", shipped), "param")).alias("entries"))
         .withColumn("candidate_no", F.explode(numbers))
-        .select(*keys, "candidate_no", F.map_from_arrays("entries.param", F.transform("entries", choice)).alias("settings"))
+        .select(
+            *keys, "candidate_no", F.map_from_arrays("entries.param", F.transform("entries", choice)).alias("settings")
+        )
     )
 
 

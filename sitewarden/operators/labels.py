@@ -43,11 +43,9 @@ def apply_rules(raw: DataFrame, rules: Sequence[LocalRule], keep: Sequence[Colum
     return raw.select(*keep, *[satisfies(rule).cast("int").alias(rule.column) for rule in rules])
 
 
-def label_detections(
-    detections: DataFrame, rules: Sequence[LocalRule], keep: Sequence[Column | str] = DETECTION_IDS
-) -> DataFrame:
+def label_detections(detections: DataFrame, rules: Sequence[LocalRule]) -> DataFrame:
     """Label each distinct detection. Repeats go after labelling, so keypoints are never shuffled."""
-    return apply_rules(flatten_boxes(detections), rules, keep).distinct()
+    return apply_rules(flatten_boxes(detections), rules).distinct()
 
 
 def node_rules(nodes: DataFrame) -> DataFrame:

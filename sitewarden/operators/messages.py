@@ -71,7 +71,8 @@ def with_bodies(decoded: DataFrame) -> DataFrame:
     is_valid = F.isnull("reason")
     bodies = [
         F.when(
-            is_valid & (F.col("kind") == kind), F.struct(*[value.alias(name) for name, value in body_columns(kind).items()])
+            is_valid & (F.col("kind") == kind),
+            F.struct(*[value.alias(name) for name, value in body_columns(kind).items()]),
         ).alias(f"{kind}_body")
         for kind in KINDS
     ]
@@ -117,11 +118,16 @@ def _command() -> dict[str, Column]:
 def _peer(entry: Column, position: Column) -> Column:
     """A roster entry ``[ip, node id, device id]``; null if it is anything else."""
     parts = json.as_array(entry)
-    ip, node_id, device_id = json.as_text(F.get(parts, 0)), json.as_count(F.get(parts, 1)), json.as_text(F.get(parts, 2))
+    ip, node_id, device_id = json.as_text(
+        F.get(parts, 0)
+    ), json.as_count(F.get(parts, 1)), json.as_text(F.get(parts, 2))
     return F.when(
         (F.size(parts) == 3) & ip.isNotNull() & node_id.isNotNull() & device_id.isNotNull(),
         F.struct(
-            position.alias("entry_no"), ip.alias("peer_ip"), node_id.alias("peer_node_id"), device_id.alias("peer_device_id")
+            position.alias("entry_no"),
+            ip.alias("peer_ip"),
+            node_id.alias("peer_node_id"),
+            device_id.alias("peer_device_id"),
         ),
     )
 
@@ -146,7 +152,9 @@ def _dataset_rows() -> Column:
 
     def labels_with(fields: Column, spellings: tuple[str, ...]) -> Column:
         suffix = F.concat(F.lit("_"), "sender")
-        chosen = F.map_filter(fields, lambda name, text: text.isin(*spellings) & name.endswith(suffix) & (name != suffix))
+        chosen = F.map_filter(
+            fields, lambda name, text: text.isin(*spellings) & name.endswith(suffix) & (name != suffix)
+        )
         labels = F.transform(F.map_keys(chosen), lambda name: F.left(name, F.length(name) - F.length("sender") - 1))
         return F.sort_array(or_empty(labels))
 

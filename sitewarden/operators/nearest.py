@@ -6,12 +6,13 @@ the anchor's, and the first otherwise.
 
 No pairs of rows are formed. Anchors and candidates are sorted together in short blocks of time, and
 each anchor looks at its two neighbours. A candidate near the edge of a block is copied into the
-next, so a busy site spreads over as many tasks as it has minutes.
+next, so a busy site spreads over as many tasks as it has minutes. The blocks are counted first, so
+the rows are read twice and are best materialised.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.clock import micros, shifted, time_block
 from sitewarden.functions.columns import named
+from sitewarden.operators.ordered import first_rows
+from sitewarden.operators.skew import is_crowded, join_summary
 from sitewarden.rules import DEFAULT_TOLERANCE
 
 
@@ -56,49 +59,55 @@ def nearest_of_peers(
     """
     source = F.col(alignment.source)
     is_anchor = source == anchor
-    partner = _partner(alignment, carry)
     timeline = Window.partitionBy(alignment.group, "_block").orderBy("ts", is_anchor, *alignment.identity)
-    candidates = {f"_candidate{n}": F.when(source == peer, partner) for n, peer in enumerate(peers)}
-    blocks = (
-        rows.where(source.isin(anchor, *peers))
-        .withColumn("_block", F.explode(alignment.blocks_in_reach()))
-        .withColumns(candidates)
-    )
-    matched = _with_nearest(blocks, list(candidates), timeline, alignment.tolerance)
+    candidates = {f"_candidate{n}": F.when(source == peer, _partner(alignment, carry)) for n, peer in enumerate(peers)}
     matches = F.struct(*[F.col(name).alias(peer) for name, peer in zip(candidates, peers, strict=True)])
-    return matched.where(is_anchor & (F.col("_block") == alignment.block())).select(
-        *map(named, rows.columns), matches.alias("matches")
-    )
+
+    def match(rows: DataFrame) -> DataFrame:
+        blocks = rows.withColumn("_block", F.explode(alignment.blocks_in_reach())).withColumns(candidates)
+        return (
+            _with_nearest(blocks, list(candidates), timeline, alignment.tolerance)
+            .where(is_anchor & (F.col("_block") == alignment.block()))
+            .select(*map(named, rows.columns), matches.alias("matches"))
+        )
+
+    return _matched(rows.where(source.isin(anchor, *peers)), alignment, match)
 
 
 def nearest_of_all(
     rows: DataFrame, alignment: Alignment, carry: Sequence[str] = (), is_anchor: Column | None = None
 ) -> DataFrame:
-    """The anchor rows (by default all), each with ``matches``: a map from source to partner.
+    """The rows of anchor sources (by default all), each with ``matches``: a map from source to partner.
 
     The sources need not be known beforehand. The map has an entry for every source with a partner,
     and the anchor is its own. Rows are shuffled once; the copy per source is made afterwards.
     """
-    source = F.col(alignment.source)
+    source, partner = F.col(alignment.source), _partner(alignment, carry)
     block = (alignment.group, "_block")
     asks = F.col("_block") == alignment.block()
     if is_anchor is not None:
         asks &= is_anchor
     is_own = F.col("_peer") == source
-    lanes = (
-        rows.withColumn("_block", F.explode(alignment.blocks_in_reach()))
-        .withColumn("_sources", F.collect_set(source).over(Window.partitionBy(*block)))
-        .withColumn("_peer", F.explode(F.when(asks, F.col("_sources")).otherwise(F.array(source))))
-        .withColumn("_candidate", F.when(is_own, _partner(alignment, carry)))
-    )
     timeline = Window.partitionBy(*block, "_peer").orderBy("ts", ~is_own, *alignment.identity)
-    match = F.when(is_own, _partner(alignment, carry)).otherwise(F.col("_candidate"))
-    return (
-        _with_nearest(lanes, ["_candidate"], timeline, alignment.tolerance)
-        .where(asks & match.isNotNull())
-        .groupBy("_block", *map(named, rows.columns))
-        .agg(F.map_from_entries(F.collect_list(F.struct("_peer", match))).alias("matches"))
-        .drop("_block")
+    entry = F.when(~is_own & F.col("_candidate").isNotNull(), F.struct("_peer", "_candidate"))
+
+    def match(rows: DataFrame) -> DataFrame:
+        lanes = (
+            rows.withColumn("_block", F.explode(alignment.blocks_in_reach()))
+            .withColumn("_sources", F.collect_set(source).over(Window.partitionBy(*block)))
+            .withColumn("_peer", F.explode(F.when(asks, F.col("_sources")).otherwise(F.array(source))))
+            .withColumn("_candidate", F.when(is_own, partner))
+        )
+        return (
+            _with_nearest(lanes, ["_candidate"], timeline, alignment.tolerance)
+            .where(asks)
+            .groupBy("_block", *map(named, rows.columns))
+            .agg(F.map_from_entries(F.collect_list(entry)).alias("matches"))
+            .drop("_block")
+        )
+
+    return _matched(rows, alignment, match).withColumn(
+        "matches", F.map_concat(F.create_map(source, partner), "matches")
     )
 
 
@@ -111,6 +120,20 @@ def _partner(alignment: Alignment, carry: Sequence[str]) -> Column:
     return F.struct("ts", *alignment.identity, *map(named, carry))
 
 
+def _matched(rows: DataFrame, alignment: Alignment, match: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of ``match``, reached another way if a stalled clock has crowded one block.
+
+    The rows of one source and instant all have the same partners, and only their first and last can
+    be anyone's partner. So it is enough to match those two, and to hand the result on to the others.
+    """
+    if not is_crowded(rows.groupBy(alignment.group, alignment.block()).count()):
+        return match(rows)
+    instant = [alignment.group, alignment.source, "ts"]
+    first, last = (first_rows(rows, instant, *map(direction, alignment.identity)) for direction in (F.asc, F.desc))
+    per_instant = match(first.union(last).distinct()).groupBy(*instant).agg(F.first("matches").alias("matches"))
+    return join_summary(rows, per_instant, instant)
+
+
 def _with_nearest(rows: DataFrame, candidates: list[str], timeline: WindowSpec, tolerance: timedelta) -> DataFrame:
     """Replace each candidate column by its nearest non-null value along ``timeline``."""
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -3,6 +3,9 @@
 A window partitioned by site would sort the busiest site in a single task. Here each key's rows are
 cut into blocks that follow the order. Every block is first reduced to one row, a window over those
 few rows tells each block what came before it, and the blocks are then finished independently.
+
+Blocks are normally stretches of time. If even one of those turns out crowded, as under a stalled
+clock, the rows are cut into even ranges of the whole order instead, at the cost of a further shuffle.
 """
 
 from __future__ import annotations
@@ -11,14 +14,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sitewarden.functions.clock import time_block
 from sitewarden.functions.columns import NODE
+from sitewarden.operators.skew import is_crowded
 from sitewarden.session import materialize
 
-# One task sees at most this much of a key's time, or one summary row for each such stretch.
 TIME_BLOCK = timedelta(minutes=5)
 
 # An aggregate that can combine its own results (F.sum, F.min or F.max), and what it is taken of.
@@ -44,19 +47,10 @@ def by_arrival(*keys: str) -> Ordering:
     return by_time((*NODE, *keys), "arrival_ts", "seq")
 
 
-def by_range(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> tuple[DataFrame, Ordering]:
-    """Prepare ``rows`` for an order that has no natural blocks, by cutting it into even ranges.
-
-    The ranges come from a sample, so the rows are materialised to keep them fixed.
-    """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("range_no", F.spark_partition_id())
-    return materialize(ranged), Ordering(keys, order, F.col("range_no"))
-
-
 def preceding(rows: DataFrame, ordering: Ordering, **totals: Total) -> DataFrame:
     """Add each named total over the earlier rows of the same key; null where there are none.
 
-    ``rows`` is read twice, so materialise it first if it is costly.
+    The blocks are summed up at once and ``rows`` is read again later, so materialise it first if it is costly.
     """
     return _accumulate(rows, ordering, totals, F.asc)
 
@@ -66,39 +60,38 @@ def following(rows: DataFrame, ordering: Ordering, **totals: Total) -> DataFrame
     return _accumulate(rows, ordering, totals, F.desc)
 
 
-def numbered(rows: DataFrame, ordering: Ordering, name: str, start: int = 0) -> DataFrame:
-    """Add each row's position within its key, counting from ``start``."""
+def numbered(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
+    """Add each row's position within its key, counting from 0."""
     counted = preceding(rows, ordering, **{name: (F.sum, F.lit(1))})
-    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + start)
+    return counted.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
-def in_force(events: DataFrame, log: DataFrame, at: str, name: str, same_log: bool = False) -> DataFrame:
+def in_force(events: DataFrame, log: DataFrame, at: str, event_id: str, name: str, same_log: bool = False) -> DataFrame:
     """Give each event the last row of ``log`` that its node had received by the time ``at``.
 
     That row becomes the struct ``name``, which is null if there was none. A row that arrives at the
-    very time counts, unless the events come from the ``same_log`` and its ``seq`` is the later one.
+    very time counts, unless the events come from the ``same_log`` and its ``seq`` is after their id.
     """
     details = [column for column in log.columns if column not in (*NODE, "arrival_ts", "seq")]
     versions = log.select(
         *NODE,
         F.col("arrival_ts").alias(at),
-        (F.col("seq") if same_log else F.lit(0)).alias("_tie"),
+        F.col("seq").alias(event_id),
         F.struct("arrival_ts", "seq", *details).alias("_version"),
     )
-    both = events.withColumn("_tie", F.col("seq") if same_log else F.lit(1)).unionByName(
-        versions, allowMissingColumns=True
-    )
-    latest = preceding(both, by_time(NODE, at, "_tie"), **{name: (F.max, F.col("_version"))})
-    return latest.where(F.col("_version").isNull()).drop("_tie", "_version")
+    is_event = F.isnull("_version")
+    timeline = by_time(NODE, at, event_id) if same_log else by_time(NODE, at, is_event, event_id)
+    both = events.unionByName(versions, allowMissingColumns=True)
+    return preceding(both, timeline, **{name: (F.max, F.col("_version"))}).where(is_event).drop("_version")
 
 
 def latest_arrivals(log: DataFrame, keys: Sequence[str] = NODE) -> DataFrame:
-    """The last row of a log for each key. Spark applies the limit on both sides of the shuffle."""
+    """The last row of a log for each key."""
     return first_rows(log, keys, F.desc("arrival_ts"), F.desc("seq"))
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], *order: Column | str, n: int = 1) -> DataFrame:
-    """The first ``n`` rows of each key. Each task sends on at most ``n`` of them, however hot the key."""
+    """The first ``n`` rows of each key. Spark applies the limit before the shuffle too, so a hot key stays small."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_position", position).where(F.col("_position") <= n).drop("_position")
 
@@ -106,22 +99,27 @@ def first_rows(rows: DataFrame, keys: Sequence[str], *order: Column | str, n: in
 def _accumulate(
     rows: DataFrame, ordering: Ordering, totals: dict[str, Total], direction: Callable[..., Column]
 ) -> DataFrame:
-    def over(window) -> dict[str, Column]:
+    def totals_before(window: WindowSpec) -> dict[str, Column]:
         before = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: combine(name).over(before) for name, (combine, _) in totals.items()}
 
-    values = {name: value for name, (_, value) in totals.items()}
-    blocks = rows.withColumns({**values, "_block": ordering.block, "_is_row": F.lit(True)})
-    brought_forward = (
-        blocks.groupBy(*ordering.keys, "_block")
-        .agg(*[combine(name).alias(name) for name, (combine, _) in totals.items()])
-        .withColumns(over(Window.partitionBy(*ordering.keys).orderBy(direction("_block"))))
-        .withColumn("_is_row", F.lit(False))
-    )
-    within_block = Window.partitionBy(*ordering.keys, "_block").orderBy("_is_row", *map(direction, ordering.order))
-    return (
-        blocks.unionByName(brought_forward, allowMissingColumns=True)
-        .withColumns(over(within_block))
-        .where("_is_row")
-        .drop("_block", "_is_row")
-    )
+    def brought_forward(blocks: DataFrame) -> DataFrame:
+        return materialize(
+            blocks.groupBy(*ordering.keys, "_block")
+            .agg(F.count("*").alias("_size"), *[combine(name).alias(name) for name, (combine, _) in totals.items()])
+            .withColumns(totals_before(Window.partitionBy(*ordering.keys).orderBy(direction("_block"))))
+        )
+
+    values = rows.withColumns({name: value for name, (_, value) in totals.items()})
+    blocks = values.withColumn("_block", ordering.block)
+    openings = brought_forward(blocks)
+    if is_crowded(openings, "_size"):
+        # The ranges come from a sample, so the rows are materialised to keep them fixed.
+        ranges = values.repartitionByRange(*ordering.keys, *ordering.order)
+        blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))
+        openings = brought_forward(blocks)
+
+    is_row = F.isnull("_size")
+    within_block = Window.partitionBy(*ordering.keys, "_block").orderBy(is_row, *map(direction, ordering.order))
+    opened_blocks = blocks.unionByName(openings, allowMissingColumns=True)
+    return opened_blocks.withColumns(totals_before(within_block)).where(is_row).drop("_block", "_size")

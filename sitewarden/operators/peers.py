@@ -48,7 +48,9 @@ def sightings(announcements: DataFrame, nodes: DataFrame) -> DataFrame:
 def growing_rosters(sightings: DataFrame) -> DataFrame:
     """Each peer's first sighting by a node, with the node's sorted ``roster`` from then on."""
     first_sightings = first_rows(sightings, [*NODE, *PEER], "arrival_ts", "seq")
-    entry = F.struct(F.col("peer_ip").alias("ip"), F.col("peer_node_id").alias("node_id"), F.col("peer_device_id").alias("device_id"))
+    entry = F.struct(
+        F.col("peer_ip").alias("ip"), F.col("peer_node_id").alias("node_id"), F.col("peer_device_id").alias("device_id")
+    )
     so_far = Window.partitionBy(*NODE).orderBy("arrival_ts", "seq")
     return first_sightings.withColumns(
         {"n_peers": F.row_number().over(so_far), "roster": F.sort_array(F.collect_list(entry).over(so_far))}
@@ -104,7 +106,9 @@ def node_roles(nodes: DataFrame, rosters: DataFrame, model_updates: DataFrame) -
             *NODE,
             is_central().alias("is_central"),
             aggregates().alias("aggregates"),
-            F.when(is_federated(), F.when(is_central(), F.col("ip")).otherwise(F.col("peer_ip"))).alias("coordinator_ip"),
+            F.when(
+                is_federated(), F.when(is_central(), F.col("ip")).otherwise(F.col("peer_ip"))
+            ).alias("coordinator_ip"),
             F.coalesce(F.when(aggregates(), F.col("count")), F.lit(0)).alias("n_updates"),
         )
     )
@@ -116,7 +120,7 @@ def with_quorum(updates: DataFrame, rosters: DataFrame, nodes: DataFrame) -> Dat
     ``roster_seq`` is the roster then in force, ``n_peers`` its length and ``min_peers`` the quorum.
     """
     return (
-        in_force(updates, rosters.select(*LOG_IDS, "n_peers"), "arrival_ts", "roster")
+        in_force(updates, rosters.select(*LOG_IDS, "n_peers"), "arrival_ts", "seq", "roster")
         .join(nodes.select(*NODE, "min_peers"), list(NODE), "left")
         .select(*updates.columns, F.col("roster.seq").alias("roster_seq"), "roster.n_peers", "min_peers")
         .fillna(0, ["n_peers", "min_peers"])
@@ -133,7 +137,7 @@ def target_addresses(known_peers: Column, kind: str) -> Column:
     return F.when(~is_federated(), F.flatten(F.transform(f"{kind}_targets", addresses_of)))
 
 
-def route(results: DataFrame, at: str, kind: str, rosters: DataFrame, nodes: DataFrame) -> DataFrame:
+def route(results: DataFrame, at: str, result_id: str, kind: str, rosters: DataFrame, nodes: DataFrame) -> DataFrame:
     """Address what nodes publish at the time ``at`` as messages of ``kind`` agg or train.
 
     A node makes one copy per configured target and peer then known under that id, repeats included.
@@ -142,7 +146,7 @@ def route(results: DataFrame, at: str, kind: str, rosters: DataFrame, nodes: Dat
     """
     addresses = target_addresses(F.col("roster.peers"), kind)
     return (
-        in_force(results, rosters.select(*LOG_IDS, "peers"), at, "roster")
+        in_force(results, rosters.select(*LOG_IDS, "peers"), at, result_id, "roster")
         .join(nodes.select(*NODE, "ip", "run_mode", f"{kind}_targets"), list(NODE))
         .select(*results.columns, "ip", F.posexplode_outer(addresses).alias("copy_no", "target_ip"))
         .fillna(0, ["copy_no"])
@@ -153,7 +157,9 @@ def route(results: DataFrame, at: str, kind: str, rosters: DataFrame, nodes: Dat
 def deliveries(messages: DataFrame, nodes: DataFrame) -> DataFrame:
     """Whether each message to a known node matches its subscriptions and is not its own echo."""
     filters = F.transform(F.array_distinct(F.array_compact("subscriptions")), lambda text: F.split(text, "/"))
-    listeners = nodes.select(*NODE, F.concat(address_id("ip"), F.lit("/")).alias("own_prefix"), filters.alias("filters"))
+    listeners = nodes.select(
+        *NODE, F.concat(address_id("ip"), F.lit("/")).alias("own_prefix"), filters.alias("filters")
+    )
     matching = F.filter("filters", lambda levels: filter_matches(levels, F.col("topic_levels")))
     return (
         messages.select("seq", *NODE, "topic", F.split("topic", "/").alias("topic_levels"))

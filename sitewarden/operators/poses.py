@@ -83,7 +83,9 @@ def frame_detections(frames: DataFrame, pose_results: DataFrame) -> DataFrame:
     sentinel = {name: F.lit(value) for name, value in SENTINEL.items()}
     sentinel["keypoints"] = F.array_repeat(F.lit(SENTINEL_KEYPOINT), POSE_POINTS)
     is_empty = F.isnull("box_no")
-    return joined.withColumns({name: F.when(is_empty, value).otherwise(F.col(name)) for name, value in sentinel.items()})
+    return joined.withColumns(
+        {name: F.when(is_empty, value).otherwise(F.col(name)) for name, value in sentinel.items()}
+    )
 
 
 def to_picture_coordinates(people: DataFrame, frame_regions: DataFrame, rules: Sequence[LocalRule]) -> DataFrame:
@@ -93,7 +95,9 @@ def to_picture_coordinates(people: DataFrame, frame_regions: DataFrame, rules: S
     """
     zones = {rule.column: is_centred_in(*map(F.lit, rule.area)).cast("int") for rule in rules if rule.area}
     origins = ("x1", "y1", "x1", "y1")
-    moved = {name: F.col(name).cast("bigint") + F.col(origin) for name, origin in zip(BOX_COLUMNS, origins, strict=True)}
+    moved = {
+        name: F.col(name).cast("bigint") + F.col(origin) for name, origin in zip(BOX_COLUMNS, origins, strict=True)
+    }
     return (
         people.join(frame_regions.select("frame_id", "roi_id", "x1", "y1"), ["frame_id", "roi_id"])
         .withColumn("zones_in_crop", F.array(*zones.values()))
@@ -122,7 +126,9 @@ def frame_documents(frames: DataFrame, pose_results: DataFrame) -> DataFrame:
         ),
     )
     # The field names are those that the consumers of these documents expect.
-    document = F.struct(F.col("device_id").alias("raspberry_id"), F.col("iso_time").alias("timestamp"), entries.alias("detections"))
+    document = F.struct(
+        F.col("device_id").alias("raspberry_id"), F.col("iso_time").alias("timestamp"), entries.alias("detections")
+    )
     return (
         frames.select(*FRAME_IDS, utc_text("ts", ISO_FORMAT).alias("iso_time"))
         .join(grouped, "frame_id", "left")

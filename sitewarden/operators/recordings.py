@@ -21,10 +21,10 @@ def commands(messages: DataFrame) -> DataFrame:
     return materialize(read_kind(messages, "control").where(F.col("command").isin(START, STOP)))
 
 
-def within_runs(rows: DataFrame, commands: DataFrame) -> DataFrame:
+def within_runs(rows: DataFrame, commands: DataFrame, row_id: str = "frame_id") -> DataFrame:
     """The rows whose ``ts`` lies in a recording of their node, with its ``run_seq`` and settings."""
     return (
-        in_force(rows, commands, "ts", "run")
+        in_force(rows, commands, "ts", row_id, "run")
         .where(F.col("run.command") == START)
         .withColumns(
             {
@@ -41,7 +41,7 @@ def within_runs(rows: DataFrame, commands: DataFrame) -> DataFrame:
 def runs(commands: DataFrame, frames: DataFrame) -> DataFrame:
     """One row per START: its settings, the command that ended it, and its number of frames."""
     ended = following(commands, by_arrival(), end=(F.min, F.struct("arrival_ts", "seq", "command")))
-    sizes = within_runs(frames.select(*NODE, "ts"), commands).groupBy("run_seq").count()
+    sizes = within_runs(frames.select(*FRAME_IDS), commands).groupBy("run_seq").count()
     return (
         ended.where(F.col("command") == START)
         .withColumnRenamed("seq", "run_seq")

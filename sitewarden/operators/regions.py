@@ -38,7 +38,10 @@ def with_regions(frames: DataFrame, uploads: DataFrame, nodes: DataFrame) -> Dat
 
     def clamped(region: Column, position: Column) -> Column:
         edges = [
-            F.when(region[edge] < 0, 0).when(region[edge] > F.col(limit), F.col(limit)).otherwise(region[edge]).alias(edge)
+            F.when(region[edge] < 0, 0)
+            .when(region[edge] > F.col(limit), F.col(limit))
+            .otherwise(region[edge])
+            .alias(edge)
             for edge, limit in _EDGE_LIMITS.items()
         ]
         return F.struct((position + 1).alias("roi_id"), *edges)
@@ -49,7 +52,7 @@ def with_regions(frames: DataFrame, uploads: DataFrame, nodes: DataFrame) -> Dat
     )
     whole_picture = F.expr("array(struct(1 AS roi_id, 0 AS x1, frame_width AS x2, 0 AS y1, frame_height AS y2))")
     return (
-        in_force(frames.select(*FRAME_IDS), uploads, "ts", "upload")
+        in_force(frames.select(*FRAME_IDS), uploads, "ts", "frame_id", "upload")
         .join(sizes, list(NODE))
         .select(
             *FRAME_IDS,

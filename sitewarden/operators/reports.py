@@ -122,7 +122,9 @@ def sweep_pose_limits(detections: DataFrame, rules: SiteRules, percents: Sequenc
         both.groupBy("site_id", "is_fused")
         .agg(settings.alias("settings"))
         .select("site_id", "is_fused", F.inline("settings"))
-        .withColumns({"n_flagged": F.when(~F.col("is_fused"), F.col("n")), "n_confirmed": F.when(F.col("is_fused"), F.col("n"))})
+        .withColumns(
+            {"n_flagged": F.when(~F.col("is_fused"), F.col("n")), "n_confirmed": F.when(F.col("is_fused"), F.col("n"))}
+        )
         .groupBy("site_id", "label", "scale_pct", "max_dist")
         .agg(_total("n_flagged"), _total("n_confirmed"))
     )
@@ -186,5 +188,7 @@ def _quantiles(values: DataFrame, keys: list[str], percents: Sequence[int]) -> D
         values.where(is_finite("value"))
         .groupBy(*keys)
         .agg(F.count("*").alias("n_values"), sketch.alias("quantiles"))
-        .select(*keys, "n_values", *[F.col("quantiles")[i].alias(f"p{percent:02}") for i, percent in enumerate(percents)])
+        .select(
+            *keys, "n_values", *[F.col("quantiles")[i].alias(f"p{percent:02}") for i, percent in enumerate(percents)]
+        )
     )

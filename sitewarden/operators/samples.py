@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE, is_finite, length_of
-from sitewarden.operators.joins import join_summary
 from sitewarden.operators.ordered import Ordering, numbered
+from sitewarden.operators.skew import join_summary
 
 N_FEATURES = 13
 DEFAULT_SEED = 42
@@ -65,7 +65,11 @@ def scalers(samples: DataFrame) -> DataFrame:
     return (
         samples.select(*NODE, F.posexplode("features").alias("feature_no", "value"))
         .groupBy(*NODE, "feature_no")
-        .agg(F.count("*").alias("n_rows"), F.avg("value").alias("mean_value"), F.coalesce(scale, F.lit(1.0)).alias("scale"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("value").alias("mean_value"),
+            F.coalesce(scale, F.lit(1.0)).alias("scale"),
+        )
     )
 
 

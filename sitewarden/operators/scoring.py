@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import all_of, holds, is_finite
 from sitewarden.operators.annotations import BOX
-from sitewarden.operators.joins import join_summary
-from sitewarden.operators.ordered import by_range, first_rows, preceding
+from sitewarden.operators.ordered import Ordering, first_rows, preceding
+from sitewarden.operators.skew import join_summary
 from sitewarden.session import materialize
 
 MODEL = ("site_id", "model_id")
@@ -20,6 +20,9 @@ MIN_OVERLAP = 0.5
 RECALL_STEPS = 100
 THRESHOLD_PERCENTS = range(0, 100, 10)
 
+# A model's predictions of one class are ranked in this many bands of confidence.
+_CONFIDENCE_BLOCKS = 16
+
 
 def match_predictions(predictions: DataFrame, truth: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
     """Each usable prediction with its best ``iou`` and whether it ``is_hit``.
@@ -31,7 +34,9 @@ def match_predictions(predictions: DataFrame, truth: DataFrame, min_overlap: flo
     kept = ("seq", *MODEL, "class_id", "confidence")
     usable = predictions.where(F.col("class_id").isNotNull() & all_of(map(is_finite, (*BOX, "confidence"))))
     found = usable.select(*kept, "image_id", _extent().alias("found"))
-    true = truth.select(*[F.col(name).alias(f"true_{name}") for name in place], "file_path", "line_no", _extent().alias("actual"))
+    true = truth.select(
+        *[F.col(name).alias(f"true_{name}") for name in place], "file_path", "line_no", _extent().alias("actual")
+    )
     shared = _overlap("x") * _overlap("y")
     iou = F.try_divide(shared, F.col("found.area") + F.col("actual.area") - shared)
     # Only boxes that touch are paired, and the best is kept before anything is shuffled again.
@@ -55,8 +60,13 @@ def average_precision(predictions: DataFrame, truth: DataFrame, min_overlap: flo
     truth = materialize(truth)
     classes = truth.groupBy("site_id", "class_id").agg(F.count("*").alias("n_true"))
     matches = join_summary(match_predictions(predictions, truth, min_overlap), classes, ["site_id", "class_id"])
-    matches, by_confidence = by_range(matches, group, -F.col("confidence"), "seq")
-    ranked = preceding(matches, by_confidence, n_above=(F.sum, F.lit(1)), n_hits_above=(F.sum, F.col("is_hit").cast("int")))
+    doubt = -F.col("confidence")
+    ranked = preceding(
+        materialize(matches),
+        Ordering(group, (doubt, "seq"), block=F.rint(doubt * _CONFIDENCE_BLOCKS)),
+        n_above=(F.sum, F.lit(1)),
+        n_hits_above=(F.sum, F.col("is_hit").cast("int")),
+    )
 
     # Precision peaks only at hits, and each hit reaches one whole recall level: at most 101 rows are left.
     hits = F.coalesce("n_hits_above", F.lit(0)) + 1

@@ -1,4 +1,4 @@
-"""Bringing rows together with the figures or model of their site or node, when one such key is very busy."""
+"""Dealing with a site, node, model or instant that holds a large share of all rows."""
 
 from __future__ import annotations
 
@@ -9,6 +9,17 @@ from pyspark.sql import functions as F
 
 from sitewarden.session import shuffle_partitions
 
+# A group of up to this many rows never counts as crowded, as one task soon gets through it.
+UNCROWDED_ROWS = 100_000
+
+
+def is_crowded(groups: DataFrame, size: str = "count") -> bool:
+    """Whether one of ``groups`` has more than twice the rows that a task would get in an even shuffle."""
+    largest = groups.select(size).orderBy(F.desc(size)).first()
+    if largest is None or largest[0] <= UNCROWDED_ROWS:
+        return False
+    return largest[0] > 2 * groups.agg(F.sum(size)).first()[0] / shuffle_partitions(groups.sparkSession)
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to an aggregate that was grouped by the same ``keys``.
@@ -21,8 +32,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group ``rows`` over the full shuffle width, for groups that are small in bytes but long in work."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+    """Group ``rows`` into more tasks than usual, for groups that are small in bytes but long and uneven in work."""
+    return rows.repartition(2 * shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
 
 
 def cogroup_in_shards(

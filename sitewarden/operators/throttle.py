@@ -13,19 +13,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from sitewarden.functions.clock import time_block
+from sitewarden.operators.ordered import by_time, numbered
 from sitewarden.session import materialize
 
 PIECE_ROWS = 500_000
-# Pieces are made of whole stretches of this length.
-_GRAIN = timedelta(seconds=10)
 
 _INPUTS = (
     "_is_first", "_earlier_leaders", "_us", "_id", "_wait_us", "_eligible", "_limit", "_origin", "_version"
@@ -66,36 +63,25 @@ def with_leaders(rows: DataFrame, throttle: Throttle, piece_rows: int = PIECE_RO
         "_origin": F.coalesce(F.lit(throttle.origin), F.lit("")),
         "_version": F.lit(throttle.version).cast("double"),
     }
+    keys = list(throttle.keys)
     staged = materialize(rows).withColumns(inputs)
-    if not staged.groupBy(*throttle.keys).count().where(F.col("count") > piece_rows).isEmpty():
-        staged = materialize(_cut_into_pieces(staged, throttle, piece_rows))
-        candidates = staged.where(F.col("_is_long") & F.col("_eligible"))
-        seeds = _settle_seeds(staged.where("_is_long"), candidates.select(*throttle.keys, *inputs), throttle.keys)
-        staged = staged.unionByName(seeds, allowMissingColumns=True)
-    return _scan(staged, throttle.keys, rows.columns)
-
-
-def _cut_into_pieces(staged: DataFrame, throttle: Throttle, piece_rows: int) -> DataFrame:
-    grains = staged.drop("_piece").withColumn("_grain", time_block(throttle.time, _GRAIN))
-    key = Window.partitionBy(*throttle.keys)
-    rows_before = F.sum("count").over(key.orderBy("_grain")) - F.col("count")
-    pieces = (
-        grains.groupBy(*throttle.keys, "_grain")
-        .count()
-        .select(
-            *throttle.keys,
-            "_grain",
-            F.floor(rows_before / piece_rows).alias("_piece"),
-            (F.sum("count").over(key) > piece_rows).alias("_is_long"),
-        )
-    )
-    return grains.join(pieces, [*throttle.keys, "_grain"])
+    long_keys = staged.groupBy(*keys).count().where(F.col("count") > piece_rows)
+    if long_keys.isEmpty():
+        return _scan(staged, keys, rows.columns)
+
+    long_keys = materialize(long_keys)
+    positions = numbered(staged.join(long_keys, keys, "left_semi"), by_time(keys, throttle.time, "_id"), "_piece")
+    pieces = materialize(positions.withColumn("_piece", F.floor(F.col("_piece") / piece_rows)))
+    seeds = _settle_seeds(pieces.select(*keys, *inputs), keys)
+    everything = staged.join(long_keys, keys, "left_anti").unionByName(pieces)
+    return _scan(everything.unionByName(seeds, allowMissingColumns=True), keys, rows.columns)
 
 
-def _settle_seeds(long_rows: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _settle_seeds(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The earlier leaders from which each piece of a long key has to start."""
     piece = [*keys, "_piece"]
-    origins = materialize(long_rows.select(*piece, "_origin").distinct())
+    candidates = pieces.where("_eligible")
+    origins = materialize(pieces.select(*piece, "_origin").distinct())
     seeds = candidates.limit(0)
     reports = materialize(_last_leaders(candidates, keys))
     while True:

@@ -120,7 +120,9 @@ def transfer_accuracy(samples: DataFrame, classifiers: DataFrame) -> DataFrame:
         "site_id", F.col("device_id").alias("data_device"), "row_id", "features", "target_class"
     )
     predicted = classify(test_rows.join(node_sizes(samples).select(*NODE), "site_id"), classifiers)
-    return accuracy(predicted, *NODE, "data_device").withColumnsRenamed({"device_id": "model_device", "n_rows": "n_test"})
+    return accuracy(predicted, *NODE, "data_device").withColumnsRenamed(
+        {"device_id": "model_device", "n_rows": "n_test"}
+    )
 
 
 def pooled_predictions(training_rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -137,7 +139,9 @@ def site_means(best: DataFrame) -> DataFrame:
     values = best.unpivot([*NODE, "cv_accuracy"], list(FOREST_PARAMS), "param", "best_value").withColumn(
         "param", F.concat(F.lit(PARAM_PREFIX), "param")
     )
-    means = values.groupBy("site_id", "param").agg(F.count("*").alias("n_nodes"), F.avg("best_value").alias("site_mean"))
+    means = values.groupBy("site_id", "param").agg(
+        F.count("*").alias("n_nodes"), F.avg("best_value").alias("site_mean")
+    )
     return values.join(means, ["site_id", "param"])
 
 

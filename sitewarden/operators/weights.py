@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import holds, is_finite, length_of, or_empty
+from sitewarden.operators.skew import join_summary
 from sitewarden.session import materialize
 
 CHUNK = ("tensor", "chunk")
@@ -27,6 +28,14 @@ class Combined(NamedTuple):
     problems: DataFrame
 
 
+def chunks_of(models: DataFrame, tensors: DataFrame) -> DataFrame:
+    """Each row of ``models`` beside each chunk of its ``model_id``.
+
+    Repeated chunks go first, or a much-used model would multiply them.
+    """
+    return models.join(tensors.dropDuplicates(["model_id", *CHUNK]), "model_id")
+
+
 def federated_average(members: DataFrame, tensors: DataFrame) -> Combined:
     """Each round's model: the unweighted mean of its members' weights, kept in double precision.
 
@@ -37,11 +46,11 @@ def federated_average(members: DataFrame, tensors: DataFrame) -> Combined:
     known = tensors.select("model_id", F.lit(True).alias("has_tensors")).distinct()
     lead_order = F.min(F.when(F.col("has_tensors"), F.col("node_order"))).over(Window.partitionBy("round_seq"))
     roles = materialize(
-        members.join(known, "model_id", "left").select(
+        join_summary(members, known, ["model_id"], "left").select(
             "round_seq", "model_id", "node_order", "has_tensors", (F.col("node_order") == lead_order).alias("is_lead")
         )
     )
-    chunks = materialize(_mean_chunks(roles.join(tensors, "model_id")))
+    chunks = materialize(_mean_chunks(chunks_of(roles, tensors)))
     mismatched = chunks.where("is_mismatched").select("round_seq", "tensor").distinct()
     missing = roles.where(F.isnull("has_tensors")).select("round_seq", "model_id").distinct()
     return Combined(
@@ -83,18 +92,15 @@ def divergence(members: DataFrame, tensors: DataFrame, averaged: DataFrame) -> D
     means = averaged.select("round_seq", *CHUNK, F.col("float_values").alias("means"))
     gaps = F.array_compact(F.zip_with("float_values", "means", lambda value, mean: F.abs(value - mean)))
     per_chunk = (
-        members.select(*member)
-        .join(tensors, "model_id")
+        chunks_of(members.select(*member), tensors)
         .join(means, ["round_seq", *CHUNK])
         .withColumn("gaps", gaps)
         .select(
             *member,
-            *CHUNK,
             length_of("gaps").alias("n"),
             F.aggregate("gaps", F.lit(0.0), lambda total, gap: total + gap * gap).alias("squares"),
             F.array_max("gaps").alias("widest"),
         )
-        .distinct()
     )
     return (
         per_chunk.unionByName(members.select(*member, F.lit(0).alias("n")), allowMissingColumns=True)
@@ -153,8 +159,7 @@ def chunk_digests(chunks: DataFrame) -> DataFrame:
 
 def _mean_chunks(contributions: DataFrame) -> DataFrame:
     layout = F.struct("shape", length_of("float_values"))
-    # A set, so that repeated rows of a member's model count once.
-    values = F.collect_set(F.struct("node_order", or_empty("float_values").alias("values")))
+    values = F.collect_list(F.struct("node_order", or_empty("float_values").alias("values")))
     bands = (
         contributions.groupBy("round_seq", *CHUNK, F.floor(F.col("node_order") / MEMBERS_PER_BAND).alias("band"))
         .agg(

@@ -62,7 +62,7 @@ def route_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses to which each round's result goes."""
     inputs = Inputs(spark, data_dir)
     results = materialize(rounds.opened_rounds(_weight_rounds(inputs)).select(*rounds.ROUND))
-    routed = peers.route(results, "close_ts", "train", _rosters(inputs), inputs.read(NODES))
+    routed = peers.route(results, "close_ts", "round_seq", "train", _rosters(inputs), inputs.read(NODES))
     return routed.select("round_seq", "copy_no", *NODE, "target_ip", "topic")
 
 

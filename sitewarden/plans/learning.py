@@ -39,7 +39,8 @@ def adaptive_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class that each node's own forest predicts for each of its rows."""
     rows = _trainable(spark, data_dir)
-    return tuning.classify(rows, tuning.fit_classifiers(rows)).select("row_id", *NODE, "target_class", "split", "prediction")
+    predicted = tuning.classify(rows, tuning.fit_classifiers(rows))
+    return predicted.select("row_id", *NODE, "target_class", "split", "prediction")
 
 
 def cross_node_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

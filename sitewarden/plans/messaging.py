@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE
 from sitewarden.jobs import messaging as jobs
@@ -73,7 +72,8 @@ def label_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def ready_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset that each node holds from each camera per recording, and whether it can fuse them."""
     log = Inputs(spark, data_dir).spread(MESSAGES)
-    return datasets.held_datasets(materialize(datasets.dataset_headers(log)), recordings.commands(log)).drop("n_devices")
+    headers = materialize(datasets.dataset_headers(log))
+    return datasets.held_datasets(headers, recordings.commands(log)).drop("n_devices")
 
 
 def fuse_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +89,8 @@ def stream_fuse_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _intake(store: Store) -> DataFrame:
     """The typed tables and the quarantine, taken together."""
-    typed = [store.read(table).selectExpr("*", f"'{kind}' AS kind") for kind, table in outputs.TYPED_MESSAGES.items()]
-    everything = reduce(
-        lambda rows, more: rows.unionByName(more, allowMissingColumns=True), typed, store.read(outputs.REJECTED_MESSAGES)
-    )
+    everything = store.read(outputs.REJECTED_MESSAGES)
+    for kind, table in outputs.TYPED_MESSAGES.items():
+        typed = store.read(table).withColumn("kind", F.lit(kind))
+        everything = everything.unionByName(typed, allowMissingColumns=True)
     return everything.select("seq", *NODE, "kind", "reason", "sender", "sent_ts")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitewarden.operators import alarms, fusion, labels, reports
 from sitewarden.plans.safety import detection_times, node_views
 from sitewarden.rules import load_local_rules, load_site_rules
+from sitewarden.session import materialize
 from sitewarden.sources.inputs import DETECTIONS, MESSAGES, MODEL_UPDATES, NODES, Inputs
 
 
@@ -68,4 +69,4 @@ def distinct_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = load_site_rules()
     labelled = labels.label_detections(Inputs(spark, data_dir).read(DETECTIONS), rules.local_rules)
-    return fusion.fuse_cameras(labelled, rules)
+    return fusion.fuse_cameras(materialize(labelled), rules)

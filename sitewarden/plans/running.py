@@ -22,4 +22,5 @@ def run_job(job: Callable[..., Store], spark: SparkSession, data_dir: str, **set
 def run_stream(job: type[StreamJob], spark: SparkSession, data_dir: str, **settings: Any) -> Store:
     """Replay the job's source table in ``data_dir`` through a streaming job, to its end."""
     folder = scratch_folder(spark, job.__name__)
-    return replay(job(spark, f"{folder}/feed", f"{folder}/output", **settings), Inputs(spark, data_dir).spread(job.source))
+    stream = job(spark, f"{folder}/feed", f"{folder}/output", **settings)
+    return replay(stream, Inputs(spark, data_dir).spread(job.source))

@@ -135,7 +135,7 @@ def stream_alarm_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detection_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and by which camera each distinct detection was made."""
-    return Inputs(spark, data_dir).read(DETECTIONS).select(*DETECTION_IDS).distinct()
+    return materialize(Inputs(spark, data_dir).read(DETECTIONS).select(*DETECTION_IDS).distinct())
 
 
 def node_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ measured AS (
             [{a: keypoints[10], b: keypoints[11]}, {a: keypoints[1], b: keypoints[12]},
              {a: keypoints[11], b: keypoints[1]}, {a: keypoints[11], b: keypoints[7]}],
             lambda pair: CASE
-                WHEN len(keypoints) >= 17
-                    AND (len(pair.a) < 3 OR pair.a[3] >= 0.001 AND pair.b[3] >= 0.001 AND NOT isnan(pair.a[3] + pair.b[3]))
+                WHEN len(keypoints) >= 17 AND (
+                    len(pair.a) < 3 OR pair.a[3] >= 0.001 AND pair.b[3] >= 0.001 AND NOT isnan(pair.a[3] + pair.b[3])
+                )
                 THEN sqrt(pow(pair.a[1] - pair.b[1], 2) + pow(pair.a[2] - pair.b[2], 2))
             END
         ) AS distances

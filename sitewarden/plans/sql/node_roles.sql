@@ -1,7 +1,8 @@
 -- Each node's role, its coordinator's last known address, and the updates that it had to combine.
 -- uses: roster_entries
 WITH roles AS (
-    SELECT *, coalesce(node_id = central_id, false) AS is_central, coalesce(run_mode = 'federated', false) AS is_federated
+    SELECT *, coalesce(node_id = central_id, false) AS is_central,
+        coalesce(run_mode = 'federated', false) AS is_federated
     FROM nodes
 ),
 addresses AS (

@@ -1,7 +1,8 @@
 -- Each START with its settings, the node's next command, and the frames in between.
 -- uses: ingest_messages
 WITH commands AS (
-    SELECT messages.*, try_cast(payload AS JSON) ->> '$.command' AS command, try_cast(payload AS JSON) -> '$.config' AS config
+    SELECT messages.*, try_cast(payload AS JSON) ->> '$.command' AS command,
+        try_cast(payload AS JSON) -> '$.config' AS config
     FROM messages JOIN ingest_messages USING (seq)
     WHERE kind = 'control' AND reason IS NULL AND command IN ('START', 'STOP')
 ),

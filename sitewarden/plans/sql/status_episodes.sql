@@ -1,7 +1,8 @@
 -- Stretches of one status per site, without a pause of more than 5 seconds.
 -- uses: site_safety_status
 WITH marked AS (
-    SELECT *, if(global_status = lag(global_status) OVER site AND ts - lag(ts) OVER site <= INTERVAL 5 SECOND, 0, 1) AS starts
+    SELECT *,
+        if(global_status = lag(global_status) OVER site AND ts - lag(ts) OVER site <= INTERVAL 5 SECOND, 0, 1) AS starts
     FROM site_safety_status
     WINDOW site AS (PARTITION BY site_id ORDER BY row_no)
 ),

@@ -208,7 +208,9 @@ CYCLE_STANDINGS = Table(
 # Learning
 
 SCALERS = Table(
-    "scalers", f"{NODE_COLUMNS}, feature_no int, n_rows bigint, mean_value double, scale double", key=(*NODE, "feature_no")
+    "scalers",
+    f"{NODE_COLUMNS}, feature_no int, n_rows bigint, mean_value double, scale double",
+    key=(*NODE, "feature_no"),
 )
 STANDARDISED_ROWS = Table("standardised_rows", inputs.TRAINING_ROWS.schema, key=("row_id",))
 _TUNING_RESULT = """n_train bigint, n_test bigint, n_candidates int, min_samples_leaf int, n_estimators int,
@@ -228,7 +230,9 @@ TUNING_GRIDS = Table(
     key=("site_id", "round_no"),
 )
 SITE_MODELS = Table(
-    "site_models", "site_id string, round_no int, classes array<int>, weights array<double>", key=("site_id", "round_no")
+    "site_models",
+    "site_id string, round_no int, classes array<int>, weights array<double>",
+    key=("site_id", "round_no"),
 )
 TRAINING_LOSSES = Table(
     "training_losses",

@@ -13,7 +13,7 @@ from sitewarden.operators import gating, messages, params, peers, rounds, weight
 from sitewarden.operators.ordered import latest_arrivals
 from sitewarden.session import materialize
 from sitewarden.sources import outputs
-from sitewarden.sources.inputs import LOG_COLUMNS, MESSAGES, MODEL_UPDATES, NODES, PREDICTIONS, Inputs
+from sitewarden.sources.inputs import LOG_COLUMNS, MESSAGES, MODEL_UPDATES, NODES, PREDICTIONS, TENSORS, Inputs
 from sitewarden.sources.store import Table
 from sitewarden.streaming.job import SideInput, Step, StreamJob
 
@@ -58,10 +58,11 @@ class WeightAggregatorStream(StreamJob):
         self.rosters = SideInput(self.inputs, MESSAGES, peers.logged_rosters)
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        updates = rounds.weight_updates(batch, self.rosters.current(), self.inputs.read(NODES))
-        carried = step.carried(self.held_back)
+        nodes, carried = self.inputs.read(NODES), step.carried(self.held_back)
+        updates = rounds.weight_updates(batch, self.rosters.current(), nodes)
         closed, unfinished = _advance_rounds(carried, updates, step.frontier(batch), self.round_length)
-        models, announcements = weight_round_writes(closed, self.inputs, self.combine)
+        tensors = self.inputs.read(TENSORS).join(closed, "model_id", "left_semi")
+        models, announcements = weight_round_writes(closed, tensors, nodes, self.combine)
         invalid = rounds.invalid_updates(batch.where(F.col("kind") == "agg"))
         step.write({**models, outputs.quarantine_of(MODEL_UPDATES): invalid}, carry={self.held_back: unfinished})
         step.write(announcements)

@@ -54,7 +54,9 @@ class DiscoveryStream(StreamJob):
         return (
             heard.mapInPandas(lambda chunks: map(_first_sightings, chunks), heard.schema)
             .groupBy(*NODE)
-            .applyInPandasWithState(_grow_roster, outputs.ROSTERS.schema, _KNOWN_PEERS, "append", GroupStateTimeout.NoTimeout)
+            .applyInPandasWithState(
+                _grow_roster, outputs.ROSTERS.schema, _KNOWN_PEERS, "append", GroupStateTimeout.NoTimeout
+            )
         )
 
     def process(self, batch: DataFrame, step: Step) -> None:
@@ -107,19 +109,18 @@ def _first_sightings(sightings: pd.DataFrame) -> pd.DataFrame:
 
 
 def _grow_roster(node: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One row per peer that a node hears of for the first time, with the node's roster from then on."""
     known = set(zip(*state.get, strict=True)) if state.exists else set()
-    first_heard: dict[tuple, tuple] = {}
+    heard = _first_sightings(next(chunks))
     for chunk in chunks:
-        for arrival, seq, *details in zip(*[chunk[name].tolist() for name in ("arrival_ts", "seq", *PEER)], strict=True):
-            peer = tuple(details)
-            if peer not in known:
-                first_heard[peer] = min(first_heard.get(peer, (arrival, seq)), (arrival, seq))
+        heard = _first_sightings(pd.concat([heard, chunk]))
     changes = []
-    for peer in sorted(first_heard, key=first_heard.get):
-        known.add(peer)
-        entries = sorted((ip, node_id, device_id) for ip, _, node_id, device_id in known)
-        roster = [{"ip": ip, "node_id": node_id, "device_id": device_id} for ip, node_id, device_id in entries]
-        changes.append((first_heard[peer][1], *node, *peer, len(roster), roster))
+    for seq, peer in zip(heard["seq"], heard[list(PEER)].itertuples(index=False, name=None), strict=True):
+        if peer not in known:
+            known.add(peer)
+            entries = sorted((ip, node_id, device_id) for ip, _, node_id, device_id in known)
+            roster = [{"ip": ip, "node_id": node_id, "device_id": device_id} for ip, node_id, device_id in entries]
+            changes.append((seq, *node, *peer, len(roster), roster))
     if changes:
         state.update(tuple(map(list, zip(*known, strict=True))))
         yield pd.DataFrame(changes, columns=["seq", *NODE, *PEER, "n_peers", "roster"])

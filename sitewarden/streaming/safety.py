@@ -35,7 +35,9 @@ class LabelStream(StreamJob):
 
     source = DETECTIONS
 
-    def __init__(self, spark: SparkSession, feed_dir: str, output_dir: str, local_rules_file: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, feed_dir: str, output_dir: str, local_rules_file: str | None = None
+    ) -> None:
         super().__init__(spark, feed_dir, output_dir)
         self.rules = load_local_rules(local_rules_file)
 
@@ -57,7 +59,9 @@ class LabelCountStream(StreamJob):
 
     source = DETECTIONS
 
-    def __init__(self, spark: SparkSession, feed_dir: str, output_dir: str, local_rules_file: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, feed_dir: str, output_dir: str, local_rules_file: str | None = None
+    ) -> None:
         super().__init__(spark, feed_dir, output_dir)
         self.rules = load_local_rules(local_rules_file)
 
@@ -80,7 +84,8 @@ class LabelCountStream(StreamJob):
             .agg(*sums, F.max("last_step").alias("last_step"))
         )
         # A minute that an earlier attempt at this step has merged already must not be added to again.
-        self.store.merge(table, totals.where(F.col("last_step") < step.number).withColumn("last_step", F.lit(step.number)))
+        unmerged = totals.where(F.col("last_step") < step.number)
+        self.store.merge(table, unmerged.withColumn("last_step", F.lit(step.number)))
 
 
 class SiteStatusStream(StreamJob):

@@ -100,7 +100,9 @@ def _detections(dice):
             "ts": ts,
             "arrival_ts": ts + dice.mostly(SECOND, -SECOND, 30 * SECOND, 60 * SECOND, 60 * SECOND + 1, 10**9, rate=0.5),
             "roi_id": dice.mostly(1, 2, None),
-            "label_type": dice.mostly("person", "Person", None) if abs(ts - MIDNIGHT) < 3 * SECOND else dice.mostly("none", "person", rate=0.04),
+            "label_type": dice.mostly("person", "Person", None) if abs(ts - MIDNIGHT) < 3 * SECOND else dice.mostly(
+                "none", "person", rate=0.04
+            ),
             "confidence": dice.mostly(0.9, 0.5, 0.6, 0.4999, NAN, None, INF, rate=0.3),
             "bbox_coords": dice.mostly(box, None, {**box, "y1": None}, dict.fromkeys(box, 2**31 - 1), rate=0.06),
             "keypoints": _pose(dice),
@@ -144,12 +146,19 @@ def _pose_results(dice):
         return {"frame_id": frame_id, "roi_id": roi_id, **lists}
 
     frame_ids = range(-10, 120 * len(NODES))
-    return dice.with_repeats([result(frame_id, roi_id) for frame_id in frame_ids for roi_id in (1, 2) if dice.random() < 0.6])
+    return dice.with_repeats(
+        [result(frame_id, roi_id) for frame_id in frame_ids for roi_id in (1, 2) if dice.random() < 0.6]
+    )
 
 
 def _roi_uploads(dice):
     def region():
-        edges = {"x1": dice.randint(-2, 5), "x2": dice.randint(3, 12), "y1": dice.randint(-2, 3), "y2": dice.randint(2, 9)}
+        edges = {
+            "x1": dice.randint(-2, 5),
+            "x2": dice.randint(3, 12),
+            "y1": dice.randint(-2, 3),
+            "y2": dice.randint(2, 9),
+        }
         return dice.mostly({"roi_name": "gate", **edges}, None, {**edges, "x2": None})
 
     return dice.numbered(dice.log(5, lambda node, time: {"rois": dice.mostly(dice.several(region, 3), None)}))
@@ -169,7 +178,10 @@ def _nodes(dice):
         return dice.mostly(rule, None, rate=0.05)
 
     def need():
-        entry = {"device_id": dice.mostly(dice.choice(CAMERAS), "cam9", None), "required": dice.choice([0, 1, 1, None, 2])}
+        entry = {
+            "device_id": dice.mostly(dice.choice(CAMERAS), "cam9", None),
+            "required": dice.choice([0, 1, 1, None, 2]),
+        }
         return dice.mostly(entry, None, rate=0.05)
 
     def global_rule():
@@ -185,12 +197,26 @@ def _nodes(dice):
         return dice.mostly(dice.several(lambda: dice.mostly(dice.randint(0, 3), None), 4, 1), None, [])
 
     def grid():
-        entries = [{"param": name, "choices": [dice.randint(2, 6), dice.mostly(3, 0, None, 50, rate=0.4)]} for name in PARAMS]
+        entries = [
+            {"param": name, "choices": [dice.randint(2, 6), dice.mostly(3, 0, None, 50, rate=0.4)]} for name in PARAMS
+        ]
         odd = [None, {"choices": [1]}, {"param": "Zeta", "choices": [7, 7]}, {"param": "max_depth", "choices": [4]}]
         return dice.mostly(entries + dice.sample(odd, 2), None, [], [*entries, {"param": "x"}], entries[:2], rate=0.3)
 
     def node(ids):
-        filters = ["#", "+/agg", "+/+", "system/control/#", "system/+/#", "+/#/x", "system/peers", "", "+", "sy.tem/#", None]
+        filters = [
+            "#",
+            "+/agg",
+            "+/+",
+            "system/control/#",
+            "system/+/#",
+            "+/#/x",
+            "system/peers",
+            "",
+            "+",
+            "sy.tem/#",
+            None,
+        ]
         return {
             **ids,
             "ip": dice.choice(ADDRESSES),
@@ -214,25 +240,65 @@ def _nodes(dice):
 
 def _messages(dice):
     def params():
-        odd = ["10.0", "1e1", "2.5", "0.5", "-3", "0", "true", "false", "null", '"10"', '"true"', '"1\\n"', "[1]", "{}", "1e15", "9" * 25]
-        names = [f"classifier__{name}" for name in PARAMS] + dice.sample(["classifier__max_depth", "Other", "", "a.b"], 1)
-        return "{" + ", ".join(f'"{name}": {dice.mostly(dice.choice("234"), "10", *odd, rate=0.3)}' for name in names) + "}"
+        odd = [
+            "10.0",
+            "1e1",
+            "2.5",
+            "0.5",
+            "-3",
+            "0",
+            "true",
+            "false",
+            "null",
+            '"10"',
+            '"true"',
+            '"1\\n"',
+            "[1]",
+            "{}",
+            "1e15",
+            "9" * 25,
+        ]
+        names = (
+            [f"classifier__{name}" for name in PARAMS] + dice.sample(["classifier__max_depth", "Other", "", "a.b"], 1)
+        )
+        return (
+            "{"
+            + ", ".join(f'"{name}": {dice.mostly(dice.choice("234"), "10", *odd, rate=0.3)}' for name in names)
+            + "}"
+        )
 
     def dataset_row(sender):
         text = time_text(dice.time(1, SECOND // 4), " ")
-        odd_times = ("NaT", None, 5, text[:19], text + "999", text + "9999", text + "\n", "2026-02-30 00:00:00", text[:17] + "60")
-        flags = {f"{label}_{sender}": dice.mostly(dice.randint(0, 1), 1.0, 2, "1", True, None) for label in dice.sample(LABELS, 3)}
+        odd_times = (
+            "NaT",
+            None,
+            5,
+            text[:19],
+            text + "999",
+            text + "9999",
+            text + "\n",
+            "2026-02-30 00:00:00",
+            text[:17] + "60",
+        )
+        flags = {
+            f"{label}_{sender}": dice.mostly(dice.randint(0, 1), 1.0, 2, "1", True, None)
+            for label in dice.sample(LABELS, 3)
+        }
         row = {"ts": dice.mostly(text, *odd_times), **flags, **dice.mostly({}, {f"_{sender}": 1}, {"UP_cam9": 1})}
         return dice.mostly(row, None, 7, [row], rate=0.05)
 
     def signed(kind, field, sender, time, body):
         fields = {
             "id": dice.mostly(json.dumps(sender), "null", "7", rate=0.04),
-            "ts": dice.mostly(repr(dice.clock(time) + dice.mostly(0, 0.1234565)), '"5"', "true", "-1", "5e9", "1e999", rate=0.08),
+            "ts": dice.mostly(
+                repr(dice.clock(time) + dice.mostly(0, 0.1234565)), '"5"', "true", "-1", "5e9", "1e999", rate=0.08
+            ),
             field: dice.mostly(body, "null", "[]", "{}", '"[1]"', rate=0.06),
         }
         repeated = dice.mostly("", '"id": 0, ')
-        return f"{dice.choice(ADDRESSES).replace('.', '_')}/{kind}", "{" + repeated + ", ".join(f'"{k}": {v}' for k, v in fields.items()) + "}"
+        return f"{dice.choice(ADDRESSES).replace('.', '_')}/{kind}", "{" + repeated + ", ".join(
+            f'"{k}": {v}' for k, v in fields.items()
+        ) + "}"
 
     def command():
         interval = dice.mostly(dice.choice([1, 1.1, 2.5]), 0, -1, "2", True, 1e-9, 1e300)
@@ -243,7 +309,16 @@ def _messages(dice):
 
     def peer():
         ip = dice.choice(ADDRESSES)
-        odd = (None, [ip], [ip, "1", "cam1"], [ip, 1.0, "cam1"], [ip, -1, "cam1"], [ip, 1, None], [ip, 1, "cam1", 0], {})
+        odd = (
+            None,
+            [ip],
+            [ip, "1", "cam1"],
+            [ip, 1.0, "cam1"],
+            [ip, -1, "cam1"],
+            [ip, 1, None],
+            [ip, 1, "cam1", 0],
+            {},
+        )
         return dice.mostly([ip, dice.randint(0, 3), dice.choice(CAMERAS)], *odd)
 
     def message(node, time):
@@ -257,9 +332,24 @@ def _messages(dice):
             ("system/peers", json.dumps(dice.several(peer, 5))),
         ]
         topic, payload = dice.choices(options, weights=[8, 2, 8, 1.5, 2])[0]
-        corrupted = (None, "", payload[:-1], payload + " x", payload * 2, payload + "]", f"{payload},1", f"[{payload}]", "null", payload.replace('"', "'"), f" {payload}\n")
+        corrupted = (
+            None,
+            "",
+            payload[:-1],
+            payload + " x",
+            payload * 2,
+            payload + "]",
+            f"{payload},1",
+            f"[{payload}]",
+            "null",
+            payload.replace('"', "'"),
+            f" {payload}\n",
+        )
         foreign = ("agg", "/agg", "a/b/agg", "x/agg/", "x/AGG", "system/controller", "system/peers/", "system", "")
-        return {"topic": dice.mostly(topic, *foreign, rate=0.05), "payload": dice.mostly(payload, *corrupted, rate=0.08)}
+        return {
+            "topic": dice.mostly(topic, *foreign, rate=0.05),
+            "payload": dice.mostly(payload, *corrupted, rate=0.08),
+        }
 
     return dice.numbered(dice.with_repeats(dice.log(80, message)))
 
@@ -267,7 +357,12 @@ def _messages(dice):
 def _announcements(dice):
     def announcement(node, time):
         port, node_id = dice.mostly("2884", "02884", "1", "x", "1234567890", "٣"), dice.choice(["2", "10"])
-        words = [dice.mostly("hello", "hi", "hive", "HI"), port, node_id, dice.mostly("cam1", "câmara", "Z", "a\u00a0b")]
+        words = [
+            dice.mostly("hello", "hi", "hive", "HI"),
+            port,
+            node_id,
+            dice.mostly("cam1", "câmara", "Z", "a\u00a0b"),
+        ]
         text = dice.mostly(" ", "\t", "  ", "\x0b", "\u00a0").join(words)
         odd = (None, "", f" {text}", f"{text}\n", f"{text} more", "hello 1 2")
         return {"source_ip": dice.choice(ADDRESSES), "datagram": dice.mostly(text, *odd)}
@@ -311,9 +406,22 @@ def _training_rows(dice):
         target = dice.choice(classes)
         features = [dice.gauss(classes.index(target), 0.7) * 10**power for power in range(-4, 8)] + [0.1]
         odd = (None, features[1:], [NAN, *features[1:]], [None, *features[1:]], [INF, *features[1:]], [*features, 1.0])
-        return {**node, "features": dice.mostly(features, *odd, rate=0.05), "target_class": dice.mostly(target, None, rate=0.02)}
+        return {
+            **node,
+            "features": dice.mostly(features, *odd, rate=0.05),
+            "target_class": dice.mostly(target, None, rate=0.02),
+        }
 
-    shapes = [(90, [0, 1, 2]), (60, [0, 1]), (20, [2]), (3, [0, 7]), (50, [-4, 1_000_000]), (14, [0, 1]), (1, [0]), (40, [5])]
+    shapes = [
+        (90, [0, 1, 2]),
+        (60, [0, 1]),
+        (20, [2]),
+        (3, [0, 7]),
+        (50, [-4, 1_000_000]),
+        (14, [0, 1]),
+        (1, [0]),
+        (40, [5]),
+    ]
     rows = [sample(node, classes) for node, (n, classes) in zip(NODES, shapes, strict=False) for _ in range(n)]
     return dice.numbered(rows, "row_id")
 
@@ -325,23 +433,48 @@ def _box(dice):
 def _label_files(dice):
     def line():
         text = " ".join(map(str, [dice.mostly(dice.randint(0, 2), "01", 9), *_box(dice)]))
-        odd = ["", " \r", f"\t{text} \r", f"{text} 1", f"-{text}", text.replace(".", ","), "1 .5 5e-1 1. 25E-2", "1 0.5 0.5 0 0.1"]
-        return dice.mostly(text, *odd, "1 1.5 0.5 0.1 0.1", "1 NaN 0.5 0.1 0.1", "1 0.5d 0.5 0.1 0.1", "1 +0.5 0.5 0.1 0.1", rate=0.3)
+        odd = [
+            "",
+            " \r",
+            f"\t{text} \r",
+            f"{text} 1",
+            f"-{text}",
+            text.replace(".", ","),
+            "1 .5 5e-1 1. 25E-2",
+            "1 0.5 0.5 0 0.1",
+        ]
+        return dice.mostly(
+            text, *odd, "1 1.5 0.5 0.1 0.1", "1 NaN 0.5 0.1 0.1", "1 0.5d 0.5 0.1 0.1", "1 +0.5 0.5 0.1 0.1", rate=0.3
+        )
 
     names = {"north": '{"0": "crate", "1": 5, "2": "old", "2": "pallet"}', "007": '{"0": "cut'}
     rows = [{"file_path": f"{site}/names.json", "site_id": site, "file_text": text} for site, text in names.items()]
     folders = ["labels/val", "labels/train", "old/labels/val", "labels/val/deep", "labels/", "Labels/val"]
     for site in list(SITES)[:3]:
-        for path in (f"{site}/{folder}/{image}" for folder in folders for image in ("a.txt", "b.txt", "c.txt", ".txt", "a.TXT")):
-            rows.append({"file_path": path, "site_id": site, "file_text": dice.mostly("\n".join(dice.several(line, 6)), None, rate=0.05)})
+        for path in (
+            f"{site}/{folder}/{image}" for folder in folders for image in ("a.txt", "b.txt", "c.txt", ".txt", "a.TXT")
+        ):
+            rows.append(
+                {
+                    "file_path": path,
+                    "site_id": site,
+                    "file_text": dice.mostly("\n".join(dice.several(line, 6)), None, rate=0.05),
+                }
+            )
     return rows
 
 
 def _predictions(dice):
     def prediction(site, model):
         box = dict(zip(("cx", "cy", "w", "h"), _box(dice), strict=True))
-        values = {"class_id": dice.randint(0, 3), **box, "confidence": dice.choice([0.1, 0.3, 0.3, 0.7, 0.9, 1.5, 0.0, -0.2])}
-        fault = dice.mostly({}, {"class_id": None}, {"cx": NAN}, {"w": 0.0}, {"w": -0.25, "h": -0.25}, {"confidence": None})
+        values = {
+            "class_id": dice.randint(0, 3),
+            **box,
+            "confidence": dice.choice([0.1, 0.3, 0.3, 0.7, 0.9, 1.5, 0.0, -0.2]),
+        }
+        fault = dice.mostly(
+            {}, {"class_id": None}, {"cx": NAN}, {"w": 0.0}, {"w": -0.25, "h": -0.25}, {"confidence": None}
+        )
         return {"site_id": site, "model_id": model, "image_id": dice.choice("abcz"), **values, **fault}
 
     rows = [prediction(site, model) for site in SITES for model in MODELS[:6] for _ in range(30)]

@@ -135,7 +135,10 @@ def route_updates(fleet):
 
 
 def _models(fleet):
-    return {name: {(row.tensor, row.chunk): row for row in rows} for name, rows in grouped(fleet.tensors, "model_id").items()}
+    return {
+        name: {(row.tensor, row.chunk): row for row in rows}
+        for name, rows in grouped(fleet.tensors, "model_id").items()
+    }
 
 
 def average_weights(fleet):
@@ -235,7 +238,9 @@ def annotations_scan(fleet):
         names = names_files.get(f"{path[1]}/names.json")
         for line_no, line in enumerate((file.file_text or "").split("\n"), 1):
             first, *rest = re.split(r"[ \t\r]+", line.strip(" \t\r"))
-            if len(rest) != 4 or not re.fullmatch("[0-9]{1,9}", first) or not all(re.fullmatch(number, x) for x in rest):
+            if len(rest) != 4 or not re.fullmatch("[0-9]{1,9}", first) or not all(
+                re.fullmatch(number, x) for x in rest
+            ):
                 continue
             box = Record(zip(("cx", "cy", "w", "h"), map(float, rest), strict=True))
             if max(box.values()) <= 1 and box.w > 0 and box.h > 0:
@@ -287,7 +292,9 @@ def class_average_precision(fleet):
             curve = [(Fraction(n, n_true), n / rank) for rank, n in enumerate(hits, 1)]
             best = [max((p for recall, p in curve if recall >= Fraction(k, 100)), default=0) for k in range(101)]
             counts = {"n_true": n_true, "n_predictions": len(hits), "n_hits": max(hits, default=0)}
-            result.append(model.pick("site_id", "model_id", class_id=class_id, **counts, average_precision=sum(best) / 101))
+            result.append(
+                model.pick("site_id", "model_id", class_id=class_id, **counts, average_precision=sum(best) / 101)
+            )
     return result
 
 
@@ -372,7 +379,9 @@ def best_model_registry(fleet):
         last = accepted[-1] if accepted else Record(model_id=node.base_model_id, score=baseline, seq=None)
         if last.model_id is not None:
             entry = last.pick("model_id", "score", accepted_seq=last.seq, baseline=baseline)
-            result.append(node.pick("site_id", "device_id", **entry, n_accepted=len(accepted), n_rejected=len(rejected)))
+            result.append(
+                node.pick("site_id", "device_id", **entry, n_accepted=len(accepted), n_rejected=len(rejected))
+            )
     return result
 
 

@@ -36,7 +36,9 @@ def grid_candidates(fleet):
     result = []
     for node in fleet.nodes:
         entries = [entry for entry in node.param_grid or [] if entry and entry["param"] is not None]
-        grid = SHIPPED_GRID if node.param_grid is None else {entry["param"]: entry["choices"] or [] for entry in entries}
+        grid = (
+            SHIPPED_GRID if node.param_grid is None else {entry["param"]: entry["choices"] or [] for entry in entries}
+        )
         names = sorted(grid)
         for number, choices in enumerate(product(*[grid[name] for name in names])):
             result += [
@@ -84,7 +86,9 @@ def federated_training(fleet):
         for round_no in range(1, 11):
             trained = [model] * len(nodes)
             for _ in range(3):
-                trained = [w - 0.5 * x.T @ (_softmax(x @ w) - y) / len(x) for w, (_, x, y) in zip(trained, nodes, strict=True)]
+                trained = [
+                    w - 0.5 * x.T @ (_softmax(x @ w) - y) / len(x) for w, (_, x, y) in zip(trained, nodes, strict=True)
+                ]
             model = np.mean(trained, axis=0)
             for ids, x, y in nodes:
                 loss = float(-np.log(_softmax(x @ model)[y]).mean())

@@ -22,7 +22,9 @@ from tests.brute_force.fleet import (
 
 
 def ingest_messages(fleet):
-    return [row.pick("seq", "site_id", "device_id", "kind", "reason", "sender", "sent_ts") for row in log.decoded(fleet)]
+    return [
+        row.pick("seq", "site_id", "device_id", "kind", "reason", "sender", "sent_ts") for row in log.decoded(fleet)
+    ]
 
 
 def _covers(levels, topic):
@@ -67,7 +69,9 @@ def discover_peers(fleet):
 
 def roster_entries(fleet):
     return [
-        roster.pick("seq", "site_id", "device_id", **peer, valid_from=roster.arrival_ts, valid_to=then and then.arrival_ts)
+        roster.pick(
+            "seq", "site_id", "device_id", **peer, valid_from=roster.arrival_ts, valid_to=then and then.arrival_ts
+        )
         for rosters in log.rosters(fleet).values()
         for roster, then in zip_longest(rosters, rosters[1:])
         for peer in log.peers_in(roster)
@@ -155,7 +159,9 @@ def dataset_rows(fleet):
 
 def label_history(fleet):
     result = []
-    for history in grouped(once(log.valid(fleet, "dataset"), "site_id", "sender", "sent_ts"), "site_id", "sender").values():
+    for history in grouped(
+        once(log.valid(fleet, "dataset"), "site_id", "sender", "sent_ts"), "site_id", "sender"
+    ).values():
         rows = [(message.sent_ts, row) for message in history for row in _rows_of(message)]
         labels = {label for _, row in rows for label in row.labels_on + row.labels_off}
         for sent_ts, row in rows:

@@ -4,6 +4,7 @@ import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from importlib import import_module
 
 from tests.brute_force.fleet import records
 
@@ -16,6 +17,12 @@ def rows_of(frame):
     return records(frame.toArrow())
 
 
+def brute_force_of(query):
+    """The plain Python version of a query; None if its result is not exact."""
+    area = query.__module__.removeprefix("sitewarden.plans.")
+    return getattr(import_module(f"tests.brute_force.{area}"), query.__name__, None)
+
+
 def same(actual, expected):
     """Deep equality. Where a dictionary or list is expected, JSON text that spells it is as good."""
     if isinstance(expected, dict | list) and isinstance(actual, str):
@@ -28,7 +35,9 @@ def same(actual, expected):
         return isinstance(actual, list) and len(actual) == len(expected) and all(map(same, actual, expected))
     if isinstance(expected, float) and actual is not None:
         actual = float(actual) if actual in _SPELLED_NUMBERS else actual
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(actual) and math.isnan(expected))
+        return (
+            math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(actual) and math.isnan(expected))
+        )
     return actual == expected
 
 
@@ -56,7 +65,11 @@ def side_by_side(request, argument, work):
 
     Small Spark jobs mostly wait for planning, so running a few at once shortens the suite a lot.
     """
-    calls = [item.callspec.params for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    calls = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and hasattr(item, "callspec")
+    ]
     selected = dict.fromkeys(params[argument] for params in calls if argument in params)
     pool = ThreadPoolExecutor(4)
     yield {value: pool.submit(work, value) for value in selected}

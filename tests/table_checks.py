@@ -38,7 +38,9 @@ def check_statuses(store, fleet):
 
     def with_labels(row):
         partners = {"cam1": row.seq, "cam2": row.cam2_seq, "cam3": row.cam3_seq}
-        return row | {f"{name}_{camera}": labels[seq][name] for camera, seq in partners.items() for name in RULES.labels}
+        return (
+            row | {f"{name}_{camera}": labels[seq][name] for camera, seq in partners.items() for name in RULES.labels}
+        )
 
     assert_holds(store.read(STATUSES), [with_labels(row) for row in safety.statuses(fleet)])
 
@@ -99,7 +101,11 @@ def check_fused_datasets(store, fleet):
 
 def train_message(row, fleet, **body):
     sender = underscored(nodes_by_key(fleet)[node_of(row)].ip)
-    return {"seq": row.round_seq, "topic": f"{sender}/train", "payload": {"id": sender, "ts": row.close_ts / SECOND, **body}}
+    return {
+        "seq": row.round_seq,
+        "topic": f"{sender}/train",
+        "payload": {"id": sender, "ts": row.close_ts / SECOND, **body},
+    }
 
 
 def check_averaged_weights(store, fleet):
@@ -122,7 +128,9 @@ def check_combined_params(store, fleet):
     outbox = rows_of(store.read(outputs.PARAMS_OUTBOX).select("seq", "topic", "payload"))
     assert_rows([row for row in outbox if json.loads(row.payload)["agg_params"]], sent)
     unusable = [row for row in log.decoded(fleet) if row.kind == "agg" and not finite(row.sent_ts)]
-    assert_holds(store.read(outputs.REJECTED_MESSAGES), [row.pick("seq", reason=row.reason or "no_ts") for row in unusable])
+    assert_holds(
+        store.read(outputs.REJECTED_MESSAGES), [row.pick("seq", reason=row.reason or "no_ts") for row in unusable]
+    )
 
 
 def check_checkpoints(store, fleet):
@@ -130,7 +138,9 @@ def check_checkpoints(store, fleet):
     assert_holds(weights.chunk_digests(store.read(outputs.MODEL_CHECKPOINTS)), expected)
     problems = rows_of(store.read(outputs.UNUSABLE_TENSORS))
     assert {row.reason for row in problems} == {"incomplete", "wrong_shape"}
-    assert {(row.seq, row.tensor) for row in problems} < {(row.seq, row.tensor) for row in expected if row.origin == "base"}
+    assert {(row.seq, row.tensor) for row in problems} < {
+        (row.seq, row.tensor) for row in expected if row.origin == "base"
+    }
 
 
 def check_gate(store, fleet):

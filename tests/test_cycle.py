@@ -33,7 +33,14 @@ def folder(spark, tmp_path_factory):
                 mode = {"agg_targets": {"a": [1, 1, 9], "b": [9]}.get(device), "min_peers": 3 if device == "c" else 2}
             nodes.append({**ids, "ip": ip, "node_id": node_id, "base_model_id": model, **mode})
             tensors += [
-                {"model_id": model, "tensor": "at", "chunk": chunk, "dtype": "float32", "shape": [2], "float_values": [at]}
+                {
+                    "model_id": model,
+                    "tensor": "at",
+                    "chunk": chunk,
+                    "dtype": "float32",
+                    "shape": [2],
+                    "float_values": [at],
+                }
                 for chunk, at in [(1, weights[device]), (0, 0.0), (0, 0.0)]
             ]
             payload = json.dumps([entry for entry in roster if entry[0] != ip])
@@ -44,10 +51,13 @@ def folder(spark, tmp_path_factory):
         inputs.TENSORS: tensors,
         inputs.MESSAGES: rosters,
         inputs.VALIDATION_IMAGES: [
-            {"site_id": site, **picture, **damage} for site in BASE_WEIGHTS for damage in ({}, {"image_id": "j", "pixels": b""})
+            {"site_id": site, **picture, **damage}
+            for site in BASE_WEIGHTS
+            for damage in ({}, {"image_id": "j", "pixels": b""})
         ],
         inputs.LABEL_FILES: [
-            {"site_id": site, "file_path": f"{site}/labels/val/i.txt", "file_text": "0 0.5 0.5 0.2 1"} for site in BASE_WEIGHTS
+            {"site_id": site, "file_path": f"{site}/labels/val/i.txt", "file_text": "0 0.5 0.5 0.2 1"}
+            for site in BASE_WEIGHTS
         ],
     }
     for table, rows in tables.items():
@@ -71,9 +81,18 @@ def test_nodes_take_on_an_average_unless_it_scores_worse(spark, folder, out):
     weight_cycle(spark, folder, out, network, n_cycles=1)
     store = weight_cycle(spark, folder, out, network, n_cycles=2)
     standings = {
-        (row.site_id, row.device_id, row.cycle_no): (row.model_id, row.score) for row in rows_of(store.read(CYCLE_STANDINGS))
+        (row.site_id, row.device_id, row.cycle_no): (row.model_id, row.score)
+        for row in rows_of(store.read(CYCLE_STANDINGS))
     }
-    assert [standings["helped", "b", n] for n in range(3)] == [("helped-b", 0), ("cycle-1/helped/a", 1), ("cycle-2/helped/a", 1)]
-    assert [standings["harmed", "a", n] for n in range(3)] == [("harmed-a", 1), ("harmed-a", 1), ("cycle-2/harmed/a", 1)]
+    assert [standings["helped", "b", n] for n in range(3)] == [
+        ("helped-b", 0),
+        ("cycle-1/helped/a", 1),
+        ("cycle-2/helped/a", 1),
+    ]
+    assert [standings["harmed", "a", n] for n in range(3)] == [
+        ("harmed-a", 1),
+        ("harmed-a", 1),
+        ("cycle-2/harmed/a", 1),
+    ]
     averages = {row.model_id: row.float_values for row in rows_of(store.read(CYCLE_TENSORS)) if row.chunk == 1}
     assert (averages["cycle-1/harmed/a"], averages["cycle-2/harmed/a"]) == ([50], [45])

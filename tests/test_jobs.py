@@ -67,7 +67,12 @@ def test_majority_messages_keep_the_json_types(spark, awkward, out):
     store = federation.aggregate_params(spark, awkward.folder, out, aggregator="majority")
     sent = {row.seq: json.loads(row.payload)["agg_params"] for row in rows_of(store.read(outputs.PARAMS_OUTBOX))}
     for row in slow_federation.param_majority(awkward):
-        values = {"number": row.number_value, "string": row.text_value, "boolean": row.text_value == "true", "null": None}
+        values = {
+            "number": row.number_value,
+            "string": row.text_value,
+            "boolean": row.text_value == "true",
+            "null": None,
+        }
         assert repr(sent[row.round_seq][row.param]) == repr(values[row.value_kind])
 
 
@@ -82,7 +87,9 @@ def test_late_detections_are_merged_once_despite_a_stop(spark, awkward, faults,
     store = safety.site_status(spark, awkward.folder, out, max_delay=MAX_DELAY)
     with faults.breaking(out, after=1):
         safety.merge_late_detections(spark, awkward.folder, out)
-    repairs = [row.pick("seq", "outcome") for row in slow_safety.late_detections_merge(awkward) if row.outcome != "unchanged"]
+    repairs = [
+        row.pick("seq", "outcome") for row in slow_safety.late_detections_merge(awkward) if row.outcome != "unchanged"
+    ]
     for _ in range(2):
         safety.merge_late_detections(spark, awkward.folder, out)
         table_checks.check_statuses(store, awkward)
@@ -102,7 +109,10 @@ def test_relabelling_never_shows_a_half_written_table(spark, awkward, faults, ou
 
     safety.relabel(spark, out, shipped_file("recalibrated_rules.yaml"))
     changes = slow_safety.relabel_backfill(awkward)
-    new = {row.seq: row.global_status for row in slow_safety.statuses(awkward)} | {row.seq: row.new_status for row in changes}
+    new = (
+        {row.seq: row.global_status for row in slow_safety.statuses(awkward)}
+        | {row.seq: row.new_status for row in changes}
+    )
     assert_holds(store.read(STATUSES), [{"seq": seq, "global_status": status} for seq, status in new.items()])
     assert_holds(store.read(outputs.STATUS_CHANGES), changes)
     before, after = slow_safety.label_and_store(awkward), rows_of(store.read(LABELLED))

@@ -156,7 +156,9 @@ def test_tuning_refits_and_publishes_the_winners(spark, sample, searched, out):
     assert_rows([row.pick(*names) for row in tuned], [row.pick(*names) for row in searched if row.is_best])
     assert {node_of(row): row.n_candidates for row in tuned} == Counter(map(node_of, searched))
     assert fmean([row.test_accuracy for row in tuned], [row.n_test for row in tuned]) > 0.88
-    sent = {node_of(row): json.loads(row.payload)["trained_params"] for row in rows_of(store.read(outputs.TUNED_OUTBOX))}
+    sent = {
+        node_of(row): json.loads(row.payload)["trained_params"] for row in rows_of(store.read(outputs.TUNED_OUTBOX))
+    }
     assert sent == {node_of(row): {f"classifier__{name}": row[name] for name in FOREST_PARAMS} for row in tuned}
     n_unusable = len(sample.training_rows) - len(brute_force.usable_rows(sample))
     assert store.read(outputs.quarantine_of(TRAINING_ROWS)).count() == n_unusable

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sitewarden.operators import peers, recordings, rounds
 from sitewarden.operators.nearest import Alignment, nearest_of_all, nearest_of_peers
-from sitewarden.operators.ordered import by_range, by_time, following, numbered, preceding
+from sitewarden.operators.ordered import by_time, following, preceding
 from sitewarden.sources.inputs import FRAMES, MESSAGES, MODEL_UPDATES, NODES, Inputs
 from tests.brute_force import cameras, federation
 from tests.support import assert_rows, rows_of, with_settings
@@ -33,19 +33,13 @@ def log(spark):
 def test_running_totals_equal_a_plain_window(log, operator, frame):
     totals = {"total": F.sum, "least": F.min, "greatest": F.max}
     window = Window.partitionBy("key").orderBy("ts", "seq").rowsBetween(*frame)
-    blocked = operator(log, by_time(["key"], "ts", "seq"), **{name: (of, F.col("value")) for name, of in totals.items()})
+    blocked = operator(
+        log, by_time(["key"], "ts", "seq"), **{name: (of, F.col("value")) for name, of in totals.items()}
+    )
     plain = log.withColumns({name: of("value").over(window) for name, of in totals.items()})
     assert_rows(rows_of(blocked), rows_of(plain))
 
 
-def test_ranges_split_even_tied_values(spark, log):
-    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ranged, ordering = by_range(log.withColumn("value", F.lit(1)), ["key"], "value", "seq")
-    assert ranged.where("key = 'hot'").select("range_no").distinct().count() > 3
-    plain = ranged.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("seq")))
-    assert_rows(rows_of(numbered(ranged, ordering, "rank", start=1)), rows_of(plain))
-
-
 @pytest.mark.parametrize("tolerance_ms", [0, 10, 500])
 def test_nearest_joins_equal_pandas_even_when_windows_spill(spark, tolerance_ms):
     dice, unit = random.Random(tolerance_ms), max(tolerance_ms // 2, 5)
@@ -64,8 +58,12 @@ def test_nearest_joins_equal_pandas_even_when_windows_spill(spark, tolerance_ms)
         of_peers = nearest_of_peers(frame, alignment, "a", ["b", "c"]).collect()
         of_all = nearest_of_all(frame, alignment, is_anchor=F.col("device_id") == "a").collect()
     assert len(of_peers) == len(of_all) == len(feeds["a"])
-    assert {(row.seq, peer): row.matches[peer].seq for row in of_peers for peer in "bc" if row.matches[peer]} == expected
-    assert {(row.seq, peer): match.seq for row in of_all for peer, match in row.matches.items() if peer != "a"} == expected
+    assert {
+        (row.seq, peer): row.matches[peer].seq for row in of_peers for peer in "bc" if row.matches[peer]
+    } == expected
+    assert {
+        (row.seq, peer): match.seq for row in of_all for peer, match in row.matches.items() if peer != "a"
+    } == expected
 
 
 def rounds_of(spark, arrivals, **settings):
@@ -76,7 +74,9 @@ def rounds_of(spark, arrivals, **settings):
 
 
 def test_later_updates_do_not_extend_a_round(spark):
-    assert rounds_of(spark, [(0, "a", 1.0), (4, "a", 2.0), (8, "a", 3.0), (12, "a", 4.0), (13, "a", 5.0)]) == [0, 0, 2, 2, 4]
+    assert rounds_of(
+        spark, [(0, "a", 1.0), (4, "a", 2.0), (8, "a", 3.0), (12, "a", 4.0), (13, "a", 5.0)]
+    ) == [0, 0, 2, 2, 4]
 
 
 def test_only_openers_make_their_replays_stale(spark):
@@ -92,7 +92,9 @@ def test_unbroken_traffic_is_exact_in_pieces(spark):
 def test_rounds_with_replays_are_exact_in_pieces(spark, awkward):
     inputs = Inputs(spark, awkward.folder)
     rosters = peers.logged_rosters(inputs.read(MESSAGES))
-    assigned = rounds.assign_rounds(rounds.weight_updates(inputs.read(MODEL_UPDATES), rosters, inputs.read(NODES)), piece_rows=6)
+    assigned = rounds.assign_rounds(
+        rounds.weight_updates(inputs.read(MODEL_UPDATES), rosters, inputs.read(NODES)), piece_rows=6
+    )
     expected = federation.assign_rounds(awkward)
     assert_rows(rows_of(rounds.in_rounds(assigned).select(*expected[0])), expected)
 

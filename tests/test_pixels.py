@@ -55,7 +55,9 @@ def _message(*fields):
         return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
 
     return b"".join(
-        varint(8 * number) + varint(value) if isinstance(value, int) else varint(8 * number + 2) + varint(len(value)) + value
+        varint(8 * number) + varint(value)
+        if isinstance(value, int)
+        else varint(8 * number + 2) + varint(len(value)) + value
         for number, value in fields
     )
 
@@ -77,7 +79,12 @@ def _constant_network(proposals):
 def test_onnx_proposals_are_filtered_suppressed_and_scaled_back(tmp_path):
     pytest.importorskip("onnxruntime")
     pose = [4.0, 2.0, 0.5] * 17
-    proposals = [[4, 4, 4, 4, 0.5, *pose], [4, 4, 4, 4.5, 0.75, *pose], [12, 4, 2, 2, 0.25, *pose], [8, 2, 2, 2, 0.1, *pose]]
+    proposals = [
+        [4, 4, 4, 4, 0.5, *pose],
+        [4, 4, 4, 4.5, 0.75, *pose],
+        [12, 4, 2, 2, 0.25, *pose],
+        [8, 2, 2, 2, 0.1, *pose],
+    ]
     (tmp_path / "pose.onnx").write_bytes(_constant_network(proposals))
     crop = np.zeros((16, 32, 1), np.uint8)
     found = OnnxPoseDetector(str(tmp_path / "pose.onnx"))(crop)

@@ -1,32 +1,27 @@
-"""Every query with an exact result equals its brute-force version on the awkward fleet."""
+"""Every batch query with an exact result equals its brute-force version on the awkward fleet."""
 
-import importlib
 import inspect
 
 import pytest
 
-from tests.support import assert_rows, rows_of, side_by_side
+from sitewarden.plans import cameras, federation, learning, messaging, reports, safety
+from tests.support import assert_rows, brute_force_of, rows_of, side_by_side
 
-
-def _pairs():
-    for area in ("cameras", "safety", "reports", "messaging", "federation", "learning"):
-        plans = importlib.import_module(f"sitewarden.plans.{area}")
-        brute_force = importlib.import_module(f"tests.brute_force.{area}")
-        for name, query in inspect.getmembers(plans, inspect.isfunction):
-            if query.__module__ == plans.__name__ and not name.startswith("_") and hasattr(brute_force, name):
-                yield name, (query, getattr(brute_force, name))
-
-
-PAIRS = dict(_pairs())
+QUERIES = [
+    query
+    for area in (cameras, safety, reports, messaging, federation, learning)
+    for name, query in inspect.getmembers(area, inspect.isfunction)
+    if query.__module__ == area.__name__ and not name.startswith(("_", "stream_")) and brute_force_of(query)
+]
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, awkward):
-    yield from side_by_side(request, "name", lambda name: rows_of(PAIRS[name][0](spark, awkward.folder)))
+    yield from side_by_side(request, "query", lambda query: rows_of(query(spark, awkward.folder)))
 
 
-@pytest.mark.parametrize("name", PAIRS)
-def test_query_equals_brute_force(name, results, awkward):
-    expected = PAIRS[name][1](awkward)
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_equals_brute_force(query, results, awkward):
+    expected = brute_force_of(query)(awkward)
     assert expected
-    assert_rows(results[name].result(), expected)
+    assert_rows(results[query].result(), expected)

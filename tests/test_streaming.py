@@ -83,7 +83,9 @@ def test_late_detections_are_set_aside(job, stores, awkward):
     assert_holds(stores[job].result().read(outputs.LATE_DETECTIONS), late)
 
 
-@pytest.mark.parametrize(("job", "table"), [(SiteStatusStream, STATUSES), (WeightAggregatorStream, outputs.WEIGHTS_OUTBOX)])
+@pytest.mark.parametrize(
+    ("job", "table"), [(SiteStatusStream, STATUSES), (WeightAggregatorStream, outputs.WEIGHTS_OUTBOX)]
+)
 def test_results_appear_as_the_stream_advances(job, table, stores):
     store = stores[job].result()
     assert 0 < store.step(2).read(table).count() < store.read(table).count()
