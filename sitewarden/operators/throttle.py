@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import inf
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -54,14 +55,14 @@ def with_leaders(rows: DataFrame, throttle: Throttle, piece_rows: int = PIECE_RO
     and the id and epoch microseconds of the last of them."""
     inputs = {
         "_piece": F.lit(0).cast("bigint"),
-        "_earlier_leaders": F.lit(None).cast("bigint"),
+        "_earlier_leaders": F.lit(0).cast("bigint"),
         "_us": F.unix_micros(throttle.time),
         "_id": F.col(throttle.row_id),
         "_wait_us": throttle.wait_us,
         "_eligible": throttle.eligible,
-        "_limit": F.lit(throttle.limit).cast("bigint"),
+        "_limit": F.coalesce(F.lit(throttle.limit), F.lit(inf)),
         "_origin": F.coalesce(F.lit(throttle.origin), F.lit("")),
-        "_version": F.lit(throttle.version).cast("double"),
+        "_version": F.unix_micros(throttle.time) if throttle.version is None else throttle.version,
     }
     keys = list(throttle.keys)
     staged = materialize(rows).withColumns(inputs)
@@ -105,7 +106,8 @@ def _last_leaders(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _seeds_from(reports: DataFrame, origins: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For every piece, the last earlier leader of the key and of each origin that occurs in it."""
-    def before(*partition: str):
+
+    def before(*partition: str) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy("_piece").rangeBetween(Window.unboundedPreceding, -1)
 
     latest = F.array(F.max("_last").over(before(*keys)), F.max("_last").over(before(*keys, "_origin")))
@@ -129,23 +131,23 @@ def _scan(staged: DataFrame, keys: Sequence[str], keep: list[str]) -> DataFrame:
 
 
 def _scan_batches(batches: Iterator[pa.RecordBatch], keep: list[str]) -> Iterator[pa.RecordBatch]:
-    state, free_from, versions = (0, None, None), None, {}
+    """A seed is a row with ``_earlier_leaders``. It leads without a test, and is left out of the result."""
+    n_leaders, leader_id, leader_us, versions = 0, None, None, {}
     for batch in batches:
         states = []
-        rows = zip(*[batch.column(name).to_pylist() for name in _INPUTS], strict=True)
+        rows = zip(*[batch.column(name).to_numpy(zero_copy_only=False).tolist() for name in _INPUTS], strict=True)
         for is_first, earlier_leaders, us, row_id, wait_us, eligible, limit, origin, version in rows:
             if is_first:
-                state, free_from, versions = (0, None, None), us, {}
+                n_leaders, leader_id, leader_us, versions = 0, None, None, {}
+            has_waited = leader_us is None or us >= leader_us + wait_us
             if earlier_leaders or (
-                eligible
-                and us >= free_from
-                and (limit is None or state[0] < limit)
-                and (versions.get(origin) is None or version > versions[origin])
+                eligible and has_waited and n_leaders < limit and version > versions.get(origin, -inf)
             ):
-                state = (earlier_leaders or state[0] + 1, row_id, us)
-                free_from, versions[origin] = us + wait_us, version
-            states.append(state)
+                n_leaders, leader_id, leader_us, versions[
+                    origin
+                ] = earlier_leaders or n_leaders + 1, row_id, us, version
+            states.append((n_leaders, leader_id, leader_us))
         result = batch.select(keep)
         for position, name in enumerate(_OUTPUTS):
-            result = result.append_column(name, pa.array([each[position] for each in states], pa.int64()))
-        yield result.filter(batch.column("_earlier_leaders").is_null())
+            result = result.append_column(name, pa.array([state[position] for state in states], pa.int64()))
+        yield result.filter(batch.column("_earlier_leaders").to_numpy() == 0)

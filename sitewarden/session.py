@@ -81,7 +81,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint that a plan uses twice keeps constraints on the other copy's columns, which breaks
+    # the optimiser on a union. Renaming the columns on the way leaves those constraints behind.
+    return rows.toDF(*[f"saved_{name}" for name in rows.columns]).checkpoint().toDF(*rows.columns)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
