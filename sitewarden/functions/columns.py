@@ -23,6 +23,11 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def record(**fields: Column | str | float) -> Column:
+    """A struct with these fields. A value that is not a column is a constant."""
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+
+
 def is_finite(value: Column | str) -> Column:
     """Whether a number is neither null, NaN nor infinite. Spark sorts NaN above infinity."""
     return holds(F.abs(value) < float("inf"))

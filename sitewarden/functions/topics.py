@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sitewarden.functions.columns import record
+
 PEERS_TOPIC = "system/peers"
 CONTROL_TOPIC = "system/control"
 
@@ -47,5 +49,4 @@ def filter_matches(filter_levels: Column, topic_levels: Column) -> Column:
 
 def envelope(sender: Column, sent_ts: Column, **body: Column) -> Column:
     """A JSON payload: the sender's ``id``, its clock ``ts`` in epoch seconds, and the body."""
-    fields = {"id": sender, "ts": sent_ts, **body}
-    return F.to_json(F.struct(*[value.alias(name) for name, value in fields.items()]))
+    return F.to_json(record(id=sender, ts=sent_ts, **body))

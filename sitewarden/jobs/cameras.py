@@ -47,7 +47,7 @@ def run_inference(
 ) -> Store:
     """Run a detector over every region of every frame, and store its results as ``pose_results``."""
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-    store.append_all(inference_writes(inputs.read(FRAMES), inputs, load_predictor))
+    store.append_all(inference_writes(inputs.spread(FRAMES), inputs, load_predictor))
     return store
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from sitewarden.functions.columns import NODE
 from sitewarden.operators import annotations, gating, messages, params, peers, rounds, scoring, weights
 from sitewarden.operators.arrivals import Period
-from sitewarden.session import materialize
+from sitewarden.session import materialize, run_together
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import (
     LABEL_FILES,
@@ -31,12 +32,17 @@ def average_weights(
     output_dir: str,
     round_length: timedelta = rounds.ROUND_LENGTH,
     aggregator: str = "fedavg",
+    drop_replays: bool = False,
 ) -> Store:
-    """Gather model updates into rounds, combine their weights, and save and then publish each result."""
+    """Gather model updates into rounds, combine their weights, and save and then publish each result.
+
+    A replayed update can be averaged in a second round, unless ``drop_replays`` removes it beforehand.
+    """
     combine = weights.weight_aggregator(aggregator)
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
     updates, nodes = inputs.read(MODEL_UPDATES).where(F.col("kind") == "agg"), inputs.read(NODES)
-    received = rounds.weight_updates(updates, peers.logged_rosters(inputs.read(MESSAGES)), nodes)
+    offered = materialize(rounds.drop_stale(updates)) if drop_replays else updates
+    received = rounds.weight_updates(offered, peers.logged_rosters(inputs.read(MESSAGES)), nodes)
     assigned = rounds.assign_rounds(received, round_length)
     models, announcements = weight_round_writes(assigned, inputs.read(TENSORS), nodes, combine)
     store.append_all({**models, outputs.quarantine_of(MODEL_UPDATES): rounds.invalid_updates(updates)})
@@ -68,9 +74,9 @@ def aggregate_params(
     """Gather the nodes' winning hyperparameters into rounds, combine them and publish each result."""
     combine = params.param_aggregator(aggregator)
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-    log, nodes = inputs.read(MESSAGES), inputs.read(NODES)
-    decoded = params.decode_updates(log)
-    updates = rounds.at_aggregators(params.as_updates(decoded), peers.logged_rosters(log), nodes)
+    log, nodes = inputs.spread(MESSAGES), inputs.read(NODES)
+    decoded, rosters = run_together(spark, partial(params.decode_updates, log), partial(peers.logged_rosters, log))
+    updates = rounds.at_aggregators(params.as_updates(decoded), rosters, nodes)
     writes = param_round_writes(rounds.assign_rounds(updates, round_length), nodes, combine)
     store.append_all({**writes, outputs.REJECTED_MESSAGES: messages.rejected(decoded)})
     return store

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitewarden.functions.columns import NODE
 from sitewarden.functions.predictors import PredictorFactory
 from sitewarden.jobs.cameras import inference_writes
 from sitewarden.operators import alarms, fusion, labels, poses, recordings
@@ -162,9 +163,9 @@ def video_to_status(
     """
     rules = load_site_rules(local_rules_file, global_rules_file, anchor, tolerance)
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-    frames = inputs.read(FRAMES)
-    saved = materialize(recordings.saved_frames(frames, recordings.commands(inputs.read(MESSAGES))))
-    store.append_all(inference_writes(frames.join(saved, "frame_id", "left_semi"), inputs, load_predictor))
+    saved = materialize(recordings.saved_frames(inputs.read(FRAMES), recordings.commands(inputs.read(MESSAGES))))
+    recorded = inputs.spread(FRAMES).join(saved, "frame_id", "left_semi")
+    store.append_all(inference_writes(recorded, inputs, load_predictor))
     results = store.read(POSE_RESULTS)
     _store_recordings(store, poses.frame_detections(saved.join(results, "frame_id", "left_semi"), results), rules)
     return store
@@ -173,7 +174,7 @@ def video_to_status(
 def alarm_telemetry(spark: SparkSession, input_dir: str, output_dir: str, hold: int = alarms.DEFAULT_HOLD) -> Store:
     """Store an ON record for every person, and an OFF once a camera has been clear for more than ``hold`` ticks."""
     detections, store = Inputs(spark, input_dir).read(DETECTIONS), Store(spark, output_dir)
-    releases = alarms.alarm_releases(alarms.ticks(detections), hold)
+    releases = alarms.alarm_releases(alarms.camera_ticks(detections), hold)
     store.append(outputs.TELEMETRY, alarms.telemetry_records(detections, releases))
     return store
 
@@ -181,9 +182,7 @@ def alarm_telemetry(spark: SparkSession, input_dir: str, output_dir: str, hold:
 def _store_recordings(store: Store, raw: DataFrame, rules: SiteRules) -> None:
     source = outputs.RAW_RECORDINGS
     raw = materialize(raw)
-    labelled = materialize(
-        labels.apply_rules(raw, rules.local_rules, [*source.key, "site_id", "device_id", "run_seq", "ts"])
-    )
+    labelled = materialize(labels.apply_rules(raw, rules.local_rules, [*source.key, *NODE, "run_seq", "ts"]))
     store.append_all(
         {
             source: raw,

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.functions.clock import epoch_seconds
-from sitewarden.functions.columns import NODE
+from sitewarden.functions.columns import NODE, record
 from sitewarden.functions.conditions import PERSON, has_type
 from sitewarden.operators.ordered import Ordering, by_time, first_rows, numbered, preceding
 from sitewarden.rules import SAFE
@@ -20,7 +20,7 @@ DEFAULT_HOLD = 10
 TICK = (*NODE, "ts")
 
 
-def ticks(detections: DataFrame) -> DataFrame:
+def camera_ticks(detections: DataFrame) -> DataFrame:
     """One row per tick, with the number of distinct people in it."""
     person = F.when(has_type(PERSON), F.col("seq"))
     return detections.groupBy(*TICK).agg(F.count_distinct(person).cast("int").alias("n_people"))
@@ -56,7 +56,8 @@ def recent_ticks(ticks: DataFrame, hold: int = DEFAULT_HOLD) -> DataFrame:
 
 def telemetry_records(detections: DataFrame, releases: DataFrame) -> DataFrame:
     """An ON record for each distinct person and an OFF record for each release, with its JSON ``payload``."""
-    people = detections.where(has_type(PERSON)).dropDuplicates(["seq", *TICK])
+    people = detections.where(has_type(PERSON))
+    positions = numbered(people.select("seq", *TICK).distinct(), Ordering(TICK, ["seq"], block=F.lit(0)), "polygon_id")
     details = (
         F.col("polygon_id").alias("polygonID"),
         epoch_seconds("ts").alias("ts"),
@@ -67,7 +68,8 @@ def telemetry_records(detections: DataFrame, releases: DataFrame) -> DataFrame:
         "keypoints",
     )
     raised = (
-        numbered(people, Ordering(TICK, ["seq"], block=F.lit(0)), "polygon_id")
+        people.dropDuplicates(["seq"])
+        .join(positions.drop(*TICK), "seq")
         .withColumns({"kind": F.lit("on"), "status": F.lit(True)})
         .withColumn("payload", _payload(*details))
     )
@@ -104,10 +106,7 @@ def with_confirmations(episodes: DataFrame, statuses: DataFrame) -> DataFrame:
     """
     episodes, statuses = materialize_all(episodes, statuses.select("site_id", "ts", "global_status"))
     episode = F.struct(*episodes.columns).alias("episode")
-    ends = F.array(
-        F.struct(F.col("on_ts").alias("ts"), F.lit(-1).alias("side")),
-        F.struct(F.col("last_hit_ts").alias("ts"), F.lit(1).alias("side")),
-    )
+    ends = F.array(record(ts=F.col("on_ts"), side=-1), record(ts=F.col("last_hit_ts"), side=1))
     hazards = statuses.where(F.col("global_status") != SAFE).select("site_id", "ts", F.lit(0).alias("side"))
     timeline = episodes.select("site_id", episode, F.inline(ends)).unionByName(hazards, allowMissingColumns=True)
     counted = preceding(timeline, by_time(["site_id"], "ts", "side"), so_far=(F.sum, (F.col("side") == 0).cast("int")))
@@ -120,5 +119,4 @@ def with_confirmations(episodes: DataFrame, statuses: DataFrame) -> DataFrame:
 
 
 def _payload(*values: Column | str) -> Column:
-    record = F.struct(F.unix_millis("ts").alias("ts"), F.struct("status", *values).alias("values"))
-    return F.to_json(record, {"ignoreNullFields": "false"})
+    return F.to_json(record(ts=F.unix_millis("ts"), values=F.struct("status", *values)), {"ignoreNullFields": "false"})

@@ -37,10 +37,7 @@ def is_late(max_delay: timedelta = MAX_DELAY) -> Column:
 
 def successive_periods(log: DataFrame, n: int, clock: str = "arrival_ts") -> list[Period]:
     """Up to ``n`` periods that cover all time and hold about equally many rows of ``log``."""
-    cuts = (
-        log.agg(F.percentile_approx(F.unix_micros(clock), [i / n for i in range(1, n)], 100)).first()[0]
-        if n > 1
-        else []
-    )
-    times = [_EPOCH + timedelta(microseconds=cut) for cut in sorted(set(cuts or []))]
+    shares = [i / n for i in range(n)]
+    starts = log.agg(F.percentile_approx(F.unix_micros(clock), shares, accuracy=10 * n)).first()[0] or []
+    times = [_EPOCH + timedelta(microseconds=start) for start in sorted(set(starts[1:]))]
     return [Period(*ends) for ends in pairwise([None, *times, None])]

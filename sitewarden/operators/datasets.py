@@ -12,7 +12,7 @@ from sitewarden.functions.clock import DATASET_FORMAT, epoch_seconds, from_epoch
 from sitewarden.functions.columns import NODE, named, or_empty
 from sitewarden.functions.topics import envelope, topic_for
 from sitewarden.operators.fusion import MIN_DEVICES, with_node_status
-from sitewarden.operators.messages import LOG_IDS, dataset_elements, decode, read_kind
+from sitewarden.operators.messages import LOG_IDS, dataset_elements, decode, outline, read_kind
 from sitewarden.operators.nearest import Alignment, nearest_of_all
 from sitewarden.operators.ordered import by_time, first_rows, in_force, numbered
 from sitewarden.operators.recordings import START, within_runs
@@ -64,16 +64,7 @@ def dataset_headers(messages: DataFrame) -> DataFrame:
 
     Choices between datasets are made on these, so that only the chosen ones are ever unpacked.
     """
-    return decode(messages, "dataset").select(
-        *LOG_IDS,
-        "topic",
-        "kind",
-        "sender",
-        "sent_ts",
-        F.size(dataset_elements()).alias("n_rows"),
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
-    )
+    return outline(decode(messages, "dataset"), n_rows=F.size(dataset_elements()))
 
 
 def dataset_rows(messages: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def fit_forests(
 
     ``forests`` gives FOREST_PARAMS and ``n_train``, an upper bound on the number of those samples.
     """
-    forests = materialize(forests.select(*keys, *FOREST_PARAMS, "n_train"))
+    forests = materialize(forests.select(*dict.fromkeys([*keys, *FOREST_PARAMS, "n_train"])))
     samples = samples.select(*keys, "row_id", "features", "target_class")
     schema = StructType([*forests.select(*keys).schema, *StructType.fromDDL(_GROVE_COLUMNS)])
     is_large = F.col("n_train") > task_rows

@@ -1,7 +1,6 @@
 """Work on pixels: checking frames, cutting out regions and running a detector over them.
 
-Which regions apply is settled on the frames' ids alone. Pixels then move at most once, by frame id,
-which spreads even a single busy camera evenly. Crops go straight into the detector unshuffled.
+Resizing, cropping and detecting are one pass in one task, so crops are never stored or shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from sitewarden.functions.pixels import resized_crop
 from sitewarden.functions.predictors import PredictorFactory
 from sitewarden.operators.recordings import FRAME_IDS
 from sitewarden.operators.regions import PICTURE_SIZE, with_regions
-from sitewarden.session import shuffle_partitions
 from sitewarden.sources.inputs import POSE_RESULTS
 
 FRAME_SIZE = ("height", "width", "channels")
@@ -99,11 +97,7 @@ def _map_crops(
     schema: str,
 ) -> DataFrame:
     """One row per crop: its frame and region ids, then whatever the task's function makes of it."""
-    sound = frames.where(F.col("pixels").isNotNull() & (frame_state() == "ok"))
-    regions = with_regions(frames, uploads, nodes).select("frame_id", *PICTURE_SIZE, "regions")
-    pictures = sound.select("frame_id", *FRAME_SIZE, "pixels").repartition(
-        shuffle_partitions(frames.sparkSession), "frame_id"
-    )
+    pictures = with_regions(frames, uploads, nodes).where(F.col("pixels").isNotNull() & (frame_state() == "ok"))
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,14 +112,14 @@ def _map_crops(
         if rows:
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    return pictures.join(regions, "frame_id", "left").mapInArrow(run, schema)
+    return pictures.select("frame_id", *FRAME_SIZE, "pixels", *PICTURE_SIZE, "regions").mapInArrow(run, schema)
 
 
 def _crops(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
     for batch in batches:
         for frame in batch.to_pylist():
             picture = np.frombuffer(frame["pixels"], np.uint8).reshape([frame[size] for size in FRAME_SIZE])
-            for region in frame["regions"] or ():
+            for region in frame["regions"]:
                 columns, rows = range(region["x1"], region["x2"]), range(region["y1"], region["y2"])
                 crop = resized_crop(picture, frame["frame_width"], frame["frame_height"], columns, rows)
                 yield frame["frame_id"], region["roi_id"], crop

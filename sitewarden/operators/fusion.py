@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitewarden.functions.columns import NODE, all_of, holds, named
+from sitewarden.functions.columns import NODE, all_of, holds, named, record
 from sitewarden.operators.nearest import Alignment, gap_us, nearest_of_all, nearest_of_peers
 from sitewarden.operators.skew import join_summary
 from sitewarden.rules import NEVER_WINS, SAFE, GlobalRule, SiteRules
@@ -62,14 +62,13 @@ def fuse_around(labelled: DataFrame, changed: DataFrame, rules: SiteRules) -> Da
     return fuse_cameras(materialize(nearby), rules).join(affected, block, "left_semi").drop("block")
 
 
-def fuse_all_devices(rows: DataFrame, carry: Sequence[str] = (), identity: Sequence[str] = ("seq",),
-                     min_devices: int = MIN_DEVICES) -> DataFrame:
+def fuse_all_devices(rows: DataFrame, carry: Sequence[str] = (), min_devices: int = MIN_DEVICES) -> DataFrame:
     """Take every row as an anchor, and keep those that all the other devices of its site match.
 
     ``matches`` maps each device of the site to its partner row.
     """
     sites = rows.groupBy("site_id").agg(F.count_distinct("device_id").alias("n_devices"))
-    matched = nearest_of_all(rows, Alignment(identity=identity), carry).withColumn("n_devices", F.size("matches"))
+    matched = nearest_of_all(rows, Alignment(), carry).withColumn("n_devices", F.size("matches"))
     return join_summary(matched.where(F.col("n_devices") >= min_devices), sites, ["site_id", "n_devices"], "left_semi")
 
 
@@ -101,7 +100,7 @@ def with_node_status(fused: DataFrame, nodes: DataFrame) -> DataFrame:
         needs_met = rule["needs"].isNull() | F.forall(rule["needs"], lambda need: is_met(need, rule["label"]))
         return F.when(
             (rule["priority"] < NEVER_WINS) & rule["rule_name"].isNotNull() & needs_met,
-            F.struct(rule["priority"].alias("priority"), position.alias("position"), rule["rule_name"].alias("name")),
+            record(priority=rule["priority"], position=position, name=rule["rule_name"]),
         )
 
     return (
@@ -137,10 +136,8 @@ def pair_coverage(rows: DataFrame) -> DataFrame:
         .where(~is_self)
         .join(matches, pair, "left")
         .fillna(0, ["n_matched"])
-        .select(
-            *pair, "n_rows", "n_matched", (F.col("n_matched") / F.col("n_rows")).alias("match_rate"),
-            "mean_gap_us", "max_abs_gap_us",
-        )
+        .withColumn("match_rate", F.col("n_matched") / F.col("n_rows"))
+        .select(*pair, "n_rows", "n_matched", "match_rate", "mean_gap_us", "max_abs_gap_us")
     )
 
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitewarden.functions.columns import NODE, all_of, last_of_each, length_of, or_empty
+from sitewarden.functions.columns import NODE, all_of, last_of_each, length_of, or_empty, record
 from sitewarden.operators.ordered import first_rows, latest_arrivals
 
 # Parameters travel under the name of the pipeline stage that they belong to.
@@ -26,18 +24,13 @@ DEFAULT_SPREAD = 0.2
 _ABSURD = 1e15
 
 
-def candidates(grids: DataFrame, keys: Sequence[str] = NODE) -> DataFrame:
+def candidates(grids: DataFrame) -> DataFrame:
     """Every combination of each ``param_grid``, as a ``candidate_no`` and a map of ``settings``.
 
     Names go in alphabetical order and the last varies fastest, so a candidate's number, read with
     one digit per name, gives its choices.
     """
-    shipped = F.array(
-        *[
-            F.struct(F.lit(name).alias("param"), F.lit(choices).alias("choices"))
-            for name, choices in SHIPPED_GRID.items()
-        ]
-    )
+    shipped = F.array(*[record(param=name, choices=F.lit(choices)) for name, choices in SHIPPED_GRID.items()])
 
     def n_combinations(entries: Column) -> Column:
         return F.aggregate(entries, F.lit(1), lambda n, entry: n * length_of(entry["choices"]))
@@ -49,11 +42,10 @@ def candidates(grids: DataFrame, keys: Sequence[str] = NODE) -> DataFrame:
     n_candidates = n_combinations(F.col("entries"))
     numbers = F.when((F.size("entries") > 0) & (n_candidates > 0), F.sequence(F.lit(0), n_candidates - 1))
     return (
-        grids.select(*keys, F.sort_array(last_of_each(F.coalesce("param_grid", shipped), "param")).alias("entries"))
+        grids.select(*NODE, F.sort_array(last_of_each(F.coalesce("param_grid", shipped), "param")).alias("entries"))
         .withColumn("candidate_no", F.explode(numbers))
-        .select(
-            *keys, "candidate_no", F.map_from_arrays("entries.param", F.transform("entries", choice)).alias("settings")
-        )
+        .withColumn("settings", F.map_from_arrays("entries.param", F.transform("entries", choice)))
+        .drop("entries")
     )
 
 
@@ -106,7 +98,7 @@ def latest_grids(train_messages: DataFrame, spread: float = DEFAULT_SPREAD) -> D
     """Each node's ``param_grid`` around the last fresh train message (``seq``) that describes a forest."""
     # Beyond this, a larger depth or leaf size no longer changes a forest.
     choices = F.transform(F.array_distinct("candidates"), lambda choice: F.least(choice, F.lit(2**31 - 1)).cast("int"))
-    entry = F.struct(F.replace("param", F.lit(PARAM_PREFIX)).alias("param"), choices.alias("choices"))
+    entry = record(param=F.replace("param", F.lit(PARAM_PREFIX)), choices=choices)
     grids = (
         adaptive_choices(train_messages, spread)
         .where(F.col("param").isin([PARAM_PREFIX + name for name in FOREST_PARAMS]) & (F.array_min("candidates") >= 1))

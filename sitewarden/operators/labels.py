@@ -67,9 +67,10 @@ def node_rule_flags(raw: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def node_labels_on(raw: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each distinct flat detection with ``labels_on``, the labels that its node's rules give it."""
-    fired = F.when(_outcome(F.col("rule")) == _FIRED, F.col("label"))
-    tried = raw.join(node_rules(nodes), list(NODE), "left").select(*DETECTION_IDS, fired.alias("label"))
-    return tried.groupBy(*DETECTION_IDS).agg(F.collect_set("label").alias("labels_on"))
+    rules = node_rules(nodes).withColumnsRenamed({name: f"rule_{name}" for name in NODE})
+    is_own = [F.col(name) == F.col(f"rule_{name}") for name in NODE]
+    fired = raw.join(rules, [*is_own, _outcome(F.col("rule")) == _FIRED], "left")
+    return fired.groupBy(*DETECTION_IDS).agg(F.collect_set("label").alias("labels_on"))
 
 
 def audit_conditions(raw: DataFrame, nodes: DataFrame) -> DataFrame:

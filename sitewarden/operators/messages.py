@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.functions import json_values as json
 from sitewarden.functions.clock import parse_dataset_time
-from sitewarden.functions.columns import NODE, or_empty
+from sitewarden.functions.columns import NODE, or_empty, record
 from sitewarden.functions.topics import BODY_FIELDS, message_kind
 
 LOG_IDS = ("seq", *NODE, "arrival_ts")
@@ -18,7 +20,8 @@ DEFAULT_SAVE_INTERVAL = 5.0
 DEFAULT_MAX_SAVES = 10
 
 # How Spark writes the JSON numbers 1 and 0, however the sender wrote them.
-_FLAG_SPELLINGS = {"labels_on": ("1", "1.0"), "labels_off": ("0", "0.0", "-0.0")}
+_ONE = ("1", "1.0")
+_ZERO = ("0", "0.0", "-0.0")
 
 
 def decode(messages: DataFrame, *kinds: str) -> DataFrame:
@@ -27,12 +30,13 @@ def decode(messages: DataFrame, *kinds: str) -> DataFrame:
     Adds ``kind``, the parsed payload, and the ``reason`` why a message is unusable, if it is. Valid
     agg, train and dataset messages also get their ``sender`` and ``sent_ts``.
     """
-    kind = F.col("kind")
+    kind, document = F.col("kind"), F.col("json_object")
     classified = messages.withColumn("kind", message_kind(F.col("topic")))
     parsed = json.with_parsed_json(classified.where(kind.isin(*kinds)) if kinds else classified, "payload")
-    document = F.col("json_object")
-    has_body = F.when(kind == "dataset", json.has_elements(_body("dataset"))).otherwise(
-        json.as_object(F.when(kind == "agg", _body("agg")).otherwise(_body("train"))).isNotNull()
+    has_body = (
+        F.when(kind == "dataset", json.has_elements(_raw_body("dataset")))
+        .when(kind == "agg", json.as_object(_raw_body("agg")).isNotNull())
+        .otherwise(json.as_object(_raw_body("train")).isNotNull())
     )
     reason = (
         F.when(kind == "other", "unknown_topic")
@@ -51,60 +55,51 @@ def decode(messages: DataFrame, *kinds: str) -> DataFrame:
     )
 
 
-def rejected(decoded: DataFrame) -> DataFrame:
-    """The unusable messages, with their reason and original payload."""
-    return decoded.where(F.col("reason").isNotNull()).select(*LOG_IDS, "topic", "kind", "reason", "payload")
-
-
-def typed(decoded: DataFrame, kind: str) -> DataFrame:
-    """The valid messages of one kind, with the payload turned into that kind's columns."""
+def read_kind(messages: DataFrame, kind: str) -> DataFrame:
+    """The valid messages of one kind, with the payload as that kind's columns. Other payloads are not parsed."""
     signature = ("sender", "sent_ts") if kind in BODY_FIELDS else ()
-    valid = decoded.where((F.col("kind") == kind) & F.isnull("reason"))
-    return valid.select(*LOG_IDS, *signature, *[value.alias(name) for name, value in body_columns(kind).items()])
-
+    valid = decode(messages, kind).where(F.isnull("reason"))
+    return valid.select(*LOG_IDS, *signature, *[value.alias(name) for name, value in _body(kind).items()])
 
-def with_bodies(decoded: DataFrame) -> DataFrame:
-    """Decoded messages with a struct ``<kind>_body`` per kind, which only valid ones of that kind fill.
 
-    Only unusable messages keep their payload.
-    """
-    is_valid = F.isnull("reason")
-    bodies = [
-        F.when(
-            is_valid & (F.col("kind") == kind),
-            F.struct(*[value.alias(name) for name, value in body_columns(kind).items()]),
-        ).alias(f"{kind}_body")
-        for kind in KINDS
-    ]
-    payload = F.when(~is_valid, F.col("payload")).alias("payload")
-    return decoded.select(*LOG_IDS, "topic", "kind", "reason", "sender", "sent_ts", payload, *bodies)
+def with_bodies(decoded: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+    """The ``outline`` of decoded messages with a struct ``<kind>_body`` per kind, filled for its valid ones."""
+    bodies = {
+        f"{kind}_body": F.when((F.col("kind") == kind) & F.isnull("reason"), record(**_body(kind))) for kind in kinds
+    }
+    return outline(decoded, **bodies)
 
 
-def read_kind(messages: DataFrame, kind: str) -> DataFrame:
-    """The valid messages of one kind out of the raw log. Other kinds' payloads are not parsed."""
-    return typed(decode(messages, kind), kind)
+def outline(decoded: DataFrame, **extracted: Column) -> DataFrame:
+    """Decoded messages without their bulk, fit for materialising: only unusable ones keep their payload."""
+    kept = {**extracted, "payload": F.when(F.col("reason").isNotNull(), F.col("payload"))}
+    return decoded.withColumns(kept).drop("json_object", "json_array")
 
 
-def body_columns(kind: str) -> dict[str, Column]:
-    """The typed body of a decoded message of ``kind``."""
-    if kind == "control":
-        return _command()
-    if kind == "peers":
-        return {"n_peers": F.size("json_array"), "peers": F.array_compact(F.transform("json_array", _peer))}
-    if kind == "dataset":
-        return {"rows": _dataset_rows()}
-    return {"params": F.transform(F.map_entries(json.as_object(_body(kind))), _parameter)}
+def rejected(decoded: DataFrame) -> DataFrame:
+    """The unusable messages, with their reason and original payload."""
+    return decoded.where(F.col("reason").isNotNull()).select(*LOG_IDS, "topic", "kind", "reason", "payload")
 
 
 def dataset_elements() -> Column:
     """The untyped rows of a decoded dataset message."""
-    return json.as_array(_body("dataset"))
+    return json.as_array(_raw_body("dataset"))
 
 
-def _body(kind: str) -> Column:
+def _raw_body(kind: str) -> Column:
     return F.col("json_object")[BODY_FIELDS[kind]]
 
 
+def _body(kind: str) -> dict[str, Column]:
+    if kind == "control":
+        return _command()
+    if kind == "peers":
+        return {"n_peers": F.size("json_array"), "peers": F.array_compact(F.transform("json_array", _peer))}
+    if kind == "dataset":
+        return {"rows": F.transform(F.transform(dataset_elements(), _spelled_out), _dataset_row)}
+    return {"params": F.transform(F.map_entries(json.as_object(_raw_body(kind))), _parameter)}
+
+
 def _command() -> dict[str, Column]:
     config = json.as_object(F.col("json_object")["config"])
     interval, saves = json.as_number(config["save_interval"]), json.as_count(config["max_saves"])
@@ -118,48 +113,37 @@ def _command() -> dict[str, Column]:
 def _peer(entry: Column, position: Column) -> Column:
     """A roster entry ``[ip, node id, device id]``; null if it is anything else."""
     parts = json.as_array(entry)
-    ip, node_id, device_id = json.as_text(
-        F.get(parts, 0)
-    ), json.as_count(F.get(parts, 1)), json.as_text(F.get(parts, 2))
+    ip = json.as_text(F.get(parts, 0))
+    node_id = json.as_count(F.get(parts, 1))
+    device_id = json.as_text(F.get(parts, 2))
     return F.when(
         (F.size(parts) == 3) & ip.isNotNull() & node_id.isNotNull() & device_id.isNotNull(),
-        F.struct(
-            position.alias("entry_no"),
-            ip.alias("peer_ip"),
-            node_id.alias("peer_node_id"),
-            device_id.alias("peer_device_id"),
-        ),
+        record(entry_no=position, peer_ip=ip, peer_node_id=node_id, peer_device_id=device_id),
     )
 
 
 def _parameter(entry: Column) -> Column:
     value = entry["value"]
     kind = json.kind_of(value)
-    return F.struct(
-        entry["key"].alias("param"),
-        kind.alias("value_kind"),
-        json.as_number(value).alias("number_value"),
-        F.when(kind.isin("string", "boolean"), value.cast("string")).alias("text_value"),
-    )
+    text = F.when(kind.isin("string", "boolean"), value.cast("string"))
+    return record(param=entry["key"], value_kind=kind, number_value=json.as_number(value), text_value=text)
 
 
-def _dataset_rows() -> Column:
-    """The typed rows of a dataset, whose fields are ``ts`` and one ``<label>_<sender>`` per label."""
+def _spelled_out(element: Column) -> Column:
+    """A dataset row's time, and each of its fields as JSON text, which is cheaper to test than a variant."""
+    fields = F.transform_values(json.as_object(element), lambda _, value: F.to_json(value))
+    return record(ts=F.try_variant_get(element, "$.ts", "string"), fields=fields)
 
-    def spelled_out(element: Column) -> Column:
-        fields = F.transform_values(json.as_object(element), lambda _, value: F.to_json(value))
-        return F.struct(F.try_variant_get(element, "$.ts", "string").alias("ts"), fields.alias("fields"))
 
-    def labels_with(fields: Column, spellings: tuple[str, ...]) -> Column:
-        suffix = F.concat(F.lit("_"), "sender")
-        chosen = F.map_filter(
-            fields, lambda name, text: text.isin(*spellings) & name.endswith(suffix) & (name != suffix)
-        )
-        labels = F.transform(F.map_keys(chosen), lambda name: F.left(name, F.length(name) - F.length("sender") - 1))
-        return F.sort_array(or_empty(labels))
+def _dataset_row(row: Column) -> Column:
+    """A dataset row has one field ``<label>_<sender>`` per label."""
+    suffix = F.concat(F.lit("_"), "sender")
 
-    def row(element: Column) -> Column:
-        labels = [labels_with(element["fields"], spellings).alias(name) for name, spellings in _FLAG_SPELLINGS.items()]
-        return F.struct(parse_dataset_time(element["ts"]).alias("ts"), *labels)
+    def labels_with(spellings: tuple[str, ...]) -> Column:
+        names = F.map_keys(
+            F.map_filter(row["fields"], lambda name, text: text.isin(*spellings) & name.endswith(suffix))
+        )
+        labels = F.transform(names, lambda name: F.left(name, F.length(name) - F.length("sender") - 1))
+        return F.sort_array(F.array_remove(or_empty(labels), ""))
 
-    return F.transform(F.transform(dataset_elements(), spelled_out), row)
+    return record(ts=parse_dataset_time(row["ts"]), labels_on=labels_with(_ONE), labels_off=labels_with(_ZERO))

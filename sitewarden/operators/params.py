@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import is_finite, or_empty
-from sitewarden.operators.messages import decode, typed
+from sitewarden.operators.messages import LOG_IDS, decode, with_bodies
 from sitewarden.operators.ordered import first_rows
 from sitewarden.operators.rounds import ROUND, result_messages
 from sitewarden.session import materialize
@@ -54,14 +54,14 @@ def param_aggregator(name: str) -> Aggregator:
 
 
 def decode_updates(messages: DataFrame) -> DataFrame:
-    """The decoded agg messages of a log. A clock that overflows to infinity counts as none."""
+    """The agg messages of a log, parsed once. A clock that overflows to infinity counts as none."""
     reason = F.coalesce("reason", F.when(~is_finite("sent_ts"), "no_ts"))
-    return decode(messages, "agg").withColumn("reason", reason)
+    return materialize(with_bodies(decode(messages, "agg").withColumn("reason", reason), ["agg"]))
 
 
 def as_updates(decoded: DataFrame) -> DataFrame:
-    """The valid ones of ``decode_updates``, parsed once, under the column names that rounds go by."""
-    return materialize(typed(decoded, "agg").withColumnRenamed("sent_ts", "ts"))
+    """The valid ones of ``decode_updates``, under the column names that rounds go by."""
+    return decoded.where(F.isnull("reason")).select(*LOG_IDS, "sender", F.col("sent_ts").alias("ts"), "agg_body.params")
 
 
 def combined_messages(members: DataFrame, combined: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitewarden.functions.columns import NODE, holds, length_of, or_empty
+from sitewarden.functions.columns import NODE, holds, length_of, or_empty, record
 from sitewarden.functions.topics import PEERS_TOPIC, address_id, filter_matches, topic_for
 from sitewarden.operators.messages import LOG_IDS, read_kind
 from sitewarden.operators.ordered import by_arrival, first_rows, following, in_force
@@ -48,9 +48,7 @@ def sightings(announcements: DataFrame, nodes: DataFrame) -> DataFrame:
 def growing_rosters(sightings: DataFrame) -> DataFrame:
     """Each peer's first sighting by a node, with the node's sorted ``roster`` from then on."""
     first_sightings = first_rows(sightings, [*NODE, *PEER], "arrival_ts", "seq")
-    entry = F.struct(
-        F.col("peer_ip").alias("ip"), F.col("peer_node_id").alias("node_id"), F.col("peer_device_id").alias("device_id")
-    )
+    entry = record(ip=F.col("peer_ip"), node_id=F.col("peer_node_id"), device_id=F.col("peer_device_id"))
     so_far = Window.partitionBy(*NODE).orderBy("arrival_ts", "seq")
     return first_sightings.withColumns(
         {"n_peers": F.row_number().over(so_far), "roster": F.sort_array(F.collect_list(entry).over(so_far))}
@@ -73,9 +71,8 @@ def logged_rosters(messages: DataFrame) -> DataFrame:
 def roster_history(rosters: DataFrame) -> DataFrame:
     """One row per entry of each typed roster message, valid until the node's next roster."""
     spans = following(rosters, by_arrival(), valid_to=(F.min, F.col("arrival_ts")))
-    return spans.select("*", F.inline(or_empty("peers"))).select(
-        "seq", "entry_no", *NODE, "peer_ip", "peer_node_id", "peer_device_id",
-        F.col("arrival_ts").alias("valid_from"), "valid_to",
+    return spans.select("*", F.col("arrival_ts").alias("valid_from"), F.inline("peers")).select(
+        "seq", "entry_no", *NODE, "peer_ip", "peer_node_id", "peer_device_id", "valid_from", "valid_to"
     )
 
 
@@ -99,6 +96,7 @@ def node_roles(nodes: DataFrame, rosters: DataFrame, model_updates: DataFrame) -
     addresses = rosters.select(*NODE, "arrival_ts", "seq", F.inline(or_empty("peers")))
     last_known = first_rows(addresses, [*NODE, "peer_node_id"], F.desc("arrival_ts"), F.desc("seq"), F.desc("entry_no"))
     received = model_updates.where(F.col("kind") == "agg").groupBy(*NODE).count()
+    coordinator_ip = F.when(is_central(), F.col("ip")).otherwise(F.col("peer_ip"))
     return (
         nodes.join(last_known.withColumnRenamed("peer_node_id", "central_id"), [*NODE, "central_id"], "left")
         .join(received, list(NODE), "left")
@@ -106,9 +104,7 @@ def node_roles(nodes: DataFrame, rosters: DataFrame, model_updates: DataFrame) -
             *NODE,
             is_central().alias("is_central"),
             aggregates().alias("aggregates"),
-            F.when(
-                is_federated(), F.when(is_central(), F.col("ip")).otherwise(F.col("peer_ip"))
-            ).alias("coordinator_ip"),
+            F.when(is_federated(), coordinator_ip).alias("coordinator_ip"),
             F.coalesce(F.when(aggregates(), F.col("count")), F.lit(0)).alias("n_updates"),
         )
     )

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.functions.clock import ISO_FORMAT, epoch_seconds, utc_text
-from sitewarden.functions.columns import NODE, all_of, length_of, named, or_empty
+from sitewarden.functions.columns import NODE, all_of, length_of, named, or_empty, record
 from sitewarden.functions.conditions import BOX_COLUMNS, PERSON, POSE_POINTS, is_centred_in
 from sitewarden.operators.recordings import FRAME_IDS
 from sitewarden.rules import LocalRule
@@ -116,19 +116,13 @@ def frame_documents(frames: DataFrame, pose_results: DataFrame) -> DataFrame:
     """One JSON document per frame, listing its people under the device id and an ISO time."""
     person = F.struct("roi_id", "box_no", "confidence", F.array(*BOX_COLUMNS).alias("bbox_coords"), "keypoints")
     grouped = people(pose_results).groupBy("frame_id").agg(F.sort_array(F.collect_list(person)).alias("people"))
-    entries = F.transform(
-        or_empty("people"),
-        lambda one: F.struct(
-            epoch_seconds("ts").alias("ts"),
-            one["roi_id"].alias("roi_id"),
-            F.lit(PERSON).alias("label_type"),
-            *[one[field].alias(field) for field in ("confidence", "bbox_coords", "keypoints")],
-        ),
-    )
+
+    def entry(person: Column) -> Column:
+        return person.dropFields("box_no").withField("ts", epoch_seconds("ts")).withField("label_type", F.lit(PERSON))
+
+    entries = F.transform(or_empty("people"), entry)
     # The field names are those that the consumers of these documents expect.
-    document = F.struct(
-        F.col("device_id").alias("raspberry_id"), F.col("iso_time").alias("timestamp"), entries.alias("detections")
-    )
+    document = record(raspberry_id=F.col("device_id"), timestamp=F.col("iso_time"), detections=entries)
     return (
         frames.select(*FRAME_IDS, utc_text("ts", ISO_FORMAT).alias("iso_time"))
         .join(grouped, "frame_id", "left")

@@ -1,17 +1,26 @@
-"""Regions of interest. An upload replaces all of a camera's regions, which count from 1 in list order."""
+"""Regions of interest. An upload replaces all of a camera's regions, which count from 1 in list order.
+
+A frame gets the regions in force when it was taken, clamped to its camera's working picture and skipped
+if nothing is left. A camera without regions looks at the whole picture; one without a working size, at nothing.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitewarden.functions.columns import NODE, length_of, or_empty
+from sitewarden.functions.columns import NODE, length_of, record
 from sitewarden.operators.ordered import in_force, latest_arrivals
 from sitewarden.operators.recordings import FRAME_IDS
 
 PICTURE_SIZE = ("frame_width", "frame_height")
 _EDGE_LIMITS = {"x1": "frame_width", "x2": "frame_width", "y1": "frame_height", "y2": "frame_height"}
 
+# Upload histories are broadcast up to this many cameras, uploads and regions in all (some 50 MB), and
+# only if no camera has more of them than each of its frames can quickly look through.
+BROADCAST_ENTRIES = 500_000
+BROADCAST_ENTRIES_PER_CAMERA = 2_000
+
 
 def newer_uploads(uploads: DataFrame, current: DataFrame) -> DataFrame:
     """Each camera's latest of ``uploads``, if it is later than the camera's ``current`` one."""
@@ -28,42 +37,57 @@ def list_regions(uploads: DataFrame) -> DataFrame:
     )
 
 
+def frame_regions(frames: DataFrame, uploads: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One row per frame and usable region."""
+    located = _with_uploads(frames, uploads, nodes).select("*", F.inline(_usable_regions()))
+    return located.select("frame_id", "roi_id", *NODE, F.col("upload.seq").alias("upload_seq"), *_EDGE_LIMITS)
+
+
 def with_regions(frames: DataFrame, uploads: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each frame's ids, its camera's working size, and the usable ``regions`` in force when it was taken.
+    """Add the working size and the list of usable ``regions`` to frames that are costly to move.
 
-    Regions are clamped to the working picture and skipped if nothing is left. A camera without
-    regions looks at the whole picture; one without a working size is left out.
+    If the upload histories are small enough, they go to the frames and no pixel is shuffled. Otherwise
+    the regions are settled on the frames' ids alone, and the pixels move once, evenly by frame id.
     """
-    sizes = nodes.select(*NODE, *PICTURE_SIZE).where((F.col("frame_width") >= 1) & (F.col("frame_height") >= 1))
+    if _histories_are_small(uploads, nodes):
+        edges = F.transform("rois", lambda region: region.dropFields("roi_name")).alias("rois")
+        histories = uploads.groupBy(*NODE).agg(
+            F.sort_array(F.collect_list(F.struct("arrival_ts", "seq", edges)), asc=False).alias("history")
+        )
+        cameras = _working_sizes(nodes).join(histories, list(NODE), "left")
+        received = F.filter("history", lambda upload: upload["arrival_ts"] <= F.col("ts"))
+        located = frames.join(F.broadcast(cameras), list(NODE)).withColumn("upload", F.get(received, 0))
+    else:
+        located = frames.join(_with_uploads(frames, uploads, nodes).drop(*NODE, "ts"), "frame_id")
+    return located.select(*frames.columns, *PICTURE_SIZE, _usable_regions().alias("regions"))
+
+
+def _histories_are_small(uploads: DataFrame, nodes: DataFrame) -> bool:
+    entries = uploads.select(*NODE, (1 + length_of("rois")).alias("n")).union(nodes.select(*NODE, F.lit(1)))
+    total, longest = entries.groupBy(*NODE).agg(F.sum("n").alias("n")).agg(F.sum("n"), F.max("n")).first()
+    return total is None or (total <= BROADCAST_ENTRIES and longest <= BROADCAST_ENTRIES_PER_CAMERA)
+
+
+def _working_sizes(nodes: DataFrame) -> DataFrame:
+    return nodes.select(*NODE, *PICTURE_SIZE).where((F.col("frame_width") >= 1) & (F.col("frame_height") >= 1))
+
+
+def _with_uploads(frames: DataFrame, uploads: DataFrame, nodes: DataFrame) -> DataFrame:
+    located = in_force(frames.select(*FRAME_IDS), uploads, "ts", "frame_id", "upload")
+    return located.join(_working_sizes(nodes), list(NODE))
+
+
+def _usable_regions() -> Column:
+    def clamp(edge: Column, limit: Column) -> Column:
+        return F.when(edge < 0, 0).when(edge > limit, limit).otherwise(edge)
 
     def clamped(region: Column, position: Column) -> Column:
-        edges = [
-            F.when(region[edge] < 0, 0)
-            .when(region[edge] > F.col(limit), F.col(limit))
-            .otherwise(region[edge])
-            .alias(edge)
-            for edge, limit in _EDGE_LIMITS.items()
-        ]
-        return F.struct((position + 1).alias("roi_id"), *edges)
-
-    usable = F.filter(
-        F.transform("upload.rois", clamped),
-        lambda region: (region["x2"] > region["x1"]) & (region["y2"] > region["y1"]),
-    )
-    whole_picture = F.expr("array(struct(1 AS roi_id, 0 AS x1, frame_width AS x2, 0 AS y1, frame_height AS y2))")
-    return (
-        in_force(frames.select(*FRAME_IDS), uploads, "ts", "frame_id", "upload")
-        .join(sizes, list(NODE))
-        .select(
-            *FRAME_IDS,
-            *PICTURE_SIZE,
-            F.col("upload.seq").alias("upload_seq"),
-            F.when(length_of("upload.rois") > 0, usable).otherwise(whole_picture).alias("regions"),
-        )
-    )
+        edges = {edge: clamp(region[edge], F.col(limit)) for edge, limit in _EDGE_LIMITS.items()}
+        return record(roi_id=position + 1, **edges)
 
+    def has_area(region: Column) -> Column:
+        return (region["x2"] > region["x1"]) & (region["y2"] > region["y1"])
 
-def frame_regions(frames: DataFrame, uploads: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The result of ``with_regions`` as one row per frame and region."""
-    regions = with_regions(frames, uploads, nodes).select("*", F.inline(or_empty("regions")))
-    return regions.select("frame_id", "roi_id", *NODE, "upload_seq", *_EDGE_LIMITS)
+    uploaded = F.filter(F.transform("upload.rois", clamped), has_area)
+    whole_picture = record(roi_id=1, x1=0, x2=F.col("frame_width"), y1=0, y2=F.col("frame_height"))
+    return F.when(length_of("upload.rois") > 0, uploaded).otherwise(F.array(whole_picture))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import timedelta
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.functions.clock import MICROS_PER_SECOND, epoch_seconds, shifted, utc_day
-from sitewarden.functions.columns import NODE, all_of, holds, is_finite, named
+from sitewarden.functions.columns import NODE, all_of, holds, is_finite, named, record
 from sitewarden.functions.conditions import PERSON, has_type, keypoint_distance
 from sitewarden.functions.topics import message_kind
 from sitewarden.operators.fusion import fuse_cameras, winning_rule
@@ -33,9 +33,8 @@ def status_episodes(statuses: DataFrame, max_gap: timedelta = EPISODE_GAP) -> Da
     """Stretches of one status per site. A pause longer than ``max_gap`` also ends a stretch."""
     timeline = by_time(["site_id"], "ts", "seq")
     rows = materialize(statuses.select("site_id", "ts", "seq", "global_status"))
-    continues = (F.col("previous.global_status") == F.col("global_status")) & (
-        F.col("ts") <= shifted("previous.ts", max_gap)
-    )
+    is_unchanged = F.col("previous.global_status") == F.col("global_status")
+    continues = is_unchanged & (F.col("ts") <= shifted("previous.ts", max_gap))
     marked = preceding(rows, timeline, previous=(F.max, F.struct("ts", "seq", "global_status"))).select(
         *rows.columns, (~holds(continues)).cast("int").alias("starts")
     )
@@ -110,21 +109,15 @@ def sweep_pose_limits(detections: DataFrame, rules: SiteRules, percents: Sequenc
 
     def counts(rule: LocalRule, percent: int) -> Column:
         limit = rule.pose.max_dist * percent / 100
-        return F.struct(
-            F.lit(rule.column).alias("label"),
-            F.lit(percent).alias("scale_pct"),
-            F.lit(limit).alias("max_dist"),
-            F.count_if(named(rule.column) <= limit).alias("n"),
-        )
+        return record(label=rule.column, scale_pct=percent, max_dist=limit, n=F.count_if(named(rule.column) <= limit))
 
     settings = F.array(*[counts(rule, percent) for rule in pose_rules for percent in percents])
     return (
         both.groupBy("site_id", "is_fused")
         .agg(settings.alias("settings"))
         .select("site_id", "is_fused", F.inline("settings"))
-        .withColumns(
-            {"n_flagged": F.when(~F.col("is_fused"), F.col("n")), "n_confirmed": F.when(F.col("is_fused"), F.col("n"))}
-        )
+        .withColumn("n_flagged", F.when(~F.col("is_fused"), F.col("n")))
+        .withColumn("n_confirmed", F.when(F.col("is_fused"), F.col("n")))
         .groupBy("site_id", "label", "scale_pct", "max_dist")
         .agg(_total("n_flagged"), _total("n_confirmed"))
     )
@@ -136,10 +129,7 @@ def pose_distance_quantiles(detections: DataFrame, rules: Sequence[LocalRule]) -
     people = detections.where(has_type(PERSON)).select(
         "seq", *NODE, *[distance.alias(f"d_{a}_{b}") for (a, b), distance in pairs.items()]
     )
-    entries = [
-        F.struct(F.lit(a).alias("point_a"), F.lit(b).alias("point_b"), F.col(f"d_{a}_{b}").alias("value"))
-        for a, b in pairs
-    ]
+    entries = [record(point_a=a, point_b=b, value=F.col(f"d_{a}_{b}")) for a, b in pairs]
     values = people.distinct().select(*NODE, F.inline(F.array(*entries)))
     return _quantiles(values, [*NODE, "point_a", "point_b"], (5, 50, 95))
 
@@ -166,11 +156,9 @@ def distinct_traffic(messages: DataFrame) -> DataFrame:
     )
 
 
-def _per_label(rules: Sequence[LocalRule], **counts) -> Column:
-    entries = [
-        F.struct(F.lit(rule.column).alias("label"), *[count(rule).alias(name) for name, count in counts.items()])
-        for rule in rules
-    ]
+def _per_label(rules: Sequence[LocalRule], **counts: Callable[[LocalRule], Column]) -> Column:
+    """An aggregate that lists, for each rule, its label and the named counts."""
+    entries = [record(label=rule.column, **{name: count(rule) for name, count in counts.items()}) for rule in rules]
     return F.array(*entries).alias("labels")
 
 
@@ -188,7 +176,6 @@ def _quantiles(values: DataFrame, keys: list[str], percents: Sequence[int]) -> D
         values.where(is_finite("value"))
         .groupBy(*keys)
         .agg(F.count("*").alias("n_values"), sketch.alias("quantiles"))
-        .select(
-            *keys, "n_values", *[F.col("quantiles")[i].alias(f"p{percent:02}") for i, percent in enumerate(percents)]
-        )
+        .withColumns({f"p{percent:02}": F.col("quantiles")[i] for i, percent in enumerate(percents)})
+        .drop("quantiles")
     )

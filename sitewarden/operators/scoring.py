@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitewarden.functions.columns import all_of, holds, is_finite
+from sitewarden.functions.columns import all_of, holds, is_finite, record
 from sitewarden.operators.annotations import BOX
 from sitewarden.operators.ordered import Ordering, first_rows, preceding
 from sitewarden.operators.skew import join_summary
@@ -34,7 +34,8 @@ def match_predictions(predictions: DataFrame, truth: DataFrame, min_overlap: flo
     kept = ("seq", *MODEL, "class_id", "confidence")
     usable = predictions.where(F.col("class_id").isNotNull() & all_of(map(is_finite, (*BOX, "confidence"))))
     found = usable.select(*kept, "image_id", _extent().alias("found"))
-    true = truth.select(
+    # Of equal true boxes only the first can be claimed, so its copies need no pairing.
+    true = first_rows(truth, [*place, *BOX], "file_path", "line_no").select(
         *[F.col(name).alias(f"true_{name}") for name in place], "file_path", "line_no", _extent().alias("actual")
     )
     shared = _overlap("x") * _overlap("y")
@@ -109,11 +110,8 @@ def precision_recall(predictions: DataFrame, truth: DataFrame) -> DataFrame:
 
     def counts(percent: int) -> Column:
         is_kept = F.col("confidence") >= percent / 100
-        return F.struct(
-            F.lit(percent).alias("threshold_pct"),
-            F.count_if(is_kept).alias("n_predictions"),
-            F.count_if(is_kept & F.col("is_hit")).alias("n_hits"),
-        )
+        n_hits = F.count_if(is_kept & F.col("is_hit"))
+        return record(threshold_pct=percent, n_predictions=F.count_if(is_kept), n_hits=n_hits)
 
     curves = (
         match_predictions(predictions, truth)
@@ -140,8 +138,7 @@ def _extent() -> Column:
     """A centre and size as edges and area. A negative size counts as none."""
     w, h = (F.greatest(name, F.lit(0.0)) for name in ("w", "h"))
     cx, cy = F.col("cx"), F.col("cy")
-    edges = {"x1": cx - w / 2, "x2": cx + w / 2, "y1": cy - h / 2, "y2": cy + h / 2, "area": w * h}
-    return F.struct(*[value.alias(name) for name, value in edges.items()])
+    return record(x1=cx - w / 2, x2=cx + w / 2, y1=cy - h / 2, y2=cy + h / 2, area=w * h)
 
 
 def _overlap(axis: str) -> Column:

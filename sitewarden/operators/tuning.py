@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE
@@ -120,9 +120,8 @@ def transfer_accuracy(samples: DataFrame, classifiers: DataFrame) -> DataFrame:
         "site_id", F.col("device_id").alias("data_device"), "row_id", "features", "target_class"
     )
     predicted = classify(test_rows.join(node_sizes(samples).select(*NODE), "site_id"), classifiers)
-    return accuracy(predicted, *NODE, "data_device").withColumnsRenamed(
-        {"device_id": "model_device", "n_rows": "n_test"}
-    )
+    pairs = accuracy(predicted, *NODE, "data_device")
+    return pairs.withColumnsRenamed({"device_id": "model_device", "n_rows": "n_test"})
 
 
 def pooled_predictions(training_rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -166,5 +165,5 @@ def winner_messages(best: DataFrame, nodes: DataFrame, sent_ts: float) -> DataFr
     )
 
 
-def _is_right():
+def _is_right() -> Column:
     return F.col("prediction") == F.col("target_class")

@@ -38,7 +38,7 @@ def frame_rois(spark: SparkSession, data_dir: str) -> DataFrame:
 def crop_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pixels of each region of each sound frame, at the camera's working size."""
     inputs = Inputs(spark, data_dir)
-    return frames.crop_frames(inputs.read(FRAMES), inputs.read(ROI_UPLOADS), inputs.read(NODES))
+    return frames.crop_frames(inputs.spread(FRAMES), inputs.read(ROI_UPLOADS), inputs.read(NODES))
 
 
 def batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:

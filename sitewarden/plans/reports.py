@@ -18,7 +18,7 @@ def status_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time that a camera's alarm was on, and how often all cameras confirmed a hazard meanwhile."""
-    episodes = alarms.alarm_episodes(alarms.ticks(Inputs(spark, data_dir).read(DETECTIONS)))
+    episodes = alarms.alarm_episodes(alarms.camera_ticks(Inputs(spark, data_dir).read(DETECTIONS)))
     return alarms.with_confirmations(episodes, _statuses(spark, data_dir))
 
 

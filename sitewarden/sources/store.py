@@ -29,7 +29,10 @@ REVISIONS_PER_SNAPSHOT = 50
 
 @dataclass(frozen=True)
 class Table:
-    """The declaration of a table: its folder name, columns, key and layout."""
+    """The declaration of a table: its folder name, columns, key and layout.
+
+    ``partition_by`` applies to whole loads. Micro-batches and merges are too small for a file per camera.
+    """
 
     name: str
     schema: str
@@ -91,7 +94,7 @@ class Store:
         rows = table.conform(rows)
         if folders.exists(self.spark, path):
             rows = _without_keys_of(rows, self._scan(table, path), table.key)
-        self._write(table, rows, path)
+        self._write(table, rows, path, partitioned=self.step_no is None)
 
     def append_all(self, writes: Writes) -> None:
         """Append to several tables side by side."""
@@ -109,14 +112,15 @@ class Store:
             gone = _without_keys_of(replaced, rows, table.key)
             changes = changes.unionByName(gone.withColumn("removed", F.lit(True)))
         revision = max(self._revisions(table), default=0) + 1
-        self._write(table, changes, f"{self._snapshot(table)}/revision={revision}")
+        self._write(table, changes, f"{self._snapshot(table)}/revision={revision}", partitioned=False)
         if revision >= REVISIONS_PER_SNAPSHOT:
             self.replace(table, self.read(table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the write has ended."""
         snapshot = max(self._snapshots(table), default=0) + 1
-        self._write(table, table.conform(rows), f"{self.root}/{table.name}/snapshot={snapshot}/revision=0")
+        path = f"{self.root}/{table.name}/snapshot={snapshot}/revision=0"
+        self._write(table, table.conform(rows), path, partitioned=True)
 
     def _snapshots(self, table: Table) -> list[int]:
         if not table.revisable:
@@ -140,7 +144,9 @@ class Store:
     def _scan(self, table: Table, path: str) -> DataFrame:
         if not folders.exists(self.spark, path):
             return table.empty(self.spark)
-        return table.conform(_restore_partition_values(self.spark.read.schema(table.schema).parquet(path), table))
+        rows = table.conform(self.spark.read.schema(table.schema).parquet(path))
+        # Partition columns are ids that are never null, but Spark reads an empty one back as null.
+        return rows.fillna("", list(table.partition_by)) if table.partition_by else rows
 
     def _latest_changes(self, table: Table, revisions: list[int]) -> DataFrame:
         snapshot = self._snapshot(table)
@@ -149,25 +155,17 @@ class Store:
             *[f"{snapshot}/revision={number}" for number in revisions]
         )
         newest_first = Window.partitionBy(*table.key).orderBy(F.desc("revision"))
-        return (
-            _restore_partition_values(changes, table)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-        )
+        return changes.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
 
-    def _write(self, table: Table, rows: DataFrame, path: str) -> None:
-        if table.partition_by:
+    def _write(self, table: Table, rows: DataFrame, path: str, partitioned: bool) -> None:
+        partition_by = list(table.partition_by) if partitioned else []
+        if partition_by:
             # A quiet camera gets one file, and adaptive execution splits a busy one over many tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
+            rows = rows.hint("rebalance", *partition_by)
         # Under its own attempt number, a write does not commit what a killed one left half done.
         attempt = random.SystemRandom().randrange(1, 2**31)
         writer = rows.write.option("mapreduce.job.application.attempt.id", attempt)
-        writer.parquet(path, mode="append", partitionBy=list(table.partition_by) or None)
-
-
-def _restore_partition_values(rows: DataFrame, table: Table) -> DataFrame:
-    """Partition columns are ids that are never null, but Spark reads an empty one back as null."""
-    return rows.fillna("", subset=list(table.partition_by)) if table.partition_by else rows
+        writer.parquet(path, mode="append", partitionBy=partition_by or None)
 
 
 def _without_keys_of(rows: DataFrame, others: DataFrame, key: tuple[str, ...]) -> DataFrame:

@@ -164,7 +164,7 @@ class AlarmStream(StreamJob):
         is_settled = F.col("ts") < shifted(step.frontier(batch), -self.max_delay)
         settled = detections.where(is_settled)
         ticks = materialize(
-            alarms.ticks(settled)
+            alarms.camera_ticks(settled)
             .withColumn("is_new", F.lit(True))
             .unionByName(step.carried(self.recent_ticks), allowMissingColumns=True)
         )

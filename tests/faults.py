@@ -33,14 +33,14 @@ class Faults:
     def install(self, patch):
         write = Store._write
 
-        def faulty_write(store, table, rows, path):
+        def faulty_write(store, table, rows, path, partitioned):
             self.tables[store.root].add(table)
             passes = next((left for folder, left in list(self._broken.items()) if path.startswith(f"{folder}/")), None)
             if passes is None or next(passes, None) is not None:
-                return write(store, table, rows, path)
+                return write(store, table, rows, path, partitioned)
             half = rows.where(F.xxhash64(*table.key) > 0).write
             half.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            half.parquet(path, mode="append", partitionBy=list(table.partition_by) or None)
+            half.parquet(path, mode="append", partitionBy=list(table.partition_by) if partitioned else None)
             raise Stopped("stopped half way")
 
         patch.setattr(Store, "_write", faulty_write)

@@ -1,7 +1,6 @@
 """What the tables of each job, batch or streaming, must hold after it has run over a fleet."""
 
 import json
-from pathlib import Path
 
 from sitewarden.operators import weights
 from sitewarden.rules import load_site_rules
@@ -29,8 +28,6 @@ def check_raw_and_labelled(store, fleet):
 
     assert_holds(store.read(outputs.RAW_DETECTIONS), [flat(row) for row in safety.detections(fleet)])
     assert_holds(store.read(LABELLED), safety.label_and_store(fleet))
-    for table in (outputs.RAW_DETECTIONS, LABELLED):
-        assert list(Path(store.root, table.name).glob("**/site_id=north/device_id=cam1/*.parquet"))
 
 
 def check_statuses(store, fleet):

@@ -1,6 +1,7 @@
 """Batch jobs that were stopped in mid-write and run again leave every table whole: results, quarantine and outbox."""
 
 import json
+import re
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -56,6 +57,20 @@ def test_a_rerun_after_a_stop_loses_and_repeats_nothing(job, stores, awkward):
     RERUNS[job][1](stores[job].result(), awkward)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (cameras.record_detections, outputs.RAW_RECORDINGS),
+        (safety.label_and_store, outputs.RAW_DETECTIONS),
+        (safety.label_and_store, LABELLED),
+        (messaging.fuse_datasets, outputs.FUSED_DATASETS),
+    ],
+)
+def test_tables_are_kept_apart_by_site_and_device(job, table, stores):
+    files = stores[job].result().read(table).inputFiles()
+    assert files and all(re.search("/site_id=[^/]+/device_id=[^/]+/[^/]+$", file) for file in files)
+
+
 @pytest.mark.parametrize("aggregate", [federation.average_weights, federation.aggregate_params])
 def test_an_unknown_aggregator_is_refused_before_anything_is_written(spark, awkward, out, aggregate):
     with pytest.raises(ValueError, match="unknown"):
@@ -63,6 +78,12 @@ def test_an_unknown_aggregator_is_refused_before_anything_is_written(spark, awkw
     assert not Path(out).exists()
 
 
+def test_replays_can_be_kept_out_of_the_rounds(spark, awkward, out):
+    store = federation.average_weights(spark, awkward.folder, out, drop_replays=True)
+    expected = [{"seq": row.round_seq} for row in slow_federation.replay_safe_rounds(awkward)]
+    assert_holds(store.read(outputs.WEIGHTS_OUTBOX), expected)
+
+
 def test_majority_messages_keep_the_json_types(spark, awkward, out):
     store = federation.aggregate_params(spark, awkward.folder, out, aggregator="majority")
     sent = {row.seq: json.loads(row.payload)["agg_params"] for row in rows_of(store.read(outputs.PARAMS_OUTBOX))}

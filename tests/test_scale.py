@@ -6,10 +6,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sitewarden.operators import alarms, datasets, labels, nearest, ordered, recordings, skew, weights
+from sitewarden.operators import alarms, datasets, frames, labels, nearest, ordered, recordings, regions, skew, weights
 from sitewarden.plans import cameras, federation, messaging, reports, safety
 from sitewarden.rules import load_local_rules
-from sitewarden.sources.inputs import DETECTIONS, MESSAGES, NODES, Inputs
+from sitewarden.sources.inputs import DETECTIONS, FRAMES, MESSAGES, NODES, ROI_UPLOADS, Inputs
 from tests.brute_force import messaging as slow_messaging
 from tests.brute_force.fleet import grouped
 from tests.support import assert_holds, brute_force_of, rows_of, with_settings
@@ -65,6 +65,18 @@ def test_regions_are_found_without_reading_pixels(spark, awkward):
     assert "pixels" not in plan_of(cameras.frame_rois(spark, awkward.folder))
 
 
+@pytest.mark.parametrize("limit", [None, "BROADCAST_ENTRIES", "BROADCAST_ENTRIES_PER_CAMERA"])
+def test_pixels_stay_in_place_unless_the_upload_histories_are_too_large(spark, awkward, monkeypatch, limit):
+    if limit:
+        monkeypatch.setattr(regions, limit, 5)
+    tables = map(Inputs(spark, awkward.folder).read, (FRAMES, ROI_UPLOADS, NODES))
+    with with_settings(spark, NO_BROADCASTS):
+        crops = frames.crop_frames(*tables)
+        plan = plan_of(crops)
+        assert_holds(crops, brute_force_of(cameras.crop_frames)(awkward))
+    assert ("Broadcast" in plan, "hashpartitioning(frame_id" in plan) == (not limit, bool(limit))
+
+
 def test_a_payload_is_parsed_once(spark, awkward):
     plan = plan_of(messaging.dataset_rows(spark, awkward.folder))
     assert (plan.count("parseJson"), plan.count("transform_values")) == (1, 1)

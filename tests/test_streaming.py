@@ -91,6 +91,12 @@ def test_results_appear_as_the_stream_advances(job, table, stores):
     assert 0 < store.step(2).read(table).count() < store.read(table).count()
 
 
+@pytest.mark.parametrize("job", [LabelStream])
+def test_a_micro_batch_is_not_split_into_a_file_per_camera(job, stores):
+    files = stores[job].result().read(outputs.RAW_DETECTIONS).inputFiles()
+    assert files and all(Path(file).parent.name.startswith("step=") for file in files)
+
+
 def test_a_running_stream_follows_its_feed_and_clears_its_old_state(spark, awkward, tmp_path, out):
     feed = tmp_path / "feed"
     feed.mkdir()
