@@ -11,21 +11,35 @@ from sitewarden.functions.predictors import HotSpotDetector, PredictorFactory
 from sitewarden.operators import frames as frame_ops
 from sitewarden.operators import poses, recordings, regions
 from sitewarden.operators.arrivals import Period
+from sitewarden.session import materialize
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import FRAMES, MESSAGES, NODES, POSE_RESULTS, ROI_UPLOADS, Inputs
 from sitewarden.sources.store import Store, Writes
+from sitewarden.sources.text_files import read_region_folder
 
 
 def upsert_regions(
-    spark: SparkSession, input_dir: str, output_dir: str, since: datetime | None = None, until: datetime | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    since: datetime | None = None,
+    until: datetime | None = None,
+    text_files: bool = False,
 ) -> Store:
     """Merge the uploads that arrived in a period into each camera's current regions.
 
     The table has one row per camera, holding its latest upload. So regions that this upload does not
-    list are gone, and loads may come in any order or more than once.
+    list are gone, and loads may come in any order or more than once. With ``text_files``, ``input_dir``
+    holds the uploaded YAML files themselves; a malformed one is quarantined and replaces nothing.
     """
     store = Store(spark, output_dir)
-    uploads = Period(since, until).of(Inputs(spark, input_dir).read(ROI_UPLOADS))
+    if text_files:
+        files = materialize(read_region_folder(spark, input_dir))
+        store.append(outputs.quarantine_of(ROI_UPLOADS), files.where(F.col("reason").isNotNull()))
+        log = ROI_UPLOADS.conform(files.where(F.isnull("reason")))
+    else:
+        log = Inputs(spark, input_dir).read(ROI_UPLOADS)
+    uploads = Period(since, until).of(log)
     store.merge(outputs.REGIONS, regions.newer_uploads(uploads, store.read(outputs.REGIONS)))
     return store
 

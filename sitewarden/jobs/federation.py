@@ -13,17 +13,9 @@ from sitewarden.operators import annotations, gating, messages, params, peers, r
 from sitewarden.operators.arrivals import Period
 from sitewarden.session import materialize, run_together
 from sitewarden.sources import outputs
-from sitewarden.sources.inputs import (
-    LABEL_FILES,
-    MESSAGES,
-    MODEL_UPDATES,
-    NODES,
-    PREDICTIONS,
-    TENSORS,
-    Inputs,
-    read_label_folder,
-)
+from sitewarden.sources.inputs import LABEL_FILES, MESSAGES, MODEL_UPDATES, NODES, PREDICTIONS, TENSORS, Inputs
 from sitewarden.sources.store import Store, Writes
+from sitewarden.sources.text_files import read_label_folder
 
 
 def average_weights(

@@ -14,6 +14,7 @@ from sitewarden.session import materialize
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import MESSAGES, NODES, TRAINING_ROWS, Inputs
 from sitewarden.sources.store import Store
+from sitewarden.sources.text_files import load_grid
 
 
 def fit_scalers(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
@@ -25,10 +26,17 @@ def fit_scalers(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
     return store
 
 
-def tune_nodes(spark: SparkSession, input_dir: str, output_dir: str, seed: int = DEFAULT_SEED) -> Store:
-    """At each node, search its grid, refit and measure the best forest, and publish its parameters."""
+def tune_nodes(
+    spark: SparkSession, input_dir: str, output_dir: str, seed: int = DEFAULT_SEED, grid_file: str | None = None
+) -> Store:
+    """At each node, search its grid, refit and measure the best forest, and publish its parameters.
+
+    A node without a grid of its own searches the one in ``grid_file``, or is left out.
+    """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
     rows, nodes = inputs.read(TRAINING_ROWS), inputs.read(NODES)
+    if grid_file:
+        nodes = grids.with_default_grid(nodes, load_grid(grid_file))
     untuned = nodes.join(store.read(outputs.TUNED_NODES), list(NODE), "left_anti")
     tuned = tuning.tune(tuning.trainable_samples(rows, seed), grids.forest_candidates(untuned), seed)
     store.append_all({outputs.TUNED_NODES: tuned, outputs.quarantine_of(TRAINING_ROWS): samples.unusable(rows)})

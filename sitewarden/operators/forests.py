@@ -8,7 +8,7 @@ one is grown by MLlib across the cluster. Either way a forest is a few rows of a
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sitewarden.functions.columns import all_of
 from sitewarden.functions.trees import N_BINS, Grove, grow, vote
 from sitewarden.operators.grids import FOREST_PARAMS
 from sitewarden.operators.skew import cogroup_in_shards, spread_groups
-from sitewarden.session import materialize, scratch_folder
+from sitewarden.session import materialize, run_together, scratch_folder
 
 # The most rows that one task fits on (about 100 MB), and the most that it predicts.
 TASK_ROWS = 1_000_000
@@ -36,6 +37,7 @@ MAX_DEPTH = 30
 _WORK_PER_TASK = 2_000_000
 _WORK_PER_GROVE = 400_000
 _MIN_TREES_PER_TASK = 8
+_MLLIB_PARTITION_ROWS = 100_000
 
 _GROVE_COLUMNS = """first_tree int, classes array<int>, centre array<double>, scale array<double>,
     roots array<int>, feature array<int>, threshold array<double>, left array<int>, right array<int>,
@@ -64,11 +66,13 @@ def fit_forests(
     grown_in_tasks = spread_groups(samples.join(tasks, list(keys)), *keys, "first_tree").applyInArrow(
         lambda rows: _grow_groves(rows, keys, seed, arrow_schema), schema
     )
-    # There is at most one large forest for every ``task_rows`` rows.
-    grown_by_mllib = [
-        _fit_large_forest(samples, forest, keys, seed).to(schema)
-        for forest in forests.where(is_large).toLocalIterator()
-    ]
+    # Only settings are collected, and there is at most one large forest for every ``task_rows`` rows.
+    large = forests.where(is_large).collect()
+    if not large:
+        return grown_in_tasks
+    their_samples = materialize(samples.join(forests.where(is_large), list(keys), "left_semi"))
+    fits = [partial(_fit_large_forest, their_samples, forest, keys, seed) for forest in large]
+    grown_by_mllib = [groves.to(schema) for groves in run_together(samples.sparkSession, *fits)]
     return reduce(DataFrame.union, grown_by_mllib, grown_in_tasks)
 
 
@@ -126,8 +130,8 @@ def in_fixed_layout(samples: DataFrame, n_partitions: int) -> DataFrame:
 
 def _fit_large_forest(samples: DataFrame, forest: Row, keys: Sequence[str], seed: int) -> DataFrame:
     """Fit one forest with MLlib, and read its saved tree nodes back as one grove per tree."""
-    own = samples.where(reduce(Column.__and__, [F.col(key) == forest[key] for key in keys]))
-    own = in_fixed_layout(own, 1 + forest["n_train"] // (5 * PREDICTION_ROWS))
+    own = samples.where(all_of(F.col(key) == forest[key] for key in keys))
+    own = in_fixed_layout(own, 1 + forest["n_train"] // _MLLIB_PARTITION_ROWS)
     indexer, scaler, trees = fit_with_mllib(own, *[forest[name] for name in FOREST_PARAMS], seed).stages
     saved = scratch_folder(samples.sparkSession, "forest")
     trees.save(saved)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +26,18 @@ DEFAULT_SPREAD = 0.2
 _ABSURD = 1e15
 
 
+def with_default_grid(nodes: DataFrame, grid: Mapping[str, list[int]]) -> DataFrame:
+    """Give ``grid`` to the nodes that have none of their own."""
+    default = F.array(*[record(param=name, choices=F.lit(choices)) for name, choices in grid.items()])
+    return nodes.withColumn("param_grid", F.coalesce("param_grid", default))
+
+
 def candidates(grids: DataFrame) -> DataFrame:
     """Every combination of each ``param_grid``, as a ``candidate_no`` and a map of ``settings``.
 
     Names go in alphabetical order and the last varies fastest, so a candidate's number, read with
     one digit per name, gives its choices.
     """
-    shipped = F.array(*[record(param=name, choices=F.lit(choices)) for name, choices in SHIPPED_GRID.items()])
 
     def n_combinations(entries: Column) -> Column:
         return F.aggregate(entries, F.lit(1), lambda n, entry: n * length_of(entry["choices"]))
@@ -42,7 +49,8 @@ def candidates(grids: DataFrame) -> DataFrame:
     n_candidates = n_combinations(F.col("entries"))
     numbers = F.when((F.size("entries") > 0) & (n_candidates > 0), F.sequence(F.lit(0), n_candidates - 1))
     return (
-        grids.select(*NODE, F.sort_array(last_of_each(F.coalesce("param_grid", shipped), "param")).alias("entries"))
+        with_default_grid(grids, SHIPPED_GRID)
+        .select(*NODE, F.sort_array(last_of_each(F.col("param_grid"), "param")).alias("entries"))
         .withColumn("candidate_no", F.explode(numbers))
         .withColumn("settings", F.map_from_arrays("entries.param", F.transform("entries", choice)))
         .drop("entries")

@@ -19,7 +19,8 @@ from sitewarden.functions.columns import NODE
 from sitewarden.operators.samples import N_FEATURES
 from sitewarden.session import materialize, shuffle_partitions
 
-BLOCK_ROWS = 50_000
+# About 10 MB of features.
+BLOCK_ROWS = 100_000
 _BLOCK = [*NODE, "block_no"]
 
 

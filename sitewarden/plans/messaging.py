@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE
 from sitewarden.jobs import messaging as jobs
-from sitewarden.operators import datasets, messages, peers, recordings
+from sitewarden.operators import cycle, datasets, messages, peers, recordings
 from sitewarden.plans.running import run_job, run_stream
 from sitewarden.session import materialize
 from sitewarden.sources import outputs
@@ -54,6 +54,14 @@ def node_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.node_roles(inputs.read(NODES), rosters, inputs.read(MODEL_UPDATES))
 
 
+def mesh_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which node now acts on which sender's agg and train messages, to find nodes cut off from the learning."""
+    inputs = Inputs(spark, data_dir)
+    nodes, rosters = inputs.read(NODES), peers.logged_rosters(inputs.read(MESSAGES))
+    agg, train = (cycle.links(nodes, rosters, kind).withColumn("kind", F.lit(kind)) for kind in ("agg", "train"))
+    return agg.union(train).select(*NODE, "kind", "sender")
+
+
 def publish_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset message that each recording's labelled rows make."""
     return run_job(jobs.publish_datasets, spark, data_dir).read(outputs.DATASET_OUTBOX).drop("part_no")

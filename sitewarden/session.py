@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ACTIONS_AT_ONCE = 8
 
 # Settings that the operators count on. A value that the session already has is left alone.
 OPERATOR_SETTINGS = {
@@ -96,6 +97,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     Waits for all of them, then returns their results or raises the first failure.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

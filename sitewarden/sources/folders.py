@@ -24,7 +24,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def numbered_subfolders(spark: SparkSession, path: str, name: str) -> list[int]:
     """The numbers N of the subfolders ``name=N`` of ``path``, in rising order."""
-    file_system, pattern = _resolve(spark, f"{path}/{name}=[0-9]*")
+    file_system, pattern = _resolve(spark, f"{path}/{name}=*")
     found = file_system.globStatus(pattern) or []
     return sorted(int(entry.getPath().getName().removeprefix(f"{name}=")) for entry in found)
 

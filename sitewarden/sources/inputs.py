@@ -7,11 +7,9 @@ A *site* is one deployment and a *node* is one device at a site. In a log the no
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE
 from sitewarden.session import configure
-from sitewarden.sources import folders
 from sitewarden.sources.store import Table
 
 NODE_COLUMNS = "site_id string, device_id string"
@@ -94,17 +92,3 @@ class Inputs:
         """Like ``read``, for rows that take much work each: a table too small to occupy every core is dealt out."""
         rows, n_cores = self.read(table), self.spark.sparkContext.defaultParallelism
         return rows.repartition(n_cores, *table.key) if rows.rdd.getNumPartitions() < n_cores else rows
-
-
-def read_label_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Ground-truth files on disk as rows of ``label_files``.
-
-    ``folder`` holds ``SITE/labels/SPLIT/IMAGE.txt`` and ``SITE/names.json``.
-    """
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{txt,json}")
-    file_path = F.substr("path", F.lit(len(folders.qualified(spark, folder).rstrip("/")) + 2))
-    return files.select(
-        file_path.alias("file_path"),
-        F.substring_index(file_path, "/", 1).alias("site_id"),
-        F.col("content").cast("string").alias("file_text"),
-    )

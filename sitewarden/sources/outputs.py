@@ -16,6 +16,11 @@ def quarantine_of(source: Table) -> Table:
     return Table(f"quarantine/{source.name}", f"{source.schema}, reason string", source.key)
 
 
+def out_of_order(source: Table) -> Table:
+    """Where the rows of a feed go that were delivered after later ones had been processed."""
+    return Table(f"quarantine/out_of_order_{source.name}", source.schema, source.key)
+
+
 def outbox(name: str, *key: str) -> Table:
     """Messages for a broker bridge to send. ``key`` declares the columns that say what caused each one."""
     names = tuple(column.split()[0] for column in key)

@@ -22,6 +22,7 @@ class InferenceStream(StreamJob):
 
     source = FRAMES
     clock = "ts"
+    needs_order = False
 
     def __init__(
         self,

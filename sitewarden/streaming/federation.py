@@ -60,7 +60,7 @@ class WeightAggregatorStream(StreamJob):
     def process(self, batch: DataFrame, step: Step) -> None:
         nodes, carried = self.inputs.read(NODES), step.carried(self.held_back)
         updates = rounds.weight_updates(batch, self.rosters.current(), nodes)
-        closed, unfinished = _advance_rounds(carried, updates, step.frontier(batch), self.round_length)
+        closed, unfinished = _advance_rounds(carried, updates, step.frontier, self.round_length)
         tensors = self.inputs.read(TENSORS).join(closed, "model_id", "left_semi")
         models, announcements = weight_round_writes(closed, tensors, nodes, self.combine)
         invalid = rounds.invalid_updates(batch.where(F.col("kind") == "agg"))
@@ -95,7 +95,7 @@ class ParamAggregatorStream(StreamJob):
         rosters = step.carried(self.last_rosters).union(self.last_rosters.conform(peers.logged_rosters(batch)))
         updates = rounds.at_aggregators(params.as_updates(decoded), rosters, nodes)
         carried = step.carried(self.held_back)
-        closed, unfinished = _advance_rounds(carried, updates, step.frontier(batch), self.round_length)
+        closed, unfinished = _advance_rounds(carried, updates, step.frontier, self.round_length)
         step.write(
             {**param_round_writes(closed, nodes, self.combine), outputs.REJECTED_MESSAGES: messages.rejected(decoded)},
             carry={self.held_back: unfinished, self.last_rosters: latest_arrivals(rosters)},

@@ -6,14 +6,15 @@ of the feed's clock than the one before; within a piece, rows may come in any or
 Most jobs depend on the order of a camera's or a site's rows. A stateful operator would sort each such
 key in one task, however busy it is. These jobs instead keep the few earlier rows that still matter,
 and put them in front of the next micro-batch. The batch operators, which spread a busy key over many
-tasks, then give the same result as they would over the whole log.
+tasks, then give the same result as they would over the whole log. A row that is delivered after a
+later piece can no longer take its place in the order, and is quarantined.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitewarden.session import configure, run_together
-from sitewarden.sources import folders
+from sitewarden.sources import folders, outputs
 from sitewarden.sources.inputs import Inputs
 from sitewarden.sources.store import Store, Table, Writes
 
@@ -37,7 +38,13 @@ class Step:
     store: Store
     state_dir: str
     number: int
-    is_last: bool = False
+    # No row with an earlier clock than this, in epoch microseconds, is still to come.
+    reached_us: int = -_END_OF_TIME_US
+
+    @property
+    def frontier(self) -> Column:
+        """``reached_us`` as a timestamp."""
+        return F.timestamp_micros(F.lit(self.reached_us))
 
     def carried(self, table: Table) -> DataFrame:
         """The rows that the previous step left in a state table."""
@@ -46,15 +53,10 @@ class Step:
     def write(self, results: Writes, carry: Writes | None = None) -> None:
         """Append ``results`` to the output tables, and leave ``carry`` to the next step if there is one."""
         writes = [partial(self.store.step(self.number).append_all, results)]
-        if carry and not self.is_last:
+        if carry and self.reached_us < _END_OF_TIME_US:
             writes.append(partial(self._state(self.number).append_all, carry))
         run_together(self.store.spark, *writes)
 
-    def frontier(self, batch: DataFrame) -> Column:
-        """A time before which nothing more will arrive: the batch's latest arrival, until the feed ends."""
-        latest = _END_OF_TIME_US if self.is_last else batch.agg(F.unix_micros(F.max("arrival_ts"))).first()[0]
-        return F.timestamp_micros(F.lit(-_END_OF_TIME_US if latest is None else latest))
-
     def _state(self, number: int) -> Store:
         return Store(self.store.spark, f"{self.state_dir}/step={number}")
 
@@ -82,6 +84,8 @@ class StreamJob(ABC):
 
     source: ClassVar[Table]
     clock: ClassVar[str] = "arrival_ts"
+    # Whether a row that comes after a later piece would falsify what has been written.
+    needs_order: ClassVar[bool] = True
     # Whether results wait until later arrivals show them to be final.
     holds_back: ClassVar[bool] = False
 
@@ -130,7 +134,9 @@ class StreamJob(ABC):
             folders.create(self.spark, f"{self._work_dir}/finished")
         steps = folders.numbered_subfolders(self.spark, self._work_dir, "step")
         if self.holds_back and steps:
-            self.process(self.source.empty(self.spark), Step(self.store, self._work_dir, steps[-1] + 1, is_last=True))
+            self.process(
+                self.source.empty(self.spark), Step(self.store, self._work_dir, steps[-1] + 1, _END_OF_TIME_US)
+            )
         return self.store
 
     def _is_finished(self) -> bool:
@@ -138,6 +144,23 @@ class StreamJob(ABC):
 
     def _run_step(self, batch: DataFrame, number: int) -> None:
         self._state_folders.make(f"{self._work_dir}/step={number}")
-        self.process(batch, Step(self.store, self._work_dir, number))
+        step = Step(self.store, self._work_dir, number)
+        if self.needs_order:
+            batch, step = self._in_order(batch, step)
+        self.process(batch, step)
         # Until Spark has committed this step, it may be repeated from the state of the one before.
         self._state_folders.keep_only_latest(2)
+
+    def _in_order(self, batch: DataFrame, step: Step) -> tuple[DataFrame, Step]:
+        """Note how far the feed has come, and set aside the rows from before where it already was."""
+        noted = folders.numbered_subfolders(self.spark, f"{self._work_dir}/step={step.number - 1}", "reached")
+        previous_us = max(noted, default=step.reached_us)
+        clock = F.unix_micros(self.clock)
+        is_behind = clock < previous_us
+        n_behind, reached_us = batch.agg(F.count_if(is_behind), F.greatest(F.max(clock), F.lit(previous_us))).first()
+        folders.create(self.spark, f"{self._work_dir}/step={step.number}/reached={reached_us}")
+        if n_behind:
+            behind = batch.where(is_behind).dropDuplicates(list(self.source.key))
+            step.write({outputs.out_of_order(self.source): behind})
+            batch = batch.where(~is_behind)
+        return batch, replace(step, reached_us=reached_us)

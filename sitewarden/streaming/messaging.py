@@ -31,6 +31,7 @@ class IntakeStream(StreamJob):
     """Decode broker messages as they come into the typed tables and the quarantine."""
 
     source = MESSAGES
+    needs_order = False
 
     def process(self, batch: DataFrame, step: Step) -> None:
         step.write(intake_writes(batch))
@@ -44,6 +45,7 @@ class DiscoveryStream(StreamJob):
     """
 
     source = ANNOUNCEMENTS
+    needs_order = False
 
     def __init__(self, spark: SparkSession, feed_dir: str, output_dir: str, input_dir: str) -> None:
         super().__init__(spark, feed_dir, output_dir)

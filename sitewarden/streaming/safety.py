@@ -34,6 +34,7 @@ class LabelStream(StreamJob):
     """Append each detection, exactly once, to the raw and the labelled table."""
 
     source = DETECTIONS
+    needs_order = False
 
     def __init__(
         self, spark: SparkSession, feed_dir: str, output_dir: str, local_rules_file: str | None = None
@@ -58,6 +59,7 @@ class LabelCountStream(StreamJob):
     """
 
     source = DETECTIONS
+    needs_order = False
 
     def __init__(
         self, spark: SparkSession, feed_dir: str, output_dir: str, local_rules_file: str | None = None
@@ -122,7 +124,7 @@ class SiteStatusStream(StreamJob):
             (*labels.DETECTION_IDS, "arrival_ts"),
         )
         labelled = materialize(step.carried(self.held_back).unionByName(arrived).distinct())
-        settled_before = shifted(step.frontier(batch), -self.max_delay - rules.tolerance)
+        settled_before = shifted(step.frontier, -self.max_delay - rules.tolerance)
         needed_from = F.when(F.col("device_id") == rules.anchor, settled_before).otherwise(
             shifted(settled_before, -rules.tolerance)
         )
@@ -161,7 +163,7 @@ class AlarmStream(StreamJob):
     def process(self, batch: DataFrame, step: Step) -> None:
         late = is_late(self.max_delay)
         detections = step.carried(self.held_back).unionByName(batch.where(~late))
-        is_settled = F.col("ts") < shifted(step.frontier(batch), -self.max_delay)
+        is_settled = F.col("ts") < shifted(step.frontier, -self.max_delay)
         settled = detections.where(is_settled)
         ticks = materialize(
             alarms.camera_ticks(settled)

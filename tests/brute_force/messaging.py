@@ -3,7 +3,7 @@
 import re
 from datetime import datetime, timedelta
 from fractions import Fraction
-from itertools import zip_longest
+from itertools import product, zip_longest
 
 from tests.brute_force import cameras, log, safety
 from tests.brute_force.fleet import (
@@ -100,6 +100,26 @@ def node_roles(fleet):
     return result
 
 
+def mesh_links(fleet):
+    last = {node: rosters[-1] for node, rosters in log.rosters(fleet).items()}
+    n_peers = {node: len(roster.document) for node, roster in last.items()}
+    listeners = grouped(
+        (node for node in fleet.nodes if n_peers.get(node_of(node), 0) >= (node.min_peers or 0)), "site_id"
+    )
+    result = []
+    for sender, kind in product(fleet.nodes, ("agg", "train")):
+        peers = log.peers_in(last.get(node_of(sender)))
+        targets = [] if sender.run_mode == "federated" else sender[f"{kind}_targets"] or []
+        addressed = {peer.peer_ip for peer in peers if peer.peer_node_id in targets}
+        reached = addressed or {sender.ip, *(peer.peer_ip for peer in peers)}
+        result += [
+            node.pick("site_id", "device_id", kind=kind, sender=sender.device_id)
+            for node in listeners[sender.site_id]
+            if node.ip in reached and (kind == "train" or aggregates(node))
+        ]
+    return result
+
+
 def publish_datasets(fleet):
     nodes, result = nodes_by_key(fleet), []
     for run, rows in cameras.runs_with(fleet, safety.label_and_store(fleet)):

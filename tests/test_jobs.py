@@ -104,6 +104,23 @@ def test_region_loads_may_come_backwards_and_twice(spark, awkward, out):
     assert_holds(regions.list_regions(store.read(outputs.REGIONS)), slow_cameras.upsert_rois(awkward))
 
 
+def test_region_files_are_read_from_a_folder(spark, out, tmp_path):
+    files = {
+        "cam1": "door: {y2: 4, x1: 1, x2: 2, y1: 3}\nbay: {x1: 0, x2: 9, y1: 0, y2: 9}",
+        "cam2": "door: {x1: 1}",
+        "cam3": "door: [",
+        "cam4": "{}",
+    }
+    (tmp_path / "uploads/north").mkdir(parents=True)
+    for device, text in files.items():
+        (tmp_path / f"uploads/north/{device}.yaml").write_text(text)
+    store = cameras.upsert_regions(spark, str(tmp_path / "uploads"), out, text_files=True)
+    listed = regions.list_regions(store.read(outputs.REGIONS)).drop("upload_seq").collect()
+    assert listed == [("north", "cam1", 1, "door", 1, 2, 3, 4), ("north", "cam1", 2, "bay", 0, 9, 0, 9)]
+    refused = [{"device_id": device, "reason": "bad_file"} for device in ("cam2", "cam3")]
+    assert_holds(store.read(outputs.quarantine_of(inputs.ROI_UPLOADS)), refused)
+
+
 def test_late_detections_are_merged_once_despite_a_stop(spark, awkward, faults, out):
     store = safety.site_status(spark, awkward.folder, out, max_delay=MAX_DELAY)
     with faults.breaking(out, after=1):

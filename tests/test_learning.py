@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.trees import grow, vote
 from sitewarden.jobs import learning as jobs
-from sitewarden.operators import logistic, samples, tuning
+from sitewarden.operators import grids, logistic, samples, tuning
 from sitewarden.operators.grids import FOREST_PARAMS
 from sitewarden.plans import learning as plans
 from sitewarden.sources import outputs
-from sitewarden.sources.inputs import TRAINING_ROWS, Inputs
+from sitewarden.sources.inputs import NODES, TRAINING_ROWS, Inputs
+from sitewarden.sources.text_files import UNLIMITED, load_grid
 from tests.brute_force import learning as brute_force
 from tests.brute_force import log
 from tests.brute_force.fleet import by_node, grouped, node_of
@@ -116,6 +117,16 @@ def test_a_node_too_large_for_a_task_is_fitted_by_mllib(trainable):
     assert accuracy(large, "test") > 0.8
 
 
+def test_both_ways_of_fitting_rank_candidates_alike(spark, trainable):
+    rows = [("north", "cam1", number, 1, *size) for number, size in enumerate([(1, 1), (15, 4)])]
+    candidates = spark.createDataFrame(rows, ["site_id", "device_id", "candidate_no", *FOREST_PARAMS])
+    for task_rows in (10, 1_000):
+        stump, forest = (
+            tuning.cross_validate(trainable, candidates, task_rows=task_rows).orderBy("candidate_no").collect()
+        )
+        assert stump.cv_accuracy < 0.75 and forest.cv_accuracy > 0.8 and forest.is_best
+
+
 def test_each_forest_is_tried_on_every_node_of_its_site(spark, sample, predicted):
     rows = rows_of(plans.cross_node_accuracy(spark, sample.folder))
     tests = by_node(row for row in predicted if row.split == "test")
@@ -135,6 +146,18 @@ def test_the_pooled_forest_predicts_held_out_rows(spark, sample):
     assert sum(row.n_right for row in tests) > 0.88 * sum(row.n_rows for row in tests)
 
 
+def test_a_grid_file_serves_the_nodes_without_a_grid(spark, tmp_path):
+    file = tmp_path / "grid.yaml"
+    file.write_text("param_grid: {min_samples_leaf: 4, n_estimators: [5, 7], max_depth: [null]}")
+    nodes = spark.createDataFrame([{"device_id": "bare"}, {"device_id": "opted out", "param_grid": []}], NODES.schema)
+    candidates = grids.forest_candidates(grids.with_default_grid(nodes, load_grid(str(file)))).drop("site_id")
+    assert candidates.collect() == [("bare", 0, 4, 5, UNLIMITED), ("bare", 1, 4, 7, UNLIMITED)]
+    for malformed in ("", "param_grid: [", "param_grid: {n_estimators: [many]}", "param_grid: {n_estimators: [null]}"):
+        file.write_text(malformed)
+        with pytest.raises(ValueError, match="param_grid"):
+            load_grid(str(file))
+
+
 def test_every_proper_candidate_is_scored_and_one_wins(spark, awkward):
     rows = rows_of(plans.grid_search(spark, awkward.folder))
     tuned = trainable_nodes(awkward) & {node_of(node) for node in awkward.nodes if node.param_grid is not None}

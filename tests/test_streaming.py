@@ -19,7 +19,7 @@ from sitewarden.streaming.safety import AlarmStream, LabelCountStream, LabelStre
 from tests import table_checks
 from tests.awkward_fleet import MIDNIGHT
 from tests.brute_force import cameras, federation, messaging, safety
-from tests.brute_force.fleet import SECOND
+from tests.brute_force.fleet import SECOND, Fleet
 from tests.support import assert_holds, side_by_side
 from tests.table_checks import RULES, STATUSES
 
@@ -114,6 +114,17 @@ def test_a_running_stream_follows_its_feed_and_clears_its_old_state(spark, awkwa
         job.start()
 
 
+def test_rows_delivered_behind_the_feed_are_quarantined(spark, awkward, tmp_path, out):
+    log, job = Inputs(spark, awkward.folder).read(MODEL_UPDATES), FreshUpdateStream(spark, str(tmp_path / "feed"), out)
+    for piece in (Period(since=CUTS[0]), Period(until=CUTS[0])):
+        piece.of(log).write.parquet(job.feed_dir, mode="append")
+        job.catch_up()
+    behind = [row for row in awkward.model_updates if row.arrival_ts < MIDNIGHT - SECOND]
+    in_order = Fleet(None, model_updates=[row for row in awkward.model_updates if row not in behind])
+    assert_holds(job.store.read(outputs.out_of_order(MODEL_UPDATES)), behind)
+    assert_holds(job.store.read(outputs.FRESH_UPDATES), federation.drop_stale(in_order))
+
+
 def test_a_side_input_is_derived_again_only_when_its_files_change(spark, tmp_path):
     def deliver():
         MESSAGES.empty(spark).write.parquet(str(tmp_path / "messages.parquet"), mode="append")
