@@ -1,21 +1,28 @@
 """Picking *leaders*: rows that come at least a given time after the previous leader.
 
 Aggregation rounds and save batches are both timed from the row that ended the last wait. That fits
-neither fixed windows nor sessions, and takes a scan in order, which runs over Arrow batches.
-
-No task scans more than a bounded piece of a key. A longer key is cut by time and its pieces are
-scanned side by side, each starting from the leaders that the earlier pieces reported last time.
-Pieces whose starting point turns out different are scanned again until none does. Every pass settles
-at least one more piece, so the result is exact; pauses in the traffic make a few passes enough.
+neither fixed windows nor sessions. It takes a scan in order, which here jumps from leader to leader
+through sorted Arrow batches.
+
+No task scans more than a bounded piece of a key. A longer key is cut up and its pieces are scanned
+side by side, each starting from *seeds*: the leaders that the earlier pieces reported last time.
+Pieces whose seeds turn out different are scanned again until none does. Every pass settles at least
+one more piece, so the result is exact. Any pause in the traffic makes what follows independent of
+the timing before it, so a few passes are enough unless a key never pauses.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from math import inf
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -23,12 +30,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from sitewarden.operators.ordered import by_time, numbered
 from sitewarden.session import materialize
 
-PIECE_ROWS = 500_000
-
-_INPUTS = (
-    "_is_first", "_earlier_leaders", "_us", "_id", "_wait_us", "_eligible", "_limit", "_origin", "_version"
-)
-_OUTPUTS = ("n_leaders", "leader_id", "leader_us")
+PIECE_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -36,8 +38,8 @@ class Throttle:
     """Which rows lead. Each key's rows are taken by ``time``, then by their unique ``row_id``.
 
     A row leads if it is ``eligible``, comes ``wait_us`` or more after the previous leader, and fewer
-    than ``limit`` rows have led. With ``origin`` and ``version``, its version must also be above that
-    of every earlier leader of the same origin.
+    than ``limit`` rows have led; these two figures are fixed per key. With ``origin`` and ``version``,
+    its version must also be above that of every earlier leader of the same origin.
     """
 
     keys: Sequence[str]
@@ -50,21 +52,42 @@ class Throttle:
     version: Column | None = None
 
 
+class _Rows(NamedTuple):
+    """What the scan reads. In a DataFrame, each of these columns has a leading underscore."""
+
+    is_first: np.ndarray
+    seeded_leaders: np.ndarray  # on a seed, the number of leaders before its piece; otherwise 0
+    us: np.ndarray
+    id: np.ndarray
+    wait_us: np.ndarray
+    eligible: np.ndarray
+    limit: np.ndarray
+    origin: np.ndarray
+    version: np.ndarray
+
+
+class _Lead(NamedTuple):
+    """What the scan adds."""
+
+    n_leaders: int = 0
+    leader_id: int | None = None
+    leader_us: int | None = None
+
+
 def with_leaders(rows: DataFrame, throttle: Throttle, piece_rows: int = PIECE_ROWS) -> DataFrame:
-    """Add ``n_leaders``, ``leader_id`` and ``leader_us``: the leaders up to and including each row,
-    and the id and epoch microseconds of the last of them."""
+    """Add ``n_leaders`` up to and including each row, and the last one's ``leader_id`` and time ``leader_us``."""
+    keys, us = list(throttle.keys), F.unix_micros(throttle.time)
     inputs = {
         "_piece": F.lit(0).cast("bigint"),
-        "_earlier_leaders": F.lit(0).cast("bigint"),
-        "_us": F.unix_micros(throttle.time),
+        "_seeded_leaders": F.lit(0).cast("bigint"),
+        "_us": us,
         "_id": F.col(throttle.row_id),
         "_wait_us": throttle.wait_us,
         "_eligible": throttle.eligible,
-        "_limit": F.coalesce(F.lit(throttle.limit), F.lit(inf)),
-        "_origin": F.coalesce(F.lit(throttle.origin), F.lit("")),
-        "_version": F.unix_micros(throttle.time) if throttle.version is None else throttle.version,
+        "_limit": F.lit(inf) if throttle.limit is None else throttle.limit,
+        "_origin": F.lit(0) if throttle.origin is None else throttle.origin,
+        "_version": us if throttle.version is None else throttle.version,
     }
-    keys = list(throttle.keys)
     staged = materialize(rows).withColumns(inputs)
     long_keys = staged.groupBy(*keys).count().where(F.col("count") > piece_rows)
     if long_keys.isEmpty():
@@ -97,7 +120,7 @@ def _settle_seeds(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _last_leaders(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per piece and origin, how many rows led and which was the last."""
-    leaders = _scan(staged, keys, staged.columns).where(F.col("leader_id") == F.col("_id"))
+    leaders = _scan(staged, keys, staged.columns, leaders_only=True)
     return leaders.groupBy(*keys, "_piece", "_origin").agg(
         F.count("*").alias("_n"),
         F.max(F.struct("_us", "_id", "_wait_us", "_eligible", "_limit", "_origin", "_version")).alias("_last"),
@@ -113,41 +136,68 @@ def _seeds_from(reports: DataFrame, origins: DataFrame, keys: Sequence[str]) ->
     latest = F.array(F.max("_last").over(before(*keys)), F.max("_last").over(before(*keys, "_origin")))
     return (
         origins.join(reports, origins.columns, "left")
-        .select(*keys, "_piece", F.sum("_n").over(before(*keys)).alias("_earlier_leaders"), latest.alias("_seeds"))
-        .select(*keys, "_piece", "_earlier_leaders", F.inline(F.array_compact("_seeds")))
+        .select(*keys, "_piece", F.sum("_n").over(before(*keys)).alias("_seeded_leaders"), latest.alias("_seeds"))
+        .select(*keys, "_piece", "_seeded_leaders", F.inline(F.array_compact("_seeds")))
         .distinct()
     )
 
 
-def _scan(staged: DataFrame, keys: Sequence[str], keep: list[str]) -> DataFrame:
-    """Run over every piece in order. Seeds are earlier than the piece's rows, so they come first."""
+def _scan(staged: DataFrame, keys: Sequence[str], keep: list[str], leaders_only: bool = False) -> DataFrame:
+    """Run over every piece in order. Its seeds are earlier than its rows, and are left out of the result."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner = _Scanner()
+        for batch in batches:
+            rows = _Rows(*[batch.column(f"_{name}").to_numpy(zero_copy_only=False) for name in _Rows._fields])
+            changes = dict(scanner.changes(rows))
+            last_change = np.repeat(np.arange(len(changes)), np.diff([*changes, batch.num_rows]))
+            result = batch.select(keep)
+            for name, values in zip(_Lead._fields, zip(*changes.values(), strict=True), strict=True):
+                result = result.append_column(name, pa.array(values, pa.int64()).take(last_change))
+            result = result.filter(rows.seeded_leaders == 0)
+            yield result.filter(pc.equal(result["leader_id"], result["_id"])) if leaders_only else result
+
     in_order = Window.partitionBy(*keys, "_piece").orderBy("_us", "_id")
-    schema = StructType([*staged.select(*keep).schema, *[StructField(name, LongType()) for name in _OUTPUTS]])
+    schema = StructType([*staged.select(*keep).schema, *[StructField(name, LongType()) for name in _Lead._fields]])
     return (
         staged.withColumn("_is_first", F.row_number().over(in_order) == 1)
         .sortWithinPartitions(*keys, "_piece", "_us", "_id")
-        .mapInArrow(lambda batches: _scan_batches(batches, keep), schema)
+        .mapInArrow(scan, schema)
     )
 
 
-def _scan_batches(batches: Iterator[pa.RecordBatch], keep: list[str]) -> Iterator[pa.RecordBatch]:
-    """A seed is a row with ``_earlier_leaders``. It leads without a test, and is left out of the result."""
-    n_leaders, leader_id, leader_us, versions = 0, None, None, {}
-    for batch in batches:
-        states = []
-        rows = zip(*[batch.column(name).to_numpy(zero_copy_only=False).tolist() for name in _INPUTS], strict=True)
-        for is_first, earlier_leaders, us, row_id, wait_us, eligible, limit, origin, version in rows:
-            if is_first:
-                n_leaders, leader_id, leader_us, versions = 0, None, None, {}
-            has_waited = leader_us is None or us >= leader_us + wait_us
-            if earlier_leaders or (
-                eligible and has_waited and n_leaders < limit and version > versions.get(origin, -inf)
-            ):
-                n_leaders, leader_id, leader_us, versions[
-                    origin
-                ] = earlier_leaders or n_leaders + 1, row_id, us, version
-            states.append((n_leaders, leader_id, leader_us))
-        result = batch.select(keep)
-        for position, name in enumerate(_OUTPUTS):
-            result = result.append_column(name, pa.array([state[position] for state in states], pa.int64()))
-        yield result.filter(batch.column("_earlier_leaders").to_numpy() == 0)
+class _Scanner:
+    """The state of a scan, kept because a piece may run on from one batch into the next."""
+
+    def __init__(self) -> None:
+        self._start_piece()
+
+    def changes(self, rows: _Rows) -> Iterator[tuple[int, _Lead]]:
+        """The positions from which another lead holds, the batch's first among them."""
+        for start, end in pairwise(np.union1d([0, len(rows.us)], np.flatnonzero(rows.is_first)).tolist()):
+            if rows.is_first[start]:
+                self._start_piece()
+            yield start, self._lead
+            at = start
+            while (at := self._next_leader(rows, at, end)) < end:
+                self._lead = _Lead(rows.seeded_leaders[at] or self._lead.n_leaders + 1, rows.id[at], rows.us[at])
+                self._versions[rows.origin[at]] = rows.version[at]
+                yield at, self._lead
+                at += 1
+
+    def _start_piece(self) -> None:
+        self._lead = _Lead()
+        self._versions: dict[object, float] = {}
+
+    def _next_leader(self, rows: _Rows, start: int, end: int) -> int:
+        """The first position from ``start`` that leads, or ``end``. A seed leads without any test."""
+        if start == end or rows.seeded_leaders[start]:
+            return start
+        if self._lead.n_leaders >= rows.limit[start]:
+            return end
+        if self._lead.n_leaders:
+            start = bisect_left(rows.us, self._lead.leader_us + rows.wait_us[start], start, end)
+        for at in range(start, end):
+            if rows.eligible[at] and rows.version[at] > self._versions.get(rows.origin[at], -inf):
+                return at
+        return end

@@ -89,6 +89,12 @@ def test_unbroken_traffic_is_exact_in_pieces(spark):
     assert rounds_of(spark, arrivals, length=timedelta(seconds=7), piece_rows=10) == expected
 
 
+def test_a_piece_may_span_arrow_batches(spark):
+    arrivals = [(second, "a", float(second % 20)) for second in range(40)]
+    with with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert rounds_of(spark, arrivals) == [second - second % 5 for second in range(20)] + [None] * 16 + [36] * 4
+
+
 def test_rounds_with_replays_are_exact_in_pieces(spark, awkward):
     inputs = Inputs(spark, awkward.folder)
     rosters = peers.logged_rosters(inputs.read(MESSAGES))
