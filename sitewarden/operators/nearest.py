@@ -59,7 +59,7 @@ def nearest_of_peers(
     """
     source = F.col(alignment.source)
     is_anchor = source == anchor
-    timeline = Window.partitionBy(alignment.group, "_block").orderBy("ts", is_anchor, *alignment.identity)
+    timeline = Window.partitionBy("_block", alignment.group).orderBy("ts", is_anchor, *alignment.identity)
     candidates = {f"_candidate{n}": F.when(source == peer, _partner(alignment, carry)) for n, peer in enumerate(peers)}
     matches = F.struct(*[F.col(name).alias(peer) for name, peer in zip(candidates, peers, strict=True)])
 
@@ -83,7 +83,7 @@ def nearest_of_all(
     and the anchor is its own. Rows are shuffled once; the copy per source is made afterwards.
     """
     source, partner = F.col(alignment.source), _partner(alignment, carry)
-    block = (alignment.group, "_block")
+    block = ("_block", alignment.group)
     asks = F.col("_block") == alignment.block()
     if is_anchor is not None:
         asks &= is_anchor

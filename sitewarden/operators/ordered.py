@@ -105,7 +105,7 @@ def _accumulate(
 
     def brought_forward(blocks: DataFrame) -> DataFrame:
         return materialize(
-            blocks.groupBy(*ordering.keys, "_block")
+            blocks.groupBy("_block", *ordering.keys)
             .agg(F.count("*").alias("_size"), *[combine(name).alias(name) for name, (combine, _) in totals.items()])
             .withColumns(totals_before(Window.partitionBy(*ordering.keys).orderBy(direction("_block"))))
         )
@@ -120,6 +120,7 @@ def _accumulate(
         openings = brought_forward(blocks)
 
     is_row = F.isnull("_size")
-    within_block = Window.partitionBy(*ordering.keys, "_block").orderBy(is_row, *map(direction, ordering.order))
+    # Spark sorts fastest on the first column, and blocks differ sooner than site ids do.
+    within_block = Window.partitionBy("_block", *ordering.keys).orderBy(is_row, *map(direction, ordering.order))
     opened_blocks = blocks.unionByName(openings, allowMissingColumns=True)
     return opened_blocks.withColumns(totals_before(within_block)).where(is_row).drop("_block", "_size")

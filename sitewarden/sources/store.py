@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitewarden.functions.columns import named
+from sitewarden.functions.columns import all_of, named
 from sitewarden.session import run_together
 from sitewarden.sources import folders
 
 # A merge folds the revisions into a new snapshot once a reader has this many to go through.
-REVISIONS_PER_SNAPSHOT = 50
+REVISIONS_PER_SNAPSHOT = 200
 
 
 @dataclass(frozen=True)
@@ -88,6 +88,15 @@ class Store:
             table.conform(changes.where(~F.col("removed")))
         )
 
+    def matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The current rows that have one of ``keys``, which lists values of some key columns.
+
+        The range of those values goes down to the scan, so files of long-settled history are skipped.
+        """
+        bounds = keys.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in keys.columns]).toArrow()
+        in_range = all_of(F.col(name).between(*ends) for name, ends in bounds.to_pylist()[0].items())
+        return self.read(table).where(in_range).join(keys, keys.columns, "left_semi")
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. ``rows`` must hold each key once."""
         path = self._appended(table)
@@ -103,13 +112,11 @@ class Store:
     def merge(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows`` by key.
 
-        ``replacing`` lists values of some key columns. Stored rows that have one of them, and that
-        ``rows`` does not bring again, are removed.
+        Stored rows ``matching`` the keys in ``replacing`` are removed, unless ``rows`` brings them again.
         """
         changes = table.conform(rows).withColumn("removed", F.lit(False))
         if replacing is not None:
-            replaced = self.read(table).join(replacing, replacing.columns, "left_semi")
-            gone = _without_keys_of(replaced, rows, table.key)
+            gone = _without_keys_of(self.matching(table, replacing), rows, table.key)
             changes = changes.unionByName(gone.withColumn("removed", F.lit(True)))
         revision = max(self._revisions(table), default=0) + 1
         self._write(table, changes, f"{self._snapshot(table)}/revision={revision}", partitioned=False)

@@ -92,7 +92,7 @@ class DatasetFusionStream(StreamJob):
         log = carried.unionByName(batch)
         commands, headers = recordings.commands(log), materialize(datasets.dataset_headers(log))
         held = materialize(datasets.held_datasets(headers, commands, self.min_devices))
-        changed_runs = held.join(carried, "seq", "left_anti").select("run_seq")
+        changed_runs = materialize(held.where("ready").join(carried, "seq", "left_anti").select("run_seq"))
         rows = datasets.ready_rows(log, held.join(changed_runs, "run_seq", "left_semi"))
         fused = materialize(datasets.fuse_datasets(rows, self.inputs.read(NODES), self.tolerance))
 

@@ -79,8 +79,7 @@ class LabelCountStream(StreamJob):
         sums = [F.sum(named(name)).alias(name) for name in counts]
         added = materialize(batch.groupBy(*table.key).agg(*sums))
         totals = (
-            self.store.read(table)
-            .join(added, list(table.key), "left_semi")
+            self.store.matching(table, added.select(*table.key))
             .unionByName(added.withColumn("last_step", F.lit(-1)))
             .groupBy(*table.key)
             .agg(*sums, F.max("last_step").alias("last_step"))

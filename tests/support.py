@@ -17,6 +17,11 @@ def rows_of(frame):
     return records(frame.toArrow())
 
 
+def plan_of(frame):
+    """A DataFrame's physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def brute_force_of(query):
     """The plain Python version of a query; None if its result is not exact."""
     area = query.__module__.removeprefix("sitewarden.plans.")

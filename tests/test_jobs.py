@@ -104,6 +104,14 @@ def test_region_loads_may_come_backwards_and_twice(spark, awkward, out):
     assert_holds(regions.list_regions(store.read(outputs.REGIONS)), slow_cameras.upsert_rois(awkward))
 
 
+@pytest.mark.parametrize("job", [federation.gate_models])
+def test_repeating_an_earlier_load_leaves_the_registry_right(spark, awkward, job, stores):
+    first, _ = successive_periods(inputs.Inputs(spark, awkward.folder).read(inputs.MODEL_UPDATES), 2)
+    store = federation.update_registry(spark, awkward.folder, stores[job].result().root, *first)
+    table_checks.check_gate(store, awkward)
+    assert_holds(store.read(outputs.MODEL_REGISTRY), slow_federation.best_model_registry(awkward))
+
+
 def test_region_files_are_read_from_a_folder(spark, out, tmp_path):
     files = {
         "cam1": "door: {y2: 4, x1: 1, x2: 2, y1: 3}\nbay: {x1: 0, x2: 9, y1: 0, y2: 9}",

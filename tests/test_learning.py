@@ -87,6 +87,15 @@ def test_folds_are_balanced_in_size_and_by_class(trainable):
         assert max(sizes) - min(sizes) <= 1
 
 
+def test_standardised_rows_are_centred_and_scaled_per_node(spark, awkward, out):
+    rows = rows_of(jobs.fit_scalers(spark, awkward.folder, out).read(outputs.STANDARDISED_ROWS))
+    assert len(rows) == len(brute_force.usable_rows(awkward))
+    for own in by_node(rows).values():
+        features = np.array([row.features for row in own])
+        assert np.allclose(features.mean(axis=0), 0)
+        assert np.allclose(features.std(axis=0), [len(own) > 1] * 12 + [0])
+
+
 def test_forests_predict_held_out_rows(predicted, sample):
     expected = [row.row_id for row in brute_force.usable_rows(sample) if node_of(row) in by_node(predicted)]
     assert set(by_node(predicted)) == trainable_nodes(sample)

@@ -12,16 +12,12 @@ from sitewarden.rules import load_local_rules
 from sitewarden.sources.inputs import DETECTIONS, FRAMES, MESSAGES, NODES, ROI_UPLOADS, Inputs
 from tests.brute_force import messaging as slow_messaging
 from tests.brute_force.fleet import grouped
-from tests.support import assert_holds, brute_force_of, rows_of, with_settings
+from tests.support import assert_holds, brute_force_of, plan_of, rows_of, with_settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def largest_share(frame):
     """The share of a DataFrame's rows that its fullest task produces."""
     sizes = frame.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*frame.columns))).collect()

@@ -8,6 +8,7 @@ import pytest
 from sitewarden.sources import folders
 from sitewarden.sources import store as store_module
 from sitewarden.sources.store import Store, Table
+from tests.support import plan_of
 
 SCHEMA = "site_id string, item int, value string"
 PLAIN = Table("plain", SCHEMA, key=("site_id", "item"))
@@ -70,6 +71,13 @@ def test_merge_inserts_updates_removes_and_restores(store, frame):
     assert stored(store, REVISABLE) == [("a", 2, "back"), ("a", 3, "only"), ("b", 1, "old")]
 
 
+def test_looking_up_keys_pushes_their_range_down_to_the_files(store, frame):
+    store.merge(REVISABLE, frame(*[("a", item, "x") for item in range(6)]))
+    found = store.matching(REVISABLE, frame(("", 2, ""), ("", 4, "")).select("item"))
+    assert sorted(row.item for row in found.collect()) == [2, 4]
+    assert "GreaterThanOrEqual(item,2), LessThanOrEqual(item,4)" in plan_of(found)
+
+
 def test_many_revisions_are_folded_into_a_snapshot(store, frame, monkeypatch):
     monkeypatch.setattr(store_module, "REVISIONS_PER_SNAPSHOT", 2)
     for item in range(3):
