@@ -17,12 +17,6 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "FATAL",
-        # The tests run many small, similar plans, so compiled code is shared as widely as possible.
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.codegen.useIdInClassName": "false",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
         # No result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
