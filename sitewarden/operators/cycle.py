@@ -5,9 +5,6 @@ A node's *standing* is the model that it runs, that model's score, and whether i
 
 from __future__ import annotations
 
-import math
-from itertools import groupby
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -136,14 +133,10 @@ def first_standings(baselines: DataFrame) -> DataFrame:
 
 def _assemble(chunks: pa.Table) -> dict[str, np.ndarray]:
     """A model's complete tensors, each put together from its chunks."""
-    ordered = chunks.sort_by([("tensor", "ascending"), ("chunk", "ascending")]).to_struct_array()
     weights = {}
-    for name, group in groupby(ordered, key=lambda chunk: chunk["tensor"].as_py()):
-        parts = list(group)
-        lists = [
-            part[field].values for part in parts for field in ("float_values", "int_values") if part[field].is_valid
-        ]
-        values, shape = [one.to_numpy(zero_copy_only=False) for one in lists], parts[0]["shape"].as_py()
-        if values and None not in shape and sum(map(len, values)) == math.prod(shape):
-            weights[name] = np.concatenate(values).reshape(shape)
+    for name, parts in chunks.to_pandas().sort_values("chunk").groupby("tensor"):
+        lists = [*parts["float_values"].dropna(), *parts["int_values"].dropna()]
+        shape = parts["shape"].iloc[0]
+        if lists and (shape >= 0).all() and sum(map(len, lists)) == shape.prod():
+            weights[name] = np.concatenate(lists).reshape(shape.astype(int))
     return weights

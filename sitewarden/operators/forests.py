@@ -136,6 +136,10 @@ def _fit_large_forest(samples: DataFrame, forest: Row, keys: Sequence[str], seed
     saved = scratch_folder(samples.sparkSession, "forest")
     trees.save(saved)
 
+    # MLlib gives a leaf no threshold, and -1 for its feature and its children.
+    def threshold(values: Column) -> Column:
+        return F.coalesce(F.get(values, 0), F.lit(0.0))
+
     def child(side: str) -> Column:
         return F.transform("nodes", lambda node: F.greatest(node[side], node["id"]))
 
@@ -155,9 +159,7 @@ def _fit_large_forest(samples: DataFrame, forest: Row, keys: Sequence[str], seed
             F.lit(np.where(scaler.std.toArray() > 0, scaler.std.toArray(), 1.0)).alias("scale"),
             F.lit([0]).alias("roots"),
             F.transform("nodes.split.featureIndex", lambda index: F.greatest(index, F.lit(0))).alias("feature"),
-            F.transform(
-                "nodes.split.leftCategoriesOrThreshold", lambda at: F.coalesce(F.get(at, 0), F.lit(0.0))
-            ).alias("threshold"),
+            F.transform("nodes.split.leftCategoriesOrThreshold", threshold).alias("threshold"),
             child("leftChild").alias("left"),
             child("rightChild").alias("right"),
             F.flatten(F.transform("nodes", shares)).alias("shares"),
@@ -170,6 +172,7 @@ def _feature_matrix(rows: pa.Table) -> np.ndarray:
 
 
 def _grow_groves(rows: pa.Table, keys: Sequence[str], seed: int, schema: pa.Schema) -> pa.Table:
+    """One task's share of a forest's trees. Sorted rows and seeds by tree number make it repeatable."""
     rows = rows.sort_by("row_id")
     task = rows.slice(0, 1).to_pylist()[0]
     x = _feature_matrix(rows)
@@ -188,6 +191,7 @@ def _grow_groves(rows: pa.Table, keys: Sequence[str], seed: int, schema: pa.Sche
 
 
 def _predict_shard(rows: pa.Table, groves: pa.Table, keep: list[str]) -> pa.Table:
+    """The class with most votes over all of one forest's groves, for each row and size."""
     if not rows.num_rows or not groves.num_rows:
         return rows.select(keep).slice(0, 0).append_column("predictions", pa.array([], pa.list_(pa.int32())))
     groves = groves.sort_by("first_tree")

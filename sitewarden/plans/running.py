@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from sitewarden.session import scratch_folder
+from sitewarden.session import scratch_folder, shuffle_at_most
 from sitewarden.sources.inputs import Inputs
 from sitewarden.sources.store import Store
 from sitewarden.streaming.job import StreamJob
@@ -23,4 +23,7 @@ def run_stream(job: type[StreamJob], spark: SparkSession, data_dir: str, **setti
     """Replay the job's source table in ``data_dir`` through a streaming job, to its end."""
     folder = scratch_folder(spark, job.__name__)
     stream = job(spark, f"{folder}/feed", f"{folder}/output", **settings)
-    return replay(stream, Inputs(spark, data_dir).spread(job.source))
+    inputs = Inputs(spark, data_dir)
+    # Streaming state takes files for every shuffle partition in every micro-batch, however little it holds.
+    with shuffle_at_most(spark, max(inputs.n_splits(job.source), spark.sparkContext.defaultParallelism)):
+        return replay(stream, inputs.spread(job.source))

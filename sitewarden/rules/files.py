@@ -36,11 +36,9 @@ KEY_ALIASES = {
 
 _RULE_KEYS = ("name", "label", "priority", "conditions")
 _CONDITION_KEYS = ("label_type", "confidence_min", "area", "pose")
-# Columns that stand beside the labels in a labelled table.
-_TAKEN_NAMES = (
-    "seq", "site_id", "device_id", "ts", "arrival_ts", "frame_id", "roi_id", "box_no", "run_seq",
-    "step", "revision", "removed",
-)
+# Columns that stand beside the labels in tables or while they are computed.
+_TAKEN_NAMES = """seq site_id device_id ts arrival_ts frame_id roi_id box_no run_seq block matches step revision removed
+                  minute_ts n_detections n_people last_step""".split()
 
 
 class RuleFileError(ValueError):

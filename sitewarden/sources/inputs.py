@@ -88,7 +88,11 @@ class Inputs:
         """One table, under its declared schema."""
         return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
 
+    def n_splits(self, table: Table) -> int:
+        """The number of tasks that it takes to read a table."""
+        return self.read(table).rdd.getNumPartitions()
+
     def spread(self, table: Table) -> DataFrame:
         """Like ``read``, for rows that take much work each: a table too small to occupy every core is dealt out."""
         rows, n_cores = self.read(table), self.spark.sparkContext.defaultParallelism
-        return rows.repartition(n_cores, *table.key) if rows.rdd.getNumPartitions() < n_cores else rows
+        return rows.repartition(n_cores, *table.key) if self.n_splits(table) < n_cores else rows

@@ -3,9 +3,9 @@
 Nothing here overwrites or deletes a file. ``append`` skips the keys that a table already holds.
 A table whose rows can change keeps the changes beside the original rows::
 
-    site_status/snapshot=0/revision=0/    appended rows
-    site_status/snapshot=0/revision=1/    rows that a merge inserted, changed or removed
-    site_status/snapshot=1/revision=0/    the whole table after a replace
+    fused_detections/snapshot=0/revision=0/    appended rows
+    fused_detections/snapshot=0/revision=1/    rows that a merge inserted, changed or removed
+    fused_detections/snapshot=1/revision=0/    the whole table after a replace
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -151,16 +151,15 @@ class Store:
     def _scan(self, table: Table, path: str) -> DataFrame:
         if not folders.exists(self.spark, path):
             return table.empty(self.spark)
-        rows = table.conform(self.spark.read.schema(table.schema).parquet(path))
+        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", not table.partition_by)
+        rows = table.conform(reader.parquet(path))
         # Partition columns are ids that are never null, but Spark reads an empty one back as null.
         return rows.fillna("", list(table.partition_by)) if table.partition_by else rows
 
     def _latest_changes(self, table: Table, revisions: list[int]) -> DataFrame:
         snapshot = self._snapshot(table)
-        reader = self.spark.read.schema(f"{table.schema}, removed boolean, revision int")
-        changes = reader.option("basePath", snapshot).parquet(
-            *[f"{snapshot}/revision={number}" for number in revisions]
-        )
+        reader = self.spark.read.schema(f"{table.schema}, removed boolean, revision int").option("basePath", snapshot)
+        changes = reader.parquet(*[f"{snapshot}/revision={number}" for number in revisions])
         newest_first = Window.partitionBy(*table.key).orderBy(F.desc("revision"))
         return changes.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
 
@@ -177,5 +176,5 @@ class Store:
 
 def _without_keys_of(rows: DataFrame, others: DataFrame, key: tuple[str, ...]) -> DataFrame:
     keys = others.select(*[named(name).alias(f"_stored_{name}") for name in key])
-    same_key: list[Column] = [named(name).eqNullSafe(named(f"_stored_{name}")) for name in key]
+    same_key = [named(name).eqNullSafe(named(f"_stored_{name}")) for name in key]
     return rows.join(keys, same_key, "left_anti")

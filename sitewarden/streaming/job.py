@@ -134,9 +134,8 @@ class StreamJob(ABC):
             folders.create(self.spark, f"{self._work_dir}/finished")
         steps = folders.numbered_subfolders(self.spark, self._work_dir, "step")
         if self.holds_back and steps:
-            self.process(
-                self.source.empty(self.spark), Step(self.store, self._work_dir, steps[-1] + 1, _END_OF_TIME_US)
-            )
+            last_step = Step(self.store, self._work_dir, steps[-1] + 1, reached_us=_END_OF_TIME_US)
+            self.process(self.source.empty(self.spark), last_step)
         return self.store
 
     def _is_finished(self) -> bool:

@@ -60,6 +60,12 @@ def test_steps_are_repeatable_and_read_together(store, frame):
     assert [store.step(step_no).is_written(BY_SITE) for step_no in (1, 2)] == [True, False]
 
 
+def test_steps_may_follow_a_whole_load(store, frame):
+    store.append(PLAIN, frame(("a", 1, "x")))
+    store.step(0).append(PLAIN, frame(("a", 2, "x")))
+    assert stored(store, PLAIN) == [("a", 1, "x"), ("a", 2, "x")]
+
+
 def test_merge_inserts_updates_removes_and_restores(store, frame):
     store.append(REVISABLE, frame(("a", 1, "old"), ("a", 2, "old"), ("b", 1, "old")))
     store.merge(REVISABLE, frame(("a", 1, "new"), ("c", 1, "new")))
