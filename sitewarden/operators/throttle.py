@@ -8,7 +8,8 @@ No task scans more than a bounded piece of a key. A longer key is cut up and its
 side by side, each starting from *seeds*: the leaders that the earlier pieces reported last time.
 Pieces whose seeds turn out different are scanned again until none does. Every pass settles at least
 one more piece, so the result is exact. Any pause in the traffic makes what follows independent of
-the timing before it, so a few passes are enough unless a key never pauses.
+the timing before it, so a few passes are usually enough. For a key that never pauses, guessing ahead
+is futile, and its remaining pieces are scanned once each, one after another.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sitewarden.operators.ordered import by_time, numbered
-from sitewarden.session import materialize
+from sitewarden.session import materialize, materialize_all, materialize_by
 
 PIECE_ROWS = 1_000_000
+# After this many passes over all unsettled pieces, each further pass reads only the earliest.
+FULL_PASSES = 6
 
 
 @dataclass(frozen=True)
@@ -95,7 +98,7 @@ def with_leaders(rows: DataFrame, throttle: Throttle, piece_rows: int = PIECE_RO
 
     long_keys = materialize(long_keys)
     positions = numbered(staged.join(long_keys, keys, "left_semi"), by_time(keys, throttle.time, "_id"), "_piece")
-    pieces = materialize(positions.withColumn("_piece", F.floor(F.col("_piece") / piece_rows)))
+    pieces = materialize_by(positions.withColumn("_piece", F.floor(F.col("_piece") / piece_rows)), "_piece")
     seeds = _settle_seeds(pieces.select(*keys, *inputs), keys)
     everything = staged.join(long_keys, keys, "left_anti").unionByName(pieces)
     return _scan(everything.unionByName(seeds, allowMissingColumns=True), keys, rows.columns)
@@ -108,14 +111,21 @@ def _settle_seeds(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     origins = materialize(pieces.select(*piece, "_origin").distinct())
     seeds = candidates.limit(0)
     reports = materialize(_last_leaders(candidates, keys))
+    n_passes = 1
     while True:
         wanted = materialize(_seeds_from(reports, origins, keys).select(*seeds.columns))
         unsettled = materialize(wanted.exceptAll(seeds).union(seeds.exceptAll(wanted)).select(*piece).distinct())
-        if unsettled.isEmpty():
+        earliest = unsettled.agg(F.min("_piece")).first()[0]
+        if earliest is None:
             return seeds
-        seeds = wanted
-        rescanned = _last_leaders(candidates.union(seeds).join(unsettled, piece, "left_semi"), keys)
-        reports = materialize(reports.join(unsettled, piece, "left_anti").unionByName(rescanned))
+        is_due = F.col("_piece") >= earliest if n_passes < FULL_PASSES else F.col("_piece") == earliest
+        due = unsettled.where(is_due)
+        rescanned = _last_leaders(candidates.union(wanted).where(is_due).join(due, piece, "left_semi"), keys)
+        reports, seeds = materialize_all(
+            reports.join(due, piece, "left_anti").unionByName(rescanned),
+            wanted.where(is_due).union(seeds.where(~is_due)),
+        )
+        n_passes += 1
 
 
 def _last_leaders(staged: DataFrame, keys: Sequence[str]) -> DataFrame:

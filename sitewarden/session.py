@@ -99,6 +99,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*[f"saved_{name}" for name in rows.columns]).checkpoint().toDF(*rows.columns)
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like ``materialize``, but as a table from which the rows of one value of ``column`` can be read alone."""
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path, partitionBy=column)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialise several DataFrames side by side."""
     return run_together(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sitewarden.operators import peers, recordings, rounds
+from sitewarden.operators import peers, recordings, rounds, throttle
 from sitewarden.operators.nearest import Alignment, nearest_of_all, nearest_of_peers
 from sitewarden.operators.ordered import by_time, following, preceding
 from sitewarden.sources.inputs import FRAMES, MESSAGES, MODEL_UPDATES, NODES, Inputs
@@ -83,7 +83,8 @@ def test_only_openers_make_their_replays_stale(spark):
     assert rounds_of(spark, [(0, "a", 1.0), (1, "b", 1.0), (9, "a", 1.0), (10, "b", 1.0)]) == [0, 0, None, 3]
 
 
-def test_unbroken_traffic_is_exact_in_pieces(spark):
+def test_unbroken_traffic_is_exact_when_pieces_are_taken_in_turn(spark, monkeypatch):
+    monkeypatch.setattr(throttle, "FULL_PASSES", 2)
     arrivals = [(second, "a", float(second)) for second in range(40)]
     expected = [second - second % 7 for second in range(40)]
     assert rounds_of(spark, arrivals, length=timedelta(seconds=7), piece_rows=10) == expected
