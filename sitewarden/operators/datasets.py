@@ -142,10 +142,11 @@ def fuse_datasets(rows: DataFrame, nodes: DataFrame, tolerance: timedelta = DEFA
     """
     timed = rows.where(F.col("ts").isNotNull()).drop("seq")
     alignment = Alignment(group="run_seq", source="sender", identity=("row_no",), tolerance=tolerance)
-    matched = nearest_of_all(timed, alignment, ("labels_on", "labels_off"), F.col("sender") == F.col("device_id"))
+    is_own = F.col("sender") == F.col("device_id")
+    matched = nearest_of_all(timed, alignment, ("labels_on", "labels_off"), is_own, min_matches=F.col("n_devices"))
     n_flags = F.aggregate(F.map_values("matches"), F.lit(0), lambda n, partner: n + F.size(partner["labels_on"]))
     return (
-        with_node_status(matched.where(F.size("matches") == F.col("n_devices")), nodes)
+        with_node_status(matched, nodes)
         .withColumns({"n_flags": n_flags, "labels": F.col("matches")})
         .select("run_seq", "row_no", *NODE, "ts", "n_devices", "n_flags", "global_status", "labels")
     )

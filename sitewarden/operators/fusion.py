@@ -68,8 +68,8 @@ def fuse_all_devices(rows: DataFrame, carry: Sequence[str] = (), min_devices: in
     ``matches`` maps each device of the site to its partner row.
     """
     sites = rows.groupBy("site_id").agg(F.count_distinct("device_id").alias("n_devices"))
-    matched = nearest_of_all(rows, Alignment(), carry).withColumn("n_devices", F.size("matches"))
-    return join_summary(matched.where(F.col("n_devices") >= min_devices), sites, ["site_id", "n_devices"], "left_semi")
+    fusable = join_summary(rows, sites.where(F.col("n_devices") >= min_devices), ["site_id"])
+    return nearest_of_all(materialize(fusable), Alignment(), carry, min_matches=F.col("n_devices"))
 
 
 def device_matches(fused: DataFrame, *keep: Column | str) -> DataFrame:

@@ -75,12 +75,17 @@ def nearest_of_peers(
 
 
 def nearest_of_all(
-    rows: DataFrame, alignment: Alignment, carry: Sequence[str] = (), is_anchor: Column | None = None
+    rows: DataFrame,
+    alignment: Alignment,
+    carry: Sequence[str] = (),
+    is_anchor: Column | None = None,
+    min_matches: Column | int = 1,
 ) -> DataFrame:
     """The rows of anchor sources (by default all), each with ``matches``: a map from source to partner.
 
     The sources need not be known beforehand. The map has an entry for every source with a partner,
-    and the anchor is its own. Rows are shuffled once; the copy per source is made afterwards.
+    and the anchor is its own; anchors with fewer than ``min_matches`` entries are left out. Rows are
+    shuffled once, and the copy per source is made afterwards, only in blocks with enough sources.
     """
     source, partner = F.col(alignment.source), _partner(alignment, carry)
     block = ("_block", alignment.group)
@@ -95,6 +100,7 @@ def nearest_of_all(
         lanes = (
             rows.withColumn("_block", F.explode(alignment.blocks_in_reach()))
             .withColumn("_sources", F.collect_set(source).over(Window.partitionBy(*block)))
+            .where(F.size("_sources") >= min_matches)
             .withColumn("_peer", F.explode(F.when(asks, F.col("_sources")).otherwise(F.array(source))))
             .withColumn("_candidate", F.when(is_own, partner))
         )
@@ -106,9 +112,8 @@ def nearest_of_all(
             .drop("_block")
         )
 
-    return _matched(rows, alignment, match).withColumn(
-        "matches", F.map_concat(F.create_map(source, partner), "matches")
-    )
+    with_own = F.map_concat(F.create_map(source, partner), "matches")
+    return _matched(rows, alignment, match).where(F.size("matches") + 1 >= min_matches).withColumn("matches", with_own)
 
 
 def gap_us(partner: Column) -> Column:

@@ -91,6 +91,10 @@ def _pose(dice):
 
 
 def _detections(dice):
+    def label_type(ts):
+        is_busy = abs(ts - MIDNIGHT) < 3 * SECOND
+        return dice.mostly("person", "Person", None) if is_busy else dice.mostly("none", "person", rate=0.04)
+
     def detection(node):
         ts = dice.mostly(dice.time(8, SECOND // 4), dice.time(400, SECOND // 4)) + dice.mostly(0, 1, -1)
         x, y = dice.choice([10, 700, 1500, 1600, 1900, 1920]), dice.choice([10, 100, 500, 1000, 1080])
@@ -100,9 +104,7 @@ def _detections(dice):
             "ts": ts,
             "arrival_ts": ts + dice.mostly(SECOND, -SECOND, 30 * SECOND, 60 * SECOND, 60 * SECOND + 1, 10**9, rate=0.5),
             "roi_id": dice.mostly(1, 2, None),
-            "label_type": dice.mostly("person", "Person", None) if abs(ts - MIDNIGHT) < 3 * SECOND else dice.mostly(
-                "none", "person", rate=0.04
-            ),
+            "label_type": label_type(ts),
             "confidence": dice.mostly(0.9, 0.5, 0.6, 0.4999, NAN, None, INF, rate=0.3),
             "bbox_coords": dice.mostly(box, None, {**box, "y1": None}, dict.fromkeys(box, 2**31 - 1), rate=0.06),
             "keypoints": _pose(dice),
@@ -240,32 +242,11 @@ def _nodes(dice):
 
 def _messages(dice):
     def params():
-        odd = [
-            "10.0",
-            "1e1",
-            "2.5",
-            "0.5",
-            "-3",
-            "0",
-            "true",
-            "false",
-            "null",
-            '"10"',
-            '"true"',
-            '"1\\n"',
-            "[1]",
-            "{}",
-            "1e15",
-            "9" * 25,
-        ]
-        names = (
-            [f"classifier__{name}" for name in PARAMS] + dice.sample(["classifier__max_depth", "Other", "", "a.b"], 1)
-        )
-        return (
-            "{"
-            + ", ".join(f'"{name}": {dice.mostly(dice.choice("234"), "10", *odd, rate=0.3)}' for name in names)
-            + "}"
-        )
+        odd = [*r'10.0 1e1 2.5 0.5 -3 0 true false null "10" "true" "1\n" [1] {} 1e15'.split(), "9" * 25]
+        extra = dice.sample(["classifier__max_depth", "Other", "", "a.b"], 1)
+        names = [f"classifier__{name}" for name in PARAMS] + extra
+        members = [f'"{name}": {dice.mostly(dice.choice("234"), "10", *odd, rate=0.3)}' for name in names]
+        return "{" + ", ".join(members) + "}"
 
     def dataset_row(sender):
         text = time_text(dice.time(1, SECOND // 4), " ")
@@ -296,9 +277,8 @@ def _messages(dice):
             field: dice.mostly(body, "null", "[]", "{}", '"[1]"', rate=0.06),
         }
         repeated = dice.mostly("", '"id": 0, ')
-        return f"{dice.choice(ADDRESSES).replace('.', '_')}/{kind}", "{" + repeated + ", ".join(
-            f'"{k}": {v}' for k, v in fields.items()
-        ) + "}"
+        members = ", ".join(f'"{name}": {value}' for name, value in fields.items())
+        return f"{dice.choice(ADDRESSES).replace('.', '_')}/{kind}", "{" + repeated + members + "}"
 
     def command():
         interval = dice.mostly(dice.choice([1, 1.1, 2.5]), 0, -1, "2", True, 1e-9, 1e300)

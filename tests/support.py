@@ -33,16 +33,14 @@ def same(actual, expected):
     if isinstance(expected, dict | list) and isinstance(actual, str):
         actual = json.loads(actual)
     if isinstance(expected, dict):
-        return bool(actual is not None and actual.keys() == expected.keys()) and all(
-            same(actual[key], value) for key, value in expected.items()
-        )
+        has_same_keys = isinstance(actual, dict) and actual.keys() == expected.keys()
+        return has_same_keys and all(same(actual[key], value) for key, value in expected.items())
     if isinstance(expected, list):
         return isinstance(actual, list) and len(actual) == len(expected) and all(map(same, actual, expected))
     if isinstance(expected, float) and actual is not None:
         actual = float(actual) if actual in _SPELLED_NUMBERS else actual
-        return (
-            math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(actual) and math.isnan(expected))
-        )
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
     return actual == expected
 
 
