@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewarden.llm import language, packing, token_files
-from sitewarden.llm.tables import DOCUMENTS
+from sitewarden.llm import decontamination, language, main_text, near_duplicates, packing, surrogates, token_files
+from sitewarden.llm.tables import BENCHMARK, DOCUMENTS, PAGES
 from sitewarden.llm.tokenizing import Vocabulary
 from sitewarden.session import scratch_folder
 from sitewarden.sources.inputs import Inputs
@@ -36,3 +36,26 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack_documents(Inputs(spark, data_dir).read(DOCUMENTS), Vocabulary.load())
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_groups(Inputs(spark, data_dir).spread(DOCUMENTS))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates in place of its personal data."""
+    docs = Inputs(spark, data_dir).read(DOCUMENTS).select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, surrogates.session_key(spark))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item, as it stands or with other values."""
+    inputs = Inputs(spark, data_dir)
+    return decontamination.flag_contaminated(inputs.spread(DOCUMENTS), inputs.read(BENCHMARK))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = main_text.extract_main_text(Inputs(spark, data_dir).spread(PAGES))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
