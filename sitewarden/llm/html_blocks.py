@@ -30,7 +30,9 @@ ENDS = {
 
 # A comment, a tag, or a declaration. One that is never closed runs to the end of the page.
 MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?|<[!?/][^>]*+>?""",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
+    r"|<[!?/][^>]*+>?",
     re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -49,6 +51,11 @@ class Element:
     first: int = 0
     end: int = 0
 
+    @property
+    def make(self) -> tuple:
+        """Equal for siblings that a page's template stamps out alike."""
+        return self.parent, self.tag, self.names
+
     def holds(self, block_no: int) -> bool:
         """Whether that block lies within this element."""
         return self.first <= block_no < self.end

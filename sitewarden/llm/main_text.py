@@ -91,12 +91,11 @@ class Labeller:
         for n, (before, after) in enumerate(pairwise(elements)):
             likeness = 1 if before.tag == after.tag else 0.5
             yield n, n + 1, self.adjacency * likeness / max(before.distance(after) - 1, 1)
-        last_of_kind: dict[tuple, int] = {}
+        last_of_make: dict[tuple, int] = {}
         for n, element in enumerate(elements):
-            kind = (element.parent, element.tag, element.names)
-            if last_of_kind.get(kind, n) < n - 1:
-                yield last_of_kind[kind], n, self.kinship
-            last_of_kind[kind] = n
+            if last_of_make.get(element.make, n) < n - 1:
+                yield last_of_make[element.make], n, self.kinship
+            last_of_make[element.make] = n
 
 
 def extract_main_text(pages: DataFrame, labeller: Labeller = Labeller(), separator: str = " ") -> DataFrame:
@@ -146,6 +145,7 @@ class _Layout:
         self._page = page
         self._prose = [len(block.text) * (1 - block.link_share) for block in page.blocks]
         self._words = {element: _name_words(element) for element in page.elements}
+        self._lone_boxes = Counter(element.make for element in page.elements if _is_lone_box(element))
         self._container: dict[Element, Element] = {}
         self._declared: dict[Element | None, Element | None] = {None: None}
         for element in page.elements:
@@ -174,9 +174,9 @@ class _Layout:
         return min(self._scores[self._container[element]] / max(self._scores[self.body], 1), 1)
 
     def _container_of(self, element: Element) -> Element:
-        is_lone_box = element.end - element.first == 1 and not element.names and element.tag == "div"
-        is_text = element.tag in TEXT_TAGS or is_lone_box and self._page.blocks[element.first].element is element
-        return self._container[element.parent] if is_text else element
+        """A box around one block serves as a paragraph if it has no name, or is one of several of its make."""
+        is_paragraph = _is_lone_box(element) and (not element.names or self._lone_boxes[element.make] > 1)
+        return self._container[element.parent] if is_paragraph or element.tag in TEXT_TAGS else element
 
     def _is_article(self, element: Element) -> bool:
         return element.tag in ("article", "main") or bool(self._words[element] & ARTICLE_WORDS)
@@ -229,9 +229,14 @@ class _Layout:
 
     def _parts_of(self, article: Element) -> set[Element]:
         """The article and the body, with the siblings of the same make into which a page may have cut either."""
-        parts = {article if article.tag == "article" or self.headline is not None else self.body, self.body}
-        makes = {(part.parent, part.tag, part.names) for part in parts if part.names or part.tag == "section"}
-        return parts | {other for other in self._page.elements if (other.parent, other.tag, other.names) in makes}
+        adds_headline = self.headline is not None and article.first <= self.headline < self.body.first
+        parts = {self.body, article} if article.tag == "article" or adds_headline else {self.body}
+        makes = {part.make for part in parts if part.names or part.tag == "section"}
+        return parts | {other for other in self._page.elements if other.make in makes}
+
+
+def _is_lone_box(element: Element) -> bool:
+    return element.tag == "div" and element.end - element.first == 1
 
 
 def _name_words(element: Element) -> set[str]:
