@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -54,15 +55,14 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._end_id = vocabulary.end_id
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._encode = self._ask_tokenizer
-        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
-            self._word_ends = [n for token, n in self._tokenizer.get_vocab().items() if token.endswith(suffix)]
-            self._by_stem = WordMemo(self._encode_stems)
-            by_word, probe = WordMemo(self._encode_words), pa.array([PROBE])
-            if np.array_equal(by_word(probe).values, self._ask_tokenizer(probe).values):
+        tokenizer = _tokenizer_for_task(vocabulary)
+        # The memos must not refer back to this object, or they would outlive the task in a reused worker.
+        self._encode = partial(_ask, tokenizer)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            word_ends = np.array([n for token, n in tokenizer.get_vocab().items() if token.endswith(suffix)])
+            by_stem = WordMemo(partial(_encode_stems, tokenizer, word_ends))
+            by_word, probe = WordMemo(partial(_encode_words, tokenizer, by_stem)), pa.array([PROBE])
+            if np.array_equal(by_word(probe).values, self._encode(probe).values):
                 self._encode = by_word
 
     def __call__(self, texts: pa.Array) -> Ragged:
@@ -70,21 +70,35 @@ class Encoder:
         ids = self._encode(texts)
         return Ragged.of_sizes(np.insert(ids.values, ids.offsets[1:], self._end_id), ids.sizes + 1)
 
-    def _encode_words(self, words: pa.Array) -> Ragged:
-        """Plain words share their stem's ids, whatever their case and punctuation."""
-        is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
-        parted = pc.utf8_lower(pc.replace_substring_regex(words.filter(is_plain), PLAIN_WORD, r"\1 \2"))
-        ids = self._ask_tokenizer(words.filter(~is_plain)).extended(self._by_stem(parted))
-        return ids.take(np.argsort(np.argsort(is_plain, kind="stable")))
-
-    def _encode_stems(self, stems: pa.Array) -> Ragged:
-        """Each stem closes with the only word-end token in it, so many can be sent as one line."""
-        words = strings(stems)
-        lines = [" ".join(words[start : start + STEMS_PER_LINE]) for start in range(0, len(words), STEMS_PER_LINE)]
-        ids = self._ask_tokenizer(pa.array(lines, pa.string())).values
-        ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
-        return Ragged(ids, np.append(0, ends)) if len(ends) == len(words) else self._ask_tokenizer(stems)
-
-    def _ask_tokenizer(self, texts: pa.Array) -> Ragged:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings(texts), add_special_tokens=False)]
-        return Ragged.of_sizes(np.fromiter(chain.from_iterable(ids), ID_TYPE), list(map(len, ids)))
+
+def _tokenizer_for_task(vocabulary: Vocabulary) -> Tokenizer:
+    """One thread and no word cache: the library keeps a cache per thread and model until the process ends."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
+    return tokenizer
+
+
+def _encode_words(tokenizer: Tokenizer, by_stem: WordMemo, words: pa.Array) -> Ragged:
+    """Plain words share their stem's ids, whatever their case and punctuation."""
+    is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+    parted = pc.utf8_lower(pc.replace_substring_regex(words.filter(is_plain), PLAIN_WORD, r"\1 \2"))
+    ids = _ask(tokenizer, words.filter(~is_plain)).extended(by_stem(parted))
+    return ids.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+
+def _encode_stems(tokenizer: Tokenizer, word_ends: np.ndarray, stems: pa.Array) -> Ragged:
+    """Each stem closes with the only word-end token in it, so many can be sent as one line."""
+    words = strings(stems)
+    lines = [" ".join(words[start : start + STEMS_PER_LINE]) for start in range(0, len(words), STEMS_PER_LINE)]
+    ids = _ask(tokenizer, pa.array(lines, pa.string())).values
+    ends = np.flatnonzero(np.isin(ids, word_ends)) + 1
+    return Ragged(ids, np.append(0, ends)) if len(ends) == len(words) else _ask(tokenizer, stems)
+
+
+def _ask(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
+    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(strings(texts), add_special_tokens=False)]
+    return Ragged.of_sizes(np.fromiter(chain.from_iterable(ids), ID_TYPE), list(map(len, ids)))
