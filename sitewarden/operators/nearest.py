@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sitewarden.functions.clock import micros, shifted, time_block
 from sitewarden.functions.columns import named
 from sitewarden.operators.ordered import first_rows
-from sitewarden.operators.skew import is_crowded, join_summary
+from sitewarden.operators.skew import has_crowded_group, join_summary
 from sitewarden.rules import DEFAULT_TOLERANCE
 
 
@@ -131,7 +131,7 @@ def _matched(rows: DataFrame, alignment: Alignment, match: Callable[[DataFrame],
     The rows of one source and instant all have the same partners, and only their first and last can
     be anyone's partner. So it is enough to match those two, and to hand the result on to the others.
     """
-    if not is_crowded(rows.groupBy(alignment.group, alignment.block()).count()):
+    if not has_crowded_group(rows, alignment.group, alignment.block()):
         return match(rows)
     instant = [alignment.group, alignment.source, "ts"]
     first, last = (first_rows(rows, instant, *map(direction, alignment.identity)) for direction in (F.asc, F.desc))

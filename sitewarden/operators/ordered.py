@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.clock import time_block
 from sitewarden.functions.columns import NODE
-from sitewarden.operators.skew import is_crowded
+from sitewarden.operators.skew import group_sizes, is_crowded
 from sitewarden.session import materialize
 
 TIME_BLOCK = timedelta(minutes=5)
@@ -104,7 +104,7 @@ def _accumulate(
         return {name: combine(name).over(before) for name, (combine, _) in totals.items()}
 
     def brought_forward(blocks: DataFrame) -> DataFrame:
-        return materialize(
+        return (
             blocks.groupBy("_block", *ordering.keys)
             .agg(F.count("*").alias("_size"), *[combine(name).alias(name) for name, (combine, _) in totals.items()])
             .withColumns(totals_before(Window.partitionBy(*ordering.keys).orderBy(direction("_block"))))
@@ -112,8 +112,9 @@ def _accumulate(
 
     values = rows.withColumns({name: value for name, (_, value) in totals.items()})
     blocks = values.withColumn("_block", ordering.block)
-    openings = brought_forward(blocks)
-    if is_crowded(openings, "_size"):
+    sizes = group_sizes("_size")
+    openings = materialize(sizes.of(brought_forward(blocks)))
+    if is_crowded(rows.sparkSession, sizes):
         # The ranges come from a sample, so the rows are materialised to keep them fixed.
         ranges = values.repartitionByRange(*ordering.keys, *ordering.order)
         blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))

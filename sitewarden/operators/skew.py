@@ -4,21 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
-from sitewarden.session import shuffle_partitions
+from sitewarden.session import Figures, shuffle_partitions
 
 # A group of up to this many rows never counts as crowded, as one task soon gets through it.
 UNCROWDED_ROWS = 100_000
 
 
-def is_crowded(groups: DataFrame, size: str = "count") -> bool:
-    """Whether one of ``groups`` has more than twice the rows that a task would get in an even shuffle."""
-    largest = groups.select(size).orderBy(F.desc(size)).first()
-    if largest is None or largest[0] <= UNCROWDED_ROWS:
-        return False
-    return largest[0] > 2 * groups.agg(F.sum(size)).first()[0] / shuffle_partitions(groups.sparkSession)
+def group_sizes(size: str) -> Figures:
+    """What ``is_crowded`` needs to know of a table with one row and ``size`` per group."""
+    return Figures(largest=F.max(size), total=F.sum(size))
+
+
+def is_crowded(spark: SparkSession, sizes: Figures) -> bool:
+    """Whether the largest group has more than twice the rows that a task would get in an even shuffle."""
+    largest = sizes["largest"] or 0
+    return largest > UNCROWDED_ROWS and largest > 2 * sizes["total"] / shuffle_partitions(spark)
+
+
+def has_crowded_group(rows: DataFrame, *keys: Column | str) -> bool:
+    """``is_crowded`` for the groups of ``rows``, at the cost of a pass over their keys."""
+    sizes = group_sizes("count")
+    sizes.of(rows.groupBy(*keys).count()).write.format("noop").mode("append").save()
+    return is_crowded(rows.sparkSession, sizes)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

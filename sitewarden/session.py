@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import partial
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from sitewarden.sources import folders
 
 T = TypeVar("T")
 
@@ -59,17 +59,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def shuffle_at_most(spark: SparkSession, n_partitions: int) -> Iterator[None]:
-    """Narrow the session's shuffles for the length of a block."""
-    width = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", min(width, n_partitions))
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", width)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -87,8 +76,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused location under the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused location under the shared folder, which lasts until the application ends."""
+    return f"{folders.create_temporary(spark, shared_folder(spark), purpose)}/data"
+
+
+class Figures:
+    """Aggregates that are gathered while rows are being written or materialised, and so cost no pass of their own."""
+
+    def __init__(self, **aggregates: Column) -> None:
+        self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        self._observation = Observation()
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The same rows. The figures can be read once an action has run over them."""
+        return rows.observe(self._observation, *self._aggregates)
+
+    def __getitem__(self, name: str) -> Any:
+        return self._observation.get.get(name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -99,13 +103,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*[f"saved_{name}" for name in rows.columns]).checkpoint().toDF(*rows.columns)
 
 
-def materialize_by(rows: DataFrame, column: str) -> DataFrame:
-    """Like ``materialize``, but as a table from which the rows of one value of ``column`` can be read alone."""
-    path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path, partitionBy=column)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialise several DataFrames side by side."""
     return run_together(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,11 +24,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def numbered_subfolders(spark: SparkSession, path: str, name: str) -> list[int]:
-    """The numbers N of the subfolders ``name=N`` of ``path``, in rising order."""
-    file_system, pattern = _resolve(spark, f"{path}/{name}=*")
-    found = file_system.globStatus(pattern) or []
-    return sorted(int(entry.getPath().getName().removeprefix(f"{name}=")) for entry in found)
+def numbered_subfolders(spark: SparkSession, path: str, name: str, holding: str | None = None) -> list[int]:
+    """The numbers N of the subfolders ``name=N`` of ``path``, or of those ``holding`` a file, in rising order."""
+    file_system, pattern = _resolve(spark, f"{path}/{name}=*/{holding or ''}")
+    found = [entry.getPath() for entry in file_system.globStatus(pattern) or []]
+    subfolders = [file.getParent() for file in found] if holding else found
+    return sorted(int(subfolder.getName().removeprefix(f"{name}=")) for subfolder in subfolders)
 
 
 def create(spark: SparkSession, path: str) -> None:
@@ -35,6 +38,15 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def create_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder with a new, random name under ``parent``, which is removed when the application ends."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 class OwnFolders:
     """Folders that this object has made itself, which are the only ones that it will remove."""
 

@@ -44,13 +44,15 @@ RAW_DETECTIONS = Table(
     "raw_detections",
     f"seq bigint, {NODE_COLUMNS}, ts timestamp, arrival_ts timestamp, roi_id int, {_FINDING}",
     key=("seq",),
-    partition_by=NODE,
+    dated_by="ts",
+    kept_apart_by=NODE,
 )
 RAW_RECORDINGS = Table(
     "raw_recordings",
     f"frame_id bigint, roi_id int, box_no int, {NODE_COLUMNS}, run_seq bigint, batch_no int, ts timestamp, {_FINDING}",
     key=("frame_id", "roi_id", "box_no"),
-    partition_by=NODE,
+    dated_by="ts",
+    kept_apart_by=NODE,
 )
 _LABELLED_IDS = {
     RAW_DETECTIONS: f"seq bigint, {NODE_COLUMNS}, ts timestamp",
@@ -61,7 +63,8 @@ _LABELLED_IDS = {
 def labelled_table(rules: Sequence[LocalRule], raw: Table = RAW_DETECTIONS) -> Table:
     """The rows of a raw table as one 0/1 column per rule."""
     schema = ", ".join([_LABELLED_IDS[raw], *_columns((rule.column for rule in rules), "int")])
-    return Table(raw.name.replace("raw", "labelled"), schema, raw.key, partition_by=NODE, revisable=True)
+    name = raw.name.replace("raw", "labelled")
+    return Table(name, schema, raw.key, dated_by="ts", kept_apart_by=NODE, revisable=True)
 
 
 def status_table(rules: SiteRules, raw: Table = RAW_DETECTIONS) -> Table:
@@ -138,7 +141,8 @@ FUSED_DATASETS = Table(
     f"""run_seq bigint, row_no int, {NODE_COLUMNS}, ts timestamp, n_devices int, n_flags int,
         global_status string, labels map<string, struct<ts: timestamp, row_no: int, {_LABEL_LISTS}>>""",
     key=("run_seq", "row_no"),
-    partition_by=NODE,
+    dated_by="ts",
+    kept_apart_by=NODE,
     revisable=True,
 )
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sitewarden.functions.clock import utc_day
 from sitewarden.functions.columns import all_of, named
 from sitewarden.session import run_together
 from sitewarden.sources import folders
@@ -26,18 +27,24 @@ from sitewarden.sources import folders
 # A merge folds the revisions into a new snapshot once a reader has this many to go through.
 REVISIONS_PER_SNAPSHOT = 200
 
+DAY = "utc_day"
+
 
 @dataclass(frozen=True)
 class Table:
     """The declaration of a table: its folder name, columns, key and layout.
 
-    ``partition_by`` applies to whole loads. Micro-batches and merges are too small for a file per camera.
+    A table that is ``dated_by`` a timestamp has a folder per UTC day, and a key must always come with the same
+    time. Within a day, the rows of each value of ``kept_apart_by`` lie together, in one file or in adjacent ones.
+    A reader then skips the others by their statistics, and the number of files follows the bytes, not the fleet.
+    The layout applies to whole loads; micro-batches and merges are too small for it.
     """
 
     name: str
     schema: str
     key: tuple[str, ...]
-    partition_by: tuple[str, ...] = ()
+    dated_by: str | None = None
+    kept_apart_by: tuple[str, ...] = ()
     revisable: bool = False
 
     @property
@@ -102,7 +109,7 @@ class Store:
         path = self._appended(table)
         rows = table.conform(rows)
         if folders.exists(self.spark, path):
-            rows = _without_keys_of(rows, self._scan(table, path), table.key)
+            rows = _without_keys_of(rows, self._scan(table, path, days_of=rows), table.key)
         self._write(table, rows, path, partitioned=self.step_no is None)
 
     def append_all(self, writes: Writes) -> None:
@@ -118,8 +125,9 @@ class Store:
         if replacing is not None:
             gone = _without_keys_of(self.matching(table, replacing), rows, table.key)
             changes = changes.unionByName(gone.withColumn("removed", F.lit(True)))
-        revision = max(self._revisions(table), default=0) + 1
-        self._write(table, changes, f"{self._snapshot(table)}/revision={revision}", partitioned=False)
+        snapshot = self._snapshot(table)
+        revision = max(folders.numbered_subfolders(self.spark, snapshot, "revision"), default=0) + 1
+        self._write(table, changes, f"{snapshot}/revision={revision}", partitioned=False)
         if revision >= REVISIONS_PER_SNAPSHOT:
             self.replace(table, self.read(table))
 
@@ -142,19 +150,24 @@ class Store:
         return f"{self.root}/{table.name}/snapshot=0"
 
     def _revisions(self, table: Table) -> list[int]:
-        return [n for n in folders.numbered_subfolders(self.spark, self._snapshot(table), "revision") if n]
+        """The merges that ran to their end."""
+        return [n for n in folders.numbered_subfolders(self.spark, self._snapshot(table), "revision", "_SUCCESS") if n]
 
     def _appended(self, table: Table) -> str:
         path = f"{self._snapshot(table)}/revision=0" if table.revisable else f"{self.root}/{table.name}"
         return path if self.step_no is None else f"{path}/step={self.step_no}"
 
-    def _scan(self, table: Table, path: str) -> DataFrame:
+    def _scan(self, table: Table, path: str, days_of: DataFrame | None = None) -> DataFrame:
+        """The rows under ``path``; of a dated table, at least those in the range of days that ``days_of`` covers."""
         if not folders.exists(self.spark, path):
             return table.empty(self.spark)
-        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", not table.partition_by)
-        rows = table.conform(reader.parquet(path))
-        # Partition columns are ids that are never null, but Spark reads an empty one back as null.
-        return rows.fillna("", list(table.partition_by)) if table.partition_by else rows
+        if not table.dated_by:
+            return table.conform(self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(path))
+        rows = self.spark.read.schema(f"{table.schema}, {DAY} date").parquet(path)
+        if days_of is not None and self.step_no is None:
+            first, last = days_of.agg(F.min(utc_day(table.dated_by)), F.max(utc_day(table.dated_by))).first()
+            rows = rows.where(F.col(DAY).between(first, last))
+        return table.conform(rows)
 
     def _latest_changes(self, table: Table, revisions: list[int]) -> DataFrame:
         snapshot = self._snapshot(table)
@@ -164,14 +177,15 @@ class Store:
         return changes.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
 
     def _write(self, table: Table, rows: DataFrame, path: str, partitioned: bool) -> None:
-        partition_by = list(table.partition_by) if partitioned else []
-        if partition_by:
-            # A quiet camera gets one file, and adaptive execution splits a busy one over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
+        is_dated = partitioned and table.dated_by is not None
+        if is_dated:
+            # With the time in the ranges, a busy camera is spread over many tasks.
+            order = [DAY, *table.kept_apart_by, table.dated_by, *table.key]
+            rows = rows.withColumn(DAY, utc_day(table.dated_by)).repartitionByRange(*order).sortWithinPartitions(*order)
         # Under its own attempt number, a write does not commit what a killed one left half done.
         attempt = random.SystemRandom().randrange(1, 2**31)
         writer = rows.write.option("mapreduce.job.application.attempt.id", attempt)
-        writer.parquet(path, mode="append", partitionBy=partition_by or None)
+        writer.parquet(path, mode="append", partitionBy=DAY if is_dated else None)
 
 
 def _without_keys_of(rows: DataFrame, others: DataFrame, key: tuple[str, ...]) -> DataFrame:

@@ -34,6 +34,8 @@ def awkward(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample():
     """The sample fleet of about fifteen sites."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Fleet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,9 +39,8 @@ class Faults:
             passes = next((left for folder, left in list(self._broken.items()) if path.startswith(f"{folder}/")), None)
             if passes is None or next(passes, None) is not None:
                 return write(store, table, rows, path, partitioned)
-            half = rows.where(F.xxhash64(*table.key) > 0).write
-            half.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            half.parquet(path, mode="append", partitionBy=list(table.partition_by) if partitioned else None)
+            write(store, table, rows.where(F.xxhash64(*table.key) > 0), path, partitioned)
+            Path(path, "_SUCCESS").unlink()
             raise Stopped("stopped half way")
 
         patch.setattr(Store, "_write", faulty_write)

@@ -1,11 +1,11 @@
 """Batch jobs that were stopped in mid-write and run again leave every table whole: results, quarantine and outbox."""
 
 import json
-import re
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from sitewarden.jobs import cameras, federation, messaging, safety
@@ -17,7 +17,7 @@ from tests import table_checks
 from tests.brute_force import cameras as slow_cameras
 from tests.brute_force import federation as slow_federation
 from tests.brute_force import safety as slow_safety
-from tests.brute_force.fleet import Fleet, grouped
+from tests.brute_force.fleet import Fleet, grouped, node_of
 from tests.support import assert_holds, rows_of, side_by_side
 from tests.table_checks import LABELLED, STATUSES
 
@@ -66,9 +66,13 @@ def test_a_rerun_after_a_stop_loses_and_repeats_nothing(job, stores, awkward):
         (messaging.fuse_datasets, outputs.FUSED_DATASETS),
     ],
 )
-def test_tables_are_kept_apart_by_site_and_device(job, table, stores):
-    files = stores[job].result().read(table).inputFiles()
-    assert files and all(re.search("/site_id=[^/]+/device_id=[^/]+/[^/]+$", file) for file in files)
+def test_tables_have_few_files_a_day_in_which_each_cameras_rows_lie_together(job, table, stores):
+    days = list(Path(stores[job].result().root, table.name).rglob("utc_day=*"))
+    assert days
+    for day in days:
+        files = sorted(day.glob("part-*"))
+        cameras_in_order = [node_of(row) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        assert cameras_in_order == sorted(cameras_in_order) and 0 < len(files) <= 3
 
 
 @pytest.mark.parametrize("aggregate", [federation.average_weights, federation.aggregate_params])

@@ -116,7 +116,7 @@ def test_a_hot_node_is_split_when_joined_to_its_summary(spark):
     ],
 )
 def test_the_way_round_a_crowded_instant_gives_the_same_rows(spark, awkward, monkeypatch, query):
-    for module in (nearest, ordered):
+    for module in (skew, ordered):
         monkeypatch.setattr(module, "is_crowded", lambda *arguments: True)
     with with_settings(spark, NO_COALESCING):
         assert_holds(query(spark, awkward.folder), brute_force_of(query)(awkward))

@@ -1,9 +1,11 @@
 """Output tables survive reruns, merges and writes that were cut short."""
 
+import re
 import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from sitewarden.sources import folders
 from sitewarden.sources import store as store_module
@@ -11,9 +13,10 @@ from sitewarden.sources.store import Store, Table
 from tests.support import plan_of
 
 SCHEMA = "site_id string, item int, value string"
-PLAIN = Table("plain", SCHEMA, key=("site_id", "item"))
-BY_SITE = Table("by_site", SCHEMA, key=("site_id", "item"), partition_by=("site_id",))
-REVISABLE = Table("revisable", SCHEMA, key=("site_id", "item"), partition_by=("site_id",), revisable=True)
+KEY, LAYOUT = ("site_id", "item"), {"dated_by": "ts", "kept_apart_by": ("site_id",)}
+PLAIN = Table("plain", SCHEMA, KEY)
+BY_SITE = Table("by_site", f"{SCHEMA}, ts timestamp", KEY, **LAYOUT)
+REVISABLE = Table("revisable", f"{SCHEMA}, ts timestamp", KEY, **LAYOUT, revisable=True)
 
 
 @pytest.fixture
@@ -23,11 +26,13 @@ def store(spark, out):
 
 @pytest.fixture
 def frame(spark):
-    return lambda *rows: spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    """Makes rows, of which item n is dated n days after the start of 1970."""
+    ts = F.timestamp_seconds(F.coalesce("item", F.lit(0)) * 86_400)
+    return lambda *rows: spark.createDataFrame(rows, SCHEMA).coalesce(1).withColumn("ts", ts)
 
 
 def stored(store, table):
-    return sorted(map(tuple, store.read(table).collect()), key=repr)
+    return sorted(map(tuple, store.read(table).drop("ts").collect()), key=repr)
 
 
 def test_a_table_that_was_never_written_is_empty(store):
@@ -100,6 +105,22 @@ def test_a_replace_counts_only_once_it_has_ended(store, frame):
     assert stored(store, REVISABLE) == [("b", 1, "new")]
 
 
+def test_a_merge_counts_only_once_it_has_ended(store, frame, faults):
+    store.append(REVISABLE, frame(("a", 0, "old")))
+    with faults.breaking(store.root):
+        store.merge(REVISABLE, frame(*[("a", item, "new") for item in range(9)]))
+    store.merge(REVISABLE, frame(("b", 1, "later")))
+    assert stored(store, REVISABLE) == [("a", 0, "old"), ("b", 1, "later")]
+
+
+def test_an_append_looks_for_its_keys_only_in_its_own_days(store, frame, monkeypatch):
+    store.append(BY_SITE, frame(*[("a", item, "x") for item in range(6)]))
+    plans = []
+    monkeypatch.setattr(Store, "_write", lambda store, table, rows, path, partitioned: plans.append(plan_of(rows)))
+    store.append(BY_SITE, frame(("a", 2, "again"), ("b", 3, "new")))
+    assert re.search(r"PartitionFilters: [^\]]*>= 1970-01-03[^\]]*<= 1970-01-04", plans[0])
+
+
 def test_an_append_only_table_refuses_a_merge(store, frame):
     with pytest.raises(ValueError, match="append-only"):
         store.merge(PLAIN, frame(("a", 1, "x")))
