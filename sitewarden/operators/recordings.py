@@ -38,13 +38,17 @@ def within_runs(rows: DataFrame, commands: DataFrame, row_id: str = "frame_id")
     )
 
 
+def ended_runs(commands: DataFrame) -> DataFrame:
+    """Each START as ``run_seq``, with the arrival_ts, seq and command of what ended it as ``end``."""
+    ended = following(commands, by_arrival(), end=(F.min, F.struct("arrival_ts", "seq", "command")))
+    return ended.where(F.col("command") == START).withColumnRenamed("seq", "run_seq")
+
+
 def runs(commands: DataFrame, frames: DataFrame) -> DataFrame:
     """One row per START: its settings, the command that ended it, and its number of frames."""
-    ended = following(commands, by_arrival(), end=(F.min, F.struct("arrival_ts", "seq", "command")))
     sizes = within_runs(frames.select(*FRAME_IDS), commands).groupBy("run_seq").count()
     return (
-        ended.where(F.col("command") == START)
-        .withColumnRenamed("seq", "run_seq")
+        ended_runs(commands)
         .join(sizes, "run_seq", "left")
         .select(
             "run_seq",
@@ -81,7 +85,6 @@ def saved_frames(
         row_id="frame_id",
         wait_us=interval_us,
         eligible=F.unix_micros("ts") >= F.unix_micros(timed_from) + interval_us,
-        limit=F.col("max_saves") - n_saved,
     )
     closes = holds(F.col("leader_id") == F.col("frame_id"))
     batch_no = n_saved + F.col("n_leaders") + (~closes).cast("int")

@@ -4,12 +4,14 @@ Aggregation rounds and save batches are both timed from the row that ended the l
 neither fixed windows nor sessions. It takes a scan in order, which here jumps from leader to leader
 through sorted Arrow batches.
 
-No task scans more than a bounded piece of a key. A longer key is cut up and its pieces are scanned
-side by side, each starting from *seeds*: the leaders that the earlier pieces reported last time.
-Pieces whose seeds turn out different are scanned again until none does. Every pass settles at least
-one more piece, so the result is exact. Any pause in the traffic makes what follows independent of
-the timing before it, so a few passes are usually enough. For a key that never pauses, guessing ahead
-is futile, and its remaining pieces are scanned once each, one after another.
+A key of more than PIECE_ROWS rows is cut into pieces that are scanned side by side, each starting from
+*seeds*: the last leaders before it. Finding the seeds takes the same few passes for any number of pieces.
+
+- Where only time matters, the first leader of a piece lies within one wait of its start. Each piece
+  works out its last leader for every such entry, and these small summaries are then chained.
+- Where versions matter too, there are too many ways to enter a piece. But a pause in the traffic makes
+  what follows independent of what came before, so pieces that start from guessed seeds soon agree. For a
+  key that never pauses, one scan of the few columns that decide it finds the seeds.
 """
 
 from __future__ import annotations
@@ -28,21 +30,23 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from sitewarden.functions.columns import record
 from sitewarden.operators.ordered import by_time, numbered
-from sitewarden.session import materialize, materialize_all, materialize_by
+from sitewarden.session import Figures, materialize
 
-PIECE_ROWS = 1_000_000
-# After this many passes over all unsettled pieces, each further pass reads only the earliest.
-FULL_PASSES = 6
+# One task scans this many rows in a few seconds, which is less than it costs to cut them up.
+PIECE_ROWS = 5_000_000
+# How often pieces are scanned again from guessed seeds.
+GUESSES = 2
 
 
 @dataclass(frozen=True)
 class Throttle:
     """Which rows lead. Each key's rows are taken by ``time``, then by their unique ``row_id``.
 
-    A row leads if it is ``eligible``, comes ``wait_us`` or more after the previous leader, and fewer
-    than ``limit`` rows have led; these two figures are fixed per key. With ``origin`` and ``version``,
-    its version must also be above that of every earlier leader of the same origin.
+    A row leads if it is ``eligible`` and comes ``wait_us`` or more after the previous leader; the wait is
+    positive and fixed per key. With ``origin`` and ``version``, its version must also be above that of
+    every earlier leader of the same origin.
     """
 
     keys: Sequence[str]
@@ -50,7 +54,6 @@ class Throttle:
     row_id: str
     wait_us: Column
     eligible: Column
-    limit: Column | None = None
     origin: Column | None = None
     version: Column | None = None
 
@@ -64,7 +67,6 @@ class _Rows(NamedTuple):
     id: np.ndarray
     wait_us: np.ndarray
     eligible: np.ndarray
-    limit: np.ndarray
     origin: np.ndarray
     version: np.ndarray
 
@@ -87,53 +89,99 @@ def with_leaders(rows: DataFrame, throttle: Throttle, piece_rows: int = PIECE_RO
         "_id": F.col(throttle.row_id),
         "_wait_us": throttle.wait_us,
         "_eligible": throttle.eligible,
-        "_limit": F.lit(inf) if throttle.limit is None else throttle.limit,
         "_origin": F.lit(0) if throttle.origin is None else throttle.origin,
         "_version": us if throttle.version is None else throttle.version,
     }
-    staged = materialize(rows).withColumns(inputs)
+    size = Figures(n_rows=F.count("*"))
+    staged = materialize(size.of(rows)).withColumns(inputs)
     long_keys = staged.groupBy(*keys).count().where(F.col("count") > piece_rows)
-    if long_keys.isEmpty():
+    if (size["n_rows"] or 0) <= piece_rows or long_keys.isEmpty():
         return _scan(staged, keys, rows.columns)
 
     long_keys = materialize(long_keys)
     positions = numbered(staged.join(long_keys, keys, "left_semi"), by_time(keys, throttle.time, "_id"), "_piece")
-    pieces = materialize_by(positions.withColumn("_piece", F.floor(F.col("_piece") / piece_rows)), "_piece")
-    seeds = _settle_seeds(pieces.select(*keys, *inputs), keys)
+    pieces = materialize(positions.withColumn("_piece", F.floor(F.col("_piece") / piece_rows)))
+    find_seeds = _chained_seeds if throttle.version is None else _guessed_seeds
+    seeds = find_seeds(pieces.select(*keys, *inputs), keys)
     everything = staged.join(long_keys, keys, "left_anti").unionByName(pieces)
     return _scan(everything.unionByName(seeds, allowMissingColumns=True), keys, rows.columns)
 
 
-def _settle_seeds(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The earlier leaders from which each piece of a long key has to start."""
-    piece = [*keys, "_piece"]
-    candidates = pieces.where("_eligible")
-    origins = materialize(pieces.select(*piece, "_origin").distinct())
+def _chained_seeds(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Follow each key through its pieces by their ways through, without looking at a row again."""
+
+    def summarise(piece: pa.Table) -> pa.Table:
+        return piece.select([*keys, "_piece", "_wait_us"]).slice(0, 1).append_column("ways", _ways_through(piece))
+
+    def enter(state: Column, piece: Column) -> Column:
+        way = F.get(F.filter(piece["ways"], lambda way: (state["n"] == 0) | (way["entry_us"] >= state["due_us"])), 0)
+        seed = record(_piece=piece["_piece"], _seeded_leaders=state["n"], _us=state["us"], _id=state["id"])
+        return record(
+            n=state["n"] + F.coalesce(way["n_leaders"], zero),
+            us=F.coalesce(way["exit_us"], state["us"]),
+            id=F.coalesce(way["exit_id"], state["id"]),
+            due_us=F.coalesce(way["exit_us"] + F.col("_wait_us"), state["due_us"]),
+            seeds=F.array_append(state["seeds"], seed),
+        )
+
+    zero = F.lit(0).cast("bigint")
+    no_seeds = F.array().cast("array<struct<_piece: bigint, _seeded_leaders: bigint, _us: bigint, _id: bigint>>")
+    ways = StructType.fromDDL("ways array<struct<entry_us: bigint, exit_us: bigint, exit_id: bigint, n_leaders: bigint>>")
+    schema = StructType([*pieces.select(*keys, "_piece", "_wait_us").schema, *ways])
+    summaries = pieces.groupBy(*keys, "_piece").applyInArrow(summarise, schema)
+    in_order = F.sort_array(F.collect_list(F.struct("_piece", "ways")))
+    chain = F.aggregate(in_order, record(n=zero, us=zero, id=zero, due_us=zero, seeds=no_seeds), enter)
+    return (
+        summaries.groupBy(*keys, "_wait_us")
+        .agg(chain["seeds"].alias("seeds"))
+        .select(*keys, "_wait_us", F.inline("seeds"))
+        .where(F.col("_seeded_leaders") > 0)
+        .withColumns({"_eligible": F.lit(True), "_origin": F.lit(0), "_version": F.col("_us")})
+    )
+
+
+def _ways_through(piece: pa.Table) -> pa.Array:
+    """For each row that could be the piece's first leader, its last leader and their number, by pointer doubling."""
+    wait_us = piece["_wait_us"][0].as_py()
+    eligible = piece.filter(piece["_eligible"]).sort_by([("_us", "ascending"), ("_id", "ascending")])
+    us, firsts = np.unique(eligible["_us"].to_numpy(), return_index=True)
+    following = np.searchsorted(us, us + wait_us)
+    is_last = following == len(us)
+    reached, n_hops = np.where(is_last, np.arange(len(us)), following), (~is_last).astype(np.int64)
+    while not is_last[reached].all():
+        reached, n_hops = reached[reached], n_hops + n_hops[reached]
+    entries = slice(following[0] + 1 if len(us) else 0)
+    columns = [us[entries], us[reached[entries]], eligible["_id"].to_numpy()[firsts[reached[entries]]], n_hops[entries] + 1]
+    ways = pa.StructArray.from_arrays(columns, ["entry_us", "exit_us", "exit_id", "n_leaders"])
+    return pa.ListArray.from_arrays([0, len(ways)], ways)
+
+
+def _guessed_seeds(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Seeds that reproduce themselves are exact, since the first piece needs none and each settles the next."""
+    candidates = materialize(pieces.where("_eligible"))
+    origins = materialize(pieces.select(*keys, "_piece", "_origin").distinct())
+
+    def seeds_after(leaders: DataFrame) -> DataFrame:
+        return _seeds_from(_last_leaders(leaders, keys), origins, keys).select(*pieces.columns)
+
     seeds = candidates.limit(0)
-    reports = materialize(_last_leaders(candidates, keys))
-    n_passes = 1
-    while True:
-        wanted = materialize(_seeds_from(reports, origins, keys).select(*seeds.columns))
-        unsettled = materialize(wanted.exceptAll(seeds).union(seeds.exceptAll(wanted)).select(*piece).distinct())
-        earliest = unsettled.agg(F.min("_piece")).first()[0]
-        if earliest is None:
+    for _ in range(GUESSES + 1):
+        guess = seeds
+        seeds = materialize(seeds_after(_scan(candidates.union(guess), keys, pieces.columns, leaders_only=True)))
+        unsettled = materialize(seeds.exceptAll(guess).union(guess.exceptAll(seeds)).select(*keys).distinct())
+        if unsettled.isEmpty():
             return seeds
-        is_due = F.col("_piece") >= earliest if n_passes < FULL_PASSES else F.col("_piece") == earliest
-        due = unsettled.where(is_due)
-        rescanned = _last_leaders(candidates.union(wanted).where(is_due).join(due, piece, "left_semi"), keys)
-        reports, seeds = materialize_all(
-            reports.join(due, piece, "left_anti").unionByName(rescanned),
-            wanted.where(is_due).union(seeds.where(~is_due)),
-        )
-        n_passes += 1
+    uncut = candidates.join(unsettled, list(keys), "left_semi").withColumn("_own_piece", F.col("_piece"))
+    leaders = _scan(uncut.withColumn("_piece", F.lit(0)), keys, uncut.columns, leaders_only=True)
+    exact = seeds_after(leaders.withColumn("_piece", F.col("_own_piece")))
+    return seeds.join(unsettled, list(keys), "left_anti").unionByName(exact)
 
 
-def _last_leaders(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _last_leaders(leaders: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per piece and origin, how many rows led and which was the last."""
-    leaders = _scan(staged, keys, staged.columns, leaders_only=True)
     return leaders.groupBy(*keys, "_piece", "_origin").agg(
         F.count("*").alias("_n"),
-        F.max(F.struct("_us", "_id", "_wait_us", "_eligible", "_limit", "_origin", "_version")).alias("_last"),
+        F.max(F.struct("_us", "_id", "_wait_us", "_eligible", "_origin", "_version")).alias("_last"),
     )
 
 
@@ -203,8 +251,6 @@ class _Scanner:
         """The first position from ``start`` that leads, or ``end``. A seed leads without any test."""
         if start == end or rows.seeded_leaders[start]:
             return start
-        if self._lead.n_leaders >= rows.limit[start]:
-            return end
         if self._lead.n_leaders:
             start = bisect_left(rows.us, self._lead.leader_us + rows.wait_us[start], start, end)
         for at in range(start, end):

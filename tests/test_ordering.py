@@ -13,7 +13,7 @@ from sitewarden.operators.nearest import Alignment, nearest_of_all, nearest_of_p
 from sitewarden.operators.ordered import by_time, following, preceding
 from sitewarden.sources.inputs import FRAMES, MESSAGES, MODEL_UPDATES, NODES, Inputs
 from tests.brute_force import cameras, federation
-from tests.support import assert_rows, rows_of, with_settings
+from tests.support import assert_rows, counted_jobs, rows_of, with_settings
 
 
 @pytest.fixture(scope="module")
@@ -83,13 +83,24 @@ def test_only_openers_make_their_replays_stale(spark):
     assert rounds_of(spark, [(0, "a", 1.0), (1, "b", 1.0), (9, "a", 1.0), (10, "b", 1.0)]) == [0, 0, None, 3]
 
 
-def test_unbroken_traffic_is_exact_when_pieces_are_taken_in_turn(spark, monkeypatch):
-    monkeypatch.setattr(throttle, "FULL_PASSES", 2)
-    arrivals = [(second, "a", float(second)) for second in range(40)]
-    expected = [second - second % 7 for second in range(40)]
+def test_unbroken_traffic_is_exact_although_its_pieces_never_agree(spark):
+    arrivals = [(second, "a", float(second)) for second in range(70)]
+    expected = [second - second % 7 for second in range(70)]
     assert rounds_of(spark, arrivals, length=timedelta(seconds=7), piece_rows=10) == expected
 
 
+def test_an_unbroken_recording_takes_as_many_jobs_in_a_hundred_pieces_as_in_three(spark):
+    frames = spark.range(600).select("id", F.lit(1).alias("run"), F.timestamp_seconds(F.floor(F.col("id") / 2)).alias("ts"))
+    saves = throttle.Throttle(["run"], "ts", "id", wait_us=F.lit(7_000_000), eligible=F.col("id") >= 14)
+    n_jobs = []
+    for piece_rows in (200, 5):
+        with counted_jobs(spark) as jobs:
+            led = throttle.with_leaders(frames, saves, piece_rows).select("id", "n_leaders", "leader_id").collect()
+        assert sorted(led) == [(n, n // 14, n - n % 14 or None) for n in range(600)]
+        n_jobs.append(len(jobs))
+    assert n_jobs[0] == n_jobs[1]
+
+
 def test_a_piece_may_span_arrow_batches(spark):
     arrivals = [(second, "a", float(second % 20)) for second in range(40)]
     with with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
