@@ -1,105 +1,132 @@
-"""Growing a few random trees on rows that fit in one task, and letting them vote.
+"""The arithmetic of one level of some trees: counting a block of rows, and choosing splits from summed counts.
 
-The method is MLlib's, so that both give comparable forests: bootstrap samples, quantile bins, Gini
-impurity, and a fresh square root of the features at every split.
+Every random choice is a hash of ids, and every count is a whole number, so the trees do not depend on how the rows
+were cut into blocks or on the order in which counts were added.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
 
+from sitewarden.functions.hashing import scramble
+
 N_BINS = 32
+# Standardised values are binned at the quantiles of a normal curve, widened a little for longer tails.
+BIN_EDGES = np.array(NormalDist(0, 1.2).quantiles(N_BINS))
+# A bootstrap draws each row a Poisson number of times, with mean 1.
+DRAW_LIMITS = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)])
+BRANCHES_AT_ONCE = 2048
 
 
 class Grove(NamedTuple):
-    """Several trees in shared arrays, with one entry per tree node. A leaf is its own left and right."""
+    """Several trees in shared arrays, with one entry per branch. The roots come first."""
 
-    roots: np.ndarray
+    seeds: np.ndarray
     feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    shares: np.ndarray  # each class's share of the node's rows, node after node
-
-
-def grow(x: np.ndarray, y: np.ndarray, n_trees: int, max_depth: int, min_leaf: int, rng: np.random.Generator) -> Grove:
-    """Grow trees on features ``x`` and classes ``y`` (from 0), one level of all the trees at a time."""
-    n_rows, n_classes = len(y), int(y.max()) + 1
-    edges = np.quantile(x, np.arange(1, N_BINS) / N_BINS, axis=0, method="midpoint").T
-    bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, x.T, strict=True)]).astype(np.uint8)
-    draws = np.stack([np.bincount(rng.integers(n_rows, size=n_rows), minlength=n_rows) for _ in range(n_trees)])
-    node, row = np.nonzero(draws)
-    weight = draws[node, row].astype(float)
-
-    levels, first_id, width = [], 0, n_trees
-    while width:
-        counts = np.bincount(node * n_classes + y[row], weight, width * n_classes).reshape(width, n_classes)
-        sizes = counts.sum(axis=1)
-        is_open = (counts.max(axis=1) < sizes) & (sizes >= 2 * min_leaf) & (len(levels) < max_depth)
-        node, row, weight = (values[is_open[node]] for values in (node, row, weight))
-
-        feature, cut, splits = np.zeros(width, int), np.zeros(width, int), np.zeros(width, bool)
-        if is_open.any():
-            slot = (np.cumsum(is_open) - 1)[node]
-            best = _best_splits(bins, row, y[row], weight, slot, counts[is_open], min_leaf, rng)
-            feature[is_open], cut[is_open], splits[is_open] = best
-
-        first_child = 2 * (np.cumsum(splits) - 1)
-        left = np.where(splits, first_id + width + first_child, first_id + np.arange(width))
-        levels.append((feature, edges[feature, cut], left, left + splits, (counts / sizes[:, None]).ravel()))
-
-        node, row, weight = (values[splits[node]] for values in (node, row, weight))
-        node = first_child[node] + (bins[row, feature[node]] > cut[node])
-        first_id, width = first_id + width, 2 * int(splits.sum())
-    return Grove(np.arange(n_trees), *map(np.concatenate, zip(*levels, strict=True)))
-
-
-def vote(grove: Grove, x: np.ndarray, sizes: Sequence[tuple[int, int]]) -> np.ndarray:
-    """Class shares for the rows ``x``, summed over the trees, for each (number of trees, depth) of ``sizes``.
+    cut: np.ndarray
+    left: np.ndarray  # the first of two adjacent children, or 0 at a leaf
+    is_open: np.ndarray  # whether the next level tries to split it
+    counts: np.ndarray  # the rows of each class, branch after branch
+
+
+def saplings(seed: int, first_tree: int, n_trees: int, n_classes: int) -> Grove:
+    """Trees that are only an open root."""
+    seeds = scramble(scramble(np.array([seed])) + np.arange(first_tree, first_tree + n_trees, dtype=np.uint64))
+    return _leaves(seeds, np.ones(n_trees, bool), np.zeros(n_trees * n_classes, np.int64))
+
+
+def to_bins(standardised: np.ndarray) -> np.ndarray:
+    """The bin of each value."""
+    return np.searchsorted(BIN_EDGES, standardised).astype(np.uint8)
+
+
+def histogram(
+    grove: Grove, n_trees: int, row_ids: np.ndarray, bins: np.ndarray, labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cells (open branch, tried feature, bin, class) that a block's bootstrap draws fall in, and their counts."""
+    chances = scramble(grove.seeds[:n_trees, None] ^ scramble(row_ids).view(np.int64)) / 2.0**64
+    draws = np.searchsorted(DRAW_LIMITS, chances.ravel())
+    branch, row = np.divmod(np.repeat(np.arange(draws.size), draws), max(len(row_ids), 1))
+    branch = _descend(grove, bins, row, branch, math.inf)
+    row, branch = row[grove.is_open[branch]], branch[grove.is_open[branch]]
+    tried = _tried_features(grove.seeds, bins.shape[1])
+    slots = branch[:, None] * tried.shape[1] + np.arange(tried.shape[1])
+    cells = (slots * N_BINS + bins[row[:, None], tried[branch]]) * _n_classes(grove) + labels[row, None]
+    return np.unique(cells, return_counts=True)
+
+
+def split(grove: Grove, cells: np.ndarray, totals: np.ndarray, n_features: int, min_leaf: int) -> Grove:
+    """The grove one level deeper: each open branch takes its purest split that leaves ``min_leaf`` rows either side."""
+    n_branches, tried = len(grove.seeds), _tried_features(grove.seeds, n_features)
+    shape = (tried.shape[1], N_BINS, _n_classes(grove))
+    feature, cut, counts = grove.feature.copy(), grove.cut.copy(), grove.counts.reshape(n_branches, -1).copy()
+    left_counts = np.zeros_like(counts)
+    for first in range(0, n_branches, BRANCHES_AT_ONCE):
+        some = slice(*np.searchsorted(cells, np.array([first, first + BRANCHES_AT_ONCE]) * math.prod(shape)))
+        branches, places = np.unique(cells[some] // math.prod(shape), return_inverse=True)
+        below = np.zeros((len(branches), *shape), np.int64)
+        below[places, *np.unravel_index(cells[some] % math.prod(shape), shape)] = totals[some]
+        below = below.cumsum(axis=2)
+        purity = _purity(below, min_leaf) + _purity(below[:, :, -1:] - below, min_leaf)
+        slot, best_cut = np.divmod(purity.reshape(len(branches), shape[0] * N_BINS).argmax(axis=1), N_BINS)
+        best = (np.arange(len(branches)), slot, best_cut)
+        # Of neighbouring cuts that part the rows alike, the middle one leaves the widest margin.
+        n_alike = (below[best[:2]].sum(axis=2) == below[best].sum(axis=1, keepdims=True)).sum(axis=1)
+        feature[branches], cut[branches] = tried[branches, slot], best_cut + n_alike // 2
+        counts[branches], left_counts[branches] = below[:, 0, -1], below[best] * np.isfinite(purity[best])[:, None]
+
+    parents = np.flatnonzero(left_counts.any(axis=1))
+    left = grove.left.copy()
+    left[parents] = n_branches + 2 * np.arange(len(parents))
+    sides = np.stack([left_counts[parents], counts[parents] - left_counts[parents]], axis=1).reshape(-1, shape[2])
+    can_split = (sides.max(axis=1) < sides.sum(axis=1)) & (sides.sum(axis=1) >= 2 * min_leaf)
+    children = _leaves(scramble((grove.seeds[parents, None] ^ np.array([-1, -2])).ravel()), can_split, sides.ravel())
+    grown = Grove(grove.seeds, feature, cut, left, np.zeros(n_branches, bool), counts.ravel())
+    return Grove(*map(np.concatenate, zip(grown, children, strict=True)))
+
+
+def vote(grove: Grove, n_trees: int, bins: np.ndarray, sizes: Sequence[tuple[int, int]]) -> np.ndarray:
+    """Class shares for the rows, in millionths and summed over the trees, for each (trees, depth) of ``sizes``.
 
     A smaller forest is the first trees of a larger one, stopped early, so one descent serves them all.
     """
-    shares = grove.shares.reshape(len(grove.feature), -1)
-    votes = np.zeros((len(sizes), len(x), shares.shape[1]))
-    rows, at, depth = np.arange(len(x)), np.repeat(grove.roots[:, None], len(x), axis=1), 0
+    counts = grove.counts.reshape(len(grove.seeds), -1)
+    shares = counts * 1_000_000 // np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    votes = np.zeros((len(sizes), len(bins), shares.shape[1]), np.int64)
+    (branch, row), depth = np.divmod(np.arange(n_trees * len(bins)), len(bins)), 0
     for index in np.argsort([size[1] for size in sizes]):
-        n_trees, wanted_depth = sizes[index]
-        while depth < wanted_depth:
-            at = np.where(x[rows, grove.feature[at]] <= grove.threshold[at], grove.left[at], grove.right[at])
-            depth += 1
-        votes[index] = shares[at[: max(n_trees, 0)]].sum(axis=0)
+        n_voting, wanted_depth = sizes[index]
+        branch, depth = _descend(grove, bins, row, branch, wanted_depth - depth), wanted_depth
+        votes[index] = shares[branch.reshape(n_trees, -1)[: max(n_voting, 0)]].sum(axis=0)
     return votes
 
 
-def _best_splits(
-    bins: np.ndarray,
-    row: np.ndarray,
-    label: np.ndarray,
-    weight: np.ndarray,
-    node: np.ndarray,
-    counts: np.ndarray,
-    min_leaf: int,
-    rng: np.random.Generator,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node, the purest split among randomly drawn features: its feature, its bin and whether there is one."""
-    (n_nodes, n_classes), n_features = counts.shape, bins.shape[1]
-    tried = rng.random((n_features, n_nodes)).argsort(axis=0)[: int(np.ceil(np.sqrt(n_features)))]
-    cell, n_cells = label * n_nodes + node, n_classes * n_nodes
-    purity = []
-    for feature in tried:
-        position = bins[row, feature[node]].astype(int) * n_cells + cell
-        histogram = np.bincount(position, weight, N_BINS * n_cells).reshape(N_BINS, n_classes, n_nodes)
-        below = histogram[:-1].cumsum(axis=0)
-        purity.append(_purity(below, min_leaf) + _purity(counts.T - below, min_leaf))
-    scores = np.concatenate(purity)
-    attempt, cut = np.divmod(scores.argmax(axis=0), N_BINS - 1)
-    return tried[attempt, np.arange(n_nodes)], cut, np.isfinite(scores.max(axis=0))
+def _leaves(seeds: np.ndarray, is_open: np.ndarray, counts: np.ndarray) -> Grove:
+    return Grove(seeds.view(np.int64), *np.zeros((3, len(seeds)), np.int32), is_open, counts)
+
+
+def _n_classes(grove: Grove) -> int:
+    return len(grove.counts) // len(grove.seeds)
+
+
+def _tried_features(seeds: np.ndarray, n_features: int) -> np.ndarray:
+    """For each branch, its own draw of the square root of the number of features."""
+    return scramble(seeds[:, None] ^ np.arange(n_features)).argsort(axis=1)[:, : math.ceil(math.sqrt(n_features))]
+
+
+def _descend(grove: Grove, bins: np.ndarray, row: np.ndarray, branch: np.ndarray, n_levels: float) -> np.ndarray:
+    while n_levels and (left := grove.left[branch]).any():
+        branch = np.where(left, left + (bins[row, grove.feature[branch]] > grove.cut[branch]), branch)
+        n_levels -= 1
+    return branch
 
 
 def _purity(counts: np.ndarray, min_leaf: int) -> np.ndarray:
     """One side's size times one minus its Gini impurity; minus infinity if it is too small for a leaf."""
-    size = counts.sum(axis=1)
-    return np.where(size >= min_leaf, (counts * counts).sum(axis=1) / np.maximum(size, 1), -np.inf)
+    size = counts.sum(axis=-1)
+    return np.where(size >= min_leaf, np.square(counts, dtype=float).sum(axis=-1) / np.maximum(size, 1), -np.inf)

@@ -1,13 +1,14 @@
 """Fitting and applying many standardised random forests at once.
 
-A fleet has far too many nodes to fit them one after another, and a few are too large for one task.
-So a forest of up to TASK_ROWS rows is grown inside tasks, all such forests in one stage, and a larger
-one is grown by MLlib across the cluster. Either way a forest is a few rows of a table of *groves*.
+All forests of the fleet grow together, one level per pass, and in the same way whatever a node's size. A node's rows
+are packed once into blocks that stay where they are. In each pass the trees travel to the blocks, every block counts
+its rows into a partial histogram, and a shuffle keyed by *grove*, a few trees of one forest, sums the histograms and
+chooses the splits. Trees grow until they are pure or reach their own ``max_depth``; there is no other limit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -16,64 +17,62 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sitewarden.functions.columns import all_of
-from sitewarden.functions.trees import N_BINS, Grove, grow, vote
+from sitewarden.functions import trees
+from sitewarden.functions.columns import NODE
+from sitewarden.functions.trees import Grove
 from sitewarden.operators.grids import FOREST_PARAMS
-from sitewarden.operators.skew import cogroup_in_shards, spread_groups
-from sitewarden.session import materialize, run_together, scratch_folder
+from sitewarden.operators.samples import scalers
+from sitewarden.operators.skew import cogroup_in_shards, join_summary
+from sitewarden.session import Figures, materialize, shuffle_partitions
 
-# The most rows that one task fits on (about 100 MB), and the most that it predicts.
-TASK_ROWS = 1_000_000
+BLOCK_ROWS = 50_000
 PREDICTION_ROWS = 20_000
-# MLlib grows no deeper than this, and forests grown in tasks follow suit.
-MAX_DEPTH = 30
+# A grove has as many trees as give this many pairs of a tree and a row of one block.
+PAIRS_PER_GROVE = 400_000
 
-# Work is measured in rows times trees. A task takes on at least enough trees to repay its copy of the rows.
-_WORK_PER_TASK = 2_000_000
-_WORK_PER_GROVE = 400_000
-_MIN_TREES_PER_TASK = 8
-_MLLIB_PARTITION_ROWS = 100_000
+FOREST = (*NODE, "min_samples_leaf", "held_out")
+_GROVE_KEY = (*FOREST, "first_tree")
+_GROVE_KEY_COLUMNS = "site_id string, device_id string, min_samples_leaf int, held_out int, first_tree int"
+_GROVES = f"""{_GROVE_KEY_COLUMNS}, n_trees int, levels_left int, n_blocks int,
+    classes array<int>, centre array<double>, scale array<double>, seeds array<bigint>, feature array<int>,
+    cut array<int>, left array<int>, is_open array<boolean>, counts array<bigint>"""
+_HISTOGRAMS = f"{_GROVE_KEY_COLUMNS}, cells array<bigint>, totals array<bigint>"
 
-_GROVE_COLUMNS = """first_tree int, classes array<int>, centre array<double>, scale array<double>,
-    roots array<int>, feature array<int>, threshold array<double>, left array<int>, right array<int>,
-    shares array<double>"""
 
+def fit_forests(samples: DataFrame, forests: DataFrame, seed: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The groves of one forest per row of ``forests``, keyed by FOREST.
 
-def fit_forests(
-    samples: DataFrame, forests: DataFrame, keys: Sequence[str], seed: int, task_rows: int = TASK_ROWS
-) -> DataFrame:
-    """The groves of one forest per row of ``forests``, fitted on the ``samples`` with the same ``keys``.
-
-    ``forests`` gives FOREST_PARAMS and ``n_train``, an upper bound on the number of those samples.
+    ``forests`` gives a node, FOREST_PARAMS, the node's ``n_train`` rows, and the ``fold`` of ``samples`` that is
+    ``held_out``. Neither ``block_rows`` nor the partitioning changes a prediction.
     """
-    forests = materialize(forests.select(*dict.fromkeys([*keys, *FOREST_PARAMS, "n_train"])))
-    samples = samples.select(*keys, "row_id", "features", "target_class")
-    schema = StructType([*forests.select(*keys).schema, *StructType.fromDDL(_GROVE_COLUMNS)])
-    is_large = F.col("n_train") > task_rows
-
-    trees_per_task = F.greatest(F.lit(_MIN_TREES_PER_TASK), (_WORK_PER_TASK / F.col("n_train")).cast("int"))
-    tasks = (
-        forests.where(~is_large)
-        .withColumn("first_tree", F.explode(F.sequence(F.lit(0), F.col("n_estimators") - 1, trees_per_task)))
-        .withColumn("n_trees", F.least(trees_per_task, F.col("n_estimators") - F.col("first_tree")))
-    )
-    arrow_schema = to_arrow_schema(schema)
-    grown_in_tasks = spread_groups(samples.join(tasks, list(keys)), *keys, "first_tree").applyInArrow(
-        lambda rows: _grow_groves(rows, keys, seed, arrow_schema), schema
+    n_tasks = shuffle_partitions(samples.sparkSession)
+    n_blocks = F.ceil(F.col("n_train") / block_rows).cast("int")
+    forests = forests.select(*NODE, "held_out", *FOREST_PARAMS, "n_train").withColumn("n_blocks", n_blocks)
+    n_trees = F.ceil(PAIRS_PER_GROVE / F.least("n_train", F.lit(block_rows)))
+    growing = materialize(
+        forests.join(_preparations(samples, forests), [*NODE, "held_out"])
+        .withColumn("first_tree", F.explode(F.sequence(F.lit(0), F.col("n_estimators") - 1, n_trees)))
+        .withColumn("n_trees", F.least(n_trees, F.col("n_estimators") - F.col("first_tree")))
+        .withColumns({"levels_left": F.col("max_depth"), **dict.fromkeys(Grove._fields, F.lit(None))})
+        .to(StructType.fromDDL(_GROVES))
     )
-    # Only settings are collected, and there is at most one large forest for every ``task_rows`` rows.
-    large = forests.where(is_large).collect()
-    if not large:
-        return grown_in_tasks
-    their_samples = materialize(samples.join(forests.where(is_large), list(keys), "left_semi"))
-    fits = [partial(_fit_large_forest, their_samples, forest, keys, seed) for forest in large]
-    grown_by_mllib = [groves.to(schema) for groves in run_together(samples.sparkSession, *fits)]
-    return reduce(DataFrame.union, grown_by_mllib, grown_in_tasks)
+    blocks = _blocks(samples.withColumn("block", F.pmod(F.xxhash64("row_id"), n_blocks).cast("int")), n_tasks).persist()
+    finished = []
+    try:
+        while True:
+            progress = Figures(levels_left=F.max("levels_left"))
+            grown = materialize(progress.of(_grow_one_level(growing, blocks, seed, n_tasks)))
+            finished.append(grown.where(F.col("levels_left") == 0))
+            if not progress["levels_left"]:
+                return reduce(DataFrame.union, finished)
+            growing = grown.where(F.col("levels_left") > 0)
+    finally:
+        blocks.unpersist()
 
 
 def predict(rows: DataFrame, groves: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,7 +96,7 @@ def forest_size() -> Column:
 def fit_with_mllib(
     samples: DataFrame, min_samples_leaf: int, n_estimators: int, max_depth: int, seed: int
 ) -> PipelineModel:
-    """One standardised forest over all of ``samples``, however many they are."""
+    """A single standardised forest over all of ``samples``, which is the case that MLlib covers."""
     stages = [
         StringIndexer(inputCol="target_class", outputCol="class_index", stringOrderType="alphabetAsc"),
         StandardScaler(inputCol="vector", outputCol="scaled", withMean=True),
@@ -106,8 +105,8 @@ def fit_with_mllib(
             labelCol="class_index",
             minInstancesPerNode=min_samples_leaf,
             numTrees=n_estimators,
-            maxDepth=min(max_depth, MAX_DEPTH),
-            maxBins=N_BINS,
+            maxDepth=max_depth,
+            maxBins=trees.N_BINS,
             featureSubsetStrategy="sqrt",
             seed=seed,
         ),
@@ -128,82 +127,95 @@ def in_fixed_layout(samples: DataFrame, n_partitions: int) -> DataFrame:
     return materialize(samples.repartition(n_partitions, "row_id").sortWithinPartitions("row_id"))
 
 
-def _fit_large_forest(samples: DataFrame, forest: Row, keys: Sequence[str], seed: int) -> DataFrame:
-    """Fit one forest with MLlib, and read its saved tree nodes back as one grove per tree."""
-    own = samples.where(all_of(F.col(key) == forest[key] for key in keys))
-    own = in_fixed_layout(own, 1 + forest["n_train"] // _MLLIB_PARTITION_ROWS)
-    indexer, scaler, trees = fit_with_mllib(own, *[forest[name] for name in FOREST_PARAMS], seed).stages
-    saved = scratch_folder(samples.sparkSession, "forest")
-    trees.save(saved)
-
-    # MLlib gives a leaf no threshold, and -1 for its feature and its children.
-    def threshold(values: Column) -> Column:
-        return F.coalesce(F.get(values, 0), F.lit(0.0))
-
-    def child(side: str) -> Column:
-        return F.transform("nodes", lambda node: F.greatest(node[side], node["id"]))
-
-    def shares(node: Column) -> Column:
-        total = F.aggregate(node["impurityStats"], F.lit(0.0), lambda so_far, count: so_far + count)
-        return F.transform(node["impurityStats"], lambda count: count / F.greatest(total, F.lit(1.0)))
-
-    return (
-        samples.sparkSession.read.parquet(f"{saved}/data")
-        .groupBy(F.col("treeID").alias("first_tree"))
-        .agg(F.sort_array(F.collect_list("nodeData")).alias("nodes"))
-        .select(
-            *[F.lit(forest[key]).alias(key) for key in keys],
-            "first_tree",
-            F.lit([int(label) for label in indexer.labels]).alias("classes"),
-            F.lit(scaler.mean.toArray()).alias("centre"),
-            F.lit(np.where(scaler.std.toArray() > 0, scaler.std.toArray(), 1.0)).alias("scale"),
-            F.lit([0]).alias("roots"),
-            F.transform("nodes.split.featureIndex", lambda index: F.greatest(index, F.lit(0))).alias("feature"),
-            F.transform("nodes.split.leftCategoriesOrThreshold", threshold).alias("threshold"),
-            child("leftChild").alias("left"),
-            child("rightChild").alias("right"),
-            F.flatten(F.transform("nodes", shares)).alias("shares"),
-        )
-    )
+def _preparations(samples: DataFrame, forests: DataFrame) -> DataFrame:
+    """The classes, centre and scale of the rows that remain when a fold is held out."""
+    key = [*NODE, "held_out"]
+    folds = forests.groupBy(*NODE).agg(F.collect_set("held_out").alias("held_out"))
+    used = join_summary(samples, folds, NODE).withColumn("held_out", F.explode("held_out"))
+    classes = F.sort_array(F.collect_set("target_class")).alias("classes")
+    by_feature = scalers(used.where(F.col("fold") != F.col("held_out")), key, classes)
+
+    def steady(name: str) -> Column:
+        """Without the last digits, which depend on the order of a sum."""
+        values = F.sort_array(F.collect_list(F.struct("feature_no", name)))[name]
+        return F.transform(values, lambda value: F.format_string("%.8e", value).cast("double"))
+
+    return by_feature.groupBy(*key, "classes").agg(steady("mean_value").alias("centre"), steady("scale").alias("scale"))
+
+
+def _blocks(samples: DataFrame, n_tasks: int) -> DataFrame:
+    rows = F.collect_list(F.struct("row_id", "fold", "target_class", "features")).alias("rows")
+    packed = samples.repartition(n_tasks, *NODE, "block").groupBy(*NODE, "block").agg(rows)
+    features = F.flatten("rows.features").alias("features")
+    return packed.select(*NODE, "block", "rows.row_id", "rows.fold", "rows.target_class", features)
+
+
+def _grow_one_level(groves: DataFrame, blocks: DataFrame, seed: int, n_tasks: int) -> DataFrame:
+    grove_schema, histogram_schema = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_GROVES, _HISTOGRAMS))
+
+    def sum_and_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pylist([_split_grove(_records(batches), seed)], grove_schema)
 
+    visits = groves.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    count = partial(_count_blocks, seed, histogram_schema)
+    histograms = blocks.join(visits.hint("merge"), [*NODE, "block"]).mapInArrow(count, _HISTOGRAMS)
+    keyed = groves.unionByName(histograms, allowMissingColumns=True).repartition(n_tasks, *_GROVE_KEY)
+    return keyed.groupBy(*_GROVE_KEY).applyInArrow(sum_and_split, _GROVES)
 
-def _feature_matrix(rows: pa.Table) -> np.ndarray:
-    return rows.column("features").combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
 
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows as dicts, with lists as NumPy arrays."""
 
-def _grow_groves(rows: pa.Table, keys: Sequence[str], seed: int, schema: pa.Schema) -> pa.Table:
-    """One task's share of a forest's trees. Sorted rows and seeds by tree number make it repeatable."""
-    rows = rows.sort_by("row_id")
-    task = rows.slice(0, 1).to_pylist()[0]
-    x = _feature_matrix(rows)
-    classes, y = np.unique(rows.column("target_class").to_numpy(), return_inverse=True)
-    centre, scale = x.mean(axis=0), x.std(axis=0)
-    scale[scale == 0] = 1
-    shared = {**{key: task[key] for key in keys}, "classes": classes, "centre": centre, "scale": scale}
-    standardised, depth = (x - centre) / scale, min(task["max_depth"], MAX_DEPTH)
+    def plain(value: pa.Scalar) -> object:
+        is_list = value.is_valid and pa.types.is_list(value.type)
+        return value.values.to_numpy(zero_copy_only=False) if is_list else value.as_py()
 
-    groves, end, step = [], task["first_tree"] + task["n_trees"], max(1, _WORK_PER_GROVE // len(y))
-    for first_tree in range(task["first_tree"], end, step):
-        rng = np.random.default_rng([seed, first_tree])
-        grove = grow(standardised, y, min(step, end - first_tree), depth, task["min_samples_leaf"], rng)
-        groves.append({**shared, "first_tree": first_tree, **grove._asdict()})
-    return pa.Table.from_pylist(groves, schema)
+    for batch in batches:
+        for values in zip(*batch.columns, strict=True):
+            yield dict(zip(batch.column_names, map(plain, values), strict=True))
+
+
+def _grove_of(record: dict, seed: int = 0) -> Grove:
+    if record["seeds"] is None:
+        return trees.saplings(seed, record["first_tree"], record["n_trees"], len(record["classes"]))
+    return Grove(*[record[field] for field in Grove._fields])
+
+
+def _binned(features: np.ndarray, record: dict) -> np.ndarray:
+    return trees.to_bins((features.reshape(-1, len(record["centre"])) - record["centre"]) / record["scale"])
+
+
+def _count_blocks(seed: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for visit in _records(batches):
+        used = visit["fold"] != visit["held_out"]
+        labels = np.searchsorted(visit["classes"], visit["target_class"][used])
+        bins = _binned(visit["features"], visit)[used]
+        cells, totals = trees.histogram(_grove_of(visit, seed), visit["n_trees"], visit["row_id"][used], bins, labels)
+        yield pa.RecordBatch.from_pylist([{**visit, "cells": cells, "totals": totals}], schema)
+
+
+def _split_grove(records: Iterator[dict], seed: int) -> dict:
+    """Add up a grove's histograms as they stream past, so that only their sum is ever held."""
+    cells, totals = np.zeros((2, 0), np.int64)
+    for record in records:
+        if record["cells"] is None:
+            state = record
+        else:
+            cells, places = np.unique(np.concatenate([cells, record["cells"]]), return_inverse=True)
+            totals = np.bincount(places, np.concatenate([totals, record["totals"]])).astype(np.int64)
+    grove = trees.split(_grove_of(state, seed), cells, totals, len(state["centre"]), state["min_samples_leaf"])
+    return {**state, **grove._asdict(), "levels_left": state["levels_left"] - 1 if grove.is_open.any() else 0}
 
 
 def _predict_shard(rows: pa.Table, groves: pa.Table, keep: list[str]) -> pa.Table:
     """The class with most votes over all of one forest's groves, for each row and size."""
     if not rows.num_rows or not groves.num_rows:
         return rows.select(keep).slice(0, 0).append_column("predictions", pa.array([], pa.list_(pa.int32())))
-    groves = groves.sort_by("first_tree")
-
-    def values(name: str, index: int = 0) -> np.ndarray:
-        return groves.column(name)[index].values.to_numpy()
-
-    x = (_feature_matrix(rows) - values("centre")) / values("scale")
-    sizes, votes = groves.column("sizes")[0].as_py(), 0
-    for index, first_tree in enumerate(groves.column("first_tree").to_pylist()):
-        own_share = [(size["n_estimators"] - first_tree, min(size["max_depth"], MAX_DEPTH)) for size in sizes]
-        votes = votes + vote(Grove(*[values(field, index) for field in Grove._fields]), x, own_share)
-    chosen = values("classes")[votes.argmax(axis=2)].T
+    sizes, records, votes = groves["sizes"][0].as_py(), list(_records(groves.drop_columns("sizes").to_batches())), 0
+    bins = _binned(rows["features"].combine_chunks().flatten().to_numpy(), records[0])
+    for record in records:
+        own_share = [(size["n_estimators"] - record["first_tree"], size["max_depth"]) for size in sizes]
+        votes = votes + trees.vote(_grove_of(record), record["n_trees"], bins, own_share)
+    chosen = records[0]["classes"][votes.argmax(axis=2)].T
     predictions = pa.FixedSizeListArray.from_arrays(pa.array(chosen.ravel()), len(sizes)).cast(pa.list_(pa.int32()))
     return rows.select(keep).append_column("predictions", predictions)

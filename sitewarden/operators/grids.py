@@ -103,8 +103,10 @@ def adaptive_choices(train_messages: DataFrame, spread: float = DEFAULT_SPREAD)
 
 
 def latest_grids(train_messages: DataFrame, spread: float = DEFAULT_SPREAD) -> DataFrame:
-    """Each node's ``param_grid`` around the last fresh train message (``seq``) that describes a forest."""
-    # Beyond this, a larger depth or leaf size no longer changes a forest.
+    """Each node's ``param_grid`` around the last fresh train message (``seq``) that describes a forest.
+
+    Settings are 32-bit numbers, so a larger choice is searched, and reported in the results, as 2,147,483,647.
+    """
     choices = F.transform(F.array_distinct("candidates"), lambda choice: F.least(choice, F.lit(2**31 - 1)).cast("int"))
     entry = record(param=F.replace("param", F.lit(PARAM_PREFIX)), choices=choices)
     grids = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,16 +61,17 @@ def folds(samples: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return dealt.withColumn("fold", (F.col("fold") % N_FOLDS).cast("int"))
 
 
-def scalers(samples: DataFrame) -> DataFrame:
-    """Per node and feature, the mean and the population deviation; 1 if the feature is constant."""
+def scalers(samples: DataFrame, keys: Sequence[str] = NODE, *more: Column) -> DataFrame:
+    """Per key and feature, the mean, the population deviation (1 if it is constant) and any ``more`` aggregates."""
     scale = F.when(F.min("value") < F.max("value"), F.nullif(F.stddev_pop("value"), F.lit(0.0)))
     return (
-        samples.select(*NODE, F.posexplode("features").alias("feature_no", "value"))
-        .groupBy(*NODE, "feature_no")
+        samples.select("*", F.posexplode("features").alias("feature_no", "value"))
+        .groupBy(*keys, "feature_no")
         .agg(
             F.count("*").alias("n_rows"),
             F.avg("value").alias("mean_value"),
             F.coalesce(scale, F.lit(1.0)).alias("scale"),
+            *more,
         )
     )
 

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from sitewarden.functions.columns import NODE
 from sitewarden.functions.topics import envelope, topic_for
 from sitewarden.operators import forests
+from sitewarden.operators.forests import BLOCK_ROWS, FOREST
 from sitewarden.operators.grids import DEFAULT_SPREAD, FOREST_PARAMS, PARAM_PREFIX, around
 from sitewarden.operators.samples import DEFAULT_SEED, N_FOLDS, folds, split
 from sitewarden.session import materialize, shuffle_partitions
 
 # A node with fewer training rows than this fits no classifier.
 MIN_TRAINING_ROWS = 10
+NO_FOLD = -1
 # The forest that is fitted where nothing was tuned.
 DEFAULT_FOREST = {"min_samples_leaf": 1, "n_estimators": 50, "max_depth": 10}
 
@@ -32,7 +34,7 @@ def node_sizes(samples: DataFrame) -> DataFrame:
 
 
 def cross_validate(
-    samples: DataFrame, candidates: DataFrame, seed: int = DEFAULT_SEED, task_rows: int = forests.TASK_ROWS
+    samples: DataFrame, candidates: DataFrame, seed: int = DEFAULT_SEED, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """The candidates of nodes that have samples, with their ``cv_accuracy`` and whether each ``is_best``.
 
@@ -40,7 +42,7 @@ def cross_validate(
     and the others are read off it.
     """
     family = [*NODE, "min_samples_leaf"]
-    keys = [*family, "held_out"]
+    candidates = candidates.withColumns({name: F.col(name).cast("int") for name in FOREST_PARAMS})
     candidates = materialize(candidates.join(node_sizes(samples), list(NODE)))
     families = materialize(
         candidates.groupBy(*family, "n_train").agg(
@@ -50,19 +52,14 @@ def cross_validate(
         )
     )
     fits = families.withColumn("held_out", F.explode(F.lit(list(range(N_FOLDS)))))
-    trials = materialize(folds(samples, seed)).join(fits.select(*keys), list(NODE))
-    is_held_out = F.col("fold") == F.col("held_out")
-
-    groves = forests.fit_forests(trials.where(~is_held_out), fits, keys, seed, task_rows)
-    predicted = forests.predict(
-        trials.where(is_held_out).select(*keys, "row_id", "features", "target_class"),
-        groves.join(families.select(*family, "sizes"), family),
-        keys,
-    )
+    folded = materialize(folds(samples, seed))
+    groves = forests.fit_forests(folded, fits, seed, block_rows).join(families.select(*family, "sizes"), family)
+    trials = folded.withColumnRenamed("fold", "held_out").join(families.select(*family), list(NODE))
+    predicted = forests.predict(trials.select(*FOREST, "row_id", "features", "target_class"), groves, FOREST)
     # Summed as decimals, so that equal scores stay equal whatever the order of the folds.
     scores = (
-        predicted.select(*keys, "target_class", F.posexplode("predictions").alias("size_no", "prediction"))
-        .groupBy(*keys, "size_no")
+        predicted.select(*FOREST, "target_class", F.posexplode("predictions").alias("size_no", "prediction"))
+        .groupBy(*FOREST, "size_no")
         .agg(F.avg(_is_right().cast("int")).cast("decimal(16,15)").alias("accuracy"))
         .groupBy(*family, "size_no")
         .agg(F.round(F.avg("accuracy"), 12).cast("double").alias("cv_accuracy"))
@@ -83,12 +80,13 @@ def winners(scored: DataFrame) -> DataFrame:
 
 
 def fit_classifiers(
-    samples: DataFrame, settings: DataFrame | None = None, seed: int = DEFAULT_SEED, task_rows: int = forests.TASK_ROWS
+    samples: DataFrame, settings: DataFrame | None = None, seed: int = DEFAULT_SEED, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """One forest per node on all its training rows, with its own ``settings`` or else DEFAULT_FOREST."""
     if settings is None:
         settings = node_sizes(samples).withColumns({name: F.lit(value) for name, value in DEFAULT_FOREST.items()})
-    groves = forests.fit_forests(samples.where(F.col("split") == "train"), settings, NODE, seed, task_rows)
+    train = samples.where(F.col("split") == "train").withColumn("fold", F.lit(0))
+    groves = forests.fit_forests(train, settings.withColumn("held_out", F.lit(NO_FOLD)), seed, block_rows)
     return groves.join(settings.select(*NODE, F.array(forests.forest_size()).alias("sizes")), list(NODE))
 
 
