@@ -114,7 +114,8 @@ FORMATS = (
     Format("ssn", r"\d{3}-\d{2}-\d{4}", tail=NUMBER_END),
     Format("ipv4", rf"{OCTET}(?:\.{OCTET}){{3}}", r"(?<!\d\.)", NUMBER_END),
     Format("ipv6", rf"{HEXTET}(?:(?::{HEXTET}){{7}}|(?::{HEXTET}){{1,5}}:(?::{HEXTET}){{1,5}})", tail=WORD_END),
-    Format("phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", r"(?:\+1[ .-]?)?", NUMBER_END),
+    Format("phone", r"0\d(?:[ .]\d\d){4}|0\d{2,4}[ /-]\d{3,4} ?\d{4}", tail=NUMBER_END),
+    Format("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", r"(?:\+1[ .-]?)?", NUMBER_END),
     Format("phone", r"(?:[ ()-]{0,2}\d){8,13}", r"\+(?:\d{1,3}(?=[ (-])|\d)", NUMBER_END),
 )
 
