@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
-the stage before it kept. All but the last return the columns of ``documents``.
+the stage before it kept. All but the last return the columns of ``documents`` and leave out any others. An empty
+table stays empty, texts are read whole, and repeated rows pass every stage but the second, which keeps one of them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from sitewarden.sources.inputs import Inputs
 
 # A text in a script that no prototype knows has a cosine of 0, give or take 0.016.
 MIN_LANGUAGE_SCORE = 0.08
+NEAR_COPIES = near_duplicates.NearDuplicates(percent=80)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each group of near copies. Texts without words belong to no group and stay."""
-    return near_duplicates.drop_near_duplicates(DOCUMENTS.conform(docs))
+    return near_duplicates.drop_near_duplicates(DOCUMENTS.conform(docs), NEAR_COPIES)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
