@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from sitewarden.llm.arrays import bounded_batches
 from sitewarden.llm.components import connected_components
 from sitewarden.llm.minmax import MinMaxHash, shingle_sets, spanning_links
+from sitewarden.llm.sieve import Sieve
 from sitewarden.llm.tables import id_and_text, saved
 from sitewarden.operators.skew import join_summary
 
@@ -57,7 +58,7 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDuplicates = NearDuplic
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copies = saved(_exact_copies(linkable), "copies")
     neighbourhoods = saved(_neighbourhoods(linkable.join(copies, "doc_id", "left_anti"), settings), "neighbourhoods")
-    members = saved(neighbourhoods.join(texts, "doc_id"), "candidates")
+    members = saved(neighbourhoods.join(texts.where(_may_be_among(neighbourhoods)), "doc_id"), "candidates")
 
     roots = connected_components(_compare(_blocks_with_hub(members), settings).union(copies))
     crowded = members.where(F.col("n_blocks") > 1)
@@ -75,8 +76,17 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDuplicates = NearDuplic
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplicates()) -> DataFrame:
     """``docs`` with only the smallest doc_id of each group. Of wholly equal rows, one stays."""
-    dropped = saved(near_duplicate_groups(docs, settings).where(~F.col("kept")).select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").distinct().to(docs.schema)
+    groups = near_duplicate_groups(docs, settings).groupBy("doc_id", "kept").count()
+    doubtful = saved(groups.where(~F.col("kept") | (F.col("count") > 1)), "dropped")
+    is_doubtful = _may_be_among(doubtful)
+    cleared = docs.where(is_doubtful).join(doubtful.where(~F.col("kept")), "doc_id", "left_anti").distinct()
+    return docs.where(~is_doubtful).unionByName(cleared)
+
+
+def _may_be_among(listed: DataFrame) -> Column:
+    """False for most documents that are not ``listed``, whose texts then need no shuffle."""
+    hashed = F.xxhash64(F.col("doc_id").cast("bigint"))
+    return Sieve.of(listed, hashed).admits(hashed)
 
 
 def _sign(settings: NearDuplicates, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
