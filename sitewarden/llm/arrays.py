@@ -10,11 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+from sitewarden.functions.hashing import GOLDEN_GAMMA
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
-MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -78,15 +76,6 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def scramble(numbers: np.ndarray) -> np.ndarray:
-    """A random-looking permutation of the 64-bit numbers."""
-    mixed = numbers.astype(np.uint64) + GOLDEN_GAMMA
-    for shift, multiplier in zip((30, 27), MIXERS):
-        mixed ^= mixed >> np.uint64(shift)
-        mixed *= multiplier
-    return mixed ^ (mixed >> np.uint64(31))
-
-
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for every run of ``width`` consecutive ``hashes``, which depends on their order."""
     n_windows = max(len(hashes) - width + 1, 0)

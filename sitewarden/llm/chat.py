@@ -80,7 +80,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, part_bytes: i
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("content"),
     )
-    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(F.octet_length("content") + TURN_BYTES).alias("n"))
+    n_bytes = F.sum(F.octet_length("content") + TURN_BYTES)
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(n_bytes.alias("n"))
     long_ones = saved(sizes.where(F.col("n") > part_bytes), "long-conversations")
     long_bytes = long_ones.agg(F.sum("n")).first()[0]
     if not long_bytes:

@@ -20,7 +20,9 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitewarden.llm.arrays import Ragged, bounded_batches, scramble, window_hashes
+from sitewarden.functions.hashing import scramble
+from sitewarden.llm.arrays import Ragged, bounded_batches, window_hashes
+from sitewarden.llm.sieve import Sieve
 from sitewarden.llm.tables import id_and_text, saved
 from sitewarden.llm.words import WordMemo, hash_words, strings
 
@@ -47,14 +49,14 @@ KIND_OF_WORD = {
 
 # A word, a number, a character of a script without spaces, or a currency sign beside a number.
 UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
-TOKEN = regex.compile(rf"(?V1)[[\p{{L}}\p{{M}}]--[{UNSPACED}]]+|\d+(?:[.,/:]\d+)*|\p{{L}}|\p{{Sc}}(?=\d)|(?<=\d)\p{{Sc}}")
+TOKEN = regex.compile(
+    rf"(?V1)[[\p{{L}}\p{{M}}]--[{UNSPACED}]]+"
+    r"|\d+(?:[.,/:]\d+)*|\p{L}|\p{Sc}(?=\d)|(?<=\d)\p{Sc}"
+)
 
 WINDOWS = """id bigint, n_tokens bigint, is_template boolean, key bigint, position bigint,
     kinds array<bigint>, `values` array<bigint>"""
 
-# The sieve that travels with the tasks has a fixed 8 MB. A larger benchmark only lets more windows reach the join.
-SIEVE_BITS = 26
-
 
 @dataclass(frozen=True)
 class Matching:
@@ -81,7 +83,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, matching: Matching =
     items = benchmark.select(F.col("item_id").cast("bigint").alias("id"), F.col("text").cast("string"))
     index = saved(items.mapInArrow(partial(_item_windows, matching), WINDOWS), "benchmark-windows")
     widths = [width for (width,) in index.select(F.size("kinds")).distinct().collect()]
-    scan = partial(_document_windows, widths, _sieve(index))
+    scan = partial(_document_windows, widths, Sieve.of(index, F.col("key")))
     candidates = id_and_text(docs).toDF("id", "text").mapInArrow(scan, WINDOWS).select(
         F.col("id").alias("doc_id"), "is_template", "key", F.col("position").alias("at"), F.col("values").alias("found")
     )
@@ -178,27 +180,14 @@ def _item_windows(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iter
                 yield _window_rows(batch["id"], tokens, is_template, keys, starts, width)
 
 
-def _sieve(index: DataFrame) -> np.ndarray:
-    """A bitmap with a bit set for the leading bits of every benchmark window's key."""
-    bits = index.select(F.shiftrightunsigned("key", 64 - SIEVE_BITS).cast("int").alias("bit"))
-    words = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, bit % 64))")).toArrow()
-    sieve = np.zeros(1 << (SIEVE_BITS - 6), np.int64)
-    sieve[words[0].to_numpy()] = words[1].to_numpy()
-    return sieve
-
-
-def _document_windows(
-    widths: list[int], sieve: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _document_windows(widths: list[int], sieve: Sieve, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     canonicalise = WordMemo(_canonicalise)
     for batch in bounded_batches(batches, "text"):
         tokens = canonicalise(batch["text"])
         for is_template, hashes in _views(tokens):
             for width in widths:
                 keys = window_hashes(hashes, width)
-                bits = (keys >> np.uint64(64 - SIEVE_BITS)).view(np.int64)
-                starts = np.flatnonzero((sieve.take(bits >> 6) >> (bits & 63)) & 1)
-                yield _window_rows(batch["id"], tokens, is_template, keys, starts, width)
+                yield _window_rows(batch["id"], tokens, is_template, keys, np.flatnonzero(sieve.passes(keys)), width)
 
 
 def _passages(hits: DataFrame, matching: Matching) -> DataFrame:

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitewarden.llm.arrays import Ragged, bounded_batches, bounded_slices, scramble
+from sitewarden.functions.hashing import scramble
+from sitewarden.llm.arrays import Ragged, bounded_batches, bounded_slices
 from sitewarden.llm.words import strings
 from sitewarden.session import materialize
 

@@ -10,7 +10,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sitewarden.llm.arrays import Ragged, scramble, window_hashes
+from sitewarden.functions.hashing import scramble
+from sitewarden.llm.arrays import Ragged, window_hashes
 from sitewarden.llm.words import hash_words, strings
 
 SHINGLES_AT_ONCE = 2048

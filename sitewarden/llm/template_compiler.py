@@ -255,7 +255,8 @@ def _compile_statement(statement: Statement, names: set[str]) -> Step:
             names.add(name)
             return lambda scope, output: scope.update({name: get(scope)})
         case If(test, then, otherwise):
-            holds, yes, no = _compile_expression(test, names), _compile_block(then, names), _compile_block(otherwise, names)
+            holds = _compile_expression(test, names)
+            yes, no = _compile_block(then, names), _compile_block(otherwise, names)
             return lambda scope, output: (yes if holds(scope) else no)(scope, output)
         case For(name, items, body):
             return _repeater(name, _compile_expression(items, names), _compile_block(body, names | {name, "loop"}))

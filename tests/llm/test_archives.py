@@ -24,7 +24,8 @@ def record(version, url, block, date="19961104142103", content_type="text/html",
 
 
 def version_block(version):
-    return record(version, "filedesc://old.arc", f"{version} 0 test\nURL and so on\n".encode(), content_type="text/plain")
+    block = f"{version} 0 test\nURL and so on\n".encode()
+    return record(version, "filedesc://old.arc", block, content_type="text/plain")
 
 
 def parsed(*pieces):
@@ -46,7 +47,7 @@ def test_declared_lengths_delimit_any_bytes(version, pack, blocks):
 def test_each_version_block_sets_the_layout_that_follows():
     data = version_block(2) + record(2, "http://a/", b"2") + version_block(1) + record(1, "http://b/", b"1")
     _, second, _, first = read_arc(BufferedReader(BytesIO(data)))
-    assert (second.fields["content_type"], second.fields["filename"], second.fields["status"]) == ("text/html", "old.arc", "200")
+    assert second.fields.items() > {"content_type": "text/html", "filename": "old.arc", "status": "200"}.items()
     assert (first.version, first.fields["content_type"]) == (1, "text/html")
 
 
@@ -67,7 +68,7 @@ def test_reading_goes_on_after_damage(broken, reason):
 
 
 def test_a_cut_gzip_member_keeps_the_records_before_it():
-    members = [gzip.compress(data) for data in (version_block(1), record(1, "http://a/", b"a"), record(1, "http://b/", PAGE))]
+    members = map(gzip.compress, (version_block(1), record(1, "http://a/", b"a"), record(1, "http://b/", PAGE)))
     assert parsed(b"".join(members)[:-20]) == [b"a", "broken_gzip"]
 
 

@@ -12,7 +12,8 @@ from sitewarden.llm.template_syntax import Constant, Output, TemplateError, Vari
 from tests.llm.corpus import prose
 
 MESSAGES = [{"role": "user", "content": " Hi "}, {"role": "assistant", "content": "Hello 🙂"}]
-HOSTILE = st.lists(st.sampled_from([*"<|\\n\n> x", "<|im_end|>", "<|im_start|>", "assistant"]), max_size=12).map("".join)
+FRAGMENTS = [*"<|\\n\n> x", "<|im_end|>", "<|im_start|>", "assistant"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join)
 
 
 def each(body):
@@ -92,7 +93,8 @@ def test_odd_rows_have_a_defined_order(spark):
 def test_a_hot_conversation_is_rendered_in_parts_that_add_up(spark):
     rows = [(conv_id, n // 7, "user", f"text {n}") for conv_id in (None, 1) for n in range(400)]
     turns = spark.createDataFrame([*rows, *[(2, 0, "user", "same")] * 400, (3, 0, "user", "x")], CONVERSATIONS.schema)
-    template = compile_template("<s>" + each("{{ loop.index }}={{ m.content }}{{ '.' if loop.last else ',' }}") + "</s>")
+    body = each("{{ loop.index }}={{ m.content }}{{ '.' if loop.last else ',' }}")
+    template = compile_template(f"<s>{body}</s>")
     whole = {row.conv_id: row.text for row in format_conversations(turns, template).collect()}
     parts = format_conversations(turns, template, part_bytes=20_000).orderBy("first_turn").collect()
     assert max(part.n_turns for part in parts) < 80

@@ -70,7 +70,7 @@ def test_empty_tables(spark, benchmark):
 
 
 def test_the_sample_against_a_plain_search(spark, sample):
-    items, docs = (spark.read.parquet(f"{sample.folder}/{name}.parquet").collect() for name in ("benchmark", "documents"))
+    items, docs = sample.benchmark, sample.documents
     expected = {doc.doc_id for doc in docs if any(item.text.casefold() in doc.text.casefold() for item in items)}
     flagged = queries.contaminated_documents(spark, sample.folder).where("contaminated")
     assert {row.doc_id for row in flagged.collect()} == expected != set()

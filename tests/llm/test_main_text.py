@@ -19,6 +19,7 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(3, n)}</a>' for n in range(
 OTHER = f"<p>{prose(30, 4)}.</p>"
 COMMENTS = "".join(f"<div><p><b>reader{n}</b></p><p>{prose(70, 10 + n)}.</p></div>" for n in range(5))
 FOOT = "<div>© 2026 Example. All rights reserved.</div>"
+FRAGMENTS = '<p> </p> <div> </div> <h1> <li> <article> <nav> <a/href=x> </a> <!-- <![ < > " = x &#'.split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article></main>"
@@ -43,7 +44,8 @@ LAYOUTS = {
     "wide wrapper": f'<div id="content"><div>{BODY}</div><div>{COMMENTS}</div><div>{OTHER}{LINKS}</div></div>',
     "teasers": f"<main><article>{BODY}</article><article><h2><a href=/>More</a></h2>{OTHER}</article></main>",
     "unseen": f'<title>No</title><script>a="</p><p>no"</script><style>p{{}}</style><!-- <p>no --><article>{BODY}'
-    f'<p hidden>no</p><div style="display: none">{OTHER}</div><svg><text>no</text></svg><noscript>no</noscript></article>',
+    f'<p hidden>no</p><div style="display: none">{OTHER}</div><svg><text>no</text></svg>'
+    "<noscript>no</noscript></article>",
 }
 
 
@@ -75,20 +77,22 @@ def test_its_neighbours_keep_a_block_that_the_classifier_would_drop():
 
 
 def test_references_white_space_and_broken_markup():
-    html = '<article><p title="a>b"> 1 &lt; 2 &amp;amp;\n\t<b>caf&eacute;<i>s</b> &#x1F642;<br>a < b<p>next</span></div><p'
+    html = '<article><p title="a>b"> 1 &lt; 2 &amp;amp;\n\t<b>caf&eacute;<i>s</b> &#x1F642;'
+    html += "<br>a < b<p>next</span></div><p"
     assert main_text(html) == "1 < 2 &amp; cafés 🙂 a < b next"
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <li> <article> <nav> <a/href=x> </a> <!-- <![ < > \" = x &#".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(pieces):
     assert isinstance(main_text("".join(pieces)), str)
 
 
 def test_odd_very_long_and_very_deep_pages(spark):
     many = [f"Line {n}." for n in range(30_000)]
-    cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav><footer>{OTHER}</footer>", ""), ("plain", "plain"), ("plain", "plain")]
-    cases += [("<p>".join(many), " ".join(many)), ("<div><span>" * 20_000 + P[0], PARAGRAPHS[0]), ("&#" + "9" * 5000, "�")]
+    cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav><footer>{OTHER}</footer>", ""), *[("plain", "plain")] * 2]
+    cases += [("<p>".join(many), " ".join(many)), ("<div><span>" * 20_000 + P[0], PARAGRAPHS[0])]
+    cases += [("&#" + "9" * 5000, "\N{REPLACEMENT CHARACTER}")]
     pages = spark.createDataFrame(cases, "html string, wanted string").withColumn("text", F.lit(1))
     assert [row.text for row in extract_main_text(pages).collect()] == [text for _, text in cases]
     assert extract_main_text(pages.limit(0)).collect() == []
