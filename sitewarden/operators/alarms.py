@@ -13,6 +13,7 @@ from sitewarden.functions.clock import epoch_seconds
 from sitewarden.functions.columns import NODE, record
 from sitewarden.functions.conditions import PERSON, has_type
 from sitewarden.operators.ordered import Ordering, by_time, first_rows, numbered, preceding
+from sitewarden.operators.skew import group_sizes, is_crowded
 from sitewarden.rules import SAFE
 from sitewarden.session import materialize, materialize_all
 
@@ -54,10 +55,31 @@ def recent_ticks(ticks: DataFrame, hold: int = DEFAULT_HOLD) -> DataFrame:
     return first_rows(ticks, NODE, F.desc("ts"), n=hold + 1)
 
 
-def telemetry_records(detections: DataFrame, releases: DataFrame) -> DataFrame:
-    """An ON record for each distinct person and an OFF record for each release, with its JSON ``payload``."""
+def continued_telemetry(
+    detections: DataFrame, earlier_ticks: DataFrame | None = None, hold: int = DEFAULT_HOLD
+) -> tuple[DataFrame, DataFrame]:
+    """The records for ``detections`` that follow ``earlier_ticks``, and the ``recent_ticks`` to go on from.
+
+    There is an ON record for each distinct person and an OFF record for each release, with its JSON ``payload``.
+    """
+    sizes, ticks = group_sizes("n_people"), camera_ticks(detections).withColumn("is_new", F.lit(True))
+    if earlier_ticks is not None:
+        ticks = ticks.unionByName(earlier_ticks, allowMissingColumns=True)
+    ticks = materialize(sizes.of(ticks))
+    people = _numbered_people(detections, is_crowded(detections.sparkSession, sizes))
+    return _records(people, alarm_releases(ticks, hold).where("is_new")), recent_ticks(ticks, hold)
+
+
+def _numbered_people(detections: DataFrame, has_crowded_tick: bool) -> DataFrame:
     people = detections.where(has_type(PERSON))
-    positions = numbered(people.select("seq", *TICK).distinct(), Ordering(TICK, ["seq"], block=F.lit(0)), "polygon_id")
+    if has_crowded_tick:
+        return numbered(people.dropDuplicates(["seq"]), Ordering(TICK, ["seq"], block=F.lit(0)), "polygon_id")
+    in_tick = Window.partitionBy("ts", *NODE).orderBy("seq")
+    ranked = people.withColumns({"polygon_id": F.dense_rank().over(in_tick) - 1, "before": F.lag("seq").over(in_tick)})
+    return ranked.where(~F.col("seq").eqNullSafe(F.col("before")))
+
+
+def _records(people: DataFrame, releases: DataFrame) -> DataFrame:
     details = (
         F.col("polygon_id").alias("polygonID"),
         epoch_seconds("ts").alias("ts"),
@@ -67,12 +89,7 @@ def telemetry_records(detections: DataFrame, releases: DataFrame) -> DataFrame:
         F.array("bbox_coords.*").alias("bbox_coords"),
         "keypoints",
     )
-    raised = (
-        people.dropDuplicates(["seq"])
-        .join(positions.drop(*TICK), "seq")
-        .withColumns({"kind": F.lit("on"), "status": F.lit(True)})
-        .withColumn("payload", _payload(*details))
-    )
+    raised = people.withColumns({"kind": F.lit("on"), "status": F.lit(True)}).withColumn("payload", _payload(*details))
     released = releases.withColumns({"polygon_id": F.lit(-1), "status": F.lit(False)}).withColumn("payload", _payload())
     return raised.unionByName(released, allowMissingColumns=True).select(
         *TICK, "kind", "polygon_id", "status", F.unix_millis("ts").alias("ts_ms"), "seq", "roi_id", "payload"

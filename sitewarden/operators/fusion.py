@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitewarden.functions.clock import micros, shifted
 from sitewarden.functions.columns import NODE, all_of, holds, named, record
+from sitewarden.operators.labels import DETECTION_IDS, apply_rules, flatten_boxes
 from sitewarden.operators.nearest import Alignment, gap_us, nearest_of_all, nearest_of_peers
 from sitewarden.operators.skew import join_summary
 from sitewarden.rules import NEVER_WINS, SAFE, GlobalRule, SiteRules
 from sitewarden.session import materialize
+from sitewarden.sources.store import in_range_of
 
 # Fewer cameras than this cannot confirm one another.
 MIN_DEVICES = 3
@@ -52,14 +55,34 @@ def partner_ids(rules: SiteRules) -> Column:
     return F.array(*[named(f"{peer}_seq") for peer in rules.peers]).cast("array<bigint>")
 
 
-def fuse_around(labelled: DataFrame, changed: DataFrame, rules: SiteRules) -> DataFrame:
-    """The rows of ``fuse_cameras`` in just those blocks of time that ``changed`` detections can affect."""
+def fuse_settled(
+    labelled: DataFrame, complete_before: Column, rules: SiteRules, identity: Sequence[str] = ("seq",)
+) -> tuple[DataFrame, DataFrame]:
+    """The statuses that no row from ``complete_before`` on can change, and the rows that later statuses need."""
+    settled_before = shifted(complete_before, -rules.tolerance)
+    is_anchor = F.col("device_id") == rules.anchor
+    needed_from = F.when(is_anchor, settled_before).otherwise(shifted(settled_before, -rules.tolerance))
+    statuses = fuse_cameras(labelled, rules, identity).where(F.col("ts") < settled_before)
+    return statuses, labelled.where(F.col("ts") >= needed_from)
+
+
+def detections_around(detections: DataFrame, affected: DataFrame, rules: SiteRules) -> DataFrame:
+    """The fused cameras' detections in and beside the ``affected`` blocks. Their sites and times prune the scan."""
     alignment = Alignment(tolerance=rules.tolerance)
-    block = ["site_id", "block"]
-    affected = materialize(changed.select("site_id", F.explode(alignment.blocks_in_reach()).alias("block")).distinct())
     needed = affected.select("site_id", F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)).alias("block"))
-    nearby = labelled.withColumn("block", alignment.block()).join(needed, block, "left_semi")
-    return fuse_cameras(materialize(nearby), rules).join(affected, block, "left_semi").drop("block")
+    edges = [F.timestamp_micros((F.col("block") + side) * micros(alignment.block_width)) for side in (0, 1)]
+    in_reach = in_range_of(needed.select("site_id", F.explode(F.array(*edges)).alias("ts")))
+    nearby = detections.where(F.col("device_id").isin(*rules.devices) & in_reach)
+    return nearby.withColumn("block", alignment.block()).join(needed, ["site_id", "block"], "left_semi")
+
+
+def fuse_around(detections: DataFrame, changed: DataFrame, rules: SiteRules) -> DataFrame:
+    """Label and fuse just those blocks of time that ``changed`` detections can affect."""
+    blocks = F.explode(Alignment(tolerance=rules.tolerance).blocks_in_reach()).alias("block")
+    affected = materialize(changed.select("site_id", blocks).distinct())
+    nearby = flatten_boxes(detections_around(detections, affected, rules))
+    labelled = materialize(apply_rules(nearby, rules.local_rules, (*DETECTION_IDS, "block")).distinct())
+    return fuse_cameras(labelled, rules).join(affected, affected.columns, "left_semi").drop("block")
 
 
 def fuse_all_devices(rows: DataFrame, carry: Sequence[str] = (), min_devices: int = MIN_DEVICES) -> DataFrame:
@@ -85,16 +108,19 @@ def device_matches(fused: DataFrame, *keep: Column | str) -> DataFrame:
     )
 
 
-def with_node_status(fused: DataFrame, nodes: DataFrame) -> DataFrame:
+def with_node_status(fused: DataFrame, nodes: DataFrame, roster: Column | None = None) -> DataFrame:
     """Add ``global_status`` and ``priority`` under the global rules of each row's own node.
 
-    The devices in ``matches`` are the roster, and each partner carries its ``labels_on``.
+    Each partner in ``matches`` carries its ``labels_on``. A rule may name only the devices of ``roster``,
+    by default those in ``matches``; one without a partner has no label on.
     """
+    known = F.map_keys("matches") if roster is None else roster
 
     def is_met(need: Column, label: Column) -> Column:
         partner = F.col("matches")[need["device_id"]]
         flag = holds(F.array_contains(partner["labels_on"], label)).cast("int")
-        return partner.isNotNull() & (need["required"].isNull() | (need["required"] == flag))
+        is_known = holds(F.array_contains(known, need["device_id"]))
+        return is_known & (need["required"].isNull() | (need["required"] == flag))
 
     def entry(rule: Column, position: Column) -> Column:
         needs_met = rule["needs"].isNull() | F.forall(rule["needs"], lambda need: is_met(need, rule["label"]))

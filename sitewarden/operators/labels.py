@@ -24,6 +24,12 @@ def flatten_boxes(detections: DataFrame) -> DataFrame:
     return detections.withColumns(corners).drop("bbox_coords")
 
 
+def with_nested_boxes(raw: DataFrame) -> DataFrame:
+    """Add the ``bbox_coords`` struct that ``flatten_boxes`` takes apart."""
+    corners = [F.col(name).alias(name.removeprefix("box_")) for name in conditions.BOX_COLUMNS]
+    return raw.withColumn("bbox_coords", F.struct(*corners))
+
+
 def satisfies(rule: LocalRule) -> Column:
     """Whether a flat detection meets all the conditions of ``rule``."""
     tests = []

@@ -45,11 +45,14 @@ def sightings(announcements: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def growing_rosters(sightings: DataFrame) -> DataFrame:
-    """Each peer's first sighting by a node, with the node's sorted ``roster`` from then on."""
-    first_sightings = first_rows(sightings, [*NODE, *PEER], "arrival_ts", "seq")
+def growing_rosters(sightings: DataFrame, *first: str) -> DataFrame:
+    """Each peer's first sighting by a node, with the node's sorted ``roster`` from then on.
+
+    Sightings are taken by the columns ``first``, and then as they arrived.
+    """
+    first_sightings = first_rows(sightings, [*NODE, *PEER], *first, "arrival_ts", "seq")
     entry = record(ip=F.col("peer_ip"), node_id=F.col("peer_node_id"), device_id=F.col("peer_device_id"))
-    so_far = Window.partitionBy(*NODE).orderBy("arrival_ts", "seq")
+    so_far = Window.partitionBy(*NODE).orderBy(*first, "arrival_ts", "seq")
     return first_sightings.withColumns(
         {"n_peers": F.row_number().over(so_far), "roster": F.sort_array(F.collect_list(entry).over(so_far))}
     )
@@ -134,17 +137,22 @@ def target_addresses(known_peers: Column, kind: str) -> Column:
 
 
 def route(results: DataFrame, at: str, result_id: str, kind: str, rosters: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Address what nodes publish at the time ``at`` as messages of ``kind`` agg or train.
+    """``address`` what nodes publish at the time ``at``, under the rosters then in force."""
+    known = in_force(results, rosters.select(*LOG_IDS, "peers"), at, result_id, "roster")
+    return address(known.select(*results.columns, "roster.peers"), kind, nodes)
+
+
+def address(results: DataFrame, kind: str, nodes: DataFrame) -> DataFrame:
+    """Address results as messages of ``kind`` agg or train, given the ``peers`` that their node knows.
 
-    A node makes one copy per configured target and peer then known under that id, repeats included.
+    A node makes one copy per configured target and peer known under that id, repeats included.
     If it is federated or finds no such peer, it publishes once under its own address instead.
     Adds ``copy_no``, ``target_ip``, ``topic`` and the node's own ``ip``.
     """
-    addresses = target_addresses(F.col("roster.peers"), kind)
+    copies = F.posexplode_outer(target_addresses(F.col("peers"), kind)).alias("copy_no", "target_ip")
     return (
-        in_force(results, rosters.select(*LOG_IDS, "peers"), at, result_id, "roster")
-        .join(nodes.select(*NODE, "ip", "run_mode", f"{kind}_targets"), list(NODE))
-        .select(*results.columns, "ip", F.posexplode_outer(addresses).alias("copy_no", "target_ip"))
+        results.join(nodes.select(*NODE, "ip", "run_mode", f"{kind}_targets"), list(NODE))
+        .select(*results.drop("peers").columns, "ip", copies)
         .fillna(0, ["copy_no"])
         .withColumn("topic", topic_for(F.coalesce("target_ip", "ip"), kind))
     )

@@ -29,6 +29,7 @@ FRAMES = Table(
     f"frame_id bigint, {NODE_COLUMNS}, ts timestamp, height int, width int, channels int, pixels binary",
     key=("frame_id",),
 )
+VIDEO_FRAMES = Table("video_frames", FRAMES.schema, FRAMES.key)
 POSE_RESULTS = Table(
     "pose_results",
     f"""frame_id bigint, roi_id int, cls array<int>, conf array<double>, xyxy array<array<double>>,
@@ -75,6 +76,9 @@ VALIDATION_IMAGES = Table(
     "site_id string, image_id string, height int, width int, channels int, pixels binary",
     key=("site_id", "image_id"),
 )
+DETECTOR_WEIGHTS = Table(
+    "detector_weights", f"{NODE_COLUMNS}, class_id int, kernel array<float>, bias float", key=(*NODE, "class_id")
+)
 
 
 class Inputs:

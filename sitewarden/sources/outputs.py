@@ -90,6 +90,10 @@ TELEMETRY = Table(
         roi_id int, payload string""",
     key=(*NODE, "ts", "kind", "seq"),
 )
+_BOX_ID = "struct<frame_id: bigint, roi_id: int, box_no: int>"
+RECORDING_TELEMETRY = Table(
+    "recording_telemetry", TELEMETRY.schema.replace("seq bigint", f"seq {_BOX_ID}"), TELEMETRY.key
+)
 LATE_DETECTIONS = Table("late_detections", inputs.DETECTIONS.schema, key=("seq",))
 
 
@@ -123,19 +127,22 @@ UNTIMED_ROWS = Table(
         labels_off array<string>, reason string""",
     key=("seq", "row_no"),
 )
+PEER_COLUMNS = "peer_ip string, peer_port int, peer_node_id int, peer_device_id string"
 ROSTERS = Table(
     "rosters",
-    f"""seq bigint, {NODE_COLUMNS}, peer_ip string, peer_port int, peer_node_id int, peer_device_id string,
+    f"""seq bigint, {NODE_COLUMNS}, {PEER_COLUMNS},
         n_peers int, roster array<struct<ip: string, node_id: int, device_id: string>>""",
     key=("seq",),
 )
 ROSTER_OUTBOX = outbox("rosters", "seq bigint")
 DATASET_OUTBOX = Table(
     "outbox/datasets",
-    f"""run_seq bigint, part_no int, {NODE_COLUMNS}, topic string, n_rows bigint, n_flags bigint,
+    f"""run_seq bigint, {NODE_COLUMNS}, topic string, n_rows bigint, n_flags bigint,
         first_ts timestamp, last_ts timestamp, payload string""",
-    key=("run_seq", "part_no"),
+    key=("run_seq",),
 )
+RECORDING_OUTBOX = Table("outbox/recordings", f"{DATASET_OUTBOX.schema}, row_ids array<{_BOX_ID}>", DATASET_OUTBOX.key)
+RECEIVED_DATASETS = Table("received_datasets", inputs.MESSAGES.schema, key=("seq",))
 FUSED_DATASETS = Table(
     "fused_datasets",
     f"""run_seq bigint, row_no int, {NODE_COLUMNS}, ts timestamp, n_devices int, n_flags int,
@@ -145,6 +152,12 @@ FUSED_DATASETS = Table(
     kept_apart_by=NODE,
     revisable=True,
 )
+ROSTER_STATUSES = Table(
+    "roster_statuses",
+    f"""run_seq bigint, row_no int, {NODE_COLUMNS}, ts timestamp, roster_seq bigint, n_known int,
+        global_status string, changed boolean""",
+    key=("run_seq", "row_no"),
+)
 
 # Federation
 
@@ -160,6 +173,13 @@ AVERAGING_PROBLEMS = Table(
     "round_seq bigint, model_id string, tensor string, reason string",
     key=("round_seq", "model_id", "tensor"),
 )
+DEPLOYED_MODELS = Table("deployed_models", f"{inputs.TENSORS.schema}, origin string", inputs.TENSORS.key)
+DEPLOYMENTS = Table(
+    "deployments", f"model_id string, round_seq bigint, {NODE_COLUMNS}, base_model_id string", key=("model_id",)
+)
+UNFIT_TENSORS = Table(
+    "quarantine/averaged_tensors", "round_seq bigint, tensor string, reason string", key=("round_seq", "tensor")
+)
 WEIGHTS_OUTBOX = outbox("averaged_weights", "seq bigint")
 COMBINED_PARAMS = Table(
     "combined_params",
@@ -168,6 +188,12 @@ COMBINED_PARAMS = Table(
     key=("round_seq", "param"),
 )
 PARAMS_OUTBOX = outbox("combined_params", "seq bigint")
+ROUTED_PARAMS_OUTBOX = Table(
+    "outbox/routed_params",
+    f"""{NODE_COLUMNS}, kind string, round_seq bigint, copy_no int, target_ip string, topic string, n_params int,
+        payload string""",
+    key=(*NODE, "kind", "round_seq", "copy_no"),
+)
 MODEL_CHECKPOINTS = Table(
     "model_checkpoints", f"{inputs.TENSORS.schema}, seq bigint, origin string", key=("seq", "tensor", "chunk")
 )
@@ -190,8 +216,8 @@ MODEL_SCORES = Table(
 )
 GATE_DECISIONS = Table(
     "gate_decisions",
-    f"""{LOG_COLUMNS}, sender string, ts double, model_id string, passes boolean, baseline double,
-        decision string, score double, best_before double""",
+    f"""{LOG_COLUMNS}, sender string, ts double, model_id string, roster_seq bigint, passes boolean,
+        baseline double, decision string, score double, best_before double""",
     key=("seq",),
 )
 ACCEPTED_OUTBOX = Table(
@@ -206,6 +232,11 @@ MODEL_REGISTRY = Table(
     key=NODE,
     revisable=True,
 )
+VALIDATION_PREDICTIONS = Table(
+    "predictions",
+    f"{inputs.PREDICTIONS.schema}, device_id string, box_no int",
+    key=(*NODE, "image_id", "class_id", "box_no"),
+)
 CYCLE_TENSORS = Table("cycle_tensors", inputs.TENSORS.schema, inputs.TENSORS.key)
 CYCLE_STANDINGS = Table(
     "cycle_standings",

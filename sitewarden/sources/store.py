@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -96,13 +96,8 @@ class Store:
         )
 
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The current rows that have one of ``keys``, which lists values of some key columns.
-
-        The range of those values goes down to the scan, so files of long-settled history are skipped.
-        """
-        bounds = keys.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in keys.columns]).toArrow()
-        in_range = all_of(F.col(name).between(*ends) for name, ends in bounds.to_pylist()[0].items())
-        return self.read(table).where(in_range).join(keys, keys.columns, "left_semi")
+        """The current rows of ``table`` that have one of ``keys``, which lists values of some key columns."""
+        return rows_with(self.read(table), keys)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. ``rows`` must hold each key once."""
@@ -188,6 +183,20 @@ class Store:
         writer.parquet(path, mode="append", partitionBy=DAY if is_dated else None)
 
 
+def rows_with(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with a row of ``keys`` in all its columns.
+
+    The range of the keys goes down to the scan, so files of long-settled history are skipped.
+    """
+    return rows.where(in_range_of(keys)).join(keys, keys.columns, "left_semi")
+
+
+def in_range_of(keys: DataFrame) -> Column:
+    """Whether each column that ``keys`` has lies between its least and its greatest value there."""
+    bounds = keys.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in keys.columns]).toArrow()
+    return all_of(F.col(name).between(*ends) for name, ends in bounds.to_pylist()[0].items())
+
+
 def _without_keys_of(rows: DataFrame, others: DataFrame, key: tuple[str, ...]) -> DataFrame:
     keys = others.select(*[named(name).alias(f"_stored_{name}") for name in key])
     same_key = [named(name).eqNullSafe(named(f"_stored_{name}")) for name in key]

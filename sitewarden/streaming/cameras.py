@@ -13,7 +13,7 @@ from sitewarden.operators.ordered import first_rows
 from sitewarden.session import materialize
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import FRAMES, MESSAGES, NODE_COLUMNS, POSE_RESULTS, Inputs
-from sitewarden.sources.store import Table
+from sitewarden.sources.store import Table, rows_with
 from sitewarden.streaming.job import SideInput, Step, StreamJob
 
 
@@ -22,7 +22,7 @@ class InferenceStream(StreamJob):
 
     source = FRAMES
     clock = "ts"
-    needs_order = False
+    ordered_by = ()
 
     def __init__(
         self,
@@ -53,11 +53,13 @@ class RecordingStream(StreamJob):
         self.commands = SideInput(self.inputs, MESSAGES, recordings.commands)
 
     def process(self, batch: DataFrame, step: Step) -> None:
+        raw, last_saves = self.record(batch, step)
+        step.write({outputs.RAW_RECORDINGS: raw}, carry={self.last_saves: last_saves})
+
+    def record(self, batch: DataFrame, step: Step) -> tuple[DataFrame, DataFrame]:
+        """The raw rows of the frames that recordings keep, and each camera's last save."""
         earlier = step.carried(self.last_saves)
         saved = materialize(recordings.saved_frames(batch, self.commands.current(), earlier))
         saves = earlier.unionByName(self.last_saves.conform(saved.where("closes")))
-        results = self.inputs.read(POSE_RESULTS).join(saved, "frame_id", "left_semi")
-        step.write(
-            {outputs.RAW_RECORDINGS: poses.frame_detections(saved, results)},
-            carry={self.last_saves: first_rows(saves, NODE, F.desc("ts"))},
-        )
+        results = rows_with(self.inputs.read(POSE_RESULTS), saved.select("frame_id"))
+        return poses.frame_detections(saved, results), first_rows(saves, NODE, F.desc("ts"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE
@@ -14,7 +14,7 @@ from sitewarden.operators.ordered import latest_arrivals
 from sitewarden.session import materialize
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import LOG_COLUMNS, MESSAGES, MODEL_UPDATES, NODES, PREDICTIONS, TENSORS, Inputs
-from sitewarden.sources.store import Table
+from sitewarden.sources.store import Table, rows_with
 from sitewarden.streaming.job import SideInput, Step, StreamJob
 
 _ROUND_STATE = f"{LOG_COLUMNS}, sender string, ts double, passes boolean, is_published boolean"
@@ -60,8 +60,8 @@ class WeightAggregatorStream(StreamJob):
     def process(self, batch: DataFrame, step: Step) -> None:
         nodes, carried = self.inputs.read(NODES), step.carried(self.held_back)
         updates = rounds.weight_updates(batch, self.rosters.current(), nodes)
-        closed, unfinished = _advance_rounds(carried, updates, step.frontier, self.round_length)
-        tensors = self.inputs.read(TENSORS).join(closed, "model_id", "left_semi")
+        closed, unfinished = _advance_rounds(carried, updates, step, self.round_length)
+        tensors = rows_with(self.inputs.read(TENSORS), closed.select("model_id"))
         models, announcements = weight_round_writes(closed, tensors, nodes, self.combine)
         invalid = rounds.invalid_updates(batch.where(F.col("kind") == "agg"))
         step.write({**models, outputs.quarantine_of(MODEL_UPDATES): invalid}, carry={self.held_back: unfinished})
@@ -95,7 +95,7 @@ class ParamAggregatorStream(StreamJob):
         rosters = step.carried(self.last_rosters).union(self.last_rosters.conform(peers.logged_rosters(batch)))
         updates = rounds.at_aggregators(params.as_updates(decoded), rosters, nodes)
         carried = step.carried(self.held_back)
-        closed, unfinished = _advance_rounds(carried, updates, step.frontier, self.round_length)
+        closed, unfinished = _advance_rounds(carried, updates, step, self.round_length)
         step.write(
             {**param_round_writes(closed, nodes, self.combine), outputs.REJECTED_MESSAGES: messages.rejected(decoded)},
             carry={self.held_back: unfinished, self.last_rosters: latest_arrivals(rosters)},
@@ -124,7 +124,7 @@ class GateStream(StreamJob):
 
 
 def _advance_rounds(
-    carried: DataFrame, updates: DataFrame, frontier: Column, length: timedelta
+    carried: DataFrame, updates: DataFrame, step: Step, length: timedelta
 ) -> tuple[DataFrame, DataFrame]:
     """The updates of the rounds that have newly closed, and the updates to carry on.
 
@@ -132,7 +132,8 @@ def _advance_rounds(
     next batch, an opener opens its round again, which restores what the sender has to be newer than.
     """
     log = carried.unionByName(updates.withColumn("is_published", F.lit(False)))
-    assigned = materialize(rounds.in_rounds(rounds.assign_rounds(log, length)))
-    closed, still_open = assigned.where(F.col("close_ts") <= frontier), assigned.where(F.col("close_ts") > frontier)
+    assigned = materialize(step.with_frontier(rounds.in_rounds(rounds.assign_rounds(log, length))))
+    is_closed = F.col("close_ts") <= F.col("frontier")
+    closed, still_open = assigned.where(is_closed), assigned.where(~is_closed)
     last_openers = latest_arrivals(rounds.opened_rounds(closed), [*NODE, "sender"])
     return closed.where(~F.col("is_published")), still_open.union(last_openers.withColumn("is_published", F.lit(True)))

@@ -6,30 +6,32 @@ of the feed's clock than the one before; within a piece, rows may come in any or
 Most jobs depend on the order of a camera's or a site's rows. A stateful operator would sort each such
 key in one task, however busy it is. These jobs instead keep the few earlier rows that still matter,
 and put them in front of the next micro-batch. The batch operators, which spread a busy key over many
-tasks, then give the same result as they would over the whole log. A row that is delivered after a
-later piece can no longer take its place in the order, and is quarantined.
+tasks, then give the same result as they would over the whole log.
+
+Order is kept per node, or per site where a job aligns a site's cameras. Each has a *frontier*, the latest
+clock that it has delivered. A row from behind its own frontier can no longer take its place in the order
+and is quarantined, so a wrong clock harms nobody else.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sitewarden.session import configure, run_together
+from sitewarden.functions.clock import end_of_time
+from sitewarden.functions.columns import NODE
+from sitewarden.session import Figures, configure, run_together
 from sitewarden.sources import folders, outputs
 from sitewarden.sources.inputs import Inputs
 from sitewarden.sources.store import Store, Table, Writes
 
-# Later than any timestamp, yet safe to calculate with.
-_END_OF_TIME_US = 2**62
-
 
 @dataclass(frozen=True)
 class Step:
@@ -38,13 +40,14 @@ class Step:
     store: Store
     state_dir: str
     number: int
-    # No row with an earlier clock than this, in epoch microseconds, is still to come.
-    reached_us: int = -_END_OF_TIME_US
+    frontiers: Table
+    is_last: bool = False
 
-    @property
-    def frontier(self) -> Column:
-        """``reached_us`` as a timestamp."""
-        return F.timestamp_micros(F.lit(self.reached_us))
+    def with_frontier(self, rows: DataFrame) -> DataFrame:
+        """Add the ``frontier`` of each row's node or site: no row of it with an earlier clock is still to come."""
+        if self.is_last:
+            return rows.withColumn("frontier", end_of_time())
+        return rows.join(self._state(self.number).read(self.frontiers), list(self.frontiers.key))
 
     def carried(self, table: Table) -> DataFrame:
         """The rows that the previous step left in a state table."""
@@ -53,7 +56,7 @@ class Step:
     def write(self, results: Writes, carry: Writes | None = None) -> None:
         """Append ``results`` to the output tables, and leave ``carry`` to the next step if there is one."""
         writes = [partial(self.store.step(self.number).append_all, results)]
-        if carry and self.reached_us < _END_OF_TIME_US:
+        if carry and not self.is_last:
             writes.append(partial(self._state(self.number).append_all, carry))
         run_together(self.store.spark, *writes)
 
@@ -84,8 +87,8 @@ class StreamJob(ABC):
 
     source: ClassVar[Table]
     clock: ClassVar[str] = "arrival_ts"
-    # Whether a row that comes after a later piece would falsify what has been written.
-    needs_order: ClassVar[bool] = True
+    # Whose rows must come in order; empty if a row that comes behind a later one falsifies nothing.
+    ordered_by: ClassVar[tuple[str, ...]] = NODE
     # Whether results wait until later arrivals show them to be final.
     holds_back: ClassVar[bool] = False
 
@@ -95,10 +98,8 @@ class StreamJob(ABC):
         self.store = Store(spark, output_dir)
         self._work_dir = f"{output_dir}/streams/{type(self).__name__}"
         self._state_folders = folders.OwnFolders(spark)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """Streaming operators to apply before ``process``."""
-        return stream
+        owner = "".join(f"{name} string, " for name in self.ordered_by)
+        self._frontiers = Table("frontiers", f"{owner}frontier timestamp", self.ordered_by)
 
     @abstractmethod
     def process(self, batch: DataFrame, step: Step) -> None:
@@ -116,7 +117,7 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.transform(reader.parquet(self.feed_dir))
+            reader.parquet(self.feed_dir)
             .writeStream.foreachBatch(self._run_step)
             .option("checkpointLocation", f"{self._work_dir}/checkpoint")
             .trigger(**trigger)
@@ -134,7 +135,7 @@ class StreamJob(ABC):
             folders.create(self.spark, f"{self._work_dir}/finished")
         steps = folders.numbered_subfolders(self.spark, self._work_dir, "step")
         if self.holds_back and steps:
-            last_step = Step(self.store, self._work_dir, steps[-1] + 1, reached_us=_END_OF_TIME_US)
+            last_step = Step(self.store, self._work_dir, steps[-1] + 1, self._frontiers, is_last=True)
             self.process(self.source.empty(self.spark), last_step)
         return self.store
 
@@ -143,23 +144,23 @@ class StreamJob(ABC):
 
     def _run_step(self, batch: DataFrame, number: int) -> None:
         self._state_folders.make(f"{self._work_dir}/step={number}")
-        step = Step(self.store, self._work_dir, number)
-        if self.needs_order:
-            batch, step = self._in_order(batch, step)
-        self.process(batch, step)
+        step = Step(self.store, self._work_dir, number, self._frontiers)
+        self.process(self._in_order(batch, step) if self.ordered_by else batch, step)
         # Until Spark has committed this step, it may be repeated from the state of the one before.
         self._state_folders.keep_only_latest(2)
 
-    def _in_order(self, batch: DataFrame, step: Step) -> tuple[DataFrame, Step]:
-        """Note how far the feed has come, and set aside the rows from before where it already was."""
-        noted = folders.numbered_subfolders(self.spark, f"{self._work_dir}/step={step.number - 1}", "reached")
-        previous_us = max(noted, default=step.reached_us)
-        clock = F.unix_micros(self.clock)
-        is_behind = clock < previous_us
-        n_behind, reached_us = batch.agg(F.count_if(is_behind), F.greatest(F.max(clock), F.lit(previous_us))).first()
-        folders.create(self.spark, f"{self._work_dir}/step={step.number}/reached={reached_us}")
-        if n_behind:
-            behind = batch.where(is_behind).dropDuplicates(list(self.source.key))
-            step.write({outputs.out_of_order(self.source): behind})
-            batch = batch.where(~is_behind)
-        return batch, replace(step, reached_us=reached_us)
+    def _in_order(self, batch: DataFrame, step: Step) -> DataFrame:
+        """Advance the frontiers, which reads only ids and clocks, and set aside the rows from behind them."""
+        keys, previous = list(self.ordered_by), step.carried(self._frontiers)
+        clocks = previous.unionByName(batch.select(*keys, self.clock), allowMissingColumns=True).groupBy(*keys).agg(
+            F.greatest(F.max(self.clock), F.max("frontier")).alias("frontier"),
+            (F.min(self.clock) < F.max("frontier")).alias("has_fallen_behind"),
+        )
+        found = Figures(n_behind=F.count_if("has_fallen_behind"))
+        step.write({}, carry={self._frontiers: found.of(clocks)})
+        if not found["n_behind"]:
+            return batch
+        is_behind = F.coalesce(F.col(self.clock) < F.col("frontier"), F.lit(False))
+        marked = batch.join(previous, keys, "left")
+        step.write({outputs.out_of_order(self.source): marked.where(is_behind).dropDuplicates(list(self.source.key))})
+        return marked.where(~is_behind).select(*batch.columns)

@@ -2,76 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
-from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sitewarden.functions.columns import NODE
 from sitewarden.jobs.messaging import intake_writes
 from sitewarden.operators import datasets, messages, peers, recordings
 from sitewarden.operators.fusion import MIN_DEVICES
 from sitewarden.operators.ordered import latest_arrivals
-from sitewarden.operators.peers import PEER
 from sitewarden.rules import DEFAULT_TOLERANCE
-from sitewarden.session import materialize, run_together
+from sitewarden.session import materialize
 from sitewarden.sources import outputs
-from sitewarden.sources.inputs import ANNOUNCEMENTS, MESSAGES, NODES, Inputs
+from sitewarden.sources.inputs import ANNOUNCEMENTS, LOG_COLUMNS, MESSAGES, NODES, Inputs
 from sitewarden.sources.store import Table
 from sitewarden.streaming.job import Step, StreamJob
 
-_KNOWN_PEERS = "ips array<string>, ports array<int>, node_ids array<int>, device_ids array<string>"
-
 
 class IntakeStream(StreamJob):
     """Decode broker messages as they come into the typed tables and the quarantine."""
 
     source = MESSAGES
-    needs_order = False
+    ordered_by = ()
 
     def process(self, batch: DataFrame, step: Step) -> None:
         step.write(intake_writes(batch))
 
 
 class DiscoveryStream(StreamJob):
-    """Grow each node's roster from announcements as they come, and publish every change.
-
-    The known peers are kept in Spark's state store. Each task first drops the repeats among its own
-    rows, so a node's group is about as large as its roster, however much it heard.
-    """
+    """Grow each node's roster from announcements as they come, and publish every change."""
 
     source = ANNOUNCEMENTS
-    needs_order = False
+    ordered_by = ()
+    known_peers = Table("known_peers", f"{LOG_COLUMNS}, {outputs.PEER_COLUMNS}", ("seq",))
 
     def __init__(self, spark: SparkSession, feed_dir: str, output_dir: str, input_dir: str) -> None:
         super().__init__(spark, feed_dir, output_dir)
         self.inputs = Inputs(spark, input_dir)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        heard = peers.sightings(stream, self.inputs.read(NODES)).withColumn("arrival_ts", F.unix_micros("arrival_ts"))
-        return (
-            heard.mapInPandas(lambda chunks: map(_first_sightings, chunks), heard.schema)
-            .groupBy(*NODE)
-            .applyInPandasWithState(
-                _grow_roster, outputs.ROSTERS.schema, _KNOWN_PEERS, "append", GroupStateTimeout.NoTimeout
-            )
-        )
-
     def process(self, batch: DataFrame, step: Step) -> None:
-        rosters = materialize(batch)
-        step.write({outputs.ROSTERS: rosters, outputs.ROSTER_OUTBOX: peers.roster_messages(rosters)})
+        heard = peers.sightings(batch, self.inputs.read(NODES)).withColumn("is_new", F.lit(True))
+        known = step.carried(self.known_peers).withColumn("is_new", F.lit(False))
+        rosters = materialize(peers.growing_rosters(known.unionByName(heard), "is_new"))
+        changes = rosters.where("is_new")
+        step.write(
+            {outputs.ROSTERS: changes, outputs.ROSTER_OUTBOX: peers.roster_messages(changes)},
+            carry={self.known_peers: rosters},
+        )
 
 
 class DatasetFusionStream(StreamJob):
     """Fuse a recording as soon as its node holds enough datasets, and again whenever it gets another."""
 
     source = MESSAGES
-    # Only a node's latest recording can get more datasets: its START and the datasets held for it.
-    open_recordings = Table("open_recordings", MESSAGES.schema, MESSAGES.key)
+    # Only a node's latest recording can get more datasets, so its START and its datasets' headers are carried.
+    open_starts = Table("open_starts", f"{LOG_COLUMNS}, command string", ("seq",))
+    open_headers = Table("open_headers", f"{LOG_COLUMNS}, sender string, n_rows int, reason string", ("seq",))
 
     def __init__(
         self,
@@ -88,41 +74,23 @@ class DatasetFusionStream(StreamJob):
         self.min_devices = min_devices
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        carried = step.carried(self.open_recordings)
-        log = carried.unionByName(batch)
-        commands, headers = recordings.commands(log), materialize(datasets.dataset_headers(log))
+        carried, arrived = step.carried(self.open_headers), materialize(datasets.dataset_headers(batch))
+        headers = carried.union(self.open_headers.conform(arrived))
+        commands = step.carried(self.open_starts).union(self.open_starts.conform(recordings.commands(batch)))
         held = materialize(datasets.held_datasets(headers, commands, self.min_devices))
-        changed_runs = materialize(held.where("ready").join(carried, "seq", "left_anti").select("run_seq"))
-        rows = datasets.ready_rows(log, held.join(changed_runs, "run_seq", "left_semi"))
-        fused = materialize(datasets.fuse_datasets(rows, self.inputs.read(NODES), self.tolerance))
-
-        starts = latest_arrivals(commands.where(F.col("command") == recordings.START)).select("seq")
-        still_needed = starts.union(held.join(starts.toDF("run_seq"), "run_seq").select("seq"))
-        carry = {self.open_recordings: log.join(still_needed, "seq", "left_semi")}
-        run_together(
-            self.spark,
-            partial(self.store.merge, outputs.FUSED_DATASETS, fused, replacing=changed_runs),
-            partial(step.write, {outputs.REJECTED_MESSAGES: messages.rejected(headers)}, carry),
+        newly_held = materialize(held.join(carried, "seq", "left_anti"))
+        starts = latest_arrivals(commands.where(F.col("command") == recordings.START))
+        still_open = held.join(starts.select(F.col("seq").alias("run_seq")), "run_seq")
+        step.write(
+            {
+                outputs.RECEIVED_DATASETS: batch.join(newly_held, "seq", "left_semi"),
+                outputs.REJECTED_MESSAGES: messages.rejected(arrived),
+            },
+            carry={self.open_starts: starts, self.open_headers: headers.join(still_open, "seq", "left_semi")},
         )
 
-
-def _first_sightings(sightings: pd.DataFrame) -> pd.DataFrame:
-    return sightings.sort_values(["arrival_ts", "seq"]).drop_duplicates([*NODE, *PEER])
-
-
-def _grow_roster(node: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One row per peer that a node hears of for the first time, with the node's roster from then on."""
-    known = set(zip(*state.get, strict=True)) if state.exists else set()
-    heard = _first_sightings(next(chunks))
-    for chunk in chunks:
-        heard = _first_sightings(pd.concat([heard, chunk]))
-    changes = []
-    for seq, peer in zip(heard["seq"], heard[list(PEER)].itertuples(index=False, name=None), strict=True):
-        if peer not in known:
-            known.add(peer)
-            entries = sorted((ip, node_id, device_id) for ip, _, node_id, device_id in known)
-            roster = [{"ip": ip, "node_id": node_id, "device_id": device_id} for ip, node_id, device_id in entries]
-            changes.append((seq, *node, *peer, len(roster), roster))
-    if changes:
-        state.update(tuple(map(list, zip(*known, strict=True))))
-        yield pd.DataFrame(changes, columns=["seq", *NODE, *PEER, "n_peers", "roster"])
+        changed_runs = newly_held.where("ready").select("run_seq")
+        changed = held.join(changed_runs, "run_seq", "left_semi")
+        rows = datasets.ready_rows(self.store.matching(outputs.RECEIVED_DATASETS, changed.select("seq")), changed)
+        fused = materialize(datasets.fuse_datasets(materialize(rows), self.inputs.read(NODES), self.tolerance))
+        self.store.merge(outputs.FUSED_DATASETS, fused, replacing=changed_runs)

@@ -13,71 +13,67 @@ from sitewarden.functions.conditions import PERSON, has_type
 from sitewarden.operators import alarms, fusion, labels
 from sitewarden.operators.arrivals import MAX_DELAY, is_late
 from sitewarden.rules import DEFAULT_ANCHOR, DEFAULT_TOLERANCE, load_local_rules, load_site_rules
-from sitewarden.session import materialize
+from sitewarden.session import Figures, materialize
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import DETECTIONS, NODE_COLUMNS
-from sitewarden.sources.store import Table
+from sitewarden.sources.store import Table, in_range_of
 from sitewarden.streaming.job import Step, StreamJob
 
-# How far behind the latest arrival a delivery may lie and still be checked for repeats.
-REPEAT_MEMORY = "1 hour"
-
 _MINUTE = timedelta(minutes=1)
+_LEDGER_COLUMNS = "seq bigint, arrival_ts timestamp, step_no int"
 
 
-def without_repeats(stream: DataFrame) -> DataFrame:
-    """Each detection once. The watermark is on arrival, so state is bounded and no ``ts`` is too old."""
-    return stream.withWatermark("arrival_ts", REPEAT_MEMORY).dropDuplicates(["seq", "arrival_ts"])
-
+class _OnceEachStream(StreamJob):
+    """A job that labels each distinct detection once, in whatever order and however late its copies come.
 
-class LabelStream(StreamJob):
-    """Append each detection, exactly once, to the raw and the labelled table."""
+    A ledger holds the ids seen so far. Copies share their arrival time, so a micro-batch consults only the
+    ledger's files for its own range of arrivals.
+    """
 
     source = DETECTIONS
-    needs_order = False
+    ordered_by = ()
 
     def __init__(
         self, spark: SparkSession, feed_dir: str, output_dir: str, local_rules_file: str | None = None
     ) -> None:
         super().__init__(spark, feed_dir, output_dir)
         self.rules = load_local_rules(local_rules_file)
+        self._ledger = Table(f"ledgers/{type(self).__name__}", _LEDGER_COLUMNS, ("seq",))
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return without_repeats(labels.flatten_boxes(stream))
+    def unseen(self, rows: DataFrame, step: Step) -> DataFrame:
+        """The distinct ``rows`` that no earlier step has had, materialised and entered in the ledger."""
+        earlier = self.store.read(self._ledger).where(in_range_of(rows.select("arrival_ts")))
+        new = rows.dropDuplicates(["seq"]).join(earlier.where(F.col("step_no") < step.number), "seq", "left_anti")
+        new = materialize(new)
+        step.write({self._ledger: new.withColumn("step_no", F.lit(step.number))})
+        return new
+
+
+class LabelStream(_OnceEachStream):
+    """Append each detection, exactly once, to the raw and the labelled table."""
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        raw = materialize(batch)
+        raw = self.unseen(labels.flatten_boxes(batch), step)
         step.write(
             {outputs.RAW_DETECTIONS: raw, outputs.labelled_table(self.rules): labels.apply_rules(raw, self.rules)}
         )
 
 
-class LabelCountStream(StreamJob):
+class LabelCountStream(_OnceEachStream):
     """Keep per-minute counts of people and rule hits for every camera, however late detections come.
 
     The totals live in the count table rather than in streaming state, where no minute could ever expire.
     """
 
-    source = DETECTIONS
-    needs_order = False
-
-    def __init__(
-        self, spark: SparkSession, feed_dir: str, output_dir: str, local_rules_file: str | None = None
-    ) -> None:
-        super().__init__(spark, feed_dir, output_dir)
-        self.rules = load_local_rules(local_rules_file)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def process(self, batch: DataFrame, step: Step) -> None:
         minute = F.timestamp_micros(time_block("ts", _MINUTE) * micros(_MINUTE)).alias("minute_ts")
         tallies = (F.lit(1).alias("n_detections"), has_type(PERSON).cast("int").alias("n_people"))
         keep = ("seq", "arrival_ts", *NODE, minute, *tallies)
-        return without_repeats(labels.apply_rules(labels.flatten_boxes(stream), self.rules, keep))
-
-    def process(self, batch: DataFrame, step: Step) -> None:
+        labelled = self.unseen(labels.apply_rules(labels.flatten_boxes(batch), self.rules, keep), step)
         table = outputs.label_counts_table(self.rules)
         counts = ["n_detections", "n_people", *(rule.column for rule in self.rules)]
         sums = [F.sum(named(name)).alias(name) for name in counts]
-        added = materialize(batch.groupBy(*table.key).agg(*sums))
+        added = materialize(labelled.groupBy(*table.key).agg(*sums))
         totals = (
             self.store.matching(table, added.select(*table.key))
             .unionByName(added.withColumn("last_step", F.lit(-1)))
@@ -96,6 +92,7 @@ class SiteStatusStream(StreamJob):
     """
 
     source = DETECTIONS
+    ordered_by = ("site_id",)
     holds_back = True
 
     def __init__(
@@ -113,27 +110,21 @@ class SiteStatusStream(StreamJob):
         self.rules = load_site_rules(local_rules_file, global_rules_file, anchor, tolerance)
         self.max_delay = max_delay
         labelled = outputs.labelled_table(self.rules.local_rules)
-        self.held_back = Table("unfused_detections", f"{labelled.schema}, arrival_ts timestamp", labelled.key)
+        self.held_back = Table("unfused_detections", labelled.schema, labelled.key)
 
     def process(self, batch: DataFrame, step: Step) -> None:
         rules, late = self.rules, is_late(self.max_delay)
-        arrived = labels.apply_rules(
-            labels.flatten_boxes(batch.where(~late & F.col("device_id").isin(*rules.devices))),
-            rules.local_rules,
-            (*labels.DETECTION_IDS, "arrival_ts"),
-        )
-        labelled = materialize(step.carried(self.held_back).unionByName(arrived).distinct())
-        settled_before = shifted(step.frontier, -self.max_delay - rules.tolerance)
-        needed_from = F.when(F.col("device_id") == rules.anchor, settled_before).otherwise(
-            shifted(settled_before, -rules.tolerance)
-        )
-        step.write(
-            {
-                outputs.status_table(rules): fusion.fuse_cameras(labelled, rules).where(F.col("ts") < settled_before),
-                outputs.LATE_DETECTIONS: batch.where(late).dropDuplicates(["seq"]),
-            },
-            carry={self.held_back: labelled.where(F.col("ts") >= needed_from)},
-        )
+        wanted = batch.where(late | F.col("device_id").isin(*rules.devices))
+        flat = labels.flatten_boxes(wanted.withColumn("late_row", F.when(late, F.struct(*batch.columns))))
+        arrived = labels.apply_rules(flat, rules.local_rules, (*labels.DETECTION_IDS, "late_row"))
+        found = Figures(n_late=F.count("late_row"))
+        known = step.carried(self.held_back).unionByName(arrived, allowMissingColumns=True).distinct()
+        known = materialize(found.of(step.with_frontier(known)))
+        punctual = known.where(F.isnull("late_row")).drop("late_row")
+        statuses, unsettled = fusion.fuse_settled(punctual, shifted("frontier", -self.max_delay), rules)
+        set_aside = known.where(F.col("late_row").isNotNull()).select("late_row.*")
+        late_rows = {outputs.LATE_DETECTIONS: set_aside} if found["n_late"] else {}
+        step.write({outputs.status_table(rules): statuses, **late_rows}, carry={self.held_back: unsettled})
 
 
 class AlarmStream(StreamJob):
@@ -161,22 +152,17 @@ class AlarmStream(StreamJob):
 
     def process(self, batch: DataFrame, step: Step) -> None:
         late = is_late(self.max_delay)
-        detections = step.carried(self.held_back).unionByName(batch.where(~late))
-        is_settled = F.col("ts") < shifted(step.frontier, -self.max_delay)
+        detections = step.with_frontier(step.carried(self.held_back).unionByName(batch.where(~late)))
+        is_settled = F.col("ts") < shifted("frontier", -self.max_delay)
         settled = detections.where(is_settled)
-        ticks = materialize(
-            alarms.camera_ticks(settled)
-            .withColumn("is_new", F.lit(True))
-            .unionByName(step.carried(self.recent_ticks), allowMissingColumns=True)
-        )
-        releases = alarms.alarm_releases(ticks, self.hold).where("is_new")
+        records, ticks = alarms.continued_telemetry(settled, step.carried(self.recent_ticks), self.hold)
         step.write(
             {
-                outputs.TELEMETRY: alarms.telemetry_records(settled, releases),
+                outputs.TELEMETRY: records,
                 outputs.LATE_DETECTIONS: batch.where(late).dropDuplicates(["seq"]),
             },
             carry={
                 self.held_back: detections.where(~is_settled).dropDuplicates(["seq"]),
-                self.recent_ticks: alarms.recent_ticks(ticks, self.hold),
+                self.recent_ticks: ticks,
             },
         )
