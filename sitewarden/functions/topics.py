@@ -49,4 +49,4 @@ def filter_matches(filter_levels: Column, topic_levels: Column) -> Column:
 
 def envelope(sender: Column, sent_ts: Column, **body: Column) -> Column:
     """A JSON payload: the sender's ``id``, its clock ``ts`` in epoch seconds, and the body."""
-    return F.to_json(record(id=sender, ts=sent_ts, **body))
+    return F.to_json(record(id=sender, ts=sent_ts, **body), {"ignoreNullFields": "false"})

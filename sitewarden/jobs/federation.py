@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE
@@ -45,17 +45,38 @@ def average_weights(
 def weight_round_writes(
     assigned: DataFrame, tensors: DataFrame, nodes: DataFrame, combine: weights.Aggregator
 ) -> tuple[Writes, Writes]:
-    """Each round's model, and the messages that name it and so must be written after it."""
+    """Each round's model, and the messages that name it, or null if there is none, and so are written after it."""
     members = materialize(rounds.round_members(assigned, "model_id"))
     chunks, problems = combine(members, tensors)
-    model_id = F.concat(F.lit("round-"), F.col("round_seq").cast("string"))
-    results = members.where(F.col("node_order") == 0)
+    models = chunks.withColumn("model_id", _numbered_id("round", "round_seq"))
+    saved = models.select("round_seq", "model_id").distinct()
+    results = members.where(F.col("node_order") == 0).drop("model_id").join(saved, "round_seq", "left")
     return (
-        {outputs.AVERAGED_MODELS: chunks.withColumn("model_id", model_id), outputs.AVERAGING_PROBLEMS: problems},
-        {outputs.WEIGHTS_OUTBOX: rounds.result_messages(results, nodes, agg_weights=model_id)},
+        {outputs.AVERAGED_MODELS: models, outputs.AVERAGING_PROBLEMS: problems},
+        {outputs.WEIGHTS_OUTBOX: rounds.result_messages(results, nodes, agg_weights=F.col("model_id"))},
     )
 
 
+def deploy_averaged_models(
+    spark: SparkSession, input_dir: str, output_dir: str, round_length: timedelta = rounds.ROUND_LENGTH
+) -> Store:
+    """Average the rounds, and save each result as a complete model that any reader of ``tensors`` can use.
+
+    An average is laid over its aggregator's base model. A deployment is recorded only once its model is saved.
+    """
+    inputs, store = Inputs(spark, input_dir), average_weights(spark, input_dir, output_dir, round_length)
+    averaged = weights.as_tensors(store.read(outputs.AVERAGED_MODELS))
+    published = store.read(outputs.WEIGHTS_OUTBOX).select("seq", *NODE, _numbered_id("round", "seq").alias("model_id"))
+    bases = inputs.read(NODES).select(*NODE, "base_model_id")
+    loads = materialize(published.join(averaged, "model_id", "left_semi").join(bases, list(NODE)))
+    chunks, problems = weights.complete_models(loads, averaged, inputs.read(TENSORS))
+    ids = {"model_id": _numbered_id("deployed", "seq"), "round_seq": F.col("seq")}
+    writes = {outputs.DEPLOYED_MODELS: chunks, outputs.UNFIT_TENSORS: problems}
+    store.append_all({table: rows.withColumns(ids) for table, rows in writes.items()})
+    store.append(outputs.DEPLOYMENTS, loads.withColumns(ids))
+    return store
+
+
 def aggregate_params(
     spark: SparkSession,
     input_dir: str,
@@ -90,7 +111,7 @@ def save_checkpoints(spark: SparkSession, input_dir: str, output_dir: str) -> St
     received = rounds.drop_stale(inputs.read(MODEL_UPDATES).where(F.col("kind") == "train"))
     loads = materialize(received.join(inputs.read(NODES), list(NODE)).select("seq", "model_id", "base_model_id"))
     chunks, problems = weights.overlay(loads, inputs.read(TENSORS))
-    model_id = F.concat(F.lit("checkpoint-"), F.col("seq").cast("string"))
+    model_id = _numbered_id("checkpoint", "seq")
     store.append_all(
         {outputs.MODEL_CHECKPOINTS: chunks.withColumn("model_id", model_id), outputs.UNUSABLE_TENSORS: problems}
     )
@@ -118,16 +139,19 @@ def gate_models(
 ) -> Store:
     """Score the combined models that arrived in a period, decide on each, and republish those accepted.
 
-    Successive periods go on from the stored decisions, so a node keeps its best score between runs.
+    A period goes on from the stored decisions before it, so a node keeps its best score between runs. Only a
+    decision that is stored is published, so repeating any period sends nothing new.
     """
-    inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-    rosters, nodes = peers.logged_rosters(inputs.read(MESSAGES)), inputs.read(NODES)
-    load = Period(since, until).of(inputs.read(MODEL_UPDATES))
-    earlier = gating.precedents(store.read(outputs.GATE_DECISIONS).join(load, "seq", "left_anti"))
-    decisions = materialize(gating.decide(gating.offers(load, score_models(inputs, store), rosters, nodes), earlier))
-    store.append_all(
-        {outputs.GATE_DECISIONS: decisions, outputs.ACCEPTED_OUTBOX: gating.republish(decisions, rosters, nodes)}
+    inputs, store, period = Inputs(spark, input_dir), Store(spark, output_dir), Period(since, until)
+    nodes, stored = inputs.read(NODES), store.read(outputs.GATE_DECISIONS)
+    rosters, scores = run_together(
+        spark, partial(peers.logged_rosters, inputs.read(MESSAGES)), partial(score_models, inputs, store)
     )
+    earlier = gating.precedents(Period(until=since).of(stored) if since else stored.limit(0))
+    offers = gating.offers(period.of(inputs.read(MODEL_UPDATES)), scores, rosters, nodes)
+    store.append(outputs.GATE_DECISIONS, gating.decide(offers, earlier))
+    decided = period.of(store.read(outputs.GATE_DECISIONS))
+    store.append(outputs.ACCEPTED_OUTBOX, gating.republish(decided, rosters, nodes))
     return store
 
 
@@ -153,3 +177,7 @@ def update_registry(
     entries = gating.registry_entries(baselines, store.read(outputs.GATE_DECISIONS))
     store.merge(outputs.MODEL_REGISTRY, entries.subtract(store.read(outputs.MODEL_REGISTRY)))
     return store
+
+
+def _numbered_id(prefix: str, number: str) -> Column:
+    return F.concat(F.lit(f"{prefix}-"), F.col(number).cast("string"))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import time
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE
-from sitewarden.operators import grids, logistic, messages, samples, tuning
+from sitewarden.functions.topics import BODY_FIELDS
+from sitewarden.operators import grids, logistic, messages, params, peers, rounds, samples, tuning
+from sitewarden.operators.ordered import latest_arrivals
 from sitewarden.operators.samples import DEFAULT_SEED
-from sitewarden.session import materialize
+from sitewarden.session import materialize, run_together
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import MESSAGES, NODES, TRAINING_ROWS, Inputs
 from sitewarden.sources.store import Store
@@ -44,6 +47,35 @@ def tune_nodes(
     return store
 
 
+def publish_params(spark: SparkSession, input_dir: str, output_dir: str, seed: int = DEFAULT_SEED) -> Store:
+    """Send the tuners' winners to their aggregators, and each round's means back, along every site's topology.
+
+    A round's result goes to the peers known when it closed, and a winner to those known last. A winner belongs
+    to no round, and has the ``round_seq`` -1.
+    """
+    inputs = Inputs(spark, input_dir)
+    log, nodes = inputs.spread(MESSAGES), inputs.read(NODES)
+    store, decoded, rosters = run_together(
+        spark,
+        partial(tune_nodes, spark, input_dir, output_dir, seed),
+        partial(params.decode_updates, log),
+        partial(peers.logged_rosters, log),
+    )
+    assigned = rounds.assign_rounds(rounds.at_aggregators(params.as_updates(decoded), rosters, nodes))
+    members = materialize(rounds.round_members(assigned, "params"))
+    means = params.combined_messages(members, params.mean(members), nodes).withColumnRenamed("seq", "round_seq")
+    known = latest_arrivals(rosters).select(*NODE, "peers")
+    winners = store.read(outputs.TUNED_OUTBOX).withColumn("round_seq", F.lit(-1)).join(known, list(NODE), "left")
+    copies = {
+        "train": peers.route(materialize(means), "close_ts", "round_seq", "train", rosters, nodes),
+        "agg": peers.address(winners, "agg", nodes),
+    }
+    for kind, rows in copies.items():
+        n_params = F.size(F.json_object_keys(F.get_json_object("payload", f"$.{BODY_FIELDS[kind]}")))
+        store.append(outputs.ROUTED_PARAMS_OUTBOX, rows.withColumns({"kind": F.lit(kind), "n_params": n_params}))
+    return store
+
+
 def retune_nodes(
     spark: SparkSession, input_dir: str, output_dir: str, spread: float = grids.DEFAULT_SPREAD, seed: int = DEFAULT_SEED
 ) -> Store:

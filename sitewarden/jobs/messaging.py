@@ -56,8 +56,8 @@ def publish_datasets(
     rules = load_local_rules(local_rules_file)
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
     labelled = materialize(labels.label_detections(inputs.read(DETECTIONS), rules))
-    commands = recordings.commands(inputs.read(MESSAGES))
-    store.append(outputs.DATASET_OUTBOX, datasets.pack_datasets(labelled, rules, commands, inputs.read(NODES)))
+    recorded = recordings.within_runs(labelled, recordings.commands(inputs.read(MESSAGES)), "seq")
+    store.append(outputs.DATASET_OUTBOX, datasets.pack_datasets(recorded, rules, inputs.read(NODES)))
     return store
 
 
@@ -85,3 +85,20 @@ def fuse_datasets(
         }
     )
     return store
+
+
+def roster_status(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    tolerance: timedelta = DEFAULT_TOLERANCE,
+    min_devices: int = MIN_DEVICES,
+) -> Store:
+    """Judge each fused recording under the peers that its node knew then, and note which statuses that changes."""
+    inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
+    log, nodes = inputs.spread(MESSAGES), inputs.read(NODES)
+    headers = materialize(datasets.dataset_headers(log))
+    held = materialize(datasets.held_datasets(headers, recordings.commands(log), min_devices))
+    fused = datasets.fuse_datasets(materialize(datasets.ready_rows(log, held)), nodes, tolerance)
+    store.append(outputs.ROSTER_STATUSES, datasets.judge_under_rosters(fused, held, peers.logged_rosters(log), nodes))
+    return store

@@ -9,54 +9,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.functions.clock import DATASET_FORMAT, epoch_seconds, from_epoch_seconds, utc_text
-from sitewarden.functions.columns import NODE, named, or_empty
+from sitewarden.functions.columns import NODE, named, or_empty, record
 from sitewarden.functions.topics import envelope, topic_for
 from sitewarden.operators.fusion import MIN_DEVICES, with_node_status
 from sitewarden.operators.messages import LOG_IDS, dataset_elements, decode, outline, read_kind
 from sitewarden.operators.nearest import Alignment, nearest_of_all
-from sitewarden.operators.ordered import by_time, first_rows, in_force, numbered
-from sitewarden.operators.recordings import START, within_runs
+from sitewarden.operators.ordered import first_rows, in_force, latest_arrivals
+from sitewarden.operators.recordings import START
 from sitewarden.operators.skew import join_summary
 from sitewarden.rules import DEFAULT_TOLERANCE, LocalRule
 from sitewarden.session import materialize
 
-# An MQTT packet holds 256 MiB at most. A recording whose rows pass this size goes out in parts.
-MESSAGE_BYTES = 255 << 20
+# A message is one string, which Spark cannot build or shuffle safely beyond this size.
+MESSAGE_BYTES = 512 << 20
 
 
 def pack_datasets(
-    labelled: DataFrame,
+    recorded: DataFrame,
     rules: Sequence[LocalRule],
-    commands: DataFrame,
     nodes: DataFrame,
+    identity: Sequence[str] = ("seq",),
     message_bytes: int = MESSAGE_BYTES,
 ) -> DataFrame:
-    """Each recording's labelled rows, in time order, as one JSON dataset message.
+    """Each recording's (``run_seq``) labelled rows, by time and ``identity``, as exactly one JSON dataset message.
 
-    No task assembles more than one message's worth: a recording too long for ``message_bytes`` is
-    sent whole, as several messages with rising ``part_no``.
+    ``row_ids`` lists the identities in the message's order. Sizes are checked before any row is gathered: a
+    recording whose rows would pass ``message_bytes`` raises a ValueError, and is neither cut nor left out.
     """
     fields = [F.lit("ts"), utc_text("ts", DATASET_FORMAT).cast("variant")]
     for rule in rules:
         fields += [F.concat(F.lit(f"{rule.label}_"), "device_id"), named(rule.column).cast("variant")]
-    recorded = materialize(within_runs(labelled, commands, "seq").select("run_seq", *map(named, labelled.columns)))
-    rendered = numbered(recorded, by_time(["run_seq"], "ts", "seq"), "row_no").withColumn(
-        "text", F.to_json(F.create_map(*fields))
-    )
-    # All the rows of a camera are equally long, so a row's number tells where it starts.
-    part_no = F.floor(F.col("row_no") / F.floor(message_bytes / (F.octet_length("text") + 1)))
-    parts = rendered.groupBy("run_seq", *NODE, part_no.alias("part_no")).agg(
+    row = record(ts=F.col("ts"), id=F.struct(*identity), text=F.to_json(F.create_map(*fields)))
+    n_flags = sum(named(rule.column) for rule in rules)
+    rendered = materialize(recorded.select("run_seq", *NODE, row.alias("row"), n_flags.alias("n_flags")))
+    sizes = rendered.groupBy("run_seq").agg(F.sum(F.octet_length("row.text") + 1).alias("n_bytes"))
+    if run := sizes.where(F.col("n_bytes") > message_bytes).orderBy(F.desc("n_bytes")).first():
+        raise ValueError(
+            f"recording {run.run_seq} needs a message of {run.n_bytes} bytes, but the limit is {message_bytes}; "
+            "divide it with a further START command"
+        )
+    runs = rendered.groupBy("run_seq", *NODE).agg(
         F.count("*").alias("n_rows"),
-        F.sum(sum(named(rule.column) for rule in rules)).alias("n_flags"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.sort_array(F.collect_list(F.struct("row_no", "text"))).alias("rows"),
+        F.sum("n_flags").alias("n_flags"),
+        F.min("row.ts").alias("first_ts"),
+        F.max("row.ts").alias("last_ts"),
+        F.sort_array(F.collect_list("row")).alias("rows"),
     )
     # The envelope ends in an empty list, into which the rendered rows are put.
     empty = envelope(F.col("device_id"), epoch_seconds("last_ts"), labelled_df=F.array().cast("array<string>"))
     payload = F.concat(F.left(empty, F.length(empty) - len("]}")), F.array_join("rows.text", ","), F.lit("]}"))
     topics = nodes.select(*NODE, topic_for("ip", "dataset").alias("topic"))
-    return parts.withColumn("payload", payload).drop("rows").join(topics, list(NODE))
+    return runs.withColumns({"payload": payload, "row_ids": F.col("rows.id")}).drop("rows").join(topics, list(NODE))
 
 
 def dataset_headers(messages: DataFrame) -> DataFrame:
@@ -116,6 +119,7 @@ def held_datasets(headers: DataFrame, commands: DataFrame, min_devices: int = MI
         "sender",
         *NODE,
         "last.seq",
+        "last.arrival_ts",
         "last.n_rows",
         "n_received",
         is_own.alias("is_own"),
@@ -150,3 +154,19 @@ def fuse_datasets(rows: DataFrame, nodes: DataFrame, tolerance: timedelta = DEFA
         .withColumns({"n_flags": n_flags, "labels": F.col("matches")})
         .select("run_seq", "row_no", *NODE, "ts", "n_devices", "n_flags", "global_status", "labels")
     )
+
+
+def judge_under_rosters(fused: DataFrame, held: DataFrame, rosters: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Decide the statuses of ``fuse_datasets`` anew, under the devices that the node knew of.
+
+    Those are the node itself and the peers in its roster (``roster_seq``) when the recording's last dataset
+    arrived. ``changed`` tells where that gives another status.
+    """
+    moments = latest_arrivals(held.where("ready"), ["run_seq"]).select("run_seq", *LOG_IDS)
+    judged = in_force(moments, rosters.select(*LOG_IDS, "peers"), "arrival_ts", "seq", "roster", same_log=True)
+    devices = F.array_distinct(F.array_append(or_empty("roster.peers.peer_device_id"), F.col("device_id")))
+    known = judged.select("run_seq", F.col("roster.seq").alias("roster_seq"), devices.alias("known"))
+    rows = fused.withColumnRenamed("global_status", "fused_status").withColumnRenamed("labels", "matches")
+    return with_node_status(rows.join(known, "run_seq"), nodes, roster=F.col("known")).withColumns(
+        {"n_known": F.size("known"), "changed": F.col("global_status") != F.col("fused_status")}
+    )

@@ -10,7 +10,7 @@ from sitewarden.functions.columns import NODE
 from sitewarden.functions.topics import address_id, envelope
 from sitewarden.operators.messages import LOG_IDS
 from sitewarden.operators.ordered import by_arrival, first_rows, latest_arrivals, preceding
-from sitewarden.operators.peers import route, with_quorum
+from sitewarden.operators.peers import address, with_quorum
 from sitewarden.operators.rounds import update_fault
 from sitewarden.operators.scoring import MODEL
 from sitewarden.session import materialize
@@ -19,7 +19,7 @@ from sitewarden.session import materialize
 SCORE_TOLERANCE = 1e-9
 
 ACCEPTED, REJECTED, UNSCORED = "accepted", "rejected", "unscored"
-_OFFER = (*LOG_IDS, "sender", "ts", "model_id", "passes", "score", "baseline")
+_OFFER = (*LOG_IDS, "sender", "ts", "model_id", "roster_seq", "passes", "score", "baseline")
 
 
 def baselines(nodes: DataFrame, scores: DataFrame) -> DataFrame:
@@ -73,9 +73,10 @@ def precedents(decisions: DataFrame) -> DataFrame:
 
 def republish(decisions: DataFrame, rosters: DataFrame, nodes: DataFrame) -> DataFrame:
     """The addressed agg messages that send each accepted model back to the aggregators."""
-    accepted = decisions.where(F.col("decision") == ACCEPTED).select(*LOG_IDS, "model_id")
+    accepted = decisions.where(F.col("decision") == ACCEPTED).select(*LOG_IDS, "model_id", "roster_seq")
+    known = accepted.join(rosters.select(F.col("seq").alias("roster_seq"), "peers"), "roster_seq", "left")
     payload = envelope(address_id("ip"), epoch_seconds("arrival_ts"), weights=F.col("model_id"))
-    return route(accepted, "arrival_ts", "seq", "agg", rosters, nodes).select(
+    return address(known, "agg", nodes).select(
         "seq", "copy_no", *NODE, "model_id", "target_ip", "topic", payload.alias("payload")
     )
 

@@ -148,6 +148,7 @@ def result_messages(results: DataFrame, nodes: DataFrame, **body: Column) -> Dat
     return results.join(nodes.select(*NODE, "ip"), list(NODE)).select(
         F.col("round_seq").alias("seq"),
         *NODE,
+        "close_ts",
         topic_for("ip", "train").alias("topic"),
         envelope(address_id("ip"), epoch_seconds("close_ts"), **body).alias("payload"),
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitewarden.functions.columns import all_of, holds, is_finite, record
+from sitewarden.functions.columns import all_of, is_finite, record
 from sitewarden.operators.annotations import BOX
 from sitewarden.operators.ordered import Ordering, first_rows, preceding
 from sitewarden.operators.skew import join_summary
@@ -17,6 +17,8 @@ from sitewarden.session import materialize
 
 MODEL = ("site_id", "model_id")
 MIN_OVERLAP = 0.5
+MIN_CONFIDENCE = 0.25
+NO_CLASS = -1
 RECALL_STEPS = 100
 THRESHOLD_PERCENTS = range(0, 100, 10)
 
@@ -30,13 +32,48 @@ def match_predictions(predictions: DataFrame, truth: DataFrame, min_overlap: flo
     A prediction claims the true box of its image and class that it overlaps most. Of one model's
     claims to a box that reach ``min_overlap``, only the most confident is a hit.
     """
-    place = ("site_id", "image_id", "class_id")
+    claims = _claims(predictions, truth, ("site_id", "image_id", "class_id"), min_overlap)
+    return claims.select("seq", *MODEL, "class_id", "confidence", "iou", "is_hit")
+
+
+def confusion(predictions: DataFrame, truth: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """How often each model pairs a ``true_class`` with a ``predicted_class``, where NO_CLASS means no partner.
+
+    Predictions from ``min_confidence`` up claim true boxes as in ``match_predictions``, but of any class.
+    """
+    truth = materialize(truth)
+    classes = truth.groupBy("site_id", F.col("class_id").alias("true_class")).count()
+    claims = _claims(predictions.where(F.col("confidence") >= min_confidence), truth, ("site_id", "image_id"))
+    true_class = F.when(F.col("is_hit"), F.col("claimed_class")).otherwise(NO_CLASS)
+    # Every true box counts as missed, and each pair takes one of those back.
+    cases = F.array(
+        record(true_class=true_class, predicted_class=F.col("class_id"), n_boxes=1),
+        record(true_class=true_class, predicted_class=NO_CLASS, n_boxes=-F.col("is_hit").cast("int")),
+    )
+    detected = claims.join(classes, "site_id", "left_semi").select(*MODEL, F.inline(cases))
+    expected = predictions.select(*MODEL).distinct().join(classes, "site_id")
+    return (
+        detected.union(expected.select(*MODEL, "true_class", F.lit(NO_CLASS), "count"))
+        .groupBy(*MODEL, "true_class", "predicted_class")
+        .agg(F.sum("n_boxes").alias("n_boxes"))
+        .where(F.col("n_boxes") > 0)
+    )
+
+
+def _claims(
+    predictions: DataFrame, truth: DataFrame, place: tuple[str, ...], min_overlap: float = MIN_OVERLAP
+) -> DataFrame:
+    """Each usable prediction's claim to a true box with the same ``place``."""
     kept = ("seq", *MODEL, "class_id", "confidence")
     usable = predictions.where(F.col("class_id").isNotNull() & all_of(map(is_finite, (*BOX, "confidence"))))
     found = usable.select(*kept, "image_id", _extent().alias("found"))
     # Of equal true boxes only the first can be claimed, so its copies need no pairing.
     true = first_rows(truth, [*place, *BOX], "file_path", "line_no").select(
-        *[F.col(name).alias(f"true_{name}") for name in place], "file_path", "line_no", _extent().alias("actual")
+        *[F.col(name).alias(f"true_{name}") for name in place],
+        "file_path",
+        "line_no",
+        F.col("class_id").alias("claimed_class"),
+        _extent().alias("actual"),
     )
     shared = _overlap("x") * _overlap("y")
     iou = F.try_divide(shared, F.col("found.area") + F.col("actual.area") - shared)
@@ -44,15 +81,14 @@ def match_predictions(predictions: DataFrame, truth: DataFrame, min_overlap: flo
     claims = materialize(
         found.join(true, [*[F.col(name) == F.col(f"true_{name}") for name in place], shared > 0], "left")
         .groupBy(*kept)
-        .agg(F.min(F.struct(-iou, "file_path", "line_no", iou.alias("iou"))).alias("best"))
-        .select(*kept, "best.file_path", "best.line_no", F.coalesce("best.iou", F.lit(0.0)).alias("iou"))
+        .agg(F.min(F.struct(-iou, "file_path", "line_no", "claimed_class", iou.alias("iou"))).alias("best"))
+        .select(*kept, "best.file_path", "best.line_no", "best.claimed_class", "best.iou")
+        .withColumn("iou", F.coalesce("iou", F.lit(0.0)))
     )
     winners = first_rows(
         claims.where(F.col("iou") >= min_overlap), ["model_id", "file_path", "line_no"], F.desc("confidence"), "seq"
     )
-    return claims.join(winners.select("seq", F.lit(True).alias("won")), "seq", "left").select(
-        *kept, "iou", holds(F.col("won")).alias("is_hit")
-    )
+    return claims.join(winners.select("seq", F.lit(True).alias("is_hit")), "seq", "left").fillna(False, "is_hit")
 
 
 def average_precision(predictions: DataFrame, truth: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:

@@ -86,6 +86,19 @@ def elements(averaged: DataFrame) -> DataFrame:
     )
 
 
+def as_tensors(averaged: DataFrame) -> DataFrame:
+    """The averaged chunks that hold weights, in the single precision and the layout of the ``tensors`` table."""
+    is_float = F.col("dtype").startswith("float")
+    return averaged.where(length_of("float_values") + length_of("int_values") > 0).select(
+        "model_id",
+        *CHUNK,
+        F.when(is_float, "float32").otherwise(F.col("dtype")).alias("dtype"),
+        "shape",
+        F.col("float_values").cast("array<float>"),
+        "int_values",
+    )
+
+
 def divergence(members: DataFrame, tensors: DataFrame, averaged: DataFrame) -> DataFrame:
     """How far each member's float weights lie from its round's average."""
     member = ["round_seq", "sender", "model_id"]
@@ -151,6 +164,14 @@ def overlay(loads: DataFrame, tensors: DataFrame) -> Combined:
     )
 
 
+def complete_models(loads: DataFrame, averaged: DataFrame, tensors: DataFrame) -> Combined:
+    """``overlay`` for the models ``averaged``, which are kept whole where there is no base to lay them over."""
+    laid, problems = overlay(loads, tensors.unionByName(averaged))
+    without_base = loads.join(tensors.select(F.col("model_id").alias("base_model_id")), "base_model_id", "left_anti")
+    whole = without_base.join(averaged, "model_id").withColumn("origin", F.lit("received")).select(*laid.columns)
+    return Combined(laid.union(whole).replace("received", "averaged", "origin"), problems)
+
+
 def chunk_digests(chunks: DataFrame) -> DataFrame:
     """Add ``n_floats`` and ``float_sum`` (of the finite values), a quick way to tell chunks apart."""
     total = F.aggregate(F.filter("float_values", is_finite), F.lit(0.0), lambda total, value: total + value)

@@ -108,7 +108,8 @@ def train_message(row, fleet, **body):
 def check_averaged_weights(store, fleet):
     assert_holds(weights.elements(store.read(outputs.AVERAGED_MODELS)), federation.average_weights(fleet))
     rounds = once(federation.assign_rounds(fleet), "round_seq")
-    sent = [train_message(row, fleet, agg_weights=f"round-{row.round_seq}") for row in rounds]
+    models = {row["round_seq"]: f"round-{row['round_seq']}" for row in federation.average_weights(fleet)}
+    sent = [train_message(row, fleet, agg_weights=models.get(row.round_seq)) for row in rounds]
     assert_holds(store.read(outputs.WEIGHTS_OUTBOX), sent)
     offered = [row for row in fleet.model_updates if row.kind == "agg"]
     invalid = [row for row in offered if None in (row.sender, row.model_id) or not finite(row.ts)]

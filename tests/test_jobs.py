@@ -1,8 +1,8 @@
 """Batch jobs that were stopped in mid-write and run again leave every table whole: results, quarantine and outbox."""
 
 import json
-from collections import Counter
-from datetime import timedelta
+from collections import Counter, defaultdict
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,7 +17,7 @@ from tests import table_checks
 from tests.brute_force import cameras as slow_cameras
 from tests.brute_force import federation as slow_federation
 from tests.brute_force import safety as slow_safety
-from tests.brute_force.fleet import Fleet, grouped, node_of
+from tests.brute_force.fleet import SECOND, Fleet, by_node, grouped, in_arrival_order, node_of
 from tests.support import assert_holds, rows_of, side_by_side
 from tests.table_checks import LABELLED, STATUSES
 
@@ -67,12 +67,13 @@ def test_a_rerun_after_a_stop_loses_and_repeats_nothing(job, stores, awkward):
     ],
 )
 def test_tables_have_few_files_a_day_in_which_each_cameras_rows_lie_together(job, table, stores):
-    days = list(Path(stores[job].result().root, table.name).rglob("utc_day=*"))
-    assert days
-    for day in days:
-        files = sorted(day.glob("part-*"))
+    loads = defaultdict(list)
+    for file in sorted(Path(stores[job].result().root, table.name).rglob("utc_day=*/part-*")):
+        loads[file.parent, file.name.split("-")[2]].append(file)
+    assert loads
+    for files in loads.values():
         cameras_in_order = [node_of(row) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
-        assert cameras_in_order == sorted(cameras_in_order) and 0 < len(files) <= 3
+        assert cameras_in_order == sorted(cameras_in_order) and len(files) <= 3
 
 
 @pytest.mark.parametrize("aggregate", [federation.average_weights, federation.aggregate_params])
@@ -116,6 +117,30 @@ def test_repeating_an_earlier_load_leaves_the_registry_right(spark, awkward, job
     assert_holds(store.read(outputs.MODEL_REGISTRY), slow_federation.best_model_registry(awkward))
 
 
+@pytest.mark.parametrize("job", [federation.gate_models])
+def test_repeating_the_period_of_a_rejected_model_publishes_nothing(spark, awkward, job, stores):
+    store = stores[job].result()
+    decisions = in_arrival_order(rows_of(store.read(outputs.GATE_DECISIONS)))
+    rejected = next(
+        row
+        for own in by_node(decisions).values()
+        for place, row in enumerate(own)
+        if row.decision == "rejected" and row.score > row.baseline
+        if any(later.decision == "accepted" and later.score > row.best_before for later in own[place:])
+    )
+    since = datetime.fromtimestamp(rejected.arrival_ts / SECOND, UTC)
+    federation.gate_models(spark, awkward.folder, store.root, since, since + timedelta(milliseconds=1))
+    table_checks.check_gate(store, awkward)
+
+
+def test_deployed_models_can_be_read_as_tensors(spark, awkward, out):
+    for _ in range(2):
+        federation.deploy_averaged_models(spark, awkward.folder, out)
+    saved = spark.read.schema(inputs.TENSORS.schema).parquet(f"{out}/{outputs.DEPLOYED_MODELS.name}")
+    expected = slow_federation.deploy_averaged_models(awkward)
+    assert_holds(saved, [row.pick(*saved.columns[1:], model_id=f"deployed-{row.round_seq}") for row in expected])
+
+
 def test_region_files_are_read_from_a_folder(spark, out, tmp_path):
     files = {
         "cam1": "door: {y2: 4, x1: 1, x2: 2, y1: 3}\nbay: {x1: 0, x2: 9, y1: 0, y2: 9}",

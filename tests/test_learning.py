@@ -9,16 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sitewarden.functions.trees import grow, vote
+from sitewarden.functions.columns import NODE
 from sitewarden.jobs import learning as jobs
-from sitewarden.operators import grids, logistic, samples, tuning
+from sitewarden.operators import forests, grids, logistic, samples, tuning
 from sitewarden.operators.grids import FOREST_PARAMS
 from sitewarden.plans import learning as plans
 from sitewarden.sources import outputs
-from sitewarden.sources.inputs import NODES, TRAINING_ROWS, Inputs
+from sitewarden.sources.inputs import NODE_COLUMNS, NODES, TRAINING_ROWS, Inputs
 from sitewarden.sources.text_files import UNLIMITED, load_grid
+from tests.brute_force import federation, log
 from tests.brute_force import learning as brute_force
-from tests.brute_force import log
 from tests.brute_force.fleet import by_node, grouped, node_of
 from tests.support import assert_rows, rows_of
 
@@ -51,17 +51,23 @@ def trainable_nodes(fleet):
     return {node for node, rows in by_node(brute_force.usable_rows(fleet)).items() if len(rows) * 4 // 5 >= 10}
 
 
-def test_trees_learn_a_chequerboard_and_keep_their_limits():
-    rng = np.random.default_rng(0)
-    x = rng.uniform(-1, 1, (1500, 3))
-    y = (x[:, 0] * x[:, 1] > 0).astype(int)
-    grove = grow(x[:1000], y[:1000], n_trees=20, max_depth=8, min_leaf=1, rng=rng)
-    full, stumps, none = vote(grove, x[1000:], [(20, 8), (20, 1), (-3, 8)])
-    assert (full.argmax(axis=1) == y[1000:]).mean() > 0.95
-    assert (stumps.argmax(axis=1) == y[1000:]).mean() < 0.7
-    assert np.allclose(full.sum(axis=1), 20) and not none.any()
-    assert len(grow(x, y, n_trees=1, max_depth=2, min_leaf=1, rng=rng).feature) <= 7
-    assert len(grow(x, y, n_trees=1, max_depth=9, min_leaf=751, rng=rng).feature) == 1
+def test_trees_learn_a_chequerboard_and_keep_their_limits(spark):
+    points = np.random.default_rng(0).uniform(-1, 1, (1500, 3)).tolist()
+    settings = {"full": (1, 20, 8), "stumps": (1, 20, 1), "shallow": (1, 1, 2), "leafy": (751, 1, 9)}
+    rows = [
+        ("site", name, n, point, int(point[0] * point[1] > 0), "train" if n < 1000 else "test", 1000)
+        for name in settings
+        for n, point in enumerate(points)
+    ]
+    schema = f"{NODE_COLUMNS}, row_id bigint, features array<double>, target_class int, split string, n_train bigint"
+    rows = spark.createDataFrame(rows, schema)
+    fits = [("site", name, 1000, *values) for name, values in settings.items()]
+    groves = tuning.fit_classifiers(rows, spark.createDataFrame(fits, [*NODE, "n_train", *FOREST_PARAMS]))
+    predicted = grouped(rows_of(tuning.classify(rows, groves)), "device_id")
+    n_branches = {grove.device_id: len(grove.feature) for grove in groves.collect()}
+    assert accuracy(predicted["full"], "test") > 0.95
+    assert accuracy(predicted["stumps"], "test") < 0.7
+    assert n_branches["shallow"] <= 7 and n_branches["leafy"] == 1
 
 
 def test_a_fifth_of_each_nodes_usable_rows_is_for_testing(spark, awkward):
@@ -116,24 +122,26 @@ def test_predictions_ignore_test_classes_other_nodes_and_layout(trainable):
         assert {everything[row.row_id] for row in own} <= {row.target_class for row in own if row.split == "train"}
 
 
-def test_a_node_too_large_for_a_task_is_fitted_by_mllib(trainable):
-    classifiers = tuning.fit_classifiers(trainable, task_rows=50)
-    rows = rows_of(tuning.classify(trainable, classifiers))
-    large = [row for row in rows if row.n_train > 50]
-    assert len(rows) == trainable.count() and 0 < len(large) < len(rows)
-    assert classifiers.where("size(roots) = 1").count() == 50 * len(by_node(large))
-    assert accuracy(large, "train") > 0.97
-    assert accuracy(large, "test") > 0.8
+def test_predictions_are_the_same_for_any_blocks_groves_and_partitions(trainable, monkeypatch):
+    def predictions(rows, **blocks):
+        predicted = tuning.classify(rows, tuning.fit_classifiers(rows, **blocks))
+        return {row.row_id: row.prediction for row in predicted.collect()}
 
+    whole = predictions(trainable)
+    monkeypatch.setattr(forests, "PAIRS_PER_GROVE", 150)
+    assert predictions(trainable.repartition(5), block_rows=11) == whole and len(whole) == trainable.count()
 
-def test_both_ways_of_fitting_rank_candidates_alike(spark, trainable):
-    rows = [("north", "cam1", number, 1, *size) for number, size in enumerate([(1, 1), (15, 4)])]
+
+def test_candidates_score_the_same_in_any_blocks_and_at_any_depth_beyond_purity(spark, trainable):
+    rows = [("north", "cam1", number, 1, *size) for number, size in enumerate([(1, 1), (15, 50), (15, UNLIMITED)])]
     candidates = spark.createDataFrame(rows, ["site_id", "device_id", "candidate_no", *FOREST_PARAMS])
-    for task_rows in (10, 1_000):
-        stump, forest = (
-            tuning.cross_validate(trainable, candidates, task_rows=task_rows).orderBy("candidate_no").collect()
-        )
-        assert stump.cv_accuracy < 0.75 and forest.cv_accuracy > 0.8 and forest.is_best
+    scored = [
+        tuning.cross_validate(trainable, candidates, block_rows=block_rows).orderBy("candidate_no").collect()
+        for block_rows in (10, 1_000)
+    ]
+    stump, forest, unlimited = scored[0]
+    assert scored[0] == scored[1]
+    assert stump.cv_accuracy < 0.75 and forest.cv_accuracy == unlimited.cv_accuracy > 0.8 and forest.is_best
 
 
 def test_each_forest_is_tried_on_every_node_of_its_site(spark, sample, predicted):
@@ -196,6 +204,16 @@ def test_tuning_refits_and_publishes_the_winners(spark, sample, searched, out):
     assert store.read(outputs.quarantine_of(TRAINING_ROWS)).count() == n_unusable
 
 
+def test_parameter_messages_follow_the_topology_and_are_published_once(spark, awkward, out):
+    jobs.publish_params(spark, awkward.folder, out)
+    store = jobs.publish_params(spark, awkward.folder, out)
+    sent = rows_of(store.read(outputs.ROUTED_PARAMS_OUTBOX))
+    for row in sent:
+        row["payload"] = json.loads(row.payload) | ({"ts": None} if row.kind == "agg" else {})
+    assert_rows(sent, list(federation.param_copies(awkward, rows_of(store.read(outputs.TUNED_NODES)))))
+    assert {(row.kind, row.target_ip is None) for row in sent} >= {("train", True), ("train", False), ("agg", True)}
+
+
 def test_retuning_searches_around_the_last_fresh_message(spark, awkward):
     choices, newest, expected = grouped(brute_force.adaptive_grid(awkward), "seq", "param"), {}, {}
     for message in log.valid(awkward, "train"):
