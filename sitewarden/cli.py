@@ -13,6 +13,7 @@ from sitewarden.session import build_session
 from sitewarden.streaming.cameras import InferenceStream, RecordingStream
 from sitewarden.streaming.federation import FreshUpdateStream, GateStream, ParamAggregatorStream, WeightAggregatorStream
 from sitewarden.streaming.job import StreamJob
+from sitewarden.streaming.live_site import LiveSiteStream
 from sitewarden.streaming.messaging import DatasetFusionStream, DiscoveryStream, IntakeStream
 from sitewarden.streaming.safety import AlarmStream, LabelCountStream, LabelStream, SiteStatusStream
 
@@ -32,15 +33,20 @@ BATCH_JOBS = {
     "discover-peers": messaging.discover_peers,
     "publish-datasets": messaging.publish_datasets,
     "fuse-datasets": messaging.fuse_datasets,
+    "roster-status": messaging.roster_status,
     "average-weights": federation.average_weights,
+    "deploy-models": federation.deploy_averaged_models,
     "aggregate-params": federation.aggregate_params,
     "save-checkpoints": federation.save_checkpoints,
     "scan-annotations": federation.scan_annotations,
     "gate-models": federation.gate_models,
     "update-registry": federation.update_registry,
+    "predict-validation-images": cycle.predict_validation_images,
+    "detector-cycle": cycle.detector_cycle,
     "weight-cycle": cycle.weight_cycle,
     "fit-scalers": learning.fit_scalers,
     "tune-nodes": learning.tune_nodes,
+    "publish-params": learning.publish_params,
     "retune-nodes": learning.retune_nodes,
     "federated-tuning": learning.federated_tuning,
     "federated-training": learning.federated_training,
@@ -48,6 +54,7 @@ BATCH_JOBS = {
 STREAM_JOBS = {
     "stream-inference": InferenceStream,
     "stream-recordings": RecordingStream,
+    "stream-frames-to-status": LiveSiteStream,
     "stream-labels": LabelStream,
     "stream-label-counts": LabelCountStream,
     "stream-site-status": SiteStatusStream,

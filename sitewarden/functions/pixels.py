@@ -23,6 +23,30 @@ def resized_crop(picture: np.ndarray, width: int, height: int, columns: range, r
     return ((scaled + unit // 2) // unit).astype(np.uint8)
 
 
+def patches(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The groups of true pixels that share an edge, within each plane of a ``... x height x width`` mask.
+
+    Gives the group of each true pixel in reading order, and each group's covering box as x1, y1, x2, y2 with
+    exclusive ends. Groups are numbered by their first pixel.
+    """
+    *_, rows, columns = np.nonzero(mask)
+    number = np.cumsum(mask).reshape(mask.shape) - 1
+    beside, beneath = mask[..., :-1] & mask[..., 1:], mask[..., :-1, :] & mask[..., 1:, :]
+    earlier = np.concatenate([number[..., :-1][beside], number[..., :-1, :][beneath]])
+    later = np.concatenate([number[..., 1:][beside], number[..., 1:, :][beneath]])
+    root = np.arange(len(rows))
+    while (root[earlier] != root[later]).any():
+        np.minimum.at(root, np.maximum(root[earlier], root[later]), np.minimum(root[earlier], root[later]))
+        while (root != root[root]).any():
+            root = root[root]
+    firsts, groups = np.unique(root, return_inverse=True)
+    corners = np.column_stack([columns, rows])
+    low, high = corners[firsts], corners[firsts]
+    np.minimum.at(low, groups, corners)
+    np.maximum.at(high, groups, corners)
+    return groups, np.hstack([low, high + 1])
+
+
 def _samples(targets: range, source_size: int, target_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each target index, its two source indices and the second one's weight out of ``2 * target_size``."""
     unit = 2 * target_size

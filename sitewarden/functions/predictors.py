@@ -1,4 +1,4 @@
-"""What the jobs expect of a detector, a simple one for thermal cameras, and an adapter for pose networks."""
+"""What the jobs expect of a detector, three simple ones, and an adapter for pose networks."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from numpy.typing import ArrayLike
 
 from sitewarden.functions.conditions import POSE_POINTS
-from sitewarden.functions.pixels import resized_crop
+from sitewarden.functions.pixels import patches, resized_crop
 
 
 class Detected(NamedTuple):
@@ -32,14 +33,9 @@ Network = Callable[[dict[str, np.ndarray]], Predictor]
 
 @dataclass(frozen=True)
 class HotSpotDetector:
-    """Finds warm bodies: each stretch of columns with a bright pixel in the first channel is a person.
-
-    It sees no limbs. With ``blank_poses`` it reports a pose of unseen points for each body, so that
-    the body is recorded as a person and zone rules apply to it.
-    """
+    """Finds warm bodies: each stretch of columns with a bright pixel in the first channel is a person."""
 
     threshold: int = 180
-    blank_poses: bool = False
 
     def __call__(self, crop: np.ndarray) -> Detected:
         levels = crop[:, :, 0]
@@ -51,8 +47,52 @@ class HotSpotDetector:
             rows = np.flatnonzero(spot.any(axis=1))
             scores.append(levels[:, left:right][spot].mean() / 255)
             boxes.append((left, rows[0], right, rows[-1] + 1))
-        poses = np.zeros((len(boxes), POSE_POINTS, 3)) if self.blank_poses else None
-        return Detected([0] * len(boxes), scores, boxes, poses)
+        return Detected([0] * len(boxes), scores, boxes)
+
+
+@dataclass(frozen=True)
+class MarkerPoseDetector:
+    """Finds people in bright suits with a marker on each joint.
+
+    A person is a patch that is bright in the first channel. A marker is saturated in the third channel, and its
+    second channel is 16 times the number of its keypoint. A joint whose marker is hidden has confidence 0.
+    """
+
+    threshold: int = 180
+
+    def __call__(self, crop: np.ndarray) -> Detected:
+        bright = crop[:, :, 0] >= self.threshold
+        people, boxes = patches(bright)
+        pixels, (rows, columns) = crop[bright].astype(int), np.nonzero(bright)
+        poses = np.zeros((len(boxes), POSE_POINTS, 3))
+        if crop.shape[2] >= 3:
+            marked = pixels[:, 2] == 255
+            points = np.column_stack([columns + 0.5, rows + 0.5, np.ones(len(rows))])
+            poses[people[marked], (pixels[marked, 1] + 8) // 16] = points[marked]
+        return Detected([0] * len(boxes), np.bincount(people, pixels[:, 0]) / np.bincount(people) / 255, boxes, poses)
+
+
+class FilterDetector:
+    """A one-layer network for three channels: per class a 3 x 3 filter and a bias, in a tensor named by the class.
+
+    Every patch of pixels with a positive response is an object, as sure as the logistic of its mean response.
+    """
+
+    N_WEIGHTS = 3 * 3 * 3
+
+    def __init__(self, weights: dict[str, np.ndarray]) -> None:
+        self._classes = np.array([int(name) for name in weights], int)
+        self._filters = np.array(list(weights.values()), float).reshape(-1, self.N_WEIGHTS + 1)
+
+    def __call__(self, picture: np.ndarray) -> Detected:
+        padded = np.pad(picture / 255, ((1, 1), (1, 1), (0, 0)))
+        around = sliding_window_view(padded, (3, 3, 3)).reshape(-1, self.N_WEIGHTS)
+        responses = (self._filters[:, :-1] @ around.T + self._filters[:, -1:]).reshape(-1, *picture.shape[:2])
+        objects, boxes = patches(responses > 0)
+        classes = np.zeros(len(boxes), int)
+        classes[objects] = self._classes[np.nonzero(responses > 0)[0]]
+        means = np.bincount(objects, responses[responses > 0]) / np.bincount(objects)
+        return Detected(classes, 1 / (1 + np.exp(-means)), boxes)
 
 
 class OnnxPoseDetector:

@@ -65,12 +65,12 @@ def run_inference(
     return store
 
 
-def inference_writes(frames: DataFrame, inputs: Inputs, load_predictor: PredictorFactory) -> Writes:
+def inference_writes(
+    frames: DataFrame, inputs: Inputs, load_predictor: PredictorFactory, in_picture: bool = False
+) -> Writes:
     """The detector's results for ``frames``, and the frames that it cannot be run on."""
-    return {
-        POSE_RESULTS: frame_ops.run_detector(frames, inputs.read(ROI_UPLOADS), inputs.read(NODES), load_predictor),
-        outputs.quarantine_of(FRAMES): frame_ops.damaged_frames(frames),
-    }
+    results = frame_ops.run_detector(frames, inputs.read(ROI_UPLOADS), inputs.read(NODES), load_predictor, in_picture)
+    return {POSE_RESULTS: results, outputs.quarantine_of(FRAMES): frame_ops.damaged_frames(frames)}
 
 
 def record_detections(spark: SparkSession, input_dir: str, output_dir: str) -> Store:

@@ -1,38 +1,76 @@
-"""The closed weight loop, run centrally: publish, average, validate by running, take on, and repeat."""
+"""Running the nodes' detectors on their validation images, once or in the closed weight loop."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE
-from sitewarden.functions.predictors import Network
-from sitewarden.operators import annotations, cycle, gating, messages, scoring, weights
+from sitewarden.functions.predictors import FilterDetector, Network
+from sitewarden.operators import annotations, cycle, detectors, gating, messages, scoring, weights
 from sitewarden.operators.scoring import MODEL
 from sitewarden.session import materialize, materialize_all
 from sitewarden.sources import outputs
-from sitewarden.sources.inputs import LABEL_FILES, MESSAGES, NODES, TENSORS, VALIDATION_IMAGES, Inputs
+from sitewarden.sources.inputs import DETECTOR_WEIGHTS, LABEL_FILES, MESSAGES, NODES, TENSORS, VALIDATION_IMAGES, Inputs
 from sitewarden.sources.store import Store
 
 DEFAULT_CYCLES = 2
 
 
+def predict_validation_images(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
+    """Run every node's own detector over its site's validation images, and store the boxes as ``predictions``.
+
+    Unusable weights and images are quarantined.
+    """
+    inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
+    tensors = detectors.as_tensors(inputs.read(DETECTOR_WEIGHTS))
+    models = materialize(tensors.select(*NODE, "model_id").distinct())
+    images = detectors.usable_images(inputs.read(VALIDATION_IMAGES))
+    boxes = cycle.run_models(models.select(*MODEL), TENSORS.conform(tensors), images, FilterDetector)
+    in_class = Window.partitionBy(*MODEL, "image_id", "class_id").orderBy("box_no")
+    numbered = boxes.withColumns({"seq": F.xxhash64("seq"), "box_no": F.row_number().over(in_class) - 1})
+    writes = {outputs.VALIDATION_PREDICTIONS: numbered.join(models, list(MODEL))}
+    for table, fault in ((DETECTOR_WEIGHTS, detectors.weight_fault()), (VALIDATION_IMAGES, detectors.image_fault())):
+        unusable = inputs.read(table).withColumn("reason", fault).dropna(subset="reason")
+        writes[outputs.quarantine_of(table)] = unusable.dropDuplicates(list(table.key))
+    store.append_all(writes)
+    return store
+
+
+def detector_cycle(spark: SparkSession, input_dir: str, output_dir: str, n_cycles: int = DEFAULT_CYCLES) -> Store:
+    """Turn the weight loop from the nodes' own trained detectors, and store every node's standing after each turn.
+
+    In a turn, aggregators average what their peers publish, each average is run over the site's validation images,
+    and a node takes on the best that it is sent unless that scores worse than its own.
+    """
+    inputs = Inputs(spark, input_dir)
+    tensors = detectors.as_tensors(inputs.read(DETECTOR_WEIGHTS))
+    bases = tensors.select(*NODE, F.col("model_id").alias("base_model_id")).distinct()
+    nodes = inputs.read(NODES).drop("base_model_id").join(bases, list(NODE), "left")
+    nodes, images = materialize_all(nodes, detectors.usable_images(inputs.read(VALIDATION_IMAGES)))
+    return _run_cycles(inputs, nodes, TENSORS.conform(tensors), images, FilterDetector, output_dir, n_cycles)
+
+
 def weight_cycle(
     spark: SparkSession, input_dir: str, output_dir: str, network: Network, n_cycles: int = DEFAULT_CYCLES
 ) -> Store:
-    """Turn the weight loop ``n_cycles`` times from the base models, and store every node's standing after each.
-
-    Each averaged model is loaded into ``network`` and run over its site's ``validation_images``.
-    """
+    """Turn the weight loop as ``detector_cycle`` does, from the base models in ``tensors`` and with your network."""
     inputs = Inputs(spark, input_dir)
-    return run_cycles(inputs, inputs.read(VALIDATION_IMAGES), network, Store(spark, output_dir), n_cycles)
+    tables = map(inputs.read, (NODES, TENSORS, VALIDATION_IMAGES))
+    return _run_cycles(inputs, *tables, network, output_dir, n_cycles)
 
 
-def run_cycles(
-    inputs: Inputs, images: DataFrame, network: Network, store: Store, n_cycles: int = DEFAULT_CYCLES
+def _run_cycles(
+    inputs: Inputs,
+    nodes: DataFrame,
+    base_tensors: DataFrame,
+    images: DataFrame,
+    network: Network,
+    output_dir: str,
+    n_cycles: int,
 ) -> Store:
-    """``weight_cycle`` on the given images. Cycle 0 scores the base models; a rerun skips finished cycles."""
-    nodes, rosters = inputs.read(NODES), messages.read_kind(inputs.read(MESSAGES), "peers")
+    """Cycle 0 scores the base models. A rerun skips finished cycles."""
+    store, rosters = Store(inputs.spark, output_dir), messages.read_kind(inputs.read(MESSAGES), "peers")
     truth, agg_links, train_links = materialize_all(
         annotations.validation_boxes(inputs.read(LABEL_FILES)),
         cycle.links(nodes, rosters, "agg"),
@@ -45,12 +83,12 @@ def run_cycles(
 
     def start() -> DataFrame:
         base_models = nodes.select("site_id", F.col("base_model_id").alias("model_id")).dropna().distinct()
-        return cycle.first_standings(gating.baselines(nodes, validate(base_models, inputs.read(TENSORS))))
+        return cycle.first_standings(gating.baselines(nodes, validate(base_models, base_tensors)))
 
     def turn(cycle_no: int) -> DataFrame:
         step, standings = store.step(cycle_no), store.step(cycle_no - 1).read(outputs.CYCLE_STANDINGS)
         members = materialize(cycle.cycle_members(standings, agg_links, cycle_no))
-        averaged = weights.federated_average(members, inputs.read(TENSORS).union(store.read(outputs.CYCLE_TENSORS)))
+        averaged = weights.federated_average(members, base_tensors.union(store.read(outputs.CYCLE_TENSORS)))
         step.append(outputs.CYCLE_TENSORS, averaged.chunks.withColumnRenamed("round_seq", "model_id"))
         results = members.where(F.col("node_order") == 0).select(*NODE, F.col("round_seq").alias("model_id"))
         scores = validate(results.select(*MODEL), step.read(outputs.CYCLE_TENSORS))

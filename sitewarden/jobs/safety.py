@@ -6,21 +6,21 @@ Where a rule file is not given, the shipped one applies.
 from __future__ import annotations
 
 import hashlib
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE
-from sitewarden.functions.predictors import PredictorFactory
+from sitewarden.functions.predictors import MarkerPoseDetector, PredictorFactory
 from sitewarden.jobs.cameras import inference_writes
 from sitewarden.operators import alarms, fusion, labels, poses, recordings
-from sitewarden.operators.arrivals import MAX_DELAY, is_late
+from sitewarden.operators.arrivals import MAX_DELAY, Period, is_late
 from sitewarden.rules import DEFAULT_ANCHOR, DEFAULT_TOLERANCE, SiteRules, load_local_rules, load_site_rules
 from sitewarden.session import materialize, run_together
 from sitewarden.sources import outputs
-from sitewarden.sources.inputs import DETECTIONS, FRAMES, MESSAGES, POSE_RESULTS, Inputs
+from sitewarden.sources.inputs import DETECTIONS, FRAMES, MESSAGES, POSE_RESULTS, VIDEO_FRAMES, Inputs
 from sitewarden.sources.store import Store
 
 
@@ -70,17 +70,19 @@ def merge_late_detections(
     anchor: str = DEFAULT_ANCHOR,
     tolerance: timedelta = DEFAULT_TOLERANCE,
     max_delay: timedelta = MAX_DELAY,
+    since: datetime | None = None,
+    until: datetime | None = None,
 ) -> Store:
     """Repair stored statuses for late detections: insert new instants, and correct those with nearer partners.
 
-    Only the minutes around late detections are fused again, and only rows that differ are written.
-    Each repair is logged before it is made, so the log survives a stop in between.
+    Only the minutes around the late detections that arrived in the period are read, labelled and fused again,
+    and only rows that differ are written. Each repair is logged before it is made, so the log survives a stop.
     """
     rules = load_site_rules(local_rules_file, global_rules_file, anchor, tolerance)
     detections, store = Inputs(spark, input_dir).read(DETECTIONS), Store(spark, output_dir)
     table = outputs.status_table(rules)
-    late = detections.where(is_late(max_delay) & F.col("device_id").isin(*rules.devices))
-    fresh = fusion.fuse_around(labels.label_detections(detections, rules.local_rules), late, rules)
+    late = Period(since, until).of(detections).where(is_late(max_delay) & F.col("device_id").isin(*rules.devices))
+    fresh = fusion.fuse_around(detections, late, rules)
     stored = store.read(table).select(
         "seq", fusion.partner_ids(rules).alias("old_partners"), F.col("global_status").alias("old_status")
     )
@@ -150,22 +152,24 @@ def video_to_status(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    load_predictor: PredictorFactory,
+    load_predictor: PredictorFactory = MarkerPoseDetector,
     local_rules_file: str | None = None,
     global_rules_file: str | None = None,
     anchor: str = DEFAULT_ANCHOR,
     tolerance: timedelta = DEFAULT_TOLERANCE,
 ) -> Store:
-    """The whole camera flow from pixels: run a pose predictor, then go on as ``recordings_to_status``.
+    """The whole camera flow from ``video_frames``: run a pose predictor, then go on as ``recordings_to_status``.
 
-    Only frames that a recording keeps are looked at. One that could not be looked at gives no row,
-    since a sentinel would claim that nobody was there.
+    Boxes and keypoints are moved into the whole picture, where the rules' zones lie. Only frames that a recording
+    keeps are looked at. One that could not be looked at gives no row, since a sentinel would claim that nobody
+    was there.
     """
     rules = load_site_rules(local_rules_file, global_rules_file, anchor, tolerance)
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-    saved = materialize(recordings.saved_frames(inputs.read(FRAMES), recordings.commands(inputs.read(MESSAGES))))
-    recorded = inputs.spread(FRAMES).join(saved, "frame_id", "left_semi")
-    store.append_all(inference_writes(recorded, inputs, load_predictor))
+    commands = recordings.commands(inputs.read(MESSAGES))
+    saved = materialize(recordings.saved_frames(inputs.read(VIDEO_FRAMES), commands))
+    recorded = inputs.spread(VIDEO_FRAMES).join(saved, "frame_id", "left_semi")
+    store.append_all(inference_writes(recorded, inputs, load_predictor, in_picture=True))
     results = store.read(POSE_RESULTS)
     _store_recordings(store, poses.frame_detections(saved.join(results, "frame_id", "left_semi"), results), rules)
     return store
@@ -174,8 +178,8 @@ def video_to_status(
 def alarm_telemetry(spark: SparkSession, input_dir: str, output_dir: str, hold: int = alarms.DEFAULT_HOLD) -> Store:
     """Store an ON record for every person, and an OFF once a camera has been clear for more than ``hold`` ticks."""
     detections, store = Inputs(spark, input_dir).read(DETECTIONS), Store(spark, output_dir)
-    releases = alarms.alarm_releases(alarms.camera_ticks(detections), hold)
-    store.append(outputs.TELEMETRY, alarms.telemetry_records(detections, releases))
+    records, _ = alarms.continued_telemetry(detections, hold=hold)
+    store.append(outputs.TELEMETRY, records)
     return store
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sitewarden.functions.columns import NODE, holds, length_of, or_empty
+from sitewarden.functions.columns import NODE, holds, length_of, or_empty, record
 from sitewarden.functions.predictors import Network
 from sitewarden.operators.frames import FRAME_SIZE, frame_state
 from sitewarden.operators.gating import SCORE_TOLERANCE
@@ -35,7 +35,7 @@ def links(nodes: DataFrame, rosters: DataFrame, kind: str) -> DataFrame:
     A message goes to the sender's targets, or else to the sender and all its peers. A node acts on it
     only if it has its quorum, and on an agg message only if it aggregates.
     """
-    known = nodes.join(latest_arrivals(rosters), list(NODE), "left")
+    known = _with_last_rosters(nodes, rosters)
     targets = target_addresses(F.col("peers"), kind)
     everyone = F.array_append(or_empty("peers.peer_ip"), F.col("ip"))
     sent = known.select(
@@ -43,12 +43,23 @@ def links(nodes: DataFrame, rosters: DataFrame, kind: str) -> DataFrame:
         F.col("device_id").alias("sender"),
         F.explode(F.array_distinct(F.when(length_of(targets) > 0, targets).otherwise(everyone))).alias("ip"),
     )
-    receivers = known.fillna(0, ["n_peers", "min_peers"]).where(F.col("n_peers") >= F.col("min_peers"))
-    if kind == "agg":
-        receivers = receivers.where(aggregates())
+    receivers = known.where(_deafness(kind).isNull())
     return sent.join(receivers.select(*NODE, "ip"), ["site_id", "ip"]).drop("ip")
 
 
+def connectivity(nodes: DataFrame, rosters: DataFrame, kind: str) -> DataFrame:
+    """Every node with its ``links`` from and to other nodes, and the ``cut_off_reason`` if it acts on none."""
+    between = links(nodes, rosters, kind).where(F.col("sender") != F.col("device_id"))
+    ends = F.array(*[record(device_id=F.col(end), is_heard=end != "sender") for end in ("device_id", "sender")])
+    counts = between.select("site_id", F.inline(ends)).groupBy(*NODE).agg(
+        F.count_if("is_heard").alias("n_senders"), F.count_if(~F.col("is_heard")).alias("n_receivers")
+    )
+    reason = F.coalesce(_deafness(kind), F.when(F.col("n_senders") == 0, "nobody_sends"))
+    counted = _with_last_rosters(nodes, rosters).join(counts, list(NODE), "left")
+    counted = counted.fillna(0, ["n_senders", "n_receivers"])
+    return counted.select(*NODE, F.lit(kind).alias("kind"), "n_senders", "n_receivers", reason.alias("cut_off_reason"))
+
+
 def cycle_members(standings: DataFrame, agg_links: DataFrame, cycle_no: int) -> DataFrame:
     """One round per aggregator that hears of a new model, with the current model of each of its senders.
 
@@ -131,6 +142,16 @@ def first_standings(baselines: DataFrame) -> DataFrame:
     )
 
 
+def _with_last_rosters(nodes: DataFrame, rosters: DataFrame) -> DataFrame:
+    return nodes.join(latest_arrivals(rosters), list(NODE), "left").fillna(0, ["n_peers", "min_peers"])
+
+
+def _deafness(kind: str) -> Column:
+    """Why a node ignores all messages of ``kind``; null if it acts on them."""
+    has_no_role = ~aggregates() & F.lit(kind == "agg")
+    return F.when(has_no_role, "does_not_aggregate").when(F.col("n_peers") < F.col("min_peers"), "no_quorum")
+
+
 def _assemble(chunks: pa.Table) -> dict[str, np.ndarray]:
     """A model's complete tensors, each put together from its chunks."""
     weights = {}

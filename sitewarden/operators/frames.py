@@ -6,10 +6,12 @@ Resizing, cropping and detecting are one pass in one task, so crops are never st
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,6 +32,19 @@ CROP_SCHEMA = """frame_id bigint, roi_id int, crop_width int, crop_height int, c
 _FLUSH_BYTES = 32 << 20
 
 
+class _Crop(NamedTuple):
+    """Pixels, the x and y at which they were cut out, and the size of one of them in the working picture."""
+
+    pixels: np.ndarray
+    origin: np.ndarray
+    zoom: np.ndarray
+
+    def to_picture(self, points: ArrayLike) -> np.ndarray:
+        moved = np.array(points, float)
+        moved[..., :2] = (moved[..., :2] + self.origin) * self.zoom
+        return moved
+
+
 def frame_state() -> Column:
     """One of no_pixels, bad_size, bad_length and ok."""
     height, width, channels = map(F.col, FRAME_SIZE)
@@ -51,50 +66,56 @@ def inspect_frames(frames: DataFrame) -> DataFrame:
 
     @F.pandas_udf("double")
     def mean_level(buffers: pd.Series) -> pd.Series:
-        return buffers.map(lambda buffer: np.frombuffer(buffer, np.uint8).mean(), na_action="ignore").astype(float)
+        return buffers.map(lambda buffer: np.frombuffer(buffer, np.uint8).mean())
 
-    return frames.withColumn("state", frame_state()).select(
-        *FRAME_IDS,
-        "state",
-        F.length("pixels").cast("bigint").alias("n_bytes"),
-        mean_level(F.when(F.col("state") == "ok", F.col("pixels"))).alias("mean_level"),
-    )
+    checked = frames.withColumns({"state": frame_state(), "n_bytes": F.length("pixels").cast("bigint")})
+    is_sound, kept = F.col("state") == "ok", (*FRAME_IDS, "state", "n_bytes")
+    measured = checked.where(is_sound).select(*kept, mean_level("pixels").alias("mean_level"))
+    return measured.unionByName(checked.where(~is_sound).select(*kept), allowMissingColumns=True)
 
 
 def crop_frames(frames: DataFrame, uploads: DataFrame, nodes: DataFrame) -> DataFrame:
     """Resize each sound frame to its camera's working size, and cut out each region in force."""
 
-    def describe(crop: np.ndarray) -> tuple:
-        height, width, channels = crop.shape
-        return width, height, channels, crop.tobytes(), int(crop.sum(dtype=np.int64))
+    def describe(crop: _Crop) -> tuple:
+        height, width, channels = crop.pixels.shape
+        return width, height, channels, crop.pixels.tobytes(), int(crop.pixels.sum(dtype=np.int64))
 
     return _map_crops(frames, uploads, nodes, lambda: describe, CROP_SCHEMA)
 
 
 def run_detector(
-    frames: DataFrame, uploads: DataFrame, nodes: DataFrame, load_predictor: PredictorFactory
+    frames: DataFrame, uploads: DataFrame, nodes: DataFrame, load_predictor: PredictorFactory, in_picture: bool = False
 ) -> DataFrame:
-    """A predictor's result for every crop, empty ones included, in the layout of ``pose_results``."""
+    """A predictor's result for every crop, empty ones included, in the layout of ``pose_results``.
+
+    Coordinates are those of the crop. With ``in_picture`` they are those of the whole working picture, as zone
+    rules need them, and a frame is never enlarged for the predictor: its findings are scaled up instead.
+    """
 
-    def start_task() -> Callable[[np.ndarray], tuple]:
+    def start_task() -> Callable[[_Crop], tuple]:
         predict = load_predictor()
 
-        def describe(crop: np.ndarray) -> tuple:
-            classes, *numbers = predict(crop)
-            lists = [None if values is None else np.asarray(values, float).tolist() for values in numbers]
+        def describe(crop: _Crop) -> tuple:
+            classes, scores, boxes, keypoints = predict(crop.pixels)
+            if in_picture and len(classes):
+                boxes = crop.to_picture(np.reshape(boxes, (-1, 2, 2))).reshape(-1, 4)
+                keypoints = None if keypoints is None else crop.to_picture(keypoints)
+            lists = [None if part is None else np.asarray(part, float).tolist() for part in (scores, boxes, keypoints)]
             return np.asarray(classes, int).tolist(), *lists
 
         return describe
 
-    return _map_crops(frames, uploads, nodes, start_task, POSE_RESULTS.schema)
+    return _map_crops(frames, uploads, nodes, start_task, POSE_RESULTS.schema, may_enlarge=not in_picture)
 
 
 def _map_crops(
     frames: DataFrame,
     uploads: DataFrame,
     nodes: DataFrame,
-    start_task: Callable[[], Callable[[np.ndarray], tuple]],
+    start_task: Callable[[], Callable[[_Crop], tuple]],
     schema: str,
+    may_enlarge: bool = True,
 ) -> DataFrame:
     """One row per crop: its frame and region ids, then whatever the task's function makes of it."""
     pictures = with_regions(frames, uploads, nodes).where(F.col("pixels").isNotNull() & (frame_state() == "ok"))
@@ -103,9 +124,9 @@ def _map_crops(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         describe = start_task()
         rows, n_bytes = [], 0
-        for frame_id, roi_id, crop in _crops(batches):
+        for frame_id, roi_id, crop in _crops(batches, may_enlarge):
             rows.append((frame_id, roi_id, *describe(crop)))
-            n_bytes += crop.size
+            n_bytes += crop.pixels.size
             if n_bytes >= _FLUSH_BYTES:
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
                 rows, n_bytes = [], 0
@@ -115,11 +136,14 @@ def _map_crops(
     return pictures.select("frame_id", *FRAME_SIZE, "pixels", *PICTURE_SIZE, "regions").mapInArrow(run, schema)
 
 
-def _crops(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+def _crops(batches: Iterator[pa.RecordBatch], may_enlarge: bool) -> Iterator[tuple[int, int, _Crop]]:
     for batch in batches:
         for frame in batch.to_pylist():
             picture = np.frombuffer(frame["pixels"], np.uint8).reshape([frame[size] for size in FRAME_SIZE])
+            working = np.array([frame[name] for name in PICTURE_SIZE])
+            size = working if may_enlarge else np.minimum(working, [frame["width"], frame["height"]])
             for region in frame["regions"]:
-                columns, rows = range(region["x1"], region["x2"]), range(region["y1"], region["y2"])
-                crop = resized_crop(picture, frame["frame_width"], frame["frame_height"], columns, rows)
-                yield frame["frame_id"], region["roi_id"], crop
+                low = size * (region["x1"], region["y1"]) // working
+                high = -(-size * (region["x2"], region["y2"]) // working)
+                pixels = resized_crop(picture, *size, *map(range, low, high))
+                yield frame["frame_id"], region["roi_id"], _Crop(pixels, low, working / size)

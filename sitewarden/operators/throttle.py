@@ -39,6 +39,8 @@ PIECE_ROWS = 5_000_000
 # How often pieces are scanned again from guessed seeds.
 GUESSES = 2
 
+_WAY = ("entry_us", "exit_us", "exit_id", "n_leaders")
+
 
 @dataclass(frozen=True)
 class Throttle:
@@ -126,7 +128,7 @@ def _chained_seeds(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     zero = F.lit(0).cast("bigint")
     no_seeds = F.array().cast("array<struct<_piece: bigint, _seeded_leaders: bigint, _us: bigint, _id: bigint>>")
-    ways = StructType.fromDDL("ways array<struct<entry_us: bigint, exit_us: bigint, exit_id: bigint, n_leaders: bigint>>")
+    ways = StructType.fromDDL(f"ways array<struct<{', '.join(f'{field}: bigint' for field in _WAY)}>>")
     schema = StructType([*pieces.select(*keys, "_piece", "_wait_us").schema, *ways])
     summaries = pieces.groupBy(*keys, "_piece").applyInArrow(summarise, schema)
     in_order = F.sort_array(F.collect_list(F.struct("_piece", "ways")))
@@ -151,8 +153,9 @@ def _ways_through(piece: pa.Table) -> pa.Array:
     while not is_last[reached].all():
         reached, n_hops = reached[reached], n_hops + n_hops[reached]
     entries = slice(following[0] + 1 if len(us) else 0)
-    columns = [us[entries], us[reached[entries]], eligible["_id"].to_numpy()[firsts[reached[entries]]], n_hops[entries] + 1]
-    ways = pa.StructArray.from_arrays(columns, ["entry_us", "exit_us", "exit_id", "n_leaders"])
+    exits = reached[entries]
+    columns = [us[entries], us[exits], eligible["_id"].to_numpy()[firsts[exits]], n_hops[entries] + 1]
+    ways = pa.StructArray.from_arrays(columns, _WAY)
     return pa.ListArray.from_arrays([0, len(ways)], ways)
 
 

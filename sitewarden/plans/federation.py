@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE
+from sitewarden.jobs import cycle as cycle_jobs
 from sitewarden.jobs import federation as jobs
 from sitewarden.operators import annotations, messages, peers, rounds, scoring, weights
 from sitewarden.operators.arrivals import successive_periods
@@ -77,6 +78,13 @@ def stream_average_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.elements(store.read(outputs.AVERAGED_MODELS))
 
 
+def deploy_averaged_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every chunk of the complete model that each round's average becomes on its aggregator's base model."""
+    store = run_job(jobs.deploy_averaged_models, spark, data_dir)
+    saved = store.read(outputs.DEPLOYED_MODELS).join(store.read(outputs.DEPLOYMENTS), "model_id")
+    return saved.select("round_seq", *weights.CHUNK, "origin", "dtype", "shape", "float_values", "int_values")
+
+
 def weight_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each member's model lies from its round's average."""
     inputs = Inputs(spark, data_dir)
@@ -113,6 +121,17 @@ def annotations_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(jobs.scan_annotations, spark, data_dir).read(outputs.ANNOTATIONS)
 
 
+def predict_validation_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boxes that each node's own detector finds on its site's validation images."""
+    boxes = run_job(cycle_jobs.predict_validation_images, spark, data_dir).read(outputs.VALIDATION_PREDICTIONS)
+    return boxes.select(*outputs.VALIDATION_PREDICTIONS.key, *annotations.BOX, "confidence")
+
+
+def federated_detector_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's detector and its score, before and after two turns of averaging and validating."""
+    return run_job(cycle_jobs.detector_cycle, spark, data_dir).read(outputs.CYCLE_STANDINGS)
+
+
 def match_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each predicted box hits a validation box."""
     return scoring.match_predictions(*_validation(spark, data_dir)).select("seq", *scoring.MODEL, "iou", "is_hit")
@@ -133,6 +152,11 @@ def precision_recall_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.precision_recall(*_validation(spark, data_dir))
 
 
+def class_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which classes each model mistakes for which, misses (predicted class -1) or invents (true class -1)."""
+    return scoring.confusion(*_validation(spark, data_dir))
+
+
 def validate_and_gate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's decision on every combined model that it received."""
     return _decisions(run_job(jobs.gate_models, spark, data_dir))

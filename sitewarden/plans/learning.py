@@ -65,6 +65,11 @@ def tune_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(jobs.tune_nodes, spark, data_dir).read(outputs.TUNED_NODES)
 
 
+def publish_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every addressed copy of the tuners' winning parameters and of the rounds' means."""
+    return run_job(jobs.publish_params, spark, data_dir).read(outputs.ROUTED_PARAMS_OUTBOX)
+
+
 def retune_from_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's best candidate around the last combined parameters that it received."""
     retuned = run_job(jobs.retune_nodes, spark, data_dir).read(outputs.RETUNED_NODES)

@@ -55,16 +55,15 @@ def node_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mesh_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which node now acts on which sender's agg and train messages, to find nodes cut off from the learning."""
+    """For every node and kind of message, how many others it hears and reaches, and why it is cut off, if it is."""
     inputs = Inputs(spark, data_dir)
     nodes, rosters = inputs.read(NODES), peers.logged_rosters(inputs.read(MESSAGES))
-    agg, train = (cycle.links(nodes, rosters, kind).withColumn("kind", F.lit(kind)) for kind in ("agg", "train"))
-    return agg.union(train).select(*NODE, "kind", "sender")
+    return cycle.connectivity(nodes, rosters, "agg").union(cycle.connectivity(nodes, rosters, "train"))
 
 
 def publish_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset message that each recording's labelled rows make."""
-    return run_job(jobs.publish_datasets, spark, data_dir).read(outputs.DATASET_OUTBOX).drop("part_no")
+    return run_job(jobs.publish_datasets, spark, data_dir).read(outputs.DATASET_OUTBOX)
 
 
 def dataset_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +80,7 @@ def ready_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset that each node holds from each camera per recording, and whether it can fuse them."""
     log = Inputs(spark, data_dir).spread(MESSAGES)
     headers = materialize(datasets.dataset_headers(log))
-    return datasets.held_datasets(headers, recordings.commands(log)).drop("n_devices")
+    return datasets.held_datasets(headers, recordings.commands(log)).drop("n_devices", "arrival_ts")
 
 
 def fuse_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +88,11 @@ def fuse_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(jobs.fuse_datasets, spark, data_dir).read(outputs.FUSED_DATASETS).drop("labels")
 
 
+def roster_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statuses of ``fuse_datasets`` under the peers that each node knew, and which of them that changes."""
+    return run_job(jobs.roster_status, spark, data_dir).read(outputs.ROSTER_STATUSES)
+
+
 def stream_fuse_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """``fuse_datasets``, with the log fed as a stream."""
     store = run_stream(DatasetFusionStream, spark, data_dir, input_dir=data_dir)

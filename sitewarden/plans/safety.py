@@ -7,19 +7,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewarden.functions.predictors import HotSpotDetector
+from sitewarden.functions.columns import NODE, named
 from sitewarden.jobs import safety as jobs
 from sitewarden.operators import fusion, labels
+from sitewarden.operators.alarms import TICK
 from sitewarden.operators.arrivals import MAX_DELAY
 from sitewarden.operators.labels import DETECTION_IDS
 from sitewarden.operators.nearest import Alignment, gap_us, nearest_of_peers
-from sitewarden.operators.ordered import by_time, numbered
+from sitewarden.operators.ordered import by_time, first_rows, numbered
 from sitewarden.operators.poses import BOX_IDS
 from sitewarden.plans.running import run_job, run_stream
 from sitewarden.rules import load_local_rules, load_site_rules, shipped_file
 from sitewarden.session import materialize, run_together, scratch_folder
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import DETECTIONS, NODES, Inputs
+from sitewarden.sources.store import Store
+from sitewarden.streaming.live_site import LiveSiteStream
 from sitewarden.streaming.safety import AlarmStream, LabelCountStream, LabelStream, SiteStatusStream
 
 _STATUS_COLUMNS = ("seq", "site_id", "ts", "cam2_seq", "cam3_seq", "global_status")
@@ -112,15 +115,32 @@ def recordings_to_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_to_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's status during its thermal camera's recordings, from the pixels alone."""
-    rule_settings = {
-        "local_rules_file": shipped_file("thermal_local_rules.yaml"),
-        "global_rules_file": shipped_file("thermal_global_rules.yaml"),
-        "anchor": "ir1",
-    }
-    load_predictor = partial(HotSpotDetector, blank_poses=True)
-    store = run_job(jobs.video_to_status, spark, data_dir, load_predictor=load_predictor, **rule_settings)
-    return store.read(outputs.status_table(load_site_rules(**rule_settings), outputs.RAW_RECORDINGS))
+    """Each site's status during its recordings, from the pixels of three colour cameras alone."""
+    table = outputs.status_table(load_site_rules(), outputs.RAW_RECORDINGS)
+    return run_job(jobs.video_to_status, spark, data_dir).read(table)
+
+
+def stream_frames_to_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each recorded row of a live frame feed: its flags, alarm, place in a dataset and status."""
+    return live_outcomes(run_stream(LiveSiteStream, spark, data_dir, input_dir=data_dir))
+
+
+def live_outcomes(store: Store) -> DataFrame:
+    """The rows of ``stream_frames_to_status``, read from the five tables that its stream wrote."""
+    rules, ids, raw = load_site_rules(), list(BOX_IDS), store.read(outputs.RAW_RECORDINGS)
+    labelled = store.read(outputs.labelled_table(rules.local_rules, outputs.RAW_RECORDINGS))
+    statuses = store.read(outputs.status_table(rules, outputs.RAW_RECORDINGS))
+    records = store.read(outputs.RECORDING_TELEMETRY).select(*TICK, "seq", F.col("kind").alias("alarm"))
+    raised = records.where(F.col("alarm") == "on").select("seq.*", "alarm")
+    released = first_rows(raw.join(records.where(F.col("alarm") == "off"), list(TICK)), TICK, *ids)
+    published = store.read(outputs.RECORDING_OUTBOX).select(F.posexplode("row_ids").alias("place", "id"))
+    return (
+        raw.select(*ids, *NODE, "run_seq", "ts")
+        .join(labelled.select(*ids, sum(map(named, rules.labels)).alias("n_flags")), ids)
+        .join(raised.union(released.select(*ids, "alarm")), ids, "left")
+        .join(published.select("id.*", F.col("place").cast("bigint").alias("dataset_row_no")), ids, "left")
+        .join(statuses.select(*ids, "global_status"), ids, "left")
+    )
 
 
 def alarm_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:

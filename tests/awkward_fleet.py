@@ -71,6 +71,8 @@ def write_awkward_fleet(folder, seed=1):
         inputs.TRAINING_ROWS: _training_rows,
         inputs.LABEL_FILES: _label_files,
         inputs.PREDICTIONS: _predictions,
+        inputs.VALIDATION_IMAGES: _validation_images,
+        inputs.DETECTOR_WEIGHTS: _detector_weights,
     }
     for table, make in makers.items():
         write_table(folder, table, make(dice))
@@ -459,3 +461,23 @@ def _predictions(dice):
 
     rows = [prediction(site, model) for site in SITES for model in MODELS[:6] for _ in range(30)]
     return dice.numbered([*rows, {"site_id": "north", "model_id": MODELS[6], "image_id": "a"}])
+
+
+def _validation_images(dice):
+    def image(site, image_id):
+        height, width, channels = dice.choice([(6, 8, 3), (9, 5, 3), (1, 1, 3), (4, 4, 1)])
+        pixels = dice.randbytes(height * width * channels)
+        size = {"height": dice.mostly(height, None, rate=0.1), "width": width, "channels": channels}
+        return {"site_id": site, "image_id": image_id, **size, "pixels": dice.mostly(pixels, None, pixels[1:])}
+
+    return dice.with_repeats([image(site, image_id) for site in SITES for image_id in "abcdef"])
+
+
+def _detector_weights(dice):
+    def weights(node, class_id):
+        kernel = [dice.gauss(0, 1) for _ in range(27)]
+        odd = (None, kernel[1:], [NAN, *kernel[1:]], [None, *kernel[1:]])
+        bias = dice.mostly(-sum(kernel) / 2, None, INF, -99.0, 99.0)
+        return {**node, "class_id": class_id, "kernel": dice.mostly(kernel, *odd), "bias": bias}
+
+    return dice.with_repeats([weights(node, class_id) for node in NODES[:-1] for class_id in (0, 2, 10)])

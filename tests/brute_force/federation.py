@@ -4,7 +4,10 @@ import math
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import accumulate
+from functools import partial
+from itertools import accumulate, product
+
+import numpy as np
 
 from tests.brute_force import log
 from tests.brute_force.fleet import (
@@ -161,6 +164,25 @@ def average_weights(fleet):
     return result
 
 
+def deploy_averaged_models(fleet):
+    nodes, models, result = nodes_by_key(fleet), _models(fleet), []
+    members = grouped(latest_updates(fleet), "round_seq")
+    for round_seq, elements in grouped(average_weights(fleet), "round_seq").items():
+        lead, averaged = next(models[row.model_id] for row in members[round_seq] if models.get(row.model_id)), {}
+        for key, rows in grouped(elements, "tensor", "chunk").items():
+            means = [None if row.mean_value is None else float(np.float32(row.mean_value)) for row in rows]
+            as_floats = {"dtype": "float32", "float_values": means, "int_values": None}
+            values = as_floats if lead[key].dtype.startswith("float") else {"float_values": None}
+            averaged[key] = Record(lead[key], **values)
+        base = models.get(nodes[node_of(members[round_seq][0])].base_model_id) or averaged
+        unfit = {key[0] for key in base if key not in averaged or averaged[key].shape != base[key].shape}
+        for key in base:
+            origin, chunk = ("base", base[key]) if key[0] in unfit else ("averaged", averaged[key])
+            names = ("tensor", "chunk", "dtype", "shape", "float_values", "int_values")
+            result.append(chunk.pick(*names, round_seq=round_seq, origin=origin))
+    return result
+
+
 def weight_divergence(fleet):
     means = {(row.round_seq, row.tensor, row.chunk, row.pos): row.mean_value for row in average_weights(fleet)}
     models, result = _models(fleet), []
@@ -211,6 +233,25 @@ def aggregate_params(fleet):
     ]
 
 
+def param_copies(fleet, winners):
+    """The addressed messages for all rounds and for the given winners, whose time is left open."""
+    nodes, rosters, means = nodes_by_key(fleet), log.rosters(fleet), grouped(aggregate_params(fleet), "round_seq")
+
+    def copies(row, kind, round_seq, time, sender, ts, **body):
+        (params,) = body.values()
+        for copy in _copies(nodes[node_of(row)], log.last_by(time, rosters[node_of(row)]), kind):
+            content = {"n_params": len(params), "payload": {"id": sender, "ts": ts, **body}}
+            yield row.pick("site_id", "device_id", kind=kind, round_seq=round_seq, **copy, **content)
+
+    updates = [Record(row, ts=row.sent_ts) for row in log.valid(fleet, "agg") if finite(row.sent_ts)]
+    for row, *_ in _rounds(fleet, updates):
+        params, sender = {one.param: one.mean_value for one in means[row.seq]}, underscored(nodes[node_of(row)].ip)
+        yield from copies(row, "train", row.seq, row.close_ts, sender, row.close_ts / SECOND, agg_params=params)
+    for row in winners:
+        params = {f"classifier__{name}": row[name] for name in ("min_samples_leaf", "n_estimators", "max_depth")}
+        yield from copies(row, "agg", -1, math.inf, nodes[node_of(row)].ip, None, trained_params=params)
+
+
 def _vote(value):
     if is_number(value):
         return "number", float(value), None
@@ -283,6 +324,65 @@ def match_predictions(fleet):
     return [row.pick("seq", "site_id", "model_id", "iou", "is_hit") for row in _matches(fleet)]
 
 
+def class_confusion(fleet):
+    truth, result = grouped(_truth(fleet), "site_id"), []
+    detections = grouped((row for row in _matches(fleet) if row.confidence >= 0.25), "site_id", "model_id")
+    for model in once(fleet.predictions, "site_id", "model_id"):
+        unpaired, cases = list(truth[model.site_id]), Counter()
+        for row in detections[model.site_id, model.model_id] if unpaired else []:
+            boxes = [box for box in truth[model.site_id] if box.image_id == row.image_id and _iou(row, box) >= 0.5]
+            claimed = max(boxes, key=partial(_iou, row), default=None)
+            cases[claimed.class_id if claimed in unpaired else -1, row.class_id] += 1
+            unpaired = [box for box in unpaired if box is not claimed]
+        cases.update((box.class_id, -1) for box in unpaired)
+        for (true_class, predicted_class), n in cases.items():
+            pair = {"true_class": true_class, "predicted_class": predicted_class}
+            result.append(model.pick("site_id", "model_id", **pair, n_boxes=n))
+    return result
+
+
+def _positive_responses(image, weights):
+    picture = np.frombuffer(image.pixels, np.uint8).reshape(image.height, image.width, 3)
+    padded, responses = np.pad(picture / 255, ((1, 1), (1, 1), (0, 0))), weights.bias
+    for weight, (row, column, channel) in zip(weights.kernel, product(range(3), repeat=3), strict=True):
+        responses = responses + weight * padded[row : row + image.height, column : column + image.width, channel]
+    return {(y, x): responses[y, x].item() for y, x in np.argwhere(responses > 0).tolist()}
+
+
+def _flooded_boxes(image, responses):
+    while responses:
+        patch = [min(responses)]
+        total = responses.pop(patch[0])
+        for y, x in patch:
+            for pixel in {(y - 1, x), (y + 1, x), (y, x - 1), (y, x + 1)} & responses.keys():
+                patch.append(pixel)
+                total += responses.pop(pixel)
+        (top, left), (bottom, right) = np.min(patch, axis=0).tolist(), (np.max(patch, axis=0) + 1).tolist()
+        yield {
+            "cx": (left + right) / 2 / image.width,
+            "cy": (top + bottom) / 2 / image.height,
+            "w": (right - left) / image.width,
+            "h": (bottom - top) / image.height,
+            "confidence": 1 / (1 + math.exp(-total / len(patch))),
+        }
+
+
+def predict_validation_images(fleet):
+    images = [
+        row
+        for row in once(fleet.validation_images, "site_id", "image_id")
+        if row.channels == 3 and row.height and row.width and len(row.pixels or b"") == row.height * row.width * 3
+    ]
+    return [
+        weights.pick("site_id", "device_id", "class_id", image_id=image.image_id, box_no=box_no, **box)
+        for weights in once(fleet.detector_weights, "site_id", "device_id", "class_id")
+        if len(weights.kernel or []) == 27 and all(map(finite, [*weights.kernel, weights.bias]))
+        for image in images
+        if image.site_id == weights.site_id
+        for box_no, box in enumerate(_flooded_boxes(image, _positive_responses(image, weights)))
+    ]
+
+
 def class_average_precision(fleet):
     truth, matches = grouped(_truth(fleet), "site_id"), grouped(_matches(fleet), "site_id", "model_id", "class_id")
     result = []

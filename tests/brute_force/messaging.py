@@ -100,7 +100,7 @@ def node_roles(fleet):
     return result
 
 
-def mesh_links(fleet):
+def _links(fleet):
     last = {node: rosters[-1] for node, rosters in log.rosters(fleet).items()}
     n_peers = {node: len(roster.document) for node, roster in last.items()}
     listeners = grouped(
@@ -120,6 +120,23 @@ def mesh_links(fleet):
     return result
 
 
+def mesh_links(fleet):
+    links, rosters = [link for link in _links(fleet) if link.sender != link.device_id], log.rosters(fleet)
+    heard, reached = (grouped(links, "site_id", end, "kind") for end in ("device_id", "sender"))
+
+    def describe(node, kind):
+        n_senders, n_receivers = len(heard[*node_of(node), kind]), len(reached[*node_of(node), kind])
+        reason = None if n_senders else "nobody_sends"
+        if sum(len(roster.document) for roster in rosters[node_of(node)][-1:]) < (node.min_peers or 0):
+            reason = "no_quorum"
+        if kind == "agg" and not aggregates(node):
+            reason = "does_not_aggregate"
+        counts = {"n_senders": n_senders, "n_receivers": n_receivers}
+        return node.pick("site_id", "device_id", kind=kind, **counts, cut_off_reason=reason)
+
+    return [describe(node, kind) for node in fleet.nodes for kind in ("agg", "train")]
+
+
 def publish_datasets(fleet):
     nodes, result = nodes_by_key(fleet), []
     for run, rows in cameras.runs_with(fleet, safety.label_and_store(fleet)):
@@ -214,7 +231,7 @@ def ready_datasets(fleet):
     return result
 
 
-def fuse_datasets(fleet):
+def _fused(fleet):
     nodes, result = nodes_by_key(fleet), []
     timed = grouped((row for row in dataset_rows(fleet) if row.ts is not None), "seq")
     for run_seq, held in grouped((row for row in ready_datasets(fleet) if row.ready), "run_seq").items():
@@ -226,6 +243,7 @@ def fuse_datasets(fleet):
                     row.pick(
                         *("row_no", "site_id", "device_id", "ts"),
                         run_seq=run_seq,
+                        labels_on=labels_on,
                         n_devices=len(held),
                         n_flags=sum(map(len, labels_on.values())),
                         global_status=safety.node_status(nodes.get(node_of(row)), labels_on)[0],
@@ -234,6 +252,24 @@ def fuse_datasets(fleet):
     return result
 
 
+def fuse_datasets(fleet):
+    return [row.pick(*(row.keys() - {"labels_on"})) for row in _fused(fleet)]
+
+
+def roster_status(fleet):
+    nodes, rosters, held = nodes_by_key(fleet), log.rosters(fleet), grouped(ready_datasets(fleet), "run_seq")
+    arrivals, result = {message.seq: arrival(message) for message in fleet.messages}, []
+    for row in _fused(fleet):
+        judged = max(arrivals[one.seq] for one in held[row.run_seq])
+        roster = next((one for one in reversed(rosters[node_of(row)]) if arrival(one) < judged), None)
+        known = {row.device_id, *(peer.peer_device_id for peer in log.peers_in(roster))}
+        status, _ = safety.node_status(nodes.get(node_of(row)), {name: row.labels_on.get(name, []) for name in known})
+        verdict = {"n_known": len(known), "global_status": status, "changed": status != row.global_status}
+        ids = row.pick("run_seq", "row_no", "site_id", "device_id", "ts")
+        result.append(Record(ids, roster_seq=roster and roster.seq, **verdict))
+    return result
+
+
 stream_ingest_messages = ingest_messages
 stream_discover_peers = discover_peers
 stream_fuse_datasets = fuse_datasets

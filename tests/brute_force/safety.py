@@ -246,32 +246,22 @@ def recordings_to_status(fleet):
     ]
 
 
-def video_to_status(fleet):
-    rules = {
-        "Acesso a Corredor Logístico": _rule("zona_forklift", area=(50, 64, 4, 48)),
-        "Zona de Perigo": _rule("intrusao", area=(0, 63, 0, 44)),
-    }
-    looked_at = {crop.frame_id for crop in cameras.crop_frames(fleet)}
-    results = [
-        boxes[0].pick(
-            "frame_id",
-            "roi_id",
-            cls=[0] * len(boxes),
-            conf=[box.confidence for box in boxes],
-            xyxy=[[box.x1, box.y1, box.x2, box.y2] for box in boxes],
-            keypoints=[[]] * len(boxes),
-        )
-        for boxes in grouped(cameras.batch_inference(fleet), "frame_id", "roi_id").values()
-    ]
-    recorded = map(_as_detection, cameras.record_detections(Fleet(fleet.folder, pose_results=results)))
+def stream_frames_to_status(fleet):
+    rows = sorted(map(_as_detection, cameras.record_detections(fleet)), key=lambda row: (row.ts, row.seq))
+    statuses, nodes = {trio[0].seq: status_of(trio) for trio in trios(rows)}, nodes_by_key(fleet)
+    places = {row.seq: n for run in grouped(rows, "run_seq").values() for n, row in enumerate(run)}
+    ticks = grouped(rows, "site_id", "device_id", "ts")
+    records = [record for record in alarm_telemetry(Fleet(None, detections=rows)) if record.kind != "initial"]
+    alarms = {record.seq or ticks[*node_of(record), record.ts][0].seq: record.kind for record in records}
     return [
         row.pick(
             *("frame_id", "roi_id", "box_no", "site_id", "device_id", "run_seq", "ts"),
-            **{f"{rule['label']}_ir1": fires(row, rule) for rule in rules.values()},
-            global_status=status_of([row], rules),
+            n_flags=sum(fires(row, rule) for rule in RULES.values()),
+            alarm=alarms.get(row.seq),
+            dataset_row_no=places[row.seq] if node_of(row) in nodes else None,
+            global_status=statuses.get(row.seq),
         )
-        for row in recorded
-        if row.device_id == "ir1" and row.frame_id in looked_at
+        for row in rows
     ]
 
 

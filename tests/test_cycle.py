@@ -1,15 +1,18 @@
 """The closed weight loop, on a made-up network whose one weight is where it puts its box."""
 
 import json
+from itertools import pairwise
+from statistics import fmean
 
 import pytest
 
 from sitewarden.functions.predictors import Detected
-from sitewarden.jobs.cycle import weight_cycle
+from sitewarden.jobs.cycle import detector_cycle, weight_cycle
 from sitewarden.operators import cycle, peers
 from sitewarden.sources import inputs
 from sitewarden.sources.outputs import CYCLE_STANDINGS, CYCLE_TENSORS
 from tests.awkward_fleet import write_table
+from tests.brute_force.fleet import by_node
 from tests.support import rows_of
 
 # The true box starts at x = 40, and a box of the same size hits it if it starts within 6 of that.
@@ -96,3 +99,13 @@ def test_nodes_take_on_an_average_unless_it_scores_worse(spark, folder, out):
     ]
     averages = {row.model_id: row.float_values for row in rows_of(store.read(CYCLE_TENSORS)) if row.chunk == 1}
     assert (averages["cycle-1/harmed/a"], averages["cycle-2/harmed/a"]) == ([50], [45])
+
+
+def test_averaging_improves_the_nodes_own_detectors(spark, sample, out):
+    standings = rows_of(detector_cycle(spark, sample.folder, out).read(CYCLE_STANDINGS).orderBy("cycle_no"))
+    first, last = (fmean(row.score for row in standings if row.cycle_no == cycle_no) for cycle_no in (0, 2))
+    assert set(by_node(standings)) == set(by_node(sample.detector_weights))
+    assert 0.3 < first < last
+    for before, after in (turn for own in by_node(standings).values() for turn in pairwise(own)):
+        assert after.score >= before.score
+        assert after.model_id == (after.offered_model_id if after.publishes else before.model_id)

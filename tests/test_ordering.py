@@ -90,7 +90,7 @@ def test_unbroken_traffic_is_exact_although_its_pieces_never_agree(spark):
 
 
 def test_an_unbroken_recording_takes_as_many_jobs_in_a_hundred_pieces_as_in_three(spark):
-    frames = spark.range(600).select("id", F.lit(1).alias("run"), F.timestamp_seconds(F.floor(F.col("id") / 2)).alias("ts"))
+    frames = spark.range(600).selectExpr("id", "1 AS run", "timestamp_seconds(id DIV 2) AS ts")
     saves = throttle.Throttle(["run"], "ts", "id", wait_us=F.lit(7_000_000), eligible=F.col("id") >= 14)
     n_jobs = []
     for piece_rows in (200, 5):

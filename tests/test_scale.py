@@ -1,18 +1,27 @@
 """What keeps the jobs fast on a cluster: the shape of their plans, and the paths that only skewed data takes."""
 
-import json
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from sitewarden.operators import alarms, datasets, frames, labels, nearest, ordered, recordings, regions, skew, weights
+from sitewarden.operators import (
+    alarms,
+    datasets,
+    frames,
+    fusion,
+    labels,
+    nearest,
+    ordered,
+    recordings,
+    regions,
+    skew,
+    weights,
+)
 from sitewarden.plans import cameras, federation, messaging, reports, safety
-from sitewarden.rules import load_local_rules
+from sitewarden.rules import load_local_rules, load_site_rules
 from sitewarden.sources.inputs import DETECTIONS, FRAMES, MESSAGES, NODES, ROI_UPLOADS, Inputs
-from tests.brute_force import messaging as slow_messaging
-from tests.brute_force.fleet import grouped
-from tests.support import assert_holds, brute_force_of, plan_of, rows_of, with_settings
+from tests.support import assert_holds, brute_force_of, plan_of, with_settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -116,7 +125,7 @@ def test_a_hot_node_is_split_when_joined_to_its_summary(spark):
     ],
 )
 def test_the_way_round_a_crowded_instant_gives_the_same_rows(spark, awkward, monkeypatch, query):
-    for module in (skew, ordered):
+    for module in (skew, ordered, alarms):
         monkeypatch.setattr(module, "is_crowded", lambda *arguments: True)
     with with_settings(spark, NO_COALESCING):
         assert_holds(query(spark, awkward.folder), brute_force_of(query)(awkward))
@@ -127,15 +136,24 @@ def test_a_round_averaged_in_bands_gives_the_same_model(spark, awkward, monkeypa
     assert_holds(federation.average_weights(spark, awkward.folder), brute_force_of(federation.average_weights)(awkward))
 
 
-def test_a_recording_too_long_for_one_message_goes_out_whole_in_parts(spark, awkward):
+def test_a_recording_too_long_for_one_message_is_refused_and_not_cut(spark, awkward):
     inputs, rules = Inputs(spark, awkward.folder), load_local_rules()
     labelled = labels.label_detections(inputs.read(DETECTIONS), rules)
-    parts = datasets.pack_datasets(
-        labelled, rules, recordings.commands(inputs.read(MESSAGES)), inputs.read(NODES), 1_000
-    )
-    sent = grouped(rows_of(parts.orderBy("part_no")), "run_seq")
-    assert max(map(len, sent.values())) > 3
-    for whole in slow_messaging.publish_datasets(awkward):
-        bodies = [json.loads(part.payload)["labelled_df"] for part in sent[whole.run_seq]]
-        assert sum(bodies, []) == whole.payload["labelled_df"]
-        assert all(len(part.payload) < 1_100 for part in sent[whole.run_seq])
+    recorded = recordings.within_runs(labelled, recordings.commands(inputs.read(MESSAGES)), "seq")
+    with pytest.raises(ValueError, match=r"recording -?\d+ needs a message of \d+ bytes"):
+        datasets.pack_datasets(recorded, rules, inputs.read(NODES), message_bytes=1_000)
+
+
+def test_a_late_merge_reads_only_the_devices_sites_and_times_that_it_needs(spark, awkward):
+    affected = spark.createDataFrame([("north", 10)], "site_id string, block bigint")
+    with with_settings(spark, {**NO_BROADCASTS, "spark.sql.maxMetadataStringLength": "2000"}):
+        detections = Inputs(spark, awkward.folder).read(DETECTIONS)
+        plan = plan_of(fusion.detections_around(detections, affected, load_site_rules()))
+    pushed = re.search("PushedFilters: .*", plan)[0]
+    for test in ("In(device_id", "(site_id,north)", "GreaterThanOrEqual(ts", "LessThanOrEqual(ts"):
+        assert test in pushed
+
+
+def test_frames_without_sound_pixels_never_reach_python(spark, awkward):
+    plan = plan_of(frames.inspect_frames(Inputs(spark, awkward.folder).read(FRAMES)))
+    assert re.search(r"ArrowEvalPython .*\n(.*Project .*\n)?.*Filter .*pixels", plan)

@@ -6,20 +6,23 @@ from itertools import pairwise
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from sitewarden.operators.arrivals import Period
 from sitewarden.operators.poses import flat_boxes
+from sitewarden.plans.safety import live_outcomes
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import DETECTIONS, MESSAGES, MODEL_UPDATES, POSE_RESULTS, Inputs
 from sitewarden.streaming.cameras import InferenceStream, RecordingStream
 from sitewarden.streaming.federation import FreshUpdateStream, GateStream, ParamAggregatorStream, WeightAggregatorStream
 from sitewarden.streaming.job import SideInput
+from sitewarden.streaming.live_site import LiveSiteStream
 from sitewarden.streaming.messaging import DatasetFusionStream, DiscoveryStream, IntakeStream
 from sitewarden.streaming.safety import AlarmStream, LabelCountStream, LabelStream, SiteStatusStream
 from tests import table_checks
-from tests.awkward_fleet import MIDNIGHT
+from tests.awkward_fleet import MIDNIGHT, write_table
 from tests.brute_force import cameras, federation, messaging, safety
-from tests.brute_force.fleet import SECOND, Fleet
+from tests.brute_force.fleet import SECOND, Fleet, Record, by_node, node_of
 from tests.support import assert_holds, side_by_side
 from tests.table_checks import RULES, STATUSES
 
@@ -35,6 +38,7 @@ def holds(table, brute_force, view=lambda rows: rows):
 CHECKS = {
     InferenceStream: holds(POSE_RESULTS, cameras.batch_inference, flat_boxes),
     RecordingStream: holds(outputs.RAW_RECORDINGS, cameras.record_detections),
+    LiveSiteStream: lambda store, fleet: assert_holds(live_outcomes(store), safety.stream_frames_to_status(fleet)),
     LabelStream: table_checks.check_raw_and_labelled,
     LabelCountStream: holds(outputs.label_counts_table(RULES.local_rules), safety.stream_label_counts),
     SiteStatusStream: holds(STATUSES, safety.stream_site_status),
@@ -84,7 +88,13 @@ def test_late_detections_are_set_aside(job, stores, awkward):
 
 
 @pytest.mark.parametrize(
-    ("job", "table"), [(SiteStatusStream, STATUSES), (WeightAggregatorStream, outputs.WEIGHTS_OUTBOX)]
+    ("job", "table"),
+    [
+        (SiteStatusStream, STATUSES),
+        (WeightAggregatorStream, outputs.WEIGHTS_OUTBOX),
+        (LiveSiteStream, outputs.RECORDING_OUTBOX),
+        (LiveSiteStream, outputs.RECORDING_TELEMETRY),
+    ],
 )
 def test_results_appear_as_the_stream_advances(job, table, stores):
     store = stores[job].result()
@@ -125,6 +135,31 @@ def test_rows_delivered_behind_the_feed_are_quarantined(spark, awkward, tmp_path
     assert_holds(job.store.read(outputs.FRESH_UPDATES), federation.drop_stale(in_order))
 
 
+def test_a_clock_far_ahead_holds_up_only_its_own_node(spark, awkward, tmp_path, out):
+    log, job = Inputs(spark, awkward.folder).read(MODEL_UPDATES), FreshUpdateStream(spark, str(tmp_path / "feed"), out)
+    is_faulty = (log.site_id == "north") & (log.device_id == "cam1")
+    ahead = log.where(is_faulty).limit(1).withColumn("arrival_ts", F.timestamp_seconds(F.lit(4e9)))
+    for rows in (Period(until=CUTS[0]).of(log).union(ahead), Period(since=CUTS[0]).of(log)):
+        rows.write.parquet(job.feed_dir, mode="append")
+        job.catch_up()
+    held_up = [row for row in awkward.model_updates if row.arrival_ts >= MIDNIGHT - SECOND]
+    others = [row for row in federation.drop_stale(awkward) if node_of(row) != ("north", "cam1")]
+    assert_holds(job.store.read(outputs.out_of_order(MODEL_UPDATES)), by_node(held_up)["north", "cam1"])
+    assert_holds(job.store.read(outputs.FRESH_UPDATES).where("site_id != 'north' OR device_id != 'cam1'"), others)
+
+
+@pytest.mark.parametrize("stream", [LabelStream, LabelCountStream])
+def test_label_streams_take_every_row_once_whatever_its_clock(spark, awkward, tmp_path, out, stream):
+    clocks = [MIDNIGHT, 4_000_000_000 * SECOND, 0, MIDNIGHT - 86_400 * SECOND]
+    rows = [Record(row, arrival_ts=clocks[row.seq % 4]) for row in awkward.detections]
+    write_table(tmp_path, DETECTIONS, rows)
+    log, job = Inputs(spark, str(tmp_path)).read(DETECTIONS), stream(spark, str(tmp_path / "feed"), out)
+    for delivered in (clocks[:2], clocks[2:] + clocks[:1]):
+        log.where(F.unix_micros("arrival_ts").isin(delivered)).write.parquet(job.feed_dir, mode="append")
+        job.catch_up()
+    CHECKS[stream](job.store, Fleet(None, detections=rows))
+
+
 def test_a_side_input_is_derived_again_only_when_its_files_change(spark, tmp_path):
     def deliver():
         MESSAGES.empty(spark).write.parquet(str(tmp_path / "messages.parquet"), mode="append")
