@@ -128,20 +128,24 @@ STRUCTURED = _any_of(f"(?:{form.lead})(?:{form.body})(?:{form.tail})" for form i
 TITLE = _any_of(TITLES.values())
 GIVEN_NAME = _any_of(name for script in SCRIPTS for names in script.given_names.values() for name in names)
 # A title or a known given name, any further given names or initials, and then one or two capitalised words.
+# The lookaheads turn nearly every word away before the long list of names is tried.
 PERSON = (
-    rf"(?=[\p{{Lu}}гκ])(?:(?:{TITLE} ){{1,3}}(?:{CAPITALISED} )?|(?:{GIVEN_NAME}[ -]){{1,3}})"
+    rf"(?=[\p{{Lu}}гκ]){WORD_START}(?=\p{{L}}++\.?[ -]\p{{Lu}})"
+    rf"(?:(?:{TITLE} ){{1,3}}(?:{CAPITALISED} )?|(?:{GIVEN_NAME}[ -]){{1,3}})"
     rf"(?:\p{{Lu}}\. ){{0,2}}{CAPITALISED}(?:-{CAPITALISED})?{WORD_END}"
 )
+# Every format holds one of these, which are far quicker to look for.
+TELLTALE = "[0-9@:]"
 
 
 def has_entities(text: Column) -> Column:
     """Whether a text holds any personal data. False for null."""
-    return F.coalesce(text.rlike(f"{WORD_START}(?:{STRUCTURED}|{PERSON})"), F.lit(False))
+    return F.coalesce(text.rlike(TELLTALE) & text.rlike(WORD_START + STRUCTURED) | text.rlike(PERSON), F.lit(False))
 
 
 def mention_pattern(text: Column) -> Column:
     """The expression that finds this text's mentions: every format, and any word of a full name that it gives."""
-    people = F.array_join(F.regexp_extract_all(text, F.lit(WORD_START + PERSON), 0), " ")
+    people = F.array_join(F.regexp_extract_all(text, F.lit(PERSON), 0), " ")
     names = F.regexp_extract_all(F.regexp_replace(people, f"{WORD_START}{TITLE} ", ""), F.lit(CAPITALISED), 0)
     choices = F.concat_ws("|", F.array_distinct(names), F.lit("(?!)"))
     return F.concat(F.lit(rf"{WORD_START}(?:{STRUCTURED}|(?=\p{{Lu}})(?:"), choices, F.lit(f"){WORD_END})"))
