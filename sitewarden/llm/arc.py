@@ -11,7 +11,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from io import BufferedReader, BytesIO
 from typing import BinaryIO
 
@@ -86,7 +86,7 @@ def _record(source: _Source, offset: int, version: int, line: bytes) -> ArcRecor
     if not header:
         raise ValueError("bad_header")
     try:
-        date = datetime.strptime(header["date"].ljust(14, "0"), "%Y%m%d%H%M%S").replace(tzinfo=UTC)
+        date = datetime.fromisoformat(f"{header['date'][:8]}T{header['date'][8:]:0<6}Z")
     except ValueError:
         raise ValueError("bad_date") from None
     length = int(header["length"])

@@ -19,8 +19,8 @@ from sitewarden.llm import warc
 from sitewarden.llm.arc import ArcRecord, Damage, read_arc
 from sitewarden.llm.files import new_file, open_file
 from sitewarden.llm.tables import saved, stream_rows
-from sitewarden.operators.skew import join_summary
-from sitewarden.session import shuffle_partitions
+from sitewarden.operators.skew import join_summary, spread_groups
+from sitewarden.session import materialize, shuffle_partitions
 from sitewarden.sources import folders
 
 MIN_REVISIT_BYTES = 100
@@ -58,11 +58,10 @@ def convert_arc_files(
     a gibibyte is reported as damage.
     """
     spark = files.sparkSession
-    n_tasks = shuffle_partitions(spark)
-    paths = files.select("path").dropna().distinct()
-    index = saved(stream_rows(paths.repartition(n_tasks), _index_responses, INDEX), "arc-index")
+    paths = materialize(files.select("path").dropna().distinct())
+    index = saved(stream_rows(paths.repartition(shuffle_partitions(spark)), _index_responses, INDEX), "arc-index")
     repeats = _repeats(index.where(F.col("payload_bytes") >= min_revisit_bytes), precedence)
-    work = paths.unionByName(repeats, allowMissingColumns=True).repartition(n_tasks, "path").groupBy("path")
+    work = spread_groups(paths.unionByName(repeats, allowMissingColumns=True), "path")
     target_folder = folders.qualified(spark, folder)
 
     def convert(own_repeats: pa.Table) -> pa.Table:
