@@ -75,12 +75,12 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDuplicates = NearDuplic
 
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplicates()) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each group. Of wholly equal rows, one stays."""
+    """``docs`` with only the smallest doc_id of each group. Of rows equal in id and text, one stays."""
     groups = near_duplicate_groups(docs, settings).groupBy("doc_id", "kept").count()
     doubtful = saved(groups.where(~F.col("kept") | (F.col("count") > 1)), "dropped")
     is_doubtful = _may_be_among(doubtful)
-    cleared = docs.where(is_doubtful).join(doubtful.where(~F.col("kept")), "doc_id", "left_anti").distinct()
-    return docs.where(~is_doubtful).unionByName(cleared)
+    cleared = docs.where(is_doubtful).join(doubtful.where(~F.col("kept")), "doc_id", "left_anti")
+    return docs.where(~is_doubtful).unionByName(cleared.dropDuplicates(["doc_id", "text"]))
 
 
 def _may_be_among(listed: DataFrame) -> Column:
