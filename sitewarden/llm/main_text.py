@@ -24,12 +24,15 @@ from sitewarden.llm.min_cut import cheapest_labels
 
 # Tags, and words in a class, id or role, that mark a page's furniture or its article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist
-    comments complementary consent contentinfo cookie cookies copyright cta dialog discussion disqus foot footer gdpr
-    header kommentare legal login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination
-    popular popup promo rail recommended related replies reply respond responses search share sharing side sidebar
-    signup skip social sponsor sponsored subscribe tags toolbar topbar trending werbung widget""".split()
+COMMENT_WORDS = frozenset(
+    "comment commentlist comments discussion disqus kommentare replies reply respond responses".split()
+)
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+    """ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs complementary
+    consent contentinfo cookie cookies copyright cta dialog foot footer gdpr header legal login masthead menu modal nav
+    navbar navigation newsletter notice overlay pager pagination popular popup promo rail recommended related search
+    share sharing side sidebar signup skip social sponsor sponsored subscribe tags toolbar topbar trending werbung
+    widget""".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -41,6 +44,7 @@ NOTICE = re.compile(
     r"|enable javascript)\b|^(?:advertisement|sponsored|subscribe|sign up|log in|related|read more)\b",
     re.IGNORECASE,
 )
+ADVERT_LABEL = re.compile(r"\W*(?:advert(?:isement)?|sponsored(?: \w+)?|anzeige|publicité|publicidad)\W*", re.I)
 COMMENTS_HEADING = re.compile(
     r"(?:\d+ |readers?'? |user )?(?:comments?|responses|replies|kommentare|commentaires|comentarios)(?: ?\(\d+\))?:?"
     r"|leave a (?:comment|reply)",
@@ -121,16 +125,16 @@ def describe_blocks(page: Page) -> Iterator[Features]:
         element, is_short = block.element, len(block.text) < FULL_BLOCK_CHARS
         if n > layout.body.first and not layout.in_furniture[element] and COMMENTS_HEADING.fullmatch(block.text):
             comments_end = max(comments_end, element.parent.end if element.tag in HEADINGS else n + 1)
-        in_article, is_headline = layout.in_article[element], n == layout.headline
+        in_article, is_headline = layout.is_in_article(element), n == layout.headline
         yield Features(
             bias=1,
             length=min(len(block.text) / FULL_BLOCK_CHARS, 1),
             ends_sentence=block.text[-1] in ".!?。\"”»",
             link_share=block.link_share,
-            in_furniture=layout.in_furniture[element] and not is_headline,
+            in_furniture=layout.in_furniture[element] and not is_headline or bool(ADVERT_LABEL.fullmatch(block.text)),
             in_article=in_article,
             container_share=layout.share(element),
-            rival_of_article=layout.is_declared and not in_article and not is_headline,
+            rival_of_article=not (in_article or is_headline or layout.may_hold_more(n)),
             is_headline=is_headline,
             stray_box=is_short and element.tag == "div" and layout.usual_tag != "div" and element is not layout.body,
             reads_as_notice=is_short and bool(NOTICE.search(block.text)),
@@ -166,8 +170,20 @@ class _Layout:
         self.body = self._find_body()
         article = self._declared[self.body] or self.body
         self.headline = self._find_headline(article)
-        self.is_declared = self._is_article(article) or self.headline is not None and article.holds(self.headline)
-        self.in_article = self._inherited(self._parts_of(article))
+        self._scope = self.body
+        while self._scope.parent and (self.headline is None or not self._scope.holds(self.headline)):
+            self._scope = self._scope.parent
+        self._is_complete = self._is_article(article) or self.headline is not None and self._scope is self.body
+        self._in_parts = self._inherited(self._parts_of(article))
+
+    def is_in_article(self, element: Element) -> bool:
+        """Whether an element lies in the article. One written straight into the page takes in no boxes."""
+        is_boxed = self.body.tag in ("html", "body") and self._container[element].tag == "div"
+        return self._in_parts[element] and not is_boxed
+
+    def may_hold_more(self, block_no: int) -> bool:
+        """Whether an article with no clear bounds could go on there: within the element that has its headline."""
+        return not self._is_complete and self._scope.holds(block_no)
 
     def share(self, element: Element) -> float:
         """The prose of an element's container, as a share of the body's."""
@@ -197,7 +213,9 @@ class _Layout:
             share = (prose[element.end] - prose[element.first]) / max(prose[-1], 1)
             holds_page = element.tag == "form" and share > 0.9 and prose[-1] > 2 * FULL_BLOCK_CHARS
             has_landmark = landmarks[element.end] > landmarks[element.first]
-            return element.tag in ("body", "main") or holds_page or has_landmark and share > 0.5
+            is_named_content = self._is_article(element) and not self._words[element] & COMMENT_WORDS
+            is_content = has_landmark or is_named_content and element.end - element.first > 2
+            return element.tag in ("body", "main") or holds_page or is_content and share > 0.5
 
         return {
             element
@@ -206,13 +224,18 @@ class _Layout:
         }
 
     def _find_body(self) -> Element:
-        """The container with the most prose, where a headline in it or an article around it counts for much."""
-        headed = {self._container[block.element] for block in self._page.blocks if block.element.tag == "h1"}
+        """The container with the most prose, where a headline above it or an article around it counts for much."""
+        headed, is_below_headline = set(), False
+        for block, prose in zip(self._page.blocks, self._prose):
+            if not self.in_furniture[block.element]:
+                if is_below_headline or block.element.tag == "h1":
+                    headed.add(self._container[block.element])
+                is_below_headline = block.element.tag == "h1" or is_below_headline and prose < FULL_BLOCK_CHARS / 2
 
         def standing(container: Element) -> float:
             declared = self._declared[container]
-            factor = 1 if declared is None else 20 if declared.tag == "article" else 5
-            return self._scores[container] * factor * (4 if container in headed else 1)
+            factor = 1 if declared is None else 8 if declared.tag == "article" else 4
+            return self._scores[container] * factor * (6 if container in headed else 1)
 
         return max(self._scores, key=standing, default=self._page.elements[0])
 

@@ -32,12 +32,18 @@ LAYOUTS = {
     "opaque classes": f'<div class="x1">{OTHER}</div><div class="x2">{BODY}</div><div class="x3">{OTHER}{OTHER}</div>',
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{OTHER}<tr><td colspan=3>© Example</table>",
     "flat": f"<body>{LINKS}{BODY}<h3>3 comments</h3>{OTHER}{OTHER}{FOOT}</body>",
+    "flat with boxes": f"<body><div>{LINKS}</div>{BODY}<div><h3>About</h3>{OTHER}{LINKS}</div>{FOOT}</body>",
+    "headline apart": f'<div><h1>{TITLE}</h1><div class="x1">{"".join(P)}</div></div>'
+    + '<div class="x2">' + f"<div class=x3>{OTHER}</div>" * 9,
+    "mixed names": f'<h1>{TITLE}</h1><div class="entry-content share-enabled">{"".join(P)}</div>'
+    f'<div class="cookie-content">{OTHER}</div>',
     "form wrapper": f'<form><div class="sidebar-layout has-nav"><div>{BODY}</div>{LINKS}</div></form>',
     "furniture inside": f'<article><header><h1>{TITLE}</h1></header>{P[0]}<div class="ad">{OTHER}</div>{P[1]}'
-    f"<div>Advertisement</div>{P[2]}{LINKS}{P[3]}<form><p>Your e-mail</p><button>Send</button></form>"
+    f"<p>Advertisement</p><div>Share this</div>{P[2]}{LINKS}{P[3]}<form><p>Your e-mail</p><button>Send</button></form>"
     f'<section id="comments"><article>{COMMENTS}</article></section></article>',
     "cut in parts": f'<h1>{TITLE}</h1><div class="t">{P[0]}{P[1]}</div><aside>{OTHER}</aside>'
     f'<div class="t">{P[2]}{P[3]}</div>{FOOT}',
+    "cut without names": f"<div><h1>{TITLE}</h1><div>{P[0]}{P[1]}</div>{LINKS}<div>{P[2]}{P[3]}</div></div>{FOOT}",
     "boxes as paragraphs": f"{LINKS}<div><h1>{TITLE}</h1>{''.join(f'<div>{text}</div>' for text in PARAGRAPHS)}</div>",
     "wrapped paragraphs": f"{LINKS}<div><h1>{TITLE}</h1>{''.join(f'<div>{p}</div>' for p in P)}</div>{FOOT}",
     "line breaks": f"{LINKS}<div><h1>{TITLE}</h1>{'<br><br>'.join(PARAGRAPHS)}</div>{FOOT}",
@@ -71,6 +77,14 @@ def test_only_the_article_is_left(layout):
     assert main_text(LAYOUTS[layout]) == " ".join([TITLE, *PARAGRAPHS])
 
 
+def test_lists_tables_quotations_and_subheadings_belong_to_the_article():
+    inside = "<h2>Part</h2><ul><li>one<li>two</ul><table><tr><th>a<td>1</table>"
+    inside += "<blockquote>said</blockquote><pre>x  y</pre>"
+    for tag in ("article", "div", "td"):
+        html = f"{LINKS}<{tag}>{P[0]}{inside}{P[3]}</{tag}>{FOOT}"
+        assert main_text(html) == f"{PARAGRAPHS[0]} Part one two a 1 said x y {PARAGRAPHS[3]}"
+
+
 def test_its_neighbours_keep_a_block_that_the_classifier_would_drop():
     html = f'<article>{P[0]}<p>See <a href="/r">the whole report on it</a>.</p>{P[3]}</article>'
     assert "whole report" in main_text(html) and "whole report" not in main_text(html, adjacency=0, kinship=0)
