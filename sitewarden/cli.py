@@ -113,6 +113,9 @@ def build_parser() -> argparse.ArgumentParser:
             mode = command.add_mutually_exclusive_group()
             mode.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '30 seconds'; else catch up once")
             mode.add_argument("--finish", action="store_true", help="catch up, then declare the feed ended")
+            command.add_argument(
+                "--max-lag", type=seconds, metavar="SECONDS", help="release a silent node's results after this long"
+            )
     return parser
 
 
@@ -125,8 +128,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if name in BATCH_JOBS:
             BATCH_JOBS[name](spark, **options)
         else:
-            every, finish = options.pop("every"), options.pop("finish")
-            _run_stream(STREAM_JOBS[name](spark, **options), every, finish)
+            running = [options.pop(option) for option in ("every", "finish", "max_lag")]
+            _run_stream(STREAM_JOBS[name](spark, **options), *running)
     except (ValueError, FileNotFoundError) as error:
         parser.exit(2, f"{parser.prog} {name}: {error}\n")
 
@@ -154,8 +157,8 @@ def _spelled(default: object) -> object:
     return f"{default.__module__}:{default.__name__}" if callable(default) else default
 
 
-def _run_stream(job: StreamJob, every: str | None, finish: bool) -> None:
+def _run_stream(job: StreamJob, every: str | None, finish: bool, max_lag: timedelta | None) -> None:
     if finish:
         job.finish()
     else:
-        job.start(every).awaitTermination()
+        job.start(every, max_lag=max_lag).awaitTermination()

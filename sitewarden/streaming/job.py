@@ -10,28 +10,33 @@ tasks, then give the same result as they would over the whole log.
 
 Order is kept per node, or per site where a job aligns a site's cameras. Each has a *frontier*, the latest
 clock that it has delivered. A row from behind its own frontier can no longer take its place in the order
-and is quarantined, so a wrong clock harms nobody else.
+and is quarantined, so a wrong clock harms nobody else. A node that falls silent would keep its last results
+waiting. Given a ``max_lag``, every frontier therefore also follows the fleet's median clock at that distance.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import timedelta
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sitewarden.functions.clock import end_of_time
-from sitewarden.functions.columns import NODE
+from sitewarden.functions.clock import end_of_time, micros
+from sitewarden.functions.columns import NODE, holds
 from sitewarden.session import Figures, configure, run_together
 from sitewarden.sources import folders, outputs
 from sitewarden.sources.inputs import Inputs
 from sitewarden.sources.store import Store, Table, Writes
 
+# The median of fewer clocks than this could be a single wrong one.
+MIN_CLOCKS = 3
+
 
 @dataclass(frozen=True)
 class Step:
@@ -42,12 +47,15 @@ class Step:
     number: int
     frontiers: Table
     is_last: bool = False
+    # The frontier, in epoch microseconds, that everyone has reached by following the fleet.
+    fleet_us: int | None = None
 
     def with_frontier(self, rows: DataFrame) -> DataFrame:
         """Add the ``frontier`` of each row's node or site: no row of it with an earlier clock is still to come."""
         if self.is_last:
             return rows.withColumn("frontier", end_of_time())
-        return rows.join(self._state(self.number).read(self.frontiers), list(self.frontiers.key))
+        own = rows.join(self._state(self.number).read(self.frontiers), list(self.frontiers.key))
+        return own.withColumn("frontier", _at_least(F.col("frontier"), self.fleet_us))
 
     def carried(self, table: Table) -> DataFrame:
         """The rows that the previous step left in a state table."""
@@ -98,6 +106,7 @@ class StreamJob(ABC):
         self.store = Store(spark, output_dir)
         self._work_dir = f"{output_dir}/streams/{type(self).__name__}"
         self._state_folders = folders.OwnFolders(spark)
+        self._max_lag: timedelta | None = None
         owner = "".join(f"{name} string, " for name in self.ordered_by)
         self._frontiers = Table("frontiers", f"{owner}frontier timestamp", self.ordered_by)
 
@@ -105,11 +114,15 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, step: Step) -> None:
         """Write all that follows from one micro-batch."""
 
-    def start(self, interval: str | None = "30 seconds", max_files: int | None = None) -> StreamingQuery:
+    def start(
+        self, interval: str | None = "30 seconds", max_files: int | None = None, max_lag: timedelta | None = None
+    ) -> StreamingQuery:
         """Look for new files at every ``interval``, or with None only once.
 
         ``max_files`` bounds a micro-batch, and suits only a feed in which each file is a whole piece.
+        ``max_lag`` is how far a node's deliveries may fall behind those of most others; by default, any distance.
         """
+        self._max_lag = max_lag
         if self._is_finished():
             raise ValueError(f"the stream into {self.store.root} has been finished")
         reader = self.spark.readStream.schema(self.source.schema)
@@ -124,9 +137,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self) -> None:
+    def catch_up(self, max_lag: timedelta | None = None) -> None:
         """Process what has been delivered so far, then stop."""
-        self.start(interval=None).awaitTermination()
+        self.start(interval=None, max_lag=max_lag).awaitTermination()
 
     def finish(self) -> Store:
         """Catch up one last time and declare the feed ended, which releases whatever was held back."""
@@ -145,22 +158,39 @@ class StreamJob(ABC):
     def _run_step(self, batch: DataFrame, number: int) -> None:
         self._state_folders.make(f"{self._work_dir}/step={number}")
         step = Step(self.store, self._work_dir, number, self._frontiers)
-        self.process(self._in_order(batch, step) if self.ordered_by else batch, step)
+        if self.ordered_by:
+            batch, step = self._in_order(batch, step)
+        self.process(batch, step)
         # Until Spark has committed this step, it may be repeated from the state of the one before.
         self._state_folders.keep_only_latest(2)
 
-    def _in_order(self, batch: DataFrame, step: Step) -> DataFrame:
+    def _in_order(self, batch: DataFrame, step: Step) -> tuple[DataFrame, Step]:
         """Advance the frontiers, which reads only ids and clocks, and set aside the rows from behind them."""
         keys, previous = list(self.ordered_by), step.carried(self._frontiers)
+        fleet_marks = folders.numbered_subfolders(self.spark, f"{self._work_dir}/step={step.number - 1}", "fleet")
+        reached = _at_least(F.col("frontier"), max(fleet_marks, default=None))
         clocks = previous.unionByName(batch.select(*keys, self.clock), allowMissingColumns=True).groupBy(*keys).agg(
             F.greatest(F.max(self.clock), F.max("frontier")).alias("frontier"),
-            (F.min(self.clock) < F.max("frontier")).alias("has_fallen_behind"),
+            F.unix_micros(F.max(self.clock)).alias("latest_us"),
+            (F.min(self.clock) < F.max(reached)).alias("has_fallen_behind"),
+        )
+        found = Figures(
+            n_behind=F.count_if("has_fallen_behind"),
+            n_clocks=F.count("latest_us"),
+            median_us=F.percentile_approx("latest_us", 0.5),
         )
-        found = Figures(n_behind=F.count_if("has_fallen_behind"))
         step.write({}, carry={self._frontiers: found.of(clocks)})
+        if self._max_lag is not None and (found["n_clocks"] or 0) >= MIN_CLOCKS:
+            fleet_marks.append(found["median_us"] - micros(self._max_lag))
+        if fleet_marks:
+            step = replace(step, fleet_us=max(fleet_marks))
+            folders.create(self.spark, f"{self._work_dir}/step={step.number}/fleet={step.fleet_us}")
         if not found["n_behind"]:
-            return batch
-        is_behind = F.coalesce(F.col(self.clock) < F.col("frontier"), F.lit(False))
-        marked = batch.join(previous, keys, "left")
+            return batch, step
+        marked, is_behind = batch.join(previous, keys, "left"), holds(F.col(self.clock) < reached)
         step.write({outputs.out_of_order(self.source): marked.where(is_behind).dropDuplicates(list(self.source.key))})
-        return marked.where(~is_behind).select(*batch.columns)
+        return marked.where(~is_behind).select(*batch.columns), step
+
+
+def _at_least(time: Column, earliest_us: int | None) -> Column:
+    return time if earliest_us is None else F.greatest(time, F.timestamp_micros(F.lit(earliest_us)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from sitewarden.operators.arrivals import successive_periods
@@ -18,6 +20,6 @@ def replay(job: StreamJob, log: DataFrame, n_pieces: int = DEFAULT_PIECES) -> St
     """
     for piece_no, period in enumerate(successive_periods(log, n_pieces, job.clock)):
         if piece_no:
-            job.catch_up()
+            job.catch_up(max_lag=timedelta(0))
         period.of(log, job.clock).write.parquet(job.feed_dir, mode="append")
     return job.finish()

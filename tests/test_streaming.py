@@ -1,7 +1,7 @@
 """Streams give the batch result whatever the cuts between pieces, and across a crash in mid-write."""
 
 import inspect
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 from pathlib import Path
 
@@ -141,13 +141,27 @@ def test_a_clock_far_ahead_holds_up_only_its_own_node(spark, awkward, tmp_path,
     ahead = log.where(is_faulty).limit(1).withColumn("arrival_ts", F.timestamp_seconds(F.lit(4e9)))
     for rows in (Period(until=CUTS[0]).of(log).union(ahead), Period(since=CUTS[0]).of(log)):
         rows.write.parquet(job.feed_dir, mode="append")
-        job.catch_up()
+        job.catch_up(max_lag=timedelta(0))
     held_up = [row for row in awkward.model_updates if row.arrival_ts >= MIDNIGHT - SECOND]
     others = [row for row in federation.drop_stale(awkward) if node_of(row) != ("north", "cam1")]
     assert_holds(job.store.read(outputs.out_of_order(MODEL_UPDATES)), by_node(held_up)["north", "cam1"])
     assert_holds(job.store.read(outputs.FRESH_UPDATES).where("site_id != 'north' OR device_id != 'cam1'"), others)
 
 
+@pytest.mark.parametrize(("max_lag", "n_released"), [(None, 0), (timedelta(minutes=5), 1)])
+def test_a_silent_sites_status_is_released_once_the_fleet_is_ahead(spark, tmp_path, out, max_lag, n_released):
+    rows = [("silent", f"cam{n}", 0) for n in (1, 2, 3)] + [(site, "cam1", 3600 * SECOND) for site in "abc"]
+    detections = [
+        {"seq": seq, "site_id": site, "device_id": device, "ts": time, "arrival_ts": time}
+        for seq, (site, device, time) in enumerate(rows)
+    ]
+    (tmp_path / "feed").mkdir()
+    write_table(tmp_path / "feed", DETECTIONS, detections)
+    job = SiteStatusStream(spark, str(tmp_path / "feed"), out)
+    job.catch_up(max_lag)
+    assert job.store.read(STATUSES).count() == n_released
+
+
 @pytest.mark.parametrize("stream", [LabelStream, LabelCountStream])
 def test_label_streams_take_every_row_once_whatever_its_clock(spark, awkward, tmp_path, out, stream):
     clocks = [MIDNIGHT, 4_000_000_000 * SECOND, 0, MIDNIGHT - 86_400 * SECOND]
