@@ -65,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table. Each result is written as Parquet and read again by the next."""
-    docs = Inputs(spark, sf_dir).read(DOCUMENTS)
+    docs = Inputs(spark, sf_dir).spread(DOCUMENTS)
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name)
     return docs
