@@ -20,12 +20,14 @@ from sitewarden.sources.store import in_range_of
 MIN_DEVICES = 3
 
 
-def fuse_cameras(labelled: DataFrame, rules: SiteRules, identity: Sequence[str] = ("seq",)) -> DataFrame:
+def fuse_cameras(
+    labelled: DataFrame, rules: SiteRules, identity: Sequence[str] = ("seq",), n_rows: int | None = None
+) -> DataFrame:
     """The anchor's labelled rows that every peer matches, with the site's ``global_status``.
 
     Labels become one ``<label>_<device>`` column per camera, and ``<peer>_<id>`` names the partner.
     """
-    alignment = Alignment(identity=identity, tolerance=rules.tolerance)
+    alignment = Alignment(identity=identity, tolerance=rules.tolerance, n_rows=n_rows)
     matched = nearest_of_peers(labelled, alignment, rules.anchor, rules.peers, carry=rules.labels)
     partners = {peer: F.col("matches")[peer] for peer in rules.peers}
     return (
@@ -56,13 +58,13 @@ def partner_ids(rules: SiteRules) -> Column:
 
 
 def fuse_settled(
-    labelled: DataFrame, complete_before: Column, rules: SiteRules, identity: Sequence[str] = ("seq",)
+    labelled: DataFrame, n_rows: int, complete_before: Column, rules: SiteRules, identity: Sequence[str] = ("seq",)
 ) -> tuple[DataFrame, DataFrame]:
     """The statuses that no row from ``complete_before`` on can change, and the rows that later statuses need."""
     settled_before = shifted(complete_before, -rules.tolerance)
     is_anchor = F.col("device_id") == rules.anchor
     needed_from = F.when(is_anchor, settled_before).otherwise(shifted(settled_before, -rules.tolerance))
-    statuses = fuse_cameras(labelled, rules, identity).where(F.col("ts") < settled_before)
+    statuses = fuse_cameras(labelled, rules, identity, n_rows).where(F.col("ts") < settled_before)
     return statuses, labelled.where(F.col("ts") >= needed_from)
 
 

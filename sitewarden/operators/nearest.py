@@ -34,6 +34,8 @@ class Alignment:
     source: str = "device_id"
     identity: Sequence[str] = ("seq",)
     tolerance: timedelta = DEFAULT_TOLERANCE
+    # An upper bound on the number of rows, where the caller has one.
+    n_rows: int | None = None
 
     @property
     def block_width(self) -> timedelta:
@@ -131,7 +133,7 @@ def _matched(rows: DataFrame, alignment: Alignment, match: Callable[[DataFrame],
     The rows of one source and instant all have the same partners, and only their first and last can
     be anyone's partner. So it is enough to match those two, and to hand the result on to the others.
     """
-    if not has_crowded_group(rows, alignment.group, alignment.block()):
+    if not has_crowded_group(rows, alignment.group, alignment.block(), n_rows=alignment.n_rows):
         return match(rows)
     instant = [alignment.group, alignment.source, "ts"]
     first, last = (first_rows(rows, instant, *map(direction, alignment.identity)) for direction in (F.asc, F.desc))

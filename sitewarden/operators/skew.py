@@ -24,8 +24,10 @@ def is_crowded(spark: SparkSession, sizes: Figures) -> bool:
     return largest > UNCROWDED_ROWS and largest > 2 * sizes["total"] / shuffle_partitions(spark)
 
 
-def has_crowded_group(rows: DataFrame, *keys: Column | str) -> bool:
-    """``is_crowded`` for the groups of ``rows``, at the cost of a pass over their keys."""
+def has_crowded_group(rows: DataFrame, *keys: Column | str, n_rows: int | None = None) -> bool:
+    """``is_crowded`` for the groups of ``rows``. It costs a pass, unless their known ``n_rows`` rules it out."""
+    if n_rows is not None and n_rows <= UNCROWDED_ROWS:
+        return False
     sizes = group_sizes("count")
     sizes.of(rows.groupBy(*keys).count()).write.format("noop").mode("append").save()
     return is_crowded(rows.sparkSession, sizes)

@@ -13,7 +13,7 @@ from sitewarden.functions.columns import NODE
 from sitewarden.operators import alarms, datasets, fusion, labels, recordings
 from sitewarden.operators.poses import BOX_IDS
 from sitewarden.rules import DEFAULT_ANCHOR, DEFAULT_TOLERANCE, load_site_rules
-from sitewarden.session import materialize, run_together
+from sitewarden.session import Figures, materialize, run_together
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import MESSAGES, NODES
 from sitewarden.sources.outputs import RAW_RECORDINGS
@@ -81,8 +81,9 @@ class LiveSiteStream(RecordingStream):
         )
 
     def _fuse(self, labelled: DataFrame, step: Step) -> None:
-        rows = materialize(step.with_frontier(step.carried(self.unfused).unionByName(labelled)))
-        statuses, unsettled = fusion.fuse_settled(rows, F.col("frontier"), self.rules, BOX_IDS)
+        size = Figures(n_rows=F.count("*"))
+        rows = materialize(size.of(step.with_frontier(step.carried(self.unfused).unionByName(labelled))))
+        statuses, unsettled = fusion.fuse_settled(rows, size["n_rows"], F.col("frontier"), self.rules, BOX_IDS)
         step.write({outputs.status_table(self.rules, RAW_RECORDINGS): statuses}, carry={self.unfused: unsettled})
 
     def _publish(self, labelled: DataFrame, step: Step) -> None:

@@ -117,11 +117,12 @@ class SiteStatusStream(StreamJob):
         wanted = batch.where(late | F.col("device_id").isin(*rules.devices))
         flat = labels.flatten_boxes(wanted.withColumn("late_row", F.when(late, F.struct(*batch.columns))))
         arrived = labels.apply_rules(flat, rules.local_rules, (*labels.DETECTION_IDS, "late_row"))
-        found = Figures(n_late=F.count("late_row"))
+        found = Figures(n_rows=F.count("*"), n_late=F.count("late_row"))
         known = step.carried(self.held_back).unionByName(arrived, allowMissingColumns=True).distinct()
         known = materialize(found.of(step.with_frontier(known)))
         punctual = known.where(F.isnull("late_row")).drop("late_row")
-        statuses, unsettled = fusion.fuse_settled(punctual, shifted("frontier", -self.max_delay), rules)
+        complete_before = shifted("frontier", -self.max_delay)
+        statuses, unsettled = fusion.fuse_settled(punctual, found["n_rows"], complete_before, rules)
         set_aside = known.where(F.col("late_row").isNotNull()).select("late_row.*")
         late_rows = {outputs.LATE_DETECTIONS: set_aside} if found["n_late"] else {}
         step.write({outputs.status_table(rules): statuses, **late_rows}, carry={self.held_back: unsettled})
