@@ -92,10 +92,10 @@ def run_models(models: DataFrame, tensors: DataFrame, images: DataFrame, network
         predict, rows = network(_assemble(chunks)), []
         for image in shard.to_pylist():
             found = predict(np.frombuffer(image["pixels"], np.uint8).reshape([image[size] for size in FRAME_SIZE]))
-            corners = np.reshape(found.boxes, (-1, 2, 2)) / (image["width"], image["height"])
+            corners, extent = np.reshape(found.boxes, (-1, 2, 2)), (image["width"], image["height"])
             ids = (image["site_id"], image["model_id"], image["image_id"])
             for box_no, (low, high) in enumerate(corners):
-                box = (*(low + high) / 2, *(high - low))
+                box = (*(low + high) / 2 / extent, *(high - low) / extent)
                 rows.append((*ids, box_no, int(found.classes[box_no]), *box, float(found.scores[box_no])))
         return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
 
