@@ -84,6 +84,12 @@ NUMBER_END = r"(?!\d|\.\d)"
 CAPITALISED = r"(?:Ma?c|[OD]['’])?\p{Lu}\p{Ll}{1,30}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 HEXTET = r"[0-9A-Fa-f]{1,4}"
+CARD = r"\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
+SSN = r"\d{3}-\d{2}-\d{4}"
+NATIONAL_PHONE = r"0\d(?:[ .]\d\d){4}|0\d{2,4}[ /-]\d{3,4} ?\d{4}"
+AMERICAN_PHONE = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+# Its length is open, so it must stop short of a number that follows, or the rest of that one would be missed.
+WORLD_PHONE = rf"(?:[ ()-]{{0,2}}\d){{8}}(?:(?! (?:{CARD}|{SSN}|{NATIONAL_PHONE}|{AMERICAN_PHONE}))[ -]?\d){{0,5}}"
 
 
 @dataclass(frozen=True)
@@ -110,13 +116,13 @@ FORMATS = (
     ),
     Format("secret", r"(?=[\w-]{0,99}\d)[\w-]{16,255}", lead=r"AKIA|gh[opsu]_|sk[_-]|xox[abp]-"),
     Format("iban", r"\d{2}(?: ?[A-Z\d]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3}(?!\d))?", lead="[A-Z]{2}", tail=WORD_END),
-    Format("card", r"\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", r"(?<!\d\.)", NUMBER_END),
-    Format("ssn", r"\d{3}-\d{2}-\d{4}", tail=NUMBER_END),
+    Format("card", CARD, r"(?<!\d\.)", NUMBER_END),
+    Format("ssn", SSN, tail=NUMBER_END),
     Format("ipv4", rf"{OCTET}(?:\.{OCTET}){{3}}", r"(?<!\d\.)", NUMBER_END),
     Format("ipv6", rf"{HEXTET}(?:(?::{HEXTET}){{7}}|(?::{HEXTET}){{1,5}}:(?::{HEXTET}){{1,5}})", tail=WORD_END),
-    Format("phone", r"0\d(?:[ .]\d\d){4}|0\d{2,4}[ /-]\d{3,4} ?\d{4}", tail=NUMBER_END),
-    Format("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", r"(?:\+1[ .-]?)?", NUMBER_END),
-    Format("phone", r"(?:[ ()-]{0,2}\d){8,13}", r"\+(?:\d{1,3}(?=[ (-])|\d)", NUMBER_END),
+    Format("phone", NATIONAL_PHONE, tail=NUMBER_END),
+    Format("phone", AMERICAN_PHONE, r"(?:\+1[ .-]?)?", NUMBER_END),
+    Format("phone", WORLD_PHONE, r"\+(?:\d{1,3}(?=[ (-])|\d)", NUMBER_END),
 )
 
 
