@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -96,7 +97,13 @@ def bounded_slices(values: pa.Array, max_bytes: int = SLICE_BYTES, row_bytes: in
 def bounded_batches(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES, row_bytes: int = 0
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``column`` is small enough to be expanded in memory."""
+    """The same rows in batches whose ``column`` is small enough to be expanded in memory.
+
+    What a batch has freed goes back to the system, since a reused worker would otherwise keep every operator's peak.
+    """
+    gc.collect()
     for batch in batches:
         for rows in bounded_slices(batch[column], max_bytes, row_bytes):
             yield batch[rows]
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
