@@ -27,6 +27,8 @@ OPERATOR_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Many stages are small in bytes but long in work, so they are not merged into a few tasks too early.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A batch on its way to Python is held several times outside the heap, so long texts go in small ones.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 # Further settings of a session that this library starts itself.
