@@ -90,7 +90,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 def bounded_slices(values: pa.Array, max_bytes: int = SLICE_BYTES, row_bytes: int = 0) -> Iterator[slice]:
     """Cut strings into runs of about ``max_bytes``, where no row counts for less than ``row_bytes``."""
     sizes = np.maximum(pc.binary_length(values).fill_null(0).to_numpy(), row_bytes)
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // max_bytes, prepend=-1))
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(values)]))
 
 

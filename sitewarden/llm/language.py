@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sitewarden.functions.hashing import scramble
 from sitewarden.llm.arrays import Ragged, bounded_batches, bounded_slices
 from sitewarden.llm.words import strings
-from sitewarden.session import materialize
+from sitewarden.session import configure, materialize
 
 UNDETERMINED = "und"
 NGRAM = 3
@@ -99,6 +99,7 @@ def fit_languages(labelled: DataFrame, space: Hyperspace = Hyperspace()) -> Lang
     Rows with a null label or without a letter teach nothing, and repeated rows count each time. Sums are whole
     numbers, so the model does not depend on the partitioning. Each task shuffles one vector per language.
     """
+    configure(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     by_task = rows.mapInArrow(partial(_bundle_languages, space), "lang string, vector array<bigint>")
     parts = by_task.select("lang", F.posexplode("vector").alias("dimension", "total"))

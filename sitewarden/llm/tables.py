@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sitewarden.llm.arrays import SLICE_BYTES
-from sitewarden.session import scratch_folder
+from sitewarden.session import configure, scratch_folder
 from sitewarden.sources.store import Table
 
 DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint", ("doc_id",))
@@ -24,6 +24,7 @@ ROWS_PER_BATCH = 2048
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
+    configure(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
