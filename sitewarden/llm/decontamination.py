@@ -4,6 +4,9 @@ A text is read in two views. The *literal* view folds case and drops punctuation
 numbers, names, units and pronouns by typed placeholders, whose original values are its *slots*. Windows of either view
 are hash-joined with the benchmark's, and neighbouring hits form passages. A re-parameterised question fills its slots
 consistently: what was one value stays one value, and two names stay two. Text that only has the same shape does not.
+
+All that a document shares with the benchmark is its *excerpt*. Each distinct excerpt is aligned with the items once, so
+a passage that many documents and many items hold never yields a pair for each of them.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from sitewarden.llm.arrays import Ragged, bounded_batches, window_hashes
 from sitewarden.llm.sieve import Sieve
 from sitewarden.llm.tables import id_and_text, saved
 from sitewarden.llm.words import WordMemo, hash_words, strings
+from sitewarden.operators.skew import join_summary
 
 WORD, NUMBER, NAME, UNIT, PRONOUN = range(5)
 
@@ -80,22 +84,11 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, matching: Matching =
     Returns doc_id, item_id, ``coverage`` of the item, ``consistency`` of the slots, ``changed_slots``, and the
     passage's ``first_token`` and ``end_token`` in the document. Of equal passages, the first is reported.
     """
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("id"), F.col("text").cast("string"))
-    index = saved(items.mapInArrow(partial(_item_windows, matching), WINDOWS), "benchmark-windows")
-    widths = [width for (width,) in index.select(F.size("kinds")).distinct().collect()]
-    scan = partial(_document_windows, widths, Sieve.of(index, F.col("key")))
-    candidates = id_and_text(docs).toDF("id", "text").mapInArrow(scan, WINDOWS).select(
-        F.col("id").alias("doc_id"), "is_template", "key", F.col("position").alias("at"), F.col("values").alias("found")
+    holders, leaks = _match_excerpts(docs, benchmark, matching)
+    places = [(F.col("origin") + F.col(name)).alias(name) for name in ("first_token", "end_token")]
+    return join_summary(holders, leaks, ["excerpt"]).select(
+        "doc_id", "item_id", "coverage", "consistency", "changed_slots", *places
     )
-    hits = candidates.join(index.withColumnRenamed("id", "item_id"), ["is_template", "key"])
-
-    passages = _passages(hits, matching).where(
-        ((F.col("n_covered") >= matching.min_tokens) | (F.col("coverage") >= matching.min_coverage))
-        & (F.col("consistency") >= matching.min_consistency)
-    )
-    best_first = Window.partitionBy("doc_id", "item_id").orderBy(F.desc("coverage"), "changed_slots", "first_token")
-    best = passages.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") == 1)
-    return best.select("doc_id", "item_id", "coverage", "consistency", "changed_slots", "first_token", "end_token")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -105,10 +98,11 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     ``min_fixed`` tokens match nothing, and so does an empty benchmark. Of equally covered items the smallest id is
     named. Rows that share a doc_id, or whose doc_id is null, share one verdict. Other columns are ignored.
     """
+    holders, leaks = _match_excerpts(docs, benchmark, matching)
     figures = F.struct(-F.col("coverage"), "item_id", "coverage", "changed_slots")
-    leaks = leaked_passages(docs, benchmark, matching).groupBy(F.col("doc_id").alias("leaked_id"))
-    leaks = leaks.agg(F.count("*").alias("n_items"), F.min(figures).alias("best"))
-    return docs.select("doc_id").join(leaks, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left").select(
+    verdicts = leaks.groupBy("excerpt").agg(F.count("*").alias("n_items"), F.min(figures).alias("best"))
+    leaked = join_summary(holders, verdicts, ["excerpt"]).withColumnRenamed("doc_id", "leaked_id")
+    return docs.select("doc_id").join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left").select(
         "doc_id",
         F.col("best").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
@@ -120,10 +114,42 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``docs`` that ``flag_contaminated`` finds clean, with all their columns."""
-    leaked = saved(leaked_passages(docs, benchmark, matching).select("doc_id").distinct(), "leaked")
+    holders, leaks = _match_excerpts(docs, benchmark, matching)
+    leaked = saved(join_summary(holders, leaks.select("excerpt").distinct(), ["excerpt"]).select("doc_id"), "leaked")
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
 
 
+def _match_excerpts(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+    """Which document holds which ``excerpt`` from the token ``origin`` on, and each excerpt's best passage per item."""
+    items = benchmark.select(F.col("item_id").cast("bigint").alias("id"), F.col("text").cast("string"))
+    index = saved(items.mapInArrow(partial(_item_windows, matching), WINDOWS), "benchmark-windows")
+    windows = saved(_shared_windows(docs, index), "shared-windows")
+    distinct = windows.drop("doc_id", "origin").distinct()
+    hits = distinct.join(index.withColumnRenamed("id", "item_id"), ["is_template", "key"])
+
+    passages = _passages(hits, matching).where(
+        ((F.col("n_covered") >= matching.min_tokens) | (F.col("coverage") >= matching.min_coverage))
+        & (F.col("consistency") >= matching.min_consistency)
+    )
+    best_first = Window.partitionBy("excerpt", "item_id").orderBy(F.desc("coverage"), "changed_slots", "first_token")
+    best = passages.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") == 1)
+    return windows.select("doc_id", "excerpt", "origin").distinct(), best
+
+
+def _shared_windows(docs: DataFrame, index: DataFrame) -> DataFrame:
+    """The documents' windows that ``index`` has too, each ``at`` its distance from the first of its document."""
+    widths = [width for (width,) in index.select(F.size("kinds")).distinct().collect()]
+    scan = partial(_document_windows, widths, Sieve.of(index, F.col("key")))
+    candidates = id_and_text(docs).toDF("id", "text").mapInArrow(scan, WINDOWS)
+    origin = F.min("position").over(Window.partitionBy("id"))
+    placed = candidates.join(index, ["is_template", "key"], "left_semi").select(
+        "id", "is_template", "key", origin.alias("origin"), (F.col("position") - origin).alias("at"), "values"
+    )
+    excerpt = F.sum(F.xxhash64("is_template", "key", "at", "values").cast("decimal(19,0)"))
+    named = placed.withColumn("excerpt", excerpt.over(Window.partitionBy("id")))
+    return named.withColumnsRenamed({"id": "doc_id", "values": "found"})
+
+
 def _canonicalise(words: pa.Array) -> Ragged:
     """The tokens of each word, as pairs of the folded token's hash and its kind."""
     by_word = [
@@ -191,8 +217,8 @@ def _document_windows(widths: list[int], sieve: Sieve, batches: Iterator[pa.Reco
 
 
 def _passages(hits: DataFrame, matching: Matching) -> DataFrame:
-    """Join up the hits that put an item at nearly the same place in a document, and check their slots."""
-    keys = ["doc_id", "item_id", "is_template"]
+    """Join up the hits that put an item at nearly the same place in an excerpt, and check their slots."""
+    keys = ["excerpt", "item_id", "is_template"]
     shift = F.col("at") - F.col("position")
     by_shift = Window.partitionBy(*keys).orderBy(shift)
     is_break = shift - F.lag(shift).over(by_shift) >= matching.min_fixed

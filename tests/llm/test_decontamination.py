@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sitewarden.llm import queries
-from sitewarden.llm.decontamination import drop_contaminated, flag_contaminated
+from sitewarden.llm import decontamination, queries
+from sitewarden.llm.decontamination import drop_contaminated, flag_contaminated, leaked_passages
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, prose, words
 
 ITEMS = "item_id bigint, text string"
@@ -64,6 +64,18 @@ def test_odd_rows_stay_and_a_leak_at_the_end_of_a_long_text_goes(spark, benchmar
     assert drop_contaminated(docs, benchmark).orderBy("doc_id").collect() == [(*row, 1, 2) for row in clean]
 
 
+def test_a_template_of_many_items_and_many_documents_is_aligned_once(spark, monkeypatch):
+    n_hits, passages = [], decontamination._passages
+    monkeypatch.setattr(decontamination, "_passages", lambda *args: n_hits.append(args[0].count()) or passages(*args))
+    items = spark.createDataFrame([(n, ORIGINAL.replace("12", str(n))) for n in range(40)], ITEMS)
+    texts = [f"{prose(n % 50, n)} {ORIGINAL}" for n in range(600)]
+    flagged = flag_contaminated(documents(spark, texts), items).groupBy("n_items", "item_id").count()
+    assert flagged.collect() == [(40, 0, 600)]
+    places = leaked_passages(documents(spark, texts[:3]), items).select("doc_id", "first_token").distinct()
+    assert sorted(places.collect()) == [(0, 0), (1, 1), (2, 2)]
+    assert n_hits[0] == n_hits[1]
+
+
 def test_empty_tables(spark, benchmark):
     assert flag_contaminated(documents(spark, []), benchmark).count() == 0
     assert drop_contaminated(documents(spark, [ORIGINAL]), spark.createDataFrame([], ITEMS)).count() == 1
