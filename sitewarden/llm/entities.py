@@ -75,6 +75,9 @@ TITLES = {
     MALE: r"Mr\.?|Herrn?|Monsieur|Sr\.|Señor|[Гг]осподин|[Κκ]ύριος",
     SURNAME: r"Dr\.?|Prof\.?",
 }
+# Phrases after which two capitalised words are somebody's name.
+INTRODUCTIONS = "my name is|full name:|author:|signed by|regards,|sincerely,|mein name ist|je m'appelle|me llamo"
+STREET_TYPES = "Street|Avenue|Road|Lane|Drive|Boulevard|Terrace"
 # Endings that show the gender of a Slavic or Greek surname.
 SURNAME_ENDING = r"(?:[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|ας|η)?"
 
@@ -120,6 +123,8 @@ FORMATS = (
     Format("ssn", SSN, tail=NUMBER_END),
     Format("ipv4", rf"{OCTET}(?:\.{OCTET}){{3}}", r"(?<!\d\.)", NUMBER_END),
     Format("ipv6", rf"{HEXTET}(?:(?::{HEXTET}){{7}}|(?::{HEXTET}){{1,5}}:(?::{HEXTET}){{1,5}})", tail=WORD_END),
+    Format("mac", r"[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}", tail=WORD_END),
+    Format("street", rf"\d{{1,5}}(?: {CAPITALISED}){{1,3}}?", tail=rf" (?:{STREET_TYPES}){WORD_END}"),
     Format("phone", NATIONAL_PHONE, tail=NUMBER_END),
     Format("phone", AMERICAN_PHONE, r"(?:\+1[ .-]?)?", NUMBER_END),
     Format("phone", WORLD_PHONE, r"\+(?:\d{1,3}(?=[ (-])|\d)", NUMBER_END),
@@ -133,11 +138,12 @@ def _any_of(patterns) -> str:
 STRUCTURED = _any_of(f"(?:{form.lead})(?:{form.body})(?:{form.tail})" for form in FORMATS)
 TITLE = _any_of(TITLES.values())
 GIVEN_NAME = _any_of(name for script in SCRIPTS for names in script.given_names.values() for name in names)
-# A title or a known given name, any further given names or initials, and then one or two capitalised words.
+# A title, or a given name that is known or introduced, then any initials, and one or two capitalised words.
 # The lookaheads turn nearly every word away before the long list of names is tried.
 PERSON = (
     rf"(?=[\p{{Lu}}гκ]){WORD_START}(?=\p{{L}}++\.?[ -]\p{{Lu}})"
-    rf"(?:(?:{TITLE} ){{1,3}}(?:{CAPITALISED} )?|(?:{GIVEN_NAME}[ -]){{1,3}})"
+    rf"(?:(?:{TITLE} ){{1,3}}(?:{CAPITALISED} )?|(?:{GIVEN_NAME}[ -]){{1,3}}"
+    rf"|(?<=(?i:{INTRODUCTIONS})\s){CAPITALISED} )"
     rf"(?:\p{{Lu}}\. ){{0,2}}{CAPITALISED}(?:-{CAPITALISED})?{WORD_END}"
 )
 # Every format holds one of these, which are far quicker to look for.

@@ -45,9 +45,10 @@ def session_key(spark: SparkSession) -> str:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and the ``n_entities`` and ``entity_types`` that were replaced.
 
-    Covers e-mail addresses, phone, card, social-security and bank-account numbers, IP addresses, secrets, and people
-    named with a title or a common given name, including later mentions by one word. Names keep their gender and script,
-    other values their layout, case and script, and a card number its Luhn remainder. IBAN check digits are random.
+    Covers e-mail, street, IP and MAC addresses, phone, card, social-security and bank-account numbers, secrets, and
+    people named with a title, a common given name or an introduction such as "my name is", including later mentions
+    by one word. Names keep their gender and script, and other values their layout, case and script. A card number or
+    IBAN passes its checksum exactly if the original did.
 
     Null, empty and clean texts pass unchanged and are never shuffled; very long ones are searched whole. Every row
     stays, repeated or not, and needs no id. Other columns pass through, except those with the two new names.
@@ -144,6 +145,16 @@ def _luhn_sum(number: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(number), ""), term), F.lit(0), lambda total, n: total + n)
 
 
+def _iban_remainder(account: Column) -> Column:
+    """What an account adds to its IBAN's remainder by 97, where four digits of country and two of check follow it."""
+
+    def append(remainder: Column, char: Column) -> Column:
+        value = F.conv(char, 36, 10).cast("int")
+        return (remainder * F.when(value < 10, 10).otherwise(100) + value) % 97
+
+    return F.aggregate(F.split(account, ""), F.lit(0), append) * 10**6 % 97
+
+
 class _Draw:
     """One attempt at a surrogate for the entity in the columns ``kind`` and ``value``."""
 
@@ -156,8 +167,7 @@ class _Draw:
         return (
             F.when(self._kind.isin(*NAME_KINDS), self._by_script(self._value, self._name))
             .when(self._kind == "ipv4", self._address())
-            .when(self._kind == "card", let(self._same_shape(), self._with_check_digit))
-            .otherwise(self._same_shape())
+            .otherwise(let(self._same_shape(), self._with_checksum))
         )
 
     def _number(self, place: Column | int, n_choices: Column | int) -> Column:
@@ -172,7 +182,10 @@ class _Draw:
 
     def _same_shape(self) -> Column:
         def symbol(is_hex: Column, old: Column, place: Column) -> Column:
-            new = F.when(old.rlike(r"\p{N}"), self._pick(place, digits)).when(is_hex, self._pick(place, "abcdef"))
+            sound = F.when(old.isin(*LATIN.vowels), self._pick(place, LATIN.vowels))
+            new = F.when(old.rlike(r"\p{N}"), self._pick(place, digits))
+            new = new.when(self._kind == "street", sound.otherwise(self._pick(place, LATIN.consonants)))
+            new = new.when(is_hex, self._pick(place, "abcdef"))
             new = new.when(old.between("a", "z"), self._pick(place, ascii_lowercase))
             for script, (first, last) in LETTER_RANGES.items():
                 code_unit = F.unhex(F.lpad(F.hex(first + self._number(place, last - first + 1)), 4, "0"))
@@ -185,9 +198,13 @@ class _Draw:
         )
         return F.concat_ws("", symbols, *(self._pick(-1 - n, digits) for n in range(self._n_extra)))
 
-    def _with_check_digit(self, number: Column) -> Column:
-        stem = F.left(number, F.length(number) - 1)
-        return F.concat(stem, F.pmod(_luhn_sum(self._value) - _luhn_sum(F.concat(stem, F.lit("0"))), 10))
+    def _with_checksum(self, drawn: Column) -> Column:
+        stem, account = F.left(drawn, F.length(drawn) - 1), F.substr(drawn, F.lit(3))
+        card = F.concat(stem, F.pmod(_luhn_sum(self._value) - _luhn_sum(F.concat(stem, F.lit("0"))), 10))
+        remainder = F.left(self._value, F.lit(2)).cast("int") + _iban_remainder(F.substr(self._value, F.lit(3)))
+        # The check digits of an IBAN run from 02 to 98.
+        iban = F.format_string("%02d%s", 2 + F.pmod(remainder - _iban_remainder(account) - 2, 97), account)
+        return F.when(self._kind == "card", card).when(self._kind == "iban", iban).otherwise(drawn)
 
     def _address(self) -> Column:
         def octet(old: Column, place: Column) -> Column:
