@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from sitewarden.operators import forests
 from sitewarden.operators.forests import BLOCK_ROWS, FOREST
 from sitewarden.operators.grids import DEFAULT_SPREAD, FOREST_PARAMS, PARAM_PREFIX, around
 from sitewarden.operators.samples import DEFAULT_SEED, N_FOLDS, folds, split
-from sitewarden.session import materialize, shuffle_partitions
+from sitewarden.session import materialize, run_together, shuffle_partitions
 
 # A node with fewer training rows than this fits no classifier.
 MIN_TRAINING_ROWS = 10
@@ -22,6 +24,9 @@ NO_FOLD = -1
 # The forest that is fitted where nothing was tuned.
 DEFAULT_FOREST = {"min_samples_leaf": 1, "n_estimators": 50, "max_depth": 10}
 
+# Candidates that agree in these differ only in trees and depth.
+_FAMILY = [*NODE, "min_samples_leaf"]
+
 
 def trainable_samples(training_rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """The split rows of the nodes that have enough to train on, materialised for repeated use."""
@@ -41,35 +46,50 @@ def cross_validate(
     Candidates that differ only in trees and depth share one forest per fold: the largest is fitted,
     and the others are read off it.
     """
-    family = [*NODE, "min_samples_leaf"]
-    candidates = candidates.withColumns({name: F.col(name).cast("int") for name in FOREST_PARAMS})
-    candidates = materialize(candidates.join(node_sizes(samples), list(NODE)))
+    return _scored(*_fit_families(samples, candidates, range(N_FOLDS), seed, block_rows))
+
+
+def _fit_families(
+    samples: DataFrame, candidates: DataFrame, held_out: Sequence[int], seed: int, block_rows: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The candidates of nodes that have samples, and each family's trial rows and groves per fold ``held_out``."""
+    of_family = Window.partitionBy(*_FAMILY).orderBy(forests.forest_size())
+    numbered = (
+        candidates.withColumns({name: F.col(name).cast("int") for name in FOREST_PARAMS})
+        .join(node_sizes(samples), list(NODE))
+        .withColumn("size_no", F.dense_rank().over(of_family) - 1)
+    )
+    candidates, folded = run_together(
+        samples.sparkSession, lambda: materialize(numbered), lambda: materialize(folds(samples, seed))
+    )
     families = materialize(
-        candidates.groupBy(*family, "n_train").agg(
+        candidates.groupBy(*_FAMILY, "n_train").agg(
             F.max("n_estimators").alias("n_estimators"),
             F.max("max_depth").alias("max_depth"),
             F.sort_array(F.collect_set(forests.forest_size())).alias("sizes"),
         )
     )
-    fits = families.withColumn("held_out", F.explode(F.lit(list(range(N_FOLDS)))))
-    folded = materialize(folds(samples, seed))
-    groves = forests.fit_forests(folded, fits, seed, block_rows).join(families.select(*family, "sizes"), family)
-    trials = folded.withColumnRenamed("fold", "held_out").join(families.select(*family), list(NODE))
+    fits = families.withColumn("held_out", F.explode(F.lit(list(held_out))))
+    groves = forests.fit_forests(folded, fits, seed, block_rows).join(families.select(*_FAMILY, "sizes"), _FAMILY)
+    trials = folded.withColumnRenamed("fold", "held_out").join(families.select(*_FAMILY), list(NODE))
+    return candidates, trials, groves
+
+
+def _scored(candidates: DataFrame, trials: DataFrame, groves: DataFrame) -> DataFrame:
     predicted = forests.predict(trials.select(*FOREST, "row_id", "features", "target_class"), groves, FOREST)
     # Summed as decimals, so that equal scores stay equal whatever the order of the folds.
     scores = (
         predicted.select(*FOREST, "target_class", F.posexplode("predictions").alias("size_no", "prediction"))
         .groupBy(*FOREST, "size_no")
         .agg(F.avg(_is_right().cast("int")).cast("decimal(16,15)").alias("accuracy"))
-        .groupBy(*family, "size_no")
+        .groupBy(*_FAMILY, "size_no")
         .agg(F.round(F.avg("accuracy"), 12).cast("double").alias("cv_accuracy"))
     )
     ranking = Window.partitionBy(*NODE).orderBy(F.desc("cv_accuracy"), "candidate_no")
     return (
-        candidates.join(families.select(*family, "sizes"), family)
-        .withColumn("size_no", F.array_position("sizes", forests.forest_size()) - 1)
-        .join(scores, [*family, "size_no"])
+        candidates.join(scores, [*_FAMILY, "size_no"])
         .select(*candidates.columns, "cv_accuracy", (F.row_number().over(ranking) == 1).alias("is_best"))
+        .drop("size_no")
     )
 
 
@@ -97,13 +117,21 @@ def classify(rows: DataFrame, classifiers: DataFrame) -> DataFrame:
 
 
 def tune(samples: DataFrame, candidates: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each node's winning candidate, refitted and measured by ``train_accuracy`` and ``test_accuracy``."""
-    best = materialize(winners(cross_validate(samples, candidates, seed)))
+    """Each node's winning candidate, refitted and measured by ``train_accuracy`` and ``test_accuracy``.
+
+    Each family also grows a forest on all training rows beside those of the folds. The winner is read off that
+    one, which takes a quarter more counting than the folds alone and saves a second series of passes.
+    """
+    candidates, trials, groves = _fit_families(samples, candidates, [*range(N_FOLDS), NO_FOLD], seed, BLOCK_ROWS)
+    is_refit = F.col("held_out") == NO_FOLD
+    best = materialize(winners(_scored(candidates, trials, groves.where(~is_refit))))
+    chosen = best.select(*_FAMILY, F.array(forests.forest_size()).alias("sizes"))
+    classifiers = groves.where(is_refit).drop("sizes").join(chosen, _FAMILY)
     shares = [
         F.avg(F.when(F.col("split") == name, _is_right().cast("int"))).alias(f"{name}_accuracy")
         for name in ("train", "test")
     ]
-    return best.join(classify(samples, fit_classifiers(samples, best, seed)).groupBy(*NODE).agg(*shares), list(NODE))
+    return best.join(classify(samples, classifiers).groupBy(*NODE).agg(*shares), list(NODE))
 
 
 def accuracy(predicted: DataFrame, *keys: str) -> DataFrame:

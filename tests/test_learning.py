@@ -144,6 +144,16 @@ def test_candidates_score_the_same_in_any_blocks_and_at_any_depth_beyond_purity(
     assert stump.cv_accuracy < 0.75 and forest.cv_accuracy == unlimited.cv_accuracy > 0.8 and forest.is_best
 
 
+def test_a_winner_read_off_its_family_equals_one_fitted_on_its_own(spark, trainable):
+    grid = [(1, 3, 4), (1, 9, 1), (1, 1, 6), (4, 2, 1)]
+    rows = [("north", "cam1", number, *values) for number, values in enumerate(grid)]
+    tuned = tuning.tune(trainable, spark.createDataFrame(rows, [*NODE, "candidate_no", *FOREST_PARAMS]))
+    (winner,) = tuned.collect()
+    alone = rows_of(tuning.classify(trainable, tuning.fit_classifiers(trainable, spark.createDataFrame([winner]))))
+    assert winner.train_accuracy == pytest.approx(accuracy(alone, "train"))
+    assert winner.test_accuracy == pytest.approx(accuracy(alone, "test"))
+
+
 def test_each_forest_is_tried_on_every_node_of_its_site(spark, sample, predicted):
     rows = rows_of(plans.cross_node_accuracy(spark, sample.folder))
     tests = by_node(row for row in predicted if row.split == "test")
