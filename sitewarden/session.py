@@ -37,6 +37,8 @@ APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches repeat their plans, whose compiled classes would not fit the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
