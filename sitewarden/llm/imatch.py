@@ -7,6 +7,10 @@ are hashed once for each of many random subsets of the lexicon:
   hashes as they were, so they serve as keys by which near copies are looked up.
 - *Narrow* subsets divide the lexicon into ever smaller shares. For a text of any length, some hold just a term or two
   of it, so the share of equal hashes falls gradually as more of the text is changed.
+
+The lexicon says little about a very short text, or about one that is copied so often that all its terms are common.
+Such texts are hashed in the same way over subsets of all their terms, which gives their *wide* hashes. Texts in between
+have both kinds, so that near copies on either side of a limit still have one kind in common.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from sitewarden.functions.columns import named
 from sitewarden.llm.tables import let, saved
 
 TERM_BREAK = r"[^\p{L}\p{M}\p{N}]+"
+# Starts the name of each subset of all terms, and occurs nowhere else in a fingerprint.
+WIDE = "w"
 
 # A lexicon of up to so many 8-byte terms is broadcast, and a larger one is joined by a shuffle.
 BROADCAST_TERMS = 2_000_000
@@ -31,8 +37,8 @@ BROADCAST_TERMS = 2_000_000
 class IMatch:
     """The band of ln(documents / documents with the term), and the random subsets.
 
-    A text with fewer than ``min_terms`` lexicon terms says too little through them, so its broad hashes cover all
-    its terms.
+    A text with fewer than ``min_terms`` lexicon terms says too little through them, so it has only wide hashes.
+    It has both kinds if it has fewer than twice as many, or at least one common term for every two of them.
     """
 
     min_idf: float = math.log(10)
@@ -43,53 +49,95 @@ class IMatch:
     seed: int = 0
 
 
-def build_lexicon(docs: DataFrame, settings: IMatch = IMatch()) -> DataFrame:
-    """The hashes (``term``) of the terms whose inverse document frequency over all rows of ``docs`` is in the band.
+def build_lexicons(docs: DataFrame, settings: IMatch = IMatch()) -> tuple[DataFrame, DataFrame]:
+    """The hashes (``term``) of the terms whose inverse document frequency is in the band, and of those below it.
 
-    Each of them is in a fixed share of all documents, so their number does not grow with the corpus.
+    All rows of ``docs`` count. Each of these terms is in a fixed share of them, so their number does not grow with
+    the corpus.
     """
     terms = docs.select(F.explode_outer(_terms(F.col("text"))).alias("term")).dropna()
     frequencies = terms.groupBy(F.xxhash64("term").alias("term")).count()
     idf = F.log(F.lit(docs.count()) / F.col("count"))
-    return saved(frequencies.where(idf.between(settings.min_idf, settings.max_idf)).select("term"), "lexicon")
+    known = frequencies.where(idf <= settings.max_idf).select("term", (idf < settings.min_idf).alias("is_common"))
+    known = saved(known, "lexicon")
+    return known.where(~F.col("is_common")).select("term"), known.where("is_common").select("term")
+
+
+def build_lexicon(docs: DataFrame, settings: IMatch = IMatch()) -> DataFrame:
+    """The lexicon of ``build_lexicons`` without the common terms."""
+    return build_lexicons(docs, settings)[0]
 
 
 def fingerprints(
-    docs: DataFrame, lexicon: DataFrame, settings: IMatch = IMatch(), keys: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    lexicon: DataFrame,
+    settings: IMatch = IMatch(),
+    keys: Sequence[str] = ("doc_id",),
+    common: DataFrame | None = None,
 ) -> DataFrame:
     """The ``keys`` of each document, its ``n_terms`` in the lexicon, its broad ``signatures`` and its ``fingerprint``.
 
+    ``lexicon`` and ``common`` come from ``build_lexicons``. Without ``common``, a much copied text is recognised only
+    in edits that have fewer than twice ``min_terms`` lexicon terms.
+
     The fingerprint lists ``subset:hash`` for the broad subsets and for the narrow ones that hold a term of the text.
     Case, punctuation, word order and repetition make no difference. Null and empty texts share one fingerprint, and
     very long texts are used whole. Rows that are equal in keys and terms come out once, null keys included. Other
     columns are ignored, and an empty table or lexicon is no error.
     """
-    if lexicon.count() <= BROADCAST_TERMS:
-        lexicon = F.broadcast(lexicon)
+    known = lexicon.select("term", F.lit(False).alias("is_common"))
+    if common is not None:
+        known = known.union(common.select("term", F.lit(True)))
+    if known.count() <= BROADCAST_TERMS:
+        known = F.broadcast(known)
     own_keys = [f"key_{n}" for n in range(len(keys))]
     rows = docs.select(*map(named, keys), F.transform(_terms(F.col("text")), lambda term: F.xxhash64(term)))
     rows = rows.toDF(*own_keys, "terms").withColumn("all_terms", F.aggregate("terms", F.lit(0).cast("bigint"), _xor))
-    # The null stands in for a text that has no term in the lexicon.
-    terms = rows.select(*own_keys, "all_terms", F.explode(F.array_append("terms", F.lit(None).cast("bigint"))))
-    known = terms.join(lexicon, F.col("col") == F.col("term"), "left").where(F.col("col").eqNullSafe(F.col("term")))
+    terms = rows.select(*own_keys, "all_terms", F.explode_outer("terms").alias("term")).join(known, "term", "left")
 
     draw = F.when(F.col("term").isNotNull(), F.shiftrightunsigned(F.xxhash64("term", F.lit(settings.seed)), 1))
-    gathered = known.groupBy(*own_keys, "all_terms").agg(F.sort_array(F.collect_set(draw)).alias("terms"))
-    hashed = gathered.withColumn("signatures", _broad_hashes(F.col("terms"), F.col("all_terms"), settings))
-    broad = F.transform("signatures", lambda value, n: F.concat(F.lit("b"), n, F.lit(":"), F.hex(value)))
+    kinds = {"terms": ~F.col("is_common"), "common": F.col("is_common"), "rare": F.isnull("is_common")}
+    gathered = terms.groupBy(*own_keys, "all_terms").agg(
+        *(F.collect_set(F.when(is_of_kind, draw)).alias(kind) for kind, is_of_kind in kinds.items())
+    )
+    n_terms = F.size("terms")
+    needs_wide = (n_terms < 2 * settings.min_terms) | (n_terms <= 2 * F.size("common"))
+    chosen = gathered.select(
+        *own_keys,
+        n_terms.alias("n_terms"),
+        F.when(n_terms >= settings.min_terms, F.sort_array("terms")).alias("terms"),
+        F.when(needs_wide, F.sort_array(F.concat(*kinds))).alias("wide_terms"),
+    )
+    hashed = chosen.withColumns(
+        {"broad": _broad_hashes(F.col("terms"), settings), "wide_broad": _broad_hashes(F.col("wide_terms"), settings)}
+    )
+    entries = _entries("", F.col("terms"), F.col("broad"), settings)
+    wide_entries = _entries(WIDE, F.col("wide_terms"), F.col("wide_broad"), settings)
     return hashed.select(
         *(F.col(own).alias(key) for own, key in zip(own_keys, keys)),
-        F.size("terms").alias("n_terms"),
-        "signatures",
-        F.concat_ws(" ", broad, _narrow_hashes(F.col("terms"), settings)).alias("fingerprint"),
+        "n_terms",
+        F.flatten(F.array_compact(F.array("broad", "wide_broad"))).alias("signatures"),
+        F.concat_ws(" ", entries, wide_entries).alias("fingerprint"),
     )
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """Of the subsets that either fingerprint lists, the share on which both have the same hash: 0 to 1."""
+    """Of the subsets that either fingerprint lists, the share on which both have the same hash: 0 to 1.
+
+    Only the kinds of hashes that both have count: those over the lexicon, the wide ones, or both.
+    """
     entries = [F.split(fingerprint, " ") for fingerprint in (first, second)]
     subsets = [F.transform(listed, lambda entry: F.substring_index(entry, ":", 1)) for listed in entries]
-    return F.size(F.array_intersect(*entries)) / F.size(F.array_union(*subsets))
+    both_wide = first.contains(WIDE) & second.contains(WIDE)
+    both_in_lexicon = ~first.startswith(WIDE) & ~second.startswith(WIDE)
+
+    def n_compared(listed: Column) -> Column:
+        return let(
+            F.size(F.filter(listed, lambda subset: subset.startswith(WIDE))),
+            lambda n_wide: both_wide.cast("int") * n_wide + both_in_lexicon.cast("int") * (F.size(listed) - n_wide),
+        )
+
+    return F.size(F.array_intersect(*entries)) / F.greatest(let(F.array_union(*subsets), n_compared), F.lit(1))
 
 
 def _terms(text: Column) -> Column:
@@ -100,22 +148,31 @@ def _xor(left: Column, right: Column) -> Column:
     return left.bitwiseXOR(right)
 
 
-def _broad_hashes(terms: Column, all_terms: Column, settings: IMatch) -> Column:
+def _entries(prefix: str, terms: Column, broad_hashes: Column, settings: IMatch) -> Column:
+    """The ``subset:hash`` entries of one kind, or null if ``terms`` is."""
+    broad = F.transform(broad_hashes, lambda value, n: F.concat(F.lit(f"{prefix}b"), n, F.lit(":"), F.hex(value)))
+    return F.when(terms.isNotNull(), F.concat(broad, _narrow_hashes(prefix, terms, settings)))
+
+
+def _broad_hashes(terms: Column, settings: IMatch) -> Column:
+    """A subset that misses every term would match unrelated texts, so all the terms stand in for it."""
+
     def subset(n: int) -> Column:
-        return F.filter(terms, lambda term: F.xxhash64(term, F.lit(n)) % 3 != 0) if n else terms
+        drawn = F.filter(terms, lambda term: F.xxhash64(term, F.lit(n)) % 3 != 0)
+        return let(drawn, lambda kept: F.when(F.size(kept) > 0, kept).otherwise(terms)) if n else terms
 
-    if_too_few = F.when(F.size(terms) < settings.min_terms, all_terms)
-    return F.array(*(F.xxhash64(F.lit(n), subset(n), if_too_few) for n in range(settings.broad_lexicons)))
+    hashes = F.array(*(F.xxhash64(F.lit(n), subset(n)) for n in range(settings.broad_lexicons)))
+    return F.when(terms.isNotNull(), hashes)
 
 
-def _narrow_hashes(terms: Column, settings: IMatch) -> Column:
+def _narrow_hashes(prefix: str, terms: Column, settings: IMatch) -> Column:
     """Terms are random 63-bit numbers, and a narrow subset is a range of them, hence a run of the sorted list."""
 
     def hash_runs(subsets: Column, ends: Column) -> Column:
         def entry(end: Column, n: Column) -> Column:
             start = F.coalesce(F.get(ends, n - 1), F.lit(0))
             short_hash = F.shiftrightunsigned(F.xxhash64(F.slice(terms, start + 1, end - start)), 40)
-            return F.concat(subsets[start], F.lit(":"), F.hex(short_hash))
+            return F.concat(F.lit(prefix), subsets[start], F.lit(":"), F.hex(short_hash))
 
         return F.transform(ends, entry)
 

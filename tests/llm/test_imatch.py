@@ -59,6 +59,42 @@ def test_texts_outside_the_lexicon_are_told_apart(spark, lexicon):
     assert found[0] == found[1] == found[2] and len(set(found)) == len(ODD_TEXTS) - 2
 
 
+def likeness_to_first(spark, rows):
+    pairs = spark.createDataFrame([(rows[0].fingerprint, row.fingerprint) for row in rows[1:]], ["one", "other"])
+    return [score for (score,) in pairs.select(likeness(F.col("one"), F.col("other"))).collect()]
+
+
+def test_near_copies_of_a_text_that_holds_a_third_of_the_rows_are_found(spark):
+    copied = prose(200, 7)
+    copies = [copied, *(f"{copied} {word}" for word in VOCABULARY[:25] + words(24, 8))]
+    rows = prints_of(spark, build_lexicon(documents(spark, copies + TEXTS), IMatch()), [*copies, prose(200, 9)])
+    *shared, shared_with_unrelated = (bool(set(rows[0].signatures) & set(row.signatures)) for row in rows[1:])
+    *near, unrelated = likeness_to_first(spark, rows)
+    assert rows[0].n_terms == 0 and sum(shared) > 0.85 * len(shared) and not shared_with_unrelated
+    assert min(near) > 0.8 and unrelated == 0
+
+
+def test_likeness_to_a_much_copied_text_falls_gradually(spark):
+    own, other = words(200, 7), TEXTS[1].split()[3:]
+    lexicon, common = imatch.build_lexicons(documents(spark, [" ".join(own)] * 50 + TEXTS))
+    edits = documents(spark, [" ".join(other[:n] + own[n:]) for n in (0, 1, 8, 30, 100, 200)])
+    scores = likeness_to_first(spark, fingerprints(edits, lexicon, common=common).orderBy("doc_id").collect())
+    one_word, eight_words, thirty_words, half, unrelated = scores
+    assert 1 > one_word > eight_words > thirty_words > half > 0.05 > unrelated
+
+
+def test_one_more_lexicon_term_never_parts_near_copies(spark, lexicon):
+    rows = prints_of(spark, lexicon, [" ".join(TEXTS[0].split()[:n]) for n in range(6, 18)])
+    assert rows[0].n_terms < SETTINGS.min_terms and rows[-1].n_terms > 2 * SETTINGS.min_terms
+    pairs = spark.createDataFrame([(a.fingerprint, b.fingerprint) for a, b in zip(rows, rows[1:])], ["one", "other"])
+    assert pairs.select(F.min(likeness(F.col("one"), F.col("other")))).first()[0] > 0.25
+
+
+def test_unrelated_single_words_share_no_signature(spark, lexicon):
+    rows = prints_of(spark, lexicon, words(30, 8))
+    assert len({signature for row in rows for signature in row.signatures}) == 8 * len(rows)
+
+
 def test_a_lexicon_too_large_to_broadcast_gives_the_same(spark, lexicon, monkeypatch):
     expected = prints_of(spark, lexicon, TEXTS)
     monkeypatch.setattr(imatch, "BROADCAST_TERMS", 0)
