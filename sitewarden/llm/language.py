@@ -7,6 +7,8 @@ its texts' profiles, and a text is given the language whose prototype has the gr
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -130,6 +132,30 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.drop("lang_pred", "score").select("*", prediction)
 
 
+def known_letters(labelled: DataFrame) -> str:
+    """A Spark regular expression for any letter of the scripts in which the labelled texts are written."""
+    configure(labelled.sparkSession)
+    texts = labelled.where(F.col("lang").isNotNull()).select(F.col("text").cast("string")).dropna()
+    scripts = {row.script for row in texts.mapInArrow(_find_scripts, "script string").distinct().collect()}
+    is_known = [char.isalpha() and _script(char) in scripts for char in map(chr, range(sys.maxunicode + 1))]
+    runs = np.flatnonzero(np.diff(is_known, prepend=False, append=False)).reshape(-1, 2)
+    ranges = "".join(rf"\x{{{first:x}}}-\x{{{end - 1:x}}}" for first, end in runs)
+    return f"[{ranges}]" if ranges else "(?!)"
+
+
+def _script(letter: str) -> str:
+    """The first word of the letter's Unicode name, such as LATIN or CJK."""
+    return unicodedata.name(letter, "").partition(" ")[0]
+
+
+def _find_scripts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen = np.zeros(sys.maxunicode + 1, bool)
+    for batch in bounded_batches(batches, "text", TEXT_BYTES_AT_ONCE, TEXT_BYTES_AT_ONCE // TEXTS_AT_ONCE):
+        seen[np.frombuffer("".join(strings(batch["text"])).encode("utf-32-le"), "<u4")] = True
+    scripts = {_script(char) for char in map(chr, np.flatnonzero(seen)) if char.isalpha()}
+    yield pa.record_batch({"script": pa.array(sorted(scripts), pa.string())})
+
+
 def _count_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The texts' alphabet, and (trigram, text, occurrences) in trigram order. A run of non-letters is one space."""
     code_points = np.frombuffer("".join(f" {text} " for text in texts).encode("utf-32-le"), "<u4")

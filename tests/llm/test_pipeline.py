@@ -49,5 +49,14 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, folder):
     assert np.array_equal(packed, np.concatenate(plain_ids([*CLEAN.values(), private.text])))
 
 
+def test_short_texts_go_only_without_letters_of_a_known_script(spark, folder):
+    kept = {100: "Avec.", 101: "A.", 102: "Ñ", 103: "12 - zyx, qq!"}
+    dropped = {110: "Ναι.", 111: "日本", 112: "12.", 113: None, 114: prose(80, 1, letters="qxyz")}
+    texts = {n: CLEAN[n] for n in range(10)} | kept | dropped
+    rows = [(n, text, "xx" if n <= 100 else None, None, len(text or "")) for n, text in texts.items()]
+    found = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCUMENTS.schema), folder)
+    assert {row.doc_id: row.lang for row in found.collect()} == dict.fromkeys(texts.keys() - dropped.keys(), "xx")
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     assert corpus_pipeline.run(spark, folder).count() == 0
