@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +15,6 @@ import numpy as np
 from sitewarden.functions.hashing import scramble
 
 N_BINS = 32
-# Standardised values are binned at the quantiles of a normal curve, widened a little for longer tails.
-BIN_EDGES = np.array(NormalDist(0, 1.2).quantiles(N_BINS))
 # A bootstrap draws each row a Poisson number of times, with mean 1.
 DRAW_LIMITS = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)])
 BRANCHES_AT_ONCE = 2048
@@ -40,9 +37,10 @@ def saplings(seed: int, first_tree: int, n_trees: int, n_classes: int) -> Grove:
     return _leaves(seeds, np.ones(n_trees, bool), np.zeros(n_trees * n_classes, np.int64))
 
 
-def to_bins(standardised: np.ndarray) -> np.ndarray:
-    """The bin of each value."""
-    return np.searchsorted(BIN_EDGES, standardised).astype(np.uint8)
+def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The bin of each value, given a row of ascending ``edges`` for each feature."""
+    bins = [np.searchsorted(own, values) for own, values in zip(edges, features.T, strict=True)]
+    return np.column_stack(bins).astype(np.uint8)
 
 
 def histogram(

@@ -4,6 +4,9 @@ All forests of the fleet grow together, one level per pass, and in the same way
 are packed once into blocks that stay where they are. In each pass the trees travel to the blocks, every block counts
 its rows into a partial histogram, and a shuffle keyed by *grove*, a few trees of one forest, sums the histograms and
 chooses the splits. Trees grow until they are pure or reach their own ``max_depth``; there is no other limit.
+
+Each forest bins a feature at the exact quantiles of its distinct training values. Centring and scaling keep the order
+of those values and hence their bins, so neither has to be carried out.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from sitewarden.functions import trees
 from sitewarden.functions.columns import NODE
 from sitewarden.functions.trees import Grove
 from sitewarden.operators.grids import FOREST_PARAMS
-from sitewarden.operators.samples import scalers
+from sitewarden.operators.ordered import Ordering, numbered
 from sitewarden.operators.skew import cogroup_in_shards, join_summary
 from sitewarden.session import Figures, materialize, shuffle_partitions
 
@@ -39,7 +42,7 @@ FOREST = (*NODE, "min_samples_leaf", "held_out")
 _GROVE_KEY = (*FOREST, "first_tree")
 _GROVE_KEY_COLUMNS = "site_id string, device_id string, min_samples_leaf int, held_out int, first_tree int"
 _GROVES = f"""{_GROVE_KEY_COLUMNS}, n_trees int, levels_left int, n_blocks int,
-    classes array<int>, centre array<double>, scale array<double>, seeds array<bigint>, feature array<int>,
+    classes array<int>, edges array<double>, seeds array<bigint>, feature array<int>,
     cut array<int>, left array<int>, is_open array<boolean>, counts array<bigint>"""
 _HISTOGRAMS = f"{_GROVE_KEY_COLUMNS}, cells array<bigint>, totals array<bigint>"
 
@@ -128,19 +131,34 @@ def in_fixed_layout(samples: DataFrame, n_partitions: int) -> DataFrame:
 
 
 def _preparations(samples: DataFrame, forests: DataFrame) -> DataFrame:
-    """The classes, centre and scale of the rows that remain when a fold is held out."""
+    """The classes and bin edges of the rows that remain when a fold is held out."""
     key = [*NODE, "held_out"]
     folds = forests.groupBy(*NODE).agg(F.collect_set("held_out").alias("held_out"))
     used = join_summary(samples, folds, NODE).withColumn("held_out", F.explode("held_out"))
-    classes = F.sort_array(F.collect_set("target_class")).alias("classes")
-    by_feature = scalers(used.where(F.col("fold") != F.col("held_out")), key, classes)
+    used = used.where(F.col("fold") != F.col("held_out"))
+    classes = used.groupBy(*key).agg(F.sort_array(F.collect_set("target_class")).alias("classes"))
+    return classes.join(_bin_edges(used, key), key)
+
+
+def _bin_edges(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key, N_BINS - 1 ``edges`` for one feature after another: midway between bins, then infinity if unused."""
+    feature = [*key, "feature_no"]
+    values = materialize(rows.select(*key, F.posexplode("features").alias("feature_no", "value")).distinct())
+    ranked = numbered(values, Ordering(feature, ["value"], F.signum("value")), "rank")
+    bins = (
+        join_summary(ranked, values.groupBy(*feature).count(), feature)
+        .groupBy(*feature, F.floor(F.col("rank") * trees.N_BINS / F.col("count")))
+        .agg(F.struct(F.min("value").alias("low"), F.max("value").alias("high")).alias("span"))
+        .groupBy(*feature)
+        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    )
 
-    def steady(name: str) -> Column:
-        """Without the last digits, which depend on the order of a sum."""
-        values = F.sort_array(F.collect_list(F.struct("feature_no", name)))[name]
-        return F.transform(values, lambda value: F.format_string("%.8e", value).cast("double"))
+    def edge(n: Column) -> Column:
+        return F.coalesce(F.get("spans", n - 1)["high"] / 2 + F.get("spans", n)["low"] / 2, F.lit(np.inf))
 
-    return by_feature.groupBy(*key, "classes").agg(steady("mean_value").alias("centre"), steady("scale").alias("scale"))
+    edges = F.transform(F.sequence(F.lit(1), F.lit(trees.N_BINS - 1)), edge)
+    in_order = F.sort_array(F.collect_list(F.struct("feature_no", "edges")))
+    return bins.withColumn("edges", edges).groupBy(*key).agg(F.flatten(in_order["edges"]).alias("edges"))
 
 
 def _blocks(samples: DataFrame, n_tasks: int) -> DataFrame:
@@ -181,8 +199,13 @@ def _grove_of(record: dict, seed: int = 0) -> Grove:
     return Grove(*[record[field] for field in Grove._fields])
 
 
+def _edges_of(record: dict) -> np.ndarray:
+    return record["edges"].reshape(-1, trees.N_BINS - 1)
+
+
 def _binned(features: np.ndarray, record: dict) -> np.ndarray:
-    return trees.to_bins((features.reshape(-1, len(record["centre"])) - record["centre"]) / record["scale"])
+    edges = _edges_of(record)
+    return trees.to_bins(features.reshape(-1, len(edges)), edges)
 
 
 def _count_blocks(seed: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +226,7 @@ def _split_grove(records: Iterator[dict], seed: int) -> dict:
         else:
             cells, places = np.unique(np.concatenate([cells, record["cells"]]), return_inverse=True)
             totals = np.bincount(places, np.concatenate([totals, record["totals"]])).astype(np.int64)
-    grove = trees.split(_grove_of(state, seed), cells, totals, len(state["centre"]), state["min_samples_leaf"])
+    grove = trees.split(_grove_of(state, seed), cells, totals, len(_edges_of(state)), state["min_samples_leaf"])
     return {**state, **grove._asdict(), "levels_left": state["levels_left"] - 1 if grove.is_open.any() else 0}
 
 

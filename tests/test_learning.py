@@ -70,6 +70,23 @@ def test_trees_learn_a_chequerboard_and_keep_their_limits(spark):
     assert n_branches["shallow"] <= 7 and n_branches["leafy"] == 1
 
 
+def test_an_outlier_or_a_far_tail_leaves_values_apart(spark):
+    points = {
+        "outlier": [(float(n), int(n >= 100)) for n in range(199)] + [(1e30, 1)],
+        "tail": [(0.0, 0)] * 190 + [(100.0, 1)] * 5 + [(101.0, 2)] * 5,
+    }
+    rows = [
+        ("site", name, n, [value], label, "train", 200)
+        for name, own in points.items()
+        for n, (value, label) in enumerate(own)
+    ]
+    schema = f"{NODE_COLUMNS}, row_id bigint, features array<double>, target_class int, split string, n_train bigint"
+    rows = spark.createDataFrame(rows, schema)
+    fits = spark.createDataFrame([("site", name, 200, 1, 20, 2) for name in points], [*NODE, "n_train", *FOREST_PARAMS])
+    predicted = grouped(rows_of(tuning.classify(rows, tuning.fit_classifiers(rows, fits))), "device_id")
+    assert {name: accuracy(own, "train") for name, own in predicted.items()} == {"outlier": 1, "tail": 1}
+
+
 def test_a_fifth_of_each_nodes_usable_rows_is_for_testing(spark, awkward):
     rows = rows_of(plans.train_test_split(spark, awkward.folder))
     assert sorted(row.row_id for row in rows) == sorted(row.row_id for row in awkward.training_rows)
