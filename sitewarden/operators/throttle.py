@@ -5,13 +5,13 @@ neither fixed windows nor sessions. It takes a scan in order, which here jumps f
 through sorted Arrow batches.
 
 A key of more than PIECE_ROWS rows is cut into pieces that are scanned side by side, each starting from
-*seeds*: the last leaders before it. Finding the seeds takes the same few passes for any number of pieces.
+*seeds*: the last leaders before it. Finding the seeds mostly takes the same few passes for any number of pieces.
 
 - Where only time matters, the first leader of a piece lies within one wait of its start. Each piece
   works out its last leader for every such entry, and these small summaries are then chained.
 - Where versions matter too, there are too many ways to enter a piece. But a pause in the traffic makes
   what follows independent of what came before, so pieces that start from guessed seeds soon agree. For a
-  key that never pauses, one scan of the few columns that decide it finds the seeds.
+  key that never pauses, the pieces take turns, and each hands only its origins' last leaders to the next.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from sitewarden.functions.columns import record
 from sitewarden.operators.ordered import by_time, numbered
-from sitewarden.session import Figures, materialize
+from sitewarden.session import Figures, materialize, scratch_folder
 
 # One task scans this many rows in a few seconds, which is less than it costs to cut them up.
 PIECE_ROWS = 5_000_000
@@ -174,12 +174,27 @@ def _guessed_seeds(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
         unsettled = materialize(seeds.exceptAll(guess).union(guess.exceptAll(seeds)).select(*keys).distinct())
         if unsettled.isEmpty():
             return seeds
-    uncut = candidates.join(unsettled, list(keys), "left_semi").withColumn("_own_piece", F.col("_piece"))
-    leaders = _scan(uncut.withColumn("_piece", F.lit(0)), keys, uncut.columns, leaders_only=True)
-    exact = seeds_after(leaders.withColumn("_piece", F.col("_own_piece")))
+    reports = _reports_in_turn(candidates.join(unsettled, list(keys), "left_semi"), keys)
+    exact = _seeds_from(reports, origins, keys).select(*pieces.columns)
     return seeds.join(unsettled, list(keys), "left_anti").unionByName(exact)
 
 
+def _reports_in_turn(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The exact ``_last_leaders``. Each turn reads one piece of every key, so no task gets a whole key."""
+    spark = candidates.sparkSession
+    folder = scratch_folder(spark, "pieces")
+    candidates.repartition(*keys, "_piece").write.partitionBy("_piece").parquet(folder)
+    stored = spark.read.schema(candidates.schema).parquet(folder)
+    reports = _last_leaders(stored.limit(0), keys)
+    for (piece,) in sorted(stored.select("_piece").distinct().collect()):
+        latest = reports.groupBy(*keys, "_origin").agg(F.max("_last").alias("_last")).select(*keys, "_last.*")
+        seeds = latest.withColumns({"_piece": F.lit(piece), "_seeded_leaders": F.lit(1)})
+        entered = stored.where(F.col("_piece") == piece).unionByName(seeds)
+        leaders = _scan(entered, keys, candidates.columns, leaders_only=True)
+        reports = materialize(reports.union(_last_leaders(leaders, keys)).hint("rebalance"))
+    return reports
+
+
 def _last_leaders(leaders: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per piece and origin, how many rows led and which was the last."""
     return leaders.groupBy(*keys, "_piece", "_origin").agg(

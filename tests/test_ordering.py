@@ -89,6 +89,20 @@ def test_unbroken_traffic_is_exact_although_its_pieces_never_agree(spark):
     assert rounds_of(spark, arrivals, length=timedelta(seconds=7), piece_rows=10) == expected
 
 
+def test_unbroken_traffic_is_never_scanned_in_more_than_a_piece_and_its_seeds(spark, monkeypatch):
+    arrivals = [(second, "ab"[second % 2], float(second % 55)) for second in range(70)]
+    expected = rounds_of(spark, arrivals, length=timedelta(seconds=7))
+    sizes, scan = [], throttle._scan
+
+    def measured_scan(staged, keys, *arguments, **options):
+        sizes.extend(row["count"] for row in staged.groupBy(*keys, "_piece").count().collect())
+        return scan(staged, keys, *arguments, **options)
+
+    monkeypatch.setattr(throttle, "_scan", measured_scan)
+    assert rounds_of(spark, arrivals, length=timedelta(seconds=7), piece_rows=10) == expected
+    assert None in expected and max(sizes) <= 10 + 2
+
+
 def test_an_unbroken_recording_takes_as_many_jobs_in_a_hundred_pieces_as_in_three(spark):
     frames = spark.range(600).selectExpr("id", "1 AS run", "timestamp_seconds(id DIV 2) AS ts")
     saves = throttle.Throttle(["run"], "ts", "id", wait_us=F.lit(7_000_000), eligible=F.col("id") >= 14)
