@@ -2,23 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewarden.llm import decontamination, language, main_text, near_duplicates, packing, surrogates, token_files
-from sitewarden.llm.tables import BENCHMARK, DOCUMENTS, PAGES
+from sitewarden.llm import (
+    decontamination,
+    filter_audit,
+    language,
+    main_text,
+    near_duplicates,
+    packing,
+    quality,
+    surrogates,
+    token_files,
+    vector_codes,
+)
+from sitewarden.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from sitewarden.llm.tokenizing import Vocabulary
+from sitewarden.operators.skew import join_summary
 from sitewarden.session import scratch_folder
 from sitewarden.sources.inputs import Inputs
 
-N_FOLDS = 4
-HELD_OUT_FOLD = 2
+# Below this score a document counts as being of low quality.
+MIN_QUALITY = 0.3
+
+# Two of the queries once more in DuckDB SQL, over views named like the tables. The tests compare the two forms.
+FILTER_INTERACTIONS_SQL = Path(__file__).with_name("filter_interactions.sql").read_text(encoding="utf-8")
+COMPRESSED_EMBEDDINGS_SQL = Path(__file__).with_name("compressed_embeddings.sql").read_text(encoding="utf-8")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by prototypes learned without the quarter that is marked ``held_out``."""
-    fold = F.crc32(F.col("doc_id").cast("string")) % N_FOLDS
-    docs = Inputs(spark, data_dir).spread(DOCUMENTS).withColumn("held_out", fold == HELD_OUT_FOLD)
+    docs = Inputs(spark, data_dir).spread(DOCUMENTS).withColumn("held_out", _in_fold(2, n_folds=4))
     model = language.fit_languages(docs.where(~F.col("held_out")))
     return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -59,3 +77,34 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = main_text.extract_main_text(Inputs(spark, data_dir).spread(PAGES))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every source, what each of five basic filters removes and loses, in each order in which they could run."""
+    inputs = Inputs(spark, data_dir)
+    return filter_audit.audit_basic_filters(inputs.spread(DOCUMENTS), inputs.read(LABELS))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code and error, the error of all that share its label, and a digest of the codebooks."""
+    compression = vector_codes.compress_vectors(Inputs(spark, data_dir).read(EMBEDDINGS), keep=["label"])
+    # Inside a struct, null labels are equal to each other.
+    codes = compression.codes.withColumn("label", F.struct("label"))
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, compression.codebooks.ravel().tolist())).encode()).hexdigest()
+    return join_summary(codes, by_label, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that has seen no label of the fifth that is marked ``held_out``."""
+    inputs, held_out = Inputs(spark, data_dir), _in_fold(0, n_folds=5)
+    docs = inputs.spread(DOCUMENTS)
+    scored = quality.score_quality(docs, quality.fit_quality(docs, inputs.read(LABELS).where(~held_out)))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold

@@ -5,19 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sitewarden.llm.arrays import SLICE_BYTES
 from sitewarden.session import configure, scratch_folder
+from sitewarden.sources.folders import OwnFolders
 from sitewarden.sources.store import Table
 
 DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint", ("doc_id",))
 PAGES = Table("pages", "page_id bigint, url string, html string", ("page_id",))
 BENCHMARK = Table("benchmark", "item_id bigint, text string", ("item_id",))
 CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string", ("conv_id", "turn"))
+LABELS = Table("labels", "doc_id bigint, quality int, toxic int", ("doc_id",))
+EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>, label int", ("vec_id",))
 
 ROWS_PER_BATCH = 2048
 
@@ -33,7 +36,32 @@ def saved(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a checkpoint it is compressed, can be read by column, and tells the planner its true size.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+class Generations:
+    """The successive states of a loop as tables in the shared folder. Each is removed once the next is complete."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._parent = scratch_folder(spark, purpose)
+        self._folders = OwnFolders(spark)
+        self._n_saved = 0
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Like ``saved``. The result of the previous call can no longer be read."""
+        self._n_saved += 1
+        folder = f"{self._parent}/{self._n_saved}"
+        self._folders.make(folder)
+        state = _written(rows, f"{folder}/rows")
+        self._folders.keep_only_latest(1)
+        return state
+
+    def release(self) -> None:
+        """Remove the last state too."""
+        self._folders.keep_only_latest(0)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

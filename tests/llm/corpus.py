@@ -3,6 +3,9 @@
 import os
 import random
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
 DOCS = "doc_id bigint, text string"
@@ -46,3 +49,11 @@ def plain_ids(texts, name="word_bpe_49k.json"):
     """Each whole text's ids straight from the tokenizer, and then the end id."""
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+
+
+def sql_rows(statement, folder, *tables):
+    """What DuckDB makes of a statement over some tables of a folder."""
+    with duckdb.connect() as connection:
+        for table in tables:
+            connection.register(table, pq.read_table(f"{folder}/{table}.parquet"))
+        return pa.table(connection.sql(statement)).to_pylist()
