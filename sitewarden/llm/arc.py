@@ -1,7 +1,7 @@
 """The legacy ARC archive format, versions 1 and 2.
 
 A file opens with a ``filedesc://`` record whose block starts with the version. Every record is one header line, then
-as many bytes as that line declares, then a line feed.
+as many bytes as that line declares, then a line feed. Neither a line nor a record has a greatest length.
 """
 
 from __future__ import annotations
@@ -9,16 +9,16 @@ from __future__ import annotations
 import gzip
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
-from io import BufferedReader, BytesIO
+from functools import partial
+from io import SEEK_CUR, SEEK_SET, BufferedReader, BytesIO, RawIOBase
 from typing import BinaryIO
 
 GZIP_MAGIC = b"\x1f\x8b"
-MAX_LINE_BYTES = 1 << 16
-MAX_RECORD_BYTES = 1 << 30
-READ_BYTES = 1 << 20
+# A block of more bytes is never held whole, but read again piece by piece whenever it is needed.
+READ_BYTES = 4 << 20
 
 # Old crawlers left spaces in URLs and content types, so the fields are anchored on the date.
 _COMMON = r"(?P<url>[A-Za-z][\w+.-]*:.*?) (?P<ip>\S+) (?P<date>\d{8}(?:\d\d){0,3}) (?P<content_type>.+?)"
@@ -37,7 +37,12 @@ class ArcRecord:
     version: int
     fields: dict[str, str]
     date: datetime
-    block: bytes
+    pieces: Callable[[], Iterator[bytes]]
+
+    @property
+    def block(self) -> bytes:
+        """The whole content at once."""
+        return b"".join(self.pieces())
 
 
 @dataclass(frozen=True)
@@ -53,9 +58,16 @@ def uncompressed(stream: BufferedReader) -> BinaryIO:
     return gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(GZIP_MAGIC) else stream
 
 
+def read_pieces(stream: BinaryIO, n_bytes: int) -> Iterator[bytes]:
+    """The next ``n_bytes`` of a stream, or as many as it has, in pieces of bounded size."""
+    while piece := stream.read(min(n_bytes, READ_BYTES)):
+        n_bytes -= len(piece)
+        yield piece
+
+
 def read_arc(stream: BufferedReader) -> Iterator[ArcRecord | Damage]:
-    """The records of a file, one at a time. After damage, reading goes on at the next valid header line."""
-    source = _Source(uncompressed(stream))
+    """The records of a seekable file, one at a time. After damage, reading goes on at the next valid header line."""
+    source = _Source(stream)
     try:
         yield from _records(source)
     except (EOFError, zlib.error, gzip.BadGzipFile):
@@ -89,15 +101,20 @@ def _record(source: _Source, offset: int, version: int, line: bytes) -> ArcRecor
         date = datetime.fromisoformat(f"{header['date'][:8]}T{header['date'][8:]:0<6}Z")
     except ValueError:
         raise ValueError("bad_date") from None
-    length = int(header["length"])
-    if length > MAX_RECORD_BYTES:
-        raise ValueError("too_long")
-    block = source.read(length)
-    following = source.peek_line()
-    if len(block) < length or following.strip() and not HEADER_LINES[version].fullmatch(_decode(following)):
-        source.unread(block)
+    start, length = source.offset, int(header["length"])
+    last_piece = b""
+    for piece in read_pieces(source, length):
+        last_piece = piece
+    n_read, following = source.offset - start, source.peek_line()
+    is_held = len(last_piece) == n_read
+    if n_read < length or following.strip() and not HEADER_LINES[version].fullmatch(_decode(following)):
+        if is_held:
+            source.unread(last_piece)
+        else:
+            source.go_back_to(start)
         raise ValueError("wrong_length")
-    return ArcRecord(offset, version, header.groupdict(), date, block)
+    pieces = partial(iter, [last_piece]) if is_held else partial(source.read_again, start, length)
+    return ArcRecord(offset, version, header.groupdict(), date, pieces)
 
 
 def _decode(line: bytes) -> str:
@@ -107,16 +124,57 @@ def _decode(line: bytes) -> str:
         return line.decode("latin-1")
 
 
+class _Cursor(RawIOBase):
+    """A reading position of its own in a file that others read too."""
+
+    def __init__(self, file: BinaryIO) -> None:
+        self._file, self._place = file, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = SEEK_SET) -> int:
+        self._place = offset + {SEEK_SET: 0, SEEK_CUR: self._place}[whence]
+        return self._place
+
+    def readinto(self, buffer: memoryview) -> int:
+        self._file.seek(self._place)
+        n_read = self._file.readinto(buffer)
+        self._place += n_read
+        return n_read
+
+
 class _Source:
-    """A stream that knows its offset and can take back what a wrong length made it read."""
+    """A file's content as a stream that knows its offset, and can take back what a wrong length made it read."""
+
+    def __init__(self, file: BinaryIO) -> None:
+        self._file, self._returned, self.offset = file, BytesIO(), 0
+        self._stream = self._open()
+        self._followers: list[BinaryIO] = []
+
+    def _open(self) -> BinaryIO:
+        return uncompressed(BufferedReader(_Cursor(self._file)))
+
+    def read_again(self, start: int, n_bytes: int) -> Iterator[bytes]:
+        """An earlier stretch, from a stream that has not passed it, as gzip goes back only by starting anew."""
+        follower = next((stream for stream in self._followers if stream.tell() <= start), None)
+        if follower:
+            self._followers.remove(follower)
+        follower = follower or self._open()
+        follower.seek(start)
+        yield from read_pieces(follower, n_bytes)
+        self._followers.append(follower)
 
-    def __init__(self, stream: BinaryIO) -> None:
-        self._stream, self._returned, self.offset = stream, BytesIO(), 0
+    def go_back_to(self, offset: int) -> None:
+        self._returned, self.offset = BytesIO(), self._stream.seek(offset)
 
     def readline(self) -> bytes:
-        line = self._returned.readline(MAX_LINE_BYTES)
+        line = self._returned.readline()
         if not line.endswith(b"\n"):
-            line += self._stream.readline(MAX_LINE_BYTES - len(line))
+            line += self._stream.readline()
         self.offset += len(line)
         return line
 
@@ -126,11 +184,10 @@ class _Source:
         return line
 
     def read(self, n_bytes: int) -> bytes:
-        data = bytearray(self._returned.read(n_bytes))
-        while more := self._stream.read(min(n_bytes - len(data), READ_BYTES)):
-            data += more
+        data = self._returned.read(n_bytes)
+        data += self._stream.read(n_bytes - len(data))
         self.offset += len(data)
-        return bytes(data)
+        return data
 
     def unread(self, data: bytes) -> None:
         place = self._returned.tell()

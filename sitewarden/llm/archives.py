@@ -54,8 +54,8 @@ def convert_arc_files(
 
     Returns per file: arc_path, the WARC's ``path``, n_records, n_revisits, and the offset and reason of any
     ``damage`` that was skipped. Null paths and other columns are ignored, and a repeated path is converted once. An
-    empty file gives an empty WARC, and an empty table none. One record at a time is in memory; one that declares over
-    a gibibyte is reported as damage.
+    empty file gives an empty WARC, and an empty table none. Header lines and records may be of any length, and a
+    large record is streamed.
     """
     spark = files.sparkSession
     paths = materialize(files.select("path").dropna().distinct())
@@ -70,6 +70,13 @@ def convert_arc_files(
     return saved(work.applyInArrow(convert, REPORT), "warc-files")
 
 
+def require_intact(report: DataFrame) -> DataFrame:
+    """The result of ``convert_arc_files``, unless it lists any damage, in which case a ValueError names some."""
+    if damaged := report.select("arc_path", F.inline("damage")).first():
+        raise ValueError(f"{damaged.arc_path} is damaged at byte {damaged.offset}: {damaged.reason}")
+    return report
+
+
 def _repeats(index: DataFrame, precedence: Sequence[Column | str]) -> DataFrame:
     rank = F.struct(*precedence, "path", "offset")
     original = F.min_by(F.struct("record_id", "url", "date", "path", "offset"), rank).alias("original")
@@ -79,12 +86,12 @@ def _repeats(index: DataFrame, precedence: Sequence[Column | str]) -> DataFrame:
     return repeats.select("path", "offset", "original.record_id", "original.url", "original.date")
 
 
-def _equivalent(path: str, record: ArcRecord) -> tuple[dict[str, str | None], bytes, bytes]:
-    """The WARC headers of an ARC record, and its block as HTTP head and payload."""
+def _equivalent(path: str, record: ArcRecord) -> tuple[dict[str, str | None], bytes, int]:
+    """The WARC headers of an ARC record, the HTTP head of its block, and the length of the payload after that."""
     url, ip = record.fields["url"], record.fields["ip"]
     scheme = url.partition(":")[0].lower()
-    http_head, payload = warc.split_http(record.block) if scheme in ("http", "https") else (b"", record.block)
-    payload_digest = warc.digest(payload)
+    http_head, payload = warc.split_http(record.pieces()) if scheme in ("http", "https") else (b"", record.pieces())
+    payload_bytes, payload_digest = warc.measure(payload)
     source = f"{path.rpartition('/')[2]}#{record.offset} {url} {record.fields['date']} {payload_digest}"
     content_type = quote(record.fields["content_type"], f"{punctuation} ")
     headers = {
@@ -101,7 +108,7 @@ def _equivalent(path: str, record: ArcRecord) -> tuple[dict[str, str | None], by
             "WARC-Payload-Digest": payload_digest,
             "Content-Type": warc.HTTP_RESPONSE if http_head else headers["Content-Type"],
         }
-    return headers, http_head, payload
+    return headers, http_head, payload_bytes
 
 
 def _index_responses(files: Iterator[dict]) -> Iterator[dict]:
@@ -110,7 +117,7 @@ def _index_responses(files: Iterator[dict]) -> Iterator[dict]:
             for record in read_arc(stream):
                 if isinstance(record, Damage):
                     continue
-                headers, http_head, payload = _equivalent(file["path"], record)
+                headers, http_head, payload_bytes = _equivalent(file["path"], record)
                 if headers["WARC-Type"] == "response":
                     yield {
                         "path": file["path"],
@@ -119,7 +126,7 @@ def _index_responses(files: Iterator[dict]) -> Iterator[dict]:
                         "url": headers["WARC-Target-URI"],
                         "date": headers["WARC-Date"],
                         "http_head": http_head.decode("latin-1"),
-                        "payload_bytes": len(payload),
+                        "payload_bytes": payload_bytes,
                         "payload_digest": headers["WARC-Payload-Digest"],
                     }
 
@@ -146,14 +153,15 @@ def _convert_file(folder: str, repeats: pa.Table) -> pa.Table:
             if isinstance(record, Damage):
                 damage.append((record.offset, record.reason))
                 continue
-            headers, http_head, payload = _equivalent(path, record)
+            headers, http_head, _ = _equivalent(path, record)
             if headers["WARC-Type"] == "warcinfo":
                 warcinfo_id = headers["WARC-Record-ID"]
             else:
                 headers["WARC-Warcinfo-ID"] = warcinfo_id
             if record.offset in originals:
-                headers, payload = headers | _revisit_headers(originals[record.offset]), b""
-            output.write(warc.format_record(headers, http_head + payload))
+                output.write(warc.format_record(headers | _revisit_headers(originals[record.offset]), http_head))
+            else:
+                output.writelines(warc.record_pieces(headers, record.pieces(), warc.measure(record.pieces())))
             n_records += 1
     return pa.table(
         {

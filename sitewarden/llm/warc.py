@@ -2,67 +2,133 @@
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import re
+import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime
+from functools import partial
 from io import BufferedReader
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sitewarden.llm.arc import uncompressed
+from sitewarden.llm.arc import read_pieces, uncompressed
 from sitewarden.llm.files import open_file
-from sitewarden.llm.tables import stream_rows
+from sitewarden.llm.tables import saved, stream_rows
+from sitewarden.operators.skew import join_summary
 from sitewarden.session import shuffle_partitions
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_RESPONSE = "application/http;msgtype=response"
 COMPRESSION_LEVEL = 4
 
-RECORDS = """file string, record_id string, record_type string, url string, date timestamp, refers_to string,
-    payload_digest string, http_headers map<string, string>, payload binary"""
+_GZIP_FRAMING = 16 + zlib.MAX_WBITS
+_BLANK_LINE = re.compile(rb"\n\r?\n")
 
+_DESCRIPTION = """file string, record_id string, record_type string, url string, date timestamp, refers_to string,
+    payload_digest string, http_headers map<string, string>"""
 
-def digest(data: bytes) -> str:
-    """A labelled digest, as WARC headers hold them."""
-    return f"sha256:{hashlib.sha256(data).hexdigest()}"
 
+class Measure(NamedTuple):
+    """The length of some content, and its labelled digest as WARC headers hold them."""
 
-def split_http(block: bytes) -> tuple[bytes, bytes]:
-    """An HTTP response's status line and headers, and its payload. Anything else is all payload."""
-    if not block.startswith(b"HTTP/"):
-        return b"", block
-    blank_line = re.search(rb"\r?\n\r?\n", block)
-    end = blank_line.end() if blank_line else len(block)
-    return block[:end], block[end:]
+    n_bytes: int
+    digest: str
 
 
-def format_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
+def measure(pieces: Iterable[bytes]) -> Measure:
+    """Measure content as it streams past."""
+    n_bytes, state = 0, hashlib.sha256()
+    for piece in pieces:
+        n_bytes += len(piece)
+        state.update(piece)
+    return Measure(n_bytes, f"sha256:{state.hexdigest()}")
+
+
+def split_http(pieces: Iterator[bytes]) -> tuple[bytes, Iterator[bytes]]:
+    """An HTTP response's status line and headers, and the pieces of its payload. Anything else is all payload."""
+    start = next(pieces, b"")
+    if not start.startswith(b"HTTP/"):
+        return b"", chain([start], pieces)
+    while not (blank_line := _BLANK_LINE.search(start)) and (more := next(pieces, b"")):
+        start += more
+    end = blank_line.end() if blank_line else len(start)
+    return start[:end], chain([start[end:]], pieces)
+
+
+def record_pieces(headers: Mapping[str, str | None], block: Iterable[bytes], size: Measure) -> Iterator[bytes]:
     """One record as a gzip member. Headers without a value are left out; the block's digest and length are added."""
-    complete = {**headers, "WARC-Block-Digest": digest(block), "Content-Length": len(block)}
+    complete = {**headers, "WARC-Block-Digest": size.digest, "Content-Length": size.n_bytes}
     lines = "".join(f"{name}: {value}\r\n" for name, value in complete.items() if value is not None)
-    return gzip.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n", COMPRESSION_LEVEL, mtime=0)
+    member = zlib.compressobj(COMPRESSION_LEVEL, wbits=_GZIP_FRAMING)
+    yield from map(member.compress, chain([f"WARC/1.1\r\n{lines}\r\n".encode()], block, [b"\r\n\r\n"]))
+    yield member.flush()
+
+
+def format_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
+    """``record_pieces`` for a block that is at hand whole."""
+    return b"".join(record_pieces(headers, [block], measure([block])))
+
 
+def parse_records(stream: BufferedReader) -> Iterator[tuple[dict[str, str], Iterator[bytes]]]:
+    """The headers of each record, by lower-case name, and the pieces of its block, which last until the next record.
 
-def parse_records(stream: BufferedReader) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers, by lower-case name, and the block of each record. Raises if a block is cut or fails its digest."""
+    Raises if a block is cut or fails its digest.
+    """
     content = uncompressed(stream)
     for line in filter(bytes.strip, content):
         if not line.startswith(b"WARC/"):
             raise ValueError(f"expected a WARC record, found {line[:40]!r}")
         headers = _fields(iter(lambda: content.readline().strip(), b""))
-        length, declared = int(headers["content-length"]), headers.get("warc-block-digest", "")
-        block = content.read(length)
-        if len(block) < length or re.fullmatch("sha256:[0-9a-f]{64}", declared) and declared != digest(block):
-            raise ValueError(f"record {headers.get('warc-record-id')} is damaged")
+        block = _verified(headers, read_pieces(content, int(headers["content-length"])))
         yield headers, block
+        for _ in block:
+            pass
 
 
 def read_warc(files: DataFrame) -> DataFrame:
-    """One row per record of the WARC files named in the column ``path``. Files are streamed, never held whole."""
+    """One row per record of the WARC files named in the column ``path``, with its ``payload``.
+
+    Files are streamed, one record at a time. Null paths and other columns are ignored, a repeated path is read each
+    time, and an empty file or table gives no rows. A damaged record raises an error.
+    """
+    return _read(files, keeps_payload=True)
+
+
+def list_captures(files: DataFrame) -> DataFrame:
+    """Like ``read_warc`` without the warcinfo records, and with ``payload_bytes`` in place of each payload.
+
+    Payloads are only measured as they stream past, so they may be of any size. A revisit has the size of the record
+    that it refers to, and that one's HTTP headers as ``original_headers``; both are null if the files lack it.
+    """
+    records = saved(_read(files, keeps_payload=False).where(F.col("record_type") != "warcinfo"), "warc-records")
+    is_revisit = F.col("record_type") == "revisit"
+    originals = records.where(~is_revisit)
+    targets = originals.dropDuplicates(["record_id"]).select(
+        F.col("record_id").alias("refers_to"), "payload_bytes", F.col("http_headers").alias("original_headers")
+    )
+    revisits = join_summary(records.where(is_revisit).drop("payload_bytes"), targets, ["refers_to"], "left")
+    return originals.unionByName(revisits, allowMissingColumns=True)
+
+
+def _read(files: DataFrame, keeps_payload: bool) -> DataFrame:
     paths = files.select("path").dropna().repartition(shuffle_partitions(files.sparkSession))
-    return stream_rows(paths, _record_rows, RECORDS)
+    content = "payload binary" if keeps_payload else "payload_bytes bigint"
+    return stream_rows(paths, partial(_record_rows, keeps_payload), f"{_DESCRIPTION}, {content}")
+
+
+def _verified(headers: Mapping[str, str], block: Iterator[bytes]) -> Iterator[bytes]:
+    n_bytes, state = 0, hashlib.sha256()
+    for piece in block:
+        n_bytes += len(piece)
+        state.update(piece)
+        yield piece
+    declared = re.fullmatch("sha256:([0-9a-f]{64})", headers.get("warc-block-digest", ""))
+    if n_bytes < int(headers["content-length"]) or declared and declared[1] != state.hexdigest():
+        raise ValueError(f"record {headers.get('warc-record-id')} is damaged")
 
 
 def _fields(lines: Iterable[bytes]) -> dict[str, str]:
@@ -70,12 +136,13 @@ def _fields(lines: Iterable[bytes]) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
 
 
-def _record_rows(files: Iterator[dict]) -> Iterator[dict]:
+def _record_rows(keeps_payload: bool, files: Iterator[dict]) -> Iterator[dict]:
     for file in files:
         with open_file(file["path"]) as stream:
             for headers, block in parse_records(stream):
                 is_http = headers.get("content-type", "").startswith("application/http")
                 http_head, payload = split_http(block) if is_http else (b"", block)
+                content = {"payload": b"".join(payload)} if keeps_payload else {"payload_bytes": sum(map(len, payload))}
                 yield {
                     "file": file["path"],
                     "record_id": headers["warc-record-id"],
@@ -85,5 +152,5 @@ def _record_rows(files: Iterator[dict]) -> Iterator[dict]:
                     "refers_to": headers.get("warc-refers-to"),
                     "payload_digest": headers.get("warc-payload-digest"),
                     "http_headers": _fields(http_head.splitlines()[1:]),
-                    "payload": payload,
+                    **content,
                 }

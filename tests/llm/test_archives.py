@@ -10,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sitewarden.llm import arc
 from sitewarden.llm.arc import Damage, read_arc
-from sitewarden.llm.archives import archive_files, convert_arc_files
-from sitewarden.llm.warc import format_record, parse_records, read_warc
+from sitewarden.llm.archives import archive_files, convert_arc_files, require_intact
+from sitewarden.llm.warc import format_record, list_captures, parse_records, read_warc
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 PAGE = "<p>é</p>".encode().ljust(100)
@@ -59,7 +60,7 @@ def test_each_version_block_sets_the_layout_that_follows():
         (record(1, "http://a/", b"some body", extra_length=-3), "wrong_length"),
         (record(1, "http://a/", b"some body", extra_length=20), "wrong_length"),
         (record(1, "http://a/", b"some body", extra_length=5000), "wrong_length"),
-        (record(1, "http://a/", b"some body", extra_length=10**12), "too_long"),
+        (record(1, "http://a/", b"some body", extra_length=10**12), "wrong_length"),
     ],
 )
 def test_reading_goes_on_after_damage(broken, reason):
@@ -67,6 +68,25 @@ def test_reading_goes_on_after_damage(broken, reason):
     assert parsed(version_block(1), good, broken, good, good) == [b"good", reason, b"good", b"good"]
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_large_blocks_are_streamed_and_a_wrong_large_length_loses_nothing_else(pack, monkeypatch):
+    monkeypatch.setattr(arc, "READ_BYTES", 64)
+    blocks = [bytes(range(256)) * n for n in (3, 0, 5)]
+    first, *others = (record(1, "http://a/", block) for block in blocks)
+    pieces = list(map(pack, [version_block(1), first, record(1, "http://b/", b"x", extra_length=900), *others]))
+    assert parsed(*pieces) == [blocks[0], "wrong_length", *blocks[1:]]
+    *_, last = read_arc(BufferedReader(BytesIO(b"".join(pieces))))
+    assert set(map(len, last.pieces())) == {64}
+
+
+def test_a_megabyte_of_address_comes_back_and_keeps_its_payload(spark, tmp_path, out):
+    urls = ["http://a.example/" + "x" * 1_000_000, "http://a.example/copy"]
+    (tmp_path / "long.arc").write_bytes(version_block(2) + b"".join(record(2, url, HEAD + PAGE) for url in urls))
+    report = require_intact(convert_arc_files(archive_files(spark, str(tmp_path)), out))
+    found = list_captures(report).orderBy("record_type").select("url", "payload_bytes", "original_headers")
+    assert found.collect() == [(urls[0], 100, None), (urls[1], 100, {"content-type": "text/html"})]
+
+
 def test_a_cut_gzip_member_keeps_the_records_before_it():
     members = map(gzip.compress, (version_block(1), record(1, "http://a/", b"a"), record(1, "http://b/", PAGE)))
     assert parsed(b"".join(members)[:-20]) == [b"a", "broken_gzip"]
@@ -103,6 +123,8 @@ def test_conversion_stores_each_payload_once_and_can_be_repeated(spark, tmp_path
     report = convert_arc_files(files, out)
     counts = sorted((row.n_records, row.n_revisits, row.damage) for row in report.collect())
     assert counts == [(0, 0, []), (4, 1, []), (5, 1, [(len(b"".join(first)), "bad_header")])]
+    with pytest.raises(ValueError, match="one.arc is damaged"):
+        require_intact(report)
     rows = read_warc(report).withColumn("seconds", F.unix_seconds("date")).collect()
     by_url = {row.url.partition("//")[2]: row for row in rows if row.record_type != "warcinfo"}
     original = by_url["b.example/original"]
