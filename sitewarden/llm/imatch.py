@@ -9,8 +9,8 @@ are hashed once for each of many random subsets of the lexicon:
   of it, so the share of equal hashes falls gradually as more of the text is changed.
 
 The lexicon says little about a very short text, or about one that is copied so often that all its terms are common.
-Such texts are hashed in the same way over subsets of all their terms, which gives their *wide* hashes. Texts in between
-have both kinds, so that near copies on either side of a limit still have one kind in common.
+Every text is therefore hashed in the same way a second time, over the widest band, which has all terms. These are its
+*wide* hashes.
 """
 
 from __future__ import annotations
@@ -35,37 +35,25 @@ BROADCAST_TERMS = 2_000_000
 
 @dataclass(frozen=True)
 class IMatch:
-    """The band of ln(documents / documents with the term), and the random subsets.
-
-    A text with fewer than ``min_terms`` lexicon terms says too little through them, so it has only wide hashes.
-    It has both kinds if it has fewer than twice as many, or at least one common term for every two of them.
-    """
+    """The band of ln(documents / documents with the term), and the random subsets."""
 
     min_idf: float = math.log(10)
     max_idf: float = math.log(20_000)
     broad_lexicons: int = 8
     narrow_lexicons_per_halving: int = 16
-    min_terms: int = 5
     seed: int = 0
 
 
-def build_lexicons(docs: DataFrame, settings: IMatch = IMatch()) -> tuple[DataFrame, DataFrame]:
-    """The hashes (``term``) of the terms whose inverse document frequency is in the band, and of those below it.
+def build_lexicon(docs: DataFrame, settings: IMatch = IMatch()) -> DataFrame:
+    """The hashes (``term``) of the terms whose inverse document frequency is in the band.
 
-    All rows of ``docs`` count. Each of these terms is in a fixed share of them, so their number does not grow with
-    the corpus.
+    All rows of ``docs`` count, repeated and empty ones too. Each of these terms is in a fixed share of them, so their
+    number does not grow with the corpus.
     """
     terms = docs.select(F.explode_outer(_terms(F.col("text"))).alias("term")).dropna()
-    frequencies = terms.groupBy(F.xxhash64("term").alias("term")).count()
+    frequencies = terms.groupBy(_term_hash(F.col("term"), settings).alias("term")).count()
     idf = F.log(F.lit(docs.count()) / F.col("count"))
-    known = frequencies.where(idf <= settings.max_idf).select("term", (idf < settings.min_idf).alias("is_common"))
-    known = saved(known, "lexicon")
-    return known.where(~F.col("is_common")).select("term"), known.where("is_common").select("term")
-
-
-def build_lexicon(docs: DataFrame, settings: IMatch = IMatch()) -> DataFrame:
-    """The lexicon of ``build_lexicons`` without the common terms."""
-    return build_lexicons(docs, settings)[0]
+    return saved(frequencies.where(idf.between(settings.min_idf, settings.max_idf)).select("term"), "lexicon")
 
 
 def fingerprints(
@@ -73,96 +61,81 @@ def fingerprints(
     lexicon: DataFrame,
     settings: IMatch = IMatch(),
     keys: Sequence[str] = ("doc_id",),
-    common: DataFrame | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``keys`` of each document, its ``n_terms`` in the lexicon, its broad ``signatures`` and its ``fingerprint``.
+    """Each document's ``keys`` and columns to ``carry``, its ``n_terms`` in the lexicon, and its hashes.
 
-    ``lexicon`` and ``common`` come from ``build_lexicons``. Without ``common``, a much copied text is recognised only
-    in edits that have fewer than twice ``min_terms`` lexicon terms.
-
-    The fingerprint lists ``subset:hash`` for the broad subsets and for the narrow ones that hold a term of the text.
-    Case, punctuation, word order and repetition make no difference. Null and empty texts share one fingerprint, and
-    very long texts are used whole. Rows that are equal in keys and terms come out once, null keys included. Other
-    columns are ignored, and an empty table or lexicon is no error.
+    ``signatures`` are the broad hashes, those of the lexicon first. The ``fingerprint`` lists ``subset:hash`` for
+    every subset that holds a term of the text. Case, punctuation, word order and repetition make no difference, and
+    terms outside the lexicon change only wide hashes. Null and empty texts share one fingerprint, and very long texts
+    are used whole. Rows that are equal in keys and terms come out once, null keys included. Other columns are
+    ignored, and an empty table or lexicon is no error.
     """
-    known = lexicon.select("term", F.lit(False).alias("is_common"))
-    if common is not None:
-        known = known.union(common.select("term", F.lit(True)))
+    known = lexicon.select("term", F.lit(True).alias("is_known"))
     if known.count() <= BROADCAST_TERMS:
         known = F.broadcast(known)
     own_keys = [f"key_{n}" for n in range(len(keys))]
-    rows = docs.select(*map(named, keys), F.transform(_terms(F.col("text")), lambda term: F.xxhash64(term)))
-    rows = rows.toDF(*own_keys, "terms").withColumn("all_terms", F.aggregate("terms", F.lit(0).cast("bigint"), _xor))
-    terms = rows.select(*own_keys, "all_terms", F.explode_outer("terms").alias("term")).join(known, "term", "left")
-
-    draw = F.when(F.col("term").isNotNull(), F.shiftrightunsigned(F.xxhash64("term", F.lit(settings.seed)), 1))
-    kinds = {"terms": ~F.col("is_common"), "common": F.col("is_common"), "rare": F.isnull("is_common")}
-    gathered = terms.groupBy(*own_keys, "all_terms").agg(
-        *(F.collect_set(F.when(is_of_kind, draw)).alias(kind) for kind, is_of_kind in kinds.items())
-    )
-    n_terms = F.size("terms")
-    needs_wide = (n_terms < 2 * settings.min_terms) | (n_terms <= 2 * F.size("common"))
-    chosen = gathered.select(
-        *own_keys,
-        n_terms.alias("n_terms"),
-        F.when(n_terms >= settings.min_terms, F.sort_array("terms")).alias("terms"),
-        F.when(needs_wide, F.sort_array(F.concat(*kinds))).alias("wide_terms"),
-    )
-    hashed = chosen.withColumns(
-        {"broad": _broad_hashes(F.col("terms"), settings), "wide_broad": _broad_hashes(F.col("wide_terms"), settings)}
+    all_terms = F.sort_array(F.transform(_terms(F.col("text")), lambda term: _term_hash(term, settings)))
+    rows = docs.select(*map(named, keys), F.struct(*map(named, carry)), all_terms).toDF(*own_keys, "carried", "terms")
+
+    # Only a document's first term brings its other columns along, so the rows that are gathered again stay narrow.
+    rest = F.when(F.coalesce("place", F.lit(0)) == 0, F.struct("carried", "terms"))
+    gathered = (
+        rows.withColumn("content", F.xxhash64("terms"))
+        .select("*", F.posexplode_outer("terms").alias("place", "term"))
+        .select(*own_keys, "content", "term", rest.alias("rest"))
+        .join(known, "term", "left")
+        .where(F.col("is_known") | F.col("rest").isNotNull())
+        .select(*own_keys, "content", "rest", F.when(F.col("is_known"), F.col("term")).alias("term"))
+        .groupBy(*own_keys, "content")
+        .agg(F.first("rest", ignorenulls=True).alias("rest"), F.sort_array(F.collect_set("term")).alias("terms"))
     )
-    entries = _entries("", F.col("terms"), F.col("broad"), settings)
-    wide_entries = _entries(WIDE, F.col("wide_terms"), F.col("wide_broad"), settings)
+    in_band, wide = F.col("terms"), F.col("rest.terms")
+    broad = F.when(F.size(in_band) > 0, _broad_hashes(in_band, settings, 0)).otherwise(F.array())
+    hashed = gathered.withColumns({"broad": broad, "wide_broad": _broad_hashes(wide, settings, 1)})
+    entries = [_entries("", in_band, F.col("broad"), settings), _entries(WIDE, wide, F.col("wide_broad"), settings)]
     return hashed.select(
         *(F.col(own).alias(key) for own, key in zip(own_keys, keys)),
-        "n_terms",
-        F.flatten(F.array_compact(F.array("broad", "wide_broad"))).alias("signatures"),
-        F.concat_ws(" ", entries, wide_entries).alias("fingerprint"),
+        *(F.col("rest.carried")[name].alias(name) for name in carry),
+        F.size(in_band).alias("n_terms"),
+        F.concat("broad", "wide_broad").alias("signatures"),
+        F.concat_ws(" ", *entries).alias("fingerprint"),
     )
 
 
 def likeness(first: Column, second: Column) -> Column:
     """Of the subsets that either fingerprint lists, the share on which both have the same hash: 0 to 1.
 
-    Only the kinds of hashes that both have count: those over the lexicon, the wide ones, or both.
+    The broad subsets of a band overlap, and one new term would count against most of them. So only the first counts.
     """
-    entries = [F.split(fingerprint, " ") for fingerprint in (first, second)]
+    further_broad = rf" {WIDE}?b[1-9]\S+"
+    entries = [F.split(F.regexp_replace(fingerprint, further_broad, ""), " ") for fingerprint in (first, second)]
     subsets = [F.transform(listed, lambda entry: F.substring_index(entry, ":", 1)) for listed in entries]
-    both_wide = first.contains(WIDE) & second.contains(WIDE)
-    both_in_lexicon = ~first.startswith(WIDE) & ~second.startswith(WIDE)
-
-    def n_compared(listed: Column) -> Column:
-        return let(
-            F.size(F.filter(listed, lambda subset: subset.startswith(WIDE))),
-            lambda n_wide: both_wide.cast("int") * n_wide + both_in_lexicon.cast("int") * (F.size(listed) - n_wide),
-        )
-
-    return F.size(F.array_intersect(*entries)) / F.greatest(let(F.array_union(*subsets), n_compared), F.lit(1))
+    return F.size(F.array_intersect(*entries)) / F.size(F.array_union(*subsets))
 
 
 def _terms(text: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), TERM_BREAK)), "")
 
 
-def _xor(left: Column, right: Column) -> Column:
-    return left.bitwiseXOR(right)
+def _term_hash(term: Column, settings: IMatch) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(term, F.lit(settings.seed)), 1)
 
 
 def _entries(prefix: str, terms: Column, broad_hashes: Column, settings: IMatch) -> Column:
-    """The ``subset:hash`` entries of one kind, or null if ``terms`` is."""
+    """The ``subset:hash`` entries of one band."""
     broad = F.transform(broad_hashes, lambda value, n: F.concat(F.lit(f"{prefix}b"), n, F.lit(":"), F.hex(value)))
-    return F.when(terms.isNotNull(), F.concat(broad, _narrow_hashes(prefix, terms, settings)))
+    return F.concat(broad, _narrow_hashes(prefix, terms, settings))
 
 
-def _broad_hashes(terms: Column, settings: IMatch) -> Column:
+def _broad_hashes(terms: Column, settings: IMatch, band_no: int) -> Column:
     """A subset that misses every term would match unrelated texts, so all the terms stand in for it."""
 
     def subset(n: int) -> Column:
         drawn = F.filter(terms, lambda term: F.xxhash64(term, F.lit(n)) % 3 != 0)
         return let(drawn, lambda kept: F.when(F.size(kept) > 0, kept).otherwise(terms)) if n else terms
 
-    hashes = F.array(*(F.xxhash64(F.lit(n), subset(n)) for n in range(settings.broad_lexicons)))
-    return F.when(terms.isNotNull(), hashes)
+    return F.array(*(F.xxhash64(F.lit(band_no), F.lit(n), subset(n)) for n in range(settings.broad_lexicons)))
 
 
 def _narrow_hashes(prefix: str, terms: Column, settings: IMatch) -> Column:

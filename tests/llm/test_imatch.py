@@ -2,7 +2,9 @@
 
 import math
 import random
+import re
 from collections import Counter
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,10 +34,41 @@ def test_only_terms_in_the_band_count(spark, lexicon):
     assert [row.n_terms for row in prints_of(spark, lexicon, TEXTS)] == [len(band & set(t.split())) for t in TEXTS]
 
 
-def test_order_case_common_words_and_typos_make_no_difference(spark, lexicon):
+def lexicon_entries(row):
+    return [entry for entry in row.fingerprint.split() if not entry.startswith(imatch.WIDE)]
+
+
+def test_order_and_case_change_no_hash_and_common_words_and_typos_only_wide_ones(spark, lexicon):
     terms, typos = TEXTS[0].split(), prose(200_000, 9, letters="qxyz")
-    variants = [TEXTS[0], ", ".join(terms[::-1]).upper(), " ".join(terms[3:] * 2), f"{TEXTS[0]} {typos}"]
-    assert len({row.fingerprint for row in prints_of(spark, lexicon, variants)}) == 1
+    variants = [TEXTS[0], ", ".join(terms[::-1] * 2).upper(), " ".join(terms[3:] * 2), f"{TEXTS[0]} {typos}"]
+    rows = prints_of(spark, lexicon, variants)
+    assert rows[0].fingerprint == rows[1].fingerprint
+    assert all(lexicon_entries(row) == lexicon_entries(rows[0]) != [] for row in rows)
+
+
+def test_fingerprints_and_likeness_equal_a_plain_comparison_of_subsets(spark, lexicon):
+    own, other = TEXTS[0].split(), TEXTS[1].split()
+    texts = [" ".join(own[:n] + other[:m]) for n, m in [(200, 0), (199, 0), (100, 100), (12, 0), (4, 1), (2, 0)]]
+    number = F.shiftrightunsigned(F.xxhash64("text", F.lit(0)), 1)
+    draws = F.array(F.lit(True), *(F.xxhash64(number, F.lit(n)) % 3 != 0 for n in range(1, 8)))
+    dice = {row[0]: row[1:] for row in documents(spark, own + other).select("text", number, draws).collect()}
+    frequencies = Counter(term for text in TEXTS for term in set(text.split()))
+
+    def subsets(text):
+        found = {}
+        in_band = {term for term in text.split() if 3 <= len(TEXTS) / frequencies[term] <= 60}
+        for prefix, terms in (("", in_band), ("w", set(text.split()))):
+            for n in range(8 if terms else 0):
+                found[f"{prefix}b{n}"] = {term for term in terms if dice[term][1][n]} or terms
+            for term in terms:
+                found.setdefault(f"{prefix}{int((63 - math.log2(dice[term][0] + 1)) * 16)}", set()).add(term)
+        return found
+
+    rows, (first, *plain) = prints_of(spark, lexicon, texts), map(subsets, texts)
+    assert [{entry.split(":")[0] for entry in row.fingerprint.split()} for row in rows[1:]] == list(map(set, plain))
+    compared = [[name for name in first | one if not re.search("b[1-7]", name)] for one in plain]
+    expected = [fmean(first.get(name) == one.get(name) for name in names) for one, names in zip(plain, compared)]
+    assert likeness_to_first(spark, rows) == pytest.approx(expected)
 
 
 def test_random_lexicons_survive_the_loss_of_a_term_that_breaks_the_plain_hash(spark, lexicon):
@@ -43,7 +76,7 @@ def test_random_lexicons_survive_the_loss_of_a_term_that_breaks_the_plain_hash(s
     after = prints_of(spark, lexicon, [text.rpartition(" ")[0] for text in TEXTS])
     assert sum(a.signatures[0] == b.signatures[0] for a, b in zip(before, after)) < 5
     assert sum(bool(set(a.signatures) & set(b.signatures)) for a, b in zip(before, after)) > 85
-    assert len({signature for row in before for signature in row.signatures}) == 8 * len(TEXTS)
+    assert len({signature for row in before for signature in row.signatures}) == 16 * len(TEXTS)
 
 
 def test_likeness_falls_as_more_is_replaced(spark, lexicon):
@@ -76,16 +109,16 @@ def test_near_copies_of_a_text_that_holds_a_third_of_the_rows_are_found(spark):
 
 def test_likeness_to_a_much_copied_text_falls_gradually(spark):
     own, other = words(200, 7), TEXTS[1].split()[3:]
-    lexicon, common = imatch.build_lexicons(documents(spark, [" ".join(own)] * 50 + TEXTS))
+    lexicon = build_lexicon(documents(spark, [" ".join(own)] * 50 + TEXTS))
     edits = documents(spark, [" ".join(other[:n] + own[n:]) for n in (0, 1, 8, 30, 100, 200)])
-    scores = likeness_to_first(spark, fingerprints(edits, lexicon, common=common).orderBy("doc_id").collect())
+    scores = likeness_to_first(spark, fingerprints(edits, lexicon).orderBy("doc_id").collect())
     one_word, eight_words, thirty_words, half, unrelated = scores
     assert 1 > one_word > eight_words > thirty_words > half > 0.05 > unrelated
 
 
 def test_one_more_lexicon_term_never_parts_near_copies(spark, lexicon):
     rows = prints_of(spark, lexicon, [" ".join(TEXTS[0].split()[:n]) for n in range(6, 18)])
-    assert rows[0].n_terms < SETTINGS.min_terms and rows[-1].n_terms > 2 * SETTINGS.min_terms
+    assert rows[0].n_terms < 5 and rows[-1].n_terms > 10 and {len(row.signatures) for row in rows} == {16}
     pairs = spark.createDataFrame([(a.fingerprint, b.fingerprint) for a, b in zip(rows, rows[1:])], ["one", "other"])
     assert pairs.select(F.min(likeness(F.col("one"), F.col("other")))).first()[0] > 0.25
 
