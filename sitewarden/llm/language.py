@@ -7,7 +7,6 @@ its texts' profiles, and a text is given the language whose prototype has the gr
 
 from __future__ import annotations
 
-import sys
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
@@ -21,8 +20,9 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.hashing import scramble
 from sitewarden.llm.arrays import Ragged, bounded_batches, bounded_slices
+from sitewarden.llm.tables import saved
 from sitewarden.llm.words import strings
-from sitewarden.session import configure, materialize
+from sitewarden.session import configure
 
 UNDETERMINED = "und"
 NGRAM = 3
@@ -30,6 +30,11 @@ NGRAM = 3
 # Prototypes travel with the tasks, so there may be only so many: 16 MB at 4,096 dimensions.
 MAX_LANGUAGES = 1024
 
+# The cosine of n letters of a language with its prototype grows like sqrt(n / (n + TYPICAL_LETTERS)). A text is
+# recognised if it reaches this share of that, less twice the noise of the random vectors.
+MIN_SHARE_OF_EXPECTED = 0.11
+TYPICAL_LETTERS = 100
+
 # Texts and distinct trigrams per matrix product.
 TEXTS_AT_ONCE = 256
 TEXT_BYTES_AT_ONCE = 1 << 20
@@ -79,11 +84,12 @@ class Hyperspace:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One prototype for each language, in the alphabetical order of the languages."""
+    """One prototype for each language, in the alphabetical order of the languages, and the scripts that they use."""
 
     space: Hyperspace
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    scripts: frozenset[str]
 
     def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The nearest language of each text, and the cosine with it."""
@@ -94,6 +100,17 @@ class LanguageModel:
         nearest = np.array(self.languages)[cosines.argmax(axis=1)]
         return np.where(profiles.any(axis=1), nearest, UNDETERMINED), cosines.max(axis=1).clip(0, 1).round(9)
 
+    def recognises(self, texts: list[str], scores: np.ndarray) -> np.ndarray:
+        """Whether each text has a letter of a known script, and a score that is high enough for its length."""
+        padded = _code_points(texts)
+        is_letter, is_known = np.zeros((2, padded.values.max() + 1), bool)
+        for code_point, script in _scripts_of(padded.values).items():
+            is_letter[code_point], is_known[code_point] = True, script in self.scripts
+        n_letters = np.add.reduceat(is_letter.take(padded.values), padded.offsets[:-1], dtype=np.int64)
+        expected = np.sqrt(n_letters / (n_letters + TYPICAL_LETTERS))
+        floor = MIN_SHARE_OF_EXPECTED * expected - 2 / np.sqrt(self.space.dimensions)
+        return np.logical_or.reduceat(is_known.take(padded.values), padded.offsets[:-1]) & (scores >= floor)
+
 
 def fit_languages(labelled: DataFrame, space: Hyperspace = Hyperspace()) -> LanguageModel:
     """Bundle all of ``labelled`` (text, lang) into prototypes.
@@ -103,63 +120,59 @@ def fit_languages(labelled: DataFrame, space: Hyperspace = Hyperspace()) -> Lang
     """
     configure(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    by_task = rows.mapInArrow(partial(_bundle_languages, space), "lang string, vector array<bigint>")
-    parts = by_task.select("lang", F.posexplode("vector").alias("dimension", "total"))
-    totals = materialize(parts.groupBy("lang", "dimension").agg(F.sum("total").alias("total")))
-    if totals.count() > MAX_LANGUAGES * space.dimensions:
+    schema = "lang string, vector array<bigint>, scripts array<string>"
+    by_task = saved(rows.mapInArrow(partial(_bundle_languages, space), schema), "language-profiles")
+    if by_task.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+    parts = by_task.select("lang", F.posexplode("vector").alias("dimension", "total"))
+    totals = parts.groupBy("lang", "dimension").agg(F.sum("total").alias("total"))
     table = totals.toArrow().sort_by([("lang", "ascending"), ("dimension", "ascending")])
     prototypes = table["total"].to_numpy().reshape(-1, space.dimensions).astype(np.float32)
-    return LanguageModel(space, tuple(table["lang"].unique().to_pylist()), prototypes)
+    scripts = frozenset(script for (script,) in by_task.select(F.explode("scripts")).distinct().collect())
+    return LanguageModel(space, tuple(table["lang"].unique().to_pylist()), prototypes, scripts)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (the cosine, 0 to 1), from the whole of ``text`` and nothing else.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
+    ``is_recognised`` says whether the text is like that language at all, by one rule for all lengths. A text that is
+    null or has no letter is ``und`` with score 0 and not recognised, as is every text if the model knows no language.
     Of equally near languages the first in the alphabet wins. Every row stays, repeated or not, and existing columns
-    with those two names are replaced.
+    with those three names are replaced.
     """
+    names = ["lang_pred", "score", "is_recognised"]
+
+    def judge(texts: list[str]) -> tuple[np.ndarray, ...]:
+        languages, scores = model.predict(texts)
+        return languages, scores, model.recognises(texts, scores)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, is_recognised boolean")
     def predict(texts: pa.Array) -> pa.Array:
         slices = bounded_slices(texts, TEXT_BYTES_AT_ONCE, TEXT_BYTES_AT_ONCE // TEXTS_AT_ONCE)
-        answers = [model.predict(strings(texts[rows])) for rows in slices]
-        return pa.StructArray.from_arrays([np.concatenate(part) for part in zip(*answers)], ["lang_pred", "score"])
+        answers = [judge(strings(texts[rows])) for rows in slices]
+        return pa.StructArray.from_arrays([np.concatenate(part) for part in zip(*answers)], names)
 
     # As a generator it runs once, even where a later filter tests its result.
     prediction = F.inline(F.array(predict(F.col("text").cast("string"))))
-    return docs.drop("lang_pred", "score").select("*", prediction)
+    return docs.drop(*names).select("*", prediction)
 
 
-def known_letters(labelled: DataFrame) -> str:
-    """A Spark regular expression for any letter of the scripts in which the labelled texts are written."""
-    configure(labelled.sparkSession)
-    texts = labelled.where(F.col("lang").isNotNull()).select(F.col("text").cast("string")).dropna()
-    scripts = {row.script for row in texts.mapInArrow(_find_scripts, "script string").distinct().collect()}
-    is_known = [char.isalpha() and _script(char) in scripts for char in map(chr, range(sys.maxunicode + 1))]
-    runs = np.flatnonzero(np.diff(is_known, prepend=False, append=False)).reshape(-1, 2)
-    ranges = "".join(rf"\x{{{first:x}}}-\x{{{end - 1:x}}}" for first, end in runs)
-    return f"[{ranges}]" if ranges else "(?!)"
-
+def _code_points(texts: list[str]) -> Ragged:
+    """Each text's characters, with a space before and after."""
+    code_points = np.frombuffer("".join(f" {text} " for text in texts).encode("utf-32-le"), "<u4")
+    return Ragged.of_sizes(code_points, [len(text) + 2 for text in texts])
 
-def _script(letter: str) -> str:
-    """The first word of the letter's Unicode name, such as LATIN or CJK."""
-    return unicodedata.name(letter, "").partition(" ")[0]
 
-
-def _find_scripts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = np.zeros(sys.maxunicode + 1, bool)
-    for batch in bounded_batches(batches, "text", TEXT_BYTES_AT_ONCE, TEXT_BYTES_AT_ONCE // TEXTS_AT_ONCE):
-        seen[np.frombuffer("".join(strings(batch["text"])).encode("utf-32-le"), "<u4")] = True
-    scripts = {_script(char) for char in map(chr, np.flatnonzero(seen)) if char.isalpha()}
-    yield pa.record_batch({"script": pa.array(sorted(scripts), pa.string())})
+def _scripts_of(code_points: np.ndarray) -> dict[int, str]:
+    """For each letter among them, the first word of its Unicode name, such as LATIN or CJK."""
+    letters = filter(str.isalpha, map(chr, np.flatnonzero(np.bincount(code_points))))
+    return {ord(letter): unicodedata.name(letter, "").partition(" ")[0] for letter in letters}
 
 
 def _count_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The texts' alphabet, and (trigram, text, occurrences) in trigram order. A run of non-letters is one space."""
-    code_points = np.frombuffer("".join(f" {text} " for text in texts).encode("utf-32-le"), "<u4")
-    padded = Ragged.of_sizes(code_points, [len(text) + 2 for text in texts])
+    padded = _code_points(texts)
+    code_points = padded.values
     present = np.flatnonzero(np.bincount(code_points))
     folded = [ord(char.lower()[0] if char.isalpha() else " ") for char in map(chr, present)]
     alphabet, places = np.unique(folded, return_inverse=True)
@@ -181,15 +194,15 @@ def _count_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def _bundle_languages(space: Hyperspace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = defaultdict(lambda: np.zeros(space.dimensions, np.int64))
+    totals, scripts = defaultdict(lambda: np.zeros(space.dimensions, np.int64)), set()
     for batch in bounded_batches(batches, "text", TEXT_BYTES_AT_ONCE, TEXT_BYTES_AT_ONCE // TEXTS_AT_ONCE):
-        labels = batch["lang"].dictionary_encode()
-        bundles = space.bundle(strings(batch["text"]), labels.indices.to_numpy())
-        for language, vector in zip(strings(labels.dictionary), bundles):
+        labels, texts = batch["lang"].dictionary_encode(), strings(batch["text"])
+        scripts.update(_scripts_of(_code_points(texts).values).values())
+        for language, vector in zip(strings(labels.dictionary), space.bundle(texts, labels.indices.to_numpy())):
             totals[language] += vector.astype(np.int64)
     for language, vector in totals.items():
         if vector.any():
-            yield pa.record_batch({"lang": [language], "vector": [vector]})
+            yield pa.record_batch({"lang": [language], "vector": [vector], "scripts": [sorted(scripts)]})
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Hyperdimensional language profiles: the algebra, held-out accuracy and odd rows."""
 
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -43,6 +44,26 @@ def test_held_out_documents_are_recognised(spark, sample):
     assert np.mean([row.lang_pred == row.lang for row in held_out]) >= 0.98
 
 
+def test_the_query_equals_cosines_with_plainly_summed_prototypes(spark, tmp_path):
+    rows = [(n, prose(5 + n, n, letters=letters), lang) for n, (lang, letters) in enumerate([*ALPHABETS.items()] * 9)]
+    spark.createDataFrame(rows, f"doc_id bigint, {LABELLED}").write.parquet(f"{tmp_path}/documents.parquet")
+    held_out = [zlib.crc32(str(n).encode()) % 4 == 2 for n, _, _ in rows]
+    profiles = [Hyperspace().bundle([text], np.zeros(1, int))[0].astype(float) for _, text, _ in rows]
+    taught = [(lang, profiles[n]) for n, _, lang in rows if not held_out[n]]
+    prototypes = {name: sum(profile for lang, profile in taught if lang == name) for name in ALPHABETS}
+    for row in queries.predicted_languages(spark, str(tmp_path)).collect():
+        own = profiles[row.doc_id] / np.linalg.norm(profiles[row.doc_id])
+        score, lang = max((own @ vector / np.linalg.norm(vector), lang) for lang, vector in prototypes.items())
+        assert row[1:] == (held_out[row.doc_id], lang, pytest.approx(score))
+
+
+def test_the_score_that_a_text_needs_rises_smoothly_with_its_length(labelled):
+    model, scores = fit_languages(labelled), np.linspace(0, 0.1, 201)
+    needed = [scores[model.recognises(["a" * n] * len(scores), scores)].min() for n in range(1, 300)]
+    assert needed[0] == 0 < 0.06 < needed[-1]
+    assert 0 <= np.diff(needed).min() <= np.diff(needed).max() < 0.003
+
+
 def test_the_model_does_not_depend_on_the_partitioning(labelled):
     one, many = fit_languages(labelled.coalesce(1)), fit_languages(labelled.repartition(7))
     assert one.languages == many.languages == tuple(ALPHABETS)
