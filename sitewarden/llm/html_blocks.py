@@ -42,7 +42,10 @@ OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False)
 class Element:
-    """A node of the tree. ``names`` is its class, id, role and itemprop; its blocks are ``first`` to ``end`` - 1."""
+    """A node of the tree. ``names`` is its class, id, role and itemprop; its blocks are ``first`` to ``end`` - 1.
+
+    ``anchor`` is the id alone.
+    """
 
     tag: str
     parent: Element | None = None
@@ -50,6 +53,7 @@ class Element:
     depth: int = 0
     first: int = 0
     end: int = 0
+    anchor: str = ""
 
     @property
     def make(self) -> tuple:
@@ -149,6 +153,7 @@ class _Builder:
         if tag in BLOCK_TAGS:
             names = " ".join(attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes)
             element = Element(tag, element, names, element.depth + 1, len(self._page.blocks))
+            element.anchor = attributes.get("id", "")
             self._page.elements.append(element)
             self._n_open[tag] += 1
             self._n_inline.append(Counter())

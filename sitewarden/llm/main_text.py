@@ -34,6 +34,12 @@ FURNITURE_WORDS = COMMENT_WORDS | frozenset(
     share sharing side sidebar signup skip social sponsor sponsored subscribe tags toolbar topbar trending werbung
     widget""".split()
 )
+# Those that may as well be what a section is about, as in "side-effects" and "related-work".
+TOPIC_WORDS = frozenset(
+    """advertising alert complementary consent cookie cookies copyright dialog discussion foot gdpr legal login menu
+    navigation notice popular rail recommended related replies reply respond responses search share sharing side
+    social sponsor tags trending""".split()
+)
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names that describe a state or a topic, such as "has-sidebar" and "tag-social".
@@ -41,7 +47,8 @@ MODIFIER = re.compile(r"(?<!\S)(?:tag|category)-\S+|(?<![a-z])(?:has|with|no)[-_
 
 NOTICE = re.compile(
     r"©|\b(?:all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)|our newsletter|share this"
-    r"|enable javascript)\b|^(?:advertisement|sponsored|subscribe|sign up|log in|related|read more)\b",
+    r"|enable javascript)\b|^(?:advertisement|sponsored|subscribe|sign up|log in|read more)\b"
+    r"|^related(?:$|:| (?:articles?|content|links|posts?|stor(?:y|ies))\b)",
     re.IGNORECASE,
 )
 ADVERT_LABEL = re.compile(r"\W*(?:advert(?:isement)?|sponsored(?: \w+)?|anzeige|publicité|publicidad)\W*", re.I)
@@ -50,9 +57,18 @@ COMMENTS_HEADING = re.compile(
     r"|leave a (?:comment|reply)",
     re.IGNORECASE,
 )
+# Without a count, these also head parts of an article.
+DOUBTFUL_HEADING = re.compile(r"(?:responses|replies):?", re.IGNORECASE)
+BYLINE = re.compile(
+    r"^(?:(?:\S+ ){1,3}(?:says|said|wrote):|reply$|posted by\b|@\w|[a-z]{3,}_?\d+:)"
+    r"|\b\d+ (?:minute|hour|day|week)s? ago$",
+    re.IGNORECASE,
+)
 # Elements that structure running text, and whose text counts for the container around them.
 TEXT_TAGS = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
 
+SENTENCE_ENDS = ".!?。\"”»"
+BYLINE_CHARS = 60
 FULL_BLOCK_CHARS = 200
 CAPACITY_PER_LOGIT = 100
 
@@ -74,6 +90,20 @@ class Features(NamedTuple):
     below_comments_heading: float = -8.0
 
 
+class NameEvidence(NamedTuple):
+    """What is known of a part of the article that one of TOPIC_WORDS names. As a default, its odds for furniture."""
+
+    bias: float = 0.9
+    is_named_by_class: float = 2.35
+    is_section: float = -0.75
+    opens_with_heading: float = -0.75
+    heading_spells_name: float = -1.0
+    unlinked_prose: float = -1.0
+    link_share: float = 5.0
+    opens_like_notice: float = 1.0
+    reads_as_thread: float = 4.0
+
+
 @dataclass(frozen=True)
 class Labeller:
     """The classifier's weights, and the log-odds that it costs to part adjacent blocks or like siblings."""
@@ -124,12 +154,12 @@ def describe_blocks(page: Page) -> Iterator[Features]:
     for n, block in enumerate(page.blocks):
         element, is_short = block.element, len(block.text) < FULL_BLOCK_CHARS
         if n > layout.body.first and not layout.in_furniture[element] and COMMENTS_HEADING.fullmatch(block.text):
-            comments_end = max(comments_end, element.parent.end if element.tag in HEADINGS else n + 1)
+            comments_end = comments_end if n < comments_end else layout.end_of_comments(n)
         in_article, is_headline = layout.is_in_article(element), n == layout.headline
         yield Features(
             bias=1,
             length=min(len(block.text) / FULL_BLOCK_CHARS, 1),
-            ends_sentence=block.text[-1] in ".!?。\"”»",
+            ends_sentence=block.text[-1] in SENTENCE_ENDS,
             link_share=block.link_share,
             in_furniture=layout.in_furniture[element] and not is_headline or bool(ADVERT_LABEL.fullmatch(block.text)),
             in_article=in_article,
@@ -148,6 +178,7 @@ class _Layout:
     def __init__(self, page: Page) -> None:
         self._page = page
         self._prose = [len(block.text) * (1 - block.link_share) for block in page.blocks]
+        self._n_bylines = [0, *accumulate(map(self._is_byline, range(len(page.blocks))))]
         self._words = {element: _name_words(element) for element in page.elements}
         self._lone_boxes = Counter(element.make for element in page.elements if _is_lone_box(element))
         self._container: dict[Element, Element] = {}
@@ -189,6 +220,31 @@ class _Layout:
         """The prose of an element's container, as a share of the body's."""
         return min(self._scores[self._container[element]] / max(self._scores[self.body], 1), 1)
 
+    def end_of_comments(self, start: int) -> int:
+        """Where the comments end that a block announces: at the next heading of its rank, or at once if none follow."""
+        blocks, heading = self._page.blocks, self._page.blocks[start].element
+        is_doubtful = DOUBTFUL_HEADING.fullmatch(blocks[start].text) and self.is_in_article(heading)
+        if heading.tag not in HEADINGS:
+            return start if is_doubtful else start + 1
+
+        def is_peer(other: Element) -> bool:
+            return other.tag in HEADINGS and other.tag <= heading.tag and other.depth <= heading.depth
+
+        end = next((n for n in range(start + 1, heading.parent.end) if is_peer(blocks[n].element)), heading.parent.end)
+        return start if is_doubtful and not self._reads_as_thread(start, end) else end
+
+    def _is_byline(self, block_no: int) -> bool:
+        """Whether a block signs a post, by its wording or as the short first line of a box."""
+        text, element = self._page.blocks[block_no].text, self._page.blocks[block_no].element
+        box = element if element.end - element.first > 1 else element.parent or element
+        opens_box = box.tag in ("article", "div", "li") and box.first == block_no < box.end - 1
+        is_label = len(text) < BYLINE_CHARS and text[-1] not in SENTENCE_ENDS and element.tag not in HEADINGS
+        return opens_box and is_label or bool(BYLINE.search(text, 0, BYLINE_CHARS))
+
+    def _reads_as_thread(self, first: int, end: int) -> bool:
+        """Whether at least every sixth of these blocks is a byline."""
+        return 6 * (self._n_bylines[end] - self._n_bylines[first]) >= end - first
+
     def _container_of(self, element: Element) -> Element:
         """A box around one block serves as a paragraph if it has no name, or is one of several of its make."""
         is_paragraph = _is_lone_box(element) and (not element.names or self._lone_boxes[element.make] > 1)
@@ -217,11 +273,38 @@ class _Layout:
             is_content = has_landmark or is_named_content and element.end - element.first > 2
             return element.tag in ("body", "main") or holds_page or is_content and share > 0.5
 
-        return {
-            element
-            for element in self._page.elements
-            if (element.tag in FURNITURE_TAGS or self._words[element] & FURNITURE_WORDS) and not is_wrapper(element)
-        }
+        def is_marked(element: Element) -> bool:
+            hits = self._words[element] & FURNITURE_WORDS
+            if element.tag in FURNITURE_TAGS or not hits <= TOPIC_WORDS:
+                return True
+            if not hits or element.first == element.end:
+                return False
+            outer, declared = element.parent, self._declared[element.parent]
+            is_below_headline = landmarks[element.first] > landmarks[outer.first] and outer in headline_parents
+            if not (is_below_headline or declared is not None and declared.tag == "article"):
+                return True
+            own_prose, own_chars = (totals[element.end] - totals[element.first] for totals in (prose, chars))
+            evidence = self._name_evidence(element, hits, own_prose, own_chars)
+            return sum(weight * value for weight, value in zip(NameEvidence(), evidence)) > 0
+
+        chars = [0, *accumulate(len(block.text) for block in self._page.blocks)]
+        headline_parents = {element.parent for element in self._page.elements if element.tag == "h1"}
+        return {element for element in self._page.elements if is_marked(element) and not is_wrapper(element)}
+
+    def _name_evidence(self, element: Element, hits: set[str], prose: float, n_chars: int) -> NameEvidence:
+        opening = self._page.blocks[element.first]
+        is_headed = opening.element.tag in HEADINGS
+        return NameEvidence(
+            bias=1,
+            is_named_by_class=not hits <= _words_of(element.anchor),
+            is_section=element.tag == "section",
+            opens_with_heading=is_headed,
+            heading_spells_name=is_headed and hits <= _words_of(opening.text),
+            unlinked_prose=min(prose / FULL_BLOCK_CHARS, 1),
+            link_share=1 - prose / n_chars,
+            opens_like_notice=bool(NOTICE.search(opening.text)) and element.tag not in HEADINGS,
+            reads_as_thread=self._reads_as_thread(element.first, element.end),
+        )
 
     def _find_body(self) -> Element:
         """The container with the most prose, where a headline above it or an article around it counts for much."""
@@ -263,4 +346,8 @@ def _is_lone_box(element: Element) -> bool:
 
 
 def _name_words(element: Element) -> set[str]:
-    return {word.lower() for word in NAME_WORD.findall(MODIFIER.sub(" ", element.names))} if element.names else set()
+    return _words_of(MODIFIER.sub(" ", element.names)) if element.names else set()
+
+
+def _words_of(name: str) -> set[str]:
+    return {word.lower() for word in NAME_WORD.findall(name)}

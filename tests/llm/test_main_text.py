@@ -85,6 +85,41 @@ def test_lists_tables_quotations_and_subheadings_belong_to_the_article():
         assert main_text(html) == f"{PARAGRAPHS[0]} Part one two a 1 said x y {PARAGRAPHS[3]}"
 
 
+@pytest.mark.parametrize("anchor", ["side-effects", "legal-status", "related-work", "discussion", "responses"])
+@pytest.mark.parametrize(
+    "section",
+    [
+        '<section id="{anchor}"><h2>{heading}</h2>{text}</section>',
+        '<div id="{anchor}"><h3>{heading}</h3>{text}</div>',
+        '<section id="{anchor}"><p>{heading}</p>{text}</section>',
+        '<h2 id="{anchor}">{heading}</h2>{text}',
+    ],
+)
+@pytest.mark.parametrize("outer", ["article", "div"])
+def test_a_section_whose_topic_sounds_like_furniture_stays(outer, section, anchor):
+    heading = anchor.replace("-", " ").capitalize()
+    inside = section.format(anchor=anchor, heading=heading, text=P[2] + P[3])
+    html = f"<nav>{LINKS}</nav><{outer}><h1>{TITLE}</h1>{P[0]}{inside}<h2>Outlook</h2>{P[0]}</{outer}>{FOOT}"
+    assert main_text(html) == " ".join([TITLE, PARAGRAPHS[0], heading, *PARAGRAPHS[2:], "Outlook", PARAGRAPHS[0]])
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        f'<section id="discussion"><h2>Discussion</h2>{COMMENTS}</section>',
+        f'<section id="related"><h2>Related</h2>{LINKS}</section>',
+        f'<section class="related"><h2>Related</h2>{OTHER}</section>',
+        f'<div class="legal">{OTHER}</div>',
+        f"<h2>Responses</h2>{COMMENTS}",
+        f"<h2>Responses</h2><p>Jo Doe says:</p>{OTHER}<p>ann_7: {PARAGRAPHS[2]}</p>",
+        f"<h2>2 responses</h2>{OTHER}{OTHER}",
+    ],
+)
+def test_comments_and_links_under_the_same_words_go_and_the_article_goes_on(furniture):
+    html = f"<article>{BODY}{furniture}<h2>Outlook</h2>{P[3]}</article>"
+    assert main_text(html) == " ".join([TITLE, *PARAGRAPHS, "Outlook", PARAGRAPHS[3]])
+
+
 def test_its_neighbours_keep_a_block_that_the_classifier_would_drop():
     html = f'<article>{P[0]}<p>See <a href="/r">the whole report on it</a>.</p>{P[3]}</article>'
     assert "whole report" in main_text(html) and "whole report" not in main_text(html, adjacency=0, kinship=0)
