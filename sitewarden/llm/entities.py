@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sitewarden.functions.columns import record
+from sitewarden.functions.columns import holds, record
 
 FEMALE, MALE, SURNAME = "female_name", "male_name", "surname"
 
@@ -77,17 +78,27 @@ TITLES = {
 }
 # Phrases after which two capitalised words are somebody's name.
 INTRODUCTIONS = "my name is|full name:|author:|signed by|regards,|sincerely,|mein name ist|je m'appelle|me llamo"
+# Names that are everyday words too. One of these alone is taken for a name only where the sentence suggests a person.
+EVERYDAY_WORDS = """angel april art august baker banks bell best bill bird black brown bush cook dawn day early faith
+    field fox frank gold grace grant gray green grey hall hill hope hunter jack joy june king lane little long love
+    march mark max may miles page park pat power price ray rich rob rock rose short snow stone strong sue summer west
+    white will winter wolf wood young""".split()
+REPORTING_VERBS = "said|says|asked|asks|told|tells|wrote|writes|replied|called|added|agreed|met"
 STREET_TYPES = "Street|Avenue|Road|Lane|Drive|Boulevard|Terrace"
 # Endings that show the gender of a Slavic or Greek surname.
 SURNAME_ENDING = r"(?:[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|ας|η)?"
 
-WORD_START = r"(?<![\p{L}\p{N}])"
-WORD_END = r"(?![\p{L}\p{N}])"
+# Thai, kana, Han and Hangul letters may stand right beside a number or a foreign word, and are no part of it.
+WORD_SYMBOL = r"[\p{L}\p{N}&&[^\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF\uAC00-\uD7AF]]"
+WORD_START = f"(?<!{WORD_SYMBOL})"
+WORD_END = f"(?!{WORD_SYMBOL})"
 NUMBER_END = r"(?!\d|\.\d)"
 CAPITALISED = r"(?:Ma?c|[OD]['’])?\p{Lu}\p{Ll}{1,30}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 HEXTET = r"[0-9A-Fa-f]{1,4}"
-CARD = r"\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
+TIMESTAMP = r"(?:19|20)\d\d(?:0[1-9]|1[0-2])[0-3]\d[0-2]\d[0-5]\d[0-5]\d(?:\d{3})?(?!\d)"
+CARD = rf"(?=\d)(?!{TIMESTAMP})" + r"(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})"
+ASSIGNMENT = r"""["']? ?[:=] ?["']?"""
 SSN = r"\d{3}-\d{2}-\d{4}"
 NATIONAL_PHONE = r"0\d(?:[ .]\d\d){4}|0\d{2,4}[ /-]\d{3,4} ?\d{4}"
 AMERICAN_PHONE = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
@@ -112,12 +123,19 @@ EMAIL = Format(
 )
 FORMATS = (
     EMAIL,
+    # Secrets run to the end of their token, however long. They have a digit or a sign, or are longer than a word.
+    Format("secret", r"(?s:.+?)", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----", r"-----END|\z"),
     Format(
         "secret",
-        r"(?=[\w+/.-]{0,99}\d)[\w+/-](?:[\w+/.-]{6,4000})[\w+/-]",
-        lead=r"""(?i:(?:(?:api|access|secret)[_-]?key|secret|token|passw(?:or)?d)["']? ?[:=] ?["']?|bearer )""",
+        r"""(?=\p{L}{0,11}[^\s\p{L}"',.;:)]|\p{L}{12})[^\s"']{5,}[^\s"',.;:)]""",
+        lead=f"(?i:pass(?:word|wd|phrase)){ASSIGNMENT}",
     ),
-    Format("secret", r"(?=[\w-]{0,99}\d)[\w-]{16,255}", lead=r"AKIA|gh[opsu]_|sk[_-]|xox[abp]-"),
+    Format(
+        "secret",
+        r"(?=[\w+/.-]{0,19}\d|[\w+/-]{20})[\w+/-][\w+/.-]{6,}[\w+/-]",
+        lead=f"(?i:(?:(?:api|access|secret)[_-]?key|secret|token){ASSIGNMENT}|bearer )",
+    ),
+    Format("secret", r"(?=[\w-]{0,31}\d|[\w-]{32})[\w-]{16,}", lead=r"AKIA|gh[opsu]_|sk[_-]|xox[abp]-"),
     Format("iban", r"\d{2}(?: ?[A-Z\d]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3}(?!\d))?", lead="[A-Z]{2}", tail=WORD_END),
     Format("card", CARD, r"(?<!\d\.)", NUMBER_END),
     Format("ssn", SSN, tail=NUMBER_END),
@@ -146,46 +164,75 @@ PERSON = (
     rf"|(?<=(?i:{INTRODUCTIONS})\s){CAPITALISED} )"
     rf"(?:\p{{Lu}}\. ){{0,2}}{CAPITALISED}(?:-{CAPITALISED})?{WORD_END}"
 )
-# Every format holds one of these, which are far quicker to look for.
-TELLTALE = "[0-9@:]"
+# Finds two neighbouring capitalised words without consuming the second, which may begin the next pair.
+NAME_PAIR = rf"(?=\p{{Lu}}){WORD_START}(?=(\p{{Lu}}[\p{{L}}'’]++ \p{{Lu}}(?:['’]\p{{Lu}})?\p{{L}}++))"
+# Every format holds one of these signs or words, which are far quicker to look for.
+TELLTALE_SIGN = "[0-9@:=_-]"
+TELLTALE_WORDS = ("AKIA", "earer ", "EARER ")
+
+
+def may_have_entities(text: Column) -> Column:
+    """Whether a text holds personal data, or two words that another text could show to be a name. False for null."""
+    has_telltale = reduce(or_, map(text.contains, TELLTALE_WORDS), text.rlike(TELLTALE_SIGN))
+    has_name = text.rlike(rf"(?=[\p{{Lu}}гκ])(?:{NAME_PAIR}|{PERSON})")
+    return holds(has_telltale & text.rlike(WORD_START + STRUCTURED) | has_name)
+
+
+def full_names(text: Column) -> Column:
+    """The distinct names that a text shows to be names, each as its words in lower case without titles or initials."""
+
+    def words(person: Column) -> Column:
+        untitled = F.regexp_replace(person, f"^(?:{TITLE} )+", "")
+        return F.lower(F.array_join(F.regexp_extract_all(untitled, F.lit(CAPITALISED), 0), " "))
+
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PERSON), 0), words))
+
+
+def name_pairs(text: Column) -> Column:
+    """A text's distinct pairs of neighbouring capitalised words, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(NAME_PAIR), 1), F.lower))
 
 
-def has_entities(text: Column) -> Column:
-    """Whether a text holds any personal data. False for null."""
-    return F.coalesce(text.rlike(TELLTALE) & text.rlike(WORD_START + STRUCTURED) | text.rlike(PERSON), F.lit(False))
+def mention_pattern(names: Column) -> Column:
+    """The expression that finds a text's mentions: every format, and any capitalised word of its ``names``."""
+    words = F.array_remove(F.array_distinct(F.split(F.array_join(names, " "), " ")), "")
 
+    def any_of(choices: Column) -> Column:
+        return F.concat(F.lit("(?iu:"), F.concat_ws("|", choices, F.lit("(?!)")), F.lit(")"))
 
-def mention_pattern(text: Column) -> Column:
-    """The expression that finds this text's mentions: every format, and any word of a full name that it gives."""
-    people = F.array_join(F.regexp_extract_all(text, F.lit(PERSON), 0), " ")
-    names = F.regexp_extract_all(F.regexp_replace(people, f"{WORD_START}{TITLE} ", ""), F.lit(CAPITALISED), 0)
-    choices = F.concat_ws("|", F.array_distinct(names), F.lit("(?!)"))
-    return F.concat(F.lit(rf"{WORD_START}(?:{STRUCTURED}|(?=\p{{Lu}})(?:"), choices, F.lit(f"){WORD_END})"))
+    own, everyday = any_of(words), any_of(F.filter(words, lambda word: word.isin(EVERYDAY_WORDS)))
+    in_context = (
+        rf"(?!%2$s{WORD_END})"
+        rf"|(?<={WORD_START}(?:{TITLE}|%1$s|\p{{Lu}}\.)[ -])"
+        rf"|(?=\p{{L}}++(?:[ -](?=\p{{Lu}})(?:\p{{Lu}}\. ){{0,2}}%1$s|['’]s| (?:{REPORTING_VERBS})){WORD_END})"
+        r"|(?<=\p{Ll} )(?=\p{L}++[.,;?!])"
+    )
+    layout = rf"{WORD_START}(?:%3$s|(?=\p{{Lu}})(?=%1$s{WORD_END})(?:{in_context})%1$s{WORD_END})"
+    return F.format_string(layout, own, everyday, F.lit(STRUCTURED))
 
 
 def titled_names(text: Column) -> Column:
-    """A struct that lists by gender the given names whose gender a title shows, as in "Mrs Ngozi Okafor"."""
+    """Each given name (``word``, in lower case) whose ``gender`` a title shows, as in "Mrs Ngozi Okafor"."""
 
-    def after(title: str) -> Column:
-        pattern = rf"{WORD_START}(?:{title}) ({CAPITALISED}) {CAPITALISED}"
-        return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
+    def after_title(gender: str) -> Column:
+        found = F.regexp_extract_all(text, F.lit(rf"{WORD_START}(?:{TITLES[gender]}) ({CAPITALISED}) {CAPITALISED}"), 1)
+        return F.transform(found, lambda name: record(word=F.lower(name), gender=gender))
 
-    return record(**{gender: after(TITLES[gender]) for gender in (FEMALE, MALE)})
+    return F.concat(after_title(FEMALE), after_title(MALE))
 
 
-def parse_mention(mention: Column, titled: Column) -> Column:
-    """A mention's ``kind``, ``lead``, ``body`` and ``tail``. ``titled`` comes from ``titled_names``."""
+def parse_mention(mention: Column, gender: Column) -> Column:
+    """A mention's ``kind``, ``lead``, ``body`` and ``tail``. A word that is no listed name has the ``gender`` given."""
 
-    def parsed(form: Format, applies: Column | None = None) -> tuple[Column, Column]:
-        pattern = f"^({form.lead})({form.body})({form.tail})$"
+    def parsed(form: Format) -> tuple[Column, Column]:
+        pattern = rf"\A({form.lead})({form.body})({form.tail})\z"
         lead, body, tail = (F.regexp_extract(mention, pattern, group) for group in (1, 2, 3))
-        parts = record(kind=form.kind, lead=lead, body=body, tail=tail)
-        return mention.rlike(pattern) if applies is None else applies, parts
+        return mention.rlike(pattern), record(kind=form.kind, lead=lead, body=body, tail=tail)
 
-    def is_given_name(gender: str) -> Column:
-        known = [name for script in SCRIPTS for name in script.given_names[gender]]
-        return mention.isin(known) | F.array_contains(titled[gender], mention)
+    def listed_as(kind: str) -> Column:
+        return F.when(F.lower(mention).isin([name.lower() for s in SCRIPTS for name in s.given_names[kind]]), kind)
 
-    cases = [*map(parsed, FORMATS), *(parsed(Format(gender, ".+"), is_given_name(gender)) for gender in (FEMALE, MALE))]
-    _, surname = parsed(Format(SURNAME, "..+?", tail=SURNAME_ENDING))
+    gender = F.coalesce(listed_as(FEMALE), listed_as(MALE), gender)
+    cases = [*map(parsed, FORMATS), (gender.isNotNull(), record(kind=gender, lead="", body=mention, tail=""))]
+    _, surname = parsed(Format(SURNAME, "..+?", tail=f"(?iu:{SURNAME_ENDING})"))
     return reduce(lambda so_far, case: so_far.when(*case), cases, F).otherwise(surname)

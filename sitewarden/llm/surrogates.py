@@ -4,6 +4,9 @@ An *entity* is a mention without its case and separators, so ``4111 1111`` and `
 corpus draws a surrogate from a keyed hash. A draw that is a real value of the corpus, or that another entity holds,
 is repeated. So one entity has one surrogate everywhere, two entities never share one, and nobody's data comes back as
 the stand-in for somebody else's.
+
+Names are settled over the whole corpus. A full name that any text shows to be one is replaced in every text, and a
+given name has the gender that most titles before it show.
 """
 
 from __future__ import annotations
@@ -16,10 +19,11 @@ from string import ascii_lowercase, digits
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewarden.functions.columns import named
+from sitewarden.functions.columns import length_of, named, or_empty
 from sitewarden.llm import entities
 from sitewarden.llm.entities import FEMALE, LATIN, LETTER_RANGES, MALE, SCRIPTS, SURNAME, Script
 from sitewarden.llm.tables import let, saved
+from sitewarden.operators.skew import join_summary
 
 SYMBOL = r"[\p{L}\p{N}]"
 NAME_KINDS = (FEMALE, MALE, SURNAME)
@@ -47,42 +51,40 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Covers e-mail, street, IP and MAC addresses, phone, card, social-security and bank-account numbers, secrets, and
     people named with a title, a common given name or an introduction such as "my name is", including later mentions
-    by one word. Names keep their gender and script, and other values their layout, case and script. A card number or
-    IBAN passes its checksum exactly if the original did.
+    by one word or in capitals. Names keep their gender and script, and other values their layout, case and script.
+    A card number or IBAN passes its checksum exactly if the original did.
 
-    Null, empty and clean texts pass unchanged and are never shuffled; very long ones are searched whole. Every row
-    stays, repeated or not, and needs no id. Other columns pass through, except those with the two new names.
+    Null, empty and clean texts pass unchanged; very long ones are searched whole. Every row stays, repeated or not,
+    and needs no id. Other columns pass through, except those with the two new names. The key appears in no plan.
     """
     if not key:
         raise ValueError("surrogates need a key")
     docs = docs.drop("n_entities", "entity_types")
-    text = F.col("text")
-    is_affected = entities.has_entities(text)
-    rows = docs.where(is_affected).select(
+    is_suspect = entities.may_have_entities(F.col("text"))
+    suspects = docs.where(is_suspect).select(
+        F.monotonically_increasing_id().alias("row_no"),
         F.struct("*").alias("row"),
-        entities.mention_pattern(text).alias("pattern"),
-        entities.titled_names(text).alias("titled"),
+        entities.full_names(F.col("text")).alias("names"),
+        entities.titled_names(F.col("text")).alias("titled"),
     )
-    found = F.regexp_extract_all("row.text", F.col("pattern"), 0)
-    mentions = let(F.col("titled"), lambda titled: F.transform(found, lambda m: entities.parse_mention(m, titled)))
-    affected = saved(
-        rows.select(
-            F.monotonically_increasing_id().alias("row_no"),
-            F.col("row").withField("text", F.lit("")).alias("rest"),
-            F.split("row.text", F.col("pattern")).alias("gaps"),
-            mentions.alias("mentions"),
-        ),
-        "mentions",
+    suspects = saved(suspects, "suspects")
+    cut = _with_recalled_names(suspects).withColumn("pattern", entities.mention_pattern(F.col("names")))
+    cut = cut.select(
+        "row_no",
+        F.col("row").withField("text", F.lit("")).alias("rest"),
+        F.split("row.text", F.col("pattern")).alias("gaps"),
+        F.regexp_extract_all("row.text", F.col("pattern"), 0).alias("mentions"),
     )
+    cut = saved(cut, "mentions")
 
-    rewritten = affected.join(_replacements(affected, key), "row_no")
-    new_text = F.array_join(F.zip_with("gaps", "replacements", lambda gap, new: F.concat_ws("", gap, new)), "")
+    rewritten = cut.join(_replacements(cut, _settled_genders(suspects), key), "row_no", "left")
+    new_text = F.array_join(F.zip_with("gaps", or_empty("replacements"), _joined), "")
     changed = rewritten.select(
         *(new_text.alias(name) if name == "text" else F.col("rest")[name].alias(name) for name in docs.columns),
-        F.size("replacements").alias("n_entities"),
-        "entity_types",
+        length_of("replacements").alias("n_entities"),
+        or_empty("entity_types").alias("entity_types"),
     )
-    unchanged = docs.where(~is_affected).select(*map(named, docs.columns), F.lit(0), F.array().cast("array<string>"))
+    unchanged = docs.where(~is_suspect).select(*map(named, docs.columns), F.lit(0), F.array().cast("array<string>"))
     return changed.union(unchanged)
 
 
@@ -91,10 +93,11 @@ def assign_surrogates(real: DataFrame, key: str) -> DataFrame:
 
     Of entities with the same draw, the first by kind and value keeps it. Only those that lost draw again.
     """
-    pending, settled = real, []
+    pending, settled, keys = real, [], _keys_by_kind(real.sparkSession, key)
     for attempt in range(MAX_ATTEMPTS):
-        seed = F.sha2(F.concat_ws("\n", F.lit(key), "kind", "value", F.lit(attempt)), 256)
-        drawn = pending.withColumn("surrogate", let(seed, lambda keyed: _Draw(keyed, attempt).surrogate()))
+        seed = F.sha2(F.concat_ws("\n", "key", "value", F.lit(attempt)), 256)
+        surrogate = let(seed, lambda keyed: _Draw(keyed, attempt).surrogate())
+        drawn = pending.join(F.broadcast(keys), "kind").select("kind", "value", surrogate.alias("surrogate"))
         taken = reduce(DataFrame.union, [done.select("surrogate") for done in settled], real.select("value"))
         claims = drawn.unionByName(taken.toDF("surrogate"), allowMissingColumns=True)
         # A value that is taken claims itself with a null kind, which sorts first.
@@ -108,16 +111,42 @@ def assign_surrogates(real: DataFrame, key: str) -> DataFrame:
     raise RuntimeError(f"some entities found no free surrogate in {MAX_ATTEMPTS} draws")
 
 
-def _replacements(affected: DataFrame, key: str) -> DataFrame:
-    """For each ``row_no``, what its mentions become, in their order."""
+def _keys_by_kind(spark: SparkSession, key: str) -> DataFrame:
+    """A key for each kind of entity. The optimiser makes plain rows of this, of which a plan shows no value."""
+    kinds = sorted({*NAME_KINDS, *(form.kind for form in entities.FORMATS)})
+    table = spark.sql(f"VALUES {', '.join(f'({kind!r})' for kind in kinds)} AS kinds(kind)")
+    return table.withColumn("key", F.sha2(F.concat_ws("\n", F.lit(key), "kind"), 256))
+
+
+def _with_recalled_names(suspects: DataFrame) -> DataFrame:
+    """Add to each text's ``names`` its pairs of words that are a name, or part of one, anywhere in the corpus."""
+    words = F.split("name", " ")
+    pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
+    known = suspects.select(F.explode("names").alias("name")).select(F.explode(pairs).alias("pair")).distinct()
+    found = suspects.select("row_no", F.explode(or_empty(entities.name_pairs(F.col("row.text")))).alias("pair"))
+    recalled = join_summary(found, known, ["pair"]).groupBy("row_no").agg(F.collect_list("pair").alias("recalled"))
+    with_recalled = suspects.join(saved(recalled, "recalled-names"), "row_no", "left")
+    return with_recalled.withColumn("names", F.concat("names", or_empty("recalled")))
+
+
+def _settled_genders(suspects: DataFrame) -> DataFrame:
+    """For each given name (``word``) after a title, its commonest ``gender``; of two, the first in the alphabet."""
+    return suspects.select(F.inline("titled")).groupBy("word").agg(F.mode("gender", deterministic=True).alias("gender"))
+
+
+def _replacements(cut: DataFrame, genders: DataFrame, key: str) -> DataFrame:
+    """For each ``row_no`` with mentions, what they become, in their order."""
     kind, body, surrogate = F.col("kind"), F.col("body"), F.col("surrogate")
     value = F.when(kind == "ipv4", body).otherwise(F.regexp_replace(F.lower(body), r"[^\p{L}\p{N}]", ""))
-    mentions = affected.select("row_no", F.posexplode("mentions").alias("place", "mention"))
-    mentions = mentions.select("row_no", "place", "mention.*").withColumn("value", value)
+    words = cut.select("row_no", F.posexplode("mentions").alias("place", "mention"))
+    gendered = join_summary(words.withColumn("word", F.lower("mention")), genders, ["word"], "left")
+    parts = F.inline(F.array(entities.parse_mention(F.col("mention"), F.col("gender"))))
+    mentions = saved(gendered.select("row_no", "place", parts).withColumn("value", value), "parsed-mentions")
     real = saved(mentions.select("kind", "value").distinct(), "entities")
 
     new_body = (
         F.when(kind == "ipv4", surrogate)
+        .when(kind.isin(*NAME_KINDS) & (body == F.upper(body)), F.upper(surrogate))
         .when(kind.isin(*NAME_KINDS), F.initcap(surrogate))
         .otherwise(_in_layout_of(body, surrogate))
     )
@@ -135,7 +164,11 @@ def _in_layout_of(original: Column, surrogate: Column) -> Column:
         F.split(surrogate, ""),
         lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
-    return F.array_join(F.zip_with(F.split(original, SYMBOL), cased, lambda gap, new: F.concat_ws("", gap, new)), "")
+    return F.array_join(F.zip_with(F.split(original, SYMBOL), cased, _joined), "")
+
+
+def _joined(gap: Column, new: Column) -> Column:
+    return F.concat_ws("", gap, new)
 
 
 def _luhn_sum(number: Column) -> Column:
