@@ -5,8 +5,9 @@ numbers, names, units and pronouns by typed placeholders, whose original values
 are hash-joined with the benchmark's, and neighbouring hits form passages. A re-parameterised question fills its slots
 consistently: what was one value stays one value, and two names stay two. Text that only has the same shape does not.
 
-All that a document shares with the benchmark is its *excerpt*. Each distinct excerpt is aligned with the items once, so
-a passage that many documents and many items hold never yields a pair for each of them.
+Items with the same template, whose slots repeat in the same pattern, are one *family*: whatever re-parameterises one
+of them re-parameterises all. All that a document shares with the benchmark is its *excerpt*. Each distinct excerpt is
+aligned once with each family, so neither many copies of a passage nor many items of a template multiply the work.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ from sitewarden.llm.words import WordMemo, hash_words, strings
 from sitewarden.operators.skew import join_summary
 
 WORD, NUMBER, NAME, UNIT, PRONOUN = range(5)
+SLOT_KINDS = (NUMBER, NAME, UNIT)
 
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
@@ -59,7 +62,8 @@ TOKEN = regex.compile(
 )
 
 WINDOWS = """id bigint, n_tokens bigint, is_template boolean, key bigint, position bigint,
-    kinds array<bigint>, `values` array<bigint>"""
+    family bigint, kinds array<bigint>, `values` array<bigint>"""
+_FIGURES = ("coverage", "changed_slots", "quoted_item_id")
 
 
 @dataclass(frozen=True)
@@ -79,75 +83,93 @@ class Matching:
 
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The best passage for each pair of a document (doc_id, text) and an item (item_id, text) that it leaks.
+    """The best passage for each pair of a document (doc_id, text) and a family of items (item_id, text) that it leaks.
 
-    Returns doc_id, item_id, ``coverage`` of the item, ``consistency`` of the slots, ``changed_slots``, and the
-    passage's ``first_token`` and ``end_token`` in the document. Of equal passages, the first is reported.
+    Returns doc_id, the family's least ``item_id`` and its ``n_items``, the ``coverage`` of an item, the
+    ``consistency`` of the slots, and the passage's ``first_token`` and ``end_token`` in the document. A word-for-word
+    passage names its ``quoted_item_id``; for another, ``changed_slots`` counts the values that differ from those of
+    the family's first item. Of equal passages, the first is reported. Odd rows fare as in ``flag_contaminated``.
     """
     holders, leaks = _match_excerpts(docs, benchmark, matching)
     places = [(F.col("origin") + F.col(name)).alias(name) for name in ("first_token", "end_token")]
-    return join_summary(holders, leaks, ["excerpt"]).select(
-        "doc_id", "item_id", "coverage", "consistency", "changed_slots", *places
-    )
+    leaked = join_summary(holders, leaks, ["excerpt"]).join(docs.select("doc_id", _row_key().alias("id")), "id")
+    return leaked.select("doc_id", "item_id", "n_items", "consistency", *_FIGURES, *places)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """For each row of ``docs``: doc_id, ``contaminated``, ``n_items``, and the best-covered item with its figures.
+    """For each row of ``docs``: doc_id, ``contaminated``, ``n_items``, and the figures of its best ``leaked_passages``.
 
     Null and empty texts are clean, and very long ones are searched whole. Items that are null or have fewer than
-    ``min_fixed`` tokens match nothing, and so does an empty benchmark. Of equally covered items the smallest id is
-    named. Rows that share a doc_id, or whose doc_id is null, share one verdict. Other columns are ignored.
+    ``min_fixed`` tokens match nothing, and so does an empty benchmark. Of equally covered families a quoted one is
+    named, and then that with the smallest id. Each row is judged by its own text, even if its doc_id is null or
+    repeated. Other columns are ignored.
     """
     holders, leaks = _match_excerpts(docs, benchmark, matching)
-    figures = F.struct(-F.col("coverage"), "item_id", "coverage", "changed_slots")
-    verdicts = leaks.groupBy("excerpt").agg(F.count("*").alias("n_items"), F.min(figures).alias("best"))
-    leaked = join_summary(holders, verdicts, ["excerpt"]).withColumnRenamed("doc_id", "leaked_id")
-    return docs.select("doc_id").join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left").select(
+    figures = F.struct(-F.col("coverage"), "is_template", "item_id", *_FIGURES)
+    verdicts = leaks.groupBy("excerpt").agg(F.sum("n_items").alias("n_items"), F.min(figures).alias("best"))
+    leaked = join_summary(holders, verdicts, ["excerpt"])
+    return docs.select("doc_id", _row_key().alias("id")).join(leaked, "id", "left").select(
         "doc_id",
         F.col("best").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
         "best.item_id",
-        "best.coverage",
-        "best.changed_slots",
+        *[f"best.{name}" for name in _FIGURES],
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``docs`` that ``flag_contaminated`` finds clean, with all their columns."""
     holders, leaks = _match_excerpts(docs, benchmark, matching)
-    leaked = saved(join_summary(holders, leaks.select("excerpt").distinct(), ["excerpt"]).select("doc_id"), "leaked")
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
+    leaked = saved(join_summary(holders, leaks.select("excerpt").distinct(), ["excerpt"]).select("id"), "leaked")
+    return docs.join(leaked, _row_key() == leaked["id"], "left_anti")
+
+
+def _row_key() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
 def _match_excerpts(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
-    """Which document holds which ``excerpt`` from the token ``origin`` on, and each excerpt's best passage per item."""
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("id"), F.col("text").cast("string"))
-    index = saved(items.mapInArrow(partial(_item_windows, matching), WINDOWS), "benchmark-windows")
+    """Which row (``id``) holds which ``excerpt`` from the token ``origin`` on, and its best passage per family."""
+    index = _family_windows(benchmark, matching)
     windows = saved(_shared_windows(docs, index), "shared-windows")
-    distinct = windows.drop("doc_id", "origin").distinct()
-    hits = distinct.join(index.withColumnRenamed("id", "item_id"), ["is_template", "key"])
-
+    hits = windows.drop("id", "origin").distinct().join(index, ["is_template", "key"])
     passages = _passages(hits, matching).where(
         ((F.col("n_covered") >= matching.min_tokens) | (F.col("coverage") >= matching.min_coverage))
         & (F.col("consistency") >= matching.min_consistency)
     )
-    best_first = Window.partitionBy("excerpt", "item_id").orderBy(F.desc("coverage"), "changed_slots", "first_token")
+    best_first = Window.partitionBy("excerpt", "family").orderBy(
+        F.desc("coverage"), "changed_slots", "is_template", "first_token"
+    )
     best = passages.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") == 1)
-    return windows.select("doc_id", "excerpt", "origin").distinct(), best
+    return windows.select("id", "excerpt", "origin").distinct(), best
+
+
+def _family_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each family's distinct windows, with the values of the first item that has one and how many items do."""
+    items = benchmark.select(F.col("item_id").cast("bigint").alias("id"), F.col("text").cast("string")).distinct()
+    windows = saved(items.mapInArrow(partial(_item_windows, matching), WINDOWS), "benchmark-windows")
+    families = windows.groupBy("family").agg(
+        F.min("id").alias("item_id"), F.count_distinct(F.struct("id")).alias("n_items")
+    )
+    distinct = windows.groupBy("family", "n_tokens", "is_template", "key", "position", "kinds").agg(
+        F.min(F.struct("id", "values"))["values"].alias("values"),
+        F.struct(F.count("*").alias("n_items"), F.min("id").alias("first_id")).alias("holders"),
+    )
+    return saved(join_summary(distinct, families, ["family"]), "family-windows")
 
 
 def _shared_windows(docs: DataFrame, index: DataFrame) -> DataFrame:
     """The documents' windows that ``index`` has too, each ``at`` its distance from the first of its document."""
     widths = [width for (width,) in index.select(F.size("kinds")).distinct().collect()]
     scan = partial(_document_windows, widths, Sieve.of(index, F.col("key")))
-    candidates = id_and_text(docs).toDF("id", "text").mapInArrow(scan, WINDOWS)
+    candidates = id_and_text(docs).select(_row_key().alias("id"), "text").mapInArrow(scan, WINDOWS)
     origin = F.min("position").over(Window.partitionBy("id"))
     placed = candidates.join(index, ["is_template", "key"], "left_semi").select(
         "id", "is_template", "key", origin.alias("origin"), (F.col("position") - origin).alias("at"), "values"
     )
     excerpt = F.sum(F.xxhash64("is_template", "key", "at", "values").cast("decimal(19,0)"))
     named = placed.withColumn("excerpt", excerpt.over(Window.partitionBy("id")))
-    return named.withColumnsRenamed({"id": "doc_id", "values": "found"})
+    return named.withColumnRenamed("values", "found")
 
 
 def _canonicalise(words: pa.Array) -> Ragged:
@@ -170,10 +192,20 @@ def _views(tokens: Ragged) -> Iterator[tuple[bool, np.ndarray]]:
     yield True, np.where(kinds == WORD, values, placeholders.take(kinds.view(np.int64)))
 
 
+def _families(tokens: Ragged) -> np.ndarray:
+    """For each item, a hash of its template and of which earlier slot each slot repeats."""
+    templates, hashes = Ragged(dict(_views(tokens))[True], tokens.offsets), []
+    for template, own in zip(templates, tokens, strict=True):
+        slots = own[np.isin(own[:, 1], SLOT_KINDS), 0]
+        _, firsts, places = np.unique(slots, return_index=True, return_inverse=True)
+        hashes.append(xxhash.xxh3_64_intdigest(template.tobytes() + firsts[places].tobytes()))
+    return np.array(hashes, np.uint64).view(np.int64)
+
+
 def _window_rows(
-    ids: pa.Array, tokens: Ragged, is_template: bool, keys: np.ndarray, starts: np.ndarray, width: int
+    texts: pa.RecordBatch, tokens: Ragged, is_template: bool, keys: np.ndarray, starts: np.ndarray, width: int
 ) -> pa.RecordBatch:
-    """The windows at ``starts`` that lie within one text."""
+    """The windows at ``starts`` that lie within one of ``texts`` (id, family)."""
     owners = np.searchsorted(tokens.offsets, starts, side="right") - 1
     is_inside = starts + width <= tokens.offsets[owners + 1]
     starts, owners = starts[is_inside], owners[is_inside]
@@ -181,11 +213,12 @@ def _window_rows(
     ends = np.arange(len(starts) + 1, dtype=np.int32) * width
     return pa.record_batch(
         {
-            "id": ids.take(owners),
+            "id": texts["id"].take(owners),
             "n_tokens": tokens.sizes[owners],
             "is_template": np.full(len(starts), is_template),
             "key": keys[starts].view(np.int64),
             "position": starts - tokens.offsets[owners],
+            "family": texts["family"].take(owners),
             "kinds": pa.ListArray.from_arrays(ends, kinds * is_template),
             "values": pa.ListArray.from_arrays(ends, values.copy()),
         }
@@ -196,6 +229,7 @@ def _item_windows(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iter
     canonicalise = WordMemo(_canonicalise)
     for batch in bounded_batches(batches, "text"):
         tokens = canonicalise(batch["text"])
+        batch = batch.append_column("family", _families(tokens))
         width_at = np.minimum(tokens.sizes, matching.window)[tokens.owners]
         for is_template, hashes in _views(tokens):
             n_fixed = np.append(0, np.cumsum(hashes == tokens.values[:, 0]))
@@ -203,22 +237,23 @@ def _item_windows(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iter
                 keys = window_hashes(hashes, width)
                 is_telling = n_fixed[width:] - n_fixed[:-width] >= matching.min_fixed
                 starts = np.flatnonzero(is_telling & (width_at[: len(keys)] == width))
-                yield _window_rows(batch["id"], tokens, is_template, keys, starts, width)
+                yield _window_rows(batch, tokens, is_template, keys, starts, width)
 
 
 def _document_windows(widths: list[int], sieve: Sieve, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     canonicalise = WordMemo(_canonicalise)
     for batch in bounded_batches(batches, "text"):
         tokens = canonicalise(batch["text"])
+        batch = batch.append_column("family", pa.nulls(len(batch), pa.int64()))
         for is_template, hashes in _views(tokens):
             for width in widths:
                 keys = window_hashes(hashes, width)
-                yield _window_rows(batch["id"], tokens, is_template, keys, np.flatnonzero(sieve.passes(keys)), width)
+                yield _window_rows(batch, tokens, is_template, keys, np.flatnonzero(sieve.passes(keys)), width)
 
 
 def _passages(hits: DataFrame, matching: Matching) -> DataFrame:
-    """Join up the hits that put an item at nearly the same place in an excerpt, and check their slots."""
-    keys = ["excerpt", "item_id", "is_template"]
+    """Join up the hits that put a family at nearly the same place in an excerpt, and check their slots."""
+    keys = ["excerpt", "family", "is_template"]
     shift = F.col("at") - F.col("position")
     by_shift = Window.partitionBy(*keys).orderBy(shift)
     is_break = shift - F.lag(shift).over(by_shift) >= matching.min_fixed
@@ -232,14 +267,15 @@ def _passages(hits: DataFrame, matching: Matching) -> DataFrame:
         ),
     )
     numbered = hits.withColumn("is_break", is_break).withColumn("passage", F.count_if("is_break").over(by_shift))
-    passages = numbered.groupBy(*keys, "passage").agg(
+    passages = numbered.groupBy(*keys, "passage", "item_id", "n_items", "n_tokens").agg(
         F.flatten(F.collect_list(aligned)).alias("tokens"),
-        F.max("n_tokens").alias("n_tokens"),
+        # The window that the fewest items have tells them apart best.
+        F.min(F.when(~F.col("is_template"), F.col("holders")))["first_id"].alias("quoted_item_id"),
         F.min("at").alias("first_token"),
         F.max(F.col("at") + F.size("kinds")).alias("end_token"),
     )
 
-    slots = F.filter("tokens", lambda token: token["kind"].isin(NUMBER, NAME, UNIT))
+    slots = F.filter("tokens", lambda token: token["kind"].isin(*SLOT_KINDS))
     names = F.filter("tokens", lambda token: token["kind"] == NAME)
     split_values = _n_distinct(slots, "was", "now") - _n_distinct(slots, "was")
     merged_names = _n_distinct(names, "was", "now") - _n_distinct(names, "now")

@@ -1,5 +1,7 @@
 """Benchmark leaks: verbatim, re-parameterised, and look-alikes that must stay. All questions are made up."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,7 +60,8 @@ def test_changed_slots_are_counted(verdicts):
 
 def test_odd_rows_stay_and_a_leak_at_the_end_of_a_long_text_goes(spark, benchmark):
     halves = [" ".join(words(60, 2)[:7]), " ".join(words(60, 2)[7:14])]
-    clean = [*enumerate([*ODD_TEXTS, *halves]), (50, "twice"), (50, "twice")]
+    clean = [*enumerate([*ODD_TEXTS, *halves]), (50, "twice"), (50, "twice"), (61, "another text")]
+    clean.insert(0, (None, "without an id"))
     leaks = [(60, f"{prose(300_000, 0)} {ORIGINAL}"), (None, ORIGINAL), (61, ORIGINAL), (61, ORIGINAL)]
     docs = spark.createDataFrame(clean + leaks, DOCS).coalesce(1).withColumns({"key": F.lit(1), "item_id": F.lit(2)})
     assert drop_contaminated(docs, benchmark).orderBy("doc_id").collect() == [(*row, 1, 2) for row in clean]
@@ -76,6 +79,27 @@ def test_a_template_of_many_items_and_many_documents_is_aligned_once(spark, monk
     assert n_hits[0] == n_hits[1]
 
 
+def test_re_parameterised_questions_against_a_plain_matcher_and_hits_that_ignore_the_items(spark, monkeypatch):
+    n_hits, passages, dice = [], decontamination._passages, random.Random(0)
+    monkeypatch.setattr(decontamination, "_passages", lambda *args: n_hits.append(args[0].count()) or passages(*args))
+    name, number, unit = ["Zoë", "Ravi"], [7, 9], ["km", "miles"]
+    fills = [list(map(dice.choice, [name, number, unit, name, number, unit, name, name])) for _ in range(150)]
+
+    def n_conflicts(was, now):
+        names = {(was[n], now[n]) for n in (0, 3, 6, 7)}
+        return len(set(zip(was, now))) - len(set(was)) + len(names) - len({value for _, value in names})
+
+    for n_items in (4, 60):
+        items = [["Anna", 100 + n, "feet", "Ben", 3, "feet", ["Anna", "Cleo"][n % 2], "Ben"] for n in range(n_items)]
+        benchmark = spark.createDataFrame([(n, QUESTION.format(*item, "he")) for n, item in enumerate(items)], ITEMS)
+        docs = documents(spark, [QUESTION.format(*fill, "he") for fill in [*fills, items[3]]])
+        *found, quoting = flag_contaminated(docs, benchmark).orderBy("doc_id").collect()
+        leaks = [[n for n, item in enumerate(items) if 1 - n_conflicts(item, fill) / 8 >= 0.85] for fill in fills]
+        assert [(row.n_items, row.item_id) for row in found] == [(len(own), min(own, default=None)) for own in leaks]
+        assert len(set(map(len, leaks))) == 3 and quoting.quoted_item_id == 3
+    assert n_hits[0] == n_hits[1]
+
+
 def test_empty_tables(spark, benchmark):
     assert flag_contaminated(documents(spark, []), benchmark).count() == 0
     assert drop_contaminated(documents(spark, [ORIGINAL]), spark.createDataFrame([], ITEMS)).count() == 1
