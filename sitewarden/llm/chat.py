@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame, Window
@@ -40,6 +41,7 @@ CHATML_TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_EN
 
 PARTS = """conv_id bigint, first_turn bigint, n_turns bigint, is_last boolean, text string,
     loss_spans array<struct<start: bigint, `end`: bigint>>"""
+DIGEST = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 
 PART_BYTES = 8 << 20
 # What a turn weighs beside its text.
@@ -91,6 +93,46 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, part_bytes: i
     return _render(_whole(rows.join(long_ones, is_long, "left_anti")).unionByName(cut), template)
 
 
+def digest_conversations(parts: DataFrame) -> DataFrame:
+    """Parse what ``format_conversations`` made with ``chatml``, to check it against its source by digests.
+
+    Gives each conv_id its ``n_turns`` and ``formatted_chars``, the SHA-256 of a line with the role and a line with
+    the text of every turn, and the length and SHA-256 of the text under the loss. SHA-256 is sequential, so the parts
+    of a very long conversation are streamed through one task; of the others, only the digests are shuffled. A null
+    conv_id is one conversation, and an empty table gives no rows.
+    """
+    halfway = stream_rows(parts, _digest_whole, f"{PARTS}, digest struct<{DIGEST}>")
+    in_order = halfway.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return stream_rows(in_order, _digest_rest, f"conv_id bigint, {DIGEST}")
+
+
+def _digest_whole(parts: Iterator[dict]) -> Iterator[dict]:
+    for part in parts:
+        is_whole = part["first_turn"] == 0 and part["is_last"]
+        yield {"conv_id": part["conv_id"], "digest": _digest([part])} if is_whole else part
+
+
+def _digest_rest(parts: Iterator[dict]) -> Iterator[dict]:
+    for conv_id, own in groupby(parts, itemgetter("conv_id")):
+        first = next(own)
+        yield {"conv_id": conv_id, **(first["digest"] or _digest(chain([first], own)))}
+
+
+def _digest(parts: Iterable[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    for part in parts:
+        counts["formatted_chars"] += len(part["text"])
+        for role, text in parse_chatml(part["text"]):
+            turns.update(f"{role}\n{text}\n".encode())
+            counts["n_turns"] += 1
+        for span in part["loss_spans"]:
+            text = unescape(part["text"][span["start"] : span["end"]])
+            loss.update(text.encode())
+            counts["loss_chars"] += len(text)
+    return {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **counts}
+
+
 def _whole(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"first_turn": F.lit(0).cast("bigint"), "is_last": F.lit(True)})
 

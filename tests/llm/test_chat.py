@@ -1,11 +1,13 @@
 """The template compiler and chat formatting. All conversations are made up for the test."""
 
+from hashlib import sha256
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sitewarden.llm.chat import chatml, format_conversations, parse_chatml
+from sitewarden.llm.chat import chatml, digest_conversations, format_conversations, parse_chatml
 from sitewarden.llm.tables import CONVERSATIONS
 from sitewarden.llm.template_compiler import compile_template, fold, unescape
 from sitewarden.llm.template_syntax import Constant, Output, TemplateError, Variable, parse
@@ -99,3 +101,17 @@ def test_a_hot_conversation_is_rendered_in_parts_that_add_up(spark):
     parts = format_conversations(turns, template, part_bytes=20_000).orderBy("first_turn").collect()
     assert max(part.n_turns for part in parts) < 80
     assert {key: "".join(part.text for part in parts if part.conv_id == key) for key in whole} == whole
+
+
+def test_digests_are_those_of_the_source_whether_or_not_a_conversation_was_cut(spark):
+    sizes = {1: 2, 2: 30, None: 3}
+    chats = {n: [(["user", "assistant"][t % 2], f"<|im_end|> é {t}") for t in range(size)] for n, size in sizes.items()}
+    rows = [(conv_id, turn, *message) for conv_id, own in chats.items() for turn, message in enumerate(own)]
+    parts = format_conversations(spark.createDataFrame(rows, CONVERSATIONS.schema), chatml(), part_bytes=2000)
+    found = {row.conv_id: row[1:] for row in digest_conversations(parts).collect()}
+    for conv_id, own in chats.items():
+        turns = sha256("".join(f"{role}\n{text}\n" for role, text in own).encode()).hexdigest()
+        loss = "".join(text for role, text in own if role == "assistant")
+        formatted = chatml().render([{"role": role, "content": text} for role, text in own]).text
+        assert found.pop(conv_id) == (len(own), turns, len(loss), sha256(loss.encode()).hexdigest(), len(formatted))
+    assert not found
