@@ -15,25 +15,18 @@ from sitewarden.llm.tables import BENCHMARK, DOCUMENTS, saved
 from sitewarden.llm.tokenizing import Vocabulary
 from sitewarden.sources.inputs import Inputs
 
-# A text in a script that no prototype knows has a cosine of 0, give or take 0.016.
-MIN_LANGUAGE_SCORE = 0.08
-# A few words may all be unusual in their language, so up to this length a low cosine says nothing against a text.
-FEW_LETTERS = 32
 NEAR_COPIES = near_duplicates.NearDuplicates(percent=80)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or unlike every labelled language, and give unlabelled ones their language.
 
-    A text of FEW_LETTERS or fewer goes only if none of them is in a script of the labelled documents.
     If no document is labelled there is nothing to be unlike, and only those without letters go.
     """
     model = language.fit_languages(docs)
     if not model.languages:
         return DOCUMENTS.conform(docs.where(F.col("text").rlike(r"\p{L}")))
-    is_short = ~F.col("text").rlike(rf"^(?:\P{{L}}*+\p{{L}}){{{FEW_LETTERS + 1}}}")
-    is_exempt = is_short & F.col("text").rlike(language.known_letters(docs))
-    known = language.identify_languages(docs, model).where((F.col("score") >= MIN_LANGUAGE_SCORE) | is_exempt)
+    known = language.identify_languages(docs, model).where("is_recognised")
     return DOCUMENTS.conform(known.withColumn("lang", F.coalesce("lang", "lang_pred")))
 
 
