@@ -1,4 +1,4 @@
-"""The arithmetic of one level of some trees: counting a block of rows, and choosing splits from summed counts.
+"""The arithmetic of some trees: counting a block of rows, choosing splits from summed counts, and voting.
 
 Every random choice is a hash of ids, and every count is a whole number, so the trees do not depend on how the rows
 were cut into blocks or on the order in which counts were added.
@@ -7,7 +7,7 @@ were cut into blocks or on the order in which counts were added.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -27,14 +27,24 @@ class Grove(NamedTuple):
     feature: np.ndarray
     cut: np.ndarray
     left: np.ndarray  # the first of two adjacent children, or 0 at a leaf
-    is_open: np.ndarray  # whether the next level tries to split it
+    is_open: np.ndarray  # whether it is a leaf that is still to be split
     counts: np.ndarray  # the rows of each class, branch after branch
 
 
-def saplings(seed: int, first_tree: int, n_trees: int, n_classes: int) -> Grove:
+def tree_seeds(seed: int, first_tree: int, n_trees: int) -> np.ndarray:
+    """The numbers from which these trees' bootstrap draws, and the seeds of all their branches, follow."""
+    numbers = np.arange(first_tree, first_tree + n_trees, dtype=np.uint64)
+    return scramble(scramble(np.array([seed])) + numbers).view(np.int64)
+
+
+def saplings(seeds: np.ndarray, n_classes: int) -> Grove:
     """Trees that are only an open root."""
-    seeds = scramble(scramble(np.array([seed])) + np.arange(first_tree, first_tree + n_trees, dtype=np.uint64))
-    return _leaves(seeds, np.ones(n_trees, bool), np.zeros(n_trees * n_classes, np.int64))
+    return _leaves(seeds, np.ones(len(seeds), bool), np.zeros(len(seeds) * n_classes, np.int64))
+
+
+def row_type(n_features: int) -> np.dtype:
+    """A binned row: its id, the number of its class, and a byte per feature."""
+    return np.dtype([("id", "<i8"), ("label", "<i4"), ("bins", "u1", (n_features,))])
 
 
 def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -43,19 +53,56 @@ def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.column_stack(bins).astype(np.uint8)
 
 
-def histogram(
-    grove: Grove, n_trees: int, row_ids: np.ndarray, bins: np.ndarray, labels: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def histogram(grove: Grove, n_trees: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cells (open branch, tried feature, bin, class) that a block's bootstrap draws fall in, and their counts."""
-    chances = scramble(grove.seeds[:n_trees, None] ^ scramble(row_ids).view(np.int64)) / 2.0**64
-    draws = np.searchsorted(DRAW_LIMITS, chances.ravel())
-    branch, row = np.divmod(np.repeat(np.arange(draws.size), draws), max(len(row_ids), 1))
-    branch = _descend(grove, bins, row, branch, math.inf)
-    row, branch = row[grove.is_open[branch]], branch[grove.is_open[branch]]
-    tried = _tried_features(grove.seeds, bins.shape[1])
-    slots = branch[:, None] * tried.shape[1] + np.arange(tried.shape[1])
-    cells = (slots * N_BINS + bins[row[:, None], tried[branch]]) * _n_classes(grove) + labels[row, None]
-    return np.unique(cells, return_counts=True)
+    root, row = _bootstrap(grove.seeds[:n_trees], rows)
+    branch = _descend(grove, rows["bins"], row, root, math.inf)
+    return _count(grove, rows, row[grove.is_open[branch]], branch[grove.is_open[branch]])
+
+
+def add_histograms(*histograms: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of several results of ``histogram``."""
+    cells, totals = map(np.concatenate, zip(*histograms, strict=True))
+    cells, places = np.unique(cells, return_inverse=True)
+    return cells, np.bincount(places, totals).astype(np.int64)
+
+
+def grow(grove: Grove, drawn_by: np.ndarray, rows: np.ndarray, min_leaf: int, n_levels: int) -> Grove:
+    """Finish saplings whose rows are all at hand. ``drawn_by`` has the seed of the whole tree that each is part of."""
+    branch, row = _bootstrap(drawn_by, rows)
+    while n_levels and grove.is_open.any():
+        row, branch = row[grove.is_open[branch]], branch[grove.is_open[branch]]
+        grove = split(grove, *_count(grove, rows, row, branch), rows["bins"].shape[1], min_leaf)
+        branch, n_levels = _descend(grove, rows["bins"], row, branch, 1), n_levels - 1
+    return grove._replace(is_open=np.zeros_like(grove.is_open))
+
+
+def draws_per_branch(grove: Grove) -> np.ndarray:
+    """How many bootstrap draws reach each branch."""
+    return grove.counts.reshape(len(grove.seeds), -1).sum(axis=1)
+
+
+def depths(grove: Grove, n_trees: int) -> np.ndarray:
+    """How many splits lie above each branch."""
+    found, level, depth = np.zeros(len(grove.seeds), np.int32), np.arange(n_trees), 0
+    while len(level):
+        found[level], lefts = depth, grove.left[level]
+        level, depth = np.concatenate([lefts[lefts > 0], lefts[lefts > 0] + 1]), depth + 1
+    return found
+
+
+def at_open_leaves(grove: Grove, tree: int, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each open leaf of one tree that some of ``rows`` reach, with those rows."""
+    leaf = _descend(grove, rows["bins"], np.arange(len(rows)), np.full(len(rows), tree), math.inf)
+    reaching = np.flatnonzero(grove.is_open[leaf])
+    reaching = reaching[leaf[reaching].argsort(kind="stable")]
+    leaves, firsts = np.unique(leaf[reaching], return_index=True)
+    return zip(leaves.tolist(), np.split(rows[reaching], firsts[1:]))
+
+
+def drawn_rows(tree_seed: np.int64, rows: np.ndarray) -> np.ndarray:
+    """The rows that a tree's bootstrap draws at least once."""
+    return rows[np.unique(_bootstrap(np.array([tree_seed]), rows)[1])]
 
 
 def split(grove: Grove, cells: np.ndarray, totals: np.ndarray, n_features: int, min_leaf: int) -> Grove:
@@ -91,19 +138,36 @@ def split(grove: Grove, cells: np.ndarray, totals: np.ndarray, n_features: int,
 def vote(grove: Grove, n_trees: int, bins: np.ndarray, sizes: Sequence[tuple[int, int]]) -> np.ndarray:
     """Class shares for the rows, in millionths and summed over the trees, for each (trees, depth) of ``sizes``.
 
-    A smaller forest is the first trees of a larger one, stopped early, so one descent serves them all.
+    A smaller forest is the first trees of a larger one, stopped early, so one descent serves them all. A row that
+    reaches an open leaf above the wanted depth gets no vote here: that is for the subtree grown from the leaf.
     """
     counts = grove.counts.reshape(len(grove.seeds), -1)
     shares = counts * 1_000_000 // np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    depth_of = depths(grove, n_trees)
     votes = np.zeros((len(sizes), len(bins), shares.shape[1]), np.int64)
     (branch, row), depth = np.divmod(np.arange(n_trees * len(bins)), len(bins)), 0
     for index in np.argsort([size[1] for size in sizes]):
         n_voting, wanted_depth = sizes[index]
         branch, depth = _descend(grove, bins, row, branch, wanted_depth - depth), wanted_depth
-        votes[index] = shares[branch.reshape(n_trees, -1)[: max(n_voting, 0)]].sum(axis=0)
+        final_shares = shares * ~(grove.is_open & (depth_of < wanted_depth))[:, None]
+        votes[index] = final_shares[branch.reshape(n_trees, -1)[: max(n_voting, 0)]].sum(axis=0)
     return votes
 
 
+def _bootstrap(seeds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tree and the row of every draw."""
+    chances = scramble(seeds[:, None] ^ scramble(rows["id"]).view(np.int64)) / 2.0**64
+    draws = np.searchsorted(DRAW_LIMITS, chances.ravel())
+    return np.divmod(np.repeat(np.arange(draws.size), draws), max(len(rows), 1))
+
+
+def _count(grove: Grove, rows: np.ndarray, row: np.ndarray, branch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    tried = _tried_features(grove.seeds, rows["bins"].shape[1])
+    slots = branch[:, None] * tried.shape[1] + np.arange(tried.shape[1])
+    cells = (slots * N_BINS + rows["bins"][row[:, None], tried[branch]]) * _n_classes(grove) + rows["label"][row, None]
+    return np.unique(cells, return_counts=True)
+
+
 def _leaves(seeds: np.ndarray, is_open: np.ndarray, counts: np.ndarray) -> Grove:
     return Grove(seeds.view(np.int64), *np.zeros((3, len(seeds)), np.int32), is_open, counts)
 

@@ -1,9 +1,14 @@
-"""Fitting and applying many standardised random forests at once.
+"""Fitting many standardised random forests at once.
 
-All forests of the fleet grow together, one level per pass, and in the same way whatever a node's size. A node's rows
-are packed once into blocks that stay where they are. In each pass the trees travel to the blocks, every block counts
-its rows into a partial histogram, and a shuffle keyed by *grove*, a few trees of one forest, sums the histograms and
-chooses the splits. Trees grow until they are pure or reach their own ``max_depth``; there is no other limit.
+A node's rows are binned once, into blocks of a byte per feature. A *grove* is a few trees of one forest. Wherever the
+rows of a branch fit one task, they are sent to it and it grows all that lies below, without a further pass. For most
+nodes that holds of the roots already.
+
+The trees of a larger node first grow a *crown*, one level per pass. The blocks stay where they are and are visited by
+the crowns. Each task adds up the histograms of its blocks, and a tree-shaped reduction adds up the tasks'. A branch
+stops as soon as it is small, so a crown has only a few branches per task's worth of rows. Then the rows are keyed by
+(tree, branch), and each such *subtree* is grown in one task and stays a row of its own: no large tree is ever whole in
+one place. The trees are the same wherever the limit lies. They grow until they are pure or reach their ``max_depth``.
 
 Each forest bins a feature at the exact quantiles of its distinct training values. Centring and scaling keep the order
 of those values and hence their bins, so neither has to be carried out.
@@ -16,79 +21,95 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sitewarden.functions import trees
 from sitewarden.functions.columns import NODE
+from sitewarden.functions.records import map_cogroups, map_records, records_of
 from sitewarden.functions.trees import Grove
 from sitewarden.operators.grids import FOREST_PARAMS
 from sitewarden.operators.ordered import Ordering, numbered
-from sitewarden.operators.skew import cogroup_in_shards, join_summary
+from sitewarden.operators.skew import cogroup_in_shards, join_summary, spread_groups
 from sitewarden.session import Figures, materialize, shuffle_partitions
 
-BLOCK_ROWS = 50_000
-PREDICTION_ROWS = 20_000
-# A grove has as many trees as give this many pairs of a tree and a row of one block.
+BLOCK_ROWS = 100_000
+# One task finishes a branch of up to this many blocks' worth of rows.
+BLOCKS_PER_BRANCH = 4
+# A grove has as many trees as give this many pairs of a tree and a row that is at hand.
 PAIRS_PER_GROVE = 400_000
+# A forest of up to this many pairs of a tree and a row is small enough to be handed to a task whole.
+PAIRS_PER_WHOLE_FOREST = 4_000_000
+TREES_PER_VISIT = 512
+# A task passes its summed histograms on once they have this many cells.
+CELLS_PER_TASK = 4_000_000
+# No task of the reduction adds up the histograms of more tasks than this.
+FAN_IN = 64
 
 FOREST = (*NODE, "min_samples_leaf", "held_out")
-_GROVE_KEY = (*FOREST, "first_tree")
-_GROVE_KEY_COLUMNS = "site_id string, device_id string, min_samples_leaf int, held_out int, first_tree int"
-_GROVES = f"""{_GROVE_KEY_COLUMNS}, n_trees int, levels_left int, n_blocks int,
-    classes array<int>, edges array<double>, seeds array<bigint>, feature array<int>,
-    cut array<int>, left array<int>, is_open array<boolean>, counts array<bigint>"""
-_HISTOGRAMS = f"{_GROVE_KEY_COLUMNS}, cells array<bigint>, totals array<bigint>"
+# The ``root`` of a row that holds the tops of its trees, and not the subtree below one branch.
+TOP = -1
+
+_TRAINING_SET = (*NODE, "held_out")
+_GROVE = (*FOREST, "first_tree")
+_GROVE_COLUMNS = "site_id string, device_id string, min_samples_leaf int, held_out int, first_tree int"
+_PLACE = f"{_GROVE_COLUMNS}, root int, depth int, max_depth int, n_trees int, classes array<int>, n_features int"
+_GROVES = f"""{_PLACE}, edges array<double>, is_whole boolean, seeds array<bigint>, feature array<int>,
+    cut array<int>, left array<int>, is_open array<boolean>, counts array<bigint>, is_growing boolean"""
+_BLOCKS = "site_id string, device_id string, held_out int, block bigint, rows binary"
+_HISTOGRAMS = f"{_GROVE_COLUMNS}, source bigint, cells array<bigint>, totals array<bigint>"
+_DELIVERIES = f"{_PLACE}, seeds array<bigint>, drawn_by array<bigint>, rows binary"
 
 
 def fit_forests(samples: DataFrame, forests: DataFrame, seed: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The groves of one forest per row of ``forests``, keyed by FOREST.
+    """The groves and subtrees of one forest per row of ``forests``, keyed by FOREST, ``first_tree`` and ``root``.
 
     ``forests`` gives a node, FOREST_PARAMS, the node's ``n_train`` rows, and the ``fold`` of ``samples`` that is
     ``held_out``. Neither ``block_rows`` nor the partitioning changes a prediction.
     """
-    n_tasks = shuffle_partitions(samples.sparkSession)
-    n_blocks = F.ceil(F.col("n_train") / block_rows).cast("int")
-    forests = forests.select(*NODE, "held_out", *FOREST_PARAMS, "n_train").withColumn("n_blocks", n_blocks)
-    n_trees = F.ceil(PAIRS_PER_GROVE / F.least("n_train", F.lit(block_rows)))
-    growing = materialize(
-        forests.join(_preparations(samples, forests), [*NODE, "held_out"])
+    branch_rows = BLOCKS_PER_BRANCH * block_rows
+    forests = forests.select(*_TRAINING_SET, *FOREST_PARAMS, "n_train")
+    sizes = Figures(largest=F.max("n_train"))
+    preparations = materialize(sizes.of(_preparations(samples, forests)))
+    samples = samples.select(*NODE, "n_train", "row_id", "fold", "target_class", "features")
+    by_block = cogroup_in_shards(samples, preparations, NODE, "row_id", block_rows, n_rows=F.col("n_train"))
+    blocks = map_cogroups(by_block, _bin_block, _BLOCKS)
+
+    is_small = F.col("n_train") <= branch_rows
+    n_trees = F.ceil(PAIRS_PER_GROVE / F.when(is_small, F.col("n_train")).otherwise(block_rows))
+    planned = {
+        "n_trees": F.least(n_trees, F.col("n_estimators") - F.col("first_tree")),
+        "root": F.lit(TOP),
+        "depth": F.lit(0),
+        "n_features": (F.size("edges") / (trees.N_BINS - 1)).cast("int"),
+        "is_whole": is_small & (F.col("n_train") * F.col("n_estimators") <= PAIRS_PER_WHOLE_FOREST),
+        "is_growing": ~is_small,
+        **dict.fromkeys(Grove._fields, F.lit(None)),
+    }
+    groves = (
+        forests.join(preparations.drop("n_train"), list(_TRAINING_SET))
         .withColumn("first_tree", F.explode(F.sequence(F.lit(0), F.col("n_estimators") - 1, n_trees)))
-        .withColumn("n_trees", F.least(n_trees, F.col("n_estimators") - F.col("first_tree")))
-        .withColumns({"levels_left": F.col("max_depth"), **dict.fromkeys(Grove._fields, F.lit(None))})
+        .withColumns(planned)
         .to(StructType.fromDDL(_GROVES))
     )
-    blocks = _blocks(samples.withColumn("block", F.pmod(F.xxhash64("row_id"), n_blocks).cast("int")), n_tasks).persist()
-    finished = []
+    if (sizes["largest"] or 0) <= branch_rows:
+        return _finish(groves.join(blocks, list(_TRAINING_SET)), seed)
+
+    n_blocks, blocks = -(-sizes["largest"] // block_rows), materialize(blocks)
+    placed = blocks.repartition(shuffle_partitions(samples.sparkSession), *_TRAINING_SET, "block").persist()
     try:
-        while True:
-            progress = Figures(levels_left=F.max("levels_left"))
-            grown = materialize(progress.of(_grow_one_level(growing, blocks, seed, n_tasks)))
-            finished.append(grown.where(F.col("levels_left") == 0))
-            if not progress["levels_left"]:
-                return reduce(DataFrame.union, finished)
-            growing = grown.where(F.col("levels_left") > 0)
+        crowns = _grow_crowns(groves.where("is_growing"), placed, n_blocks, branch_rows, seed)
+        to_roots = groves.where(~F.col("is_growing")).join(blocks, list(_TRAINING_SET))
+        to_branches = map_records(_visits(placed, crowns), _deliver_rows, _DELIVERIES)
+        return crowns.union(_finish(to_roots.unionByName(to_branches, allowMissingColumns=True), seed))
     finally:
-        blocks.unpersist()
-
-
-def predict(rows: DataFrame, groves: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace ``features`` by ``predictions`` from the forest with the same ``keys``; other rows are left out.
-
-    There is one prediction for each entry of the groves' ``sizes``, a list of ``forest_size()``.
-    """
-    kept = rows.drop("features").schema
-    names = kept.names
-    return cogroup_in_shards(rows, groves, keys, "row_id", PREDICTION_ROWS).applyInArrow(
-        lambda shard, forest: _predict_shard(shard, forest, names),
-        StructType([*kept, *StructType.fromDDL("predictions array<int>")]),
-    )
+        placed.unpersist()
 
 
 def forest_size() -> Column:
@@ -96,6 +117,22 @@ def forest_size() -> Column:
     return F.struct("n_estimators", "max_depth")
 
 
+def grove_of(record: dict, seed: int = 0) -> Grove:
+    """The trees in a row of ``fit_forests``."""
+    if record["seeds"] is None:
+        return trees.saplings(trees.tree_seeds(seed, record["first_tree"], record["n_trees"]), len(record["classes"]))
+    return Grove(*[record[field] for field in Grove._fields])
+
+
+def binned_rows(rows: pa.Table, edges: np.ndarray) -> np.ndarray:
+    """The ``row_id`` and ``features`` of a table as rows of ``trees.row_type``."""
+    edges = edges.reshape(-1, trees.N_BINS - 1)
+    binned = np.zeros(len(rows), trees.row_type(len(edges)))
+    binned["id"] = rows["row_id"].to_numpy()
+    binned["bins"] = trees.to_bins(pc.list_flatten(rows["features"]).to_numpy().reshape(-1, len(edges)), edges)
+    return binned
+
+
 def fit_with_mllib(
     samples: DataFrame, min_samples_leaf: int, n_estimators: int, max_depth: int, seed: int
 ) -> PipelineModel:
@@ -132,11 +169,11 @@ def in_fixed_layout(samples: DataFrame, n_partitions: int) -> DataFrame:
 
 def _preparations(samples: DataFrame, forests: DataFrame) -> DataFrame:
     """The classes and bin edges of the rows that remain when a fold is held out."""
-    key = [*NODE, "held_out"]
+    key = list(_TRAINING_SET)
     folds = forests.groupBy(*NODE).agg(F.collect_set("held_out").alias("held_out"))
     used = join_summary(samples, folds, NODE).withColumn("held_out", F.explode("held_out"))
     used = used.where(F.col("fold") != F.col("held_out"))
-    classes = used.groupBy(*key).agg(F.sort_array(F.collect_set("target_class")).alias("classes"))
+    classes = used.groupBy(*key, "n_train").agg(F.sort_array(F.collect_set("target_class")).alias("classes"))
     return classes.join(_bin_edges(used, key), key)
 
 
@@ -161,84 +198,111 @@ def _bin_edges(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return bins.withColumn("edges", edges).groupBy(*key).agg(F.flatten(in_order["edges"]).alias("edges"))
 
 
-def _blocks(samples: DataFrame, n_tasks: int) -> DataFrame:
-    rows = F.collect_list(F.struct("row_id", "fold", "target_class", "features")).alias("rows")
-    packed = samples.repartition(n_tasks, *NODE, "block").groupBy(*NODE, "block").agg(rows)
-    features = F.flatten("rows.features").alias("features")
-    return packed.select(*NODE, "block", "rows.row_id", "rows.fold", "rows.target_class", features)
-
-
-def _grow_one_level(groves: DataFrame, blocks: DataFrame, seed: int, n_tasks: int) -> DataFrame:
-    grove_schema, histogram_schema = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_GROVES, _HISTOGRAMS))
+def _bin_block(samples: pa.Table, preparations: pa.Table) -> Iterator[dict]:
+    """One block of a node's rows, binned once for each of its training sets."""
+    for place in samples.select([*NODE, "_shard"]).slice(0, 1).rename_columns([*NODE, "block"]).to_pylist():
+        for preparation in records_of(preparations.to_batches()):
+            used = samples.filter(samples["fold"].to_numpy() != preparation["held_out"])
+            rows = binned_rows(used, preparation["edges"])
+            rows["label"] = np.searchsorted(preparation["classes"], used["target_class"].to_numpy())
+            yield {**place, "held_out": preparation["held_out"], "rows": rows.tobytes()}
 
-    def sum_and_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pylist([_split_grove(_records(batches), seed)], grove_schema)
 
-    visits = groves.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    count = partial(_count_blocks, seed, histogram_schema)
-    histograms = blocks.join(visits.hint("merge"), [*NODE, "block"]).mapInArrow(count, _HISTOGRAMS)
-    keyed = groves.unionByName(histograms, allowMissingColumns=True).repartition(n_tasks, *_GROVE_KEY)
-    return keyed.groupBy(*_GROVE_KEY).applyInArrow(sum_and_split, _GROVES)
+def _visits(blocks: DataFrame, crowns: DataFrame) -> DataFrame:
+    """Each block, in its place, with the ``crowns`` that are grown on it."""
+    parties = crowns.groupBy(*_TRAINING_SET, F.floor(F.col("first_tree") / TREES_PER_VISIT).alias("party"))
+    parties = parties.agg(F.collect_list(F.struct(*crowns.drop("edges").columns)).alias("crowns"))
+    calls = join_summary(blocks.select(*_TRAINING_SET, "block"), parties, _TRAINING_SET)
+    return blocks.join(calls.hint("merge"), [*_TRAINING_SET, "block"])
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Rows as dicts, with lists as NumPy arrays."""
-
-    def plain(value: pa.Scalar) -> object:
-        is_list = value.is_valid and pa.types.is_list(value.type)
-        return value.values.to_numpy(zero_copy_only=False) if is_list else value.as_py()
-
-    for batch in batches:
-        for values in zip(*batch.columns, strict=True):
-            yield dict(zip(batch.column_names, map(plain, values), strict=True))
-
-
-def _grove_of(record: dict, seed: int = 0) -> Grove:
-    if record["seeds"] is None:
-        return trees.saplings(seed, record["first_tree"], record["n_trees"], len(record["classes"]))
-    return Grove(*[record[field] for field in Grove._fields])
-
-
-def _edges_of(record: dict) -> np.ndarray:
-    return record["edges"].reshape(-1, trees.N_BINS - 1)
-
-
-def _binned(features: np.ndarray, record: dict) -> np.ndarray:
-    edges = _edges_of(record)
-    return trees.to_bins(features.reshape(-1, len(edges)), edges)
-
-
-def _count_blocks(seed: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for visit in _records(batches):
-        used = visit["fold"] != visit["held_out"]
-        labels = np.searchsorted(visit["classes"], visit["target_class"][used])
-        bins = _binned(visit["features"], visit)[used]
-        cells, totals = trees.histogram(_grove_of(visit, seed), visit["n_trees"], visit["row_id"][used], bins, labels)
-        yield pa.RecordBatch.from_pylist([{**visit, "cells": cells, "totals": totals}], schema)
-
-
-def _split_grove(records: Iterator[dict], seed: int) -> dict:
-    """Add up a grove's histograms as they stream past, so that only their sum is ever held."""
-    cells, totals = np.zeros((2, 0), np.int64)
-    for record in records:
-        if record["cells"] is None:
-            state = record
-        else:
-            cells, places = np.unique(np.concatenate([cells, record["cells"]]), return_inverse=True)
-            totals = np.bincount(places, np.concatenate([totals, record["totals"]])).astype(np.int64)
-    grove = trees.split(_grove_of(state, seed), cells, totals, len(_edges_of(state)), state["min_samples_leaf"])
-    return {**state, **grove._asdict(), "levels_left": state["levels_left"] - 1 if grove.is_open.any() else 0}
-
-
-def _predict_shard(rows: pa.Table, groves: pa.Table, keep: list[str]) -> pa.Table:
-    """The class with most votes over all of one forest's groves, for each row and size."""
-    if not rows.num_rows or not groves.num_rows:
-        return rows.select(keep).slice(0, 0).append_column("predictions", pa.array([], pa.list_(pa.int32())))
-    sizes, records, votes = groves["sizes"][0].as_py(), list(_records(groves.drop_columns("sizes").to_batches())), 0
-    bins = _binned(rows["features"].combine_chunks().flatten().to_numpy(), records[0])
+def _grow_crowns(growing: DataFrame, blocks: DataFrame, n_blocks: int, branch_rows: int, seed: int) -> DataFrame:
+    finished = []
+    while True:
+        histograms = map_records(_visits(blocks, growing), partial(_count_blocks, seed, branch_rows), _HISTOGRAMS)
+        n_sources = n_blocks
+        while n_sources > FAN_IN:
+            joined = histograms.withColumn("source", F.floor(F.col("source") / FAN_IN)).groupBy(*_GROVE, "source")
+            histograms, n_sources = map_records(joined, _add_up, _HISTOGRAMS), n_sources // FAN_IN + 1
+        by_grove = spread_groups(growing.unionByName(histograms, allowMissingColumns=True), *_GROVE)
+        progress = Figures(n_growing=F.count_if("is_growing"))
+        grown = materialize(progress.of(map_records(by_grove, partial(_split_crown, seed, branch_rows), _GROVES)))
+        finished.append(grown.where(~F.col("is_growing")))
+        if not progress["n_growing"]:
+            return reduce(DataFrame.union, finished)
+        growing = grown.where("is_growing")
+
+
+def _large_branches(crown: Grove, depth: int, branch_rows: int) -> np.ndarray:
+    return crown.is_open & ((trees.draws_per_branch(crown) > branch_rows) | (depth == 0))
+
+
+def _count_blocks(seed: int, branch_rows: int, visits: Iterator[dict]) -> Iterator[dict]:
+    """The histograms of the large branches, summed over the blocks of a task."""
+    sums, n_cells = {}, 0
+    for visit in visits:
+        for record in visit["crowns"]:
+            crown, rows = grove_of(record, seed), np.frombuffer(visit["rows"], trees.row_type(record["n_features"]))
+            crown = crown._replace(is_open=_large_branches(crown, record["depth"], branch_rows))
+            cells, totals = trees.histogram(crown, record["n_trees"], rows)
+            key = {name: record[name] for name in _GROVE}
+            if earlier := sums.get(tuple(key.values())):
+                cells, totals = trees.add_histograms((cells, totals), (earlier["cells"], earlier["totals"]))
+                n_cells -= len(earlier["cells"])
+            sums[tuple(key.values())] = {**key, "source": visit["block"], "cells": cells, "totals": totals}
+            if (n_cells := n_cells + len(cells)) > CELLS_PER_TASK:
+                yield from sums.values()
+                sums, n_cells = {}, 0
+    yield from sums.values()
+
+
+def _add_up(records: Iterator[dict]) -> Iterator[dict]:
+    """A grove's rows as one. The histograms are added as they stream past, so only their sum is ever held."""
+    fields, (cells, totals) = {}, np.zeros((2, 0), np.int64)
     for record in records:
-        own_share = [(size["n_estimators"] - record["first_tree"], size["max_depth"]) for size in sizes]
-        votes = votes + trees.vote(_grove_of(record), record["n_trees"], bins, own_share)
-    chosen = records[0]["classes"][votes.argmax(axis=2)].T
-    predictions = pa.FixedSizeListArray.from_arrays(pa.array(chosen.ravel()), len(sizes)).cast(pa.list_(pa.int32()))
-    return rows.select(keep).append_column("predictions", predictions)
+        if record["cells"] is None or not fields:
+            fields = record
+        if record["cells"] is not None:
+            cells, totals = trees.add_histograms((cells, totals), (record["cells"], record["totals"]))
+    yield {**fields, "cells": cells, "totals": totals}
+
+
+def _split_crown(seed: int, branch_rows: int, records: Iterator[dict]) -> Iterator[dict]:
+    (state,) = _add_up(records)
+    histogram, depth = (state["cells"], state["totals"]), state["depth"] + 1
+    crown = trees.split(grove_of(state, seed), *histogram, state["n_features"], state["min_samples_leaf"])
+    if state["depth"]:
+        before = grove_of(state)
+        crown.is_open[: len(before.seeds)] = before.is_open & ~_large_branches(before, state["depth"], branch_rows)
+    crown.is_open[trees.depths(crown, state["n_trees"]) >= state["max_depth"]] = False
+    is_growing = bool(_large_branches(crown, depth, branch_rows).any())
+    yield {**state, **crown._asdict(), "depth": depth, "is_growing": is_growing}
+
+
+def _deliver_rows(visits: Iterator[dict]) -> Iterator[dict]:
+    """Each tree's drawn rows of a block, addressed to the open leaves of its crown."""
+    for visit in visits:
+        for record in visit["crowns"]:
+            crown, rows = grove_of(record), np.frombuffer(visit["rows"], trees.row_type(record["n_features"]))
+            depths = trees.depths(crown, record["n_trees"])
+            for tree, tree_seed in enumerate(crown.seeds[: record["n_trees"]]):
+                for leaf, own in trees.at_open_leaves(crown, tree, trees.drawn_rows(tree_seed, rows)):
+                    place = {"root": leaf, "depth": depths[leaf], "n_trees": 1, "seeds": [crown.seeds[leaf]]}
+                    yield {**record, **place, "drawn_by": [tree_seed], "rows": own.tobytes()}
+
+
+def _finish(deliveries: DataFrame, seed: int) -> DataFrame:
+    return materialize(map_records(spread_groups(deliveries, *_GROVE, "root"), partial(_grow_below, seed), _GROVES))
+
+
+def _grow_below(seed: int, deliveries: Iterator[dict]) -> Iterator[dict]:
+    place = next(deliveries)
+    packed = b"".join([place["rows"], *(delivery["rows"] for delivery in deliveries)])
+    if place["root"] == TOP:
+        seeds = drawn_by = trees.tree_seeds(seed, place["first_tree"], place["n_trees"])
+    else:
+        seeds, drawn_by = place["seeds"], place["drawn_by"]
+    rows, n_levels = np.frombuffer(packed, trees.row_type(place["n_features"])), place["max_depth"] - place["depth"]
+    saplings = trees.saplings(seeds, len(place["classes"]))
+    grown = trees.grow(saplings, drawn_by, rows, place["min_samples_leaf"], n_levels)
+    yield {**place, **grown._asdict(), "is_whole": bool(place["is_whole"]), "is_growing": False}

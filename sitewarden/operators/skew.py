@@ -49,12 +49,19 @@ def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
 
 
 def cogroup_in_shards(
-    rows: DataFrame, models: DataFrame, keys: Sequence[str], row_id: str, shard_rows: int
+    rows: DataFrame, models: DataFrame, keys: Sequence[str], row_id: str, shard_rows: int, n_rows: Column | None = None
 ) -> PandasCogroupedOps:
-    """Cut each key's ``rows`` into shards of about ``shard_rows``, and put the key's model beside every shard."""
-    shards = rows.groupBy(*keys).agg(F.ceil(F.count("*") / shard_rows).alias("_shard"))
-    sharded_rows = join_summary(rows, shards, keys).withColumn("_shard", F.pmod(F.xxhash64(row_id), "_shard") + 1)
-    copies = join_summary(models, shards, keys).withColumn("_shard", F.explode(F.sequence(F.lit(1), "_shard")))
+    """Cut each key's ``rows`` into shards of about ``shard_rows``, and put the key's model beside every shard.
+
+    The rows are counted, unless both sides can tell their key's ``n_rows``.
+    """
+    if n_rows is None:
+        shards = rows.groupBy(*keys).agg(F.ceil(F.count("*") / shard_rows).alias("_shard"))
+        rows, models = (join_summary(side, shards, keys) for side in (rows, models))
+    else:
+        rows, models = (side.withColumn("_shard", F.ceil(n_rows / shard_rows)) for side in (rows, models))
+    sharded_rows = rows.withColumn("_shard", F.pmod(F.xxhash64(row_id), "_shard") + 1)
+    copies = models.withColumn("_shard", F.explode(F.sequence(F.lit(1), "_shard")))
     # Both sides often stem from one table, so their keys need telling apart.
     renamed = {key: f"_model_{key}" for key in keys}
     return spread_groups(sharded_rows, *keys, "_shard").cogroup(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE
 from sitewarden.functions.topics import envelope, topic_for
-from sitewarden.operators import forests
+from sitewarden.operators import forests, voting
 from sitewarden.operators.forests import BLOCK_ROWS, FOREST
 from sitewarden.operators.grids import DEFAULT_SPREAD, FOREST_PARAMS, PARAM_PREFIX, around
 from sitewarden.operators.samples import DEFAULT_SEED, N_FOLDS, folds, split
@@ -76,7 +76,7 @@ def _fit_families(
 
 
 def _scored(candidates: DataFrame, trials: DataFrame, groves: DataFrame) -> DataFrame:
-    predicted = forests.predict(trials.select(*FOREST, "row_id", "features", "target_class"), groves, FOREST)
+    predicted = voting.predict(trials.select(*FOREST, "row_id", "features", "target_class"), groves, FOREST)
     # Summed as decimals, so that equal scores stay equal whatever the order of the folds.
     scores = (
         predicted.select(*FOREST, "target_class", F.posexplode("predictions").alias("size_no", "prediction"))
@@ -112,7 +112,7 @@ def fit_classifiers(
 
 def classify(rows: DataFrame, classifiers: DataFrame) -> DataFrame:
     """Replace each row's features by the ``prediction`` of its node's classifier."""
-    predicted = forests.predict(rows, classifiers, NODE)
+    predicted = voting.predict(rows, classifiers, NODE)
     return predicted.withColumn("prediction", F.col("predictions")[0]).drop("predictions")
 
 
@@ -179,13 +179,14 @@ def next_grids(means: DataFrame, spread: float = DEFAULT_SPREAD) -> DataFrame:
     return means.groupBy("site_id").agg(F.sort_array(F.collect_set(entry)).alias("param_grid"))
 
 
-def winner_messages(best: DataFrame, nodes: DataFrame, sent_ts: float) -> DataFrame:
-    """The agg message in which each node offers its winning parameters.
+def winner_messages(best: DataFrame, nodes: DataFrame, sent_ts: float, params: Column | None = None) -> DataFrame:
+    """The agg message in which each node offers its winning ``params``, by default those of a forest.
 
     A node whose address is unknown signs with its device id.
     """
     sender = F.coalesce("ip", "device_id")
-    params = F.struct(*[F.col(name).alias(PARAM_PREFIX + name) for name in FOREST_PARAMS])
+    if params is None:
+        params = F.struct(*[F.col(name).alias(PARAM_PREFIX + name) for name in FOREST_PARAMS])
     return best.join(nodes.select(*NODE, "ip"), list(NODE), "left").withColumns(
         {"topic": topic_for(sender, "agg"), "payload": envelope(sender, F.lit(sent_ts), trained_params=params)}
     )

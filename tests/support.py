@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -107,3 +108,21 @@ def counted_jobs(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+def shuffled_bytes(spark, jobs):
+    """How many bytes the stages of these jobs wrote to shuffles."""
+    context = spark.sparkContext
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
+def days_scanned(frame):
+    """The day folders from which a DataFrame's scans take files."""
+    plan = frame._jdf.queryExecution().sparkPlan()
+    leaves, days = plan.collectLeaves().iterator(), set()
+    while leaves.hasNext():
+        scan = leaves.next()
+        for partition in scan.inputRDD().partitions() if "parquet" in scan.nodeName() else []:
+            days.update(*(re.findall("utc_day=([^/]+)", file.toString()) for file in partition.files()))
+    return days
