@@ -5,13 +5,13 @@ neither fixed windows nor sessions. It takes a scan in order, which here jumps f
 through sorted Arrow batches.
 
 A key of more than PIECE_ROWS rows is cut into pieces that are scanned side by side, each starting from
-*seeds*: the last leaders before it. Finding the seeds mostly takes the same few passes for any number of pieces.
+*seeds*: what it needs to know of the leaders before it. Finding those takes the same passes for any number of pieces.
 
-- Where only time matters, the first leader of a piece lies within one wait of its start. Each piece
-  works out its last leader for every such entry, and these small summaries are then chained.
-- Where versions matter too, there are too many ways to enter a piece. But a pause in the traffic makes
-  what follows independent of what came before, so pieces that start from guessed seeds soon agree. For a
-  key that never pauses, the pieces take turns, and each hands only its origins' last leaders to the next.
+A row that is newer than all earlier ones of its origin leads whenever its turn comes. Only a *replay* depends on which
+rows have led. A piece's first turn lies within one wait of its start, so the piece can follow every way that the turns
+could take through it, forking only at replays. It contracts each stretch without a fork into one *stride*. A key's
+strides are then scanned in place of its rows. A piece has a few for each row of its first wait and for each replay
+that a turn can reach, however many other rows it has.
 """
 
 from __future__ import annotations
@@ -19,27 +19,31 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 from math import inf
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from sitewarden.functions.columns import record
-from sitewarden.operators.ordered import by_time, numbered
-from sitewarden.session import Figures, materialize, scratch_folder
+from sitewarden.functions.columns import holds
+from sitewarden.functions.records import batches_of, map_records
+from sitewarden.operators.ordered import by_time, numbered, preceding
+from sitewarden.operators.skew import join_summary
+from sitewarden.session import Figures, materialize
 
 # One task scans this many rows in a few seconds, which is less than it costs to cut them up.
 PIECE_ROWS = 5_000_000
-# How often pieces are scanned again from guessed seeds.
-GUESSES = 2
 
-_WAY = ("entry_us", "exit_us", "exit_id", "n_leaders")
+# A stride has the time of its first leader and, if that is a replay, its origin and version. It sets the versions
+# of ``origins``. A piece's heading has the ``position`` -1, and asks for those of its ``origins``.
+_STRIDE = """position bigint, us bigint, origin string, version double, n_leaders bigint, last_us bigint,
+    last_id bigint, origins array<string>, versions array<double>"""
 
 
 @dataclass(frozen=True)
@@ -91,8 +95,8 @@ def with_leaders(rows: DataFrame, throttle: Throttle, piece_rows: int = PIECE_RO
         "_id": F.col(throttle.row_id),
         "_wait_us": throttle.wait_us,
         "_eligible": throttle.eligible,
-        "_origin": F.lit(0) if throttle.origin is None else throttle.origin,
-        "_version": us if throttle.version is None else throttle.version,
+        "_origin": F.lit("") if throttle.origin is None else throttle.origin.cast("string"),
+        "_version": us if throttle.version is None else throttle.version.cast("double"),
     }
     size = Figures(n_rows=F.count("*"))
     staged = materialize(size.of(rows)).withColumns(inputs)
@@ -103,122 +107,103 @@ def with_leaders(rows: DataFrame, throttle: Throttle, piece_rows: int = PIECE_RO
     long_keys = materialize(long_keys)
     positions = numbered(staged.join(long_keys, keys, "left_semi"), by_time(keys, throttle.time, "_id"), "_piece")
     pieces = materialize(positions.withColumn("_piece", F.floor(F.col("_piece") / piece_rows)))
-    find_seeds = _chained_seeds if throttle.version is None else _guessed_seeds
-    seeds = find_seeds(pieces.select(*keys, *inputs), keys)
+    seeds = _seeds(_mark_replays(pieces.select(*keys, *inputs), throttle), keys)
     everything = staged.join(long_keys, keys, "left_anti").unionByName(pieces)
     return _scan(everything.unionByName(seeds, allowMissingColumns=True), keys, rows.columns)
 
 
-def _chained_seeds(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Follow each key through its pieces by their ways through, without looking at a row again."""
-
-    def summarise(piece: pa.Table) -> pa.Table:
-        return piece.select([*keys, "_piece", "_wait_us"]).slice(0, 1).append_column("ways", _ways_through(piece))
-
-    def enter(state: Column, piece: Column) -> Column:
-        way = F.get(F.filter(piece["ways"], lambda way: (state["n"] == 0) | (way["entry_us"] >= state["due_us"])), 0)
-        seed = record(_piece=piece["_piece"], _seeded_leaders=state["n"], _us=state["us"], _id=state["id"])
-        return record(
-            n=state["n"] + F.coalesce(way["n_leaders"], zero),
-            us=F.coalesce(way["exit_us"], state["us"]),
-            id=F.coalesce(way["exit_id"], state["id"]),
-            due_us=F.coalesce(way["exit_us"] + F.col("_wait_us"), state["due_us"]),
-            seeds=F.array_append(state["seeds"], seed),
-        )
-
-    zero = F.lit(0).cast("bigint")
-    no_seeds = F.array().cast("array<struct<_piece: bigint, _seeded_leaders: bigint, _us: bigint, _id: bigint>>")
-    ways = StructType.fromDDL(f"ways array<struct<{', '.join(f'{field}: bigint' for field in _WAY)}>>")
-    schema = StructType([*pieces.select(*keys, "_piece", "_wait_us").schema, *ways])
-    summaries = pieces.groupBy(*keys, "_piece").applyInArrow(summarise, schema)
-    in_order = F.sort_array(F.collect_list(F.struct("_piece", "ways")))
-    chain = F.aggregate(in_order, record(n=zero, us=zero, id=zero, due_us=zero, seeds=no_seeds), enter)
-    return (
-        summaries.groupBy(*keys, "_wait_us")
-        .agg(chain["seeds"].alias("seeds"))
-        .select(*keys, "_wait_us", F.inline("seeds"))
-        .where(F.col("_seeded_leaders") > 0)
-        .withColumns({"_eligible": F.lit(True), "_origin": F.lit(0), "_version": F.col("_us")})
-    )
+def _mark_replays(pieces: DataFrame, throttle: Throttle) -> DataFrame:
+    """Add whether each row ``_is_replay``, and whether it ``_may_bar`` a later replay by leading."""
+    if throttle.version is None:
+        return pieces.withColumns({"_is_replay": F.lit(False), "_may_bar": F.lit(False)})
+    origin, version = [*throttle.keys, "_origin"], F.when(F.col("_eligible"), F.col("_version"))
+    timed = pieces.withColumn("_time", F.timestamp_micros("_us"))
+    marked = preceding(timed, by_time(origin, "_time", "_id"), _newest=(F.max, version))
+    marked = materialize(marked.select(*pieces.columns, holds(version <= F.col("_newest")).alias("_is_replay")))
+    replays = marked.where("_is_replay").groupBy(*origin)
+    reach = replays.agg(F.min("_version").alias("_oldest"), F.max("_us").alias("_last_us"))
+    may_bar = holds((F.col("_version") >= F.col("_oldest")) & (F.col("_us") <= F.col("_last_us")))
+    return join_summary(marked, reach, origin, "left").select(*marked.columns, may_bar.alias("_may_bar"))
 
 
-def _ways_through(piece: pa.Table) -> pa.Array:
-    """For each row that could be the piece's first leader, its last leader and their number, by pointer doubling."""
-    wait_us = piece["_wait_us"][0].as_py()
-    eligible = piece.filter(piece["_eligible"]).sort_by([("_us", "ascending"), ("_id", "ascending")])
-    us, firsts = np.unique(eligible["_us"].to_numpy(), return_index=True)
-    following = np.searchsorted(us, us + wait_us)
-    is_last = following == len(us)
-    reached, n_hops = np.where(is_last, np.arange(len(us)), following), (~is_last).astype(np.int64)
-    while not is_last[reached].all():
-        reached, n_hops = reached[reached], n_hops + n_hops[reached]
-    entries = slice(following[0] + 1 if len(us) else 0)
-    exits = reached[entries]
-    columns = [us[entries], us[exits], eligible["_id"].to_numpy()[firsts[exits]], n_hops[entries] + 1]
-    ways = pa.StructArray.from_arrays(columns, _WAY)
-    return pa.ListArray.from_arrays([0, len(ways)], ways)
-
-
-def _guessed_seeds(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Seeds that reproduce themselves are exact, since the first piece needs none and each settles the next."""
-    candidates = materialize(pieces.where("_eligible"))
-    origins = materialize(pieces.select(*keys, "_piece", "_origin").distinct())
-
-    def seeds_after(leaders: DataFrame) -> DataFrame:
-        return _seeds_from(_last_leaders(leaders, keys), origins, keys).select(*pieces.columns)
-
-    seeds = candidates.limit(0)
-    for _ in range(GUESSES + 1):
-        guess = seeds
-        seeds = materialize(seeds_after(_scan(candidates.union(guess), keys, pieces.columns, leaders_only=True)))
-        unsettled = materialize(seeds.exceptAll(guess).union(guess.exceptAll(seeds)).select(*keys).distinct())
-        if unsettled.isEmpty():
-            return seeds
-    reports = _reports_in_turn(candidates.join(unsettled, list(keys), "left_semi"), keys)
-    exact = _seeds_from(reports, origins, keys).select(*pieces.columns)
-    return seeds.join(unsettled, list(keys), "left_anti").unionByName(exact)
-
-
-def _reports_in_turn(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The exact ``_last_leaders``. Each turn reads one piece of every key, so no task gets a whole key."""
-    spark = candidates.sparkSession
-    folder = scratch_folder(spark, "pieces")
-    candidates.repartition(*keys, "_piece").write.partitionBy("_piece").parquet(folder)
-    stored = spark.read.schema(candidates.schema).parquet(folder)
-    reports = _last_leaders(stored.limit(0), keys)
-    for (piece,) in sorted(stored.select("_piece").distinct().collect()):
-        latest = reports.groupBy(*keys, "_origin").agg(F.max("_last").alias("_last")).select(*keys, "_last.*")
-        seeds = latest.withColumns({"_piece": F.lit(piece), "_seeded_leaders": F.lit(1)})
-        entered = stored.where(F.col("_piece") == piece).unionByName(seeds)
-        leaders = _scan(entered, keys, candidates.columns, leaders_only=True)
-        reports = materialize(reports.union(_last_leaders(leaders, keys)).hint("rebalance"))
-    return reports
-
-
-def _last_leaders(leaders: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per piece and origin, how many rows led and which was the last."""
-    return leaders.groupBy(*keys, "_piece", "_origin").agg(
-        F.count("*").alias("_n"),
-        F.max(F.struct("_us", "_id", "_wait_us", "_eligible", "_origin", "_version")).alias("_last"),
-    )
+def _strides(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every piece as its heading and its strides."""
+    place = [*keys, "_piece", "_wait_us"]
+    schema = StructType([*pieces.select(*place).schema, *StructType.fromDDL(_STRIDE)])
+    arrow_schema = to_arrow_schema(schema)
 
+    def contract(piece: pa.Table) -> pa.Table:
+        (own,) = piece.select(place).slice(0, 1).to_pylist()
+        eligible = piece.filter(piece["_eligible"]).sort_by([("_us", "ascending"), ("_id", "ascending")])
+        strides = ({**own, **stride} for stride in _contract(eligible, own["_wait_us"]))
+        return pa.Table.from_batches(batches_of(strides, arrow_schema), arrow_schema)
 
-def _seeds_from(reports: DataFrame, origins: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For every piece, the last earlier leader of the key and of each origin that occurs in it."""
+    return pieces.groupBy(*keys, "_piece").applyInArrow(contract, schema)
 
-    def before(*partition: str) -> WindowSpec:
-        return Window.partitionBy(*partition).orderBy("_piece").rangeBetween(Window.unboundedPreceding, -1)
 
-    latest = F.array(F.max("_last").over(before(*keys)), F.max("_last").over(before(*keys, "_origin")))
-    return (
-        origins.join(reports, origins.columns, "left")
-        .select(*keys, "_piece", F.sum("_n").over(before(*keys)).alias("_seeded_leaders"), latest.alias("_seeds"))
-        .select(*keys, "_piece", "_seeded_leaders", F.inline(F.array_compact("_seeds")))
-        .distinct()
+def _contract(rows: pa.Table, wait_us: int) -> Iterator[dict]:
+    us, ids, versions, is_replay, may_bar = (
+        rows[name].to_numpy() for name in ("_us", "_id", "_version", "_is_replay", "_may_bar")
     )
-
-
-def _scan(staged: DataFrame, keys: Sequence[str], keep: list[str], leaders_only: bool = False) -> DataFrame:
+    origins, following = rows["_origin"].combine_chunks(), np.searchsorted(us, us + wait_us)
+    starts_stride = _stride_starts(us, following, is_replay)
+    asked = origins.filter(starts_stride[:-1] & is_replay).unique()
+    yield {"position": -1, "origins": asked.to_pylist()}
+    for first in np.flatnonzero(starts_stride[:-1]):
+        leaders = [first]
+        while not starts_stride[following[leaders[-1]]]:
+            leaders.append(following[leaders[-1]])
+        left = {origins[at].as_py(): versions[at] for at in leaders if may_bar[at]}
+        test = {"origin": origins[first].as_py(), "version": versions[first]} if is_replay[first] else {}
+        end = {"n_leaders": len(leaders), "last_us": us[leaders[-1]], "last_id": ids[leaders[-1]]}
+        yield {"position": first, "us": us[first], **test, **end, "origins": [*left], "versions": [*left.values()]}
+
+
+def _stride_starts(us: np.ndarray, following: np.ndarray, is_replay: np.ndarray) -> np.ndarray:
+    """For each position and the end, whether the turns can enter the piece there, fork there or merge there."""
+    starts, is_reached = np.zeros((2, len(us) + 1), bool)
+    starts[-1] = is_reached[-1] = True
+    waiting = np.unique(us[: following[0] + 1], return_index=True)[1].tolist() if len(us) else []
+    while waiting:
+        at = waiting.pop()
+        starts[at] = True
+        while not is_reached[at]:
+            is_reached[at] = True
+            if is_replay[at]:
+                starts[at] = True
+                waiting.append(at + 1)
+            at = following[at]
+        starts[at] = True
+    return starts
+
+
+def _seeds(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For every piece, the last leader before it, once with the version of each origin that the piece asks for."""
+
+    def follow(strides: Iterator[dict]) -> Iterator[dict]:
+        for _, own in groupby(strides, itemgetter(*keys)):
+            yield from _follow_strides(own)
+
+    in_order = _strides(pieces, keys).repartition(*keys).sortWithinPartitions(*keys, "_piece", "position")
+    fields = pieces.drop("_eligible", "_is_replay", "_may_bar").schema.toNullable()
+    return map_records(in_order, follow, fields).withColumn("_eligible", F.lit(True))
+
+
+def _follow_strides(strides: Iterator[dict]) -> Iterator[dict]:
+    lead, versions = _Lead(), {}
+    for stride in strides:
+        if stride["position"] < 0:
+            seed = {**stride, "_seeded_leaders": lead.n_leaders, "_id": lead.leader_id, "_us": lead.leader_us}
+            answers = [(origin, versions[origin]) for origin in stride["origins"] if origin in versions]
+            for origin, version in (answers or [(None, 0)]) if lead.n_leaders else []:
+                yield {**seed, "_origin": origin, "_version": version}
+        elif not lead.n_leaders or stride["us"] >= lead.leader_us + stride["_wait_us"]:
+            if stride["version"] is None or stride["version"] > versions.get(stride["origin"], -inf):
+                lead = _Lead(lead.n_leaders + stride["n_leaders"], stride["last_id"], stride["last_us"])
+                versions.update(zip(stride["origins"], stride["versions"], strict=True))
+
+
+def _scan(staged: DataFrame, keys: Sequence[str], keep: list[str]) -> DataFrame:
     """Run over every piece in order. Its seeds are earlier than its rows, and are left out of the result."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,8 +215,7 @@ def _scan(staged: DataFrame, keys: Sequence[str], keep: list[str], leaders_only:
             result = batch.select(keep)
             for name, values in zip(_Lead._fields, zip(*changes.values(), strict=True), strict=True):
                 result = result.append_column(name, pa.array(values, pa.int64()).take(last_change))
-            result = result.filter(rows.seeded_leaders == 0)
-            yield result.filter(pc.equal(result["leader_id"], result["_id"])) if leaders_only else result
+            yield result.filter(rows.seeded_leaders == 0)
 
     in_order = Window.partitionBy(*keys, "_piece").orderBy("_us", "_id")
     schema = StructType([*staged.select(*keep).schema, *[StructField(name, LongType()) for name in _Lead._fields]])

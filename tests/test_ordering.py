@@ -103,6 +103,47 @@ def test_unbroken_traffic_is_never_scanned_in_more_than_a_piece_and_its_seeds(sp
     assert None in expected and max(sizes) <= 10 + 2
 
 
+def test_unbroken_updates_with_replays_take_as_many_jobs_in_a_hundred_pieces_as_in_three(spark):
+    arrivals = [(n // 2, "abc"[n % 3], float(n - 30 * (n % 11 == 0))) for n in range(600)]
+    expected, n_jobs = rounds_of(spark, arrivals), []
+    for piece_rows in (200, 6):
+        with counted_jobs(spark) as jobs, with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            assert rounds_of(spark, arrivals, piece_rows=piece_rows) == expected
+        n_jobs.append(len(jobs))
+    assert n_jobs[0] == n_jobs[1]
+
+
+def test_random_traffic_leads_alike_in_pieces_and_in_a_plain_loop(spark):
+    rows, expected = [], {}
+    for key in range(60):
+        dice, second, newest, last, n_leaders = random.Random(key), 0, {}, None, 0
+        for n in range(key * 1000, key * 1000 + 150):
+            second += dice.choice([0, 1, 1, 2, 9][: 2 + key % 4])
+            origin, is_eligible = dice.choice("abcde"[: 1 + key % 5]), dice.random() < [1, 0.8, 0.1][key % 3]
+            version = float(n - dice.randrange(40) * (dice.random() < key / 60))
+            rows.append((key, n, second, origin, version, is_eligible))
+            if is_eligible and (not last or second >= last[1] + 5) and version > newest.get(origin, -99):
+                last, newest[origin], n_leaders = (n, second), version, n_leaders + 1
+            expected[n] = (n_leaders, last and last[0])
+    frame = spark.createDataFrame(rows, "key int, id long, second int, origin string, version double, fit boolean")
+    rule = throttle.Throttle(["key"], "ts", "id", F.lit(5_000_000), F.col("fit"), F.col("origin"), F.col("version"))
+    led = throttle.with_leaders(frame.withColumn("ts", F.timestamp_seconds("second")), rule, piece_rows=23)
+    assert {row.id: (row.n_leaders, row.leader_id) for row in led.collect()} == expected
+
+
+def test_the_one_scan_per_key_follows_the_replays_and_not_the_rows(spark, monkeypatch):
+    n_strides, strides = [], throttle._strides
+
+    def counted_strides(*arguments):
+        n_strides.append(strides(*arguments).count())
+        return strides(*arguments)
+
+    monkeypatch.setattr(throttle, "_strides", counted_strides)
+    arrivals = [(n, "abc"[n % 3], float(n if n % 2000 else 0)) for n in range(20_000)]
+    assert rounds_of(spark, arrivals, piece_rows=5000) == rounds_of(spark, arrivals)
+    assert n_strides[0] < 100
+
+
 def test_an_unbroken_recording_takes_as_many_jobs_in_a_hundred_pieces_as_in_three(spark):
     frames = spark.range(600).selectExpr("id", "1 AS run", "timestamp_seconds(id DIV 2) AS ts")
     saves = throttle.Throttle(["run"], "ts", "id", wait_us=F.lit(7_000_000), eligible=F.col("id") >= 14)
