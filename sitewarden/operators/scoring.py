@@ -13,7 +13,7 @@ from sitewarden.functions.columns import all_of, is_finite, record
 from sitewarden.operators.annotations import BOX
 from sitewarden.operators.ordered import Ordering, first_rows, preceding
 from sitewarden.operators.skew import join_summary
-from sitewarden.session import materialize
+from sitewarden.session import Figures, materialize
 
 MODEL = ("site_id", "model_id")
 MIN_OVERLAP = 0.5
@@ -22,6 +22,9 @@ NO_CLASS = -1
 RECALL_STEPS = 100
 THRESHOLD_PERCENTS = range(0, 100, 10)
 
+# An image with more true boxes than this to pair with is divided into a grid.
+UNCROWDED_BOXES = 64
+
 # A model's predictions of one class are ranked in this many bands of confidence.
 _CONFIDENCE_BLOCKS = 16
 
@@ -69,19 +72,22 @@ def _claims(
     found = usable.select(*kept, "image_id", _extent().alias("found"))
     # Of equal true boxes only the first can be claimed, so its copies need no pairing.
     true = first_rows(truth, [*place, *BOX], "file_path", "line_no").select(
-        *[F.col(name).alias(f"true_{name}") for name in place],
-        "file_path",
-        "line_no",
-        F.col("class_id").alias("claimed_class"),
-        _extent().alias("actual"),
+        *place, "file_path", "line_no", F.col("class_id").alias("claimed_class"), _extent().alias("actual")
     )
+    crowds = Figures(n_places=F.count("*"))
+    grids = materialize(crowds.of(_grids(truth, place)))
+    if crowds["n_places"]:
+        found, true = _in_cells(found, "found", grids, place), _in_cells(true, "actual", grids, place)
+        place = (*place, "cell_x", "cell_y")
+    true = true.withColumnsRenamed({name: f"true_{name}" for name in place})
     shared = _overlap("x") * _overlap("y")
     iou = F.try_divide(shared, F.col("found.area") + F.col("actual.area") - shared)
+    claim = F.when(iou.isNotNull(), F.struct(-iou, "file_path", "line_no", "claimed_class", iou.alias("iou")))
     # Only boxes that touch are paired, and the best is kept before anything is shuffled again.
     claims = materialize(
         found.join(true, [*[F.col(name) == F.col(f"true_{name}") for name in place], shared > 0], "left")
         .groupBy(*kept)
-        .agg(F.min(F.struct(-iou, "file_path", "line_no", "claimed_class", iou.alias("iou"))).alias("best"))
+        .agg(F.min(claim).alias("best"))
         .select(*kept, "best.file_path", "best.line_no", "best.claimed_class", "best.iou")
         .withColumn("iou", F.coalesce("iou", F.lit(0.0)))
     )
@@ -91,6 +97,29 @@ def _claims(
     return claims.join(winners.select("seq", F.lit(True).alias("is_hit")), "seq", "left").fillna(False, "is_hit")
 
 
+def _grids(truth: DataFrame, place: tuple[str, ...]) -> DataFrame:
+    """For each crowded place, its cells along each axis: of about a true box's size, but no more than it has boxes."""
+
+    def n_cells(size: str) -> Column:
+        typical = F.sqrt(F.avg(F.col(size) * F.col(size)))
+        return F.greatest(F.ceil(F.least(F.sqrt(F.count("*")), F.try_divide(F.lit(1.0), typical))), F.lit(1))
+
+    grids = truth.groupBy(*place).agg(F.count("*").alias("n"), n_cells("w").alias("n_x"), n_cells("h").alias("n_y"))
+    return grids.where(F.col("n") > UNCROWDED_BOXES).drop("n")
+
+
+def _in_cells(boxes: DataFrame, extent: str, grids: DataFrame, place: tuple[str, ...]) -> DataFrame:
+    """Each box once for every cell that it covers, so that boxes which touch share one. Edge cells reach outwards."""
+
+    def covered(axis: str) -> Column:
+        n_cells = F.coalesce(f"n_{axis}", F.lit(1))
+        edges = [F.col(f"{extent}.{axis}{side}") * n_cells for side in (1, 2)]
+        return F.explode(F.sequence(*[F.floor(F.greatest(F.least(edge, n_cells - 1), F.lit(0))) for edge in edges]))
+
+    gridded = join_summary(boxes, grids, place, "left")
+    return gridded.withColumn("cell_x", covered("x")).withColumn("cell_y", covered("y")).drop("n_x", "n_y")
+
+
 def average_precision(predictions: DataFrame, truth: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
     """Average precision per model and class that has true boxes at the model's site."""
     group = [*MODEL, "class_id"]

@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import holds, is_finite, length_of, or_empty
 from sitewarden.operators.skew import join_summary
-from sitewarden.session import materialize
+from sitewarden.session import Figures, materialize
 
 CHUNK = ("tensor", "chunk")
 
-# A round's chunks are added up in bands of this many members, and then the bands are.
-MEMBERS_PER_BAND = 1_000
+# Up to this many members' chunks are gathered and added. A larger round is added up in every task before the shuffle.
+GATHERED_MEMBERS = 64
+
+# Single-precision weights within a factor of 2^8 of each other are whole multiples of 2^-24 times the least of them.
+_MAGNITUDE_BITS = 8
+_FRACTION_BITS = 24
 
 
 class Combined(NamedTuple):
@@ -44,13 +48,22 @@ def federated_average(members: DataFrame, tensors: DataFrame) -> Combined:
     members disagree is left out and reported, as is a member without weights.
     """
     known = tensors.select("model_id", F.lit(True).alias("has_tensors")).distinct()
-    lead_order = F.min(F.when(F.col("has_tensors"), F.col("node_order"))).over(Window.partitionBy("round_seq"))
-    roles = materialize(
-        join_summary(members, known, ["model_id"], "left").select(
-            "round_seq", "model_id", "node_order", "has_tensors", (F.col("node_order") == lead_order).alias("is_lead")
-        )
+    one_round = Window.partitionBy("round_seq")
+    lead_order = F.min(F.when(F.col("has_tensors"), F.col("node_order"))).over(one_round)
+    roles = join_summary(members, known, ["model_id"], "left").select(
+        "round_seq",
+        "model_id",
+        "node_order",
+        "has_tensors",
+        (F.col("node_order") == lead_order).alias("is_lead"),
+        (F.count("*").over(one_round) > GATHERED_MEMBERS).alias("is_crowded"),
     )
-    chunks = materialize(_mean_chunks(chunks_of(roles, tensors)))
+    found = Figures(has_crowds=F.bool_or("is_crowded"))
+    roles = materialize(found.of(roles))
+    sums = _gathered_sums(chunks_of(roles.where(~F.col("is_crowded")), tensors))
+    if found["has_crowds"]:
+        sums = sums.unionByName(exact_sums(chunks_of(roles.where("is_crowded"), tensors)))
+    chunks = materialize(_mean_chunks(sums))
     mismatched = chunks.where("is_mismatched").select("round_seq", "tensor").distinct()
     missing = roles.where(F.isnull("has_tensors")).select("round_seq", "model_id").distinct()
     return Combined(
@@ -178,50 +191,63 @@ def chunk_digests(chunks: DataFrame) -> DataFrame:
     return chunks.withColumns({"n_floats": length_of("float_values"), "float_sum": F.coalesce(total, F.lit(0.0))})
 
 
-def _mean_chunks(contributions: DataFrame) -> DataFrame:
-    layout = F.struct("shape", length_of("float_values"))
-    values = F.collect_list(F.struct("node_order", or_empty("float_values").alias("values")))
-    bands = (
-        contributions.groupBy("round_seq", *CHUNK, F.floor(F.col("node_order") / MEMBERS_PER_BAND).alias("band"))
-        .agg(
-            values.alias("parts"),
-            F.max(F.when(F.col("is_lead"), F.struct("dtype", "shape", "int_values"))).alias("lead"),
-            F.min(layout).alias("least"),
-            F.max(layout).alias("greatest"),
-        )
-        .withColumns({"n_models": F.size("parts"), "values": _sum_of_parts()})
-    )
-    is_float = F.col("lead.dtype").startswith("float")
-    means = F.transform(_sum_of_parts(), lambda total: F.when(is_finite(total), total / F.col("n_models")))
-    return (
-        bands.groupBy("round_seq", *CHUNK)
-        .agg(
-            F.collect_list(F.struct("band", "values")).alias("parts"),
-            F.sum("n_models").alias("n_models"),
-            F.max("lead").alias("lead"),
-            (F.min("least") != F.max("greatest")).alias("layouts_differ"),
-        )
-        .where(F.col("lead").isNotNull())
-        .select(
-            "round_seq",
-            *CHUNK,
-            "lead.dtype",
-            "lead.shape",
-            F.when(is_float, means).alias("float_values"),
-            F.when(~is_float, F.col("lead.int_values")).alias("int_values"),
-            F.when(is_float, F.col("n_models")).otherwise(1).cast("int").alias("n_models"),
-            holds(is_float & F.col("layouts_differ")).alias("is_mismatched"),
-        )
+def exact_sums(contributions: DataFrame) -> DataFrame:
+    """Per round and chunk, the element-wise ``sums`` of any number of members, added up before they are shuffled.
+
+    Weights of like magnitude are added as whole numbers. That is exact, so no partitioning can change a result.
+    """
+    chunk, value = ["round_seq", *CHUNK], F.col("value").cast("double")
+    magnitude = F.floor(F.coalesce(F.log2(F.abs(value)), F.lit(0)) / _MAGNITUDE_BITS)
+    unit = F.when(is_finite(value), F.pow(F.lit(2.0), magnitude * _MAGNITUDE_BITS - _FRACTION_BITS))
+    smallest_first = F.sort_array(F.collect_list(F.struct("unit", "part")))["part"]
+    sums = (
+        contributions.select(*chunk, F.posexplode("float_values").alias("pos", "value"))
+        .withColumn("unit", unit)
+        .groupBy(*chunk, "pos", "unit")
+        .agg((F.sum((value / F.col("unit")).cast("bigint")) * F.col("unit")).alias("part"))
+        .repartition(*chunk)
+        .groupBy(*chunk, "pos")
+        .agg(F.aggregate(smallest_first, F.lit(0.0), _plus).alias("total"))
+        .groupBy(*chunk)
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("sums"))
     )
+    described = contributions.groupBy(*chunk).agg(*_chunk_facts())
+    return described.join(sums, chunk, "left").withColumn("sums", or_empty("sums"))
 
 
-def _sum_of_parts() -> Column:
-    """The element-wise sum of the ``values`` in ``parts``, in a fixed order so that reruns agree.
+def _gathered_sums(contributions: DataFrame) -> DataFrame:
+    """Like ``exact_sums`` for few members, which are added in their order so that reruns agree."""
+    parts = F.sort_array(F.collect_list(F.struct("node_order", or_empty("float_values").alias("values"))))["values"]
+    zeros = F.array_repeat(F.lit(0.0), F.size(F.col("parts")[0]))
+    sums = F.aggregate("parts", zeros, lambda total, part: F.zip_with(total, part, _plus))
+    gathered = contributions.groupBy("round_seq", *CHUNK).agg(parts.alias("parts"), *_chunk_facts())
+    return gathered.withColumn("sums", sums).drop("parts")
+
+
+def _plus(total: Column, value: Column) -> Column:
+    """A null makes the sum NaN."""
+    return total + F.coalesce(value, F.lit(float("nan")))
 
-    A null element makes its sum NaN.
-    """
 
-    def add(total: Column, part: Column) -> Column:
-        return F.zip_with(total, part["values"], lambda so_far, value: so_far + F.coalesce(value, F.lit(float("nan"))))
+def _chunk_facts() -> list[Column]:
+    layout = F.struct("shape", length_of("float_values"))
+    return [
+        F.count("*").alias("n_models"),
+        F.max(F.when(F.col("is_lead"), F.struct("dtype", "shape", "int_values"))).alias("lead"),
+        (F.min(layout) != F.max(layout)).alias("layouts_differ"),
+    ]
+
 
-    return F.aggregate(F.sort_array("parts"), F.array_repeat(F.lit(0.0), F.size(F.col("parts")[0]["values"])), add)
+def _mean_chunks(sums: DataFrame) -> DataFrame:
+    is_float = F.col("lead.dtype").startswith("float")
+    means = F.transform("sums", lambda total: F.when(is_finite(total), total / F.col("n_models")))
+    return sums.where(F.col("lead").isNotNull()).select(
+        "round_seq",
+        *CHUNK,
+        "lead.dtype",
+        "lead.shape",
+        F.when(is_float, means).alias("float_values"),
+        F.when(~is_float, F.col("lead.int_values")).alias("int_values"),
+        F.when(is_float, F.col("n_models")).otherwise(1).cast("int").alias("n_models"),
+        holds(is_float & F.col("layouts_differ")).alias("is_mismatched"),
+    )

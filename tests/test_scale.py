@@ -1,5 +1,6 @@
 """What keeps the jobs fast on a cluster: the shape of their plans, and the paths that only skewed data takes."""
 
+import math
 import re
 
 import pytest
@@ -15,13 +16,14 @@ from sitewarden.operators import (
     ordered,
     recordings,
     regions,
+    scoring,
     skew,
     weights,
 )
 from sitewarden.plans import cameras, federation, messaging, reports, safety
 from sitewarden.rules import load_local_rules, load_site_rules
 from sitewarden.sources.inputs import DETECTIONS, FRAMES, MESSAGES, NODES, ROI_UPLOADS, Inputs
-from tests.support import assert_holds, brute_force_of, plan_of, with_settings
+from tests.support import assert_holds, brute_force_of, counted_jobs, plan_of, shuffled_bytes, with_settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -131,11 +133,47 @@ def test_the_way_round_a_crowded_instant_gives_the_same_rows(spark, awkward, mon
         assert_holds(query(spark, awkward.folder), brute_force_of(query)(awkward))
 
 
-def test_a_round_averaged_in_bands_gives_the_same_model(spark, awkward, monkeypatch):
-    monkeypatch.setattr(weights, "MEMBERS_PER_BAND", 2)
+def test_a_round_added_up_before_the_shuffle_gives_the_same_model(spark, awkward, monkeypatch):
+    monkeypatch.setattr(weights, "GATHERED_MEMBERS", 2)
     assert_holds(federation.average_weights(spark, awkward.folder), brute_force_of(federation.average_weights)(awkward))
 
 
+def test_a_crowded_round_is_summed_alike_in_any_layout_with_a_shuffle_that_ignores_its_size(spark):
+    def summed(n_members, n_tasks):
+        chunks = spark.range(n_members, numPartitions=n_tasks).selectExpr(
+            *("1 AS round_seq", "'w' AS tensor", "0 AS chunk", "id = 0 AS is_lead", "'float32' AS dtype"),
+            *("array(16) AS shape", "CAST(NULL AS array<bigint>) AS int_values"),
+            "transform(sequence(1, 16), n -> float(hash(id, n) * pow(1e9, id % 3 - 2))) AS float_values",
+        )
+        with counted_jobs(spark) as jobs:
+            (row,) = weights.exact_sums(chunks).collect()
+        return row.sums, shuffled_bytes(spark, jobs), chunks
+
+    (sums, cost, chunks), (same_sums, _, _), (_, larger_cost, _) = summed(5000, 4), summed(5000, 7), summed(80_000, 4)
+    exact = [math.fsum(values) for values in zip(*[row.float_values for row in chunks.collect()])]
+    assert sums == same_sums == pytest.approx(exact, rel=1e-15)
+    assert larger_cost < 1.5 * cost
+
+
+@pytest.mark.parametrize("query", [federation.match_predictions, federation.class_confusion])
+def test_boxes_paired_through_a_grid_give_the_same_rows(spark, awkward, monkeypatch, query):
+    monkeypatch.setattr(scoring, "UNCROWDED_BOXES", 1)
+    assert_holds(query(spark, awkward.folder), brute_force_of(query)(awkward))
+
+
+def test_an_image_of_five_thousand_boxes_has_a_few_candidate_pairs_for_each(spark, monkeypatch):
+    sides, in_cells = [], scoring._in_cells
+    monkeypatch.setattr(scoring, "_in_cells", lambda *arguments: sides.append(in_cells(*arguments)) or sides[-1])
+    truth = spark.range(5000).selectExpr(
+        *("'s' AS site_id", "'i' AS image_id", "0 AS class_id", "'f' AS file_path", "id AS line_no"),
+        *("(id % 100 + 0.5D) / 100 AS cx", "(id DIV 100 + 0.5D) / 50 AS cy"),
+        *("0.008D AS w", "if(id = 7, 1, 0.016D) AS h"),
+    )
+    found = truth.selectExpr("*", "line_no AS seq", "'m' AS model_id", "0.5D AS confidence")
+    assert scoring.match_predictions(found.withColumn("cx", F.col("cx") + 0.001), truth).where("is_hit").count() == 5000
+    assert sides[0].join(sides[1], ["cell_x", "cell_y"]).count() < 20 * 5000
+
+
 def test_a_recording_too_long_for_one_message_is_refused_and_not_cut(spark, awkward):
     inputs, rules = Inputs(spark, awkward.folder), load_local_rules()
     labelled = labels.label_detections(inputs.read(DETECTIONS), rules)
