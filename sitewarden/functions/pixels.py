@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 import numpy as np
 
+# Rows are resized in bands that stay in the processor's cache.
+ROWS_AT_ONCE = 16
+
 
 def resized_crop(picture: np.ndarray, width: int, height: int, columns: range, rows: range) -> np.ndarray:
     """The given columns and rows of ``picture`` once it is resized to ``width`` by ``height``.
@@ -12,15 +18,21 @@ def resized_crop(picture: np.ndarray, width: int, height: int, columns: range, r
     up, so every machine gives the same bytes. Pixels outside the crop are never computed.
     """
     if picture.shape[:2] == (height, width):
-        return picture[rows.start : rows.stop, columns.start : columns.stop]
+        return picture[rows.start : rows.stop, columns.start : columns.stop].copy()
+    width, height = int(width), int(height)
     above, below, down = _samples(rows, picture.shape[0], height)
     left, right, across = _samples(columns, picture.shape[1], width)
-    source = picture[:, left[0] : right[-1] + 1]
-    down, across = down[:, None, None], across[None, :, None]
-    lines = source[above] * (2 * height - down) + source[below] * down
-    scaled = lines[:, left - left[0]] * (2 * width - across) + lines[:, right - left[0]] * across
     unit = 4 * width * height
-    return ((scaled + unit // 2) // unit).astype(np.uint8)
+    whole_numbers = np.promote_types(np.min_scalar_type(256 * unit), np.uint32)
+    down, across = down.astype(whole_numbers)[:, None, None], across.astype(whole_numbers)[None, :, None]
+    source = picture[above[0] : below[-1] + 1]
+    lines = source.take(left, axis=1) * (2 * width - across) + source.take(right, axis=1) * across
+    crop = np.empty((len(rows), len(columns), picture.shape[2]), np.uint8)
+    for first in range(0, len(rows), ROWS_AT_ONCE):
+        some = slice(first, first + ROWS_AT_ONCE)
+        scaled = lines[above[some] - above[0]] * (2 * height - down[some]) + lines[below[some] - above[0]] * down[some]
+        crop[some] = (scaled + unit // 2) // unit
+    return crop
 
 
 def patches(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -34,17 +46,59 @@ def patches(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     beside, beneath = mask[..., :-1] & mask[..., 1:], mask[..., :-1, :] & mask[..., 1:, :]
     earlier = np.concatenate([number[..., :-1][beside], number[..., :-1, :][beneath]])
     later = np.concatenate([number[..., 1:][beside], number[..., 1:, :][beneath]])
-    root = np.arange(len(rows))
-    while (root[earlier] != root[later]).any():
-        np.minimum.at(root, np.maximum(root[earlier], root[later]), np.minimum(root[earlier], root[later]))
+    firsts, groups = _connected(len(rows), earlier, later)
+    corners = np.column_stack([columns, rows])
+    return groups, _covering(np.hstack([corners, corners + 1]), firsts, groups)
+
+
+class Patches(NamedTuple):
+    """Groups of pixels: each one's plane, covering box, number of pixels and summed values."""
+
+    planes: np.ndarray
+    boxes: np.ndarray
+    sizes: np.ndarray
+    totals: np.ndarray
+
+
+def stitched_patches(tiles: Iterable[np.ndarray]) -> Patches:
+    """The ``patches`` of positive values in planes that come as successive tiles of whole rows.
+
+    Each tile is reduced to its own patches and dropped. Those that meet at a seam are then joined, and the result is
+    that of the whole planes, in the same order.
+    """
+    parts, seams, above, top, n_found = [], [np.zeros((2, 0), int)], None, 0, 0
+    for values in tiles:
+        mask = values > 0
+        groups, boxes = patches(mask)
+        planes, numbers = np.zeros(len(boxes), int), np.full(mask.shape, -1)
+        planes[groups], numbers[mask] = np.nonzero(mask)[0], groups + n_found
+        sizes, totals = np.bincount(groups), np.bincount(groups, values[mask])
+        parts.append(Patches(planes, boxes + (0, top, 0, top), sizes, totals))
+        if above is not None:
+            meeting = (above >= 0) & mask[:, 0]
+            seams.append(np.unique([above[meeting], numbers[:, 0][meeting]], axis=1))
+        above, top, n_found = numbers[:, -1].copy(), top + mask.shape[1], n_found + len(boxes)
+    planes, boxes, sizes, totals = map(np.concatenate, zip(*parts, strict=True))
+    firsts, groups = _connected(n_found, *np.hstack(seams))
+    joined = planes[firsts], _covering(boxes, firsts, groups), np.bincount(groups, sizes), np.bincount(groups, totals)
+    return Patches(*[field[planes[firsts].argsort(kind="stable")] for field in joined])
+
+
+def _connected(n_items: int, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Given links between items, the first item of each connected group and the group of each item."""
+    root = np.arange(n_items)
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
         while (root != root[root]).any():
             root = root[root]
-    firsts, groups = np.unique(root, return_inverse=True)
-    corners = np.column_stack([columns, rows])
-    low, high = corners[firsts], corners[firsts]
-    np.minimum.at(low, groups, corners)
-    np.maximum.at(high, groups, corners)
-    return groups, np.hstack([low, high + 1])
+    return np.unique(root, return_inverse=True)
+
+
+def _covering(boxes: np.ndarray, firsts: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    low, high = boxes[firsts, :2], boxes[firsts, 2:]
+    np.minimum.at(low, groups, boxes[:, :2])
+    np.maximum.at(high, groups, boxes[:, 2:])
+    return np.hstack([low, high])
 
 
 def _samples(targets: range, source_size: int, target_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,7 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from numpy.typing import ArrayLike
 
 from sitewarden.functions.conditions import POSE_POINTS
-from sitewarden.functions.pixels import patches, resized_crop
+from sitewarden.functions.pixels import resized_crop, stitched_patches
 
 
 class Detected(NamedTuple):
@@ -23,7 +23,8 @@ class Detected(NamedTuple):
     keypoints: ArrayLike | None = None  # per box, points of x, y and confidence
 
 
-# Takes a height x width x channels array of bytes.
+# Takes a height x width x channels array of bytes. One that also has ``predict_batch`` is handed many such crops of one
+# shape as a single array instead, and gives a result for each.
 Predictor = Callable[[np.ndarray], Detected]
 # Called once per task, so that a model is loaded there and not once per crop.
 PredictorFactory = Callable[[], Predictor]
@@ -31,6 +32,13 @@ PredictorFactory = Callable[[], Predictor]
 Network = Callable[[dict[str, np.ndarray]], Predictor]
 
 
+def predict_all(predictor: Predictor, crops: Sequence[np.ndarray]) -> Sequence[Detected]:
+    """A predictor's findings in crops of one shape, in a single call if it takes batches."""
+    if hasattr(predictor, "predict_batch"):
+        return predictor.predict_batch(np.stack(crops))
+    return list(map(predictor, crops))
+
+
 @dataclass(frozen=True)
 class HotSpotDetector:
     """Finds warm bodies: each stretch of columns with a bright pixel in the first channel is a person."""
@@ -38,90 +46,115 @@ class HotSpotDetector:
     threshold: int = 180
 
     def __call__(self, crop: np.ndarray) -> Detected:
-        levels = crop[:, :, 0]
+        return self.predict_batch(crop[None])[0]
+
+    def predict_batch(self, crops: np.ndarray) -> list[Detected]:
+        """The findings in each of a stack of crops."""
+        levels = np.pad(crops[..., 0], ((0, 0), (0, 0), (0, 1)))
         bright = levels >= self.threshold
-        edges = np.flatnonzero(np.diff(bright.any(axis=0), prepend=False, append=False))
-        scores, boxes = [], []
-        for left, right in edges.reshape(-1, 2):
-            spot = bright[:, left:right]
-            rows = np.flatnonzero(spot.any(axis=1))
-            scores.append(levels[:, left:right][spot].mean() / 255)
-            boxes.append((left, rows[0], right, rows[-1] + 1))
-        return Detected([0] * len(boxes), scores, boxes)
+        (_, height, width), is_lit = bright.shape, bright.any(axis=1)
+        starts, ends = np.flatnonzero(np.diff(is_lit.ravel(), prepend=False)).reshape(-1, 2).T
+        tops = np.minimum.reduceat(np.where(is_lit, bright.argmax(axis=1), height).ravel(), starts)
+        bottoms = np.maximum.reduceat((is_lit * (height - bright[:, ::-1].argmax(axis=1))).ravel(), starts)
+        totals, sizes = (np.add.reduceat(values.sum(axis=1).ravel(), starts) for values in (levels * bright, bright))
+        boxes = np.column_stack([starts % width, tops, ends % width, bottoms])
+        found = [Detected([], [], []) for _ in crops]
+        for crop_no, score, box in zip(starts // width, totals / sizes / 255, boxes.tolist(), strict=True):
+            for entries, entry in zip(found[crop_no], (0, score, tuple(box))):
+                entries.append(entry)
+        return found
 
 
 @dataclass(frozen=True)
 class MarkerPoseDetector:
-    """Finds people in bright suits with a marker on each joint.
+    """Finds people in bright suits with a marker on each joint, in crops of three channels.
 
-    A person is a patch that is bright in the first channel. A marker is saturated in the third channel, and its
-    second channel is 16 times the number of its keypoint. A joint whose marker is hidden has confidence 0.
+    A person is what ``HotSpotDetector`` finds. A marker is saturated in the third channel, and its second channel is
+    about 16 times the number of its keypoint. A joint lies at its marker's first pixel, or has confidence 0.
     """
 
     threshold: int = 180
+    saturation: int = 240
 
     def __call__(self, crop: np.ndarray) -> Detected:
-        bright = crop[:, :, 0] >= self.threshold
-        people, boxes = patches(bright)
-        pixels, (rows, columns) = crop[bright].astype(int), np.nonzero(bright)
-        poses = np.zeros((len(boxes), POSE_POINTS, 3))
-        if crop.shape[2] >= 3:
-            marked = pixels[:, 2] == 255
-            points = np.column_stack([columns + 0.5, rows + 0.5, np.ones(len(rows))])
-            poses[people[marked], (pixels[marked, 1] + 8) // 16] = points[marked]
-        return Detected([0] * len(boxes), np.bincount(people, pixels[:, 0]) / np.bincount(people) / 255, boxes, poses)
+        if crop.shape[2] != 3:
+            return Detected([], [], [], [])
+        people = HotSpotDetector(self.threshold)(crop)
+        poses = np.zeros((len(people.boxes), POSE_POINTS, 3))
+        for pose, (left, top, right, bottom) in zip(poses, people.boxes, strict=True):
+            body = crop[top:bottom, left:right]
+            rows, columns = np.nonzero(body[:, :, 2] >= self.saturation)
+            joints, firsts = np.unique((body[rows, columns, 1].astype(int) + 8) // 16, return_index=True)
+            pose[joints] = np.column_stack([columns[firsts] + left, rows[firsts] + top, np.ones(len(joints))])
+        return people._replace(keypoints=poses)
 
 
 class FilterDetector:
     """A one-layer network for three channels: per class a 3 x 3 filter and a bias, in a tensor named by the class.
 
-    Every patch of pixels with a positive response is an object, as sure as the logistic of its mean response.
+    Every patch of pixels with a positive response is an object, as sure as the logistic of its mean response. A
+    picture is worked through in tiles, each with a halo of one pixel, so memory does not follow its size.
     """
 
     N_WEIGHTS = 3 * 3 * 3
 
-    def __init__(self, weights: dict[str, np.ndarray]) -> None:
+    def __init__(self, weights: dict[str, np.ndarray], tile_values: int = 1_000_000) -> None:
+        self._tile_values = tile_values
         self._classes = np.array([int(name) for name in weights], int)
         self._filters = np.array(list(weights.values()), float).reshape(-1, self.N_WEIGHTS + 1)
 
     def __call__(self, picture: np.ndarray) -> Detected:
-        padded = np.pad(picture / 255, ((1, 1), (1, 1), (0, 0)))
-        around = sliding_window_view(padded, (3, 3, 3)).reshape(-1, self.N_WEIGHTS)
-        responses = (self._filters[:, :-1] @ around.T + self._filters[:, -1:]).reshape(-1, *picture.shape[:2])
-        objects, boxes = patches(responses > 0)
-        classes = np.zeros(len(boxes), int)
-        classes[objects] = self._classes[np.nonzero(responses > 0)[0]]
-        means = np.bincount(objects, responses[responses > 0]) / np.bincount(objects)
-        return Detected(classes, 1 / (1 + np.exp(-means)), boxes)
+        found = stitched_patches(self._responses(picture))
+        return Detected(self._classes[found.planes], 1 / (1 + np.exp(-found.totals / found.sizes)), found.boxes)
+
+    def _responses(self, picture: np.ndarray) -> Iterator[np.ndarray]:
+        (height, width, _), padded = picture.shape, np.pad(picture, ((1, 1), (1, 1), (0, 0)))
+        n_rows = max(self._tile_values // (width * (self.N_WEIGHTS + len(self._classes))), 1)
+        for top in range(0, height, n_rows):
+            around = sliding_window_view(padded[top : top + n_rows + 2] / 255, (3, 3, 3))
+            responses = self._filters[:, :-1] @ around.reshape(-1, self.N_WEIGHTS).T + self._filters[:, -1:]
+            yield responses.reshape(len(self._classes), *around.shape[:2])
 
 
 class OnnxPoseDetector:
-    """Runs a single-class pose network from an ONNX file that every executor can read.
+    """Runs a single-class pose network from an ONNX file.
 
-    The network takes one ``3 x height x width`` picture of values from 0 to 1. It gives a column per
-    proposal: centre x and y, width, height, score, and then x, y and confidence for each keypoint.
+    The network takes a batch of ``3 x height x width`` pictures of values from 0 to 1. For each it gives a column per
+    proposal: centre x and y, width, height, score, and then x, y and confidence for each keypoint. A network that
+    leaves its batch size open is run on ``max_batch`` pictures at a time.
     """
 
     # The grey with which such networks are used to having a picture padded.
     PADDING = 114
 
-    def __init__(self, model_file: str, min_score: float = 0.25, max_overlap: float = 0.7) -> None:
+    def __init__(self, model_file: str, min_score: float = 0.25, max_overlap: float = 0.7, max_batch: int = 16) -> None:
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         self._session = onnxruntime.InferenceSession(model_file, options)
-        self._min_score, self._max_overlap = min_score, max_overlap
+        self._min_score, self._max_overlap, self._max_batch = min_score, max_overlap, max_batch
 
     def __call__(self, crop: np.ndarray) -> Detected:
-        inlet = self._session.get_inputs()[0]
-        canvas = np.full((*inlet.shape[2:], 3), self.PADDING, np.float32)
-        zoom = min(canvas.shape[0] / crop.shape[0], canvas.shape[1] / crop.shape[1])
-        height, width = (max(1, round(size * zoom)) for size in crop.shape[:2])
-        colours = crop[:, :, :3] if crop.shape[2] >= 3 else crop[:, :, :1]
-        canvas[:height, :width] = resized_crop(colours, width, height, range(width), range(height))
+        return self.predict_batch(crop[None])[0]
 
-        proposals = self._session.run(None, {inlet.name: canvas.transpose(2, 0, 1)[None] / 255})[0][0].T
+    def predict_batch(self, crops: np.ndarray) -> list[Detected]:
+        """The findings in each of a stack of crops."""
+        inlet = self._session.get_inputs()[0]
+        fixed_size = inlet.shape[0] if isinstance(inlet.shape[0], int) else None
+        zoom = min(inlet.shape[2] / crops.shape[1], inlet.shape[3] / crops.shape[2])
+        height, width = (max(1, round(size * zoom)) for size in crops.shape[1:3])
+        colours, n_at_once, found = crops[..., : 3 if crops.shape[3] >= 3 else 1], fixed_size or self._max_batch, []
+        for first in range(0, len(crops), n_at_once):
+            some = colours[first : first + n_at_once]
+            canvases = np.full((fixed_size or len(some), *inlet.shape[2:], 3), self.PADDING, np.float32)
+            for canvas, crop in zip(canvases, some):
+                canvas[:height, :width] = resized_crop(crop, width, height, range(width), range(height))
+            outputs = self._session.run(None, {inlet.name: canvases.transpose(0, 3, 1, 2) / 255})[0]
+            found += [self._decode(proposals.T, zoom) for proposals in outputs[: len(some)]]
+        return found
+
+    def _decode(self, proposals: np.ndarray, zoom: float) -> Detected:
         proposals = proposals[proposals[:, 4] >= self._min_score]
         centres, sizes, scores = proposals[:, :2], proposals[:, 2:4], proposals[:, 4]
         boxes = np.hstack([centres - sizes / 2, centres + sizes / 2]) / zoom

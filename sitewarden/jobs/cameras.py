@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewarden.functions.predictors import HotSpotDetector, PredictorFactory
+from sitewarden.functions.predictors import HotSpotDetector, OnnxPoseDetector, PredictorFactory
 from sitewarden.operators import frames as frame_ops
 from sitewarden.operators import poses, recordings, regions
 from sitewarden.operators.arrivals import Period
@@ -57,14 +58,29 @@ def check_frames(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
 
 
 def run_inference(
-    spark: SparkSession, input_dir: str, output_dir: str, load_predictor: PredictorFactory = HotSpotDetector
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    load_predictor: PredictorFactory = HotSpotDetector,
+    model_file: str | None = None,
 ) -> Store:
-    """Run a detector over every region of every frame, and store its results as ``pose_results``."""
+    """Run a detector over every region of every frame, and store its results as ``pose_results``.
+
+    A ``model_file`` with a pose network in ONNX takes the predictor's place.
+    """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-    store.append_all(inference_writes(inputs.spread(FRAMES), inputs, load_predictor))
+    predictor = shipped_pose_network(spark, model_file) if model_file else load_predictor
+    store.append_all(inference_writes(inputs.spread(FRAMES), inputs, predictor))
     return store
 
 
+def shipped_pose_network(spark: SparkSession, model_file: str) -> PredictorFactory:
+    """Have Spark send an ONNX file to each executor once, and return what loads it there."""
+    spark.sparkContext.addFile(model_file)
+    name = model_file.rpartition("/")[2]
+    return lambda: OnnxPoseDetector(SparkFiles.get(name))
+
+
 def inference_writes(
     frames: DataFrame, inputs: Inputs, load_predictor: PredictorFactory, in_picture: bool = False
 ) -> Writes:

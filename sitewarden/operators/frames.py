@@ -1,11 +1,14 @@
 """Work on pixels: checking frames, cutting out regions and running a detector over them.
 
-Resizing, cropping and detecting are one pass in one task, so crops are never stored or shuffled.
+Resizing, cropping and detecting are one pass in one task, so crops are never stored or shuffled. A task sorts its
+crops by shape as they come, and the detector gets those of one shape as one batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from sitewarden.functions.columns import all_of, holds
 from sitewarden.functions.pixels import resized_crop
-from sitewarden.functions.predictors import PredictorFactory
+from sitewarden.functions.predictors import Detected, PredictorFactory, predict_all
 from sitewarden.operators.recordings import FRAME_IDS
 from sitewarden.operators.regions import PICTURE_SIZE, with_regions
 from sitewarden.sources.inputs import POSE_RESULTS
@@ -28,20 +31,22 @@ FRAME_SIZE = ("height", "width", "channels")
 CROP_SCHEMA = """frame_id bigint, roi_id int, crop_width int, crop_height int, channels int, pixels binary,
                  byte_sum bigint"""
 
-# A task hands on its results after this many bytes of crops, however much the frames were enlarged.
+# A task holds crops back for their batches only up to this many bytes, however much the frames were enlarged.
 _FLUSH_BYTES = 32 << 20
 
 
 class _Crop(NamedTuple):
-    """Pixels, the x and y at which they were cut out, and the size of one of them in the working picture."""
+    """Pixels, and the x and y at which they were cut out of the working picture."""
 
+    frame_id: int
+    roi_id: int
     pixels: np.ndarray
-    origin: np.ndarray
-    zoom: np.ndarray
+    origin: tuple[int, int]
 
     def to_picture(self, points: ArrayLike) -> np.ndarray:
+        """Points of x, y and perhaps a confidence. One with a confidence of 0 was not found, and is not moved."""
         moved = np.array(points, float)
-        moved[..., :2] = (moved[..., :2] + self.origin) * self.zoom
+        moved[..., :2] += self.origin * (moved[..., 2:] != 0).all(axis=-1, keepdims=True)
         return moved
 
 
@@ -81,7 +86,7 @@ def crop_frames(frames: DataFrame, uploads: DataFrame, nodes: DataFrame) -> Data
         height, width, channels = crop.pixels.shape
         return width, height, channels, crop.pixels.tobytes(), int(crop.pixels.sum(dtype=np.int64))
 
-    return _map_crops(frames, uploads, nodes, lambda: describe, CROP_SCHEMA)
+    return _map_crops(frames, uploads, nodes, lambda: partial(map, describe), CROP_SCHEMA)
 
 
 def run_detector(
@@ -90,32 +95,30 @@ def run_detector(
     """A predictor's result for every crop, empty ones included, in the layout of ``pose_results``.
 
     Coordinates are those of the crop. With ``in_picture`` they are those of the whole working picture, as zone
-    rules need them, and a frame is never enlarged for the predictor: its findings are scaled up instead.
+    rules need them.
     """
 
-    def start_task() -> Callable[[_Crop], tuple]:
-        predict = load_predictor()
+    def describe(crop: _Crop, found: Detected) -> tuple:
+        classes, scores, boxes, keypoints = found
+        if in_picture and len(classes):
+            boxes = crop.to_picture(np.reshape(boxes, (-1, 2, 2))).reshape(-1, 4)
+            keypoints = None if keypoints is None else crop.to_picture(keypoints)
+        lists = [None if part is None else np.asarray(part, float).tolist() for part in (scores, boxes, keypoints)]
+        return np.asarray(classes, int).tolist(), *lists
 
-        def describe(crop: _Crop) -> tuple:
-            classes, scores, boxes, keypoints = predict(crop.pixels)
-            if in_picture and len(classes):
-                boxes = crop.to_picture(np.reshape(boxes, (-1, 2, 2))).reshape(-1, 4)
-                keypoints = None if keypoints is None else crop.to_picture(keypoints)
-            lists = [None if part is None else np.asarray(part, float).tolist() for part in (scores, boxes, keypoints)]
-            return np.asarray(classes, int).tolist(), *lists
+    def start_task() -> Callable[[list[_Crop]], Iterable[tuple]]:
+        predictor = load_predictor()
+        return lambda crops: map(describe, crops, predict_all(predictor, [crop.pixels for crop in crops]))
 
-        return describe
-
-    return _map_crops(frames, uploads, nodes, start_task, POSE_RESULTS.schema, may_enlarge=not in_picture)
+    return _map_crops(frames, uploads, nodes, start_task, POSE_RESULTS.schema)
 
 
 def _map_crops(
     frames: DataFrame,
     uploads: DataFrame,
     nodes: DataFrame,
-    start_task: Callable[[], Callable[[_Crop], tuple]],
+    start_task: Callable[[], Callable[[list[_Crop]], Iterable[tuple]]],
     schema: str,
-    may_enlarge: bool = True,
 ) -> DataFrame:
     """One row per crop: its frame and region ids, then whatever the task's function makes of it."""
     pictures = with_regions(frames, uploads, nodes).where(F.col("pixels").isNotNull() & (frame_state() == "ok"))
@@ -123,27 +126,29 @@ def _map_crops(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         describe = start_task()
-        rows, n_bytes = [], 0
-        for frame_id, roi_id, crop in _crops(batches, may_enlarge):
-            rows.append((frame_id, roi_id, *describe(crop)))
-            n_bytes += crop.pixels.size
-            if n_bytes >= _FLUSH_BYTES:
-                yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-                rows, n_bytes = [], 0
-        if rows:
+        for crops in _by_shape(_crops(batches)):
+            rows = [(crop.frame_id, crop.roi_id, *rest) for crop, rest in zip(crops, describe(crops), strict=True)]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     return pictures.select("frame_id", *FRAME_SIZE, "pixels", *PICTURE_SIZE, "regions").mapInArrow(run, schema)
 
 
-def _crops(batches: Iterator[pa.RecordBatch], may_enlarge: bool) -> Iterator[tuple[int, int, _Crop]]:
+def _crops(batches: Iterator[pa.RecordBatch]) -> Iterator[_Crop]:
     for batch in batches:
         for frame in batch.to_pylist():
             picture = np.frombuffer(frame["pixels"], np.uint8).reshape([frame[size] for size in FRAME_SIZE])
-            working = np.array([frame[name] for name in PICTURE_SIZE])
-            size = working if may_enlarge else np.minimum(working, [frame["width"], frame["height"]])
             for region in frame["regions"]:
-                low = size * (region["x1"], region["y1"]) // working
-                high = -(-size * (region["x2"], region["y2"]) // working)
-                pixels = resized_crop(picture, *size, *map(range, low, high))
-                yield frame["frame_id"], region["roi_id"], _Crop(pixels, low, working / size)
+                spans = range(region["x1"], region["x2"]), range(region["y1"], region["y2"])
+                pixels = resized_crop(picture, *[frame[name] for name in PICTURE_SIZE], *spans)
+                yield _Crop(frame["frame_id"], region["roi_id"], pixels, (region["x1"], region["y1"]))
+
+
+def _by_shape(crops: Iterator[_Crop]) -> Iterator[list[_Crop]]:
+    buckets, n_bytes = defaultdict(list), 0
+    for crop in crops:
+        buckets[crop.pixels.shape].append(crop)
+        n_bytes += crop.pixels.size
+        if n_bytes >= _FLUSH_BYTES:
+            yield from buckets.values()
+            buckets, n_bytes = defaultdict(list), 0
+    yield from buckets.values()

@@ -1,5 +1,7 @@
 """Resizing, the detectors, and running a caller's predictor."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -7,9 +9,10 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from sitewarden.functions.pixels import resized_crop
-from sitewarden.functions.predictors import Detected, HotSpotDetector, OnnxPoseDetector
+from sitewarden.functions.predictors import Detected, FilterDetector, HotSpotDetector, OnnxPoseDetector
 from sitewarden.jobs.cameras import run_inference
-from sitewarden.sources.inputs import FRAMES, POSE_RESULTS
+from sitewarden.operators.frames import run_detector
+from sitewarden.sources.inputs import FRAMES, NODES, POSE_RESULTS, ROI_UPLOADS, Inputs
 from sitewarden.sources.outputs import quarantine_of
 from tests.brute_force import cameras
 from tests.support import assert_rows, rows_of
@@ -48,6 +51,33 @@ def test_hot_spots_are_stretches_of_bright_columns():
     assert found.keypoints is None
 
 
+@given(arrays(np.uint8, (4, 3, 6, 1)))
+def test_a_batch_of_crops_gives_what_each_gives_alone(crops):
+    assert HotSpotDetector(100).predict_batch(crops) == list(map(HotSpotDetector(100), crops))
+
+
+@given(st.integers(0, 1000), st.integers(1, 14), st.integers(1, 4))
+def test_tiles_give_the_boxes_of_the_whole_picture(seed, height, tile_rows):
+    rng = np.random.default_rng(seed)
+    weights, picture = {str(n): rng.normal(size=28) for n in range(3)}, rng.integers(0, 256, (height, 9, 3), np.uint8)
+    whole, tiled = FilterDetector(weights)(picture), FilterDetector(weights, tile_rows * 9 * 30)(picture)
+    assert np.array_equal(tiled.boxes, whole.boxes) and np.array_equal(tiled.classes, whole.classes)
+    assert tiled.scores == pytest.approx(whole.scores, rel=1e-12)
+
+
+def test_a_full_size_picture_with_eighty_classes_fits_in_a_hundred_megabytes():
+    centre_is_red = np.zeros(28)
+    centre_is_red[[12, 27]] = 1, -0.5
+    picture = np.zeros((1080, 1920, 3), np.uint8)
+    picture[100:900, 200:210] = picture[100:900, 400:410] = picture[890:900, 200:410] = picture[5:9, 1000:1900] = 255
+    tracemalloc.start()
+    found = FilterDetector({str(n): centre_is_red for n in range(80)})(picture)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.boxes.tolist() == [[1000, 5, 1900, 9], [200, 100, 410, 900]] * 80
+    assert peak < 100e6
+
+
 def _message(*fields):
     """A protocol buffer out of (field number, value) pairs."""
 
@@ -94,6 +124,29 @@ def test_onnx_proposals_are_filtered_suppressed_and_scaled_back(tmp_path):
     assert OnnxPoseDetector(str(tmp_path / "pose.onnx"), min_score=0.9)(crop).classes == []
 
 
+def test_spark_ships_a_model_file_to_the_tasks(spark, awkward, tmp_path, out):
+    pytest.importorskip("onnxruntime")
+    (tmp_path / "shipped.onnx").write_bytes(_constant_network([[4, 4, 4, 4, 0.5, *[0.0] * 51]]))
+    store = run_inference(spark, awkward.folder, out, model_file=str(tmp_path / "shipped.onnx"))
+    assert [row.conf for row in rows_of(store.read(POSE_RESULTS))] == [[0.5]] * len(cameras.crop_frames(awkward))
+
+
+def test_a_task_calls_a_batching_predictor_once_for_each_shape(spark, awkward):
+    class CallCounter:
+        n_calls = 0
+
+        def predict_batch(self, crops):
+            self.n_calls += 1
+            return [Detected([self.n_calls], [int(crop.sum())], [(0, 0, 1, 1)]) for crop in crops]
+
+    frames, *settings = map(Inputs(spark, awkward.folder).read, (FRAMES, ROI_UPLOADS, NODES))
+    results, crops = rows_of(run_detector(frames.coalesce(1), *settings, CallCounter)), cameras.crop_frames(awkward)
+    sums = [row.pick("frame_id", "roi_id", byte_sum=int(row.conf[0])) for row in results]
+    assert_rows(sums, [crop.pick(*sums[0]) for crop in crops])
+    n_shapes = len({(crop.crop_width, crop.crop_height, crop.channels) for crop in crops})
+    assert max(row.cls[0] for row in results) == n_shapes < len(crops)
+
+
 def test_a_callers_predictor_gives_one_result_per_crop(spark, awkward, out):
     def load_predictor():
         def predict(crop):
