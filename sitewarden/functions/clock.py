@@ -20,6 +20,11 @@ LATEST_EPOCH_SECONDS = 4e9
 _LONGEST_SECONDS = 1e12
 
 
+def start_of_time() -> Column:
+    """Earlier than any timestamp, yet safe to calculate with."""
+    return F.timestamp_micros(F.lit(-(2**62)))
+
+
 def end_of_time() -> Column:
     """Later than any timestamp, yet safe to calculate with."""
     return F.timestamp_micros(F.lit(2**62))

@@ -36,18 +36,32 @@ def pack_datasets(
     ``row_ids`` lists the identities in the message's order. Sizes are checked before any row is gathered: a
     recording whose rows would pass ``message_bytes`` raises a ValueError, and is neither cut nor left out.
     """
+    packed, oversized = pack_fitting_datasets(recorded, rules, nodes, identity, message_bytes)
+    if oversized is not None:
+        run = oversized.orderBy(F.desc("n_bytes")).first()
+        raise ValueError(
+            f"recording {run.run_seq} needs a message of {run.n_bytes} bytes, but the limit is {message_bytes}; "
+            "divide it with a further START command"
+        )
+    return packed
+
+
+def pack_fitting_datasets(
+    recorded: DataFrame, rules: Sequence[LocalRule], nodes: DataFrame, identity: Sequence[str], message_bytes: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The messages of ``pack_datasets`` that fit the limit, and the other recordings, if any, with a ``reason``."""
     fields = [F.lit("ts"), utc_text("ts", DATASET_FORMAT).cast("variant")]
     for rule in rules:
         fields += [F.concat(F.lit(f"{rule.label}_"), "device_id"), named(rule.column).cast("variant")]
     row = record(ts=F.col("ts"), id=F.struct(*identity), text=F.to_json(F.create_map(*fields)))
     n_flags = sum(named(rule.column) for rule in rules)
     rendered = materialize(recorded.select("run_seq", *NODE, row.alias("row"), n_flags.alias("n_flags")))
-    sizes = rendered.groupBy("run_seq").agg(F.sum(F.octet_length("row.text") + 1).alias("n_bytes"))
-    if run := sizes.where(F.col("n_bytes") > message_bytes).orderBy(F.desc("n_bytes")).first():
-        raise ValueError(
-            f"recording {run.run_seq} needs a message of {run.n_bytes} bytes, but the limit is {message_bytes}; "
-            "divide it with a further START command"
-        )
+    sizes = rendered.groupBy("run_seq", *NODE).agg(F.sum(F.octet_length("row.text") + 1).alias("n_bytes"))
+    oversized = sizes.where(F.col("n_bytes") > message_bytes).withColumn("reason", F.lit("message_too_large"))
+    if oversized.isEmpty():
+        oversized = None
+    else:
+        rendered = join_summary(rendered, oversized, ["run_seq"], "left_anti")
     runs = rendered.groupBy("run_seq", *NODE).agg(
         F.count("*").alias("n_rows"),
         F.sum("n_flags").alias("n_flags"),
@@ -59,7 +73,8 @@ def pack_datasets(
     empty = envelope(F.col("device_id"), epoch_seconds("last_ts"), labelled_df=F.array().cast("array<string>"))
     payload = F.concat(F.left(empty, F.length(empty) - len("]}")), F.array_join("rows.text", ","), F.lit("]}"))
     topics = nodes.select(*NODE, topic_for("ip", "dataset").alias("topic"))
-    return runs.withColumns({"payload": payload, "row_ids": F.col("rows.id")}).drop("rows").join(topics, list(NODE))
+    packed = runs.withColumns({"payload": payload, "row_ids": F.col("rows.id")}).drop("rows").join(topics, list(NODE))
+    return packed, oversized
 
 
 def dataset_headers(messages: DataFrame) -> DataFrame:

@@ -69,8 +69,8 @@ def saved_frames(
     """The frames that recordings keep, each with its ``batch_no`` and whether it ``closes`` the batch.
 
     A batch closes at the first frame that comes ``save_interval`` or more after the previous close,
-    and a recording keeps ``max_saves`` batches. To continue from earlier frames, pass the last
-    closing frame of each recording as ``last_saves``.
+    and a recording keeps ``max_saves`` batches; the frame that closes the last one ``fills`` it. To
+    continue from earlier frames, pass the last closing frame of each recording as ``last_saves``.
     """
     recorded = within_runs(frames.select(*FRAME_IDS), commands)
     n_saved, timed_from = F.lit(0), F.col("start_ts")
@@ -91,7 +91,8 @@ def saved_frames(
     return (
         with_leaders(recorded, saves, piece_rows)
         .where(batch_no <= F.col("max_saves"))
-        .select(*FRAME_IDS, "run_seq", batch_no.cast("int").alias("batch_no"), closes.alias("closes"))
+        .withColumn("fills", closes & (batch_no == F.col("max_saves")))
+        .select(*FRAME_IDS, "run_seq", batch_no.cast("int").alias("batch_no"), closes.alias("closes"), "fills")
     )
 
 

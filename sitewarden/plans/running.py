@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from sitewarden.session import scratch_folder
 from sitewarden.sources.inputs import Inputs
 from sitewarden.sources.store import Store
-from sitewarden.streaming.job import StreamJob
+from sitewarden.streaming.job import FeedJob
 from sitewarden.streaming.replay import replay
 
 
@@ -19,7 +19,7 @@ def run_job(job: Callable[..., Store], spark: SparkSession, data_dir: str, **set
     return job(spark, data_dir, scratch_folder(spark, job.__name__), **settings)
 
 
-def run_stream(job: type[StreamJob], spark: SparkSession, data_dir: str, **settings: Any) -> Store:
+def run_stream(job: type[FeedJob], spark: SparkSession, data_dir: str, **settings: Any) -> Store:
     """Replay the job's source table in ``data_dir`` through a streaming job, to its end."""
     folder = scratch_folder(spark, job.__name__)
     stream = job(spark, f"{folder}/feed", f"{folder}/output", **settings)

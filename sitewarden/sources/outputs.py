@@ -71,13 +71,14 @@ def status_table(rules: SiteRules, raw: Table = RAW_DETECTIONS) -> Table:
     """The global table: each fused instant with its partners, every camera's labels and the status."""
     partners = _columns((f"{peer}_{raw.key[0]}" for peer in rules.peers), "bigint")
     schema = ", ".join([_LABELLED_IDS[raw], *partners, *_columns(rules.fused_labels, "int"), "global_status string"])
-    return Table(raw.name.replace("raw", "fused"), schema, raw.key, revisable=True)
+    return Table(raw.name.replace("raw", "fused"), schema, raw.key, dated_by="ts", revisable=True)
 
 
 STATUS_CORRECTIONS = Table(
     "status_corrections",
-    "seq bigint, partners array<bigint>, outcome string, old_status string, new_status string",
+    "seq bigint, partners array<bigint>, ts timestamp, outcome string, old_status string, new_status string",
     key=("seq", "partners"),
+    dated_by="ts",
 )
 STATUS_CHANGES = Table(
     "status_changes",
@@ -89,12 +90,20 @@ TELEMETRY = Table(
     f"""{NODE_COLUMNS}, ts timestamp, kind string, polygon_id int, status boolean, ts_ms bigint, seq bigint,
         roi_id int, payload string""",
     key=(*NODE, "ts", "kind", "seq"),
+    dated_by="ts",
 )
 _BOX_ID = "struct<frame_id: bigint, roi_id: int, box_no: int>"
 RECORDING_TELEMETRY = Table(
-    "recording_telemetry", TELEMETRY.schema.replace("seq bigint", f"seq {_BOX_ID}"), TELEMETRY.key
+    "recording_telemetry", TELEMETRY.schema.replace("seq bigint", f"seq {_BOX_ID}"), TELEMETRY.key, dated_by="ts"
+)
+LATE_DETECTIONS = Table("late_detections", inputs.DETECTIONS.schema, key=("seq",), dated_by="arrival_ts")
+CLOCK_SHIFTS = Table(
+    "clock_shifts",
+    f"{NODE_COLUMNS}, shift_ms int, n_anchor_ticks bigint, n_matched bigint, n_agree bigint, n_agree_before bigint",
+    key=NODE,
 )
-LATE_DETECTIONS = Table("late_detections", inputs.DETECTIONS.schema, key=("seq",))
+# Under this name, other jobs can take the output folder as their input.
+ALIGNED_DETECTIONS = Table("detections.parquet", inputs.DETECTIONS.schema, key=("seq",))
 
 
 def label_counts_table(rules: Sequence[LocalRule]) -> Table:
@@ -117,9 +126,15 @@ _MESSAGE_SCHEMAS = {
     "peers": f"""{LOG_COLUMNS}, n_peers int,
                  peers array<struct<entry_no: int, peer_ip: string, peer_node_id: int, peer_device_id: string>>""",
 }
-TYPED_MESSAGES = {kind: Table(f"{kind}_messages", schema, ("seq",)) for kind, schema in _MESSAGE_SCHEMAS.items()}
+TYPED_MESSAGES = {
+    kind: Table(f"{kind}_messages", schema, ("seq",), dated_by="arrival_ts")
+    for kind, schema in _MESSAGE_SCHEMAS.items()
+}
 REJECTED_MESSAGES = Table(
-    "quarantine/messages", f"{LOG_COLUMNS}, topic string, kind string, reason string, payload string", key=("seq",)
+    "quarantine/messages",
+    f"{LOG_COLUMNS}, topic string, kind string, reason string, payload string",
+    key=("seq",),
+    dated_by="arrival_ts",
 )
 UNTIMED_ROWS = Table(
     "quarantine/dataset_rows",
@@ -141,7 +156,12 @@ DATASET_OUTBOX = Table(
         first_ts timestamp, last_ts timestamp, payload string""",
     key=("run_seq",),
 )
-RECORDING_OUTBOX = Table("outbox/recordings", f"{DATASET_OUTBOX.schema}, row_ids array<{_BOX_ID}>", DATASET_OUTBOX.key)
+RECORDING_OUTBOX = Table(
+    "outbox/recordings", f"{DATASET_OUTBOX.schema}, row_ids array<{_BOX_ID}>", DATASET_OUTBOX.key, dated_by="last_ts"
+)
+OVERSIZED_RECORDINGS = Table(
+    "quarantine/recordings", f"run_seq bigint, {NODE_COLUMNS}, n_bytes bigint, reason string", key=("run_seq",)
+)
 RECEIVED_DATASETS = Table("received_datasets", inputs.MESSAGES.schema, key=("seq",))
 FUSED_DATASETS = Table(
     "fused_datasets",
@@ -161,7 +181,7 @@ ROSTER_STATUSES = Table(
 
 # Federation
 
-FRESH_UPDATES = Table("fresh_updates", inputs.MODEL_UPDATES.schema, key=("seq",))
+FRESH_UPDATES = Table("fresh_updates", inputs.MODEL_UPDATES.schema, key=("seq",), dated_by="arrival_ts")
 AVERAGED_MODELS = Table(
     "averaged_models",
     """round_seq bigint, model_id string, tensor string, chunk int, dtype string, shape array<int>,
@@ -237,6 +257,24 @@ VALIDATION_PREDICTIONS = Table(
     f"{inputs.PREDICTIONS.schema}, device_id string, box_no int",
     key=(*NODE, "image_id", "class_id", "box_no"),
 )
+AVERAGED_DETECTORS = Table(
+    "averaged_detectors", f"{inputs.DETECTOR_WEIGHTS.schema}, model_id string", key=("model_id", "class_id")
+)
+DETECTOR_SCORES = Table("detector_scores", "model_id string, score double", key=("model_id",))
+TURN_DECISIONS = Table(
+    "turn_decisions",
+    f"""{NODE_COLUMNS}, turn_no int, aggregator string, n_models int, score double, best_before double,
+        accepted boolean, model_id string""",
+    key=(*NODE, "turn_no", "aggregator"),
+)
+TURN_OUTBOX = outbox("detector_turns", "turn_no int", "kind string", "copy_no int")
+FRESH_DECISIONS = Table(
+    "fresh_decisions",
+    f"""round_seq bigint, {NODE_COLUMNS}, close_ts timestamp, n_models int, decision string, score double,
+        best_before double, model_id string""",
+    key=("round_seq", "device_id"),
+)
+FRESH_OUTBOX = outbox("accepted_averages", "round_seq bigint")
 CYCLE_TENSORS = Table("cycle_tensors", inputs.TENSORS.schema, inputs.TENSORS.key)
 CYCLE_STANDINGS = Table(
     "cycle_standings",
@@ -257,6 +295,13 @@ _TUNING_RESULT = """n_train bigint, n_test bigint, n_candidates int, min_samples
                     max_depth int, cv_accuracy double, train_accuracy double, test_accuracy double"""
 TUNED_NODES = Table("tuned_nodes", f"{NODE_COLUMNS}, {_TUNING_RESULT}", key=NODE)
 TUNED_OUTBOX = outbox("tuned_params")
+PIPELINE_SCORES = Table(
+    "pipeline_scores",
+    f"""{NODE_COLUMNS}, candidate_no int, params string, n_features int, n_train bigint, n_test bigint,
+        cv_accuracy double, is_best boolean, train_accuracy double, test_accuracy double""",
+    key=(*NODE, "candidate_no"),
+)
+PIPELINE_OUTBOX = outbox("pipeline_params")
 RETUNED_NODES = Table("retuned_nodes", f"{NODE_COLUMNS}, seq bigint, {_TUNING_RESULT}", key=("seq",))
 RETUNED_OUTBOX = outbox("retuned_params", "seq bigint")
 TUNING_WINNERS = Table(

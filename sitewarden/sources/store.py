@@ -6,6 +6,9 @@ A table whose rows can change keeps the changes beside the original rows::
     fused_detections/snapshot=0/revision=0/    appended rows
     fused_detections/snapshot=0/revision=1/    rows that a merge inserted, changed or removed
     fused_detections/snapshot=1/revision=0/    the whole table after a replace
+
+A dated table has a folder per day in each of these, whether a batch job, a stream or a merge wrote it. Reading or
+changing some days touches no other.
 """
 
 from __future__ import annotations
@@ -13,10 +16,12 @@ from __future__ import annotations
 import random
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from sitewarden.functions.clock import utc_day
@@ -37,7 +42,6 @@ class Table:
     A table that is ``dated_by`` a timestamp has a folder per UTC day, and a key must always come with the same
     time. Within a day, the rows of each value of ``kept_apart_by`` lie together, in one file or in adjacent ones.
     A reader then skips the others by their statistics, and the number of files follows the bytes, not the fleet.
-    The layout applies to whole loads; micro-batches and merges are too small for it.
     """
 
     name: str
@@ -56,6 +60,10 @@ class Table:
         """No rows, in a form that the optimiser recognises as empty."""
         return spark.createDataFrame([], self.schema).limit(0)
 
+    def unsorted(self) -> Table:
+        """The same table for a write too small to be worth keeping anything apart."""
+        return replace(self, kept_apart_by=())
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns out of ``rows``, in the declared order and types."""
         return rows.to(self.struct)
@@ -84,33 +92,41 @@ class Store:
         """Whether an append to ``table`` has run to its end."""
         return folders.exists(self.spark, f"{self._appended(table)}/_SUCCESS")
 
-    def read(self, table: Table) -> DataFrame:
-        """The current rows of ``table``; none if it was never written."""
-        rows = self._scan(table, self._appended(table))
+    def read(self, table: Table, days: Column | None = None) -> DataFrame:
+        """The current rows of ``table``, or only those ``on_days`` or the like; none if it was never written."""
+        rows = self._scan(table, self._appended(table), days)
         revisions = self._revisions(table) if table.revisable else []
         if not revisions:
             return rows
-        changes = self._latest_changes(table, revisions)
+        changes = self._latest_changes(table, revisions, days)
         return _without_keys_of(rows, changes, table.key).unionByName(
             table.conform(changes.where(~F.col("removed")))
         )
 
-    def matching(self, table: Table, keys: DataFrame) -> DataFrame:
+    def matching(self, table: Table, keys: DataFrame, days: Column | None = None) -> DataFrame:
         """The current rows of ``table`` that have one of ``keys``, which lists values of some key columns."""
-        return rows_with(self.read(table), keys)
+        return rows_with(self.read(table, days), keys)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet. ``rows`` must hold each key once."""
+    def append(self, table: Table, rows: DataFrame, are_new: bool = False) -> None:
+        """Add the rows whose key is not stored yet, or all if they ``are_new``. ``rows`` must hold each key once."""
         path = self._appended(table)
+        if folders.exists(self.spark, f"{path}/_spark_metadata"):
+            raise ValueError(f"{path} belongs to a stream, whose readers would not see other rows")
         rows = table.conform(rows)
-        if folders.exists(self.spark, path):
-            rows = _without_keys_of(rows, self._scan(table, path, days_of=rows), table.key)
+        if not are_new and folders.exists(self.spark, path):
+            days = days_of(rows, table.dated_by) if table.dated_by and self.step_no is None else None
+            rows = _without_keys_of(rows, self._scan(table, path, days), table.key)
         self._write(table, rows, path, partitioned=self.step_no is None)
 
     def append_all(self, writes: Writes) -> None:
         """Append to several tables side by side."""
         run_together(self.spark, *[partial(self.append, table, rows) for table, rows in writes.items()])
 
+    def sink(self, table: Table, rows: DataFrame) -> DataStreamWriter:
+        """Spark's file sink for a dated table, whose log commits each micro-batch of ``rows`` exactly once."""
+        dated = table.conform(rows).withColumn(DAY, utc_day(table.dated_by))
+        return dated.writeStream.format("parquet").partitionBy(DAY).option("path", self._appended(table))
+
     def merge(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows`` by key.
 
@@ -122,7 +138,7 @@ class Store:
             changes = changes.unionByName(gone.withColumn("removed", F.lit(True)))
         snapshot = self._snapshot(table)
         revision = max(folders.numbered_subfolders(self.spark, snapshot, "revision"), default=0) + 1
-        self._write(table, changes, f"{snapshot}/revision={revision}", partitioned=False)
+        self._write(table.unsorted(), changes, f"{snapshot}/revision={revision}", partitioned=True)
         if revision >= REVISIONS_PER_SNAPSHOT:
             self.replace(table, self.read(table))
 
@@ -152,37 +168,53 @@ class Store:
         path = f"{self._snapshot(table)}/revision=0" if table.revisable else f"{self.root}/{table.name}"
         return path if self.step_no is None else f"{path}/step={self.step_no}"
 
-    def _scan(self, table: Table, path: str, days_of: DataFrame | None = None) -> DataFrame:
-        """The rows under ``path``; of a dated table, at least those in the range of days that ``days_of`` covers."""
+    def _scan(self, table: Table, path: str, days: Column | None) -> DataFrame:
         if not folders.exists(self.spark, path):
             return table.empty(self.spark)
         if not table.dated_by:
             return table.conform(self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(path))
         rows = self.spark.read.schema(f"{table.schema}, {DAY} date").parquet(path)
-        if days_of is not None and self.step_no is None:
-            first, last = days_of.agg(F.min(utc_day(table.dated_by)), F.max(utc_day(table.dated_by))).first()
-            rows = rows.where(F.col(DAY).between(first, last))
-        return table.conform(rows)
+        return table.conform(rows if days is None else rows.where(days))
 
-    def _latest_changes(self, table: Table, revisions: list[int]) -> DataFrame:
-        snapshot = self._snapshot(table)
-        reader = self.spark.read.schema(f"{table.schema}, removed boolean, revision int").option("basePath", snapshot)
+    def _latest_changes(self, table: Table, revisions: list[int], days: Column | None) -> DataFrame:
+        snapshot, schema = self._snapshot(table), f"{table.schema}, removed boolean, revision int, {DAY} date"
+        reader = self.spark.read.schema(schema).option("basePath", snapshot)
         changes = reader.parquet(*[f"{snapshot}/revision={number}" for number in revisions])
+        changes = changes if days is None else changes.where(days)
         newest_first = Window.partitionBy(*table.key).orderBy(F.desc("revision"))
         return changes.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
 
     def _write(self, table: Table, rows: DataFrame, path: str, partitioned: bool) -> None:
         is_dated = partitioned and table.dated_by is not None
         if is_dated:
-            # With the time in the ranges, a busy camera is spread over many tasks.
-            order = [DAY, *table.kept_apart_by, table.dated_by, *table.key]
-            rows = rows.withColumn(DAY, utc_day(table.dated_by)).repartitionByRange(*order).sortWithinPartitions(*order)
+            # Ranges that take in the time spread a busy camera over many tasks, as rebalancing does a busy day.
+            rows, order = rows.withColumn(DAY, utc_day(table.dated_by)), [DAY, *table.kept_apart_by, table.dated_by]
+            rows = rows.repartitionByRange(*order, *table.key) if table.kept_apart_by else rows.hint("rebalance", DAY)
+            rows = rows.sortWithinPartitions(*order)
         # Under its own attempt number, a write does not commit what a killed one left half done.
         attempt = random.SystemRandom().randrange(1, 2**31)
         writer = rows.write.option("mapreduce.job.application.attempt.id", attempt)
         writer.parquet(path, mode="append", partitionBy=DAY if is_dated else None)
 
 
+def on_days(first: date, last: date | None = None) -> Column:
+    """For ``Store.read``: one UTC day, or all from ``first`` to ``last``."""
+    return F.col(DAY).between(first, last or first)
+
+
+def days_of(rows: DataFrame, time: str) -> Column:
+    """For ``Store.read``: the days on which some of ``rows`` have their ``time``. Only those days are collected."""
+    numbers = rows.select(F.unix_date(utc_day(time))).dropna().distinct().collect()
+    days = [F.date_from_unix_date(F.lit(number)) for (number,) in sorted(numbers)]
+    return F.col(DAY).between(days[0], days[-1]) & F.col(DAY).isin(days) if days else F.lit(False)
+
+
+def days_since(rows: DataFrame, time: str) -> Column:
+    """For ``Store.read``: the day of the earliest ``time`` of ``rows``, and all later ones."""
+    (first,) = rows.agg(F.min(F.unix_date(utc_day(time)))).first()
+    return F.col(DAY) >= F.date_from_unix_date(F.lit(first))
+
+
 def rows_with(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` that agree with a row of ``keys`` in all its columns.
 

@@ -8,16 +8,16 @@ key in one task, however busy it is. These jobs instead keep the few earlier row
 and put them in front of the next micro-batch. The batch operators, which spread a busy key over many
 tasks, then give the same result as they would over the whole log.
 
-Order is kept per node, or per site where a job aligns a site's cameras. Each has a *frontier*, the latest
-clock that it has delivered. A row from behind its own frontier can no longer take its place in the order
-and is quarantined, so a wrong clock harms nobody else. A node that falls silent would keep its last results
+Order is kept per node. Each has a *frontier*, the latest clock that it has delivered. A row from behind its own
+frontier can no longer take its place in the order and is quarantined, so a wrong clock harms nobody else. Where a job
+aligns a site's cameras, the site has come as far as the slowest of them. A node that falls silent would keep results
 waiting. Given a ``max_lag``, every frontier therefore also follows the fleet's median clock at that distance.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial
@@ -25,9 +25,9 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sitewarden.functions.clock import end_of_time, micros
+from sitewarden.functions.clock import end_of_time, micros, start_of_time
 from sitewarden.functions.columns import NODE, holds
 from sitewarden.session import Figures, configure, run_together
 from sitewarden.sources import folders, outputs
@@ -46,16 +46,25 @@ class Step:
     state_dir: str
     number: int
     frontiers: Table
+    is_repeat: bool
     is_last: bool = False
     # The frontier, in epoch microseconds, that everyone has reached by following the fleet.
     fleet_us: int | None = None
 
-    def with_frontier(self, rows: DataFrame) -> DataFrame:
-        """Add the ``frontier`` of each row's node or site: no row of it with an earlier clock is still to come."""
+    def with_frontier(self, rows: DataFrame, cameras: Sequence[str] = ()) -> DataFrame:
+        """Add the ``frontier`` of each row's node: no row of it with an earlier clock is still to come.
+
+        Given ``cameras``, it is the least frontier of those at the row's site.
+        """
         if self.is_last:
             return rows.withColumn("frontier", end_of_time())
-        own = rows.join(self._state(self.number).read(self.frontiers), list(self.frontiers.key))
-        return own.withColumn("frontier", _at_least(F.col("frontier"), self.fleet_us))
+        frontiers = self._state(self.number).read(self.frontiers)
+        if cameras:
+            slowest = F.when(F.count("*") == len(cameras), F.min("frontier")).alias("frontier")
+            frontiers = frontiers.where(F.col("device_id").isin(*cameras)).groupBy("site_id").agg(slowest)
+            frontiers = frontiers.hint("rebalance")
+        own = rows.join(frontiers, frontiers.drop("frontier").columns, "left")
+        return own.withColumn("frontier", _at_least(F.coalesce("frontier", start_of_time()), self.fleet_us))
 
     def carried(self, table: Table) -> DataFrame:
         """The rows that the previous step left in a state table."""
@@ -63,11 +72,18 @@ class Step:
 
     def write(self, results: Writes, carry: Writes | None = None) -> None:
         """Append ``results`` to the output tables, and leave ``carry`` to the next step if there is one."""
-        writes = [partial(self.store.step(self.number).append_all, results)]
+        writes = [partial(self._append, table, rows) for table, rows in results.items()]
         if carry and not self.is_last:
             writes.append(partial(self._state(self.number).append_all, carry))
         run_together(self.store.spark, *writes)
 
+    def _append(self, table: Table, rows: DataFrame) -> None:
+        """A dated table takes the rows straight into its days, which only a repeated step searches for them."""
+        if table.dated_by:
+            self.store.append(table.unsorted(), rows, are_new=not self.is_repeat)
+        else:
+            self.store.step(self.number).append(table, rows)
+
     def _state(self, number: int) -> Store:
         return Store(self.store.spark, f"{self.state_dir}/step={number}")
 
@@ -90,33 +106,51 @@ class SideInput:
         return self._derived
 
 
-class StreamJob(ABC):
+@dataclass(frozen=True)
+class Running:
+    """The streaming queries of a job that has been started."""
+
+    queries: Sequence[StreamingQuery]
+
+    def wait(self) -> None:
+        """Wait until all have ended. If one fails, stop the others and raise its error."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                pass
+        finally:
+            self.stop()
+
+    def drain(self) -> None:
+        """Wait until all that has been delivered is processed."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop all of them."""
+        for query in self.queries:
+            query.stop()
+
+
+class FeedJob(ABC):
     """A job on a live feed. Started again on the same folders, it goes on where it stopped."""
 
     source: ClassVar[Table]
     clock: ClassVar[str] = "arrival_ts"
-    # Whose rows must come in order; empty if a row that comes behind a later one falsifies nothing.
-    ordered_by: ClassVar[tuple[str, ...]] = NODE
-    # Whether results wait until later arrivals show them to be final.
-    holds_back: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, feed_dir: str, output_dir: str) -> None:
         self.spark = configure(spark)
         self.feed_dir = feed_dir
         self.store = Store(spark, output_dir)
         self._work_dir = f"{output_dir}/streams/{type(self).__name__}"
-        self._state_folders = folders.OwnFolders(spark)
         self._max_lag: timedelta | None = None
-        owner = "".join(f"{name} string, " for name in self.ordered_by)
-        self._frontiers = Table("frontiers", f"{owner}frontier timestamp", self.ordered_by)
 
     @abstractmethod
-    def process(self, batch: DataFrame, step: Step) -> None:
-        """Write all that follows from one micro-batch."""
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        """The job's streaming queries, by the name of each one's checkpoint."""
 
     def start(
         self, interval: str | None = "30 seconds", max_files: int | None = None, max_lag: timedelta | None = None
-    ) -> StreamingQuery:
+    ) -> Running:
         """Look for new files at every ``interval``, or with None only once.
 
         ``max_files`` bounds a micro-batch, and suits only a feed in which each file is a whole piece.
@@ -129,35 +163,61 @@ class StreamJob(ABC):
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            reader.parquet(self.feed_dir)
-            .writeStream.foreachBatch(self._run_step)
-            .option("checkpointLocation", f"{self._work_dir}/checkpoint")
-            .trigger(**trigger)
-            .start()
+        writers = self.writers(reader.parquet(self.feed_dir)).items()
+        return Running(
+            [writer.trigger(**trigger).start(checkpointLocation=f"{self._work_dir}/{name}") for name, writer in writers]
         )
 
     def catch_up(self, max_lag: timedelta | None = None) -> None:
         """Process what has been delivered so far, then stop."""
-        self.start(interval=None, max_lag=max_lag).awaitTermination()
+        self.start(interval=None, max_lag=max_lag).wait()
 
     def finish(self) -> Store:
-        """Catch up one last time and declare the feed ended, which releases whatever was held back."""
+        """Catch up one last time and declare the feed ended."""
         if not self._is_finished():
             self.catch_up()
             folders.create(self.spark, f"{self._work_dir}/finished")
-        steps = folders.numbered_subfolders(self.spark, self._work_dir, "step")
-        if self.holds_back and steps:
-            last_step = Step(self.store, self._work_dir, steps[-1] + 1, self._frontiers, is_last=True)
-            self.process(self.source.empty(self.spark), last_step)
         return self.store
 
     def _is_finished(self) -> bool:
         return folders.exists(self.spark, f"{self._work_dir}/finished")
 
+
+class StreamJob(FeedJob):
+    """A job that runs batch operators on each micro-batch."""
+
+    # Whose rows must come in order; empty if a row that comes behind a later one falsifies nothing.
+    ordered_by: ClassVar[tuple[str, ...]] = NODE
+    # Whether results wait until later arrivals show them to be final.
+    holds_back: ClassVar[bool] = False
+
+    def __init__(self, spark: SparkSession, feed_dir: str, output_dir: str) -> None:
+        super().__init__(spark, feed_dir, output_dir)
+        self._state_folders = folders.OwnFolders(spark)
+        owner = "".join(f"{name} string, " for name in self.ordered_by)
+        self._frontiers = Table("frontiers", f"{owner}frontier timestamp", self.ordered_by)
+
+    @abstractmethod
+    def process(self, batch: DataFrame, step: Step) -> None:
+        """Write all that follows from one micro-batch."""
+
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"checkpoint": feed.writeStream.foreachBatch(self._run_step)}
+
+    def finish(self) -> Store:
+        """Catch up one last time and declare the feed ended, which releases whatever was held back."""
+        is_repeat = self._is_finished()
+        super().finish()
+        steps = folders.numbered_subfolders(self.spark, self._work_dir, "step")
+        if self.holds_back and steps:
+            last_step = Step(self.store, self._work_dir, steps[-1] + 1, self._frontiers, is_repeat, is_last=True)
+            self.process(self.source.empty(self.spark), last_step)
+        return self.store
+
     def _run_step(self, batch: DataFrame, number: int) -> None:
-        self._state_folders.make(f"{self._work_dir}/step={number}")
-        step = Step(self.store, self._work_dir, number, self._frontiers)
+        folder = f"{self._work_dir}/step={number}"
+        step = Step(self.store, self._work_dir, number, self._frontiers, is_repeat=folders.exists(self.spark, folder))
+        self._state_folders.make(folder)
         if self.ordered_by:
             batch, step = self._in_order(batch, step)
         self.process(batch, step)

@@ -1,4 +1,4 @@
-"""The whole camera flow on one live feed of frames."""
+"""From one live feed of frames to published datasets, or to everything that the camera flow gives."""
 
 from __future__ import annotations
 
@@ -9,31 +9,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewarden.functions.clock import end_of_time
-from sitewarden.functions.columns import NODE
+from sitewarden.functions.columns import NODE, holds
 from sitewarden.operators import alarms, datasets, fusion, labels, recordings
 from sitewarden.operators.poses import BOX_IDS
-from sitewarden.rules import DEFAULT_ANCHOR, DEFAULT_TOLERANCE, load_site_rules
+from sitewarden.rules import DEFAULT_ANCHOR, DEFAULT_TOLERANCE, load_local_rules, load_site_rules
 from sitewarden.session import Figures, materialize, run_together
 from sitewarden.sources import outputs
-from sitewarden.sources.inputs import MESSAGES, NODES
+from sitewarden.sources.inputs import MESSAGES, NODE_COLUMNS, NODES
 from sitewarden.sources.outputs import RAW_RECORDINGS
-from sitewarden.sources.store import Table
+from sitewarden.sources.store import Table, days_since
 from sitewarden.streaming.cameras import RecordingStream
 from sitewarden.streaming.job import SideInput, Step
 from sitewarden.streaming.safety import AlarmStream
 
 
-class LiveSiteStream(RecordingStream):
+class FullRecordingStream(RecordingStream):
+    """Record and label live frames, and publish a recording's dataset as soon as it has reached its batch limit.
+
+    A recording whose message would pass ``message_bytes`` is quarantined instead, and the stream goes on.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        feed_dir: str,
+        output_dir: str,
+        input_dir: str,
+        local_rules_file: str | None = None,
+        message_bytes: int = datasets.MESSAGE_BYTES,
+    ) -> None:
+        super().__init__(spark, feed_dir, output_dir, input_dir)
+        self.local_rules = load_local_rules(local_rules_file)
+        self.message_bytes = message_bytes
+        self.labelled = outputs.labelled_table(self.local_rules, RAW_RECORDINGS)
+
+    def process(self, batch: DataFrame, step: Step) -> None:
+        raw, _ = self.record_and_label(batch, step)
+        self.publish(raw.where("fills"), step)
+
+    def record_and_label(self, batch: DataFrame, step: Step) -> tuple[DataFrame, DataFrame]:
+        """Store the raw and the labelled rows of the frames that recordings keep, and return both."""
+        raw, last_saves = self.record(batch, step)
+        raw = materialize(raw)
+        labelled = labels.apply_rules(raw, self.local_rules, [*BOX_IDS, *NODE, "run_seq", "ts"])
+        step.write({RAW_RECORDINGS: raw, self.labelled: labelled}, carry={self.last_saves: last_saves})
+        return raw, labelled
+
+    def publish(self, runs: DataFrame, step: Step) -> None:
+        """Send all stored rows of these recordings (``run_seq``), reading only the days since they began."""
+        starts = self.commands.current().select(F.col("seq").alias("run_seq"), "arrival_ts")
+        runs = materialize(starts.join(runs, "run_seq", "left_semi"))
+        rows = self.store.matching(self.labelled, runs.select("run_seq"), days_since(runs, "arrival_ts"))
+        nodes = self.inputs.read(NODES)
+        messages, oversized = datasets.pack_fitting_datasets(rows, self.local_rules, nodes, BOX_IDS, self.message_bytes)
+        set_aside = {} if oversized is None else {outputs.OVERSIZED_RECORDINGS: oversized}
+        step.write({outputs.RECORDING_OUTBOX: messages, **set_aside})
+
+
+class LiveSiteStream(FullRecordingStream):
     """Turn live frames into raw and labelled rows, alarms, dataset messages and site statuses.
 
-    Alarms and statuses are written once the site's feed has passed them. A recording's dataset is published
-    once the feed has passed the command that ended it, or when the feed ends.
+    An alarm is written once its camera's feed has passed it, and a status once all fused cameras' have. A recording
+    is published when it is full, when its camera has passed the command that ended it, or when the feed ends.
     """
 
-    ordered_by = ("site_id",)
     holds_back = True
     unticked = Table("unticked_rows", RAW_RECORDINGS.schema, RAW_RECORDINGS.key)
-    open_runs = Table("open_runs", "run_seq bigint, site_id string", ("run_seq",))
+    open_runs = Table("open_runs", f"run_seq bigint, {NODE_COLUMNS}", ("run_seq",))
 
     def __init__(
         self,
@@ -46,24 +88,21 @@ class LiveSiteStream(RecordingStream):
         anchor: str = DEFAULT_ANCHOR,
         tolerance: timedelta = DEFAULT_TOLERANCE,
         hold: int = alarms.DEFAULT_HOLD,
+        message_bytes: int = datasets.MESSAGE_BYTES,
     ) -> None:
-        super().__init__(spark, feed_dir, output_dir, input_dir)
+        super().__init__(spark, feed_dir, output_dir, input_dir, local_rules_file, message_bytes)
         self.rules = load_site_rules(local_rules_file, global_rules_file, anchor, tolerance)
         self.hold = hold
-        self.labelled = outputs.labelled_table(self.rules.local_rules, RAW_RECORDINGS)
         self.unfused = Table("unfused_rows", self.labelled.schema, self.labelled.key)
         self.run_ends = SideInput(self.inputs, MESSAGES, lambda _: self._find_run_ends())
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        raw, last_saves = self.record(batch, step)
-        raw = materialize(RAW_RECORDINGS.conform(raw))
-        labelled = labels.apply_rules(raw, self.rules.local_rules, [*BOX_IDS, *NODE, "run_seq", "ts"])
-        step.write({RAW_RECORDINGS: raw, self.labelled: labelled}, carry={self.last_saves: last_saves})
+        raw, labelled = self.record_and_label(batch, step)
         run_together(
             self.spark,
-            partial(self._raise_alarms, raw, step),
+            partial(self._raise_alarms, RAW_RECORDINGS.conform(raw), step),
             partial(self._fuse, labelled, step),
-            partial(self._publish, labelled, step),
+            partial(self._publish_ended, raw, step),
         )
 
     def _find_run_ends(self) -> DataFrame:
@@ -82,14 +121,15 @@ class LiveSiteStream(RecordingStream):
 
     def _fuse(self, labelled: DataFrame, step: Step) -> None:
         size = Figures(n_rows=F.count("*"))
-        rows = materialize(size.of(step.with_frontier(step.carried(self.unfused).unionByName(labelled))))
+        rows = step.with_frontier(step.carried(self.unfused).unionByName(labelled), self.rules.devices)
+        rows = materialize(size.of(rows))
         statuses, unsettled = fusion.fuse_settled(rows, size["n_rows"], F.col("frontier"), self.rules, BOX_IDS)
         step.write({outputs.status_table(self.rules, RAW_RECORDINGS): statuses}, carry={self.unfused: unsettled})
 
-    def _publish(self, labelled: DataFrame, step: Step) -> None:
-        runs = step.carried(self.open_runs).unionByName(self.open_runs.conform(labelled)).distinct()
+    def _publish_ended(self, raw: DataFrame, step: Step) -> None:
+        known = step.carried(self.open_runs).unionByName(raw, allowMissingColumns=True)
+        runs = known.groupBy("run_seq", *NODE).agg(holds(F.bool_or("fills")).alias("is_full"))
         runs = materialize(step.with_frontier(runs).join(self.run_ends.current(), "run_seq"))
-        is_over = F.col("end_ts") <= F.col("frontier")
-        rows = self.store.matching(self.labelled, runs.where(is_over).select("run_seq"))
-        messages = datasets.pack_datasets(rows, self.rules.local_rules, self.inputs.read(NODES), BOX_IDS)
-        step.write({outputs.RECORDING_OUTBOX: messages}, carry={self.open_runs: runs.where(~is_over)})
+        is_over = F.col("is_full") | (F.col("end_ts") <= F.col("frontier"))
+        self.publish(runs.where(is_over), step)
+        step.write({}, carry={self.open_runs: runs.where(~is_over)})

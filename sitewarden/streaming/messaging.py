@@ -6,8 +6,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from sitewarden.jobs.messaging import intake_writes
 from sitewarden.operators import datasets, messages, peers, recordings
 from sitewarden.operators.fusion import MIN_DEVICES
 from sitewarden.operators.ordered import latest_arrivals
@@ -16,17 +16,18 @@ from sitewarden.session import materialize
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import ANNOUNCEMENTS, LOG_COLUMNS, MESSAGES, NODES, Inputs
 from sitewarden.sources.store import Table
-from sitewarden.streaming.job import Step, StreamJob
+from sitewarden.streaming.job import FeedJob, Step, StreamJob
 
 
-class IntakeStream(StreamJob):
+class IntakeStream(FeedJob):
     """Decode broker messages as they come into the typed tables and the quarantine."""
 
     source = MESSAGES
-    ordered_by = ()
 
-    def process(self, batch: DataFrame, step: Step) -> None:
-        step.write(intake_writes(batch))
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        typed = {table: messages.read_kind(feed, kind) for kind, table in outputs.TYPED_MESSAGES.items()}
+        tables = {**typed, outputs.REJECTED_MESSAGES: messages.rejected(messages.decode(feed))}
+        return {table.name: self.store.sink(table, rows) for table, rows in tables.items()}
 
 
 class DiscoveryStream(StreamJob):

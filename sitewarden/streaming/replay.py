@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 
 from sitewarden.operators.arrivals import successive_periods
 from sitewarden.sources.store import Store
-from sitewarden.streaming.job import StreamJob
+from sitewarden.streaming.job import FeedJob
 
 DEFAULT_PIECES = 3
 
 
-def replay(job: StreamJob, log: DataFrame, n_pieces: int = DEFAULT_PIECES) -> Store:
+def replay(job: FeedJob, log: DataFrame, n_pieces: int = DEFAULT_PIECES) -> Store:
     """Deliver all of ``log`` to the job's feed folder in time order, piece by piece, then end the feed.
 
     The stream is restarted from its checkpoint for every piece, so it never sees one half written.

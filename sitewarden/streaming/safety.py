@@ -16,7 +16,7 @@ from sitewarden.rules import DEFAULT_ANCHOR, DEFAULT_TOLERANCE, load_local_rules
 from sitewarden.session import Figures, materialize
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import DETECTIONS, NODE_COLUMNS
-from sitewarden.sources.store import Table, in_range_of
+from sitewarden.sources.store import Table, days_of, in_range_of
 from sitewarden.streaming.job import Step, StreamJob
 
 _MINUTE = timedelta(minutes=1)
@@ -38,11 +38,12 @@ class _OnceEachStream(StreamJob):
     ) -> None:
         super().__init__(spark, feed_dir, output_dir)
         self.rules = load_local_rules(local_rules_file)
-        self._ledger = Table(f"ledgers/{type(self).__name__}", _LEDGER_COLUMNS, ("seq",))
+        self._ledger = Table(f"ledgers/{type(self).__name__}", _LEDGER_COLUMNS, ("seq",), dated_by="arrival_ts")
 
     def unseen(self, rows: DataFrame, step: Step) -> DataFrame:
         """The distinct ``rows`` that no earlier step has had, materialised and entered in the ledger."""
-        earlier = self.store.read(self._ledger).where(in_range_of(rows.select("arrival_ts")))
+        earlier = self.store.read(self._ledger, days_of(rows, "arrival_ts"))
+        earlier = earlier.where(in_range_of(rows.select("arrival_ts")))
         new = rows.dropDuplicates(["seq"]).join(earlier.where(F.col("step_no") < step.number), "seq", "left_anti")
         new = materialize(new)
         step.write({self._ledger: new.withColumn("step_no", F.lit(step.number))})
@@ -92,7 +93,6 @@ class SiteStatusStream(StreamJob):
     """
 
     source = DETECTIONS
-    ordered_by = ("site_id",)
     holds_back = True
 
     def __init__(
@@ -119,7 +119,7 @@ class SiteStatusStream(StreamJob):
         arrived = labels.apply_rules(flat, rules.local_rules, (*labels.DETECTION_IDS, "late_row"))
         found = Figures(n_rows=F.count("*"), n_late=F.count("late_row"))
         known = step.carried(self.held_back).unionByName(arrived, allowMissingColumns=True).distinct()
-        known = materialize(found.of(step.with_frontier(known)))
+        known = materialize(found.of(step.with_frontier(known, rules.devices)))
         punctual = known.where(F.isnull("late_row")).drop("late_row")
         complete_before = shifted("frontier", -self.max_delay)
         statuses, unsettled = fusion.fuse_settled(punctual, found["n_rows"], complete_before, rules)

@@ -8,6 +8,7 @@ from itertools import product, zip_longest
 from tests.brute_force import cameras, log, safety
 from tests.brute_force.fleet import (
     SECOND,
+    Fleet,
     Record,
     arrival,
     by_node,
@@ -162,6 +163,19 @@ def publish_datasets(fleet):
     return result
 
 
+def stream_publish_full_recordings(fleet):
+    recorded = Fleet(fleet.folder, detections=list(map(safety.as_detection, cameras.record_detections(fleet))))
+    runs, batches = (grouped(rows(fleet), "run_seq") for rows in (cameras.recording_runs, cameras.interval_batches))
+    result = []
+    for message in publish_datasets(recorded):
+        (run,), own = runs[message.run_seq], batches[message.run_seq]
+        sent = message.pick("topic", "payload", published_ts=message.last_ts, state="full")
+        if sum(batch.closed for batch in own) < run.max_saves:
+            sent = dict.fromkeys(sent) | {"state": "open" if run.end_ts is None else "cut_short"}
+        result.append(message.pick("run_seq", "site_id", "device_id", "n_rows", "n_flags", n_batches=len(own), **sent))
+    return result
+
+
 def _row_time(text):
     if not isinstance(text, str) or not re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,9})?", text, re.ASCII):
         return None

@@ -2,13 +2,15 @@
 
 import json
 
+from sitewarden.functions.clock import utc_day
 from sitewarden.operators import weights
 from sitewarden.rules import load_site_rules
 from sitewarden.sources import inputs, outputs
 from sitewarden.sources.outputs import quarantine_of
+from sitewarden.sources.store import on_days
 from tests.brute_force import cameras, federation, log, messaging, safety
 from tests.brute_force.fleet import SECOND, finite, grouped, node_of, nodes_by_key, once, underscored
-from tests.support import assert_holds, assert_rows, rows_of
+from tests.support import assert_holds, assert_rows, days_scanned, rows_of
 
 RULES = load_site_rules()
 LABELLED, STATUSES = outputs.labelled_table(RULES.local_rules), outputs.status_table(RULES)
@@ -145,3 +147,9 @@ def check_gate(store, fleet):
     assert_holds(store.read(outputs.MODEL_SCORES), federation.map50(fleet))
     assert_holds(store.read(outputs.GATE_DECISIONS), federation.validate_and_gate_models(fleet))
     assert_holds(store.read(outputs.ACCEPTED_OUTBOX), federation.republish_accepted_models(fleet))
+
+
+def check_one_day_is_read_alone(store, table):
+    (day, n_rows), *other_days = store.read(table).groupBy(utc_day(table.dated_by)).count().collect()
+    one_day = store.read(table, on_days(day))
+    assert other_days and (days_scanned(one_day), one_day.count()) == ({str(day)}, n_rows)

@@ -5,18 +5,20 @@ from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sitewarden.operators.arrivals import Period
 from sitewarden.operators.poses import flat_boxes
-from sitewarden.plans.safety import live_outcomes
+from sitewarden.plans.safety import live_outcomes, recording_outcomes
 from sitewarden.sources import outputs
-from sitewarden.sources.inputs import DETECTIONS, MESSAGES, MODEL_UPDATES, POSE_RESULTS, Inputs
+from sitewarden.sources.inputs import DETECTIONS, FRAMES, MESSAGES, MODEL_UPDATES, NODES, POSE_RESULTS, Inputs
+from sitewarden.sources.store import Store
 from sitewarden.streaming.cameras import InferenceStream, RecordingStream
 from sitewarden.streaming.federation import FreshUpdateStream, GateStream, ParamAggregatorStream, WeightAggregatorStream
-from sitewarden.streaming.job import SideInput
-from sitewarden.streaming.live_site import LiveSiteStream
+from sitewarden.streaming.job import SideInput, StreamJob
+from sitewarden.streaming.live_site import FullRecordingStream, LiveSiteStream
 from sitewarden.streaming.messaging import DatasetFusionStream, DiscoveryStream, IntakeStream
 from sitewarden.streaming.safety import AlarmStream, LabelCountStream, LabelStream, SiteStatusStream
 from tests import table_checks
@@ -39,6 +41,9 @@ CHECKS = {
     InferenceStream: holds(POSE_RESULTS, cameras.batch_inference, flat_boxes),
     RecordingStream: holds(outputs.RAW_RECORDINGS, cameras.record_detections),
     LiveSiteStream: lambda store, fleet: assert_holds(live_outcomes(store), safety.stream_frames_to_status(fleet)),
+    FullRecordingStream: lambda store, fleet: assert_holds(
+        recording_outcomes(store, Inputs(store.spark, fleet.folder)), messaging.stream_publish_full_recordings(fleet)
+    ),
     LabelStream: table_checks.check_raw_and_labelled,
     LabelCountStream: holds(outputs.label_counts_table(RULES.local_rules), safety.stream_label_counts),
     SiteStatusStream: holds(STATUSES, safety.stream_site_status),
@@ -51,10 +56,39 @@ CHECKS = {
     ParamAggregatorStream: table_checks.check_combined_params,
     GateStream: table_checks.check_gate,
 }
+# Tables that must have some of their rows, and not all, before the last piece is delivered.
+GROWING = [
+    (SiteStatusStream, STATUSES),
+    (WeightAggregatorStream, outputs.WEIGHTS_OUTBOX),
+    (LiveSiteStream, outputs.RECORDING_OUTBOX),
+    (LiveSiteStream, outputs.RECORDING_TELEMETRY),
+]
+
+
+def deliver_ticks(job, ticks):
+    """Feed one site's punctual detections, given as camera and second."""
+    time = F.timestamp_seconds("second")
+    fields = {"seq": F.xxhash64("device_id", "second"), "site_id": F.lit("yard"), "ts": time, "arrival_ts": time}
+    rows = job.spark.createDataFrame(ticks, ["device_id", "second"]).withColumns(fields)
+    rows.coalesce(1).write.parquet(job.feed_dir, mode="append")
+    job.catch_up()
+
+
+def forget_last_commits(out):
+    """Leave the checkpoints as a stop would that came after a micro-batch's files and before its commit."""
+    for log in Path(out, "streams").rglob("commits"):
+        last = max(log.glob("[0-9]*"), key=lambda commit: int(commit.name))
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+        last.unlink()
+
+
+@pytest.fixture(scope="module")
+def early_counts():
+    return {}
 
 
 @pytest.fixture(scope="module")
-def stores(request, spark, awkward, faults, tmp_path_factory):
+def stores(request, spark, awkward, faults, tmp_path_factory, early_counts):
     root = tmp_path_factory.mktemp("streams")
 
     def run(job):
@@ -67,10 +101,15 @@ def stores(request, spark, awkward, faults, tmp_path_factory):
                 # The detections right on a cut are delivered on both sides of it.
                 rows = rows.union(log.where(log.arrival_ts == piece.until))
             rows.write.parquet(feed, mode="append")
-            if piece_no == 1:
+            if piece_no == 1 and not issubclass(job, StreamJob):
+                job(spark, feed, out).catch_up()
+                forget_last_commits(out)
+            elif piece_no == 1:
                 with faults.breaking(out, after=int(job is GateStream)):
                     job(spark, feed, out, *side_tables).catch_up()
             job(spark, feed, out, *side_tables).catch_up()
+            if piece_no == 2:
+                early_counts.update({key: Store(spark, out).read(key[1]).count() for key in GROWING if key[0] is job})
         return job(spark, feed, out, *side_tables).finish()
 
     yield from side_by_side(request, "job", run)
@@ -87,24 +126,61 @@ def test_late_detections_are_set_aside(job, stores, awkward):
     assert_holds(stores[job].result().read(outputs.LATE_DETECTIONS), late)
 
 
+@pytest.mark.parametrize(("job", "table"), GROWING)
+def test_results_appear_as_the_stream_advances(job, table, stores, early_counts):
+    n_rows = stores[job].result().read(table).count()
+    assert 0 < early_counts[job, table] < n_rows
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [
+        (LabelStream, outputs.RAW_DETECTIONS),
         (SiteStatusStream, STATUSES),
-        (WeightAggregatorStream, outputs.WEIGHTS_OUTBOX),
-        (LiveSiteStream, outputs.RECORDING_OUTBOX),
-        (LiveSiteStream, outputs.RECORDING_TELEMETRY),
+        (AlarmStream, outputs.TELEMETRY),
+        (IntakeStream, outputs.TYPED_MESSAGES["agg"]),
     ],
 )
-def test_results_appear_as_the_stream_advances(job, table, stores):
+def test_a_stream_writes_into_days_of_which_one_can_be_read_alone(job, table, stores):
     store = stores[job].result()
-    assert 0 < store.step(2).read(table).count() < store.read(table).count()
+    assert all(Path(file).parent.name.startswith("utc_day=") for file in store.read(table).inputFiles())
+    table_checks.check_one_day_is_read_alone(store, table)
+
+
+@pytest.mark.parametrize("stream", [FullRecordingStream, LiveSiteStream])
+def test_full_recordings_are_published_at_once_and_an_oversized_one_stops_nothing(spark, tmp_path, out, stream):
+    start = {"topic": "system/control", "payload": '{"command": "START", "config": {"max_saves": 2}}', "arrival_ts": 0}
+    seconds = {"full": range(0, 11, 5), "oversized": np.arange(0, 11, 0.25), "unfinished": range(10)}
+    nodes = [{"site_id": "yard", "device_id": name, "seq": n, "ip": "192.0.2.1"} for n, name in enumerate(seconds)]
+    frames = [{**node, "ts": int(second * SECOND)} for node in nodes for second in seconds[node["device_id"]]]
+    for table, rows in {NODES: nodes, MESSAGES: [node | start for node in nodes], POSE_RESULTS: []}.items():
+        write_table(tmp_path, table, rows)
+    (tmp_path / "feed").mkdir()
+    write_table(tmp_path / "feed", FRAMES, [{**frame, "frame_id": n} for n, frame in enumerate(frames)])
+    job = stream(spark, str(tmp_path / "feed"), out, str(tmp_path), message_bytes=3000)
+    job.catch_up()
+    assert_holds(job.store.read(outputs.RECORDING_OUTBOX), [{"device_id": "full", "n_rows": 3}])
+    assert_holds(job.store.read(outputs.OVERSIZED_RECORDINGS), [{"device_id": "oversized"}])
+    assert job.store.read(outputs.RECORDING_TELEMETRY).count() == 3 * (stream is LiveSiteStream)
+
+
+@pytest.mark.parametrize(("faulty", "n_statuses", "n_set_aside"), [("cam6", 6, 0), ("cam2", 1, 5)])
+def test_a_wrong_clock_costs_only_its_own_cameras_rows(spark, tmp_path, out, faulty, n_statuses, n_set_aside):
+    job = SiteStatusStream(spark, str(tmp_path / "feed"), out)
+    deliver_ticks(job, [*((camera, 0) for camera in RULES.devices), (faulty, 10 * 365 * 86_400)])
+    deliver_ticks(job, [(camera, second) for camera in RULES.devices for second in range(100, 600, 100)])
+    assert job.finish().read(STATUSES).count() == n_statuses
+    set_aside = job.store.read(outputs.out_of_order(DETECTIONS)).collect()
+    assert [row.device_id for row in set_aside] == [faulty] * n_set_aside
 
 
-@pytest.mark.parametrize("job", [LabelStream])
-def test_a_micro_batch_is_not_split_into_a_file_per_camera(job, stores):
-    files = stores[job].result().read(outputs.RAW_DETECTIONS).inputFiles()
-    assert files and all(Path(file).parent.name.startswith("step=") for file in files)
+def test_a_site_waits_for_its_slowest_camera(spark, tmp_path, out):
+    job, seconds = SiteStatusStream(spark, str(tmp_path / "feed"), out), range(0, 500, 100)
+    deliver_ticks(job, [(camera, second) for camera in ("cam1", "cam2") for second in seconds])
+    assert job.store.read(STATUSES).count() == 0
+    deliver_ticks(job, [("cam3", second) for second in seconds])
+    assert job.store.read(STATUSES).count() == 4
+    assert job.finish().read(STATUSES).count() == 5
 
 
 def test_a_running_stream_follows_its_feed_and_clears_its_old_state(spark, awkward, tmp_path, out):
@@ -115,7 +191,7 @@ def test_a_running_stream_follows_its_feed_and_clears_its_old_state(spark, awkwa
     try:
         for piece in PIECES:
             piece.of(log).coalesce(1).write.parquet(str(feed), mode="append")
-            query.processAllAvailable()
+            query.drain()
     finally:
         query.stop()
     assert_holds(job.finish().read(outputs.FRESH_UPDATES), federation.drop_stale(awkward))
