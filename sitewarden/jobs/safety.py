@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE
 from sitewarden.functions.predictors import MarkerPoseDetector, PredictorFactory
-from sitewarden.jobs.cameras import inference_writes
-from sitewarden.operators import alarms, fusion, labels, poses, recordings
+from sitewarden.jobs.cameras import inference_writes, shipped_pose_network
+from sitewarden.operators import alarms, clocks, fusion, labels, poses, recordings
 from sitewarden.operators.arrivals import MAX_DELAY, Period, is_late
+from sitewarden.operators.frames import damaged_frames
 from sitewarden.rules import DEFAULT_ANCHOR, DEFAULT_TOLERANCE, SiteRules, load_local_rules, load_site_rules
 from sitewarden.session import materialize, run_together
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import DETECTIONS, FRAMES, MESSAGES, POSE_RESULTS, VIDEO_FRAMES, Inputs
-from sitewarden.sources.store import Store
+from sitewarden.sources.store import Store, days_of
 
 
 def label_and_store(spark: SparkSession, input_dir: str, output_dir: str, local_rules_file: str | None = None) -> Store:
@@ -46,18 +47,22 @@ def site_status(
     anchor: str = DEFAULT_ANCHOR,
     tolerance: timedelta = DEFAULT_TOLERANCE,
     max_delay: timedelta | None = None,
+    since: datetime | None = None,
+    until: datetime | None = None,
 ) -> Store:
     """Store each site's safety status at every instant that all its cameras saw.
 
-    With ``max_delay``, detections that took longer to arrive are left to ``merge_late_detections``.
+    With ``max_delay``, detections that took longer to arrive are left to ``merge_late_detections``. Given a period,
+    only its instants are added, which takes only its own detections and days of the table.
     """
     rules = load_site_rules(local_rules_file, global_rules_file, anchor, tolerance)
     detections, store = Inputs(spark, input_dir).read(DETECTIONS), Store(spark, output_dir)
-    detections = detections.where(F.col("device_id").isin(*rules.devices))
+    period, in_reach = Period(since, until), Period(since and since - tolerance, until and until + tolerance)
+    detections = in_reach.of(detections, "ts").where(F.col("device_id").isin(*rules.devices))
     if max_delay is not None:
         detections = detections.where(~is_late(max_delay))
     labelled = materialize(labels.label_detections(detections, rules.local_rules))
-    store.append(outputs.status_table(rules), fusion.fuse_cameras(labelled, rules))
+    store.append(outputs.status_table(rules), period.of(fusion.fuse_cameras(labelled, rules), "ts"))
     return store
 
 
@@ -76,14 +81,15 @@ def merge_late_detections(
     """Repair stored statuses for late detections: insert new instants, and correct those with nearer partners.
 
     Only the minutes around the late detections that arrived in the period are read, labelled and fused again,
-    and only rows that differ are written. Each repair is logged before it is made, so the log survives a stop.
+    only their days of the table are read, and only rows that differ are written. Each repair is logged before it is
+    made, so the log survives a stop.
     """
     rules = load_site_rules(local_rules_file, global_rules_file, anchor, tolerance)
     detections, store = Inputs(spark, input_dir).read(DETECTIONS), Store(spark, output_dir)
     table = outputs.status_table(rules)
     late = Period(since, until).of(detections).where(is_late(max_delay) & F.col("device_id").isin(*rules.devices))
-    fresh = fusion.fuse_around(detections, late, rules)
-    stored = store.read(table).select(
+    fresh = materialize(fusion.fuse_around(detections, late, rules))
+    stored = store.read(table, days_of(fresh, "ts")).select(
         "seq", fusion.partner_ids(rules).alias("old_partners"), F.col("global_status").alias("old_status")
     )
     repairs = materialize(
@@ -131,6 +137,28 @@ def relabel(
     return store
 
 
+def align_clocks(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    local_rules_file: str | None = None,
+    anchor: str = DEFAULT_ANCHOR,
+    max_shift: timedelta = clocks.MAX_SHIFT,
+    shift_step: timedelta = clocks.SHIFT_STEP,
+    tolerance: timedelta = DEFAULT_TOLERANCE,
+) -> Store:
+    """Estimate how far each camera's clock is off the anchor's, and store all detections with corrected times.
+
+    The output folder can then be the input of any job that reads only ``detections``.
+    """
+    search, rules = clocks.ShiftSearch(anchor, max_shift, shift_step, tolerance), load_local_rules(local_rules_file)
+    detections, store = Inputs(spark, input_dir).read(DETECTIONS), Store(spark, output_dir)
+    ticks = clocks.tick_patterns(labels.apply_rules(labels.flatten_boxes(detections), rules), rules)
+    store.append(outputs.CLOCK_SHIFTS, clocks.best_shifts(ticks, search))
+    store.append(outputs.ALIGNED_DETECTIONS, clocks.corrected(detections, store.read(outputs.CLOCK_SHIFTS)))
+    return store
+
+
 def recordings_to_status(
     spark: SparkSession,
     input_dir: str,
@@ -153,6 +181,7 @@ def video_to_status(
     input_dir: str,
     output_dir: str,
     load_predictor: PredictorFactory = MarkerPoseDetector,
+    model_file: str | None = None,
     local_rules_file: str | None = None,
     global_rules_file: str | None = None,
     anchor: str = DEFAULT_ANCHOR,
@@ -161,17 +190,17 @@ def video_to_status(
     """The whole camera flow from ``video_frames``: run a pose predictor, then go on as ``recordings_to_status``.
 
     Boxes and keypoints are moved into the whole picture, where the rules' zones lie. Only frames that a recording
-    keeps are looked at. One that could not be looked at gives no row, since a sentinel would claim that nobody
-    was there.
+    keeps are looked at, and a damaged one counts as empty. A ``model_file`` in ONNX takes the predictor's place.
     """
     rules = load_site_rules(local_rules_file, global_rules_file, anchor, tolerance)
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
     commands = recordings.commands(inputs.read(MESSAGES))
     saved = materialize(recordings.saved_frames(inputs.read(VIDEO_FRAMES), commands))
     recorded = inputs.spread(VIDEO_FRAMES).join(saved, "frame_id", "left_semi")
-    store.append_all(inference_writes(recorded, inputs, load_predictor, in_picture=True))
-    results = store.read(POSE_RESULTS)
-    _store_recordings(store, poses.frame_detections(saved.join(results, "frame_id", "left_semi"), results), rules)
+    predictor = shipped_pose_network(spark, model_file) if model_file else load_predictor
+    damaged = {outputs.quarantine_of(FRAMES): damaged_frames(inputs.read(VIDEO_FRAMES))}
+    store.append_all({**inference_writes(recorded, inputs, predictor, in_picture=True), **damaged})
+    _store_recordings(store, poses.frame_detections(saved, store.read(POSE_RESULTS)), rules)
     return store
 
 

@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitewarden.functions.clock import utc_day
 from sitewarden.functions.columns import NODE, named
 from sitewarden.jobs import safety as jobs
-from sitewarden.operators import fusion, labels
+from sitewarden.operators import fusion, labels, recordings
 from sitewarden.operators.alarms import TICK
-from sitewarden.operators.arrivals import MAX_DELAY
+from sitewarden.operators.arrivals import MAX_DELAY, successive_periods
 from sitewarden.operators.labels import DETECTION_IDS
 from sitewarden.operators.nearest import Alignment, gap_us, nearest_of_peers
 from sitewarden.operators.ordered import by_time, first_rows, numbered
@@ -20,9 +21,9 @@ from sitewarden.plans.running import run_job, run_stream
 from sitewarden.rules import load_local_rules, load_site_rules, shipped_file
 from sitewarden.session import materialize, run_together, scratch_folder
 from sitewarden.sources import outputs
-from sitewarden.sources.inputs import DETECTIONS, NODES, Inputs
+from sitewarden.sources.inputs import DETECTIONS, MESSAGES, NODES, Inputs
 from sitewarden.sources.store import Store
-from sitewarden.streaming.live_site import LiveSiteStream
+from sitewarden.streaming.live_site import FullRecordingStream, LiveSiteStream
 from sitewarden.streaming.safety import AlarmStream, LabelCountStream, LabelStream, SiteStatusStream
 
 _STATUS_COLUMNS = ("seq", "site_id", "ts", "cam2_seq", "cam3_seq", "global_status")
@@ -76,6 +77,20 @@ def site_safety_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.select("seq", "site_id", "row_no", "ts", "cam2_seq", "cam3_seq", "global_status")
 
 
+def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each site had each status per UTC day, from a status table that grew in three successive loads."""
+    store = Store(spark, scratch_folder(spark, "status-loads"))
+    for since, until in successive_periods(Inputs(spark, data_dir).read(DETECTIONS), 3, "ts"):
+        jobs.site_status(spark, data_dir, store.root, since=since, until=until)
+    statuses = store.read(outputs.status_table(load_site_rules())).withColumn("day", utc_day("ts"))
+    return statuses.groupBy("site_id", "day", "global_status").agg(F.count("*").alias("n_instants"))
+
+
+def align_camera_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shift of each camera's clock under which its labels agree best with the anchor's."""
+    return run_job(jobs.align_clocks, spark, data_dir).read(outputs.CLOCK_SHIFTS)
+
+
 def stream_site_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statuses that a stream of detections gives, which leaves out those over a minute late."""
     store = run_stream(SiteStatusStream, spark, data_dir)
@@ -90,7 +105,7 @@ def late_detections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         store.read(outputs.status_table(rules))
         .withColumn("partners", fusion.partner_ids(rules))
-        .join(store.read(outputs.STATUS_CORRECTIONS), ["seq", "partners"], "left")
+        .join(store.read(outputs.STATUS_CORRECTIONS).drop("ts"), ["seq", "partners"], "left")
         .select(
             *_STATUS_COLUMNS,
             F.coalesce("outcome", F.lit("unchanged")).alias("outcome"),
@@ -115,9 +130,42 @@ def recordings_to_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_to_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's status during its recordings, from the pixels of three colour cameras alone."""
-    table = outputs.status_table(load_site_rules(), outputs.RAW_RECORDINGS)
-    return run_job(jobs.video_to_status, spark, data_dir).read(table)
+    """Every person that the pixels of the colour cameras show during recordings, with their flags and site status."""
+    store, rules, ids = run_job(jobs.video_to_status, spark, data_dir), load_site_rules(), list(BOX_IDS)
+    labelled = store.read(outputs.labelled_table(rules.local_rules, outputs.RAW_RECORDINGS))
+    statuses = store.read(outputs.status_table(rules, outputs.RAW_RECORDINGS))
+    return (
+        store.read(outputs.RAW_RECORDINGS)
+        .join(labelled.select(*ids, sum(map(named, rules.labels)).alias("n_flags")), ids)
+        .join(statuses.select(*ids, "cam2_frame_id", "cam3_frame_id", "global_status"), ids, "left")
+    )
+
+
+def stream_publish_full_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recording of a live frame feed: whether it reached its batch limit, and the message that it then sent."""
+    store = run_stream(FullRecordingStream, spark, data_dir, input_dir=data_dir)
+    return recording_outcomes(store, Inputs(spark, data_dir))
+
+
+def recording_outcomes(store: Store, inputs: Inputs) -> DataFrame:
+    """The rows of ``stream_publish_full_recordings``, read from the tables that its stream wrote."""
+    rules = load_local_rules()
+    n_flags = F.sum(sum(named(rule.column) for rule in rules)).alias("n_flags")
+    flags = store.read(outputs.labelled_table(rules, outputs.RAW_RECORDINGS)).groupBy("run_seq").agg(n_flags)
+    ends = recordings.ended_runs(recordings.commands(inputs.read(MESSAGES))).select("run_seq", "end")
+    sent = store.read(outputs.RECORDING_OUTBOX).select("run_seq", "last_ts", "topic", "payload")
+    full = sent.unionByName(store.read(outputs.OVERSIZED_RECORDINGS).select("run_seq"), allowMissingColumns=True)
+    state = F.coalesce("state", F.when(F.isnull("end"), "open").otherwise("cut_short")).alias("state")
+    return (
+        store.read(outputs.RAW_RECORDINGS)
+        .groupBy("run_seq", *NODE)
+        .agg(F.max("batch_no").alias("n_batches"), F.count("*").alias("n_rows"))
+        .join(inputs.read(NODES), list(NODE), "left_semi")
+        .join(flags, "run_seq")
+        .join(ends, "run_seq")
+        .join(full.withColumn("state", F.lit("full")).withColumnRenamed("last_ts", "published_ts"), "run_seq", "left")
+        .select("run_seq", *NODE, state, "n_batches", "n_rows", "n_flags", "published_ts", "topic", "payload")
+    )
 
 
 def stream_frames_to_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Labels, fusion, statuses and alarms."""
 
 import math
+from bisect import bisect
 
 from tests.brute_force import cameras
 from tests.brute_force.fleet import SECOND, Fleet, Record, by_node, grouped, item, node_of, nodes_by_key, once
@@ -206,6 +207,28 @@ def site_safety_status(fleet):
     return [Record(row, row_no=row_no) for site in sites for row_no, row in enumerate(site)]
 
 
+def align_camera_clocks(fleet):
+    ticks, result = {}, []
+    for (*node, time), rows in grouped(label_and_store(fleet), "site_id", "device_id", "ts").items():
+        ticks.setdefault(tuple(node), {})[time] = {label for row in rows for label in LABELS if row[label]}
+    for (site_id, device_id), own in ticks.items():
+        if device_id == "cam1" or (site_id, "cam1") not in ticks:
+            continue
+        times, agreements = sorted(own), {}
+        for shift in range(-10_000, 10_001, 100):
+            agreements[shift] = []
+            for time, pattern in ticks[site_id, "cam1"].items():
+                place = bisect(times, time - 1000 * shift)
+                neighbours = times[max(place - 1, 0) : place + 1]
+                gap, tick = min((abs(near + 1000 * shift - time), near) for near in neighbours)
+                agreements[shift] += [own[tick] == pattern] if gap <= SECOND // 2 else []
+        best = min(agreements, key=lambda shift: (-sum(agreements[shift]), abs(shift), shift))
+        found = Record(site_id=site_id, device_id=device_id, shift_ms=best, n_anchor_ticks=len(ticks[site_id, "cam1"]))
+        counts = {"n_matched": len(agreements[best]), "n_agree": sum(agreements[best])}
+        result.append(Record(found, **counts, n_agree_before=sum(agreements[0])))
+    return result
+
+
 def stream_site_status(fleet):
     return statuses(punctual(fleet))
 
@@ -229,7 +252,7 @@ def relabel_backfill(fleet):
     return [row for row in rows if row.old_status != row.new_status]
 
 
-def _as_detection(row):
+def as_detection(row):
     box = {corner: row[f"box_{corner}"] for corner in ("x1", "y1", "x2", "y2")}
     return Record(row, seq=(row.frame_id, row.roi_id, row.box_no), bbox_coords=box)
 
@@ -242,12 +265,12 @@ def recordings_to_status(fleet):
             cam3_frame_id=trio[2].frame_id,
             global_status=status_of(trio),
         )
-        for trio in trios([_as_detection(row) for row in cameras.record_detections(fleet)])
+        for trio in trios([as_detection(row) for row in cameras.record_detections(fleet)])
     ]
 
 
 def stream_frames_to_status(fleet):
-    rows = sorted(map(_as_detection, cameras.record_detections(fleet)), key=lambda row: (row.ts, row.seq))
+    rows = sorted(map(as_detection, cameras.record_detections(fleet)), key=lambda row: (row.ts, row.seq))
     statuses, nodes = {trio[0].seq: status_of(trio) for trio in trios(rows)}, nodes_by_key(fleet)
     places = {row.seq: n for run in grouped(rows, "run_seq").values() for n, row in enumerate(run)}
     ticks = grouped(rows, "site_id", "device_id", "ts")

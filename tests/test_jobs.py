@@ -1,6 +1,7 @@
 """Batch jobs that were stopped in mid-write and run again leave every table whole: results, quarantine and outbox."""
 
 import json
+import random
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -13,12 +14,14 @@ from sitewarden.operators import regions
 from sitewarden.operators.arrivals import MAX_DELAY, successive_periods
 from sitewarden.rules import RuleFileError, load_site_rules, shipped_file
 from sitewarden.sources import inputs, outputs
+from sitewarden.streaming.safety import SiteStatusStream
 from tests import table_checks
+from tests.awkward_fleet import write_table
 from tests.brute_force import cameras as slow_cameras
 from tests.brute_force import federation as slow_federation
 from tests.brute_force import safety as slow_safety
 from tests.brute_force.fleet import SECOND, Fleet, by_node, grouped, in_arrival_order, node_of
-from tests.support import assert_holds, rows_of, side_by_side
+from tests.support import assert_holds, days_scanned, rows_of, side_by_side
 from tests.table_checks import LABELLED, STATUSES
 
 # Each job, how many of its writes succeed before it is stopped, and what its tables must hold in the end.
@@ -76,6 +79,50 @@ def test_tables_have_few_files_a_day_in_which_each_cameras_rows_lie_together(job
         assert cameras_in_order == sorted(cameras_in_order) and len(files) <= 3
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (safety.site_status, STATUSES),
+        (safety.alarm_telemetry, outputs.TELEMETRY),
+        (messaging.ingest_messages, outputs.TYPED_MESSAGES["agg"]),
+    ],
+)
+def test_one_day_of_a_table_can_be_read_alone(job, table, stores):
+    table_checks.check_one_day_is_read_alone(stores[job].result(), table)
+
+
+@pytest.mark.parametrize("is_streamed", [False, True])
+def test_merging_one_days_late_detection_scans_only_that_day(spark, tmp_path, out, monkeypatch, is_streamed):
+    ticks = [(camera, day * 86_400 * SECOND) for day in range(4) for camera in ("cam1", "cam2", "cam3")]
+    rows = [
+        {"seq": seq, "site_id": "yard", "device_id": camera, "ts": time, "arrival_ts": time + (seq == 8) * 900 * SECOND}
+        for seq, (camera, time) in enumerate(ticks)
+    ]
+    (folder := tmp_path / "in").mkdir()
+    write_table(folder, inputs.DETECTIONS, rows)
+    if is_streamed:
+        SiteStatusStream(spark, str(folder), out).finish()
+    else:
+        safety.site_status(spark, str(folder), out, max_delay=MAX_DELAY)
+    scanned, materialize = set(), safety.materialize
+    monkeypatch.setattr(safety, "materialize", lambda rows: scanned.update(days_scanned(rows)) or materialize(rows))
+    store = safety.merge_late_detections(spark, str(folder), out)
+    assert scanned == {"1970-01-03"} and store.read(STATUSES).count() == 4
+    table_checks.check_one_day_is_read_alone(store, STATUSES)
+
+
+def test_a_known_clock_offset_is_found_and_fusion_works_on_the_corrected_detections(spark, tmp_path, out):
+    dice, offsets = random.Random(0), {"cam1": 0, "cam2": 7 * SECOND, "cam3": -4 * SECOND}
+    scenes = [{"label_type": dice.choice(["person", "none"]), "at": 2 * n * SECOND} for n in range(400)]
+    in_zone = {"site_id": "yard", "arrival_ts": 0, "bbox_coords": {"x1": 50, "y1": 50, "x2": 60, "y2": 60}}
+    rows = [{**scene, "device_id": name, "ts": scene["at"] + offsets[name]} for name in offsets for scene in scenes]
+    write_table(tmp_path, inputs.DETECTIONS, [{**row, **in_zone, "seq": seq} for seq, row in enumerate(rows)])
+    store = safety.align_clocks(spark, str(tmp_path), out, shift_step=timedelta(seconds=1))
+    found = [{"device_id": name, "shift_ms": -offsets[name] // 1000, "n_agree": 400} for name in ("cam2", "cam3")]
+    assert_holds(store.read(outputs.CLOCK_SHIFTS), found)
+    assert safety.site_status(spark, out, out).read(STATUSES).count() == 400
+
+
 @pytest.mark.parametrize("aggregate", [federation.average_weights, federation.aggregate_params])
 def test_an_unknown_aggregator_is_refused_before_anything_is_written(spark, awkward, out, aggregate):
     with pytest.raises(ValueError, match="unknown"):

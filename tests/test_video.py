@@ -7,7 +7,8 @@ import numpy as np
 from sitewarden.plans.safety import video_to_status
 from sitewarden.sources import inputs
 from tests.awkward_fleet import write_table
-from tests.brute_force.fleet import SECOND
+from tests.brute_force import cameras as brute_force
+from tests.brute_force.fleet import SECOND, Fleet
 from tests.support import rows_of
 
 LEFT_WRIST, RIGHT_WRIST = 9, 10
@@ -31,7 +32,7 @@ SCENES = [
     ([picture(55, [LEFT_WRIST, RIGHT_WRIST])] * 3, "Operacao Grua"),
     ([picture(40, [LEFT_WRIST, RIGHT_WRIST])] * 2 + [picture(40, [LEFT_WRIST])], "Zona de Perigo"),
     ([picture(5)] * 3, "SAFE"),
-    ([picture(40), picture(40), b""], None),
+    ([picture(40), picture(40), b""], "SAFE"),
 ]
 
 
@@ -52,5 +53,15 @@ def test_zones_poses_and_fusion_work_from_cropped_pixels(spark, tmp_path):
     }
     for table, rows in tables.items():
         write_table(tmp_path, table, rows)
-    statuses = {row.ts // SECOND: row.global_status for row in rows_of(video_to_status(spark, str(tmp_path)))}
-    assert [statuses.get(second) for second in range(len(SCENES))] == [status for _, status in SCENES]
+    rows = rows_of(video_to_status(spark, str(tmp_path)).orderBy("frame_id"))
+    assert [row.global_status for row in rows] == [status for _, own in SCENES for status in (own, None, None)]
+
+    as_frames = Fleet(str(tmp_path), frames=Fleet(str(tmp_path)).video_frames)
+    crops = {ids.frame_id: crop.astype(int) for ids, crop in brute_force._crops(as_frames)}
+    people = [row for row in rows if row.label_type == "person"]
+    for row, box in zip(people, brute_force.batch_inference(as_frames), strict=True):
+        assert [row[f"box_{edge}"] - box[edge] for edge in ("x1", "y1", "x2", "y2")] == [960, 90, 960, 90]
+        _, second, third = crops[row.frame_id][box.y1 : box.y2, box.x1 : box.x2].transpose(2, 0, 1)
+        for joint, found in enumerate(row.keypoints):
+            marked = np.argwhere((third >= 240) & (second >= 16 * joint - 8) & (second <= 16 * joint + 7))
+            assert found == ([row.box_x1 + marked[0, 1], row.box_y1 + marked[0, 0], 1] if len(marked) else [0, 0, 0])
