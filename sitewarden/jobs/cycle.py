@@ -1,4 +1,4 @@
-"""Running the nodes' detectors on their validation images, once or in the closed weight loop."""
+"""Running models on validation images: the nodes' own detectors once, or any network in the closed weight loop."""
 
 from __future__ import annotations
 
@@ -23,10 +23,10 @@ def predict_validation_images(spark: SparkSession, input_dir: str, output_dir: s
     Unusable weights and images are quarantined.
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-    tensors = detectors.as_tensors(inputs.read(DETECTOR_WEIGHTS))
-    models = materialize(tensors.select(*NODE, "model_id").distinct())
+    own = detectors.own_detectors(inputs.read(DETECTOR_WEIGHTS))
+    models = materialize(own.select(*NODE, "model_id").distinct())
     images = detectors.usable_images(inputs.read(VALIDATION_IMAGES))
-    boxes = cycle.run_models(models.select(*MODEL), TENSORS.conform(tensors), images, FilterDetector)
+    boxes = cycle.run_models(models.select(*MODEL), detectors.as_tensors(own), images, FilterDetector)
     in_class = Window.partitionBy(*MODEL, "image_id", "class_id").orderBy("box_no")
     numbered = boxes.withColumns({"seq": F.xxhash64("seq"), "box_no": F.row_number().over(in_class) - 1})
     writes = {outputs.VALIDATION_PREDICTIONS: numbered.join(models, list(MODEL))}
@@ -37,40 +37,18 @@ def predict_validation_images(spark: SparkSession, input_dir: str, output_dir: s
     return store
 
 
-def detector_cycle(spark: SparkSession, input_dir: str, output_dir: str, n_cycles: int = DEFAULT_CYCLES) -> Store:
-    """Turn the weight loop from the nodes' own trained detectors, and store every node's standing after each turn.
-
-    In a turn, aggregators average what their peers publish, each average is run over the site's validation images,
-    and a node takes on the best that it is sent unless that scores worse than its own.
-    """
-    inputs = Inputs(spark, input_dir)
-    tensors = detectors.as_tensors(inputs.read(DETECTOR_WEIGHTS))
-    bases = tensors.select(*NODE, F.col("model_id").alias("base_model_id")).distinct()
-    nodes = inputs.read(NODES).drop("base_model_id").join(bases, list(NODE), "left")
-    nodes, images = materialize_all(nodes, detectors.usable_images(inputs.read(VALIDATION_IMAGES)))
-    return _run_cycles(inputs, nodes, TENSORS.conform(tensors), images, FilterDetector, output_dir, n_cycles)
-
-
 def weight_cycle(
     spark: SparkSession, input_dir: str, output_dir: str, network: Network, n_cycles: int = DEFAULT_CYCLES
 ) -> Store:
-    """Turn the weight loop as ``detector_cycle`` does, from the base models in ``tensors`` and with your network."""
-    inputs = Inputs(spark, input_dir)
-    tables = map(inputs.read, (NODES, TENSORS, VALIDATION_IMAGES))
-    return _run_cycles(inputs, *tables, network, output_dir, n_cycles)
-
+    """Turn the weight loop from the base models in ``tensors``, with your network, and store every node's standing.
 
-def _run_cycles(
-    inputs: Inputs,
-    nodes: DataFrame,
-    base_tensors: DataFrame,
-    images: DataFrame,
-    network: Network,
-    output_dir: str,
-    n_cycles: int,
-) -> Store:
-    """Cycle 0 scores the base models. A rerun skips finished cycles."""
-    store, rosters = Store(inputs.spark, output_dir), messages.read_kind(inputs.read(MESSAGES), "peers")
+    In a turn, aggregators average what their peers publish, each average is run over the site's validation images,
+    and a node takes on the best that it is sent unless that scores worse than its own. Cycle 0 scores the base
+    models. A rerun skips finished cycles.
+    """
+    inputs = Inputs(spark, input_dir)
+    nodes, base_tensors, images = map(inputs.read, (NODES, TENSORS, VALIDATION_IMAGES))
+    store, rosters = Store(spark, output_dir), messages.read_kind(inputs.read(MESSAGES), "peers")
     truth, agg_links, train_links = materialize_all(
         annotations.validation_boxes(inputs.read(LABEL_FILES)),
         cycle.links(nodes, rosters, "agg"),

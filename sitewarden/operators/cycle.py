@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,7 +35,7 @@ def links(nodes: DataFrame, rosters: DataFrame, kind: str) -> DataFrame:
     A message goes to the sender's targets, or else to the sender and all its peers. A node acts on it
     only if it has its quorum, and on an agg message only if it aggregates.
     """
-    known = _with_last_rosters(nodes, rosters)
+    known = with_last_rosters(nodes, rosters)
     targets = target_addresses(F.col("peers"), kind)
     everyone = F.array_append(or_empty("peers.peer_ip"), F.col("ip"))
     sent = known.select(
@@ -43,8 +43,7 @@ def links(nodes: DataFrame, rosters: DataFrame, kind: str) -> DataFrame:
         F.col("device_id").alias("sender"),
         F.explode(F.array_distinct(F.when(length_of(targets) > 0, targets).otherwise(everyone))).alias("ip"),
     )
-    receivers = known.where(_deafness(kind).isNull())
-    return sent.join(receivers.select(*NODE, "ip"), ["site_id", "ip"]).drop("ip")
+    return sent.join(listeners(known, kind).select(*NODE, "ip"), ["site_id", "ip"]).drop("ip")
 
 
 def connectivity(nodes: DataFrame, rosters: DataFrame, kind: str) -> DataFrame:
@@ -55,7 +54,7 @@ def connectivity(nodes: DataFrame, rosters: DataFrame, kind: str) -> DataFrame:
         F.count_if("is_heard").alias("n_senders"), F.count_if(~F.col("is_heard")).alias("n_receivers")
     )
     reason = F.coalesce(_deafness(kind), F.when(F.col("n_senders") == 0, "nobody_sends"))
-    counted = _with_last_rosters(nodes, rosters).join(counts, list(NODE), "left")
+    counted = with_last_rosters(nodes, rosters).join(counts, list(NODE), "left")
     counted = counted.fillna(0, ["n_senders", "n_receivers"])
     return counted.select(*NODE, F.lit(kind).alias("kind"), "n_senders", "n_receivers", reason.alias("cut_off_reason"))
 
@@ -142,7 +141,13 @@ def first_standings(baselines: DataFrame) -> DataFrame:
     )
 
 
-def _with_last_rosters(nodes: DataFrame, rosters: DataFrame) -> DataFrame:
+def listeners(known: DataFrame, kind: str) -> DataFrame:
+    """The nodes of ``with_last_rosters`` that act on messages of ``kind``."""
+    return known.where(_deafness(kind).isNull())
+
+
+def with_last_rosters(nodes: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Each node with the ``peers`` that it knew last."""
     return nodes.join(latest_arrivals(rosters), list(NODE), "left").fillna(0, ["n_peers", "min_peers"])
 
 

@@ -1,4 +1,7 @@
-"""The nodes' own object detectors as models in the layout of ``tensors``, and the pictures that they can run on."""
+"""The nodes' small object detectors: averaging them, and scoring them by running them.
+
+A *detector* is the rows of one ``model_id`` in the layout of ``detector_weights``.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,10 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE, is_finite, length_of
 from sitewarden.functions.predictors import FilterDetector
+from sitewarden.operators import cycle, scoring, weights
 from sitewarden.operators.frames import frame_state
+from sitewarden.operators.scoring import MODEL
+from sitewarden.session import materialize
 
 
 def weight_fault() -> Column:
@@ -24,11 +30,53 @@ def image_fault() -> Column:
     return F.coalesce(F.nullif(frame_state(), F.lit("ok")), F.when(F.col("channels") != 3, "not_three_channels"))
 
 
-def as_tensors(detector_weights: DataFrame) -> DataFrame:
-    """One model per node, with a tensor for each usable class: its kernel and then its bias. The node is kept."""
-    return detector_weights.where(weight_fault().isNull()).select(
-        *NODE,
-        F.concat_ws("/", F.lit("local"), *map(F.url_encode, NODE)).alias("model_id"),
+def own_detectors(detector_weights: DataFrame) -> DataFrame:
+    """One detector per node, of its distinct usable classes."""
+    usable = detector_weights.where(weight_fault().isNull()).dropDuplicates([*NODE, "class_id"])
+    return usable.withColumn("model_id", model_name("local"))
+
+
+def model_name(prefix: str) -> Column:
+    """An id for the model of one kind that a node has."""
+    return F.concat_ws("/", F.lit(prefix), *map(F.url_encode, NODE))
+
+
+def average_detectors(members: DataFrame, detectors: DataFrame) -> DataFrame:
+    """For each ``average_id`` of ``members``, the mean of their detectors in single precision, as its node's.
+
+    The member with the least ``node_order`` decides which classes there are.
+    """
+    averaged = weights.federated_average(members.withColumn("round_seq", F.col("average_id")), as_tensors(detectors))
+    values = F.col("float_values").cast("array<float>")
+    classes = averaged.chunks.select(
+        F.col("round_seq").alias("model_id"),
+        F.col("tensor").cast("int").alias("class_id"),
+        F.slice(values, 1, FilterDetector.N_WEIGHTS).alias("kernel"),
+        values[FilterDetector.N_WEIGHTS].alias("bias"),
+    )
+    return classes.join(members.select(*NODE, F.col("average_id").alias("model_id")).distinct(), "model_id")
+
+
+def score_detectors(detectors: DataFrame, images: DataFrame, truth: DataFrame) -> DataFrame:
+    """Each detector's ``score``: the mean average precision of what it finds on its site's ``images``.
+
+    One that finds nothing scores 0, and one whose site has no true box has no row. Of a site's detectors with equal
+    weights only one is run.
+    """
+    classes = F.sort_array(F.collect_list(F.struct("class_id", "kernel", "bias")))
+    digests = detectors.groupBy(*MODEL).agg(F.sha2(F.to_json(classes), 256).alias("digest"))
+    digests = materialize(digests.join(truth, "site_id", "left_semi"))
+    runs = materialize(digests.groupBy("site_id", "digest").agg(F.min("model_id").alias("model_id")))
+    boxes = materialize(cycle.run_models(runs.select(*MODEL), as_tensors(detectors), images, FilterDetector))
+    scores = runs.join(scoring.mean_average_precision(boxes, truth), list(MODEL)).select("site_id", "digest", "map50")
+    scored = digests.join(scores, ["site_id", "digest"], "left")
+    return scored.select("model_id", F.coalesce("map50", F.lit(0.0)).alias("score"))
+
+
+def as_tensors(detectors: DataFrame) -> DataFrame:
+    """Detectors in the layout of ``tensors``, with a tensor for each class: its kernel and then its bias."""
+    return detectors.select(
+        "model_id",
         F.col("class_id").cast("string").alias("tensor"),
         F.lit(0).alias("chunk"),
         F.lit("float32").alias("dtype"),

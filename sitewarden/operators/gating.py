@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.functions.clock import epoch_seconds
-from sitewarden.functions.columns import NODE
+from sitewarden.functions.columns import NODE, holds
 from sitewarden.functions.topics import address_id, envelope
 from sitewarden.operators.messages import LOG_IDS
-from sitewarden.operators.ordered import by_arrival, first_rows, latest_arrivals, preceding
+from sitewarden.operators.ordered import Ordering, by_arrival, first_rows, latest_arrivals, preceding
 from sitewarden.operators.peers import address, with_quorum
 from sitewarden.operators.rounds import update_fault
 from sitewarden.operators.scoring import MODEL
@@ -55,13 +55,16 @@ def decide(offers: DataFrame, earlier: DataFrame) -> DataFrame:
         .withColumn("decision", refusal.when(F.col("ts") <= F.col("newest"), "stale").when(F.isnull("score"), UNSCORED))
         .withColumn("score", F.when(F.isnull("decision"), F.col("score")))
     )
-    verdict = F.when(F.col("score") >= F.col("best_before") - SCORE_TOLERANCE, ACCEPTED).otherwise(REJECTED)
-    return (
-        preceding(materialize(screened), by_arrival(), best=(F.max, F.col("score")))
-        .where("is_new")
-        .withColumn("best_before", F.greatest("baseline", "best"))
-        .select(*_OFFER, F.coalesce("decision", verdict).alias("decision"), "best_before")
-    )
+    decision = F.coalesce("decision", F.when(F.col("is_good"), ACCEPTED).otherwise(REJECTED)).alias("decision")
+    return with_best_before(screened, by_arrival()).where("is_new").select(*_OFFER, decision, "best_before")
+
+
+def with_best_before(offers: DataFrame, ordering: Ordering) -> DataFrame:
+    """Add each offer's ``best_before``, from its ``baseline`` and earlier scores, and whether it ``is_good`` enough."""
+    ranked = preceding(materialize(offers), ordering, best_before=(F.max, F.col("score")))
+    is_good = holds(F.col("score") >= F.col("best_before") - SCORE_TOLERANCE)
+    best = F.greatest("baseline", "best_before", F.lit(0.0))
+    return ranked.withColumn("best_before", best).withColumn("is_good", is_good)
 
 
 def precedents(decisions: DataFrame) -> DataFrame:

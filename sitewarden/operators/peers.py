@@ -158,6 +158,18 @@ def address(results: DataFrame, kind: str, nodes: DataFrame) -> DataFrame:
     )
 
 
+def reached_nodes(copies: DataFrame, nodes: DataFrame, *keep: str) -> DataFrame:
+    """Each of ``nodes`` with the distinct values to ``keep`` of the addressed copies that reach it.
+
+    A copy reaches the nodes of its site that have its ``target_ip``, or all of them if it has none.
+    """
+    addresses = nodes.select(*NODE, F.explode(F.array("ip", F.lit(None))).alias("target_ip"))
+    # Inside a struct, a null address is equal to another.
+    sent, heard = (rows.withColumn("target_ip", F.struct("target_ip")) for rows in (copies, addresses))
+    reached = sent.select("site_id", "target_ip", *keep).distinct().join(heard, ["site_id", "target_ip"])
+    return reached.select(*NODE, *keep)
+
+
 def deliveries(messages: DataFrame, nodes: DataFrame) -> DataFrame:
     """Whether each message to a known node matches its subscriptions and is not its own echo."""
     filters = F.transform(F.array_distinct(F.array_compact("subscriptions")), lambda text: F.split(text, "/"))

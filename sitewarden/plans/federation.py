@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE
 from sitewarden.jobs import cycle as cycle_jobs
+from sitewarden.jobs import detector_gates
 from sitewarden.jobs import federation as jobs
 from sitewarden.operators import annotations, messages, peers, rounds, scoring, weights
 from sitewarden.operators.arrivals import successive_periods
@@ -128,8 +129,13 @@ def predict_validation_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def federated_detector_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each node's detector and its score, before and after two turns of averaging and validating."""
-    return run_job(cycle_jobs.detector_cycle, spark, data_dir).read(outputs.CYCLE_STANDINGS)
+    """Each node's verdict on every average that it hears, over three turns of averaging and validating."""
+    return run_job(detector_gates.detector_cycle, spark, data_dir).read(outputs.TURN_DECISIONS).drop("model_id")
+
+
+def gate_fresh_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's decision on the average of every logged round that reaches it, made by running that average."""
+    return run_job(detector_gates.gate_averages, spark, data_dir).read(outputs.FRESH_DECISIONS).drop("model_id")
 
 
 def match_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

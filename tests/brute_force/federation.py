@@ -12,6 +12,7 @@ import numpy as np
 from tests.brute_force import log
 from tests.brute_force.fleet import (
     SECOND,
+    Fleet,
     Record,
     by_node,
     finite,
@@ -489,3 +490,98 @@ stream_drop_stale = drop_stale
 stream_average_weights = average_weights
 stream_aggregate_params = aggregate_params
 stream_gate_models = validate_and_gate_models
+
+
+def _own_detectors(fleet):
+    """For each node that has one, its weights by class."""
+    usable = [row for row in fleet.detector_weights if len(row.kernel or []) == 27]
+    usable = [row for row in usable if all(map(finite, [*row.kernel, row.bias]))]
+    return {node: {row.class_id: [*row.kernel, row.bias] for row in rows} for node, rows in by_node(usable).items()}
+
+
+def _mean_detector(models):
+    return {
+        class_id: np.mean([model[class_id] for model in models if class_id in model], axis=0).astype("f4").tolist()
+        for class_id in models[0]
+    }
+
+
+def _scorer(fleet):
+    files, known = grouped(fleet.label_files, "site_id"), {}
+    sites_with_truth = {box.site_id for box in _truth(fleet)}
+
+    def run(site_id, detector):
+        classes = {box.class_id for box in _truth(Fleet(None, label_files=files[site_id]))}
+        rows = [
+            Record(site_id=site_id, device_id="", class_id=class_id, kernel=values[:-1], bias=values[-1])
+            for class_id, values in detector.items()
+            if class_id in classes
+        ]
+        boxes = predict_validation_images(Fleet(None, detector_weights=rows, validation_images=fleet.validation_images))
+        found = [Record(box, model_id="", seq=(box.image_id, box.box_no)) for box in boxes]
+        return sum((row.map50 for row in map50(Fleet(None, predictions=found, label_files=files[site_id]))), 0.0)
+
+    def score(site_id, detector):
+        if site_id in sites_with_truth and (site_id, repr(detector)) not in known:
+            known[site_id, repr(detector)] = run(site_id, detector)
+        return known.get((site_id, repr(detector)))
+
+    return score
+
+
+def _reached(fleet, site_id, copies):
+    targets = {copy["target_ip"] for copy in copies}
+    return [node for node in fleet.nodes if node.site_id == site_id and targets & {None, node.ip}]
+
+
+def gate_fresh_averages(fleet):
+    own, score, routes = _own_detectors(fleet), _scorer(fleet), grouped(route_updates(fleet), "round_seq")
+    senders = {(node.site_id, underscored(node.ip)): node for node in sorted(fleet.nodes, key=node_of, reverse=True)}
+    arrivals, best, result = [], {}, []
+    for first, *others in map(_members, _rounds(fleet)):
+        known = [senders[key] for member in (first, *others) if (key := (member.site_id, member.sender)) in senders]
+        models = [own[node_of(node)] for node in known if node_of(node) in own]
+        sent = first.pick("round_seq", "close_ts", seq=first.round_seq, arrival_ts=first.close_ts, models=models)
+        receivers = _reached(fleet, first.site_id, routes[first.round_seq])
+        arrivals += [node.pick("site_id", "device_id", **sent) for node in receivers]
+    for row in _with_quorum(fleet, arrivals):
+        before = best.setdefault(node_of(row), score(row.site_id, own.get(node_of(row), {})) or 0.0)
+        scored = score(row.site_id, _mean_detector(row.models)) if row.passes and row.models else None
+        if scored is None:
+            decision = "no_quorum" if not row.passes else "unscored" if row.models else "no_model"
+        elif scored >= before - 1e-9:
+            decision, best[node_of(row)] = "accepted", max(before, scored)
+        else:
+            decision = "rejected"
+        outcome = {"n_models": len(row.models), "decision": decision, "score": scored, "best_before": before}
+        result.append(row.pick("round_seq", "site_id", "device_id", "close_ts", **outcome))
+    return result
+
+
+def federated_detector_cycle(fleet):
+    own, score, nodes, result = _own_detectors(fleet), _scorer(fleet), nodes_by_key(fleet), []
+    rosters = {node: own_rosters[-1] for node, own_rosters in log.rosters(fleet).items()}
+    best = {node: score(node[0], own.get(node, {})) or 0.0 for node in nodes}
+
+    def heard(messages, kind):
+        inboxes = {}
+        for sender, message in sorted(messages.items()):
+            for node in _reached(fleet, sender[0], _copies(nodes[sender], rosters.get(sender), kind)):
+                n_known = len(rosters[node_of(node)].document) if node_of(node) in rosters else 0
+                if n_known >= (node.min_peers or 0) and (kind == "train" or aggregates(node)):
+                    inboxes.setdefault(node_of(node), {})[sender[1]] = message
+        return inboxes
+
+    sending = {node: detector for node, detector in own.items() if node in nodes}
+    for turn_no in (1, 2, 3):
+        gathered, sending = {node: list(inbox.values()) for node, inbox in heard(sending, "agg").items()}, {}
+        for node, inbox in heard(gathered, "train").items():
+            for aggregator, models in inbox.items():
+                scored = score(node[0], _mean_detector(models))
+                accepted = scored is not None and scored >= best[node] - 1e-9
+                offer = {"turn_no": turn_no, "aggregator": aggregator, "n_models": len(models), "score": scored}
+                verdict = {"best_before": best[node], "accepted": accepted}
+                result.append(nodes[node].pick("site_id", "device_id", **offer, **verdict))
+                if accepted:
+                    best[node], sending[node] = max(best[node], scored), _mean_detector(models)
+    return result

@@ -1,19 +1,19 @@
 """The closed weight loop, on a made-up network whose one weight is where it puts its box."""
 
 import json
-from itertools import pairwise
 from statistics import fmean
 
 import pytest
 
 from sitewarden.functions.predictors import Detected
-from sitewarden.jobs.cycle import detector_cycle, weight_cycle
+from sitewarden.jobs.cycle import weight_cycle
+from sitewarden.jobs.detector_gates import detector_cycle, gate_averages
 from sitewarden.operators import cycle, peers
-from sitewarden.sources import inputs
+from sitewarden.sources import inputs, outputs
 from sitewarden.sources.outputs import CYCLE_STANDINGS, CYCLE_TENSORS
 from tests.awkward_fleet import write_table
-from tests.brute_force.fleet import by_node
-from tests.support import rows_of
+from tests.brute_force import federation
+from tests.support import assert_holds, rows_of
 
 # The true box starts at x = 40, and a box of the same size hits it if it starts within 6 of that.
 BASE_WEIGHTS = {
@@ -101,11 +101,25 @@ def test_nodes_take_on_an_average_unless_it_scores_worse(spark, folder, out):
     assert (averages["cycle-1/harmed/a"], averages["cycle-2/harmed/a"]) == ([50], [45])
 
 
-def test_averaging_improves_the_nodes_own_detectors(spark, sample, out):
-    standings = rows_of(detector_cycle(spark, sample.folder, out).read(CYCLE_STANDINGS).orderBy("cycle_no"))
-    first, last = (fmean(row.score for row in standings if row.cycle_no == cycle_no) for cycle_no in (0, 2))
-    assert set(by_node(standings)) == set(by_node(sample.detector_weights))
+def test_averaging_improves_the_nodes_own_detectors_and_the_loop_resumes(spark, sample, out):
+    detector_cycle(spark, sample.folder, out, n_turns=1)
+    store = detector_cycle(spark, sample.folder, out)
+    assert_holds(store.read(outputs.TURN_DECISIONS), federation.federated_detector_cycle(sample))
+    decisions, sent = rows_of(store.read(outputs.TURN_DECISIONS)), rows_of(store.read(outputs.TURN_OUTBOX))
+    first, last = (fmean(row.best_before for row in decisions if row.turn_no == turn_no) for turn_no in (1, 3))
     assert 0.3 < first < last
-    for before, after in (turn for own in by_node(standings).values() for turn in pairwise(own)):
-        assert after.score >= before.score
-        assert after.model_id == (after.offered_model_id if after.publishes else before.model_id)
+    returned = {json.loads(row.payload)["agg_weights"] for row in sent if row.kind == "train"}
+    assert returned == {row.model_id for row in rows_of(store.read(outputs.AVERAGED_DETECTORS))}
+    senders = {(row.site_id, row.device_id, row.turn_no - 1) for row in sent if row.kind == "agg" and row.turn_no > 1}
+    takers = [row for row in decisions if row.accepted and row.turn_no < 3]
+    assert senders == {(row.site_id, row.device_id, row.turn_no) for row in takers}
+
+
+def test_receivers_run_each_logged_rounds_average_and_offer_those_that_they_accept(spark, sample, out):
+    store, expected = gate_averages(spark, sample.folder, out), federation.gate_fresh_averages(sample)
+    assert {"accepted", "rejected", "no_quorum"} <= {row.decision for row in expected}
+    assert_holds(store.read(outputs.FRESH_DECISIONS), expected)
+    offers = [row.pick("round_seq", "device_id") for row in expected if row.decision == "accepted"]
+    assert_holds(store.read(outputs.FRESH_OUTBOX), offers)
+    saved = spark.read.schema(inputs.DETECTOR_WEIGHTS.schema).parquet(f"{out}/{outputs.AVERAGED_DETECTORS.name}")
+    assert {len(row.kernel) for row in saved.collect()} == {27}
