@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE
 from sitewarden.functions.topics import BODY_FIELDS
-from sitewarden.operators import grids, logistic, messages, params, peers, rounds, samples, tuning
+from sitewarden.operators import grids, logistic, messages, params, peers, pipelines, rounds, samples, tuning
 from sitewarden.operators.ordered import latest_arrivals
+from sitewarden.operators.pipelines import PipelineSearch
 from sitewarden.operators.samples import DEFAULT_SEED
 from sitewarden.session import materialize, run_together
 from sitewarden.sources import outputs
@@ -47,6 +48,23 @@ def tune_nodes(
     return store
 
 
+def tune_pipeline(
+    spark: SparkSession, input_dir: str, output_dir: str, search: PipelineSearch, seed: int = DEFAULT_SEED
+) -> Store:
+    """At each node, search a grid over your own scaler and classifier, refit and measure the best, and publish it.
+
+    A node may have any number of features. Its rows with another number than its commonest are left out.
+    """
+    inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
+    rows = materialize(samples.with_feature_counts(inputs.read(TRAINING_ROWS)))
+    rows = samples.split(rows, seed, F.col("n_features")).where(F.col("n_train") >= tuning.MIN_TRAINING_ROWS)
+    store.append(outputs.PIPELINE_SCORES, pipelines.search_pipelines(materialize(rows), search, seed))
+    best = store.read(outputs.PIPELINE_SCORES).where("is_best")
+    offers = tuning.winner_messages(best, inputs.read(NODES), time.time(), F.parse_json("params"))
+    store.append(outputs.PIPELINE_OUTBOX, offers)
+    return store
+
+
 def publish_params(spark: SparkSession, input_dir: str, output_dir: str, seed: int = DEFAULT_SEED) -> Store:
     """Send the tuners' winners to their aggregators, and each round's means back, along every site's topology.
 

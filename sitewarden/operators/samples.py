@@ -20,18 +20,18 @@ N_FOLDS = 5
 _BLOCK_SHIFT = 64 - 12
 
 
-def sample_fault() -> Column:
+def sample_fault(n_features: Column | int = N_FEATURES) -> Column:
     """Why a training row cannot be used; null if it can."""
     return (
-        F.when(length_of("features") != N_FEATURES, "wrong_feature_count")
+        F.when(length_of("features") != n_features, "wrong_feature_count")
         .when(~F.forall("features", is_finite), "bad_feature")
         .when(F.isnull("target_class"), "no_class")
     )
 
 
-def usable(training_rows: DataFrame) -> DataFrame:
+def usable(training_rows: DataFrame, n_features: Column | int = N_FEATURES) -> DataFrame:
     """The rows with a class and a full set of finite features."""
-    return training_rows.where(sample_fault().isNull())
+    return training_rows.where(sample_fault(n_features).isNull())
 
 
 def unusable(training_rows: DataFrame) -> DataFrame:
@@ -39,13 +39,20 @@ def unusable(training_rows: DataFrame) -> DataFrame:
     return training_rows.withColumn("reason", sample_fault()).where(F.col("reason").isNotNull())
 
 
-def split(training_rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def with_feature_counts(training_rows: DataFrame) -> DataFrame:
+    """The rows of nodes that have features, with their node's commonest ``n_features``; of two, the greater."""
+    lengths = training_rows.groupBy(*NODE, length_of("features").alias("n")).count().where(F.col("n") > 0)
+    commonest = lengths.groupBy(*NODE).agg(F.max_by("n", F.struct("count", "n")).alias("n_features"))
+    return join_summary(training_rows, commonest, NODE)
+
+
+def split(training_rows: DataFrame, seed: int = DEFAULT_SEED, n_features: Column | int = N_FEATURES) -> DataFrame:
     """The usable rows with their ``split``, and their node's ``n_train`` and ``n_test``.
 
     The fifth of a node's rows (rounded up) whose ids hash lowest are for testing. That depends on the
     ids and the seed alone, not on row order, files or cluster size.
     """
-    samples = usable(training_rows)
+    samples = usable(training_rows, n_features)
     n_test = F.ceil(F.count("*") * TEST_PERCENT / 100)
     sizes = samples.groupBy(*NODE).agg((F.count("*") - n_test).alias("n_train"), n_test.alias("n_test"))
     return (

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewarden.functions.columns import NODE
+from sitewarden.functions.estimators import LogisticClassifier, RangeScaler
 from sitewarden.jobs import learning as jobs
 from sitewarden.operators import grids, messages, samples, tuning
+from sitewarden.operators.pipelines import PipelineSearch
 from sitewarden.plans.running import run_job
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import MESSAGES, NODES, TRAINING_ROWS, Inputs
@@ -65,6 +67,14 @@ def tune_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(jobs.tune_nodes, spark, data_dir).read(outputs.TUNED_NODES)
 
 
+def tune_custom_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's scores for four penalties of a logistic model on scaled features, and the winner's accuracy."""
+    search = PipelineSearch(RangeScaler(), LogisticClassifier(), {"classifier__penalty": [1.0, 0.1, 0.01, 0.001]})
+    scores = run_job(jobs.tune_pipeline, spark, data_dir, search=search).read(outputs.PIPELINE_SCORES)
+    penalty = F.get_json_object("params", "$.classifier__penalty").cast("double")
+    return scores.withColumn("params", penalty).withColumnRenamed("params", "penalty")
+
+
 def publish_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every addressed copy of the tuners' winning parameters and of the rounds' means."""
     return run_job(jobs.publish_params, spark, data_dir).read(outputs.ROUTED_PARAMS_OUTBOX)
