@@ -8,12 +8,12 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
-from sitewarden.jobs import cameras, cycle, federation, learning, messaging, safety
+from sitewarden.jobs import cameras, cycle, detector_gates, federation, learning, messaging, safety
 from sitewarden.session import build_session
 from sitewarden.streaming.cameras import InferenceStream, RecordingStream
 from sitewarden.streaming.federation import FreshUpdateStream, GateStream, ParamAggregatorStream, WeightAggregatorStream
-from sitewarden.streaming.job import StreamJob
-from sitewarden.streaming.live_site import LiveSiteStream
+from sitewarden.streaming.job import FeedJob
+from sitewarden.streaming.live_site import FullRecordingStream, LiveSiteStream
 from sitewarden.streaming.messaging import DatasetFusionStream, DiscoveryStream, IntakeStream
 from sitewarden.streaming.safety import AlarmStream, LabelCountStream, LabelStream, SiteStatusStream
 
@@ -25,6 +25,7 @@ BATCH_JOBS = {
     "label-and-store": safety.label_and_store,
     "site-status": safety.site_status,
     "merge-late-detections": safety.merge_late_detections,
+    "align-clocks": safety.align_clocks,
     "relabel": safety.relabel,
     "recordings-to-status": safety.recordings_to_status,
     "video-to-status": safety.video_to_status,
@@ -42,10 +43,12 @@ BATCH_JOBS = {
     "gate-models": federation.gate_models,
     "update-registry": federation.update_registry,
     "predict-validation-images": cycle.predict_validation_images,
-    "detector-cycle": cycle.detector_cycle,
+    "gate-averages": detector_gates.gate_averages,
+    "detector-cycle": detector_gates.detector_cycle,
     "weight-cycle": cycle.weight_cycle,
     "fit-scalers": learning.fit_scalers,
     "tune-nodes": learning.tune_nodes,
+    "tune-pipeline": learning.tune_pipeline,
     "publish-params": learning.publish_params,
     "retune-nodes": learning.retune_nodes,
     "federated-tuning": learning.federated_tuning,
@@ -54,6 +57,7 @@ BATCH_JOBS = {
 STREAM_JOBS = {
     "stream-inference": InferenceStream,
     "stream-recordings": RecordingStream,
+    "stream-full-recordings": FullRecordingStream,
     "stream-frames-to-status": LiveSiteStream,
     "stream-labels": LabelStream,
     "stream-label-counts": LabelCountStream,
@@ -97,6 +101,7 @@ _READERS = {
     "datetime": iso_time,
     "PredictorFactory": importable,
     "Network": importable,
+    "PipelineSearch": importable,
 }
 
 
@@ -157,8 +162,8 @@ def _spelled(default: object) -> object:
     return f"{default.__module__}:{default.__name__}" if callable(default) else default
 
 
-def _run_stream(job: StreamJob, every: str | None, finish: bool, max_lag: timedelta | None) -> None:
+def _run_stream(job: FeedJob, every: str | None, finish: bool, max_lag: timedelta | None) -> None:
     if finish:
         job.finish()
     else:
-        job.start(every, max_lag=max_lag).awaitTermination()
+        job.start(every, max_lag=max_lag).wait()
