@@ -77,26 +77,14 @@ def fingerprints(
     own_keys = [f"key_{n}" for n in range(len(keys))]
     all_terms = F.sort_array(F.transform(_terms(F.col("text")), lambda term: _term_hash(term, settings)))
     rows = docs.select(*map(named, keys), F.struct(*map(named, carry)), all_terms).toDF(*own_keys, "carried", "terms")
-
-    # Only a document's first term brings its other columns along, so the rows that are gathered again stay narrow.
-    rest = F.when(F.coalesce("place", F.lit(0)) == 0, F.struct("carried", "terms"))
-    gathered = (
-        rows.withColumn("content", F.xxhash64("terms"))
-        .select("*", F.posexplode_outer("terms").alias("place", "term"))
-        .select(*own_keys, "content", "term", rest.alias("rest"))
-        .join(known, "term", "left")
-        .where(F.col("is_known") | F.col("rest").isNotNull())
-        .select(*own_keys, "content", "rest", F.when(F.col("is_known"), F.col("term")).alias("term"))
-        .groupBy(*own_keys, "content")
-        .agg(F.first("rest", ignorenulls=True).alias("rest"), F.sort_array(F.collect_set("term")).alias("terms"))
-    )
-    in_band, wide = F.col("terms"), F.col("rest.terms")
+    gathered = _with_terms_in_band(rows, known, own_keys)
+    in_band, wide = F.col("in_band"), F.col("terms")
     broad = F.when(F.size(in_band) > 0, _broad_hashes(in_band, settings, 0)).otherwise(F.array())
     hashed = gathered.withColumns({"broad": broad, "wide_broad": _broad_hashes(wide, settings, 1)})
     entries = [_entries("", in_band, F.col("broad"), settings), _entries(WIDE, wide, F.col("wide_broad"), settings)]
     return hashed.select(
         *(F.col(own).alias(key) for own, key in zip(own_keys, keys)),
-        *(F.col("rest.carried")[name].alias(name) for name in carry),
+        *(F.col("carried")[name].alias(name) for name in carry),
         F.size(in_band).alias("n_terms"),
         F.concat("broad", "wide_broad").alias("signatures"),
         F.concat_ws(" ", *entries).alias("fingerprint"),
@@ -114,6 +102,39 @@ def likeness(first: Column, second: Column) -> Column:
     return F.size(F.array_intersect(*entries)) / F.size(F.array_union(*subsets))
 
 
+def _with_terms_in_band(rows: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """Look each of the ``terms`` up, and add those that are ``in_band``.
+
+    The answers are gathered as bits, 64 to a number, which takes no sort of the terms. A document's first term has a
+    number to itself, and alone brings the other columns along.
+    """
+
+    def bit_of(place: Column) -> tuple[Column, Column]:
+        return F.shiftright(place + 63, 6), (place + 63).bitwiseAND(63)
+
+    number, bit = bit_of(F.coalesce("place", F.lit(0)))
+    flag = F.when(F.col("is_known"), F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))).otherwise(0)
+    rest = F.when(number == 0, F.struct("carried", "terms"))
+    flags = F.sort_array(F.collect_list(F.struct("number", "flags")))
+    gathered = (
+        rows.withColumn("content", F.xxhash64("terms"))
+        .select("*", F.posexplode_outer("terms").alias("place", "term"))
+        .select(*keys, "content", "term", number.alias("number"), bit.alias("bit"), rest.alias("rest"))
+        .join(known, "term", "left")
+        .where(F.col("is_known") | F.col("bit").isin(0, 63))
+        .groupBy(*keys, "content", "number", "rest")
+        .agg(F.bit_or(flag).alias("flags"))
+        .groupBy(*keys, "content")
+        .agg(F.first("rest", ignorenulls=True).alias("rest"), F.array_distinct(flags)["flags"].alias("flags"))
+    )
+
+    def is_flagged(_: Column, place: Column) -> Column:
+        number, bit = bit_of(place)
+        return F.getbit(F.col("flags")[number], bit) == 1
+
+    return gathered.select(*keys, "rest.*", F.filter("rest.terms", is_flagged).alias("in_band"))
+
+
 def _terms(text: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), TERM_BREAK)), "")
 
