@@ -6,8 +6,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from sitewarden.functions.columns import NODE
+from sitewarden.functions.clock import start_of_time
+from sitewarden.functions.columns import NODE, holds
 from sitewarden.jobs.federation import param_round_writes, score_models, weight_round_writes
 from sitewarden.operators import gating, messages, params, peers, rounds, weights
 from sitewarden.operators.ordered import latest_arrivals
@@ -15,24 +17,40 @@ from sitewarden.session import materialize
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import LOG_COLUMNS, MESSAGES, MODEL_UPDATES, NODES, PREDICTIONS, TENSORS, Inputs
 from sitewarden.sources.store import Table, rows_with
-from sitewarden.streaming.job import SideInput, Step, StreamJob
+from sitewarden.streaming.job import FeedJob, SideInput, Step, StreamJob
+from sitewarden.streaming.state import earlier_maxima
 
+_SENDER = (*NODE, "kind", "sender")
 _ROUND_STATE = f"{LOG_COLUMNS}, sender string, ts double, passes boolean, is_published boolean"
 
 
-class FreshUpdateStream(StreamJob):
-    """Pass on only the model messages that are newer than all before them from the same sender."""
+class FreshUpdateStream(FeedJob):
+    """Pass on only the model messages that are newer than all before them from the same sender.
+
+    Each sender's newest time and each node's frontier live in Spark's state store. It hands a micro-batch the marks
+    of the keys in it, while the messages themselves go round it, so a busy sender is not one task's work.
+    """
 
     source = MODEL_UPDATES
-    newest = Table("newest_updates", MODEL_UPDATES.schema, MODEL_UPDATES.key)
 
-    def process(self, batch: DataFrame, step: Step) -> None:
-        log = batch.withColumn("is_new", F.lit(True)).unionByName(step.carried(self.newest), allowMissingColumns=True)
-        fresh = materialize(rounds.drop_stale(log))
-        step.write(
-            {outputs.FRESH_UPDATES: fresh.where("is_new")},
-            carry={self.newest: latest_arrivals(fresh, [*NODE, "kind", "sender"])},
-        )
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        arrival_us = F.unix_micros("arrival_ts").alias("arrival_us")
+        senders = rounds.valid_updates(feed).select(F.lit("sender").alias("mark"), *_SENDER, "ts", arrival_us)
+        nodes = feed.select(F.lit("node"), *NODE, F.lit(""), F.lit(""), F.lit(0.0), arrival_us)
+        marks = earlier_maxima(senders.union(nodes), ["mark", *_SENDER])
+        return {"checkpoint": feed.unionByName(marks, allowMissingColumns=True).writeStream.foreachBatch(self._pass_on)}
+
+    def _pass_on(self, batch: DataFrame, number: int) -> None:
+        batch, mark = materialize(batch), F.col("mark")
+        frontiers = batch.where(mark == "node").select(*NODE, F.timestamp_micros("arrival_us").alias("frontier"))
+        arrived = batch.where(mark.isNull()).join(frontiers, list(NODE), "left")
+        arrived = arrived.withColumn("is_in_order", ~holds(F.col("arrival_ts") < F.col("frontier")))
+        newest = batch.where(mark == "sender").withColumns({"arrival_ts": start_of_time(), "model_id": F.lit("")})
+        fresh = rounds.drop_stale(arrived.unionByName(newest, allowMissingColumns=True)).where("is_in_order")
+        self.store.append(outputs.FRESH_UPDATES, materialize(fresh))
+        behind = arrived.where(~F.col("is_in_order"))
+        if not behind.isEmpty():
+            self.store.step(number).append(outputs.out_of_order(self.source), behind)
 
 
 class WeightAggregatorStream(StreamJob):

@@ -13,11 +13,20 @@ from sitewarden.operators.arrivals import Period
 from sitewarden.operators.poses import flat_boxes
 from sitewarden.plans.safety import live_outcomes, recording_outcomes
 from sitewarden.sources import outputs
-from sitewarden.sources.inputs import DETECTIONS, FRAMES, MESSAGES, MODEL_UPDATES, NODES, POSE_RESULTS, Inputs
+from sitewarden.sources.inputs import (
+    ANNOUNCEMENTS,
+    DETECTIONS,
+    FRAMES,
+    MESSAGES,
+    MODEL_UPDATES,
+    NODES,
+    POSE_RESULTS,
+    Inputs,
+)
 from sitewarden.sources.store import Store
 from sitewarden.streaming.cameras import InferenceStream, RecordingStream
 from sitewarden.streaming.federation import FreshUpdateStream, GateStream, ParamAggregatorStream, WeightAggregatorStream
-from sitewarden.streaming.job import SideInput, StreamJob
+from sitewarden.streaming.job import SideInput
 from sitewarden.streaming.live_site import FullRecordingStream, LiveSiteStream
 from sitewarden.streaming.messaging import DatasetFusionStream, DiscoveryStream, IntakeStream
 from sitewarden.streaming.safety import AlarmStream, LabelCountStream, LabelStream, SiteStatusStream
@@ -101,7 +110,7 @@ def stores(request, spark, awkward, faults, tmp_path_factory, early_counts):
                 # The detections right on a cut are delivered on both sides of it.
                 rows = rows.union(log.where(log.arrival_ts == piece.until))
             rows.write.parquet(feed, mode="append")
-            if piece_no == 1 and not issubclass(job, StreamJob):
+            if piece_no == 1 and job is IntakeStream:
                 job(spark, feed, out).catch_up()
                 forget_last_commits(out)
             elif piece_no == 1:
@@ -186,7 +195,7 @@ def test_a_site_waits_for_its_slowest_camera(spark, tmp_path, out):
 def test_a_running_stream_follows_its_feed_and_clears_its_old_state(spark, awkward, tmp_path, out):
     feed = tmp_path / "feed"
     feed.mkdir()
-    log, job = Inputs(spark, awkward.folder).read(MODEL_UPDATES), FreshUpdateStream(spark, str(feed), out)
+    log, job = Inputs(spark, awkward.folder).read(ANNOUNCEMENTS), DiscoveryStream(spark, str(feed), out, awkward.folder)
     query = job.start("100 milliseconds", max_files=1)
     try:
         for piece in PIECES:
@@ -194,12 +203,26 @@ def test_a_running_stream_follows_its_feed_and_clears_its_old_state(spark, awkwa
             query.drain()
     finally:
         query.stop()
-    assert_holds(job.finish().read(outputs.FRESH_UPDATES), federation.drop_stale(awkward))
+    assert_holds(job.finish().read(outputs.ROSTERS), messaging.discover_peers(awkward))
     assert len(list(Path(out, "streams").glob("*/step=*"))) == 2
     with pytest.raises(ValueError, match="finished"):
         job.start()
 
 
+def test_state_writes_follow_the_keys_touched_and_not_their_rows_or_the_fleet(spark, tmp_path, out):
+    job, n_written = FreshUpdateStream(spark, str(tmp_path / "feed"), out), []
+    for ids, device in [((0, 200), "string(id)"), ((200, 5200), "'7'")]:
+        spark.range(*ids).selectExpr(
+            *("id AS seq", "'yard' AS site_id", f"{device} AS device_id", "timestamp_seconds(id) AS arrival_ts"),
+            *("'agg' AS kind", "'a' AS sender", "double(id % 200) AS ts", "'m' AS model_id"),
+        ).write.parquet(job.feed_dir, mode="append")
+        running = job.start(interval=None)
+        running.wait()
+        n_written.append(running.queries[0].lastProgress.stateOperators[0].numRowsUpdated)
+    assert n_written == [400, 2]
+    assert job.store.read(outputs.FRESH_UPDATES).count() == 200 + len(range(8, 200))
+
+
 def test_rows_delivered_behind_the_feed_are_quarantined(spark, awkward, tmp_path, out):
     log, job = Inputs(spark, awkward.folder).read(MODEL_UPDATES), FreshUpdateStream(spark, str(tmp_path / "feed"), out)
     for piece in (Period(since=CUTS[0]), Period(until=CUTS[0])):
