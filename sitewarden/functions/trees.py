@@ -47,6 +47,13 @@ def row_type(n_features: int) -> np.dtype:
     return np.dtype([("id", "<i8"), ("label", "<i4"), ("bins", "u1", (n_features,))])
 
 
+def bin_edges(values: np.ndarray) -> np.ndarray:
+    """N_BINS - 1 edges that share out the distinct values evenly: midway between bins, then infinity if unused."""
+    distinct = np.unique(values)
+    lasts = np.flatnonzero(np.diff(np.arange(len(distinct)) * N_BINS // len(distinct)))
+    return np.pad(distinct[lasts] / 2 + distinct[lasts + 1] / 2, (0, N_BINS - 1 - len(lasts)), constant_values=np.inf)
+
+
 def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """The bin of each value, given a row of ascending ``edges`` for each feature."""
     bins = [np.searchsorted(own, values) for own, values in zip(edges, features.T, strict=True)]

@@ -26,7 +26,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,12 +57,14 @@ FOREST = (*NODE, "min_samples_leaf", "held_out")
 TOP = -1
 
 _TRAINING_SET = (*NODE, "held_out")
+_SET_COLUMNS = "site_id string, device_id string, held_out int"
 _GROVE = (*FOREST, "first_tree")
 _GROVE_COLUMNS = "site_id string, device_id string, min_samples_leaf int, held_out int, first_tree int"
 _PLACE = f"{_GROVE_COLUMNS}, root int, depth int, max_depth int, n_trees int, classes array<int>, n_features int"
 _GROVES = f"""{_PLACE}, edges array<double>, is_whole boolean, seeds array<bigint>, feature array<int>,
     cut array<int>, left array<int>, is_open array<boolean>, counts array<bigint>, is_growing boolean"""
-_BLOCKS = "site_id string, device_id string, held_out int, block bigint, rows binary"
+_PREPARATIONS = f"{_SET_COLUMNS}, n_train bigint, classes array<int>, edges array<double>"
+_BLOCKS = f"{_SET_COLUMNS}, block bigint, rows binary"
 _HISTOGRAMS = f"{_GROVE_COLUMNS}, source bigint, cells array<bigint>, totals array<bigint>"
 _DELIVERIES = f"{_PLACE}, seeds array<bigint>, drawn_by array<bigint>, rows binary"
 
@@ -75,11 +77,15 @@ def fit_forests(samples: DataFrame, forests: DataFrame, seed: int, block_rows: i
     """
     branch_rows = BLOCKS_PER_BRANCH * block_rows
     forests = forests.select(*_TRAINING_SET, *FOREST_PARAMS, "n_train")
-    sizes = Figures(largest=F.max("n_train"))
-    preparations = materialize(sizes.of(_preparations(samples, forests)))
     samples = samples.select(*NODE, "n_train", "row_id", "fold", "target_class", "features")
-    by_block = cogroup_in_shards(samples, preparations, NODE, "row_id", block_rows, n_rows=F.col("n_train"))
-    blocks = map_cogroups(by_block, _bin_block, _BLOCKS)
+    largest = max([row.n_train for row in forests.orderBy(F.desc("n_train")).take(1)], default=0)
+    sets, in_one_block = forests.select(*_TRAINING_SET, "n_train"), F.col("n_train") <= block_rows
+    whole_nodes = _by_block(samples.where(in_one_block), sets.where(in_one_block), block_rows)
+    preparations = map_cogroups(whole_nodes, _prepare_node, _PREPARATIONS)
+    if largest > block_rows:
+        preparations = preparations.unionByName(_preparations(samples, sets.where(~in_one_block)))
+    preparations = materialize(preparations)
+    blocks = map_cogroups(_by_block(samples, preparations, block_rows), _bin_block, _BLOCKS)
 
     is_small = F.col("n_train") <= branch_rows
     n_trees = F.ceil(PAIRS_PER_GROVE / F.when(is_small, F.col("n_train")).otherwise(block_rows))
@@ -98,10 +104,10 @@ def fit_forests(samples: DataFrame, forests: DataFrame, seed: int, block_rows: i
         .withColumns(planned)
         .to(StructType.fromDDL(_GROVES))
     )
-    if (sizes["largest"] or 0) <= branch_rows:
+    if largest <= branch_rows:
         return _finish(groves.join(blocks, list(_TRAINING_SET)), seed)
 
-    n_blocks, blocks = -(-sizes["largest"] // block_rows), materialize(blocks)
+    n_blocks, blocks = -(-largest // block_rows), materialize(blocks)
     placed = blocks.repartition(shuffle_partitions(samples.sparkSession), *_TRAINING_SET, "block").persist()
     try:
         crowns = _grow_crowns(groves.where("is_growing"), placed, n_blocks, branch_rows, seed)
@@ -167,8 +173,22 @@ def in_fixed_layout(samples: DataFrame, n_partitions: int) -> DataFrame:
     return materialize(samples.repartition(n_partitions, "row_id").sortWithinPartitions("row_id"))
 
 
+def _by_block(samples: DataFrame, sets: DataFrame, block_rows: int) -> PandasCogroupedOps:
+    return cogroup_in_shards(samples, sets, NODE, "row_id", block_rows, n_rows=F.col("n_train"))
+
+
+def _prepare_node(samples: pa.Table, sets: pa.Table) -> Iterator[dict]:
+    """``_preparations`` for a node whose rows are all in one block."""
+    for held_out, training_set in {row["held_out"]: row for row in sets.to_pylist()}.items():
+        used = samples.filter(samples["fold"].to_numpy() != held_out)
+        for node in used.select(NODE).slice(0, 1).to_pylist():
+            features = pc.list_flatten(used["features"]).to_numpy().reshape(len(used), -1)
+            edges = np.concatenate(list(map(trees.bin_edges, features.T)))
+            yield {**training_set, **node, "classes": np.unique(used["target_class"].to_numpy()), "edges": edges}
+
+
 def _preparations(samples: DataFrame, forests: DataFrame) -> DataFrame:
-    """The classes and bin edges of the rows that remain when a fold is held out."""
+    """The classes and bin edges of the rows that remain when a fold is held out, for a node of any size."""
     key = list(_TRAINING_SET)
     folds = forests.groupBy(*NODE).agg(F.collect_set("held_out").alias("held_out"))
     used = join_summary(samples, folds, NODE).withColumn("held_out", F.explode("held_out"))
@@ -178,7 +198,7 @@ def _preparations(samples: DataFrame, forests: DataFrame) -> DataFrame:
 
 
 def _bin_edges(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key, N_BINS - 1 ``edges`` for one feature after another: midway between bins, then infinity if unused."""
+    """Per key, the ``trees.bin_edges`` of one feature after another, from values that Spark ranks."""
     feature = [*key, "feature_no"]
     values = materialize(rows.select(*key, F.posexplode("features").alias("feature_no", "value")).distinct())
     ranked = numbered(values, Ordering(feature, ["value"], F.signum("value")), "rank")

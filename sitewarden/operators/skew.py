@@ -62,8 +62,9 @@ def cogroup_in_shards(
         rows, models = (side.withColumn("_shard", F.ceil(n_rows / shard_rows)) for side in (rows, models))
     sharded_rows = rows.withColumn("_shard", F.pmod(F.xxhash64(row_id), "_shard") + 1)
     copies = models.withColumn("_shard", F.explode(F.sequence(F.lit(1), "_shard")))
-    # Both sides often stem from one table, so their keys need telling apart.
+    # Both sides often stem from one table. Spark would prune a column that they share from the second, so all of
+    # that side's columns are named anew.
     renamed = {key: f"_model_{key}" for key in keys}
-    return spread_groups(sharded_rows, *keys, "_shard").cogroup(
-        spread_groups(copies.withColumnsRenamed(renamed), *renamed.values(), "_shard")
-    )
+    copies = copies.select(*[F.col(name).alias(renamed.get(name, name)) for name in copies.columns])
+    model_groups = spread_groups(copies, *renamed.values(), "_shard")
+    return spread_groups(sharded_rows, *keys, "_shard").cogroup(model_groups)
