@@ -111,7 +111,11 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packer: HarmonicPack
 
 
 def padded_sequences(pieces: DataFrame, capacity: int = HarmonicPacker.capacity, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``ids`` padded to ``capacity``, and ``piece_lengths`` for the attention mask."""
+    """One row per sequence: its ``ids`` padded to ``capacity``, and ``piece_lengths`` for the attention mask.
+
+    ``pieces`` come from ``pack_documents``, which gives each place in a sequence once and never a null there.
+    Other columns are ignored, and an empty table gives no sequences.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padding = np.array(pad_id, ID_TYPE).tobytes()

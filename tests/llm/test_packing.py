@@ -32,6 +32,19 @@ def test_no_token_is_lost_and_no_sequence_overflows(capacity, n_classes, min_fil
     assert all(0 < sum(sequence) <= capacity for sequence in sequences)
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(7, 60), max_size=80))
+def test_full_sequences_are_those_of_a_plain_harmonic_packer(lengths):
+    full, left_over = [], []
+    for k in range(1, 9):
+        own = [length for length in lengths if 60 / (k + 1) < length <= 60 / k]
+        full += [own[start : start + k] for start in range(0, len(own) - k + 1, k)]
+        left_over += own[len(own) // k * k :]
+    sequences = packed_lengths(HarmonicPacker(capacity=60, n_classes=9, min_fill=0), lengths)
+    assert sorted(sequences[: len(full)]) == sorted(full)
+    assert sorted(sum(sequences[len(full) :], [])) == sorted(left_over)
+
+
 @pytest.mark.parametrize("lengths", [[1025] * 3000, [683] * 3000, random.Random(0).choices(range(1, 5000), k=3000)])
 def test_padding_stays_small_even_just_above_a_class_boundary(lengths):
     assert sum(lengths) / (2048 * len(packed_lengths(HarmonicPacker(), lengths))) > 0.98
