@@ -237,7 +237,8 @@ class StreamJob(FeedJob):
         found = Figures(
             n_behind=F.count_if("has_fallen_behind"),
             n_clocks=F.count("latest_us"),
-            median_us=F.percentile_approx("latest_us", 0.5),
+            # Of two middle clocks, the later.
+            median_us=-F.percentile_approx(-F.col("latest_us"), 0.5),
         )
         step.write({}, carry={self._frontiers: found.of(clocks)})
         if self._max_lag is not None and (found["n_clocks"] or 0) >= MIN_CLOCKS:

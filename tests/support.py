@@ -114,7 +114,9 @@ def shuffled_bytes(spark, jobs):
     """How many bytes the stages of these jobs wrote to shuffles."""
     context = spark.sparkContext
     stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
-    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    # Stages that were skipped are soon forgotten.
+    known = filter(context.statusTracker().getStageInfo, stages)
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
 
 
 def days_scanned(frame):

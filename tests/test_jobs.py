@@ -93,10 +93,10 @@ def test_one_day_of_a_table_can_be_read_alone(job, table, stores):
 
 @pytest.mark.parametrize("is_streamed", [False, True])
 def test_merging_one_days_late_detection_scans_only_that_day(spark, tmp_path, out, monkeypatch, is_streamed):
-    ticks = [(camera, day * 86_400 * SECOND) for day in range(4) for camera in ("cam1", "cam2", "cam3")]
+    ticks = [(f"cam{n}", day * 86_400 * SECOND + n, 0) for day in range(4) for n in (1, 2, 3)]
     rows = [
-        {"seq": seq, "site_id": "yard", "device_id": camera, "ts": time, "arrival_ts": time + (seq == 8) * 900 * SECOND}
-        for seq, (camera, time) in enumerate(ticks)
+        {"seq": seq, "site_id": "yard", "device_id": camera, "ts": time, "arrival_ts": time + delay}
+        for seq, (camera, time, delay) in enumerate([*ticks, ("cam3", 2 * 86_400 * SECOND, 900 * SECOND)])
     ]
     (folder := tmp_path / "in").mkdir()
     write_table(folder, inputs.DETECTIONS, rows)
@@ -107,7 +107,8 @@ def test_merging_one_days_late_detection_scans_only_that_day(spark, tmp_path, ou
     scanned, materialize = set(), safety.materialize
     monkeypatch.setattr(safety, "materialize", lambda rows: scanned.update(days_scanned(rows)) or materialize(rows))
     store = safety.merge_late_detections(spark, str(folder), out)
-    assert scanned == {"1970-01-03"} and store.read(STATUSES).count() == 4
+    assert scanned == {"1970-01-03"}
+    assert_holds(store.read(STATUSES), [{"cam3_seq": seq} for seq in (2, 5, 12, 11)])
     table_checks.check_one_day_is_read_alone(store, STATUSES)
 
 
