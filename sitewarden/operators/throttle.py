@@ -37,7 +37,7 @@ from sitewarden.operators.ordered import by_time, numbered, preceding
 from sitewarden.operators.skew import join_summary
 from sitewarden.session import Figures, materialize
 
-# One task scans this many rows in a few seconds, which is less than it costs to cut them up.
+# Up to this many rows, a scan in one task costs less than cutting them up.
 PIECE_ROWS = 5_000_000
 
 # A stride has the time of its first leader and, if that is a replay, its origin and version. It sets the versions

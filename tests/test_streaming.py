@@ -156,6 +156,12 @@ def test_a_stream_writes_into_days_of_which_one_can_be_read_alone(job, table, st
     table_checks.check_one_day_is_read_alone(store, table)
 
 
+@pytest.mark.parametrize("job", [IntakeStream])
+def test_a_table_of_the_file_sink_refuses_rows_that_its_readers_would_miss(job, stores, spark):
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        stores[job].result().append(outputs.REJECTED_MESSAGES, outputs.REJECTED_MESSAGES.empty(spark))
+
+
 @pytest.mark.parametrize("stream", [FullRecordingStream, LiveSiteStream])
 def test_full_recordings_are_published_at_once_and_an_oversized_one_stops_nothing(spark, tmp_path, out, stream):
     start = {"topic": "system/control", "payload": '{"command": "START", "config": {"max_saves": 2}}', "arrival_ts": 0}
