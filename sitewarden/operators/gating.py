@@ -19,6 +19,9 @@ from sitewarden.session import materialize
 SCORE_TOLERANCE = 1e-9
 
 ACCEPTED, REJECTED, UNSCORED = "accepted", "rejected", "unscored"
+SENDER = (*NODE, "sender")
+# What a node remembers of a sender: its latest arrival, its newest fresh time and its best score.
+MARKS_TYPE = "struct<arrival_ts: timestamp, ts: double, score: double>"
 _OFFER = (*LOG_IDS, "sender", "ts", "model_id", "roster_seq", "passes", "score", "baseline")
 
 
@@ -74,6 +77,27 @@ def precedents(decisions: DataFrame) -> DataFrame:
     return latest_arrivals(fresh, [*NODE, "sender"]).unionByName(best).distinct()
 
 
+def raised_marks(earlier: DataFrame, decisions: DataFrame) -> DataFrame:
+    """For each sender in ``decisions`` and no other, its ``marks`` after them and its ``earlier_marks``."""
+    fresh_ts = F.when(F.col("decision").isin(ACCEPTED, REJECTED, UNSCORED), F.col("ts")).alias("ts")
+    new = decisions.select(*SENDER, F.struct("arrival_ts", fresh_ts, "score").alias("marks"), "seq")
+    highest = F.struct(*[F.max(F.col("marks")[name]).alias(name) for name in ("arrival_ts", "ts", "score")])
+    return (
+        new.unionByName(earlier.withColumn("earlier_marks", F.col("marks")), allowMissingColumns=True)
+        .groupBy(*SENDER)
+        .agg(highest.alias("marks"), F.max("earlier_marks").alias("earlier_marks"), F.count("seq").alias("n_new"))
+        .where(F.col("n_new") > 0)
+        .drop("n_new")
+    )
+
+
+def marks_as_precedents(marks: DataFrame) -> DataFrame:
+    """For ``decide``: one offer per sender that comes before all new ones and leaves exactly its ``marks``."""
+    fillers = {"seq": -(2**63), "model_id": "", "passes": True, "roster_seq": None, "baseline": None}
+    fresh = marks.select(*SENDER, "marks.*").where(F.col("ts").isNotNull())
+    return fresh.withColumns({name: F.lit(value) for name, value in fillers.items()})
+
+
 def republish(decisions: DataFrame, rosters: DataFrame, nodes: DataFrame) -> DataFrame:
     """The addressed agg messages that send each accepted model back to the aggregators."""
     accepted = decisions.where(F.col("decision") == ACCEPTED).select(*LOG_IDS, "model_id", "roster_seq")

@@ -15,16 +15,25 @@ from sitewarden.operators import gating, messages, params, peers, rounds, weight
 from sitewarden.operators.ordered import latest_arrivals
 from sitewarden.session import materialize
 from sitewarden.sources import outputs
-from sitewarden.sources.inputs import LOG_COLUMNS, MESSAGES, MODEL_UPDATES, NODES, PREDICTIONS, TENSORS, Inputs
+from sitewarden.sources.inputs import (
+    LOG_COLUMNS,
+    MESSAGES,
+    MODEL_UPDATES,
+    NODE_COLUMNS,
+    NODES,
+    PREDICTIONS,
+    TENSORS,
+    Inputs,
+)
 from sitewarden.sources.store import Table, rows_with
-from sitewarden.streaming.job import FeedJob, SideInput, Step, StreamJob
+from sitewarden.streaming.job import SideInput, Step, StreamJob
 from sitewarden.streaming.state import earlier_maxima
 
 _SENDER = (*NODE, "kind", "sender")
 _ROUND_STATE = f"{LOG_COLUMNS}, sender string, ts double, passes boolean, is_published boolean"
 
 
-class FreshUpdateStream(FeedJob):
+class FreshUpdateStream(StreamJob):
     """Pass on only the model messages that are newer than all before them from the same sender.
 
     Each sender's newest time and each node's frontier live in Spark's state store. It hands a micro-batch the marks
@@ -32,25 +41,26 @@ class FreshUpdateStream(FeedJob):
     """
 
     source = MODEL_UPDATES
+    ordered_by = ()
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         arrival_us = F.unix_micros("arrival_ts").alias("arrival_us")
         senders = rounds.valid_updates(feed).select(F.lit("sender").alias("mark"), *_SENDER, "ts", arrival_us)
         nodes = feed.select(F.lit("node"), *NODE, F.lit(""), F.lit(""), F.lit(0.0), arrival_us)
         marks = earlier_maxima(senders.union(nodes), ["mark", *_SENDER])
-        return {"checkpoint": feed.unionByName(marks, allowMissingColumns=True).writeStream.foreachBatch(self._pass_on)}
+        return super().writers(feed.unionByName(marks, allowMissingColumns=True))
 
-    def _pass_on(self, batch: DataFrame, number: int) -> None:
+    def process(self, batch: DataFrame, step: Step) -> None:
         batch, mark = materialize(batch), F.col("mark")
         frontiers = batch.where(mark == "node").select(*NODE, F.timestamp_micros("arrival_us").alias("frontier"))
         arrived = batch.where(mark.isNull()).join(frontiers, list(NODE), "left")
         arrived = arrived.withColumn("is_in_order", ~holds(F.col("arrival_ts") < F.col("frontier")))
         newest = batch.where(mark == "sender").withColumns({"arrival_ts": start_of_time(), "model_id": F.lit("")})
         fresh = rounds.drop_stale(arrived.unionByName(newest, allowMissingColumns=True)).where("is_in_order")
-        self.store.append(outputs.FRESH_UPDATES, materialize(fresh))
+        step.write({outputs.FRESH_UPDATES: fresh})
         behind = arrived.where(~F.col("is_in_order"))
         if not behind.isEmpty():
-            self.store.step(number).append(outputs.out_of_order(self.source), behind)
+            step.write({outputs.out_of_order(self.source): behind})
 
 
 class WeightAggregatorStream(StreamJob):
@@ -121,10 +131,20 @@ class ParamAggregatorStream(StreamJob):
 
 
 class GateStream(StreamJob):
-    """Accept or reject combined models as they reach each node, and republish those accepted."""
+    """Accept or reject combined models as they reach each node, and republish those accepted.
+
+    Which scores count depends on the order of a sender's messages, so tasks cannot reduce them for a state store.
+    The decisions are made first instead, and then merged into a table of marks, for the senders heard from alone.
+    """
 
     source = MODEL_UPDATES
-    precedents = Table("gate_precedents", outputs.GATE_DECISIONS.schema, ("seq",))
+    ordered_by = ()
+    marks = Table(
+        "ledgers/GateStream",
+        f"{NODE_COLUMNS}, sender string, step_no int, marks {gating.MARKS_TYPE}, earlier_marks {gating.MARKS_TYPE}",
+        gating.SENDER,
+        revisable=True,
+    )
 
     def __init__(self, spark: SparkSession, feed_dir: str, output_dir: str, input_dir: str) -> None:
         super().__init__(spark, feed_dir, output_dir)
@@ -133,12 +153,25 @@ class GateStream(StreamJob):
         self.scores = SideInput(self.inputs, PREDICTIONS, lambda _: score_models(self.inputs, self.store))
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        rosters, nodes, earlier = self.rosters.current(), self.inputs.read(NODES), step.carried(self.precedents)
-        decisions = materialize(gating.decide(gating.offers(batch, self.scores.current(), rosters, nodes), earlier))
+        rosters, nodes, batch = self.rosters.current(), self.inputs.read(NODES), batch.where(F.col("kind") == "train")
+        earlier = self._marks_before(step, batch.select(*NODE))
+        frontiers = earlier.groupBy(*NODE).agg(F.max("marks.arrival_ts").alias("frontier"))
+        arrived, is_behind = batch.join(frontiers, list(NODE), "left"), holds(F.col("arrival_ts") < F.col("frontier"))
+        if not arrived.where(is_behind).isEmpty():
+            step.write({outputs.out_of_order(self.source): arrived.where(is_behind)})
+            batch = self.source.conform(arrived.where(~is_behind))
+
+        offers = gating.offers(batch, self.scores.current(), rosters, nodes)
+        decisions = materialize(gating.decide(offers, gating.marks_as_precedents(earlier)))
         step.write(
-            {outputs.GATE_DECISIONS: decisions, outputs.ACCEPTED_OUTBOX: gating.republish(decisions, rosters, nodes)},
-            carry={self.precedents: gating.precedents(earlier.unionByName(decisions))},
+            {outputs.GATE_DECISIONS: decisions, outputs.ACCEPTED_OUTBOX: gating.republish(decisions, rosters, nodes)}
         )
+        self.store.merge(self.marks, gating.raised_marks(earlier, decisions).withColumn("step_no", F.lit(step.number)))
+
+    def _marks_before(self, step: Step, nodes: DataFrame) -> DataFrame:
+        """The marks at ``nodes``. A repeated step may find its own there, and goes back to those that they replaced."""
+        marks = F.when(F.col("step_no") < step.number, F.col("marks")).otherwise(F.col("earlier_marks"))
+        return materialize(self.store.matching(self.marks, nodes).select(*gating.SENDER, marks.alias("marks")))
 
 
 def _advance_rounds(

@@ -186,13 +186,14 @@ class FeedJob(ABC):
 class StreamJob(FeedJob):
     """A job that runs batch operators on each micro-batch."""
 
-    # Whose rows must come in order; empty if a row that comes behind a later one falsifies nothing.
+    # Whose rows must come in order; empty if the job needs no order or keeps it in a state of its own.
     ordered_by: ClassVar[tuple[str, ...]] = NODE
     # Whether results wait until later arrivals show them to be final.
     holds_back: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, feed_dir: str, output_dir: str) -> None:
         super().__init__(spark, feed_dir, output_dir)
+        self.checkpoint_dir = f"{self._work_dir}/checkpoint"
         self._state_folders = folders.OwnFolders(spark)
         owner = "".join(f"{name} string, " for name in self.ordered_by)
         self._frontiers = Table("frontiers", f"{owner}frontier timestamp", self.ordered_by)

@@ -20,7 +20,6 @@ from sitewarden.sources.outputs import RAW_RECORDINGS
 from sitewarden.sources.store import Table, days_since
 from sitewarden.streaming.cameras import RecordingStream
 from sitewarden.streaming.job import SideInput, Step
-from sitewarden.streaming.safety import AlarmStream
 
 
 class FullRecordingStream(RecordingStream):
@@ -75,6 +74,7 @@ class LiveSiteStream(FullRecordingStream):
 
     holds_back = True
     unticked = Table("unticked_rows", RAW_RECORDINGS.schema, RAW_RECORDINGS.key)
+    recent_ticks = Table("recent_ticks", f"{NODE_COLUMNS}, ts timestamp, n_people int", alarms.TICK)
     open_runs = Table("open_runs", f"run_seq bigint, {NODE_COLUMNS}", ("run_seq",))
 
     def __init__(
@@ -113,10 +113,10 @@ class LiveSiteStream(FullRecordingStream):
         rows = step.with_frontier(step.carried(self.unticked).unionByName(raw))
         is_settled = F.col("ts") < F.col("frontier")
         detections = labels.with_nested_boxes(rows.where(is_settled)).withColumn("seq", F.struct(*BOX_IDS))
-        records, ticks = alarms.continued_telemetry(detections, step.carried(AlarmStream.recent_ticks), self.hold)
+        records, ticks = alarms.continued_telemetry(detections, step.carried(self.recent_ticks), self.hold)
         step.write(
             {outputs.RECORDING_TELEMETRY: records},
-            carry={self.unticked: rows.where(~is_settled), AlarmStream.recent_ticks: ticks},
+            carry={self.unticked: rows.where(~is_settled), self.recent_ticks: ticks},
         )
 
     def _fuse(self, labelled: DataFrame, step: Step) -> None:

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from sitewarden.functions.clock import micros, shifted, time_block
 from sitewarden.functions.columns import NODE, named
@@ -15,8 +16,9 @@ from sitewarden.operators.arrivals import MAX_DELAY, is_late
 from sitewarden.rules import DEFAULT_ANCHOR, DEFAULT_TOLERANCE, load_local_rules, load_site_rules
 from sitewarden.session import Figures, materialize
 from sitewarden.sources import outputs
-from sitewarden.sources.inputs import DETECTIONS, NODE_COLUMNS
+from sitewarden.sources.inputs import DETECTIONS
 from sitewarden.sources.store import Table, days_of, in_range_of
+from sitewarden.streaming import tails
 from sitewarden.streaming.job import Step, StreamJob
 
 _MINUTE = timedelta(minutes=1)
@@ -131,13 +133,14 @@ class SiteStatusStream(StreamJob):
 class AlarmStream(StreamJob):
     """Raise and release each camera's alarm live. A tick counts once no punctual detection can join it.
 
-    Detections that take more than ``max_delay`` to arrive go to a side table instead.
+    Spark's state store holds each camera's last ticks, and hands them to the micro-batches that touch it. The
+    detections themselves go round it. Those that take more than ``max_delay`` to arrive go to a side table, and those
+    delivered after their time has been settled are quarantined.
     """
 
     source = DETECTIONS
+    ordered_by = ()
     holds_back = True
-    held_back = Table("unticked_detections", DETECTIONS.schema, DETECTIONS.key)
-    recent_ticks = Table("recent_ticks", f"{NODE_COLUMNS}, ts timestamp, n_people int", alarms.TICK)
 
     def __init__(
         self,
@@ -151,19 +154,33 @@ class AlarmStream(StreamJob):
         self.hold = hold
         self.max_delay = max_delay
 
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        earlier = tails.earlier_tails(feed, self.hold + 1, self.max_delay, self._max_lag)
+        return super().writers(feed.unionByName(earlier, allowMissingColumns=True))
+
     def process(self, batch: DataFrame, step: Step) -> None:
+        if step.is_last:
+            batch = batch.unionByName(tails.final_tails(self.spark, self.checkpoint_dir), allowMissingColumns=True)
         late = is_late(self.max_delay)
-        detections = step.with_frontier(step.carried(self.held_back).unionByName(batch.where(~late)))
-        is_settled = F.col("ts") < shifted("frontier", -self.max_delay)
-        settled = detections.where(is_settled)
-        records, ticks = alarms.continued_telemetry(settled, step.carried(self.recent_ticks), self.hold)
-        step.write(
-            {
-                outputs.TELEMETRY: records,
-                outputs.LATE_DETECTIONS: batch.where(late).dropDuplicates(["seq"]),
-            },
-            carry={
-                self.held_back: detections.where(~is_settled).dropDuplicates(["seq"]),
-                self.recent_ticks: ticks,
-            },
-        )
+        found = Figures(n_rows=F.count("*"), n_late=F.count_if(late))
+        batch = materialize(found.of(batch))
+        writes = self._settle(batch) if found["n_rows"] else {}
+        if found["n_late"]:
+            writes[outputs.LATE_DETECTIONS] = batch.where(late).dropDuplicates(["seq"])
+        step.write(writes)
+
+    def _settle(self, batch: DataFrame) -> dict[Table, DataFrame]:
+        """The records of the ticks between each camera's two cuts, and the detections delivered behind the first."""
+        earlier, time = batch.where(F.col("cut_us").isNotNull()), F.unix_micros("ts")
+        punctual = DETECTIONS.conform(batch.where(~is_late(self.max_delay)))
+        known = punctual.join(earlier.select(*NODE, "earlier_cut_us", "cut_us"), list(NODE))
+        known = known.unionByName(tails.detections_of(earlier), allowMissingColumns=True)
+        is_new, is_held = time >= F.col("earlier_cut_us"), F.isnull("arrival_ts")
+        found = Figures(n_new=F.count_if(is_new), n_behind=F.count_if(~is_new & ~is_held))
+        settled, writes = materialize(found.of(known.where(time < F.col("cut_us")))), {}
+        if found["n_new"]:
+            recent = alarms.camera_ticks(settled.where(~is_new & is_held))
+            writes[outputs.TELEMETRY], _ = alarms.continued_telemetry(settled.where(is_new), recent, self.hold)
+        if found["n_behind"]:
+            writes[outputs.out_of_order(DETECTIONS)] = settled.where(~is_new & ~is_held).dropDuplicates(["seq"])
+        return writes
