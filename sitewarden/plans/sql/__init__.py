@@ -1,7 +1,8 @@
 """Some of the queries stated once more in DuckDB SQL, over views named like the input tables.
 
 They say plainly what a query returns, with none of the work that makes it scale, and the tests
-compare the two. A file's ``-- uses:`` line names other files that it reads as tables.
+compare the two. A file's ``-- uses:`` line names other files that it reads as tables. With ``file AS table``,
+one stands in for an input table in all that follow.
 """
 
 from __future__ import annotations
@@ -16,5 +17,6 @@ def statement(name: str) -> str:
     uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
     if not uses:
         return text
-    tables = ",\n".join(f"{used} AS (\n{statement(used)})" for used in uses[1].split(", "))
+    used = [entry.split(" AS ") for entry in uses[1].split(", ")]
+    tables = ",\n".join(f"{names[-1]} AS (\n{statement(names[0])})" for names in used)
     return f"WITH {tables}\nSELECT * FROM (\n{text})\n"
