@@ -121,19 +121,21 @@ class OnnxPoseDetector:
 
     The network takes a batch of ``3 x height x width`` pictures of values from 0 to 1. For each it gives a column per
     proposal: centre x and y, width, height, score, and then x, y and confidence for each keypoint. A network that
-    leaves its batch size open is run on ``max_batch`` pictures at a time.
+    leaves its batch size open is run on ``max_batch`` pictures at a time, and an open height or width is ``side``.
     """
 
     # The grey with which such networks are used to having a picture padded.
     PADDING = 114
 
-    def __init__(self, model_file: str, min_score: float = 0.25, max_overlap: float = 0.7, max_batch: int = 16) -> None:
+    def __init__(
+        self, model_file: str, min_score: float = 0.25, max_overlap: float = 0.7, max_batch: int = 16, side: int = 640
+    ) -> None:
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         self._session = onnxruntime.InferenceSession(model_file, options)
-        self._min_score, self._max_overlap, self._max_batch = min_score, max_overlap, max_batch
+        self._min_score, self._max_overlap, self._max_batch, self._side = min_score, max_overlap, max_batch, side
 
     def __call__(self, crop: np.ndarray) -> Detected:
         return self.predict_batch(crop[None])[0]
@@ -142,12 +144,13 @@ class OnnxPoseDetector:
         """The findings in each of a stack of crops."""
         inlet = self._session.get_inputs()[0]
         fixed_size = inlet.shape[0] if isinstance(inlet.shape[0], int) else None
-        zoom = min(inlet.shape[2] / crops.shape[1], inlet.shape[3] / crops.shape[2])
+        sides = [size if isinstance(size, int) else self._side for size in inlet.shape[2:]]
+        zoom = min(sides[0] / crops.shape[1], sides[1] / crops.shape[2])
         height, width = (max(1, round(size * zoom)) for size in crops.shape[1:3])
         colours, n_at_once, found = crops[..., : 3 if crops.shape[3] >= 3 else 1], fixed_size or self._max_batch, []
         for first in range(0, len(crops), n_at_once):
             some = colours[first : first + n_at_once]
-            canvases = np.full((fixed_size or len(some), *inlet.shape[2:], 3), self.PADDING, np.float32)
+            canvases = np.full((fixed_size or len(some), *sides, 3), self.PADDING, np.float32)
             for canvas, crop in zip(canvases, some):
                 canvas[:height, :width] = resized_crop(crop, width, height, range(width), range(height))
             outputs = self._session.run(None, {inlet.name: canvases.transpose(0, 3, 1, 2) / 255})[0]

@@ -1,6 +1,7 @@
 """Resizing, the detectors, and running a caller's predictor."""
 
 import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -94,18 +95,46 @@ def _message(*fields):
     )
 
 
-def _constant_network(proposals):
-    """A made-up ONNX network that takes a 16 x 16 picture and always gives ``proposals``."""
+def _network(operation, operands, constant, shape_in, shape_out):
+    """A made-up ONNX network of one operation on ``images`` and the constant ``fixed``. A named size is open."""
 
     def port(name, shape):
-        dimensions = _message(*[(1, _message((1, size))) for size in shape])
+        dimensions = _message(*[(1, _message((2 if isinstance(size, bytes) else 1, size))) for size in shape])
         return _message((1, name), (2, _message((1, _message((1, 1), (2, dimensions))))))
 
+    data_type = {"float32": 1, "int64": 7}[constant.dtype.name]
+    tensor = _message(*[(1, size) for size in constant.shape], (2, data_type), (8, b"fixed"), (9, constant.tobytes()))
+    node = _message(*[(1, name) for name in operands], (2, b"out"), (4, operation))
+    ports = [(11, port(b"images", shape_in)), (12, port(b"out", shape_out))]
+    return _message((1, 8), (7, _message((1, node), (2, b"test"), (5, tensor), *ports)), (8, _message((2, 13))))
+
+
+def _constant_network(proposals):
+    """A network that takes a 16 x 16 picture and always gives ``proposals``."""
     values = np.array(proposals, np.float32).T[None]
-    constant = _message(*[(1, size) for size in values.shape], (2, 1), (8, b"fixed"), (9, values.tobytes()))
-    node = _message((1, b"fixed"), (2, b"out"), (4, b"Identity"))
-    ports = [(11, port(b"images", (1, 3, 16, 16))), (12, port(b"out", values.shape))]
-    return _message((1, 8), (7, _message((1, node), (2, b"test"), (5, constant), *ports)), (8, _message((2, 13))))
+    return _network(b"Identity", [b"fixed"], values, (1, 3, 16, 16), values.shape)
+
+
+def _echoing_network(shape):
+    """A network whose proposals are the very pixels of a picture that is 28 x 28."""
+    return _network(b"Reshape", [b"images", b"fixed"], np.array([-1, 56, 42], np.int64), shape, (shape[0], 56, 42))
+
+
+@pytest.mark.parametrize(
+    ("shape", "batch_sizes"),
+    [((3, 3, 28, 28), [3, 3, 3]), ((b"n", 3, 28, 28), [4, 3]), ((b"n", 3, b"height", b"width"), [4, 3])],
+)
+def test_onnx_batches_take_few_calls_and_give_each_crop_its_own_findings(tmp_path, shape, batch_sizes):
+    pytest.importorskip("onnxruntime")
+    (tmp_path / "single.onnx").write_bytes(_echoing_network((1, 3, 28, 28)))
+    (tmp_path / "batched.onnx").write_bytes(_echoing_network(shape))
+    crops = np.random.default_rng(0).integers(256, size=(7, 20, 30, 3), dtype=np.uint8)
+    one_by_one = list(map(OnnxPoseDetector(str(tmp_path / "single.onnx")), crops))
+    detector = OnnxPoseDetector(str(tmp_path / "batched.onnx"), max_batch=4, side=28)
+    with patch.object(detector._session, "run", wraps=detector._session.run) as run:
+        np.testing.assert_equal(detector.predict_batch(crops), one_by_one)
+    assert [len(call.args[1]["images"]) for call in run.call_args_list] == batch_sizes
+    assert len({found.boxes.tobytes() for found in one_by_one}) == len(crops)
 
 
 def test_onnx_proposals_are_filtered_suppressed_and_scaled_back(tmp_path):
