@@ -74,7 +74,7 @@ def precedents(decisions: DataFrame) -> DataFrame:
     """The few decisions that later ones depend on: each sender's last fresh model and each node's best."""
     fresh = decisions.where(F.col("decision").isin(ACCEPTED, REJECTED, UNSCORED))
     best = first_rows(decisions.where(F.col("decision") == ACCEPTED), NODE, F.desc("score"), "seq")
-    return latest_arrivals(fresh, [*NODE, "sender"]).unionByName(best).distinct()
+    return latest_arrivals(fresh, list(SENDER)).unionByName(best).distinct()
 
 
 def raised_marks(earlier: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def earlier_tails(feed: DataFrame, n_settled: int, max_delay: timedelta, max_lag
 
     # Spark drops rows from behind the watermark. So each row goes on without an event time, and a copy brings it.
     arrival = F.timestamp_micros(F.col("cut_us") + micros(max_delay))
-    moves_watermark = (arrival <= F.current_timestamp()) & F.lit(max_lag is not None)
+    moves_watermark = arrival.between(F.timestamp_micros(F.lit(0)), F.current_timestamp()) & F.lit(max_lag is not None)
     event_times = F.array_distinct(F.array(F.lit(None), F.when(moves_watermark, arrival)))
     person = F.ifnull(F.to_json("person"), F.lit("")).alias("person")
     return (

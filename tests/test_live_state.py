@@ -86,12 +86,13 @@ def test_a_timer_releases_a_silent_camera_and_a_clock_in_the_future_fires_none(s
     def raised():
         return {row.seq for row in job.store.read(outputs.TELEMETRY).where("status").collect()}
 
-    deliver(job, [sighting(1, "silent", 10), sighting(2, "wrong", 5 * CENTURY)], max_lag)
+    wrong_clocks = [sighting(0, "behind", -5 * CENTURY), sighting(2, "ahead", 5 * CENTURY)]
+    deliver(job, [sighting(1, "silent", 10), *wrong_clocks], max_lag)
     assert raised() == set()
     deliver(job, [sighting(3, "talking", 3_600)], max_lag)
-    assert raised() == {1}
+    assert raised() == {0, 1}
     deliver(job, [sighting(4, "silent", 10, delay=5), sighting(5, "silent", 20), sighting(6, "silent", 200)], max_lag)
-    assert raised() == {1, 5}
+    assert raised() == {0, 1, 5}
     assert_holds(job.store.read(outputs.out_of_order(DETECTIONS)), [{"seq": 4}])
 
 

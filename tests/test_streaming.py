@@ -110,10 +110,11 @@ def stores(request, spark, awkward, faults, tmp_path_factory, early_counts):
                 # The detections right on a cut are delivered on both sides of it.
                 rows = rows.union(log.where(log.arrival_ts == piece.until))
             rows.write.parquet(feed, mode="append")
-            if piece_no == 1 and job is IntakeStream:
+            # The second piece changes only the alarms' state store, so their tables are broken in the third.
+            if piece_no == 1 and job in (IntakeStream, AlarmStream):
                 job(spark, feed, out).catch_up()
                 forget_last_commits(out)
-            elif piece_no == 1:
+            elif piece_no == (2 if job is AlarmStream else 1):
                 with faults.breaking(out, after=int(job is GateStream)):
                     job(spark, feed, out, *side_tables).catch_up()
             job(spark, feed, out, *side_tables).catch_up()
