@@ -12,11 +12,15 @@ rows have led. A piece's first turn lies within one wait of its start, so the pi
 could take through it, forking only at replays. It contracts each stretch without a fork into one *stride*. A key's
 strides are then scanned in place of its rows. A piece has a few for each row of its first wait and for each replay
 that a turn can reach, however many other rows it has.
+
+A *storm* is one message whose copies fill much of a piece, as when a sender is stuck on it. Whether or not the first
+copy that gets a turn leads, no later one can. So each way forks once per storm, and from then on steps over its copies.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -26,6 +30,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -39,6 +44,8 @@ from sitewarden.session import Figures, materialize
 
 # Up to this many rows, a scan in one task costs less than cutting them up.
 PIECE_ROWS = 5_000_000
+# A message is a storm if its replays are more than this share of a piece, which so has at most four.
+STORM_SHARE = 0.2
 
 # A stride has the time of its first leader and, if that is a replay, its origin and version. It sets the versions
 # of ``origins``. A piece's heading has the ``position`` -1, and asks for those of its ``origins``.
@@ -145,8 +152,8 @@ def _contract(rows: pa.Table, wait_us: int) -> Iterator[dict]:
     us, ids, versions, is_replay, may_bar = (
         rows[name].to_numpy() for name in ("_us", "_id", "_version", "_is_replay", "_may_bar")
     )
-    origins, following = rows["_origin"].combine_chunks(), np.searchsorted(us, us + wait_us)
-    starts_stride = _stride_starts(us, following, is_replay)
+    origins = rows["_origin"].combine_chunks()
+    starts_stride, following = _ways(us, np.searchsorted(us, us + wait_us), is_replay, _Storms(rows))
     asked = origins.filter(starts_stride[:-1] & is_replay).unique()
     yield {"position": -1, "origins": asked.to_pylist()}
     for first in np.flatnonzero(starts_stride[:-1]):
@@ -159,22 +166,54 @@ def _contract(rows: pa.Table, wait_us: int) -> Iterator[dict]:
         yield {"position": first, "us": us[first], **test, **end, "origins": [*left], "versions": [*left.values()]}
 
 
-def _stride_starts(us: np.ndarray, following: np.ndarray, is_replay: np.ndarray) -> np.ndarray:
-    """For each position and the end, whether the turns can enter the piece there, fork there or merge there."""
-    starts, is_reached = np.zeros((2, len(us) + 1), bool)
-    starts[-1] = is_reached[-1] = True
-    waiting = np.unique(us[: following[0] + 1], return_index=True)[1].tolist() if len(us) else []
+class _Storms:
+    """The storms of a piece, as one bit each."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        message = ["_origin", "_version"]
+        copies = rows.filter(rows["_is_replay"]).group_by(message, use_threads=False).aggregate([([], "count_all")])
+        storms = copies.filter(copies["count_all"].to_numpy() > STORM_SHARE * len(rows))
+        self.bits = np.zeros(len(rows), np.uint8)
+        for n in range(len(storms)):
+            is_copy = pc.and_(*[pc.is_in(rows[name], storms[name].slice(n, 1)) for name in message])
+            self.bits[is_copy.to_numpy()] = 1 << n
+        kinds = [0, *(1 << n for n in range(len(storms)))] if len(storms) else []
+        self._positions = {bit: np.append(np.flatnonzero(self.bits == bit), len(rows)) for bit in kinds}
+
+    def step_over(self, start: int, spent: int) -> int:
+        """The first position from ``start`` that holds no copy of the ``spent`` storms, or else the end."""
+        if not spent:
+            return start
+        return min(own[own.searchsorted(start)] for bit, own in self._positions.items() if not bit & spent)
+
+
+def _ways(
+    us: np.ndarray, wait_ends: np.ndarray, is_replay: np.ndarray, storms: _Storms
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where the turns can enter the piece, fork, merge or leave it, and the turn after each row that can lead."""
+    end = len(us)
+    starts, is_reached = np.zeros((2, end + 1), bool)
+    following, is_followed = np.full(end, -1), defaultdict(lambda: np.zeros(end, bool))
+    entries = np.unique(us[: wait_ends[0] + 1], return_index=True)[1].tolist() if end else []
+    waiting = [(at, 0) for at in [end, *entries]]
     while waiting:
-        at = waiting.pop()
+        at, spent = waiting.pop()
         starts[at] = True
-        while not is_reached[at]:
-            is_reached[at] = True
+        while at < end and not is_followed[spent][at]:
+            is_followed[spent][at] = True
+            spent |= storms.bits.item(at)
             if is_replay[at]:
                 starts[at] = True
-                waiting.append(at + 1)
-            at = following[at]
-        starts[at] = True
-    return starts
+                waiting.append((storms.step_over(at + 1, spent), spent))
+            turn = storms.step_over(wait_ends[at], spent)
+            if following[at] < 0:
+                starts[turn] |= is_reached[turn]
+                following[at], is_reached[turn] = turn, True
+            elif following[at] != turn:
+                # Ways that have spent different storms part here.
+                starts[following[at]] = starts[turn] = True
+            at = turn
+    return starts, following
 
 
 def _seeds(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:

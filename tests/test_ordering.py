@@ -4,7 +4,10 @@ import random
 from datetime import timedelta
 
 import pandas as pd
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -66,11 +69,11 @@ def test_nearest_joins_equal_pandas_even_when_windows_spill(spark, tolerance_ms)
     } == expected
 
 
-def rounds_of(spark, arrivals, **settings):
+def rounds_of(spark, arrivals, **options):
     rows = [(seq, "site", "node", *arrival, True) for seq, arrival in enumerate(arrivals)]
     schema = "seq long, site_id string, device_id string, second int, sender string, ts double, passes boolean"
     updates = spark.createDataFrame(rows, schema).withColumn("arrival_ts", F.timestamp_seconds("second"))
-    return [row.round_seq for row in rounds.assign_rounds(updates, **settings).orderBy("seq").collect()]
+    return [row.round_seq for row in rounds.assign_rounds(updates, **options).orderBy("seq").collect()]
 
 
 def test_later_updates_do_not_extend_a_round(spark):
@@ -131,7 +134,16 @@ def test_random_traffic_leads_alike_in_pieces_and_in_a_plain_loop(spark):
     assert {row.id: (row.n_leaders, row.leader_id) for row in led.collect()} == expected
 
 
-def test_the_one_scan_per_key_follows_the_replays_and_not_the_rows(spark, monkeypatch):
+# The sender and version of the nth update.
+TRAFFIC = {
+    "rare replays": lambda n: ("abc"[n % 3], float(n if n % 2000 else 0)),
+    "a third are copies of one": lambda n: ("a", float(n)) if n % 3 else ("b", 0.0),
+    "two stuck senders": lambda n: ("bc"[n % 2], 0.0) if n % 101 else ("a", float(n)),
+}
+
+
+@pytest.mark.parametrize("traffic", TRAFFIC)
+def test_the_one_scan_per_key_follows_the_replayed_messages_and_not_the_rows(spark, monkeypatch, traffic):
     n_strides, strides = [], throttle._strides
 
     def counted_strides(*arguments):
@@ -139,11 +151,33 @@ def test_the_one_scan_per_key_follows_the_replays_and_not_the_rows(spark, monkey
         return strides(*arguments)
 
     monkeypatch.setattr(throttle, "_strides", counted_strides)
-    arrivals = [(n, "abc"[n % 3], float(n if n % 2000 else 0)) for n in range(20_000)]
+    arrivals = [(n, *TRAFFIC[traffic](n)) for n in range(20_000)]
     assert rounds_of(spark, arrivals, piece_rows=5000) == rounds_of(spark, arrivals)
     assert n_strides[0] < 100
 
 
+@settings(deadline=None, max_examples=100)
+@given(st.integers(0, 2**32), st.integers(1, 4), st.floats(0, 1), st.integers(4, 60))
+def test_strides_through_storms_seed_every_piece_with_its_true_leader(seed, n_stuck, stuck_share, piece_rows):
+    dice, rows, leads, newest, led, us = random.Random(seed), [], [(0, None, -5)], {}, {}, 0
+    for n in range(180):
+        us, origin, version = us + dice.choice([0, 1, 1, 2, 9]), dice.choice("abc"), n - dice.choice([0, 0, 0, 9.0])
+        if dice.random() < stuck_share:
+            origin, version = dice.choice("azyx"[:n_stuck]), float(n // 70 * 70)
+        fields = {"_us": us, "_id": n, "_origin": origin, "_version": version, "_may_bar": True}
+        rows.append({**fields, "_is_replay": version <= newest.get(origin, -99)})
+        newest[origin] = max(version, newest.get(origin, -99))
+        leads.append(leads[-1])
+        if us >= leads[-1][2] + 5 and version > led.get(origin, -99):
+            leads[-1], led[origin] = (leads[-1][0] + 1, n, us), version
+
+    firsts = range(0, len(rows), piece_rows)
+    pieces = [pa.Table.from_pylist(rows[first : first + piece_rows]) for first in firsts]
+    strides = [{"_wait_us": 5, "version": None, **each} for piece in pieces for each in throttle._contract(piece, 5)]
+    seeds = {(each["_seeded_leaders"], each["_id"], each["_us"]) for each in throttle._follow_strides(iter(strides))}
+    assert seeds == {leads[first] for first in firsts if first}
+
+
 def test_an_unbroken_recording_takes_as_many_jobs_in_a_hundred_pieces_as_in_three(spark):
     frames = spark.range(600).selectExpr("id", "1 AS run", "timestamp_seconds(id DIV 2) AS ts")
     saves = throttle.Throttle(["run"], "ts", "id", wait_us=F.lit(7_000_000), eligible=F.col("id") >= 14)
