@@ -119,6 +119,24 @@ def audit_filters(
     return by_part.mapInArrow(partial(_audit_parts, letters, orders, list(losses)), schema)
 
 
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """For each ``part`` of an audit, the ``filter_order`` of least ``cost``, and the ``worst_cost`` of any order.
+
+    All orders keep the same rows, but a filter is paid for only by those that reach it, at its letter's price in
+    ``costs``. A filter without a price is free. Of equally cheap orders the alphabetically first wins, and an empty
+    audit gives no rows.
+    """
+    letter = F.substring("filter_order", F.col("step"), F.lit(1))
+    price = F.coalesce(*[F.when(letter == own, float(cost)) for own, cost in costs.items()], F.lit(0.0))
+    # Added in the order of their size, equal terms give equal sums, so rounding breaks no tie.
+    terms = F.sort_array(F.collect_list(price * (F.col("kept") + F.col("removed"))))
+    cost = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    by_order = audit.groupBy("part", "filter_order").agg(cost.alias("cost"))
+    best = F.min(F.struct("cost", "filter_order")).alias("best")
+    by_part = by_order.groupBy("part").agg(best, F.max("cost").alias("worst_cost"))
+    return by_part.select("part", "best.filter_order", "best.cost", "worst_cost")
+
+
 def removal_steps(fails: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """The min-plus product of masks (mask, filter) and positions (order, filter), as (mask, order).
 

@@ -13,9 +13,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitewarden.functions.columns import nan_to_null
 from sitewarden.llm import attention
 from sitewarden.llm.arrays import Ragged, bounded_batches, bounded_slices
 from sitewarden.llm.passages import N_FEATURES, describe_passages
@@ -30,6 +31,7 @@ _ROW_BYTES = 512
 _LARGEST_SHARE = 0.1
 # Added to every feature's spread, so that scaling does not blow up one that hardly varies.
 _SPREAD_FLOOR = 0.1
+_ARRAYS = (*attention.Network._fields, "centre", "spread")
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,22 @@ class QualityModel:
     centre: np.ndarray
     spread: np.ndarray
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> QualityModel:
+        """The model that ``to_table`` stored. A table with missing, repeated or unfitting arrays is refused."""
+        rows = table.collect()
+        arrays = {row.name: np.reshape(row.weights, row.shape) for row in rows}
+        if sorted(row.name for row in rows) != sorted(_ARRAYS) or arrays["centre"].shape != (N_FEATURES,):
+            raise ValueError(f"not a quality model for {N_FEATURES} features")
+        *layers, centre, spread = (arrays[name] for name in _ARRAYS)
+        return cls(attention.Network(*layers), centre, spread)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per array, to be stored so that later corpora are scored alike and without labels."""
+        arrays = zip(_ARRAYS, [*self.network, self.centre, self.spread], strict=True)
+        rows = [(name, list(array.shape), array.ravel().tolist()) for name, array in arrays]
+        return spark.createDataFrame(rows, "name string, shape array<int>, weights array<double>")
+
     def scaled(self, bags: Ragged) -> Ragged:
         """Described passages as the network takes them."""
         return Ragged((bags.values - self.centre) / self.spread, bags.offsets)
@@ -126,11 +144,38 @@ def weigh_passages(docs: DataFrame, model: QualityModel) -> DataFrame:
     return id_and_text(docs).mapInArrow(partial(_weigh, model), schema)
 
 
+def threshold_report(scored: DataFrame, labels: DataFrame, n_steps: int = 20) -> DataFrame:
+    """What keeping the rows of ``scored`` (doc_id, score) from each ``threshold`` 0, 1 / ``n_steps``, ..., 1 would do.
+
+    ``n_kept`` counts all rows, and ``n_good`` and ``n_bad`` those with a label, of which several count as their mean.
+    ``precision`` and ``recall`` are those of the good ones, and null where there is nothing to divide by. Give only
+    labels that the model has not seen. Repeated rows count each time, a row without a score is never kept, other
+    columns are ignored, and an empty table gives zeros.
+    """
+    thresholds = F.lit([step / n_steps for step in range(n_steps + 1)])
+    reached = F.filter(thresholds, lambda threshold: threshold <= nan_to_null(F.col("score")))
+    counts = {"n_kept": F.lit(1), "n_good": F.col("quality"), "n_bad": 1 - F.col("quality")}
+    rows = scored.select("doc_id", "score").join(_mean_labels(labels), "doc_id", "left")
+    bands = rows.groupBy(F.array_max(reached).alias("threshold")).agg(*[F.sum(of).alias(n) for n, of in counts.items()])
+    # Both windows are over one row per threshold.
+    every_band = scored.sparkSession.range(1).select(F.explode(thresholds).alias("threshold"))
+    from_the_top = Window.orderBy(F.desc_nulls_last("threshold"))
+    totals = every_band.join(bands, "threshold", "full").fillna(0, list(counts))
+    totals = totals.select("threshold", *[F.sum(name).over(from_the_top).alias(name) for name in counts])
+    precision = F.try_divide("n_good", F.col("n_good") + F.col("n_bad"))
+    recall = F.try_divide("n_good", F.max("n_good").over(Window.partitionBy()))
+    return totals.withColumns({"precision": precision, "recall": recall}).dropna(subset="threshold")
+
+
+def _mean_labels(labels: DataFrame) -> DataFrame:
+    usable = labels.where(F.col("quality").isin(0, 1)).groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
+    return usable.agg(F.avg("quality").alias("quality"))
+
+
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """The described sample. Both broadcast tables, and the one window, have at most ``max_documents`` rows."""
     draw = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id"]
-    usable = labels.where(F.col("quality").isin(0, 1)).groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
-    known = usable.agg(F.avg("quality").alias("quality")).join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = _mean_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = saved(known.orderBy(*draw).limit(training.max_documents), "quality-labels")
     texts = docs.join(F.broadcast(chosen), "doc_id")
     schema = "doc_id bigint, quality double, n_passages bigint, features binary"

@@ -27,6 +27,8 @@ from sitewarden.llm.nearest_entries import BOUNDS, assign, squared_errors
 from sitewarden.llm.tables import Generations, saved
 from sitewarden.session import configure
 
+CODEBOOKS = "part int, entry int, components array<bigint>, dimensions int, scale bigint"
+
 
 @dataclass(frozen=True)
 class Quantiser:
@@ -52,6 +54,12 @@ class Compression:
     scale: int
     rescans: tuple[int, ...] = ()
 
+    def codebook_table(self) -> DataFrame:
+        """One row per part and entry: what must be stored beside the codes, and what ``apply_codebooks`` takes."""
+        places = np.ndindex(self.codebooks.shape[:2])
+        entries = [(*place, self.codebooks[place].tolist(), self.dimensions, self.scale) for place in places]
+        return self.codes.sparkSession.createDataFrame(entries, CODEBOOKS)
+
     def decoded(self, code: Column) -> Column:
         """The vector that a code stands for: the middle of the cell of each of its entries' components."""
         if not self.dimensions:
@@ -79,14 +87,10 @@ def compress_vectors(vectors: DataFrame, keep: Sequence[str] = (), quantiser: Qu
     the parts do not divide is padded with zeros. An empty table gives no rows and empty codebooks. Components so large
     that an error could not be told in 64 bits are refused.
     """
-    configure(vectors.sparkSession)
-    kept = ["vec_id", *(name for name in keep if name not in ("vec_id", "code", "error"))]
-    rows = vectors.select(F.struct(*kept).alias("row"), F.col("embedding").cast("array<double>").alias("point"))
-    rows = rows.where(F.forall("point", is_finite))
+    rows = _finite_rows(vectors, keep)
     dimensions, point_type = _profile(rows, quantiser.scale)
     fits = (F.size("point") == dimensions) & F.lit(dimensions > 0)
-    no_code = [F.lit(None).cast("binary").alias("code"), F.lit(None).cast("bigint").alias("error")]
-    uncoded = rows.where(~fits).select("row.*", *no_code)
+    uncoded = _without_codes(rows.where(~fits))
     if not dimensions:
         return Compression(uncoded, np.zeros((quantiser.n_parts, 0, 0), np.int64), 0, quantiser.scale)
 
@@ -107,6 +111,46 @@ def compress_vectors(vectors: DataFrame, keep: Sequence[str] = (), quantiser: Qu
     return Compression(codes, history[:, -1], dimensions, quantiser.scale, tuple(rescans))
 
 
+def apply_codebooks(vectors: DataFrame, codebooks: DataFrame, keep: Sequence[str] = ()) -> Compression:
+    """Code further ``vectors`` by a stored ``Compression.codebook_table``, without a shuffle.
+
+    Columns, ties and odd rows are as in ``compress_vectors``. A vector of another length than the codebooks', or too
+    large for a 64-bit error, has a null code and error. So have all vectors if the codebooks are empty.
+    """
+    rows, entries = _finite_rows(vectors, keep), sorted(codebooks.to(StructType.fromDDL(CODEBOOKS)).collect())
+    if not entries:
+        return Compression(_without_codes(rows), np.zeros((0, 0, 0), np.int64), 0, Quantiser.scale)
+    last = entries[-1]
+    quantiser = Quantiser(last.part + 1, last.entry + 1, 0, last.scale)
+    shape = (quantiser.n_parts, quantiser.n_entries)
+    if [entry[:2] for entry in entries] != list(np.ndindex(shape)):
+        raise ValueError("the codebooks must hold every part and entry once")
+    books = np.array([entry.components for entry in entries], np.int64).reshape(*shape, -1)
+    is_small = F.forall("point", lambda value: F.abs(value) * last.scale + 1 < _reach_limit(last.dimensions))
+    fits = (F.size("point") == last.dimensions) & is_small
+    schema = StructType([rows.schema["row"], *StructType.fromDDL("code binary, error bigint")])
+    coded = rows.where(fits).mapInArrow(partial(_encode, quantiser, "<i4", books[:, None]), schema)
+    codes = coded.select("row.*", "code", "error").union(_without_codes(rows.where(~fits)))
+    return Compression(codes, books, last.dimensions, last.scale)
+
+
+def _finite_rows(vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each usable vector as a ``point``, with the columns to keep out of harm's way in ``row``."""
+    configure(vectors.sparkSession)
+    kept = ["vec_id", *(name for name in keep if name not in ("vec_id", "code", "error"))]
+    rows = vectors.select(F.struct(*kept).alias("row"), F.col("embedding").cast("array<double>").alias("point"))
+    return rows.where(F.forall("point", is_finite))
+
+
+def _without_codes(rows: DataFrame) -> DataFrame:
+    return rows.select("row.*", F.lit(None).cast("binary").alias("code"), F.lit(None).cast("bigint").alias("error"))
+
+
+def _reach_limit(dimensions: int) -> float:
+    """Below this size of whole components, the squared distance of two vectors fits in 64 bits."""
+    return 2**30.5 / math.sqrt(dimensions)
+
+
 def _profile(rows: DataFrame, scale: int) -> tuple[int, str]:
     """The commonest positive length, the greater of two or 0 if there is none, and a type that holds its components."""
     largest = F.max(F.greatest(F.array_max("point"), -F.array_min("point"))).alias("largest")
@@ -115,7 +159,7 @@ def _profile(rows: DataFrame, scale: int) -> tuple[int, str]:
     if usual is None:
         return 0, "<i2"
     reach = usual.largest * scale + 1
-    if 2 * reach * math.sqrt(usual.length) >= 2**31.5:
+    if reach >= _reach_limit(usual.length):
         raise ValueError(f"a component of {usual.largest} is too large for the scale {scale}")
     return usual.length, "<i2" if reach < 2**15 else "<i4"
 

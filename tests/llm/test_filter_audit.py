@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitewarden.llm import queries
-from sitewarden.llm.filter_audit import apply_basic_filters, audit_basic_filters, audit_filters
+from sitewarden.llm.filter_audit import apply_basic_filters, audit_basic_filters, audit_filters, cheapest_orders
 from tests.llm.corpus import ODD_TEXTS, prose, sql_rows, words
 from tests.support import assert_rows, rows_of
 
@@ -94,6 +94,22 @@ def test_own_filters_orders_and_weights(spark):
     ]
 
 
+def test_the_cheapest_order_is_that_of_running_the_filters_row_by_row(spark):
+    divisors, costs = {"a": 2, "b": 3, "c": 5, "d": 7}, {"a": 4, "b": 1.5, "c": 1.5}
+    failures = {letter: F.col("id") % divisor == 0 for letter, divisor in divisors.items()}
+    audit = audit_filters(spark.range(200), failures, F.col("id") % 2)
+
+    def cost(number, order):
+        return bool(order) and costs.get(order[0], 0) + bool(number % divisors[order[0]]) * cost(number, order[1:])
+
+    expected = []
+    for part in (0, 1):
+        totals = [(sum(cost(n, order) for n in range(part, 200, 2)), "".join(order)) for order in permutations("abcd")]
+        expected.append((str(part), *min(totals)[::-1], max(totals)[0]))
+    assert sorted(cheapest_orders(audit, costs).collect()) == expected
+    assert cheapest_orders(audit.limit(0), {}).count() == 0
+
+
 @pytest.mark.parametrize(("letters", "orders"), [("", None), ("abcdefgh", None), ("ab", ["aa"]), (["ab"], None)])
 def test_unusable_filters_and_orders_are_refused(spark, letters, orders):
     with pytest.raises(ValueError, match="filter"):
