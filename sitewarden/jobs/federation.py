@@ -14,7 +14,7 @@ from sitewarden.operators.arrivals import Period
 from sitewarden.session import materialize, run_together
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import LABEL_FILES, MESSAGES, MODEL_UPDATES, NODES, PREDICTIONS, TENSORS, Inputs
-from sitewarden.sources.store import Store, Writes
+from sitewarden.sources.store import Store, Writes, days_during
 from sitewarden.sources.text_files import read_label_folder
 
 
@@ -49,10 +49,11 @@ def weight_round_writes(
     members = materialize(rounds.round_members(assigned, "model_id"))
     chunks, problems = combine(members, tensors)
     models = chunks.withColumn("model_id", _numbered_id("round", "round_seq"))
-    saved = models.select("round_seq", "model_id").distinct()
-    results = members.where(F.col("node_order") == 0).drop("model_id").join(saved, "round_seq", "left")
+    closed = members.where(F.col("node_order") == 0).select(*rounds.ROUND)
+    results = closed.join(models.select("round_seq", "model_id").distinct(), "round_seq", "left")
+    saves = {outputs.AVERAGED_MODELS: models, outputs.AVERAGING_PROBLEMS: problems}
     return (
-        {outputs.AVERAGED_MODELS: models, outputs.AVERAGING_PROBLEMS: problems},
+        {table: rows.join(closed, "round_seq") for table, rows in saves.items()},
         {outputs.WEIGHTS_OUTBOX: rounds.result_messages(results, nodes, agg_weights=F.col("model_id"))},
     )
 
@@ -143,14 +144,14 @@ def gate_models(
     decision that is stored is published, so repeating any period sends nothing new.
     """
     inputs, store, period = Inputs(spark, input_dir), Store(spark, output_dir), Period(since, until)
-    nodes, stored = inputs.read(NODES), store.read(outputs.GATE_DECISIONS)
+    nodes, stored = inputs.read(NODES), store.read(outputs.GATE_DECISIONS, days_during(None, since))
     rosters, scores = run_together(
         spark, partial(peers.logged_rosters, inputs.read(MESSAGES)), partial(score_models, inputs, store)
     )
     earlier = gating.precedents(Period(until=since).of(stored) if since else stored.limit(0))
     offers = gating.offers(period.of(inputs.read(MODEL_UPDATES)), scores, rosters, nodes)
     store.append(outputs.GATE_DECISIONS, gating.decide(offers, earlier))
-    decided = period.of(store.read(outputs.GATE_DECISIONS))
+    decided = period.of(store.read(outputs.GATE_DECISIONS, days_during(*period)))
     store.append(outputs.ACCEPTED_OUTBOX, gating.republish(decided, rosters, nodes))
     return store
 

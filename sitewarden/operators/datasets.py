@@ -56,7 +56,9 @@ def pack_fitting_datasets(
     row = record(ts=F.col("ts"), id=F.struct(*identity), text=F.to_json(F.create_map(*fields)))
     n_flags = sum(named(rule.column) for rule in rules)
     rendered = materialize(recorded.select("run_seq", *NODE, row.alias("row"), n_flags.alias("n_flags")))
-    sizes = rendered.groupBy("run_seq", *NODE).agg(F.sum(F.octet_length("row.text") + 1).alias("n_bytes"))
+    sizes = rendered.groupBy("run_seq", *NODE).agg(
+        F.max("row.ts").alias("last_ts"), F.sum(F.octet_length("row.text") + 1).alias("n_bytes")
+    )
     oversized = sizes.where(F.col("n_bytes") > message_bytes).withColumn("reason", F.lit("message_too_large"))
     if oversized.isEmpty():
         oversized = None

@@ -104,7 +104,7 @@ def republish(decisions: DataFrame, rosters: DataFrame, nodes: DataFrame) -> Dat
     known = accepted.join(rosters.select(F.col("seq").alias("roster_seq"), "peers"), "roster_seq", "left")
     payload = envelope(address_id("ip"), epoch_seconds("arrival_ts"), weights=F.col("model_id"))
     return address(known, "agg", nodes).select(
-        "seq", "copy_no", *NODE, "model_id", "target_ip", "topic", payload.alias("payload")
+        "seq", "copy_no", *NODE, "arrival_ts", "model_id", "target_ip", "topic", payload.alias("payload")
     )
 
 

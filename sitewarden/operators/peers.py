@@ -63,7 +63,7 @@ def roster_messages(rosters: DataFrame) -> DataFrame:
     triples = F.transform(
         "roster", lambda peer: F.array(*[peer[field].cast("variant") for field in ("ip", "node_id", "device_id")])
     )
-    return rosters.select("seq", *NODE, F.lit(PEERS_TOPIC).alias("topic"), F.to_json(triples).alias("payload"))
+    return rosters.select(*LOG_IDS, F.lit(PEERS_TOPIC).alias("topic"), F.to_json(triples).alias("payload"))
 
 
 def logged_rosters(messages: DataFrame) -> DataFrame:

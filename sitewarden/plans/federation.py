@@ -175,7 +175,7 @@ def stream_gate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def republish_accepted_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addressed messages in which accepted models go back to the aggregators."""
-    return run_job(jobs.gate_models, spark, data_dir).read(outputs.ACCEPTED_OUTBOX)
+    return run_job(jobs.gate_models, spark, data_dir).read(outputs.ACCEPTED_OUTBOX).drop("arrival_ts")
 
 
 def best_model_registry(spark: SparkSession, data_dir: str) -> DataFrame:

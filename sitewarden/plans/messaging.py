@@ -34,12 +34,12 @@ def topic_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each peer that a node discovered, with the roster that the node then published."""
-    return run_job(jobs.discover_peers, spark, data_dir).read(outputs.ROSTERS)
+    return run_job(jobs.discover_peers, spark, data_dir).read(outputs.ROSTERS).drop("arrival_ts")
 
 
 def stream_discover_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """``discover_peers``, with the announcements fed as a stream."""
-    return run_stream(DiscoveryStream, spark, data_dir, input_dir=data_dir).read(outputs.ROSTERS)
+    return run_stream(DiscoveryStream, spark, data_dir, input_dir=data_dir).read(outputs.ROSTERS).drop("arrival_ts")
 
 
 def roster_entries(spark: SparkSession, data_dir: str) -> DataFrame:

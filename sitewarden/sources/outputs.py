@@ -10,21 +10,28 @@ from sitewarden.sources import inputs
 from sitewarden.sources.inputs import KEYPOINTS_TYPE, LOG_COLUMNS, NODE_COLUMNS, REGIONS_TYPE
 from sitewarden.sources.store import Table
 
+# The time by which the rows of each feed are dated when they are set aside.
+_FEED_CLOCKS = {
+    inputs.FRAMES: "ts",
+    **dict.fromkeys([inputs.DETECTIONS, inputs.MESSAGES, inputs.ANNOUNCEMENTS, inputs.MODEL_UPDATES], "arrival_ts"),
+}
+
 
 def quarantine_of(source: Table) -> Table:
     """Where the unusable rows of an input table go: unchanged, with a ``reason``."""
-    return Table(f"quarantine/{source.name}", f"{source.schema}, reason string", source.key)
+    return Table(f"quarantine/{source.name}", f"{source.schema}, reason string", source.key, _FEED_CLOCKS.get(source))
 
 
 def out_of_order(source: Table) -> Table:
     """Where the rows of a feed go that were delivered after later ones had been processed."""
-    return Table(f"quarantine/out_of_order_{source.name}", source.schema, source.key)
+    return Table(f"quarantine/out_of_order_{source.name}", source.schema, source.key, _FEED_CLOCKS[source])
 
 
-def outbox(name: str, *key: str) -> Table:
-    """Messages for a broker bridge to send. ``key`` declares the columns that say what caused each one."""
-    names = tuple(column.split()[0] for column in key)
-    return Table(f"outbox/{name}", ", ".join([*key, NODE_COLUMNS, "topic string, payload string"]), (*names, *NODE))
+def outbox(name: str, *key: str, dated_by: str | None = None) -> Table:
+    """Messages for a broker bridge to send. The ``key`` columns say what caused each one, and ``dated_by`` when."""
+    names, time = tuple(column.split()[0] for column in key), [f"{dated_by} timestamp"] if dated_by else []
+    schema = ", ".join([*key, NODE_COLUMNS, *time, "topic string, payload string"])
+    return Table(f"outbox/{name}", schema, (*names, *NODE), dated_by)
 
 
 # Cameras
@@ -110,7 +117,7 @@ def label_counts_table(rules: Sequence[LocalRule]) -> Table:
     """Per camera and minute, the detections, people and hits of each rule, as of micro-batch ``last_step``."""
     counts = _columns(["n_detections", "n_people", *(rule.column for rule in rules), "last_step"], "bigint")
     schema = ", ".join([NODE_COLUMNS, "minute_ts timestamp", *counts])
-    return Table("label_counts", schema, (*NODE, "minute_ts"), revisable=True)
+    return Table("label_counts", schema, (*NODE, "minute_ts"), dated_by="minute_ts", revisable=True)
 
 
 # Messages
@@ -145,11 +152,12 @@ UNTIMED_ROWS = Table(
 PEER_COLUMNS = "peer_ip string, peer_port int, peer_node_id int, peer_device_id string"
 ROSTERS = Table(
     "rosters",
-    f"""seq bigint, {NODE_COLUMNS}, {PEER_COLUMNS},
+    f"""{LOG_COLUMNS}, {PEER_COLUMNS},
         n_peers int, roster array<struct<ip: string, node_id: int, device_id: string>>""",
     key=("seq",),
+    dated_by="arrival_ts",
 )
-ROSTER_OUTBOX = outbox("rosters", "seq bigint")
+ROSTER_OUTBOX = outbox("rosters", "seq bigint", dated_by="arrival_ts")
 DATASET_OUTBOX = Table(
     "outbox/datasets",
     f"""run_seq bigint, {NODE_COLUMNS}, topic string, n_rows bigint, n_flags bigint,
@@ -160,9 +168,12 @@ RECORDING_OUTBOX = Table(
     "outbox/recordings", f"{DATASET_OUTBOX.schema}, row_ids array<{_BOX_ID}>", DATASET_OUTBOX.key, dated_by="last_ts"
 )
 OVERSIZED_RECORDINGS = Table(
-    "quarantine/recordings", f"run_seq bigint, {NODE_COLUMNS}, n_bytes bigint, reason string", key=("run_seq",)
+    "quarantine/recordings",
+    f"run_seq bigint, {NODE_COLUMNS}, last_ts timestamp, n_bytes bigint, reason string",
+    key=("run_seq",),
+    dated_by="last_ts",
 )
-RECEIVED_DATASETS = Table("received_datasets", inputs.MESSAGES.schema, key=("seq",))
+RECEIVED_DATASETS = Table("received_datasets", inputs.MESSAGES.schema, key=("seq",), dated_by="arrival_ts")
 FUSED_DATASETS = Table(
     "fused_datasets",
     f"""run_seq bigint, row_no int, {NODE_COLUMNS}, ts timestamp, n_devices int, n_flags int,
@@ -185,13 +196,15 @@ FRESH_UPDATES = Table("fresh_updates", inputs.MODEL_UPDATES.schema, key=("seq",)
 AVERAGED_MODELS = Table(
     "averaged_models",
     """round_seq bigint, model_id string, tensor string, chunk int, dtype string, shape array<int>,
-       float_values array<double>, int_values array<bigint>, n_models int""",
+       float_values array<double>, int_values array<bigint>, n_models int, close_ts timestamp""",
     key=("round_seq", "tensor", "chunk"),
+    dated_by="close_ts",
 )
 AVERAGING_PROBLEMS = Table(
     "quarantine/averaging",
-    "round_seq bigint, model_id string, tensor string, reason string",
+    "round_seq bigint, model_id string, tensor string, reason string, close_ts timestamp",
     key=("round_seq", "model_id", "tensor"),
+    dated_by="close_ts",
 )
 DEPLOYED_MODELS = Table("deployed_models", f"{inputs.TENSORS.schema}, origin string", inputs.TENSORS.key)
 DEPLOYMENTS = Table(
@@ -200,14 +213,15 @@ DEPLOYMENTS = Table(
 UNFIT_TENSORS = Table(
     "quarantine/averaged_tensors", "round_seq bigint, tensor string, reason string", key=("round_seq", "tensor")
 )
-WEIGHTS_OUTBOX = outbox("averaged_weights", "seq bigint")
+WEIGHTS_OUTBOX = outbox("averaged_weights", "seq bigint", dated_by="close_ts")
 COMBINED_PARAMS = Table(
     "combined_params",
     f"""round_seq bigint, param string, {NODE_COLUMNS}, close_ts timestamp, n_nodes int, n_values int,
         n_votes int, value_kind string, number_value double, text_value string""",
     key=("round_seq", "param"),
+    dated_by="close_ts",
 )
-PARAMS_OUTBOX = outbox("combined_params", "seq bigint")
+PARAMS_OUTBOX = outbox("combined_params", "seq bigint", dated_by="close_ts")
 ROUTED_PARAMS_OUTBOX = Table(
     "outbox/routed_params",
     f"""{NODE_COLUMNS}, kind string, round_seq bigint, copy_no int, target_ip string, topic string, n_params int,
@@ -239,11 +253,14 @@ GATE_DECISIONS = Table(
     f"""{LOG_COLUMNS}, sender string, ts double, model_id string, roster_seq bigint, passes boolean,
         baseline double, decision string, score double, best_before double""",
     key=("seq",),
+    dated_by="arrival_ts",
 )
 ACCEPTED_OUTBOX = Table(
     "outbox/accepted_models",
-    f"seq bigint, copy_no int, {NODE_COLUMNS}, model_id string, target_ip string, topic string, payload string",
+    f"""seq bigint, copy_no int, {NODE_COLUMNS}, arrival_ts timestamp, model_id string, target_ip string,
+        topic string, payload string""",
     key=("seq", "copy_no"),
+    dated_by="arrival_ts",
 )
 MODEL_REGISTRY = Table(
     "model_registry",

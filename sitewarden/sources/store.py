@@ -16,7 +16,7 @@ from __future__ import annotations
 import random
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -202,6 +202,13 @@ def on_days(first: date, last: date | None = None) -> Column:
     return F.col(DAY).between(first, last or first)
 
 
+def days_during(since: datetime | None, until: datetime | None) -> Column:
+    """For ``Store.read``: the days that a period touches. Either end may be open."""
+    first = [] if since is None else [F.col(DAY) >= utc_day(F.lit(since))]
+    last = [] if until is None else [F.col(DAY) <= utc_day(F.lit(until - datetime.resolution))]
+    return all_of(first + last)
+
+
 def days_of(rows: DataFrame, time: str) -> Column:
     """For ``Store.read``: the days on which some of ``rows`` have their ``time``. Only those days are collected."""
     numbers = rows.select(F.unix_date(utc_day(time))).dropna().distinct().collect()

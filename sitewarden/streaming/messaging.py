@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sitewarden.functions.columns import NODE
 from sitewarden.operators import datasets, messages, peers, recordings
 from sitewarden.operators.fusion import MIN_DEVICES
 from sitewarden.operators.ordered import latest_arrivals
@@ -15,7 +16,7 @@ from sitewarden.rules import DEFAULT_TOLERANCE
 from sitewarden.session import materialize
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import ANNOUNCEMENTS, LOG_COLUMNS, MESSAGES, NODES, Inputs
-from sitewarden.sources.store import Table
+from sitewarden.sources.store import Table, days_of
 from sitewarden.streaming.job import FeedJob, Step, StreamJob
 
 
@@ -31,24 +32,32 @@ class IntakeStream(FeedJob):
 
 
 class DiscoveryStream(StreamJob):
-    """Grow each node's roster from announcements as they come, and publish every change."""
+    """Grow each node's roster from announcements as they come, and publish every change.
+
+    A ledger holds each first sighting. A micro-batch rebuilds the rosters of only those nodes that heard a new peer in
+    it, and enters only those peers, so the steady greetings of a settled fleet write nothing.
+    """
 
     source = ANNOUNCEMENTS
     ordered_by = ()
-    known_peers = Table("known_peers", f"{LOG_COLUMNS}, {outputs.PEER_COLUMNS}", ("seq",))
+    known_peers = Table(
+        "ledgers/DiscoveryStream", f"{LOG_COLUMNS}, {outputs.PEER_COLUMNS}, step_no int", ("seq",), "arrival_ts"
+    )
 
     def __init__(self, spark: SparkSession, feed_dir: str, output_dir: str, input_dir: str) -> None:
         super().__init__(spark, feed_dir, output_dir)
         self.inputs = Inputs(spark, input_dir)
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        heard = peers.sightings(batch, self.inputs.read(NODES)).withColumn("is_new", F.lit(True))
-        known = step.carried(self.known_peers).withColumn("is_new", F.lit(False))
-        rosters = materialize(peers.growing_rosters(known.unionByName(heard), "is_new"))
-        changes = rosters.where("is_new")
+        known = self.store.read(self.known_peers).where(F.col("step_no") < step.number)
+        heard = peers.sightings(batch, self.inputs.read(NODES)).withColumn("step_no", F.lit(step.number))
+        new = materialize(heard.join(known, [*NODE, *peers.PEER], "left_anti"))
+        if new.isEmpty():
+            return
+        rosters = peers.growing_rosters(known.join(new, list(NODE), "left_semi").unionByName(new), "step_no")
+        changes = materialize(rosters.where(F.col("step_no") == step.number))
         step.write(
-            {outputs.ROSTERS: changes, outputs.ROSTER_OUTBOX: peers.roster_messages(changes)},
-            carry={self.known_peers: rosters},
+            {outputs.ROSTERS: changes, outputs.ROSTER_OUTBOX: peers.roster_messages(changes), self.known_peers: changes}
         )
 
 
@@ -92,6 +101,7 @@ class DatasetFusionStream(StreamJob):
 
         changed_runs = newly_held.where("ready").select("run_seq")
         changed = held.join(changed_runs, "run_seq", "left_semi")
-        rows = datasets.ready_rows(self.store.matching(outputs.RECEIVED_DATASETS, changed.select("seq")), changed)
+        received = self.store.matching(outputs.RECEIVED_DATASETS, changed.select("seq"), days_of(changed, "arrival_ts"))
+        rows = datasets.ready_rows(received, changed)
         fused = materialize(datasets.fuse_datasets(materialize(rows), self.inputs.read(NODES), self.tolerance))
         self.store.merge(outputs.FUSED_DATASETS, fused, replacing=changed_runs)

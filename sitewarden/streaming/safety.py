@@ -78,7 +78,7 @@ class LabelCountStream(_OnceEachStream):
         sums = [F.sum(named(name)).alias(name) for name in counts]
         added = materialize(labelled.groupBy(*table.key).agg(*sums))
         totals = (
-            self.store.matching(table, added.select(*table.key))
+            self.store.matching(table, added.select(*table.key), days_of(added, "minute_ts"))
             .unionByName(added.withColumn("last_step", F.lit(-1)))
             .groupBy(*table.key)
             .agg(*sums, F.max("last_step").alias("last_step"))

@@ -85,6 +85,9 @@ def test_tables_have_few_files_a_day_in_which_each_cameras_rows_lie_together(job
         (safety.site_status, STATUSES),
         (safety.alarm_telemetry, outputs.TELEMETRY),
         (messaging.ingest_messages, outputs.TYPED_MESSAGES["agg"]),
+        (federation.average_weights, outputs.AVERAGED_MODELS),
+        (federation.aggregate_params, outputs.PARAMS_OUTBOX),
+        (federation.gate_models, outputs.GATE_DECISIONS),
     ],
 )
 def test_one_day_of_a_table_can_be_read_alone(job, table, stores):

@@ -1,4 +1,4 @@
-"""The live alarms and the live gate write state only for the keys that a micro-batch touches."""
+"""The live alarms, gate, rosters and counts work only on the keys and days that a micro-batch touches."""
 
 import random
 from datetime import timedelta
@@ -10,15 +10,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sitewarden.operators import alarms
+from sitewarden.operators import alarms, peers
 from sitewarden.sources import outputs
 from sitewarden.sources.inputs import DETECTIONS, LABEL_FILES, MESSAGES, MODEL_UPDATES, NODES, PREDICTIONS
+from sitewarden.sources.store import Store
 from sitewarden.streaming import tails
 from sitewarden.streaming.federation import GateStream
-from sitewarden.streaming.safety import AlarmStream
+from sitewarden.streaming.messaging import DiscoveryStream
+from sitewarden.streaming.safety import AlarmStream, LabelCountStream
 from tests.awkward_fleet import write_table
 from tests.brute_force.fleet import SECOND
-from tests.support import assert_holds, rows_of
+from tests.support import assert_holds, days_scanned, rows_of
+from tests.table_checks import check_one_day_is_read_alone
 
 CENTURY = 100 * 365 * 86_400
 TIMES = st.integers(0, 12)
@@ -125,3 +128,32 @@ def test_the_gate_merges_only_the_senders_heard_from_and_survives_a_lost_commit(
     assert_holds(job.store.read(outputs.out_of_order(MODEL_UPDATES)), [{"seq": 103}])
     revisions = sorted((tmp_path / "out" / job.marks.name).glob("*/revision=*"))
     assert [len(pq.read_table(revision)) for revision in revisions] == [50, 1, 1]
+
+
+def test_discovery_rebuilds_only_the_rosters_that_grow(spark, tmp_path, feed, out, monkeypatch):
+    def greeting(seq, node, peer):
+        heard = {"source_ip": f"198.51.100.{peer}", "datagram": f"hi 1883 {peer} cam{peer}"}
+        return {"seq": seq, "site_id": "yard", "device_id": f"cam{node}", "arrival_ts": seq * 600 * SECOND, **heard}
+
+    write_table(tmp_path, NODES, [{"site_id": "yard", "device_id": f"cam{n}", "ip": f"192.0.2.{n}"} for n in range(50)])
+    job, n_sightings, grow = DiscoveryStream(spark, feed, out, str(tmp_path)), [], peers.growing_rosters
+    monkeypatch.setattr(peers, "growing_rosters", lambda rows, by: n_sightings.append(rows.count()) or grow(rows, by))
+    for first in (0, 150):
+        deliver(job, [greeting(first + n, n % 50, n // 50) for n in range(150)])
+    deliver(job, [greeting(300, 7, 3), greeting(301, 8, 0)])
+
+    assert n_sightings == [150, 4]
+    assert dict(job.store.read(job.known_peers).groupBy("step_no").count().collect()) == {0: 150, 2: 1}
+    assert_holds(job.store.read(outputs.ROSTERS).where("seq >= 150"), [{"seq": 300, "n_peers": 4}])
+    check_one_day_is_read_alone(job.store, outputs.ROSTER_OUTBOX)
+
+
+def test_a_late_detection_is_counted_from_its_own_day_alone(spark, feed, out, monkeypatch):
+    job, scanned, merge = LabelCountStream(spark, feed, out), [], Store.merge
+    deliver(job, [sighting(day, "cam1", day * 86_400) for day in range(4)])
+    monkeypatch.setattr(Store, "merge", lambda *given: scanned.append(days_scanned(given[-1])) or merge(*given))
+    deliver(job, [sighting(4, "cam1", 2 * 86_400 + 1, delay=3 * 86_400)])
+
+    assert scanned == [{"1970-01-03"}]
+    counts = [{"minute_ts": day * 86_400 * SECOND, "n_people": 1 + (day == 2)} for day in range(4)]
+    assert_holds(job.store.read(outputs.label_counts_table(job.rules)), counts)

@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from sitewarden.sources import folders
 from sitewarden.sources import store as store_module
-from sitewarden.sources.store import Store, Table
-from tests.support import plan_of
+from sitewarden.sources.store import Store, Table, days_during
+from tests.support import days_scanned, plan_of
 
 SCHEMA = "site_id string, item int, value string"
 KEY, LAYOUT = ("site_id", "item"), {"dated_by": "ts", "kept_apart_by": ("site_id",)}
@@ -121,6 +122,14 @@ def test_an_append_looks_for_its_keys_only_in_its_own_days(store, frame, monkeyp
     assert re.search(r"PartitionFilters: [^\]]*>= 1970-01-03[^\]]*<= 1970-01-04", plans[0])
 
 
+def test_a_period_scans_only_the_days_that_it_touches(store, frame):
+    store.append(BY_SITE, frame(*[("a", item, "x") for item in range(4)]))
+    noon, midnight = datetime(1970, 1, 2, 12, tzinfo=UTC), datetime(1970, 1, 4, tzinfo=UTC)
+    periods = {(noon, midnight): "23", (None, noon): "12", (midnight, None): "4", (None, None): "1234"}
+    for period, days in periods.items():
+        assert days_scanned(store.read(BY_SITE, days_during(*period))) == {f"1970-01-0{day}" for day in days}
+
+
 def test_an_append_only_table_refuses_a_merge(store, frame):
     with pytest.raises(ValueError, match="append-only"):
         store.merge(PLAIN, frame(("a", 1, "x")))

@@ -149,6 +149,13 @@ def test_results_appear_as_the_stream_advances(job, table, stores, early_counts)
         (SiteStatusStream, STATUSES),
         (AlarmStream, outputs.TELEMETRY),
         (IntakeStream, outputs.TYPED_MESSAGES["agg"]),
+        (LabelCountStream, outputs.label_counts_table(RULES.local_rules)),
+        (DatasetFusionStream, outputs.RECEIVED_DATASETS),
+        (WeightAggregatorStream, outputs.AVERAGED_MODELS),
+        (WeightAggregatorStream, outputs.WEIGHTS_OUTBOX),
+        (ParamAggregatorStream, outputs.COMBINED_PARAMS),
+        (ParamAggregatorStream, outputs.PARAMS_OUTBOX),
+        (GateStream, outputs.GATE_DECISIONS),
     ],
 )
 def test_a_stream_writes_into_days_of_which_one_can_be_read_alone(job, table, stores):
@@ -157,6 +164,13 @@ def test_a_stream_writes_into_days_of_which_one_can_be_read_alone(job, table, st
     table_checks.check_one_day_is_read_alone(store, table)
 
 
+@pytest.mark.parametrize("job", CHECKS)
+def test_only_results_without_a_time_get_a_folder_per_micro_batch(job, stores):
+    root = Path(stores[job].result().root)
+    stepped = {folder.parent.relative_to(root).parts[0] for folder in root.rglob("step=*")}
+    assert stepped <= {"streams", POSE_RESULTS.name}
+
+
 @pytest.mark.parametrize("job", [IntakeStream])
 def test_a_table_of_the_file_sink_refuses_rows_that_its_readers_would_miss(job, stores, spark):
     with pytest.raises(ValueError, match="belongs to a stream"):
