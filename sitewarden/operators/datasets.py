@@ -87,10 +87,10 @@ def dataset_headers(messages: DataFrame) -> DataFrame:
     return outline(decode(messages, "dataset"), n_rows=F.size(dataset_elements()))
 
 
-def dataset_rows(messages: DataFrame) -> DataFrame:
+def dataset_rows(messages: DataFrame, *keep: str) -> DataFrame:
     """One row per row of each valid dataset, with a real timestamp and the labels that are on and off."""
-    rows = read_kind(messages, "dataset").select("*", F.posexplode(or_empty("rows")).alias("row_no", "row"))
-    return rows.select("seq", "row_no", *NODE, "sender", "row.*")
+    rows = read_kind(messages, "dataset", *keep).select("*", F.posexplode(or_empty("rows")).alias("row_no", "row"))
+    return rows.select("seq", "row_no", *NODE, "sender", "row.*", *keep)
 
 
 def label_history(messages: DataFrame) -> DataFrame:
@@ -146,9 +146,13 @@ def held_datasets(headers: DataFrame, commands: DataFrame, min_devices: int = MI
 
 
 def ready_rows(messages: DataFrame, held: DataFrame) -> DataFrame:
-    """The rows of the datasets that ready recordings hold, with ``run_seq`` and ``n_devices``."""
+    """The rows of the datasets that ready recordings hold, with ``run_seq`` and ``n_devices``.
+
+    Spark sizes up a join's sides by the compressed log, of which the unpacked rows are a large multiple. So messages
+    meet their recordings while still packed, and in a shuffle, which also spreads the unpacking by their true size.
+    """
     ready = materialize(held.where("ready").select("seq", "run_seq", "n_devices"))
-    return dataset_rows(messages.join(ready, "seq", "left_semi")).join(ready, "seq")
+    return dataset_rows(messages.join(ready.hint("shuffle_hash"), "seq"), "run_seq", "n_devices")
 
 
 def untimed(rows: DataFrame) -> DataFrame:

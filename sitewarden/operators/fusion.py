@@ -131,8 +131,9 @@ def with_node_status(fused: DataFrame, nodes: DataFrame, roster: Column | None =
             record(priority=rule["priority"], position=position, name=rule["rule_name"]),
         )
 
+    # Rules compress so well that Spark, going by the files, would broadcast those of a very large fleet.
     return (
-        fused.join(nodes.select(*NODE, "global_rules"), list(NODE), "left")
+        fused.join(nodes.select(*NODE, "global_rules").hint("shuffle_hash"), list(NODE), "left")
         .withColumn("_winner", F.array_min(F.transform("global_rules", entry)))
         .withColumns({"global_status": F.coalesce("_winner.name", F.lit(SAFE)), "priority": F.col("_winner.priority")})
         .drop("global_rules", "_winner")

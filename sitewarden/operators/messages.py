@@ -55,11 +55,11 @@ def decode(messages: DataFrame, *kinds: str) -> DataFrame:
     )
 
 
-def read_kind(messages: DataFrame, kind: str) -> DataFrame:
+def read_kind(messages: DataFrame, kind: str, *keep: str) -> DataFrame:
     """The valid messages of one kind, with the payload as that kind's columns. Other payloads are not parsed."""
     signature = ("sender", "sent_ts") if kind in BODY_FIELDS else ()
     valid = decode(messages, kind).where(F.isnull("reason"))
-    return valid.select(*LOG_IDS, *signature, *[value.alias(name) for name, value in _body(kind).items()])
+    return valid.select(*LOG_IDS, *keep, *signature, *[value.alias(name) for name, value in _body(kind).items()])
 
 
 def with_bodies(decoded: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
