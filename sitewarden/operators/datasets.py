@@ -188,6 +188,8 @@ def judge_under_rosters(fused: DataFrame, held: DataFrame, rosters: DataFrame, n
     devices = F.array_distinct(F.array_append(or_empty("roster.peers.peer_device_id"), F.col("device_id")))
     known = judged.select("run_seq", F.col("roster.seq").alias("roster_seq"), devices.alias("known"))
     rows = fused.withColumnRenamed("global_status", "fused_status").withColumnRenamed("labels", "matches")
-    return with_node_status(rows.join(known, "run_seq"), nodes, roster=F.col("known")).withColumns(
+    # The size of the compressed log says little about that of a roster per recording, so these are never broadcast.
+    rows = rows.join(known.hint("shuffle_hash"), "run_seq")
+    return with_node_status(rows, nodes, roster=F.col("known")).withColumns(
         {"n_known": F.size("known"), "changed": F.col("global_status") != F.col("fused_status")}
     )

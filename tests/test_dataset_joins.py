@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from sitewarden.operators import datasets, recordings
+from sitewarden.operators import datasets, peers, recordings
 from sitewarden.session import materialize
 from sitewarden.sources.inputs import MESSAGES, NODES, Inputs
 from tests.awkward_fleet import write_table
@@ -45,3 +45,11 @@ def test_neither_unpacked_rows_nor_rules_are_broadcast(inputs, held):
     fused = datasets.fuse_datasets(materialize(rows), inputs.read(NODES))
     assert "Broadcast" not in plan_of(fused)
     assert_holds(fused, FUSED)
+
+
+def test_judging_under_rosters_broadcasts_nothing(inputs, held):
+    log, nodes = inputs.read(MESSAGES), inputs.read(NODES)
+    fused = datasets.fuse_datasets(datasets.ready_rows(log, held), nodes)
+    judged = datasets.judge_under_rosters(fused, held, peers.logged_rosters(log), nodes)
+    assert "Broadcast" not in plan_of(judged)
+    assert_holds(judged, [{**row, "roster_seq": 0, "n_known": 2} for row in FUSED])
