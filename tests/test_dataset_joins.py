@@ -5,6 +5,7 @@ import json
 import pytest
 
 from sitewarden.operators import datasets, peers, recordings
+from sitewarden.plans.messaging import stream_fuse_datasets
 from sitewarden.session import materialize
 from sitewarden.sources.inputs import MESSAGES, NODES, Inputs
 from tests.awkward_fleet import write_table
@@ -53,3 +54,10 @@ def test_judging_under_rosters_broadcasts_nothing(inputs, held):
     judged = datasets.judge_under_rosters(fused, held, peers.logged_rosters(log), nodes)
     assert "Broadcast" not in plan_of(judged)
     assert_holds(judged, [{**row, "roster_seq": 0, "n_known": 2} for row in FUSED])
+
+
+def test_the_stream_broadcasts_none_of_the_datasets_that_it_reads_back(spark, inputs, monkeypatch):
+    unpacked, unpack = [], datasets.ready_rows
+    monkeypatch.setattr(datasets, "ready_rows", lambda *given: unpacked.append(unpack(*given)) or unpacked[-1])
+    assert_holds(stream_fuse_datasets(spark, inputs.folder), FUSED)
+    assert "Generate" not in plan_of(unpacked[-1]).partition("Broadcast")[2]
