@@ -1,11 +1,13 @@
 """Work on pixels: checking frames, cutting out regions and running a detector over them.
 
 Resizing, cropping and detecting are one pass in one task, so crops are never stored or shuffled. A task sorts its
-crops by shape as they come, and the detector gets those of one shape as one batch.
+crops by shape as they come, and the detector gets those of one shape as one batch. A crop's pixels are computed only
+when the detector asks for them.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -21,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sitewarden.functions.columns import all_of, holds
-from sitewarden.functions.pixels import resized_crop
+from sitewarden.functions.pixels import LazyCrop
 from sitewarden.functions.predictors import Detected, PredictorFactory, predict_all
 from sitewarden.operators.recordings import FRAME_IDS
 from sitewarden.operators.regions import PICTURE_SIZE, with_regions
@@ -36,17 +38,16 @@ _FLUSH_BYTES = 32 << 20
 
 
 class _Crop(NamedTuple):
-    """Pixels, and the x and y at which they were cut out of the working picture."""
+    """One region of a frame's working picture."""
 
     frame_id: int
     roi_id: int
-    pixels: np.ndarray
-    origin: tuple[int, int]
+    region: LazyCrop
 
     def to_picture(self, points: ArrayLike) -> np.ndarray:
         """Points of x, y and perhaps a confidence. One with a confidence of 0 was not found, and is not moved."""
-        moved = np.array(points, float)
-        moved[..., :2] += self.origin * (moved[..., 2:] != 0).all(axis=-1, keepdims=True)
+        moved, origin = np.array(points, float), (self.region.columns.start, self.region.rows.start)
+        moved[..., :2] += origin * (moved[..., 2:] != 0).all(axis=-1, keepdims=True)
         return moved
 
 
@@ -83,8 +84,9 @@ def crop_frames(frames: DataFrame, uploads: DataFrame, nodes: DataFrame) -> Data
     """Resize each sound frame to its camera's working size, and cut out each region in force."""
 
     def describe(crop: _Crop) -> tuple:
-        height, width, channels = crop.pixels.shape
-        return width, height, channels, crop.pixels.tobytes(), int(crop.pixels.sum(dtype=np.int64))
+        pixels = crop.region.pixels()
+        height, width, channels = pixels.shape
+        return width, height, channels, pixels.tobytes(), int(pixels.sum(dtype=np.int64))
 
     return _map_crops(frames, uploads, nodes, lambda: partial(map, describe), CROP_SCHEMA)
 
@@ -108,7 +110,7 @@ def run_detector(
 
     def start_task() -> Callable[[list[_Crop]], Iterable[tuple]]:
         predictor = load_predictor()
-        return lambda crops: map(describe, crops, predict_all(predictor, [crop.pixels for crop in crops]))
+        return lambda crops: map(describe, crops, predict_all(predictor, [crop.region for crop in crops]))
 
     return _map_crops(frames, uploads, nodes, start_task, POSE_RESULTS.schema)
 
@@ -139,15 +141,15 @@ def _crops(batches: Iterator[pa.RecordBatch]) -> Iterator[_Crop]:
             picture = np.frombuffer(frame["pixels"], np.uint8).reshape([frame[size] for size in FRAME_SIZE])
             for region in frame["regions"]:
                 spans = range(region["x1"], region["x2"]), range(region["y1"], region["y2"])
-                pixels = resized_crop(picture, *[frame[name] for name in PICTURE_SIZE], *spans)
-                yield _Crop(frame["frame_id"], region["roi_id"], pixels, (region["x1"], region["y1"]))
+                crop = LazyCrop(picture, *[frame[name] for name in PICTURE_SIZE], *spans)
+                yield _Crop(frame["frame_id"], region["roi_id"], crop)
 
 
 def _by_shape(crops: Iterator[_Crop]) -> Iterator[list[_Crop]]:
     buckets, n_bytes = defaultdict(list), 0
     for crop in crops:
-        buckets[crop.pixels.shape].append(crop)
-        n_bytes += crop.pixels.size
+        buckets[crop.region.shape].append(crop)
+        n_bytes += max(math.prod(crop.region.shape), crop.region.picture.size)
         if n_bytes >= _FLUSH_BYTES:
             yield from buckets.values()
             buckets, n_bytes = defaultdict(list), 0

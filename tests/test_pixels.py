@@ -9,8 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
-from sitewarden.functions.pixels import resized_crop
-from sitewarden.functions.predictors import Detected, FilterDetector, HotSpotDetector, OnnxPoseDetector
+from sitewarden.functions.pixels import LazyCrop, resized_crop
+from sitewarden.functions.predictors import (
+    Detected,
+    FilterDetector,
+    HotSpotDetector,
+    MarkerPoseDetector,
+    OnnxPoseDetector,
+    predict_all,
+)
 from sitewarden.jobs.cameras import run_inference
 from sitewarden.operators.frames import run_detector
 from sitewarden.sources.inputs import FRAMES, NODES, POSE_RESULTS, ROI_UPLOADS, Inputs
@@ -58,6 +65,30 @@ def test_a_batch_of_crops_gives_what_each_gives_alone(crops):
     assert HotSpotDetector(100).predict_batch(crops) == list(map(HotSpotDetector(100), crops))
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.integers(0, 10_000), st.integers(1, 60), st.integers(1, 60), st.integers(1, 255), st.integers(0, 255))
+def test_a_lazy_crop_gives_the_findings_of_all_its_pixels(seed, width, height, threshold, saturation):
+    rng = np.random.default_rng(seed)
+    picture = rng.integers(0, 256, (*rng.integers(1, 10, 2), 3), np.uint8)
+    spans = [range(*sorted(rng.choice(size + 1, 2, replace=False))) for size in (width, height)]
+    crop = LazyCrop(picture, width, height, *spans)
+    for detector in (HotSpotDetector(threshold), MarkerPoseDetector(threshold, saturation)):
+        np.testing.assert_equal(detector.predict_enlarged(crop), detector(crop.pixels()))
+
+
+def test_a_person_is_found_without_enlarging_the_background():
+    picture = np.full((36, 64, 3), 40, np.uint8)
+    picture[10:25, 40:45, 0], picture[15, 41, 1:] = 230, (16 * 9, 255)
+    crop = LazyCrop(picture, 1920, 1080, range(1920), range(1080))
+    tracemalloc.start()
+    (found,) = predict_all(MarkerPoseDetector(), [crop])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_equal(found, MarkerPoseDetector()(crop.pixels()))
+    assert found.keypoints[0, 9, 2] == 1
+    assert peak < crop.pixels().size / 5
+
+
 @settings(deadline=None)
 @given(st.integers(0, 1000), st.integers(1, 14), st.integers(1, 4))
 def test_tiles_give_the_boxes_of_the_whole_picture(seed, height, tile_rows):
