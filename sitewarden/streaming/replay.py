@@ -11,6 +11,8 @@ from sitewarden.sources.store import Store
 from sitewarden.streaming.job import FeedJob
 
 DEFAULT_PIECES = 3
+# A piece of a log in time order is written by few tasks. Small row groups let all the cores share in reading it.
+ROW_GROUP_BYTES = 4 << 20
 
 
 def replay(job: FeedJob, log: DataFrame, n_pieces: int = DEFAULT_PIECES) -> Store:
@@ -21,5 +23,6 @@ def replay(job: FeedJob, log: DataFrame, n_pieces: int = DEFAULT_PIECES) -> Stor
     for piece_no, period in enumerate(successive_periods(log, n_pieces, job.clock)):
         if piece_no:
             job.catch_up(max_lag=timedelta(0))
-        period.of(log, job.clock).write.parquet(job.feed_dir, mode="append")
+        writer = period.of(log, job.clock).write.option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.parquet(job.feed_dir, mode="append")
     return job.finish()

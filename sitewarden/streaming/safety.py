@@ -24,6 +24,9 @@ from sitewarden.streaming.job import Step, StreamJob
 _MINUTE = timedelta(minutes=1)
 _LEDGER_COLUMNS = "seq bigint, arrival_ts timestamp, step_no int"
 
+# The cuts of up to this many cameras (some 50 MB) are broadcast, which spares their detections a shuffle.
+BROADCAST_CAMERAS = 500_000
+
 
 class _OnceEachStream(StreamJob):
     """A job that labels each distinct detection once, in whatever order and however late its copies come.
@@ -162,18 +165,22 @@ class AlarmStream(StreamJob):
         if step.is_last:
             batch = batch.unionByName(tails.final_tails(self.spark, self.checkpoint_dir), allowMissingColumns=True)
         late = is_late(self.max_delay)
-        found = Figures(n_rows=F.count("*"), n_late=F.count_if(late))
+        found = Figures(n_rows=F.count("*"), n_late=F.count_if(late), n_cameras=F.count("cut_us"))
         batch = materialize(found.of(batch))
-        writes = self._settle(batch) if found["n_rows"] else {}
+        # A stateful stream's session has no adaptive execution: no busy camera is split there, and every task writes a
+        # file for every day. A union belongs to the session of its first part.
+        batch = self.spark.createDataFrame([], batch.schema).limit(0).union(batch)
+        writes = self._settle(batch, found["n_cameras"]) if found["n_rows"] else {}
         if found["n_late"]:
             writes[outputs.LATE_DETECTIONS] = batch.where(late).dropDuplicates(["seq"])
         step.write(writes)
 
-    def _settle(self, batch: DataFrame) -> dict[Table, DataFrame]:
+    def _settle(self, batch: DataFrame, n_cameras: int) -> dict[Table, DataFrame]:
         """The records of the ticks between each camera's two cuts, and the detections delivered behind the first."""
         earlier, time = batch.where(F.col("cut_us").isNotNull()), F.unix_micros("ts")
         punctual = DETECTIONS.conform(batch.where(~is_late(self.max_delay)))
-        known = punctual.join(earlier.select(*NODE, "earlier_cut_us", "cut_us"), list(NODE))
+        cuts = earlier.select(*NODE, "earlier_cut_us", "cut_us")
+        known = punctual.join(cuts.hint("broadcast" if n_cameras <= BROADCAST_CAMERAS else "shuffle_hash"), list(NODE))
         known = known.unionByName(tails.detections_of(earlier), allowMissingColumns=True)
         is_new, is_held = time >= F.col("earlier_cut_us"), F.isnull("arrival_ts")
         found = Figures(n_new=F.count_if(is_new), n_behind=F.count_if(~is_new & ~is_held))

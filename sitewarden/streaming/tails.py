@@ -5,8 +5,8 @@ detection can join them, and the others are *open*. The *tail* is the open ticks
 all that later alarms depend on. Its size follows the frame rate and any lead of the frame clock, not the feed's length.
 
 The tail of a whole is the tail of its parts' tails. So every task reduces its own rows before the shuffle, and a busy
-camera brings no more to the state store than a tail per task. Only cameras that deliver, or whose timer fires, are
-written.
+camera brings no more to the state store than a tail each time that a task hands on what it has gathered. Only cameras
+that deliver, or whose timer fires, are written.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ _STATE = "earlier_cut_us bigint, ts_us array<bigint>, person array<string>"
 _TAILS = f"{NODE_COLUMNS}, {_STATE}, cut_us bigint"
 # The time of a row that moves the cut but makes no tick.
 _NO_TICK = -(2**62)
+# A task hands on the tails that it has gathered once they take up this many bytes.
+_FLUSH_BYTES = 32 << 20
 
 # Frame times, each with a person as JSON or else with an empty string.
 Tail = set[tuple[int, str]]
@@ -52,12 +54,13 @@ def earlier_tails(feed: DataFrame, n_settled: int, max_delay: timedelta, max_lag
         F.when(is_person, F.struct(*_PERSON_FIELDS)).alias("person"),
         F.ifnull(F.unix_micros("arrival_ts") - micros(max_delay), F.lit(_NO_TICK)).alias("cut_us"),
     )
-    reduced = rows.mapInArrow(partial(_tails_of_task, n_settled), rows.schema.toNullable())
+    reduced = rows.mapInArrow(partial(_tails_of_task, n_settled), rows.schema.toNullable().add("is_first", "boolean"))
 
-    # Spark drops rows from behind the watermark. So each row goes on without an event time, and a copy brings it.
+    # Spark drops rows from behind the watermark. So each row goes on without an event time, and a copy of a tail's
+    # first row brings it.
     arrival = F.timestamp_micros(F.col("cut_us") + micros(max_delay))
     moves_watermark = arrival.between(F.timestamp_micros(F.lit(0)), F.current_timestamp()) & F.lit(max_lag is not None)
-    event_times = F.array_distinct(F.array(F.lit(None), F.when(moves_watermark, arrival)))
+    event_times = F.array_distinct(F.array(F.lit(None), F.when(F.col("is_first") & moves_watermark, arrival)))
     person = F.ifnull(F.to_json("person"), F.lit("")).alias("person")
     return (
         reduced.select(*NODE, "ts_us", person, "cut_us", F.explode(event_times).alias("event_time"))
@@ -91,8 +94,18 @@ def _tails_of_task(n_settled: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         tables.append(pa.table(batch))
         if sum(map(len, tables)) >= 2 * len(tables[0]):
             tables = [_tails_of(pa.concat_tables(tables), n_settled)]
+        if tables[0].nbytes >= _FLUSH_BYTES:
+            yield from _handed_on(tables, n_settled)
+            tables = []
     if tables:
-        yield from _tails_of(pa.concat_tables(tables), n_settled).to_batches()
+        yield from _handed_on(tables, n_settled)
+
+
+def _handed_on(tables: list[pa.Table], n_settled: int) -> list[pa.RecordBatch]:
+    """The tails of some rows, with one row of each marked ``is_first``."""
+    kept = _tails_of(pa.concat_tables(tables), n_settled)
+    is_first = ~kept.select(list(NODE)).to_pandas().duplicated()
+    return kept.append_column("is_first", pa.array(is_first, pa.bool_())).to_batches()
 
 
 def _tails_of(table: pa.Table, n_settled: int) -> pa.Table:
@@ -109,6 +122,7 @@ def _tails_of(table: pa.Table, n_settled: int) -> pa.Table:
 
 def _advancing(n_settled: int, delay_us: int) -> Callable[..., Iterator[pd.DataFrame]]:
     """The state function, which folds the tasks' tails into a camera's stored one and gives out the latter."""
+    columns = pd.Index([*NODE, "earlier_cut_us", "ts_us", "person", "cut_us"])
 
     def advance(camera: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         earlier_cut, times, people = state.get if state.exists else (_NO_TICK + 1, [], [])
@@ -118,7 +132,7 @@ def _advancing(n_settled: int, delay_us: int) -> Callable[..., Iterator[pd.DataF
             # The cut goes no further than it must, so a camera that returns loses only rows up to these ticks.
             cut = max([cut, *(time + 1 for time in times if time + delay_us < watermark_ms * 1000)])
         for part in parts:
-            arrived = zip(part["ts_us"].tolist(), part["person"], strict=True)
+            arrived = zip(part["ts_us"].tolist(), part["person"].tolist(), strict=True)
             cut = max([cut, *part["cut_us"].tolist()])
             tail = _trimmed(tail | {row for row in arrived if row[0] >= earlier_cut}, cut, n_settled)
 
@@ -127,8 +141,8 @@ def _advancing(n_settled: int, delay_us: int) -> Callable[..., Iterator[pd.DataF
         first_open = next((time for time, _ in kept if time >= cut), None)
         if first_open is not None:
             state.setTimeoutTimestamp(max((first_open + delay_us) // 1000, watermark_ms, 1))
-        columns = [*NODE, "earlier_cut_us", "ts_us", "person", "cut_us"]
-        yield pd.DataFrame([(*camera, earlier_cut, list(times), list(people), cut)], columns=columns)
+        # Left to infer its types, a frame of one row takes longer to build and to join to others than all the above.
+        yield pd.DataFrame([(*camera, earlier_cut, list(times), list(people), cut)], columns=columns, dtype=object)
 
     return advance
 

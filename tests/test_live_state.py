@@ -62,6 +62,22 @@ def test_a_task_keeps_exactly_the_tails_however_its_rows_are_batched(rows):
     assert sorted(tuple(row.values()) for row in kept.to_pylist()) == sorted(expected)
 
 
+def test_a_task_hands_on_large_tails_early_and_marks_one_row_of_each(monkeypatch):
+    monkeypatch.setattr(tails, "_FLUSH_BYTES", 1)
+    same = {"site_id": "yard", "cut_us": 0, "person": 0, "person_id": 0}
+    table = pa.Table.from_pylist([{**same, "device_id": "ab"[n % 2], "ts_us": n} for n in range(8)])
+    parts = list(tails._tails_of_task(2, iter(table.to_batches(4))))
+    assert [part["is_first"].to_pylist() for part in parts] == [[True, True, False, False]] * 2
+    assert pa.Table.from_batches(parts).drop_columns("is_first") == table
+
+
+def test_a_micro_batch_of_alarms_writes_one_file_for_a_day(spark, tmp_path, feed, out):
+    job = AlarmStream(spark, feed, out)
+    deliver(job, [sighting(n, f"cam{n % 20}", 10 * n) for n in range(100)])
+    assert job.store.read(outputs.TELEMETRY).where("status").count() == 80
+    assert len(list((tmp_path / "out" / outputs.TELEMETRY.name).glob("*/*.parquet"))) == 1
+
+
 def test_a_busy_camera_writes_one_short_tail_and_leaves_the_fleet_alone(spark, feed, out):
     job = AlarmStream(spark, feed, out)
     fleet = [sighting(n, f"cam{n}", 0) for n in range(100)]
