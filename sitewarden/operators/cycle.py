@@ -5,6 +5,9 @@ A node's *standing* is the model that it runs, that model's score, and whether i
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -86,17 +89,17 @@ def run_models(models: DataFrame, tensors: DataFrame, images: DataFrame, network
     schema = to_arrow_schema(StructType.fromDDL(_FOUND_BOXES))
 
     def run(shard: pa.Table, chunks: pa.Table) -> pa.Table:
-        if not chunks.num_rows:
+        if not chunks.num_rows or not shard.num_rows:
             return schema.empty_table()
-        predict, rows = network(_assemble(chunks)), []
-        for image in shard.to_pylist():
+        predict, parts = network(_assemble(chunks)), []
+        for image_no, image in enumerate(shard.select(["pixels", *FRAME_SIZE]).to_pylist()):
             found = predict(np.frombuffer(image["pixels"], np.uint8).reshape([image[size] for size in FRAME_SIZE]))
-            corners, extent = np.reshape(found.boxes, (-1, 2, 2)), (image["width"], image["height"])
-            ids = (image["site_id"], image["model_id"], image["image_id"])
-            for box_no, (low, high) in enumerate(corners):
-                box = (*(low + high) / 2 / extent, *(high - low) / extent)
-                rows.append((*ids, box_no, int(found.classes[box_no]), *box, float(found.scores[box_no])))
-        return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
+            (low, high), extent = np.reshape(found.boxes, (-1, 2, 2)).swapaxes(0, 1), (image["width"], image["height"])
+            ids = np.full(len(low), image_no), np.arange(len(low)), np.asarray(found.classes, int)
+            box = (*((low + high) / 2 / extent).T, *((high - low) / extent).T)
+            parts.append((*ids, *box, np.asarray(found.scores, float)))
+        image_nos, *columns = map(np.concatenate, zip(*parts, strict=True))
+        return pa.table([*shard.select([*MODEL, "image_id"]).take(image_nos).columns, *columns], schema=schema)
 
     boxes = cogroup_in_shards(pictures, weights, MODEL, "image_id", IMAGES_PER_TASK).applyInArrow(run, _FOUND_BOXES)
     return boxes.withColumn("seq", F.struct(*MODEL, "image_id", "box_no"))
@@ -159,10 +162,11 @@ def _deafness(kind: str) -> Column:
 
 def _assemble(chunks: pa.Table) -> dict[str, np.ndarray]:
     """A model's complete tensors, each put together from its chunks."""
-    weights = {}
-    for name, parts in chunks.to_pandas().sort_values("chunk").groupby("tensor"):
-        lists = [*parts["float_values"].dropna(), *parts["int_values"].dropna()]
-        shape = parts["shape"].iloc[0]
-        if lists and (shape >= 0).all() and sum(map(len, lists)) == shape.prod():
+    ordered, weights = chunks.sort_by([("tensor", "ascending"), ("chunk", "ascending")]), {}
+    columns = [ordered[name].to_numpy() for name in ("tensor", "shape", "float_values", "int_values")]
+    for name, parts in groupby(zip(*columns, strict=True), itemgetter(0)):
+        _, (shape, *_), floats, integers = zip(*parts, strict=True)
+        lists = [values for values in (*floats, *integers) if values is not None]
+        if name is not None and lists and (shape >= 0).all() and sum(map(len, lists)) == shape.prod():
             weights[name] = np.concatenate(lists).reshape(shape.astype(int))
     return weights
