@@ -125,7 +125,9 @@ def average_precision(predictions: DataFrame, truth: DataFrame, min_overlap: flo
     group = [*MODEL, "class_id"]
     truth = materialize(truth)
     classes = truth.groupBy("site_id", "class_id").agg(F.count("*").alias("n_true"))
-    matches = join_summary(match_predictions(predictions, truth, min_overlap), classes, ["site_id", "class_id"])
+    # A class without true boxes has no average precision, so its predictions need no matching.
+    counted = join_summary(predictions, classes, ["site_id", "class_id"], "left_semi")
+    matches = join_summary(match_predictions(counted, truth, min_overlap), classes, ["site_id", "class_id"])
     doubt = -F.col("confidence")
     ranked = preceding(
         materialize(matches),

@@ -195,3 +195,19 @@ def test_a_late_merge_reads_only_the_devices_sites_and_times_that_it_needs(spark
 def test_frames_without_sound_pixels_never_reach_python(spark, awkward):
     plan = plan_of(frames.inspect_frames(Inputs(spark, awkward.folder).read(FRAMES)))
     assert re.search(r"ArrowEvalPython .*\n(.*Project .*\n)?.*Filter .*pixels", plan)
+
+
+def test_only_predictions_of_classes_with_true_boxes_are_matched(spark, monkeypatch):
+    box = ["'yard' AS site_id", "'i' AS image_id", *[f"0.5D AS {name}" for name in ("cx", "cy", "w", "h")]]
+    truth = spark.range(1).selectExpr(*box, "'i.txt' AS file_path", "1 AS line_no", "0 AS class_id")
+    found = ["id AS seq", "if(id < 40, 'right', 'astray') AS model_id", "int(id) AS class_id", "0.9D AS confidence"]
+    n_matched, match = [], scoring.match_predictions
+
+    def counting(predictions, *rest):
+        n_matched.append(predictions.count())
+        return match(predictions, *rest)
+
+    monkeypatch.setattr(scoring, "match_predictions", counting)
+    scores = scoring.mean_average_precision(spark.range(80).selectExpr(*box, *found), truth)
+    assert_holds(scores, [{"model_id": "right", "map50": 1.0}, {"model_id": "astray", "map50": 0.0}])
+    assert n_matched == [1]
