@@ -103,9 +103,12 @@ class Store:
             table.conform(changes.where(~F.col("removed")))
         )
 
-    def matching(self, table: Table, keys: DataFrame, days: Column | None = None) -> DataFrame:
-        """The current rows of ``table`` that have one of ``keys``, which lists values of some key columns."""
-        return rows_with(self.read(table, days), keys)
+    def matching(self, table: Table, keys: DataFrame, days: Column | None = None, are_many: bool = False) -> DataFrame:
+        """The current rows of ``table`` that have one of ``keys``, which lists values of some key columns.
+
+        Keys that ``are_many`` are shuffled, however small Spark takes them to be.
+        """
+        return rows_with(self.read(table, days), keys, are_many)
 
     def append(self, table: Table, rows: DataFrame, are_new: bool = False) -> None:
         """Add the rows whose key is not stored yet, or all if they ``are_new``. ``rows`` must hold each key once."""
@@ -134,7 +137,8 @@ class Store:
         """
         changes = table.conform(rows).withColumn("removed", F.lit(False))
         if replacing is not None:
-            gone = _without_keys_of(self.matching(table, replacing), rows, table.key)
+            # As a broadcast, the keys of all new rows would take several times the bytes that Spark goes by.
+            gone = _without_keys_of(self.matching(table, replacing, are_many=True), rows.hint("merge"), table.key)
             changes = changes.unionByName(gone.withColumn("removed", F.lit(True)))
         snapshot = self._snapshot(table)
         revision = max(folders.numbered_subfolders(self.spark, snapshot, "revision"), default=0) + 1
@@ -222,12 +226,13 @@ def days_since(rows: DataFrame, time: str) -> Column:
     return F.col(DAY) >= F.date_from_unix_date(F.lit(first))
 
 
-def rows_with(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``rows`` that agree with a row of ``keys`` in all its columns.
+def rows_with(rows: DataFrame, keys: DataFrame, are_many: bool = False) -> DataFrame:
+    """The ``rows`` that agree with a row of ``keys`` in all its columns. Keys that ``are_many`` are never broadcast.
 
     The range of the keys goes down to the scan, so files of long-settled history are skipped.
     """
-    return rows.where(in_range_of(keys)).join(keys, keys.columns, "left_semi")
+    wanted = keys.hint("shuffle_hash") if are_many else keys
+    return rows.where(in_range_of(keys)).join(wanted, keys.columns, "left_semi")
 
 
 def in_range_of(keys: DataFrame) -> Column:

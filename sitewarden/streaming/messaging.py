@@ -62,7 +62,11 @@ class DiscoveryStream(StreamJob):
 
 
 class DatasetFusionStream(StreamJob):
-    """Fuse a recording as soon as its node holds enough datasets, and again whenever it gets another."""
+    """Fuse a recording as soon as its node holds enough datasets, and again whenever it gets another.
+
+    Both sides of each join grow with the fleet or the micro-batch, and Spark sizes them up by the compressed feed.
+    So they meet in shuffles, and none is gathered on Spark's driver for a broadcast.
+    """
 
     source = MESSAGES
     # Only a node's latest recording can get more datasets, so its START and its datasets' headers are carried.
@@ -87,21 +91,24 @@ class DatasetFusionStream(StreamJob):
         carried, arrived = step.carried(self.open_headers), materialize(datasets.dataset_headers(batch))
         headers = carried.union(self.open_headers.conform(arrived))
         commands = step.carried(self.open_starts).union(self.open_starts.conform(recordings.commands(batch)))
+        commands = materialize(commands)
         held = materialize(datasets.held_datasets(headers, commands, self.min_devices))
-        newly_held = materialize(held.join(carried, "seq", "left_anti"))
+        newly_held = materialize(held.join(carried.hint("shuffle_hash"), "seq", "left_anti"))
         starts = latest_arrivals(commands.where(F.col("command") == recordings.START))
-        still_open = held.join(starts.select(F.col("seq").alias("run_seq")), "run_seq")
+        still_open = held.join(starts.select(F.col("seq").alias("run_seq")).hint("shuffle_hash"), "run_seq")
+        open_headers = headers.join(still_open.hint("shuffle_hash"), "seq", "left_semi")
         step.write(
             {
-                outputs.RECEIVED_DATASETS: batch.join(newly_held, "seq", "left_semi"),
+                outputs.RECEIVED_DATASETS: batch.join(newly_held.hint("shuffle_hash"), "seq", "left_semi"),
                 outputs.REJECTED_MESSAGES: messages.rejected(arrived),
             },
-            carry={self.open_starts: starts, self.open_headers: headers.join(still_open, "seq", "left_semi")},
+            carry={self.open_starts: starts, self.open_headers: open_headers},
         )
 
         changed_runs = newly_held.where("ready").select("run_seq")
-        changed = held.join(changed_runs, "run_seq", "left_semi")
-        received = self.store.matching(outputs.RECEIVED_DATASETS, changed.select("seq"), days_of(changed, "arrival_ts"))
+        changed = materialize(held.join(changed_runs.hint("shuffle_hash"), "run_seq", "left_semi"))
+        days = days_of(changed, "arrival_ts")
+        received = self.store.matching(outputs.RECEIVED_DATASETS, changed.select("seq"), days, are_many=True)
         rows = datasets.ready_rows(received, changed)
         fused = materialize(datasets.fuse_datasets(materialize(rows), self.inputs.read(NODES), self.tolerance))
         self.store.merge(outputs.FUSED_DATASETS, fused, replacing=changed_runs)

@@ -1,15 +1,18 @@
 """Datasets, rules and rosters are far larger than their files, so fusing must not take them through the driver."""
 
 import json
+from datetime import UTC, datetime
 
 import pytest
 
 from sitewarden.operators import datasets, peers, recordings
 from sitewarden.plans.messaging import stream_fuse_datasets
 from sitewarden.session import materialize
+from sitewarden.sources import outputs
 from sitewarden.sources.inputs import MESSAGES, NODES, Inputs
+from sitewarden.streaming.messaging import DatasetFusionStream
 from tests.awkward_fleet import write_table
-from tests.support import assert_holds, plan_of
+from tests.support import assert_holds, plan_of, with_settings
 
 CAMERAS = ("cam1", "cam2", "cam3")
 FUSED = [{"run_seq": 1, "row_no": n, "n_devices": 3, "n_flags": 3} for n in range(50)]
@@ -61,3 +64,18 @@ def test_the_stream_broadcasts_none_of_the_datasets_that_it_reads_back(spark, in
     monkeypatch.setattr(datasets, "ready_rows", lambda *given: unpacked.append(unpack(*given)) or unpacked[-1])
     assert_holds(stream_fuse_datasets(spark, inputs.folder), FUSED)
     assert "Generate" not in plan_of(unpacked[-1]).partition("Broadcast")[2]
+
+
+def test_the_stream_fuses_and_revises_a_recording_without_any_broadcast(spark, inputs, tmp_path, out):
+    # A made-up second dataset of cam2, which covers only the first 20 of the 50 instants.
+    rows = [{"ts": f"2026-03-02 00:00:{second:02}", "fall_cam2": 0} for second in range(20)]
+    payload = json.dumps({"id": "cam2", "ts": 2.0, "labelled_df": rows})
+    newer = (5, "yard", "cam1", datetime(2026, 3, 9, tzinfo=UTC), "192_0_2_2/dataset", payload)
+    stream = DatasetFusionStream(spark, str(tmp_path / "feed"), out, inputs.folder)
+    # Spark still chooses its joins as usual, but any broadcast among them fails.
+    with with_settings(spark, {"spark.sql.maxBroadcastTableSize": "1b"}):
+        inputs.read(MESSAGES).write.parquet(stream.feed_dir)
+        stream.catch_up()
+        assert_holds(stream.store.read(outputs.FUSED_DATASETS), FUSED)
+        spark.createDataFrame([newer], MESSAGES.schema).write.parquet(stream.feed_dir, mode="append")
+        assert_holds(stream.finish().read(outputs.FUSED_DATASETS), [{**row, "n_flags": 2} for row in FUSED[:20]])
