@@ -3,6 +3,7 @@
 A camera's *cut* lies ``max_delay`` before its latest arrival. Ticks before the cut are *settled*, as no punctual
 detection can join them, and the others are *open*. The *tail* is the open ticks and the last few settled ones, which is
 all that later alarms depend on. Its size follows the frame rate and any lead of the frame clock, not the feed's length.
+The people of a settled tick have been reported, so the tail says of it only whether it was a hit.
 
 The tail of a whole is the tail of its parts' tails. So every task reduces its own rows before the shuffle, and a busy
 camera brings no more to the state store than a tail each time that a task hands on what it has gathered. Only cameras
@@ -33,6 +34,8 @@ _STATE = "earlier_cut_us bigint, ts_us array<bigint>, person array<string>"
 _TAILS = f"{NODE_COLUMNS}, {_STATE}, cut_us bigint"
 # The time of a row that moves the cut but makes no tick.
 _NO_TICK = -(2**62)
+# What stands for all the people of a settled hit.
+_HIT = f'{{"seq":0,"label_type":"{PERSON}"}}'
 # A task hands on the tails that it has gathered once they take up this many bytes.
 _FLUSH_BYTES = 32 << 20
 
@@ -61,10 +64,16 @@ def earlier_tails(feed: DataFrame, n_settled: int, max_delay: timedelta, max_lag
     arrival = F.timestamp_micros(F.col("cut_us") + micros(max_delay))
     moves_watermark = arrival.between(F.timestamp_micros(F.lit(0)), F.current_timestamp()) & F.lit(max_lag is not None)
     event_times = F.array_distinct(F.array(F.lit(None), F.when(F.col("is_first") & moves_watermark, arrival)))
-    person = F.ifnull(F.to_json("person"), F.lit("")).alias("person")
+    is_open, is_hit = F.col("ts_us") >= F.col("cut_us"), F.col("person_id").isNotNull()
+    person = F.ifnull(F.when(is_open, F.to_json("person")).when(is_hit, _HIT), F.lit("")).alias("person")
+    timed = reduced.select(*NODE, "ts_us", person, "cut_us", F.explode(event_times).alias("event_time"))
+    timed = timed.withWatermark("event_time", f"{micros(max_lag or timedelta(0))} microseconds")
+
+    # Each camera's rows are converted to pandas on their own, where a timestamp takes longer than all other columns
+    # together. Timers need the event time, which Spark knows by its metadata, so it goes on as plain microseconds.
+    event_us = F.unix_micros("event_time").alias("event_us", metadata=timed.schema["event_time"].metadata)
     return (
-        reduced.select(*NODE, "ts_us", person, "cut_us", F.explode(event_times).alias("event_time"))
-        .withWatermark("event_time", f"{micros(max_lag or timedelta(0))} microseconds")
+        timed.select(*NODE, "ts_us", "person", "cut_us", event_us)
         .groupBy(*NODE)
         .applyInPandasWithState(
             _advancing(n_settled, micros(max_delay)), _TAILS, _STATE, "append", GroupStateTimeout.EventTimeTimeout
@@ -79,7 +88,7 @@ def final_tails(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
 
 
 def detections_of(tails: DataFrame) -> DataFrame:
-    """The detections in ``tails``, with their cameras' two cuts. Of one that is no person only the time is left."""
+    """The detections in ``tails``, with their cameras' two cuts. Only the people of open ticks have their details."""
     fields = StructType([field for field in DETECTIONS.struct if field.name in _PERSON_FIELDS])
     person = F.from_json(F.nullif("person", F.lit("")), fields)
     rows = tails.select(*NODE, "earlier_cut_us", "cut_us", F.inline(F.arrays_zip("ts_us", "person")))
@@ -131,12 +140,14 @@ def _advancing(n_settled: int, delay_us: int) -> Callable[..., Iterator[pd.DataF
         if state.hasTimedOut:
             # The cut goes no further than it must, so a camera that returns loses only rows up to these ticks.
             cut = max([cut, *(time + 1 for time in times if time + delay_us < watermark_ms * 1000)])
-        for part in parts:
-            arrived = zip(part["ts_us"].tolist(), part["person"].tolist(), strict=True)
-            cut = max([cut, *part["cut_us"].tolist()])
-            tail = _trimmed(tail | {row for row in arrived if row[0] >= earlier_cut}, cut, n_settled)
-
-        kept = sorted(_trimmed(tail, cut, n_settled))
+            tail = _trimmed(tail, cut, n_settled)
+        else:
+            for part in parts:
+                arrived = zip(part["ts_us"].tolist(), part["person"].tolist(), strict=True)
+                cut = max([cut, *part["cut_us"].tolist()])
+                tail = _trimmed(tail | {row for row in arrived if row[0] >= earlier_cut}, cut, n_settled)
+
+        kept = sorted(tail)
         state.update((cut, [time for time, _ in kept], [person for _, person in kept]))
         first_open = next((time for time, _ in kept if time >= cut), None)
         if first_open is not None:
@@ -149,4 +160,9 @@ def _advancing(n_settled: int, delay_us: int) -> Callable[..., Iterator[pd.DataF
 
 def _trimmed(tail: Tail, cut: int, n_settled: int) -> Tail:
     oldest = min(sorted({time for time, _ in tail if time < cut})[-n_settled:], default=cut)
-    return {row for row in tail if row[0] >= oldest}
+    return {(time, person if time >= cut else _settled(person)) for time, person in tail if time >= oldest}
+
+
+def _settled(person: str) -> str:
+    """What is kept of a person once the tick is settled. One without a ``seq`` makes no hit."""
+    return _HIT if person.startswith('{"seq":') else ""

@@ -99,6 +99,31 @@ def test_people_come_out_of_the_state_store_as_they_went_in(spark, feed, out):
     assert_holds(job.finish().read(outputs.TELEMETRY), rows_of(at_once))
 
 
+def test_settled_ticks_keep_only_whether_they_were_hits(spark, feed, out):
+    def people(*sightings):
+        return [sighting(seq, "cam1", second, keypoints=[[1.5, 2.5, 0.5]] * 17) for seq, second in sightings]
+
+    job = AlarmStream(spark, feed, out, hold=3)
+    deliver(job, people((1, 0), (1, 0), (2, 0), (None, 1), (3, 100), (3, 100), (None, 100), (None, 101)))
+    deliver(job, [*[sighting(second, "cam1", second, "none") for second in (200, 201, 202)], *people((4, 203))])
+    stored = tails.final_tails(spark, job.checkpoint_dir).first()
+    ticks = [(time // SECOND, person) for time, person in zip(stored.ts_us, stored.person, strict=True) if person]
+    assert ticks[:-1] == [(0, tails._HIT), (100, tails._HIT)]
+    assert "keypoints" in ticks[-1][1]
+
+    at_once, _ = alarms.continued_telemetry(spark.read.schema(DETECTIONS.schema).parquet(feed), hold=3)
+    assert [row.ts for row in rows_of(at_once.where("kind = 'off'"))] == [202 * SECOND]
+    assert_holds(job.finish().read(outputs.TELEMETRY), rows_of(at_once))
+
+
+def test_no_timestamp_is_converted_for_the_state_function(spark, feed, monkeypatch):
+    handed, rows = [], spark.readStream.schema(DETECTIONS.schema).parquet(feed)
+    group_by = type(rows).groupBy
+    monkeypatch.setattr(type(rows), "groupBy", lambda *given: handed.extend(given[0].dtypes) or group_by(*given))
+    tails.earlier_tails(rows, 11, timedelta(minutes=1), timedelta(0))
+    assert {kind for _, kind in handed} == {"string", "bigint"}
+
+
 def test_a_timer_releases_a_silent_camera_and_a_clock_in_the_future_fires_none(spark, feed, out):
     job, max_lag = AlarmStream(spark, feed, out), timedelta(minutes=5)
 
