gate_fresh_averages: stop reshuffling weights and images

Symptom: The gate wrote and read 966 MB of shuffle for 21 MB of input at ten times sf0.1.
Evidence: Every image was copied for every model and shuffled twice (242 MB); the averages were shuffled for an empty anti-join and again to find their node (141 MB); classes with no true box at the site were moved, run and only then dropped, as 2.0 of 2.5 million boxes.
Fix: About ten small detectors share one copy of an image, with shards counted on ids; the node is part of the round's key; the anti-join runs only if a tensor is mismatched; classes that cannot count are dropped before scoring. No broadcast hint is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2305 -> 1710 s, shuffle 9.58 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.66 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 305 -> 252 MB; at 6 GB of input CPU 10071 -> 5812 s, shuffle 65.18 -> 28.58 GB, spill 6.05 -> 7.25 GB, read 5.82 -> 4.16 GB, longest task 58 -> 66 s, peak JVM execution memory of a task 773 -> 1041 MB; with hot keys, at 1 GB of input CPU 2028 -> 1598 s, shuffle 8.90 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.62 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 304 -> 252 MB.

@@ -5,7 +5,7 @@ A node's *standing* is the model that it runs, that model's score, and whether i
 
 from __future__ import annotations
 
-from itertools import groupby
+from itertools import groupby, product
 from operator import itemgetter
 
 import numpy as np
@@ -22,10 +22,10 @@ from sitewarden.operators.gating import SCORE_TOLERANCE
 from sitewarden.operators.ordered import latest_arrivals
 from sitewarden.operators.peers import aggregates, target_addresses
 from sitewarden.operators.scoring import MODEL
-from sitewarden.operators.skew import cogroup_in_shards
-from sitewarden.operators.weights import chunks_of
+from sitewarden.operators.skew import cogroup_in_shards, join_summary
+from sitewarden.operators.weights import CHUNK, chunks_of
 
-# A task runs one model over at most about this many images.
+# A task runs one model over at most about this many images, and several models over as many times fewer.
 IMAGES_PER_TASK = 200
 
 _FOUND_BOXES = """site_id string, model_id string, image_id string, box_no int, class_id int,
@@ -82,27 +82,39 @@ def cycle_members(standings: DataFrame, agg_links: DataFrame, cycle_no: int) ->
     )
 
 
-def run_models(models: DataFrame, tensors: DataFrame, images: DataFrame, network: Network) -> DataFrame:
-    """The boxes that each model finds on its site's sound images, in the layout of ``predictions``."""
-    pictures = images.where(frame_state() == "ok").join(models, "site_id")
-    weights = chunks_of(models, tensors)
+def run_models(
+    models: DataFrame, tensors: DataFrame, images: DataFrame, network: Network, models_per_task: int = 1
+) -> DataFrame:
+    """The boxes that each model finds on its site's sound images, in the layout of ``predictions``.
+
+    A site's models are run in *teams* of about ``models_per_task``, and an image is shuffled once for each team. Large
+    models are best left on their own, as a task holds all the weights of its team.
+    """
+    sound, team = images.where(frame_state() == "ok"), ["site_id", "team"]
+    sizes = sound.groupBy("site_id").agg(F.count("*").alias("n_images"))
+    members = join_summary(_in_teams(models, models_per_task), sizes, ["site_id"])
+    pictures = sound.join(members.select(*team, "n_images").distinct(), "site_id")
+    weights = chunks_of(members, tensors)
     schema = to_arrow_schema(StructType.fromDDL(_FOUND_BOXES))
 
     def run(shard: pa.Table, chunks: pa.Table) -> pa.Table:
         if not chunks.num_rows or not shard.num_rows:
             return schema.empty_table()
-        predict, parts = network(_assemble(chunks)), []
-        for image_no, image in enumerate(shard.select(["pixels", *FRAME_SIZE]).to_pylist()):
+        predictors, parts = {name: network(assembled) for name, assembled in _assemble(chunks).items()}, []
+        shown = shard.select(["pixels", *FRAME_SIZE]).to_pylist()
+        for (model_no, predict), (image_no, image) in product(enumerate(predictors.values()), enumerate(shown)):
             found = predict(np.frombuffer(image["pixels"], np.uint8).reshape([image[size] for size in FRAME_SIZE]))
             (low, high), extent = np.reshape(found.boxes, (-1, 2, 2)).swapaxes(0, 1), (image["width"], image["height"])
-            ids = np.full(len(low), image_no), np.arange(len(low)), np.asarray(found.classes, int)
+            ids = np.full(len(low), model_no), np.full(len(low), image_no), np.arange(len(low))
             box = (*((low + high) / 2 / extent).T, *((high - low) / extent).T)
-            parts.append((*ids, *box, np.asarray(found.scores, float)))
-        image_nos, *columns = map(np.concatenate, zip(*parts, strict=True))
-        return pa.table([*shard.select([*MODEL, "image_id"]).take(image_nos).columns, *columns], schema=schema)
+            parts.append((*ids, np.asarray(found.classes, int), *box, np.asarray(found.scores, float)))
+        model_nos, image_nos, *columns = map(np.concatenate, zip(*parts, strict=True))
+        site_ids, image_ids = shard.select(["site_id", "image_id"]).take(image_nos).columns
+        return pa.table([site_ids, pa.array(list(predictors)).take(model_nos), image_ids, *columns], schema=schema)
 
-    boxes = cogroup_in_shards(pictures, weights, MODEL, "image_id", IMAGES_PER_TASK).applyInArrow(run, _FOUND_BOXES)
-    return boxes.withColumn("seq", F.struct(*MODEL, "image_id", "box_no"))
+    shard_rows = max(IMAGES_PER_TASK // models_per_task, 1)
+    shards = cogroup_in_shards(pictures, weights, team, "image_id", shard_rows, n_rows=F.col("n_images"))
+    return shards.applyInArrow(run, _FOUND_BOXES).withColumn("seq", F.struct(*MODEL, "image_id", "box_no"))
 
 
 def take_best_offers(standings: DataFrame, results: DataFrame, train_links: DataFrame) -> DataFrame:
@@ -160,13 +172,22 @@ def _deafness(kind: str) -> Column:
     return F.when(has_no_role, "does_not_aggregate").when(F.col("n_peers") < F.col("min_peers"), "no_quorum")
 
 
-def _assemble(chunks: pa.Table) -> dict[str, np.ndarray]:
-    """A model's complete tensors, each put together from its chunks."""
-    ordered, weights = chunks.sort_by([("tensor", "ascending"), ("chunk", "ascending")]), {}
-    columns = [ordered[name].to_numpy() for name in ("tensor", "shape", "float_values", "int_values")]
-    for name, parts in groupby(zip(*columns, strict=True), itemgetter(0)):
-        _, (shape, *_), floats, integers = zip(*parts, strict=True)
+def _in_teams(models: DataFrame, size: int) -> DataFrame:
+    """Each model with its ``team``, which about ``size`` of the site's models share."""
+    if size == 1:
+        return models.withColumn("team", F.col("model_id"))
+    counts = models.groupBy("site_id").agg(F.ceil(F.count("*") / size).alias("team"))
+    return join_summary(models, counts, ["site_id"]).withColumn("team", F.pmod(F.xxhash64("model_id"), "team"))
+
+
+def _assemble(chunks: pa.Table) -> dict[str, dict[str, np.ndarray]]:
+    """Each model's complete tensors, each put together from its chunks."""
+    ordered, models = chunks.sort_by([(name, "ascending") for name in ("model_id", *CHUNK)]), {}
+    columns = [ordered[name].to_numpy() for name in ("model_id", "tensor", "shape", "float_values", "int_values")]
+    for (model_id, name), parts in groupby(zip(*columns, strict=True), itemgetter(0, 1)):
+        _, _, (shape, *_), floats, integers = zip(*parts, strict=True)
+        weights = models.setdefault(model_id, {})
         lists = [values for values in (*floats, *integers) if values is not None]
         if name is not None and lists and (shape >= 0).all() and sum(map(len, lists)) == shape.prod():
             weights[name] = np.concatenate(lists).reshape(shape.astype(int))
-    return weights
+    return models

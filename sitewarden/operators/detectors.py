@@ -13,8 +13,12 @@ from sitewarden.functions.predictors import FilterDetector
 from sitewarden.operators import cycle, scoring, weights
 from sitewarden.operators.frames import frame_state
 from sitewarden.operators.scoring import MODEL
+from sitewarden.operators.skew import join_summary
 from sitewarden.session import materialize
 
+# A detector is some kilobytes, so about this many share a task and one copy of its images.
+DETECTORS_PER_TASK = 10
+
 
 def weight_fault() -> Column:
     """Why a class of a detector cannot be used; null if it can."""
@@ -46,30 +50,36 @@ def average_detectors(members: DataFrame, detectors: DataFrame) -> DataFrame:
 
     The member with the least ``node_order`` decides which classes there are.
     """
-    averaged = weights.federated_average(members.withColumn("round_seq", F.col("average_id")), as_tensors(detectors))
+    # The node is made part of the round's key, so the averages need no shuffle to find it.
+    owners = members.select("average_id", *NODE).distinct()
+    owned = members.drop(*NODE).join(owners, "average_id")
+    round_key = F.struct(F.col("average_id").alias("model_id"), *NODE)
+    averaged = weights.federated_average(owned.withColumn("round_seq", round_key), as_tensors(detectors))
     values = F.col("float_values").cast("array<float>")
-    classes = averaged.chunks.select(
-        F.col("round_seq").alias("model_id"),
+    return averaged.chunks.select(
+        "round_seq.*",
         F.col("tensor").cast("int").alias("class_id"),
         F.slice(values, 1, FilterDetector.N_WEIGHTS).alias("kernel"),
         values[FilterDetector.N_WEIGHTS].alias("bias"),
     )
-    return classes.join(members.select(*NODE, F.col("average_id").alias("model_id")).distinct(), "model_id")
 
 
 def score_detectors(detectors: DataFrame, images: DataFrame, truth: DataFrame) -> DataFrame:
     """Each detector's ``score``: the mean average precision of what it finds on its site's ``images``.
 
-    One that finds nothing scores 0, and one whose site has no true box has no row. Of a site's detectors with equal
-    weights only one is run.
+    One that finds nothing scores 0, and one whose site has no true box has no row. Only the classes with a true box at
+    the site count, so only those are run, and of a site's detectors with equal weights for them only one.
     """
-    classes = F.sort_array(F.collect_list(F.struct("class_id", "kernel", "bias")))
-    digests = detectors.groupBy(*MODEL).agg(F.sha2(F.to_json(classes), 256).alias("digest"))
-    digests = materialize(digests.join(truth, "site_id", "left_semi"))
+    site_class, class_fields = ["site_id", "class_id"], ["class_id", "kernel", "bias"]
+    true_classes = truth.select(*site_class).distinct()
+    counted = materialize(join_summary(detectors.select(*MODEL, *class_fields), true_classes, site_class, "left_semi"))
+    classes = F.sort_array(F.collect_list(F.struct(*class_fields)))
+    digests = materialize(counted.groupBy(*MODEL).agg(F.sha2(F.to_json(classes), 256).alias("digest")))
     runs = materialize(digests.groupBy("site_id", "digest").agg(F.min("model_id").alias("model_id")))
-    boxes = materialize(cycle.run_models(runs.select(*MODEL), as_tensors(detectors), images, FilterDetector))
-    scores = runs.join(scoring.mean_average_precision(boxes, truth), list(MODEL)).select("site_id", "digest", "map50")
-    scored = digests.join(scores, ["site_id", "digest"], "left")
+    boxes = cycle.run_models(runs.select(*MODEL), as_tensors(counted), images, FilterDetector, DETECTORS_PER_TASK)
+    scores = runs.join(scoring.mean_average_precision(materialize(boxes), truth), list(MODEL)).drop("model_id")
+    validated = detectors.select(*MODEL).distinct().join(true_classes, "site_id", "left_semi")
+    scored = validated.join(digests.join(scores, ["site_id", "digest"]), list(MODEL), "left")
     return scored.select("model_id", F.coalesce("map50", F.lit(0.0)).alias("score"))
 
 

@@ -63,11 +63,14 @@ def federated_average(members: DataFrame, tensors: DataFrame) -> Combined:
     sums = _gathered_sums(chunks_of(roles.where(~F.col("is_crowded")), tensors))
     if found["has_crowds"]:
         sums = sums.unionByName(exact_sums(chunks_of(roles.where("is_crowded"), tensors)))
-    chunks = materialize(_mean_chunks(sums))
+    layouts = Figures(differ=F.bool_or("is_mismatched"))
+    chunks = materialize(layouts.of(_mean_chunks(sums)))
     mismatched = chunks.where("is_mismatched").select("round_seq", "tensor").distinct()
+    if layouts["differ"]:
+        chunks = chunks.join(mismatched, ["round_seq", "tensor"], "left_anti")
     missing = roles.where(F.isnull("has_tensors")).select("round_seq", "model_id").distinct()
     return Combined(
-        chunks.join(mismatched, ["round_seq", "tensor"], "left_anti").drop("is_mismatched"),
+        chunks.drop("is_mismatched"),
         mismatched.withColumn("reason", F.lit("mismatched_tensor")).unionByName(
             missing.withColumn("reason", F.lit("no_tensors")), allowMissingColumns=True
         ),
