@@ -35,6 +35,8 @@ CROP_SCHEMA = """frame_id bigint, roi_id int, crop_width int, crop_height int, c
 
 # A task holds crops back for their batches only up to this many bytes, however much the frames were enlarged.
 _FLUSH_BYTES = 32 << 20
+# Few large crops share a shape, and a batch costs Spark more than a crop's findings do, so this many go back together.
+_RESULTS_AT_ONCE = 64
 
 
 class _Crop(NamedTuple):
@@ -112,7 +114,7 @@ def run_detector(
         predictor = load_predictor()
         return lambda crops: map(describe, crops, predict_all(predictor, [crop.region for crop in crops]))
 
-    return _map_crops(frames, uploads, nodes, start_task, POSE_RESULTS.schema)
+    return _map_crops(frames, uploads, nodes, start_task, POSE_RESULTS.schema, _RESULTS_AT_ONCE)
 
 
 def _map_crops(
@@ -121,15 +123,23 @@ def _map_crops(
     nodes: DataFrame,
     start_task: Callable[[], Callable[[list[_Crop]], Iterable[tuple]]],
     schema: str,
+    rows_at_once: int = 1,
 ) -> DataFrame:
-    """One row per crop: its frame and region ids, then whatever the task's function makes of it."""
+    """One row per crop: its frame and region ids, then whatever the task's function makes of it.
+
+    A task hands its rows back as soon as it has at least ``rows_at_once``.
+    """
     pictures = with_regions(frames, uploads, nodes).where(F.col("pixels").isNotNull() & (frame_state() == "ok"))
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        describe = start_task()
+        describe, rows = start_task(), []
         for crops in _by_shape(_crops(batches)):
-            rows = [(crop.frame_id, crop.roi_id, *rest) for crop, rest in zip(crops, describe(crops), strict=True)]
+            rows += [(crop.frame_id, crop.roi_id, *rest) for crop, rest in zip(crops, describe(crops), strict=True)]
+            if len(rows) >= rows_at_once:
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+                rows = []
+        if rows:
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     return pictures.select("frame_id", *FRAME_SIZE, "pixels", *PICTURE_SIZE, "regions").mapInArrow(run, schema)

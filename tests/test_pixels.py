@@ -4,6 +4,7 @@ import tracemalloc
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -89,6 +90,34 @@ def test_a_person_is_found_without_enlarging_the_background():
     assert peak < crop.pixels().size / 5
 
 
+def test_a_dark_crop_is_not_resized_even_if_the_rest_of_the_picture_is_bright():
+    picture = np.full((36, 64, 3), 179, np.uint8)
+    picture[:, 40:] = picture[30:] = 255
+    crop = LazyCrop(picture, 1920, 1080, range(900), range(600))
+    with patch("sitewarden.functions.pixels._blend", side_effect=AssertionError):
+        assert MarkerPoseDetector().predict_enlarged(crop).boxes == []
+
+
+@pytest.mark.parametrize("side", [70, 70_000])
+def test_levels_that_rise_and_fall_in_full_steps_are_those_of_the_resized_crop(side):
+    picture = (np.indices((5, 4, 1)).sum(axis=0) % 2 * 255).astype(np.uint8)
+    crop = LazyCrop(picture, side, side, range(side // 2, side // 2 + 9), range(side))
+    assert np.array_equal(crop.levels(0, np.arange(side), np.arange(9)), crop.pixels()[:, :, 0])
+
+
+def test_findings_in_crops_of_many_shapes_go_back_in_few_batches(spark, monkeypatch):
+    tasks, tables = [], [table.empty(spark) for table in (FRAMES, ROI_UPLOADS, NODES)]
+    monkeypatch.setattr(type(tables[0]), "mapInArrow", lambda _, run, schema: tasks.append(run))
+    run_detector(*tables, HotSpotDetector)
+    regions = [{"roi_id": n, "x1": 0, "x2": n, "y1": 0, "y2": 1} for n in range(1, 101)]
+    sizes = {"height": 1, "width": 100, "channels": 1, "frame_width": 100, "frame_height": 1}
+    frame = {"frame_id": None, **sizes, "pixels": b"\xff" * 100, "regions": regions}
+    batches = list(tasks[0](iter([pa.RecordBatch.from_pylist([frame, {**frame, "regions": []}])])))
+    assert [len(batch) for batch in batches] == [64, 36]
+    assert pa.Table.from_batches(batches)["xyxy"].to_pylist() == [[[0, 0, n, 1]] for n in range(1, 101)]
+    assert list(tasks[0](iter([]))) == []
+
+
 @settings(deadline=None)
 @given(st.integers(0, 1000), st.integers(1, 14), st.integers(1, 4))
 def test_tiles_give_the_boxes_of_the_whole_picture(seed, height, tile_rows):
